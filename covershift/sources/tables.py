@@ -1,0 +1,44 @@
+"""The input tables, kept as ``<name>.parquet`` in one folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from covershift.operators import matrix, totals, transitions
+from covershift.operators.legend import Legend
+from covershift.schemas import SCHEMAS, conform
+
+
+class Inputs:
+    """The tables of one data folder: ``Inputs(spark, folder)["rat_rows"]``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._data_dir = data_dir
+        self.legend = Legend(self["change_lookup"], self["cover_classes"], self["transition_rules"])
+
+    def path(self, table: str) -> str:
+        """Where ``table`` lies."""
+        return f"{self._data_dir}/{table}.parquet"
+
+    def __getitem__(self, table: str) -> DataFrame:
+        return self._spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+
+    def checked(self, table: str) -> DataFrame:
+        """``table``, after comparing the schema of its files with the declared one."""
+        return conform(self._spark.read.parquet(self.path(table)), table)
+
+    def csv_files(self, folder: str) -> DataFrame:
+        """The spreadsheets that lie in ``folder``."""
+        return self["csv_files"].where(F.col("file_path").startswith(folder))
+
+    def county_tables(self) -> DataFrame:
+        """The tile rows summed into each raster's attribute table."""
+        return transitions.county_tables(self["rat_rows"], self.legend)
+
+    def change_cells(self) -> DataFrame:
+        """The sparse cells of every raster's change matrix."""
+        return matrix.change_cells(self.county_tables(), self.legend)
+
+    def period_totals(self) -> DataFrame:
+        """The pixels of every class at both dates of every raster."""
+        return totals.period_totals(self.county_tables(), self.legend)
