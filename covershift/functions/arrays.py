@@ -15,6 +15,15 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a column of its own that later filters refer to rather than recompute.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, but
+    never below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def array_sum(values: Column, kind: str = "bigint") -> Column:
     """The sum of an array of numbers of type ``kind``; null elements count as 0."""
     zero = F.lit(0).cast(kind)

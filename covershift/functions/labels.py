@@ -56,6 +56,11 @@ def parse_report_label(sheet: Column) -> list[Column]:
     ]
 
 
+def is_matrix_sheet() -> Column:
+    """Whether the row's ``sheet`` is a change matrix rather than a difference or the totals."""
+    return F.col("sheet").rlike(_MATRIX_SHEET)
+
+
 def is_total_change() -> Column:
     """Whether a matrix row is the corner that holds the raster's total change."""
     return (F.col("row_label") == INCREASE) & (F.col("col_label") == DECREASE)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from covershift.functions.labels import INVALID
 from covershift.functions.text import clean_verdict
 from covershift.operators.legend import Legend
-from covershift.operators.skew import broadcast_if_small
 from covershift.schemas import DELIVERY, NEW_EDITION
 from covershift.session import materialize
 
@@ -36,10 +35,17 @@ def flag_features(rows: DataFrame, legend: Legend) -> DataFrame:
     """
     codes = legend.codes.join(legend.ruled_codes.select("code", "severity"), "code", "left")
     ruled, pixels = F.col("severity").isNotNull(), F.col("pixels")
+    # All unruled codes of a delivery fold into one row, which keeps their area by early class.
+    item = [F.when(ruled, F.col(name)).alias(name) for name in ("code", "from_ord", "severity")]
+    areas = {
+        f"class_{position}": F.sum(F.when(F.col("from_ord") == position, F.col("pixel_count")))
+        for position in range(1, len(legend.axis) + 1)
+    }
     delivery = Window.partitionBy(*DELIVERY)
+    class_areas = F.array(*[F.sum(name).over(delivery) for name in areas])
     features = [
         F.ln(pixels),
-        F.ln(pixels / F.sum(pixels).over(Window.partitionBy(*DELIVERY, "from_ord"))),
+        F.ln(pixels / F.try_element_at(class_areas, "from_ord")),
         F.ln(F.sum(F.when(ruled, pixels)).over(delivery)),
         F.count("severity").over(delivery),
         F.col("severity") == INVALID,
@@ -47,10 +53,9 @@ def flag_features(rows: DataFrame, legend: Legend) -> DataFrame:
     ]
     return (
         rows.where(F.col("pixel_count") > 0)
-        .join(broadcast_if_small(codes), "code")
-        .groupBy(*DELIVERY, F.when(ruled, F.col("code")).alias("code"), "from_ord", "severity")
-        .agg(F.sum("pixel_count").alias("pixels"))
-        .repartition(*DELIVERY)
+        .join(legend.for_join(codes), "code")
+        .groupBy(*DELIVERY, *item)
+        .agg(F.sum("pixel_count").alias("pixels"), *[a.alias(name) for name, a in areas.items()])
         .select(
             *ITEM,
             "pixels",

@@ -8,7 +8,7 @@ from covershift.functions.arrays import record
 from covershift.functions.years import expected_rasters, is_expected_raster
 from covershift.operators.legend import Legend, is_change
 from covershift.operators.matrix import transition_cells
-from covershift.operators.skew import broadcast_if_small, join_by_county
+from covershift.operators.skew import balanced_join
 from covershift.operators.transitions import code_totals
 from covershift.schemas import DELIVERY, PAIR, RASTER
 
@@ -32,10 +32,11 @@ def validate_rows(rows: DataFrame, years: DataFrame, tiles: DataFrame, legend: L
     verdicts = F.array(
         record(status=status, copies=1), record(status="repeat", copies=F.col("_copies") - 1)
     )
+    known_counties = years.withColumn("_county", F.lit(True))
     known_tiles = tiles.select("tile_id", "unit_id", F.lit(True).alias("_tile"))
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     return (
-        join_by_county(distinct, years.withColumn("_county", F.lit(True)), rows.columns, "left")
+        balanced_join(distinct, known_counties, ["unit_id"], rows.columns, "left")
         .join(known_tiles, ["tile_id", "unit_id"], "left")
         .join(labelled, "code", "left")
         .select(*rows.columns, F.inline(verdicts))
@@ -104,7 +105,7 @@ def shared_label_gap(rows: DataFrame, legend: Legend) -> DataFrame:
     """The area that a matrix cell understates because its codes are averaged rather than summed."""
     codes = legend.change_codes
     shared_pairs = codes.groupBy(*PAIR).count().where(F.col("count") > 1)
-    shared_codes = broadcast_if_small(shared_pairs.join(codes, PAIR).select("code"))
+    shared_codes = legend.for_join(shared_pairs.join(codes, PAIR).select("code"))
     summed = pixels_to_acres(F.col("pixels"))
     mean = summed / F.col("n_codes")
     return (
@@ -123,7 +124,7 @@ def shared_label_gap(rows: DataFrame, legend: Legend) -> DataFrame:
 
 def expected_deliveries(tiles: DataFrame, years: DataFrame) -> DataFrame:
     """Every tile, with its ``area_m2``, in every raster that its county should have."""
-    return join_by_county(tiles, years, ["tile_id"]).select(
+    return balanced_join(tiles, years, ["unit_id"], spread_by=["tile_id"]).select(
         "tile_id", "unit_id", F.inline(expected_rasters()), "area_m2"
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covershift.functions.area import pixels_to_acres
-from covershift.functions.arrays import record
+from covershift.functions.arrays import computed_once, record
 from covershift.functions.labels import state_and_region, state_of
 from covershift.functions.years import period_name
 from covershift.operators.legend import Legend, is_change
@@ -153,7 +153,7 @@ def cover_projection(
         densify_cells(pixels.repartition("unit_id"), axis, "pixels")
         .withColumn("age", F.row_number().over(newest_first))
         .where(F.col("age") == 1)
-        .select("*", F.explode(F.array(class_decrease(F.col("grid")))).alias("early_pixels"))
+        .withColumn("early_pixels", computed_once(class_decrease(F.col("grid"))))
     )
     start = F.transform(class_increase(F.col("grid")), lambda late: pixels_to_acres(late))
     covers = F.aggregate(

@@ -54,21 +54,24 @@ def _period_in_both(name: str) -> Column:
 def subtract_matrices(matrices: DataFrame, editions: Sequence[str] = EDITIONS) -> DataFrame:
     """Align two editions' long matrices by label and subtract them, margins included.
 
-    A label that only one edition has gives a null ``diff_e4``.
+    A label that only one edition has gives a null ``diff_e4``. Every row also gets ``total_e4``,
+    the new edition's total change.
     """
     keys = [*PERIOD, "row_label", "col_label"]
+    new, old = F.col("new_e4"), F.col("old_e4")
+    total = F.max(F.when(is_total_change(), new)).over(Window.partitionBy(*PERIOD))
+    amount = acres_to_e4(F.col("acres"))
     return (
-        side_by_side(matrices.repartition(*PERIOD), keys, editions, e4=acres_to_e4(F.col("acres")))
-        .withColumn("in_both", _period_in_both("e4"))
+        side_by_side(matrices.repartition("unit_id"), keys, editions, e4=amount)
+        .withColumns({"diff_e4": new - old, "total_e4": total, "in_both": _period_in_both("e4")})
         .where("in_both")
-        .select(*keys, "new_e4", "old_e4", (F.col("new_e4") - F.col("old_e4")).alias("diff_e4"))
+        .drop("in_both")
     )
 
 
 def normalize_difference(difference: DataFrame) -> DataFrame:
     """Add ``diff_ratio``, the difference over the new edition's total change; null if that is 0."""
-    total = F.max(F.when(is_total_change(), F.col("new_e4"))).over(Window.partitionBy(*PERIOD))
-    return difference.withColumn("diff_ratio", F.try_divide("diff_e4", total))
+    return difference.withColumn("diff_ratio", F.try_divide("diff_e4", "total_e4"))
 
 
 def compare_editions(matrices: DataFrame, editions: Sequence[str] = EDITIONS) -> DataFrame:

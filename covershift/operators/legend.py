@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from covershift.operators.skew import broadcast_if_small
+from covershift.operators.skew import is_small
 from covershift.schemas import PAIR
 
 # What stands between the early and the late class in a lookup label.
@@ -46,10 +46,6 @@ def is_change() -> Column:
     return F.col("from_ord") != F.col("to_ord")
 
 
-def _texts(values: Sequence[str]) -> Column:
-    return F.lit(list(values)).cast("array<string>")
-
-
 @dataclass(frozen=True)
 class ClassAxis:
     """The classes in the order in which a matrix lists them. Positions count from 1."""
@@ -76,18 +72,26 @@ class ClassAxis:
         """All positions, as an array."""
         return F.sequence(F.lit(1), F.lit(len(self)))
 
+    @cached_property
+    def _names(self) -> Column:
+        return F.lit(list(self.names))
+
+    @cached_property
+    def _labels(self) -> Column:
+        return F.lit(list(self.labels))
+
     def position(self, name: str) -> Column:
         """The position of the class whose full name is in column ``name``; null if unknown."""
-        found = F.array_position(_texts(self.names), F.col(name))
-        return F.when(found > 0, found.cast("int"))
+        return F.nullifzero(F.array_position(self._names, F.col(name)).cast("int"))
 
     def name(self, position: str) -> Column:
         """The full name of the class whose position is in column ``position``."""
-        return F.get(_texts(self.names), F.col(position) - 1)
+        return F.try_element_at(self._names, position)
 
     def label(self, position: str, beyond: Sequence[str] = ()) -> Column:
         """The abbreviation at column ``position``; ``beyond`` labels the places after the last."""
-        return F.get(_texts([*self.labels, *beyond]), F.col(position) - 1)
+        labels = F.concat(self._labels, F.lit(list(beyond))) if beyond else self._labels
+        return F.try_element_at(labels, position)
 
     def pair_labels(self) -> list[Column]:
         """``from_class`` and ``to_class``: the abbreviations of the row's pair."""
@@ -103,38 +107,50 @@ def place_rules(rules: DataFrame, axis: ClassAxis) -> DataFrame:
 
 def rule_table(rules: DataFrame, axis: ClassAxis) -> DataFrame:
     """The rule in force for each directed pair of known classes: the last one that names it."""
+    last_no = F.max("rule_no").over(Window.partitionBy(*PAIR))
     return (
         place_rules(rules, axis)
         .dropna(subset=PAIR)
-        .groupBy(*PAIR)
-        .agg(F.max(F.struct("rule_no", "severity", "color_hex")).alias("last"))
-        .select(*PAIR, "last.*")
+        .withColumn("last_no", last_no)
+        .where(F.col("rule_no") == F.col("last_no"))
+        .select(*PAIR, "rule_no", "severity", "color_hex")
     )
 
 
 class Legend:
     """The configuration tables, prepared for joining to attribute rows.
 
-    Each view is computed when it is first used, and broadcast if its checked size allows.
-    Without ``classes`` they are taken from the lookup, under their full names.
+    Without ``classes`` they are taken from the lookup, under their full names. The views are
+    broadcast if the tables are ``small``, and join by shuffle otherwise. A caller that has not
+    measured them leaves it unset, and their rows are counted.
     """
 
     def __init__(
-        self, lookup: DataFrame, classes: DataFrame | None = None, rules: DataFrame | None = None
+        self,
+        lookup: DataFrame,
+        classes: DataFrame | None = None,
+        rules: DataFrame | None = None,
+        small: bool | None = None,
     ):
-        self.lookup = lookup
+        self._lookup = lookup
         self._classes = classes
         self._rules = rules
+        tables = [table for table in (lookup, rules) if table is not None]
+        self._small = all(map(is_small, tables)) if small is None else small
+
+    def for_join(self, view: DataFrame) -> DataFrame:
+        """Mark a view with at most one row per code or rule for broadcast, if that is safe."""
+        return F.broadcast(view) if self._small else view
 
     @cached_property
     def axis(self) -> ClassAxis:
         """The ordered classes."""
-        return ClassAxis.of(class_domain(self.lookup) if self._classes is None else self._classes)
+        return ClassAxis.of(class_domain(self._lookup) if self._classes is None else self._classes)
 
     @cached_property
     def labels(self) -> DataFrame:
         """Every ``code`` of the lookup with its ``label``, ``early_class`` and ``late_class``."""
-        return broadcast_if_small(split_labels(self.lookup.select("code", "label")))
+        return self.for_join(split_labels(self._lookup.select("code", "label")))
 
     @cached_property
     def codes(self) -> DataFrame:
@@ -145,7 +161,7 @@ class Legend:
         ]
         return fill_no_change(self.labels).select("code", *pair).dropna(subset=PAIR)
 
-    @property
+    @cached_property
     def change_codes(self) -> DataFrame:
         """The ``codes`` that lead from one class to another."""
         return self.codes.where(is_change())
@@ -160,13 +176,14 @@ class Legend:
     @cached_property
     def rules(self) -> DataFrame:
         """Pair, ``rule_no``, ``severity`` and ``color_hex`` of the rules in force."""
-        return broadcast_if_small(rule_table(self.listed_rules, self.axis))
+        listed = self.listed_rules.coalesce(1) if self._small else self.listed_rules
+        return self.for_join(rule_table(listed, self.axis))
 
     @cached_property
     def ruled_codes(self) -> DataFrame:
         """The ``change_codes`` that break a rule, with its ``severity``."""
         ruled = self.change_codes.join(self.rules, PAIR)
-        return broadcast_if_small(ruled.select("code", *PAIR, "severity"))
+        return self.for_join(ruled.select("code", *PAIR, "severity"))
 
     def unknown_class_rules(self) -> DataFrame:
         """The rules that flag nothing because they name a class that is not configured."""

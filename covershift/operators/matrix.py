@@ -110,8 +110,9 @@ def matrix_grids(tables: DataFrame, legend: Legend, shared_codes: str = "mean")
 
 def grid_rows(grids: DataFrame, axis: ClassAxis) -> DataFrame:
     """One row per raster and matrix row: ``row_ord``, ``row_label`` and its ``amounts``."""
+    # No grid is empty, but for a plain explode Spark would compute each again to make sure.
     return (
-        grids.select(*RASTER, F.posexplode("grid").alias("row_index", "amounts"))
+        grids.select(*RASTER, F.posexplode_outer("grid").alias("row_index", "amounts"))
         .select(*RASTER, (F.col("row_index") + 1).alias("row_ord"), "amounts")
         .withColumn("row_label", axis.label("row_ord", MARGINS))
     )
@@ -121,7 +122,7 @@ def order_matrix(grids: DataFrame, axis: ClassAxis) -> DataFrame:
     """Unfold grids into labelled rows with ``acres``, numbered in class order with margins last."""
     return (
         grid_rows(grids, axis)
-        .select("*", F.posexplode("amounts").alias("col_index", "acres_e4"))
+        .select("*", F.posexplode_outer("amounts").alias("col_index", "acres_e4"))
         .withColumn("col_ord", F.col("col_index") + 1)
         .withColumn("col_label", axis.label("col_ord", [DECREASE]))
         .select(*RASTER, *POSITION, e4_to_acres(F.col("acres_e4")).alias("acres"))
@@ -168,7 +169,7 @@ def flag_counts() -> list[Column]:
     ]
 
 
-def summed_total_change(acres: str) -> Column:
+def summed_total_change(acres: Column) -> Column:
     """Aggregate: ``change_acres``, the exact sum of the total-change corners of long matrices."""
-    corners = sum_or_zero(acres_to_e4(F.col(acres)), is_total_change())
+    corners = sum_or_zero(acres_to_e4(acres), is_total_change())
     return e4_to_acres(corners).alias("change_acres")

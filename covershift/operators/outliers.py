@@ -9,8 +9,8 @@ from covershift.functions.area import sum_or_zero
 from covershift.functions.arrays import record
 from covershift.operators.areas import share_of
 from covershift.operators.legend import Legend, is_change
-from covershift.operators.skew import broadcast_if_small, exact_medians
-from covershift.operators.transitions import delivery_change, pair_pixels
+from covershift.operators.skew import balanced_join, broadcast_if_small, exact_medians
+from covershift.operators.transitions import adjoining_rasters, delivery_change, pair_pixels
 from covershift.schemas import ADJOINING_RASTERS, DELIVERY, PAIR, RASTER
 from covershift.session import materialize
 
@@ -88,44 +88,48 @@ def neighbor_outliers(
 
 
 def reversed_transitions(rows: DataFrame, legend: Legend) -> DataFrame:
-    """How much of each transition the next period undoes on the same tile."""
-    cell = [*ADJOINING_RASTERS[:-1], *PAIR]
-    # All three uses below see the same filter, so they share one scan and one shuffle.
-    per_tile = pair_pixels(rows.dropna(subset=DELIVERY), legend.change_codes, DELIVERY)
-    per_tile = materialize(per_tile)
-    forward = per_tile.withColumnsRenamed({"late_year": "middle_year"})
-    backward = per_tile.select(
-        "tile_id",
-        "unit_id",
-        "edition",
-        F.col("early_year").alias("middle_year"),
-        "late_year",
-        F.col("to_ord").alias("from_ord"),
-        F.col("from_ord").alias("to_ord"),
-        F.col("pixels").alias("undone"),
+    """How much of each transition the next period undoes on the same tile.
+
+    The second period's pairs are turned around, so that a change and its reversal meet in one
+    aggregation and tiles are never joined to tiles.
+    """
+    early, middle, late = map(F.col, ADJOINING_RASTERS[2:])
+    halves = F.array(
+        record(early_year=early, late_year=middle, is_first=True),
+        record(early_year=middle, late_year=late, is_first=False),
+    )
+    roles = adjoining_rasters(rows).select(
+        "unit_id", "edition", F.struct(early, middle, late).alias("years"), F.inline(halves)
     )
+    changes = rows.where(F.col("pixel_count") > 0).join(legend.change_codes, "code")
+    is_first = F.col("is_first")
+    aligned = [
+        F.when(is_first, F.col(own)).otherwise(F.col(other)).alias(own)
+        for own, other in (PAIR, PAIR[::-1])
+    ]
+    undone = F.least("forward", "backward")
     return (
-        forward.join(backward, ["tile_id", "unit_id", "edition", "middle_year", *PAIR])
-        .groupBy(*cell, "late_year")
+        balanced_join(changes, materialize(roles), RASTER, spread_by=["tile_id"])
+        .select("tile_id", "unit_id", "edition", "years.*", *aligned, is_first, "pixel_count")
+        .groupBy("tile_id", *ADJOINING_RASTERS, *PAIR)
         .agg(
-            F.count("*").alias("n_tiles"),
-            F.sum(F.least("pixels", "undone")).alias("reversed_pixels"),
+            sum_or_zero("pixel_count", is_first).alias("forward"),
+            sum_or_zero("pixel_count", ~is_first).alias("backward"),
         )
-        .join(forward.groupBy(*cell).agg(F.sum("pixels").alias("forward_pixels")), cell)
-        .select(
-            *ADJOINING_RASTERS,
-            *legend.axis.pair_labels(),
-            "n_tiles",
-            "reversed_pixels",
-            "forward_pixels",
-            F.try_divide("reversed_pixels", "forward_pixels").alias("reversed_share"),
+        .groupBy(*ADJOINING_RASTERS, *legend.axis.pair_labels())
+        .agg(
+            F.count_if(undone > 0).alias("n_tiles"),
+            F.sum(undone).alias("reversed_pixels"),
+            F.sum("forward").alias("forward_pixels"),
         )
+        .where(F.col("reversed_pixels") > 0)
+        .withColumn("reversed_share", F.try_divide("reversed_pixels", "forward_pixels"))
     )
 
 
 def rule_candidates(rows: DataFrame, legend: Legend, max_share: float = 0.01) -> DataFrame:
     """Transitions that no rule covers and that occur in under ``max_share`` of all deliveries."""
-    unruled = broadcast_if_small(legend.change_codes.join(legend.rules, PAIR, "left_anti"))
+    unruled = legend.for_join(legend.change_codes.join(legend.rules, PAIR, "left_anti"))
     all_deliveries = rows.select(*DELIVERY).distinct().agg(F.count("*")).scalar()
     return (
         pair_pixels(rows, unruled, DELIVERY)

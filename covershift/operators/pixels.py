@@ -20,7 +20,7 @@ from covershift.functions.years import years_in_order
 from covershift.operators.areas import share_of
 from covershift.operators.counties import YEARS
 from covershift.operators.legend import ClassAxis, Legend, is_change
-from covershift.operators.skew import broadcast_if_small, join_by_county, salt
+from covershift.operators.skew import balanced_join, salt
 from covershift.schemas import NEW_EDITION, OLD_EDITION, PAIR, RASTER
 from covershift.session import materialize
 
@@ -126,7 +126,7 @@ def count_sequences(
 def rat_from_pixels(chips: DataFrame, legend: Legend) -> DataFrame:
     """Attribute tables counted from the pixels. A pair gets its lowest code, if it has any."""
     layers = {"from_ord": "early", "to_ord": "late"}
-    codes = broadcast_if_small(legend.codes.groupBy(*PAIR).agg(F.min("code").alias("code")))
+    codes = legend.for_join(legend.codes.groupBy(*PAIR).agg(F.min("code").alias("code")))
     return (
         count_sequences(chip_pairs(chips), RASTER, layers, legend.axis)
         .join(codes, PAIR, "left")
@@ -168,9 +168,8 @@ def pixel_trajectories(
     chips: DataFrame, years: DataFrame, axis: ClassAxis, edition: str = NEW_EDITION
 ) -> DataFrame:
     """Follow pixels through a county's three dates, telling lasting change from flips."""
-    dated = join_by_county(
-        chips.where(F.col("edition") == edition), years.where(years_in_order()), CHIP
-    )
+    chips = chips.where(F.col("edition") == edition)
+    dated = balanced_join(chips, years.where(years_in_order()), ["unit_id"], spread_by=CHIP)
     stacks = _stack(dated, ["unit_id"], **{t: F.col("map_year") == F.col(t) for t in YEARS})
     t1, t2, t3 = map(F.col, YEARS)
     kind = (

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covershift.functions.area import e4_to_acres
-from covershift.functions.labels import TOTALS_SHEET, report_label
-from covershift.functions.paths import rat_path
+from covershift.functions.area import e4_to_acres, or_zero
+from covershift.functions.labels import TOTALS_SHEET, is_matrix_sheet, report_label
 from covershift.operators.editions import compare_editions
 from covershift.operators.legend import Legend
 from covershift.operators.matrix import (
@@ -15,6 +14,7 @@ from covershift.operators.matrix import (
     summed_total_change,
 )
 from covershift.operators.totals import class_totals
+from covershift.operators.transitions import code_totals
 from covershift.schemas import PAIR, RASTER
 
 
@@ -25,42 +25,36 @@ def report_rows(tables: DataFrame, legend: Legend) -> DataFrame:
     sheet, where it is a fraction of the new edition's total change.
     """
     matrices = change_matrices(tables, legend)
-    sheets = [
-        matrices.withColumns({"sheet": report_label(F.col("edition")), "amount": F.col("acres")}),
-        compare_editions(matrices).withColumn("amount", F.col("diff_ratio")),
-        class_totals(tables, legend)
-        .withColumn("sheet", F.lit(TOTALS_SHEET))
-        .withColumnsRenamed({"land_cover": "row_label", "label": "col_label", "acres": "amount"}),
-    ]
-    report = sheets[0]
-    for sheet in sheets[1:]:
-        report = report.unionByName(sheet, allowMissingColumns=True)
-    return report.select("unit_id", "sheet", "row_label", "col_label", "amount", "severity")
+    difference = compare_editions(matrices).withColumnRenamed("diff_ratio", "amount")
+    totals = class_totals(tables, legend).withColumnsRenamed(
+        {"land_cover": "row_label", "label": "col_label", "acres": "amount"}
+    )
+    return (
+        matrices.withColumns({"sheet": report_label(F.col("edition")), "amount": F.col("acres")})
+        .unionByName(difference, allowMissingColumns=True)
+        .unionByName(totals.withColumn("sheet", F.lit(TOTALS_SHEET)), allowMissingColumns=True)
+        .select("unit_id", "sheet", "row_label", "col_label", "amount", "severity")
+    )
 
 
 def report_summary(report: DataFrame) -> DataFrame:
     """Per county: its ``n_rows``, its flags of each severity and the change in all its matrices."""
-    in_matrix = F.col("sheet").rlike(r"\A\d+-\d+-")
-    return (
-        report.withColumn("acres", F.when(in_matrix, F.col("amount")))
-        .groupBy("unit_id")
-        .agg(F.count("*").alias("n_rows"), *flag_counts(), summed_total_change("acres"))
-    )
+    change = summed_total_change(F.when(is_matrix_sheet(), F.col("amount")))
+    return report.groupBy("unit_id").agg(F.count("*").alias("n_rows"), *flag_counts(), change)
 
 
-def file_checks(records: DataFrame, legend: Legend) -> DataFrame:
-    """Per file of ``read_rats``: its ``n_records``, and the total change and flags of its matrix."""
-    tables = (
-        records.repartition(*RASTER)
-        .groupBy(*RASTER, "code")
-        .agg(F.sum("pixel_count").alias("pixel_count"), F.count("record_no").alias("n_records"))
-    )
-    sizes = tables.groupBy(*RASTER).agg(F.sum("n_records").alias("n_records"))
+def file_checks(readable: DataFrame, records: DataFrame, legend: Legend) -> DataFrame:
+    """Each ``readable`` file's ``n_records``, and the total change and flags of its matrix."""
     findings = (
-        change_cells(tables, legend)
+        change_cells(code_totals(records.repartition(*RASTER)), legend)
+        .where(F.col("acres_e4") > 0)
         .join(legend.rules, PAIR, "left")
-        .withColumn("severity", F.when(F.col("acres_e4") > 0, F.col("severity")))
         .groupBy(*RASTER)
         .agg(e4_to_acres(F.sum("acres_e4")).alias("change_acres"), *flag_counts())
     )
-    return sizes.join(findings, RASTER).select(rat_path().alias("file_path"), "*")
+    figures = [or_zero(name).alias(name) for name in ("change_acres", "n_invalid", "n_unlikely")]
+    return (
+        readable.select("file_path", "raster.*", F.col("n_live").alias("n_records"))
+        .join(findings, RASTER, "left")
+        .select("file_path", *RASTER, "n_records", *figures)
+    )

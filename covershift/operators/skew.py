@@ -13,6 +13,11 @@ SALTS = 4096
 _SKETCH_ACCURACY = 10_000
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether a table of narrow rows is short enough to broadcast."""
+    return frame.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark a table of narrow rows for broadcast if it has at most ``MAX_BROADCAST_ROWS``.
 
@@ -47,14 +52,17 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_by_county(
-    large: DataFrame, per_county: DataFrame, spread_by: Sequence[str], how: str = "inner"
+def balanced_join(
+    large: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
-    """Join on ``unit_id``: by broadcast if there are few enough counties, and salted otherwise."""
-    small = broadcast_if_small(per_county)
-    if small is per_county:
-        return salted_join(large, per_county, ["unit_id"], spread_by, how)
-    return large.join(small, "unit_id", how)
+    """A broadcast join if a count of ``per_key`` allows it, and a ``salted_join`` otherwise."""
+    if is_small(per_key):
+        return large.join(F.broadcast(per_key), list(keys), how)
+    return salted_join(large, per_key, keys, spread_by, how)
 
 
 def with_running(

@@ -13,6 +13,7 @@ from covershift.functions.area import or_zero, pixels_to_acres, sum_or_zero
 from covershift.functions.arrays import array_sum, record
 from covershift.functions.labels import TOTAL_ACRES, totals_label
 from covershift.operators.legend import Legend, fill_no_change
+from covershift.operators.transitions import adjoining_rasters
 from covershift.schemas import ADJOINING_RASTERS, RASTER
 from covershift.session import materialize
 
@@ -115,10 +116,7 @@ def middle_year_consistency(totals: DataFrame, tolerance_percent: float = 1) ->
     totals = materialize(totals)
     as_first, as_second = {"late_year": "middle_year"}, {"early_year": "middle_year"}
     shared = ["unit_id", "edition", "middle_year"]
-    rasters = totals.select(*RASTER).distinct()
-    adjoining = rasters.withColumnsRenamed(as_first).join(
-        rasters.withColumnsRenamed(as_second), shared
-    )
+    adjoining = adjoining_rasters(totals)
     ending = late_totals(totals).withColumnsRenamed({**as_first, "pixels": "ending"})
     starting = early_totals(totals).withColumnsRenamed({**as_second, "pixels": "starting"})
     both = adjoining.join(ending, [*shared, "early_year"]).unionByName(

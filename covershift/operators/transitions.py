@@ -85,3 +85,11 @@ def delivery_change(rows: DataFrame, legend: Legend) -> DataFrame:
             sum_or_zero("pixel_count", is_change()).alias("changed"),
         )
     )
+
+
+def adjoining_rasters(frame: DataFrame) -> DataFrame:
+    """Every two rasters of one county and edition that meet in a ``middle_year``."""
+    rasters = frame.select(*RASTER).dropna().distinct()
+    first = rasters.withColumnRenamed("late_year", "middle_year")
+    second = rasters.withColumnRenamed("early_year", "middle_year")
+    return first.join(second, ["unit_id", "edition", "middle_year"])

@@ -8,7 +8,7 @@ from covershift.operators import fixes
 from covershift.operators.editions import compare_editions
 from covershift.operators.legend import Legend
 from covershift.operators.matrix import change_matrices, flag_counts, summed_total_change
-from covershift.operators.skew import join_by_county
+from covershift.operators.skew import balanced_join
 from covershift.operators.totals import class_totals
 from covershift.operators.transitions import county_tables
 from covershift.plans.outputs import Outputs
@@ -69,7 +69,7 @@ def results_summary(outputs: Outputs) -> DataFrame:
         .read()
         .where(is_total_change() | F.col("severity").isNotNull())
         .groupBy(*RASTER)
-        .agg(summed_total_change("acres"), *flag_counts())
+        .agg(summed_total_change(F.col("acres")), *flag_counts())
         .withColumn("label", totals_label(early, early, late, F.col("edition")))
         .join(
             areas.select("unit_id", "label", F.col("acres").alias("total_acres")),
@@ -92,7 +92,7 @@ def refresh_fixed_counties(
     if not all(outputs[table].exists() for table in ("matrices", "differences", "totals")):
         store_results(rows, inputs.legend, outputs)
     counties = corrections.select("unit_id").distinct()
-    affected = join_by_county(rows, counties, spread_by=rows.columns)
+    affected = balanced_join(rows, counties, ["unit_id"], spread_by=["tile_id"])
     store_results(fixes.merge_fixes(affected, corrections), inputs.legend, outputs, counties)
     figures = ["change_acres", "n_invalid", "n_unlikely", "total_acres", "diff_acres"]
     return (

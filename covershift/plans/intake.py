@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covershift.functions.paths import raster_of_path
 from covershift.operators import accounting, counties
 from covershift.operators.legend import split_labels
 from covershift.plans.outputs import Outputs
@@ -22,8 +21,8 @@ log = logging.getLogger(__name__)
 
 def audit_rat_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tell of every delivered file whether it is a readable attribute table, and if not, why."""
-    files = Inputs(spark, data_dir)["rat_files"].select("file_path", "content")
-    audit = materialize(dbase.audit_files(files))
+    opened = dbase.open_files(Inputs(spark, data_dir)["rat_files"])
+    audit = materialize(opened.select("file_path", "status", "n_bytes", "n_live", "n_deleted"))
     Outputs(spark, out_dir)["rejected_files"].replace(dbase.rejected_files(audit), covering=audit)
     return audit
 
@@ -33,17 +32,17 @@ def load_rat_files(files: DataFrame, outputs: Outputs) -> DataFrame:
 
     A file that has become unreadable keeps the records of its last good load.
     """
-    with cached(files), cached(dbase.audit_files(files)) as audit:
-        outputs["rejected_files"].replace(dbase.rejected_files(audit), covering=audit)
-        readable = audit.where(F.col("status") == dbase.OK)
-        rasters = readable.select(raster_of_path(F.col("file_path")).alias("r")).select("r.*")
-        return outputs["rat_records"].replace(dbase.read_rats(files), covering=rasters).read()
+    opened = materialize(dbase.open_files(files))
+    outputs["rejected_files"].replace(dbase.rejected_files(opened), covering=opened)
+    rasters = opened.where(F.col("status") == dbase.OK).select("raster.*")
+    return outputs["rat_records"].replace(dbase.read_rats(opened), covering=rasters).read()
 
 
 def ingest_rat_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore the archived input folders, and load their dBASE files into one typed table."""
-    folders = ArchivedFiles(Inputs(spark, data_dir)["rat_files"]).unpack(new_folder(spark))
-    return load_rat_files(folders.read(), Outputs(spark, out_dir))
+    archive = ArchivedFiles(Inputs(spark, data_dir)["rat_files"])
+    files = archive.unpack(new_folder(spark)).read().unionByName(archive.unsafe())
+    return load_rat_files(files, Outputs(spark, out_dir))
 
 
 def rat_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

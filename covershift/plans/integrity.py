@@ -40,7 +40,8 @@ def tile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_files_with_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each county-wide attribute file agrees with the sum of the county's tiles."""
     inputs = Inputs(spark, data_dir)
-    return accounting.reconcile(dbase.read_rats(inputs["rat_files"]), inputs["rat_rows"])
+    records = dbase.read_rats(dbase.open_files(inputs["rat_files"]))
+    return accounting.reconcile(records, inputs["rat_rows"])
 
 
 def lookup_drift(spark: SparkSession, data_dir: str) -> DataFrame:

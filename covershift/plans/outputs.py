@@ -1,41 +1,54 @@
 """The tables that the batch jobs store, and the key by which a later run replaces their rows."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from covershift.schemas import DELIVERY, RASTER
 from covershift.session import output_folder
 from covershift.sources.sheets import SheetTable
-from covershift.sources.store import StoredTable
-
-# Replaced county by county, and laid out for reading one county in this order.
-_BY_COUNTY = {
-    "reports": ["sheet"],
-    "matrices": [*RASTER, "row_ord", "col_ord"],
-    "differences": ["early_year", "late_year"],
-    "totals": ["row_ord", "col_ord"],
-    "transitions": [*RASTER, "code"],
-    "pixel_counts": [*RASTER, "code"],
-    "required_fixes": [*RASTER, "tile_id"],
-}
-_SHEETS = {"matrix_sheets": ["sheet", "row_ord"], "totals_sheets": ["row_ord"]}
-# Replaced by these keys, and stored as they come.
-_FLAT = {
-    "run_record": ["unit_id"],
-    "run_problems": ["unit_id"],
-    "rule_problems": ["rule_no"],
-    "missing_inputs": ["unit_id"],
-    "rejected_files": ["file_path"],
-    "lookups": ["file_path"],
-    "rejected_lookups": ["file_path"],
-    "mapped_years": ["unit_id"],
-    "years_quarantine": ["file_path"],
-    "clean_rows": DELIVERY,
-    "quarantined_rows": DELIVERY,
-    "attribute_rows": DELIVERY,
-    "fix_history": ["fix_id"],
-    "cluster_means": ["cluster_no"],
-    "tile_moments": ["edition"],
-    "verdict_model_quality": ["model_path"],
+from covershift.sources.store import Layout, StoredTable
+
+_RUN_RECORD = (
+    "unit_id string, status string, n_rows bigint, n_invalid bigint, n_unlikely bigint, "
+    "change_acres double"
+)
+
+
+def _flat(*key: str, schema: str | None = None) -> partial:
+    return partial(StoredTable, key=key, layout=Layout.FLAT, schema=schema)
+
+
+# The key is the county wherever no other is given.
+TABLES = {
+    "reports": partial(StoredTable, order=["sheet"]),
+    "matrices": partial(StoredTable, order=RASTER),
+    "differences": partial(StoredTable, order=["early_year", "late_year"]),
+    "totals": partial(StoredTable, order=["row_ord", "col_ord"]),
+    "transitions": partial(StoredTable, order=[*RASTER, "code"]),
+    "pixel_counts": partial(StoredTable, order=[*RASTER, "code"]),
+    "required_fixes": partial(StoredTable, order=RASTER, layout=Layout.BY_COUNTY_SPLIT),
+    "rat_records": partial(StoredTable, key=RASTER, order=["record_no"]),
+    "matrix_sheets": partial(SheetTable, order=["sheet", "row_ord"]),
+    "totals_sheets": partial(SheetTable, order=["row_ord"]),
+    "workbooks": _flat("unit_id"),
+    "run_record": _flat("unit_id", schema=_RUN_RECORD),
+    "request_problems": _flat("request_id"),
+    "county_problems": _flat("unit_id"),
+    "rule_problems": _flat("rule_no"),
+    "missing_inputs": _flat("unit_id"),
+    "rejected_files": _flat("file_path"),
+    "lookups": _flat("file_path"),
+    "rejected_lookups": _flat("file_path"),
+    "mapped_years": _flat("unit_id"),
+    "years_quarantine": _flat("file_path"),
+    "clean_rows": _flat(*DELIVERY),
+    "quarantined_rows": _flat(*DELIVERY),
+    "attribute_rows": _flat(*DELIVERY),
+    "fix_history": _flat("fix_id"),
+    "cluster_means": _flat("cluster_no"),
+    "tile_moments": _flat("edition"),
+    "verdict_model_quality": _flat("model_path"),
 }
 
 
@@ -47,11 +60,4 @@ class Outputs:
         self.folder = output_folder(spark, out_dir)
 
     def __getitem__(self, table: str) -> StoredTable:
-        path = f"{self.folder}/{table}"
-        if table in _SHEETS:
-            return SheetTable(self._spark, path, order=_SHEETS[table])
-        if table in _BY_COUNTY:
-            return StoredTable(self._spark, path, order=_BY_COUNTY[table])
-        if table == "rat_records":
-            return StoredTable(self._spark, path, key=RASTER, order=["record_no"])
-        return StoredTable(self._spark, path, key=_FLAT[table], by_state=False)
+        return TABLES[table](self._spark, f"{self.folder}/{table}")

@@ -1,8 +1,10 @@
 """The review run: from requested counties and their attribute-table files to stored reports."""
 
 import logging
+import uuid
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covershift.functions.years import years_in_order
@@ -14,10 +16,12 @@ from covershift.plans.intake import resolve_requested_units
 from covershift.plans.outputs import Outputs
 from covershift.session import cached, materialize, new_folder
 from covershift.sources import dbase
-from covershift.sources.folders import ArchivedFiles, FileSource
+from covershift.sources.folders import ArchivedFiles, FileSource, write_files
 from covershift.sources.tables import Inputs
+from covershift.sources.workbooks import workbooks
 
 DONE = "done"
+BAD_YEARS = "bad_years"
 _RULES_TO_LOG = 50
 
 log = logging.getLogger(__name__)
@@ -26,8 +30,9 @@ log = logging.getLogger(__name__)
 class Review:
     """Reviews counties from one set of input files into one output folder.
 
-    It keeps the tables ``reports``, ``run_problems``, ``rule_problems`` and ``run_record``. A
-    county with a problem is listed and keeps the report it had; it never holds up the others.
+    Reports go to the table ``reports``, and whatever is wrong to ``request_problems``,
+    ``county_problems`` and ``rule_problems``. A county that fails keeps the report it had, and
+    never holds up the others.
     """
 
     def __init__(self, files: FileSource, legend: Legend, outputs: Outputs):
@@ -38,31 +43,31 @@ class Review:
     def run_requests(self, resolved: DataFrame) -> DataFrame:
         """Review the counties of ``select_units``, and return the stored rows of their reports."""
         self._check_rules()
-        with cached(resolved):
-            is_ok = F.col("status") == "ok"
-            outcomes = self._review(
-                resolved.where(is_ok).select("unit_id", *YEARS).distinct(),
-                resolved.where(~is_ok).select("request_id", "unit_id", "status"),
-            )
-        done = outcomes.where(F.col("status") == DONE)
-        return self._outputs["reports"].read().join(done, "unit_id", "left_semi")
+        resolved = materialize(resolved)
+        is_ok = F.col("status") == "ok"
+        refused = resolved.where(~is_ok).select("request_id", "unit_id", "status")
+        self._outputs["request_problems"].replace(refused, covering=resolved)
+        outcomes = self._review(resolved.where(is_ok).select("unit_id", *YEARS).distinct())
+        return self._stored_reports(outcomes)
 
     def run_in_batches(self, years: DataFrame, batches: int, limit: int | None = None) -> DataFrame:
         """Review the counties of ``years`` that are not yet on the run record, and return that.
 
-        A batch enters the record only after its reports are committed, so a run that stops
-        anywhere loses at most one batch of work. ``limit`` ends the run after that many batches.
+        The counties are dealt into ``batches``. A batch enters the record only after its reports
+        are committed, so a run that stops anywhere loses at most one batch of work. ``limit``
+        ends this sitting after that many batches.
         """
-        self._check_rules()
         record = self._outputs["run_record"]
-        pending = years.join(record.read(), "unit_id", "left_anti") if record.exists() else years
-        pending = pending.withColumn("batch", F.pmod(F.xxhash64("unit_id"), F.lit(batches)))
+        if not record.exists():
+            self._check_rules()
+        pending = years.join(record.read(), "unit_id", "left_anti").withColumn(
+            "batch", F.pmod(F.xxhash64("unit_id"), F.lit(batches))
+        )
         open_batches = sorted(row.batch for row in pending.select("batch").distinct().collect())
-        for batch in (open_batches or ([] if record.exists() else [0]))[:limit]:
+        for batch in open_batches[:limit]:
             outcomes = self._review(pending.where(F.col("batch") == batch))
-            done = outcomes.where(F.col("status") == DONE)
-            stored = self._outputs["reports"].read().join(done, "unit_id", "left_semi")
-            record.replace(outcomes.join(report_summary(stored), "unit_id", "left"))
+            figures = report_summary(self._stored_reports(outcomes))
+            record.replace(outcomes.join(figures, "unit_id", "left"))
             log.info("Finished batch %d of %d", batch + 1, batches)
         return record.read()
 
@@ -72,40 +77,46 @@ class Review:
             message = "Rule %d names an unknown class and flags nothing: %r to %r"
             log.warning(message, rule.rule_no, rule.from_name, rule.to_name)
 
-    def _review(self, years: DataFrame, request_problems: DataFrame | None = None) -> DataFrame:
+    def _review(self, years: DataFrame) -> DataFrame:
         """Store the reports and problems of the counties of ``years``; return each one's status."""
         manifest = rat_manifest(years.where(years_in_order())).select("unit_id", "file_path")
-        bad_years = years.where(~years_in_order()).select(
-            "unit_id", F.lit("bad_years").alias("status")
+        bad_years = years.where(~years_in_order()).select("unit_id", F.lit(BAD_YEARS).alias("status"))
+        files = materialize(
+            dbase.open_files(self._files.fetch(manifest))
+            .unionByName(bad_years, allowMissingColumns=True)
+            .withColumn("outcome", _county_outcome())
         )
-        with cached(self._files.fetch(manifest)) as files:
-            audit = dbase.audit_files(files).select("unit_id", "file_path", "status")
-            findings = materialize(audit.unionByName(bad_years, allowMissingColumns=True))
-            self._store_problems(findings, request_problems)
-            outcomes = _county_outcomes(findings)
-            sound = files.join(outcomes.where(F.col("status") == DONE), "unit_id", "left_semi")
-            with cached(county_tables(dbase.read_rats(sound), self._legend)) as tables:
-                self._outputs["reports"].replace(report_rows(tables, self._legend))
-        return outcomes
-
-    def _store_problems(self, findings: DataFrame, request_problems: DataFrame | None) -> None:
-        findings = findings.withColumn("request_id", F.lit(None).cast("bigint"))
-        if request_problems is not None:
-            findings = findings.unionByName(request_problems, allowMissingColumns=True)
-        problems = findings.where(F.col("status") != dbase.OK)
-        self._outputs["run_problems"].replace(problems, covering=findings)
-
-
-def _county_outcomes(findings: DataFrame) -> DataFrame:
-    """Each county's ``status``, from the findings on its years and its files."""
+        self._outputs["county_problems"].replace(_problems(files), covering=files)
+        records = dbase.read_rats(files.where(F.col("outcome") == DONE))
+        with cached(county_tables(records, self._legend)) as tables:
+            self._outputs["reports"].replace(report_rows(tables, self._legend))
+        return files.select("unit_id", F.col("outcome").alias("status")).distinct()
+
+    def _stored_reports(self, outcomes: DataFrame) -> DataFrame:
+        done = outcomes.where(F.col("status") == DONE)
+        return self._outputs["reports"].read().join(done, "unit_id", "left_semi")
+
+
+def _county_outcome() -> Column:
+    """The gravest thing that is wrong with the years or the three files of the row's county."""
+
+    def in_county(condition: Column) -> Column:
+        return F.bool_or(condition).over(Window.partitionBy("unit_id"))
+
     status = F.col("status")
-    outcome = (
-        F.when(F.bool_or(status == "bad_years"), "bad_years")
-        .when(F.bool_or(status == "missing"), "missing_file")
-        .when(F.bool_or(status != dbase.OK), "bad_file")
+    return (
+        F.when(status == BAD_YEARS, BAD_YEARS)
+        .when(in_county(status == dbase.MISSING), "missing_file")
+        .when(in_county(status != dbase.OK), "bad_file")
         .otherwise(DONE)
     )
-    return findings.groupBy("unit_id").agg(outcome.alias("status"))
+
+
+def _problems(files: DataFrame) -> DataFrame:
+    """Bad years and unusable files, and the files that are sound but leave their sheet blank."""
+    status = F.when(F.col("n_live") == 0, "no_records").otherwise(F.col("status"))
+    listed = files.select("unit_id", "file_path", status.alias("status"))
+    return listed.where(F.col("status") != dbase.OK)
 
 
 def county_qa_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,6 +127,31 @@ def county_qa_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return review.run_requests(resolve_requested_units(spark, data_dir))
 
 
+def export_workbooks(report: DataFrame, legend: Legend, outputs: Outputs) -> DataFrame:
+    """Write a workbook per county of ``report`` into a new, dated folder, and list the files.
+
+    The table ``workbooks`` always names each county's latest file. Earlier files stay as they
+    are, with whatever notes have been made in them.
+    """
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:6]}"
+    folder = f"{outputs.folder}/workbook_files/{stamp}"
+    books = materialize(workbooks(report, legend))
+    write_files(books, folder)
+    path = F.concat(F.lit(f"{folder}/"), "file_path").alias("path")
+    listing = books.select("unit_id", path, "sheets")
+    outputs["workbooks"].replace(listing)
+    return listing
+
+
+def county_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export every county's report from its tile rows as a workbook with the flags in colour."""
+    inputs = Inputs(spark, data_dir)
+    with cached(inputs.county_tables()) as tables:
+        report = report_rows(tables, inputs.legend)
+        listing = export_workbooks(report, inputs.legend, Outputs(spark, out_dir))
+    return listing.select("unit_id", F.substring_index("path", "/", -1).alias("file"), "sheets")
+
+
 def resume_qa_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
 ) -> DataFrame:

@@ -1,13 +1,8 @@
--- with: csv_records
-WITH records AS (
-  SELECT file_path, modified_at, line_no, fields[list_position(header, 'co_fips')] AS unit_id,
-         [coalesce(fields[list_position(header, t)], '') FOR t IN ['T1', 'T2', 'T3']] AS sent,
-         [try_cast(regexp_extract(s, '^ *([1-9]\d{3})(\.0*)? *$', 1) AS INT) FOR s IN sent] AS y
-  FROM csv_records
-  WHERE starts_with(file_path, 'dates/') AND line_no > 0 AND header @> ['co_fips', 'T1', 'T2', 'T3']
-), winners AS (
-  SELECT * FROM records
-  WHERE unit_id <> '' AND y[1] < y[2] AND (sent[3] = '' OR y[2] < y[3])
+-- with: read_unit_years
+WITH winners AS (
+  SELECT unit_id, file_path, [t1, t2, t3] AS y
+  FROM read_unit_years JOIN csv_files USING (file_path)
+  WHERE reason IS NULL
   QUALIFY row_number() OVER (
     PARTITION BY unit_id ORDER BY modified_at DESC, file_path DESC, line_no DESC) = 1
 )

@@ -7,17 +7,16 @@ file is judged before it is decoded, so no content can make a task fail.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covershift.functions.arrays import array_sum, bind, record
+from covershift.functions.arrays import array_sum, bind, computed_once, record
 from covershift.functions.paths import RAT_SUFFIX, raster_of_path
 from covershift.functions.text import whole_number
-from covershift.schemas import RASTER
 
 # The fields of an attribute table that hold the transition code and its number of pixels.
-CODE_FIELD = "Value"
-COUNT_FIELD = "Count"
+FIELDS = {"code": "Value", "pixel_count": "Count"}
 
 OK = "ok"
 IGNORED = "ignored"
+MISSING = "missing"
 
 _VERSION = 3
 _HEADER_BYTES = 32
@@ -48,76 +47,78 @@ def _field(descriptors: Column, name: str) -> Column:
     return F.when(position > 0, record(start=start, width=F.element_at(widths, position)))
 
 
-def _open(files: DataFrame) -> DataFrame:
-    """Add ``status``, and for ``ok`` files ``raster``, the two ``fields`` and raw ``records``."""
+def _status() -> Column:
     size = F.length("content")
-    n_records, header_length, record_length = _unsigned(4, 4), _unsigned(8, 2), _unsigned(10, 2)
-    header = _text(F.lit(_HEADER_BYTES), header_length - _HEADER_BYTES)
-    fields = bind(
-        F.regexp_extract_all(header, F.lit(_DESCRIPTOR), 0),
-        lambda found: record(code=_field(found, CODE_FIELD), count=_field(found, COUNT_FIELD)),
-    )
-    body_length = n_records * record_length
-    status = (
+    declared_size = F.col("header_length") + F.col("n_records") * F.col("record_length")
+    return (
         F.when(~F.col("file_path").endswith(RAT_SUFFIX), IGNORED)
         .when(F.col("raster").isNull(), "bad_path")
-        .when(F.col("content").isNull(), "missing")
+        .when(size.isNull(), MISSING)
         .when(size == 0, "empty")
         .when(_unsigned(0, 1) != _VERSION, "not_dbf")
-        .when((size < _HEADER_BYTES) | (size < header_length + body_length), "truncated")
-        .when(F.col("fields.code").isNull() | F.col("fields.count").isNull(), "missing_field")
+        .when((size < _HEADER_BYTES) | (size < declared_size), "truncated")
+        .when(F.col("fields.code").isNull() | F.col("fields.pixel_count").isNull(), "missing_field")
         .otherwise(OK)
     )
-    one_record = F.format_string("(?s).{%d}", F.greatest(record_length, F.lit(1)))
-    records = F.regexp_extract_all(_text(header_length, body_length), one_record, 0)
-    return (
-        files.withColumns({"raster": raster_of_path(F.col("file_path")), "fields": fields})
-        # A generator keeps later filters on the status from being expanded into copies of it.
-        .withColumn("status", F.explode(F.array(status)))
-        .withColumn("records", F.when(F.col("status") == OK, records))
-    )
 
 
-def audit_files(files: DataFrame) -> DataFrame:
-    """Each file's ``status``, size, and for readable ones the numbers of live and deleted records.
+def _live_record(text: Column, index: Column) -> Column:
+    values = {
+        name: F.substring(text, F.col(f"fields.{name}.start"), F.col(f"fields.{name}.width"))
+        for name in FIELDS
+    }
+    return F.when(~text.startswith(_DELETED), record(record_no=index + 1, **values))
+
 
-    The status is the first that applies of ``ignored`` (another kind of file), ``bad_path``,
-    ``missing`` (null content), ``empty``, ``not_dbf``, ``truncated``, ``missing_field``, ``ok``.
+def open_files(files: DataFrame) -> DataFrame:
+    """Judge each file and cut it into records, in place of its ``content``.
+
+    ``status`` is the first that applies of ``ignored`` (another kind of file), ``bad_path``,
+    ``missing`` (null content), ``empty``, ``not_dbf``, ``truncated``, ``missing_field`` and
+    ``ok``. Only ``ok`` files have ``n_live``, ``n_deleted`` and ``records``.
     """
-    deleted = F.array_size(F.filter("records", lambda r: r.startswith(_DELETED))).cast("bigint")
-    return _open(files).select(
-        *[column for column in files.columns if column != "content"],
-        "status",
-        F.length("content").cast("bigint").alias("n_bytes"),
-        (F.array_size("records") - deleted).alias("n_live"),
-        deleted.alias("n_deleted"),
+    lengths = {
+        "n_records": _unsigned(4, 4),
+        "header_length": _unsigned(8, 2),
+        "record_length": _unsigned(10, 2),
+    }
+    n_records, header_length, record_length = map(F.col, lengths)
+    header = _text(F.lit(_HEADER_BYTES), header_length - _HEADER_BYTES)
+    fields = bind(
+        F.regexp_extract_all(header, F.lit(_DESCRIPTOR), 0),
+        lambda found: record(**{name: _field(found, title) for name, title in FIELDS.items()}),
+    )
+    one_record = F.format_string("(?s).{%d}", F.greatest(record_length, F.lit(1)))
+    texts = F.regexp_extract_all(_text(header_length, n_records * record_length), one_record, 0)
+    live = F.when(F.col("status") == OK, F.array_compact(F.transform(texts, _live_record)))
+    n_live = F.array_size("records").cast("bigint")
+    return (
+        files.withColumns(lengths)
+        .withColumn("raster", computed_once(raster_of_path(F.col("file_path"))))
+        .withColumn("fields", fields)
+        .withColumn("status", computed_once(_status()))
+        .withColumn("records", computed_once(live))
+        .select(
+            *[column for column in files.columns if column != "content"],
+            "status",
+            F.length("content").cast("bigint").alias("n_bytes"),
+            n_live.alias("n_live"),
+            (n_records - n_live).alias("n_deleted"),
+            "raster",
+            "records",
+        )
     )
 
 
-def rejected_files(audit: DataFrame) -> DataFrame:
-    """The audited files that pass for attribute tables but cannot be used."""
-    return audit.where(~F.col("status").isin(OK, IGNORED)).select("file_path", "status")
+def rejected_files(opened: DataFrame) -> DataFrame:
+    """The files of ``open_files`` that pass for attribute tables but cannot be used."""
+    return opened.where(~F.col("status").isin(OK, IGNORED)).select("file_path", "status")
 
 
-def read_rats(files: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """The live records of all readable files: raster, ``record_no``, ``code``, ``pixel_count``.
+def read_rats(opened: DataFrame) -> DataFrame:
+    """The live records of ``open_files``: raster, ``record_no``, ``code`` and ``pixel_count``.
 
-    With ``keep_empty``, a file without live records leaves one row of nulls for its raster.
+    A field that holds no whole number gives null, and its record stays.
     """
-
-    def number(field: str) -> Column:
-        return F.substring("text", F.col(f"fields.{field}.start"), F.col(f"fields.{field}.width"))
-
-    numbered = F.transform("records", lambda text, index: record(record_no=index + 1, text=text))
-    live = F.filter(numbered, lambda r: ~r.text.startswith(_DELETED))
-    return (
-        _open(files)
-        .where(F.col("status") == OK)
-        .select("raster.*", "fields", (F.inline_outer if keep_empty else F.inline)(live))
-        .withColumns({"code": number("code"), "pixel_count": number("count")})
-        .select(
-            *RASTER,
-            "record_no",
-            *[whole_number(F.col(name)).alias(name) for name in ("code", "pixel_count")],
-        )
-    )
+    records = opened.select("raster.*", F.inline("records"))
+    return records.withColumns({name: whole_number(F.col(name)) for name in FIELDS})

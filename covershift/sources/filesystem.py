@@ -8,7 +8,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)
 
@@ -27,6 +27,10 @@ class SharedPath:
         """Whether anything is there."""
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

@@ -11,15 +11,23 @@ from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covershift.sources.filesystem import SharedPath
 
 _FILES_PER_BATCH = 256
-# A relative path that stays inside its root and that every file system accepts.
-_SEGMENT = r"(?!\.\.?(?:/|\z))[ -.0-~]{1,200}"
-_SAFE_PATH = rf"\A{_SEGMENT}(?:/{_SEGMENT}){{0,15}}\z"
+_MAX_NAME_BYTES = 255
+
+
+def is_safe_path(path: Column) -> Column:
+    """Whether a relative path stays inside its root and fits any file system."""
+    return F.forall(
+        F.split(path, "/"),
+        lambda name: ~name.isin("", ".", "..")
+        & ~name.contains("\0")
+        & (F.octet_length(name) <= _MAX_NAME_BYTES),
+    )
 
 
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
@@ -74,7 +82,9 @@ class InputFolders:
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> "InputFolders":
         """The tree whose editions are the folders of ``root``."""
-        return cls(spark, {name: f"{root}/{name}" for name in SharedPath(spark, root).names()})
+        system, base = _connect(SharedPath(spark, root).uri)
+        names = [entry.base_name for entry in system.get_file_info(fs.FileSelector(base))]
+        return cls(spark, {name: f"{root}/{name}" for name in names})
 
     def paths(self) -> DataFrame:
         """The ``file_path`` of every file. The counties' folders are walked in parallel."""
@@ -114,54 +124,32 @@ class InputFolders:
                     part = part.drop_columns("inside")
                     yield part.append_column("content", pa.array(content, pa.binary()))
 
-        leaves_tree = F.col("file_path").rlike(r"\x00|(\A|/)\.\.(/|\z)")
+        path = F.col("file_path")
         schema = paths.withColumn("content", F.lit(None).cast("binary")).schema
-        return paths.withColumn("inside", F.when(~leaves_tree, F.col("file_path"))).mapInArrow(
-            read, schema
-        )
+        return paths.withColumn("inside", F.when(is_safe_path(path), path)).mapInArrow(read, schema)
 
 
 class ArchivedFiles:
-    """Input files kept as a table of ``file_path`` and ``content``, read like ``InputFolders``."""
+    """Input files kept as a table of ``file_path`` and ``content``."""
 
     def __init__(self, files: DataFrame):
         self._files = files.select("file_path", "content")
 
-    def read(self) -> DataFrame:
-        """``file_path`` and ``content`` of every file."""
-        return self._files
-
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """Add the ``content`` at each ``file_path``, null if it is absent."""
         return wanted.join(self._files, "file_path", "left")
 
-    def unpack(self, root: str) -> "UnpackedFiles":
-        """Restore the folders under the new path ``root``."""
-        is_safe = F.col("file_path").rlike(_SAFE_PATH)
-        write_files(self._files.where(is_safe), root)
-        folders = InputFolders.under(self._files.sparkSession, root)
-        return UnpackedFiles(folders, ArchivedFiles(self._files.where(~is_safe)))
-
+    def unpack(self, root: str) -> InputFolders:
+        """Restore the folders under the new path ``root``, leaving out the ``unsafe`` files."""
+        write_files(self._files.where(is_safe_path(F.col("file_path"))), root)
+        return InputFolders.under(self._files.sparkSession, root)
 
-class UnpackedFiles:
-    """Restored folders, together with the archived files whose paths no folder can hold."""
-
-    def __init__(self, folders: InputFolders, rest: ArchivedFiles):
-        self._folders = folders
-        self._rest = rest
-
-    def read(self) -> DataFrame:
-        """``file_path`` and ``content`` of every file."""
-        return self._folders.read().unionByName(self._rest.read())
-
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add the ``content`` at each ``file_path``, null if it is absent."""
-        is_safe = F.col("file_path").rlike(_SAFE_PATH)
-        in_folders = self._folders.fetch(wanted.where(is_safe))
-        return in_folders.unionByName(self._rest.fetch(wanted.where(~is_safe)))
+    def unsafe(self) -> DataFrame:
+        """The files whose paths no folder can hold."""
+        return self._files.where(~is_safe_path(F.col("file_path")))
 
 
-FileSource = InputFolders | ArchivedFiles | UnpackedFiles
+FileSource = InputFolders | ArchivedFiles
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -188,8 +176,8 @@ def write_files(files: DataFrame, root: str) -> None:
             yield batch.select(["file_path"])
 
     path = F.col("file_path")
-    checked = F.when(path.rlike(_SAFE_PATH), path).otherwise(
+    checked = F.when(is_safe_path(path), path).otherwise(
         F.raise_error(F.concat(F.lit("Refusing to write to the unsafe path "), path))
     )
-    written = files.select(checked.alias("file_path"), F.col("content").cast("binary"))
-    _spread(written).mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
+    to_write = _spread(files.select(checked.alias("file_path"), F.col("content").cast("binary")))
+    to_write.mapInArrow(write, "file_path string").write.save(format="noop", mode="append")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from covershift.functions.text import quoted_name
-from covershift.sources.store import STATE_FOLDER, StoredTable
+from covershift.sources.store import StoredTable
 
 _RFC_4180 = {
     "header": True,
@@ -40,11 +40,9 @@ class SheetTable(StoredTable):
     def files_of(self, unit_id: str) -> list[str]:
         """The files that hold a county's current sheets."""
         for version in reversed(self._live_versions()):
-            schema = StructType.fromJson(self._marker(version)["schema"])
-            rows = self._load(f"{self.path}/{version}/rows", schema).drop(STATE_FOLDER)
-            own = rows.where(F.col("unit_id") == unit_id).select(F.input_file_name()).distinct()
-            if files := [row[0] for row in own.collect()]:
-                return files
+            own = self._rows(version, self._marker(version), unit_id)
+            if files := own.select(F.input_file_name()).distinct().collect():
+                return [row[0] for row in files]
         return []
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:

@@ -8,6 +8,7 @@ fields by the grammar of RFC 4180.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from covershift.functions.arrays import computed_once
 from covershift.functions.text import calendar_year, non_empty, whole_number
 
 # The header names of the two kinds of sheet.
@@ -71,7 +72,7 @@ def read_records(files: DataFrame, **columns: Column | str) -> DataFrame:
         files.withColumn("_places", places)
         .select(*kept, "_places", F.posexplode(complete).alias("line_no", "_record"))
         .where(F.col("line_no") > 0)
-        .withColumn("_fields", _fields(F.col("_record")))
+        .withColumn("_fields", computed_once(_fields(F.col("_record"))))
         .select(*kept, "line_no", *values)
     )
 
@@ -135,7 +136,7 @@ def read_units(requests: DataFrame, files: DataFrame) -> DataFrame:
         .select(*source)
         .distinct()
         .join(files.select(F.col("file_path").alias("list_path"), "content"), "list_path")
-        .withColumn("place", F.explode(F.array(F.array_position(header(), F.col("column_name")))))
+        .withColumn("place", computed_once(F.array_position(header(), F.col("column_name"))))
     )
     records = F.filter(F.regexp_extract_all(_text(), F.lit(_RECORD), 0), lambda _, line: line > 0)
     listed = F.transform(records, lambda r: F.get(_fields(r), (F.col("place") - 1).cast("int")))

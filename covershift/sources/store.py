@@ -4,7 +4,7 @@ Overwriting partitions in place would not do: a stop midway loses rows, a county
 all fixed keeps its old ones, and renewing one county rewrites all that share its folder. So every
 write goes to a folder of its own and counts only once its marker exists::
 
-    <table>/000002-replace-<id>/rows/state=07/part-*.parquet
+    <table>/000002-replace-<id>/rows/county_bucket=7/part-*.parquet
     <table>/_committed/000002-replace-<id>
 
 Reading takes the committed folders and drops, by an anti join, the rows whose key a later one
@@ -14,19 +14,31 @@ replaced. A write costs as much as the change, and no file is ever altered or de
 import json
 import uuid
 from collections.abc import Sequence
+from enum import Enum, auto
 from functools import reduce
+from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from covershift.functions.labels import state_of
-from covershift.functions.text import non_empty
 from covershift.sources.filesystem import SharedPath
 
-_SNAPSHOT, _REPLACE, _APPEND = "snapshot", "replace", "append"
-STATE_FOLDER = "in_state"
+BUCKET = "county_bucket"
 MAX_LIVE_VERSIONS = 24
+_SNAPSHOT, _REPLACE, _APPEND = "snapshot", "replace", "append"
+
+
+class Layout(Enum):
+    """How a table's rows are spread over files."""
+
+    #: Sorted, in hash buckets of counties: one file holds all of a county. Results that were
+    #: computed county by county are in these buckets already and need no shuffle.
+    BY_COUNTY = auto()
+    #: The same for tables with a row per tile, where a large county is split over many tasks.
+    BY_COUNTY_SPLIT = auto()
+    #: As the rows come.
+    FLAT = auto()
 
 
 def _kind(version: str) -> str:
@@ -37,13 +49,22 @@ def _number(version: str) -> int:
     return int(version.split("-")[0])
 
 
+def _bucket(unit_id: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(unit_id), F.lit(buckets))
+
+
+def _bucket_count(spark: SparkSession) -> int:
+    """Up to a bucket per core, and such that no shuffle partition spreads over several."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return max(count for count in range(1, cores + 1) if partitions % count == 0)
+
+
 class StoredTable:
-    """A Parquet table whose rows are replaced ``key`` by ``key``.
+    """A Parquet table whose rows are replaced ``key`` by ``key``, by one writer at a time.
 
-    With ``by_state`` the rows lie in one folder per state, in evenly sized files that are sorted
-    by ``key`` and ``order``, so that reading a county touches few files. Without it they are
-    written as they come, which saves a shuffle. A table with a ``schema`` can be read before its
-    first write.
+    Unless it is flat, its files are sorted by ``key`` and then ``order``. A table with a
+    ``schema`` can be read before its first write.
     """
 
     def __init__(
@@ -52,14 +73,14 @@ class StoredTable:
         path: str,
         key: Sequence[str] = ("unit_id",),
         order: Sequence[str] = (),
-        by_state: bool = True,
-        schema: StructType | None = None,
+        layout: Layout = Layout.BY_COUNTY,
+        schema: str | None = None,
     ):
         self.spark = spark
         self.path = path
-        self.key = list(key)
+        self._key = list(key)
         self._order = list(dict.fromkeys([*key, *order]))
-        self._by_state = by_state
+        self._layout = layout
         self._schema = schema
         self._markers = SharedPath(spark, f"{path}/_committed")
 
@@ -67,24 +88,39 @@ class StoredTable:
         """Whether anything has been committed."""
         return bool(self._live_versions())
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change a DataFrame that was read before them."""
-        return self._current().drop(STATE_FOLDER)
+    def read(self, unit_id: str | None = None) -> DataFrame:
+        """The current rows, or those of one county from its bucket alone.
 
-    def read_county(self, unit_id: str) -> DataFrame:
-        """The current rows of one county, from its state's folders alone."""
-        rows = self._current().where(F.col("unit_id") == unit_id)
-        if STATE_FOLDER in rows.columns:
-            rows = rows.where(F.col(STATE_FOLDER).eqNullSafe(non_empty(state_of(F.lit(unit_id)))))
-        return rows.drop(STATE_FOLDER)
+        Later writes do not change a DataFrame that was read before them.
+        """
+        versions = self._live_versions()
+        if not versions:
+            return self._no_rows()
+        written, replaced = [], []
+        for age, version in enumerate(versions):
+            marker = self._marker(version)
+            rows = self._rows(version, marker, unit_id).withColumn("_version", F.lit(age))
+            written.append(rows)
+            if age > 0 and _kind(version) == _REPLACE:
+                keys = rows.select(*self._key)
+                if marker["lists_keys"]:
+                    keys = self.spark.read.schema(keys.schema).parquet(self._folder(version, "keys"))
+                replaced.append(keys.withColumn("_version", F.lit(age)))
+        current = reduce(DataFrame.unionByName, written)
+        if replaced:
+            later = reduce(DataFrame.unionByName, replaced).distinct().alias("later")
+            same_key = [F.col(f"own.{k}") == F.col(f"later.{k}") for k in self._key]
+            is_older = F.col("own._version") < F.col("later._version")
+            current = current.alias("own").join(later, [*same_key, is_older], "left_anti")
+        return current.drop("_version")
 
-    def overwrite(self, rows: DataFrame) -> "StoredTable":
+    def overwrite(self, rows: DataFrame) -> Self:
         """Make ``rows`` the whole table."""
         return self._commit(_SNAPSHOT, rows)
 
     def replace(
         self, rows: DataFrame, covering: DataFrame | None = None, batch_id: int | None = None
-    ) -> "StoredTable":
+    ) -> Self:
         """Replace all stored rows of the keys in ``rows``.
 
         ``covering`` lists all keys that were recomputed, if some may have ended up without rows.
@@ -92,14 +128,19 @@ class StoredTable:
         """
         return self._commit(_REPLACE, rows, covering, batch_id)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> Self:
         """Add ``rows``, unless this streaming ``batch_id`` has been committed before."""
         return self._commit(_APPEND, rows, batch_id=batch_id)
 
-    def compact(self) -> "StoredTable":
+    def compact(self) -> Self:
         """Rewrite the current rows into one folder, so that reading needs no join."""
         return self.overwrite(self.read())
 
+    def last_batch(self) -> int:
+        """The latest streaming batch that has been committed, or -1."""
+        live = self._live_versions()
+        return self._marker(live[-1])["last_batch"] if live else -1
+
     def superseded(self) -> list[str]:
         """The committed folders that no new read uses, for a retention job to clear."""
         live = self._live_versions()
@@ -117,31 +158,45 @@ class StoredTable:
     def _marker(self, version: str) -> dict:
         return json.loads((self._markers / version).read_text())
 
+    def _folder(self, version: str, part: str) -> str:
+        return f"{self.path}/{version}/{part}"
+
+    def _rows(self, version: str, marker: dict, unit_id: str | None) -> DataFrame:
+        rows = self._load(self._folder(version, "rows"), StructType.fromJson(marker["schema"]))
+        if unit_id is not None:
+            rows = rows.where(F.col("unit_id") == unit_id)
+            if marker["buckets"]:
+                rows = rows.where(F.col(BUCKET) == _bucket(F.lit(unit_id), marker["buckets"]))
+        return rows.drop(BUCKET)
+
+    def _no_rows(self) -> DataFrame:
+        if self._schema is None:
+            raise FileNotFoundError(f"Nothing has been stored in {self.path}")
+        fields = StructType.fromDDL(self._schema)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+        return self.spark.range(1).select(*nulls).limit(0)
+
     def _commit(
         self,
         kind: str,
         rows: DataFrame,
         covering: DataFrame | None = None,
         batch_id: int | None = None,
-    ) -> "StoredTable":
-        live = self._live_versions()
-        last_batch = self._marker(live[-1])["last_batch"] if live else -1
+    ) -> Self:
+        live, last_batch = self._live_versions(), self.last_batch()
         if batch_id is not None and batch_id <= last_batch:
             return self
         version = f"{_number(live[-1]) + 1 if live else 1:06d}-{kind}-{uuid.uuid4().hex[:12]}"
-        if self._by_state:
-            rows = (
-                rows.withColumn(STATE_FOLDER, non_empty(state_of()))
-                .hint("rebalance", STATE_FOLDER)
-                .sortWithinPartitions(STATE_FOLDER, *self._order)
-            )
-        writer = rows.write.partitionBy(STATE_FOLDER) if self._by_state else rows.write
-        self._save(writer, f"{self.path}/{version}/rows")
+        buckets = 0 if self._layout is Layout.FLAT else _bucket_count(self.spark)
+        rows = self._arrange(rows, buckets) if buckets else rows
+        writer = rows.write.partitionBy(BUCKET) if buckets else rows.write
+        self._save(writer, self._folder(version, "rows"))
         lists_keys = covering is not None and bool(live)
         if lists_keys:
-            covering.select(*self.key).distinct().write.parquet(f"{self.path}/{version}/keys")
+            covering.select(*self._key).distinct().write.parquet(self._folder(version, "keys"))
         marker = {
             "schema": rows.schema.jsonValue(),
+            "buckets": buckets,
             "lists_keys": lists_keys,
             "last_batch": last_batch if batch_id is None else batch_id,
         }
@@ -150,33 +205,14 @@ class StoredTable:
         pending.rename(self._markers / version)
         return self.compact() if kind != _SNAPSHOT and len(live) >= MAX_LIVE_VERSIONS else self
 
+    def _arrange(self, rows: DataFrame, buckets: int) -> DataFrame:
+        splits = self._layout is Layout.BY_COUNTY_SPLIT
+        gathered = rows.hint("rebalance", "unit_id") if splits else rows.repartition("unit_id")
+        bucketed = gathered.withColumn(BUCKET, _bucket(F.col("unit_id"), buckets))
+        return bucketed.sortWithinPartitions(BUCKET, *self._order)
+
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.parquet(folder)
 
     def _load(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(folder)
-
-    def _current(self) -> DataFrame:
-        versions = self._live_versions()
-        if not versions and self._schema is None:
-            raise FileNotFoundError(f"Nothing has been stored in {self.path}")
-        if not versions:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        written, replaced = [], []
-        for age, version in enumerate(versions):
-            marker, folder = self._marker(version), f"{self.path}/{version}"
-            rows = self._load(f"{folder}/rows", StructType.fromJson(marker["schema"]))
-            written.append(rows.withColumn("_version", F.lit(age)))
-            if age > 0 and _kind(version) == _REPLACE:
-                keys = rows.select(*self.key)
-                if marker["lists_keys"]:
-                    keys = self.spark.read.schema(keys.schema).parquet(f"{folder}/keys")
-                replaced.append(keys.withColumn("_version", F.lit(age)))
-        current = reduce(DataFrame.unionByName, written)
-        if replaced:
-            later = reduce(DataFrame.unionByName, replaced).distinct().alias("later")
-            same_key = [F.col(f"own.{k}").eqNullSafe(F.col(f"later.{k}")) for k in self.key]
-            is_older = F.col("own._version") < F.col("later._version")
-            current = current.alias("own").join(later, [*same_key, is_older], "left_anti")
-        return current.drop("_version")

@@ -1,11 +1,18 @@
 """The input tables, kept as ``<name>.parquet`` in one folder."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covershift.operators import matrix, totals, transitions
 from covershift.operators.legend import Legend
 from covershift.schemas import SCHEMAS, conform
+from covershift.sources.filesystem import SharedPath
+
+_LEGEND_TABLES = ("change_lookup", "cover_classes", "transition_rules")
+# A legend is broadcast if its files are no larger than this.
+MAX_LEGEND_BYTES = 4 * 2**20
 
 
 class Inputs:
@@ -14,7 +21,6 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._data_dir = data_dir
-        self.legend = Legend(self["change_lookup"], self["cover_classes"], self["transition_rules"])
 
     def path(self, table: str) -> str:
         """Where ``table`` lies."""
@@ -23,6 +29,12 @@ class Inputs:
     def __getitem__(self, table: str) -> DataFrame:
         return self._spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
+    @cached_property
+    def legend(self) -> Legend:
+        """The lookup, the classes and the rules."""
+        size = sum(SharedPath(self._spark, self.path(table)).size() for table in _LEGEND_TABLES)
+        return Legend(*(self[table] for table in _LEGEND_TABLES), small=size <= MAX_LEGEND_BYTES)
+
     def checked(self, table: str) -> DataFrame:
         """``table``, after comparing the schema of its files with the declared one."""
         return conform(self._spark.read.parquet(self.path(table)), table)

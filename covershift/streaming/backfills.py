@@ -1,7 +1,7 @@
 """Run each monitor over the stored history of a data folder and return its final table.
 
-The history arrives in instalments, and the monitor stops and resumes between them. ``out_dir``
-must not hold an earlier run of the same monitor, whose rows would then be counted again.
+The history arrives in several batches. Called again with the same ``out_dir``, a job resumes
+where it stopped, and does nothing if it had finished.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,84 +9,74 @@ from pyspark.sql import DataFrame, SparkSession
 from covershift.session import output_folder
 from covershift.sources.tables import Inputs
 from covershift.streaming import monitors
-from covershift.streaming.feeds import Replay, drain
-
-
-def _backfill(monitor: monitors.Monitor, *replays: Replay) -> DataFrame:
-    while any([replay.land_next() for replay in replays]):
-        drain(monitor.writer)
-    return monitor.table.read()
+from covershift.streaming.feeds import replay_table
 
 
 def stream_change_cells(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep every raster's change cells and flags current while tile rows arrive."""
-    inputs = Inputs(spark, data_dir)
-    rows = Replay(inputs, "rat_rows")
-    out = output_folder(spark, out_dir)
-    return _backfill(monitors.change_cells(rows.stream, inputs.legend, out), rows)
+    inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    rows = replay_table(inputs, "rat_rows", out)
+    return monitors.change_cells(rows, inputs.legend, out).catch_up()
 
 
 def stream_invalid_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert when a tile arrives with an invalid transition, but not when it is resent."""
-    inputs = Inputs(spark, data_dir)
-    rows = Replay(inputs, "rat_rows")
-    out = output_folder(spark, out_dir)
-    return _backfill(monitors.invalid_alerts(rows.stream, inputs.legend, out), rows)
+    inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    rows = replay_table(inputs, "rat_rows", out)
+    return monitors.invalid_alerts(rows, inputs.legend, out).catch_up()
 
 
 def stream_daily_deliveries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Track each day's mapping output and its suspicious share, per state and edition."""
-    inputs = Inputs(spark, data_dir)
-    rows = Replay(inputs, "rat_rows")
-    out = output_folder(spark, out_dir)
-    return _backfill(monitors.daily_deliveries(rows.stream, inputs.legend, out), rows)
+    inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    rows = replay_table(inputs, "rat_rows", out)
+    return monitors.daily_deliveries(rows, inputs.legend, out).catch_up()
 
 
 def stream_county_readiness(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Tell when all of a county's tiles are in, so that its review can start."""
-    inputs = Inputs(spark, data_dir)
-    rows = Replay(inputs, "rat_rows")
-    monitor = monitors.county_readiness(
-        rows.stream, inputs["map_tiles"], inputs["mapped_years"], output_folder(spark, out_dir)
-    )
-    return _backfill(monitor, rows)
+    inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    rows = replay_table(inputs, "rat_rows", out)
+    tiles, years = inputs["map_tiles"], inputs["mapped_years"]
+    return monitors.county_readiness(rows, tiles, years, out).catch_up()
 
 
 def stream_delivery_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Group each county's tiles into bursts of work, so that one review can follow each."""
-    rows = Replay(Inputs(spark, data_dir), "rat_rows")
-    return _backfill(monitors.delivery_sessions(rows.stream, output_folder(spark, out_dir)), rows)
+    inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    rows = replay_table(inputs, "rat_rows", out)
+    return monitors.delivery_sessions(rows, out).catch_up()
 
 
 def stream_rat_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the corrected rows current while fixes arrive late, twice or out of order."""
-    fixes = Replay(Inputs(spark, data_dir), "rat_fixes")
-    return _backfill(monitors.corrected_rows(fixes.stream, output_folder(spark, out_dir)), fixes)
+    inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    fixes = replay_table(inputs, "rat_fixes", out)
+    return monitors.corrected_rows(fixes, out).catch_up()
 
 
 def stream_fix_turnaround(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Show how long each confirmed error waited for its fix, and which are still waiting."""
-    inputs = Inputs(spark, data_dir)
-    reviews, fixes = Replay(inputs, "flag_reviews"), Replay(inputs, "rat_fixes")
-    monitor = monitors.fix_turnaround(reviews.stream, fixes.stream, output_folder(spark, out_dir))
-    return _backfill(monitor, reviews, fixes)
+    inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    reviews = replay_table(inputs, "flag_reviews", out)
+    fixes = replay_table(inputs, "rat_fixes", out)
+    return monitors.fix_turnaround(reviews, fixes, out).catch_up()
 
 
 def stream_rat_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check each attribute table as it arrives, and set the unreadable ones aside."""
-    inputs = Inputs(spark, data_dir)
-    files = Replay(inputs, "rat_files")
-    out = output_folder(spark, out_dir)
-    return _backfill(monitors.checked_files(files.stream, inputs.legend, out), files)
+    inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    files = replay_table(inputs, "rat_files", out)
+    return monitors.checked_files(files, inputs.legend, out).catch_up()

@@ -1,21 +1,24 @@
-"""Where streams come from: landing folders, and stored tables replayed into one."""
+"""Where streams come from: landing folders, and stored tables that are replayed."""
+
+import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from covershift.operators.skew import broadcast_if_small
 from covershift.schemas import SCHEMAS
-from covershift.session import new_folder
 from covershift.sources.filesystem import SharedPath
 from covershift.sources.tables import Inputs
 
+MAX_FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 
 
-def watch_table(spark: SparkSession, table: str, landing_folder: str) -> DataFrame:
-    """The rows of ``table`` as their Parquet files land anywhere under ``landing_folder``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+def watch_table(
+    spark: SparkSession, table: str, landing_folder: str, max_files: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """The rows of ``table``, in its declared schema, as Parquet files land in a folder."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
     return reader.parquet(landing_folder)
 
 
@@ -32,37 +35,21 @@ def watch_input_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Start or resume a stream, let it work off what has arrived, and stop it."""
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-class Replay:
-    """A stored table handed to a stream in instalments, to backfill a monitor from history.
+def replay_table(inputs: Inputs, table: str, work_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A stored table as a stream of about ``batches`` batches, to backfill a monitor.
 
-    Each file is cut into consecutive parts, so rows come in the order in which they arrived.
+    A table of many files is streamed where it lies. One with too few is first cut into runs of
+    consecutive rows under ``work_dir``, where a resumed stream finds the same files again.
     """
-
-    def __init__(self, inputs: Inputs, table: str, batches: int = REPLAY_BATCHES):
-        rows = inputs[table]
-        folder = SharedPath(rows.sparkSession, new_folder(rows.sparkSession))
-        self._waiting, self._landed = folder / "waiting", folder / "landed"
-        numbered = rows.select("*", F.col("_metadata.file_path").alias("_file"), "_metadata.row_index")
-        lengths = broadcast_if_small(numbered.groupBy("_file").count())
-        part = F.floor(F.col("row_index") * batches / F.col("count")).alias("part")
-        parts = numbered.join(lengths, "_file").select(*rows.columns, part)
-        parts.write.partitionBy("part").parquet(str(self._waiting))
-        self._parts = (f"part={number}" for number in range(batches))
-        self._landed.make_folder()
-        self.stream = watch_table(rows.sparkSession, table, str(self._landed))
-
-    def land_next(self) -> bool:
-        """Let the next instalment arrive. False once all have."""
-        part = next(self._parts, None)
-        if part and (self._waiting / part).exists():
-            (self._waiting / part).rename(self._landed / part)
-        return part is not None
+    rows, folder = inputs[table], inputs.path(table)
+    spark = rows.sparkSession
+    if len(rows.inputFiles()) < batches:
+        pieces = SharedPath(spark, f"{work_dir}/_replay/{table}")
+        if not pieces.exists():
+            attempt = SharedPath(spark, f"{pieces}-{uuid.uuid4().hex}")
+            length = math.ceil(rows.count() / batches)
+            rows.write.option("maxRecordsPerFile", length).parquet(str(attempt))
+            attempt.rename(pieces)
+        folder = str(pieces)
+    n_files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
+    return watch_table(spark, table, folder, max_files=max(1, math.ceil(n_files / batches)))

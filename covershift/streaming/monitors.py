@@ -18,7 +18,7 @@ from covershift.operators.skew import broadcast_if_small
 from covershift.schemas import DELIVERY, PAIR, RASTER
 from covershift.session import cached, materialize
 from covershift.sources import dbase
-from covershift.sources.store import StoredTable
+from covershift.sources.store import Layout, StoredTable
 
 _SECONDS_PER_DAY = 86_400
 
@@ -30,10 +30,19 @@ class Monitor:
     writer: DataStreamWriter
     table: StoredTable
 
+    def catch_up(self) -> DataFrame:
+        """Start or resume the stream, stop once it has worked off its input, and read the table."""
+        query = self.writer.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        return self.table.read()
+
 
 def _table(like: DataFrame, path: str, key: Sequence[str]) -> StoredTable:
     """A monitor's table, which reads as empty until a batch has been committed."""
-    return StoredTable(like.sparkSession, path, key, by_state=False, schema=like.schema)
+    return StoredTable(like.sparkSession, path, key, layout=Layout.FLAT, schema=like.schema.toDDL())
 
 
 def _writer(
@@ -190,19 +199,19 @@ def fix_turnaround(reviews: DataFrame, fixes: DataFrame, out_dir: str) -> Monito
 
 
 def checked_files(files: DataFrame, legend: Legend, out_dir: str) -> Monitor:
-    """The total change and the flags of each readable file. The others go to ``rejected_files``."""
-
-    def check(batch: DataFrame) -> DataFrame:
-        return file_checks(dbase.read_rats(batch, keep_empty=True), legend)
+    """Each readable file's total change and flags. The others go to ``unreadable_files``."""
 
-    def reject(batch: DataFrame) -> DataFrame:
-        return dbase.rejected_files(dbase.audit_files(batch))
+    def check(opened: DataFrame) -> DataFrame:
+        readable = opened.where(F.col("status") == dbase.OK)
+        return file_checks(readable, dbase.read_rats(readable), legend)
 
-    results = _table(check(files), f"{out_dir}/checked_files", ["file_path"])
-    rejected = _table(reject(files), f"{out_dir}/rejected_files", ["file_path"])
+    opened = dbase.open_files(files)
+    results = _table(check(opened), f"{out_dir}/checked_files", ["file_path"])
+    rejected = _table(dbase.rejected_files(opened), f"{out_dir}/unreadable_files", ["file_path"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rejected.append(reject(batch), batch_id)
-        results.append(check(batch), batch_id)
+        with cached(batch):
+            rejected.append(dbase.rejected_files(batch), batch_id)
+            results.append(check(batch), batch_id)
 
-    return Monitor(_writer(files, results, store), results)
+    return Monitor(_writer(opened, results, store), results)
