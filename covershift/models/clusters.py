@@ -11,18 +11,20 @@ from covershift.operators.legend import ClassAxis, is_change
 from covershift.session import materialize
 
 
-def cluster_profiles(profiles: DataFrame, k: int = 5, seed: int = 0, starts: int = 2) -> DataFrame:
-    """Add ``cluster_no`` to ``change_profiles`` by k-means, keeping the best of ``starts`` fits.
+def cluster_profiles(profiles: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
+    """Add ``cluster_no`` to ``change_profiles`` by k-means.
 
     There are fewer than ``k`` groups only if there are fewer distinct profiles.
     """
     points = materialize(profiles.withColumn("features", array_to_vector(F.col("shares"))))
     if points.isEmpty():
         return points.withColumn("cluster_no", F.lit(0))
-    means = KMeans(k=k, predictionCol="cluster_no", tol=1e-3)
-    fits = [means.setSeed(seed + start).fit(points) for start in range(starts)]
-    best = min(fits, key=lambda fit: (fit.summary.clusterSizes.count(0), fit.summary.trainingCost))
-    return best.transform(points)
+    means = KMeans(k=k, predictionCol="cluster_no", seed=seed, tol=1e-3)
+    model = means.fit(points)
+    if 0 in model.summary.clusterSizes:
+        # The quick seeding can overlook rare profiles. Each further step finds another one.
+        model = means.setInitSteps(k).fit(points)
+    return model.transform(points)
 
 
 def cluster_means(clustered: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from covershift.schemas import PAIR, RASTER
 
 # Another edition is an independent look at the same spot and date, and outweighs half of the ring
 # of neighbours. Another date says less, because land does change.
-WEIGHTS = {"neighbor": 1, "date": 2, "edition": 5}
+WEIGHTS = {"neighbor": 1, "other_date": 2, "other_edition": 5}
 
 _PIXEL = [*RASTER, "x", "y", *PAIR]
 
@@ -80,11 +80,11 @@ def propose_corrections(chips: DataFrame, legend: Legend) -> DataFrame:
     year, witnesses = F.col("map_year"), F.col("witnesses")
     kinds = {
         "neighbor": lambda w: (w.spot > 0) & (w.year == year),
-        "date": lambda w: (w.spot == 0) & w.own_edition & (w.year != year),
-        "edition": lambda w: (w.spot == 0) & ~w.own_edition & (w.year == year),
+        "other_date": lambda w: (w.spot == 0) & w.own_edition & (w.year != year),
+        "other_edition": lambda w: (w.spot == 0) & ~w.own_edition & (w.year == year),
     }
     votes = {kind: F.filter(witnesses, applies).ord for kind, applies in kinds.items()}
-    history = F.transform(F.filter(witnesses, kinds["date"]), lambda w: F.struct(w.year, w.ord))
+    history = F.transform(F.filter(witnesses, kinds["other_date"]), lambda w: F.struct(w.year, w.ord))
     history = history.cast("array<struct<year: int, ord: int>>")
     around = {
         "previous": F.array_max(F.filter(history, lambda h: h.year < year)).ord,

@@ -13,6 +13,8 @@ _RFC_4180 = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# With a null marker that never occurs, a blank field is still null but a quoted "" is not.
+_STRICT = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0"}
 
 
 def read_sheets(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -20,7 +22,7 @@ def read_sheets(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
     Files that lack one of the columns are refused, and so are files whose headers disagree.
     """
-    reader = spark.read.options(**_RFC_4180, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_RFC_4180, **_STRICT)
     if not spark.read.text(path).inputFiles():
         return spark.createDataFrame([], schema)
     found = reader.csv(path).columns

@@ -36,8 +36,8 @@ def _text() -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED})"?+', "$1")
-    unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
+    inner, after = (F.regexp_extract(field, rf'(?s)"({_QUOTED})"?+(.*)', group) for group in (1, 2))
+    unescaped = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)
     return F.when(field.startswith('"'), unescaped).otherwise(field)
 
 

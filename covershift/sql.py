@@ -8,28 +8,26 @@ statement builds on, which are put before it as common table expressions.
 import re
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
-_JOB_FOLDERS = ("plans", "streaming")
+_FILES = {file.stem: file for file in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
-def _texts(*folders: str) -> dict[str, str]:
-    files = [file for folder in folders for file in sorted((_PACKAGE / folder).glob("sql/*.sql"))]
-    return {file.stem: file.read_text(encoding="utf-8") for file in files}
+def _text(name: str) -> str:
+    return _FILES[name].read_text(encoding="utf-8")
 
 
-def _prerequisites(name: str, texts: dict[str, str]) -> list[str]:
-    ordered = []
-    for line in re.findall(r"^-- with: (.+)$", texts[name], re.MULTILINE):
-        for step in line.split(", "):
-            ordered += [*_prerequisites(step, texts), step]
-    return list(dict.fromkeys(ordered))
+def _steps(name: str) -> list[str]:
+    lines = re.findall(r"^-- with: (.+)$", _text(name), re.MULTILINE)
+    earlier = [step for line in lines for used in line.split(", ") for step in _steps(used)]
+    return list(dict.fromkeys([*earlier, name]))
+
+
+def statement(name: str) -> str:
+    """The complete statement of one job or shared step."""
+    steps = ",\n".join(f"{step} AS (\n{_text(step)})" for step in _steps(name))
+    return f"WITH {steps}\nSELECT * FROM {name}"
 
 
 def statements() -> dict[str, str]:
-    """A complete statement for each job that has one, by the job's name."""
-    texts = _texts("operators", *_JOB_FOLDERS)
-    complete = {}
-    for job in _texts(*_JOB_FOLDERS):
-        steps = ",\n".join(f"{n} AS (\n{texts[n]})" for n in [*_prerequisites(job, texts), job])
-        complete[job] = f"WITH {steps}\nSELECT * FROM {job}"
-    return complete
+    """The complete statement of each job that has one, by the job's name."""
+    jobs = [name for name, file in _FILES.items() if file.parents[1].name != "operators"]
+    return {name: statement(name) for name in jobs}

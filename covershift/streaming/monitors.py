@@ -46,8 +46,17 @@ def _table(like: DataFrame, path: str, key: Sequence[str]) -> StoredTable:
 
 
 def _writer(
-    stream: DataFrame, table: StoredTable, on_batch: Callable[[DataFrame, int], object]
+    stream: DataFrame, table: StoredTable, store: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
+    """Hand each batch to ``store``, whose last act must be to commit it to ``table``."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > table.last_batch():
+            store(batch, batch_id)
+        else:
+            # The table has this batch already, but the stream's state advances only if it is run.
+            batch.write.save(format="noop", mode="append")
+
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}/_checkpoint")
