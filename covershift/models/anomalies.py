@@ -52,7 +52,7 @@ def _inverses(covariances: pd.Series) -> pd.Series:
 
 
 def anomaly_scores(features: DataFrame, moments: DataFrame) -> DataFrame:
-    """Each delivery's squared distance as ``score``; null if its edition's covariance is singular."""
+    """Each delivery's squared distance as ``score``; null where the covariance is singular."""
     inverse = F.pandas_udf(_inverses, "array<double>")
     models = moments.select("edition", "mean", inverse("covariance").alias("precision"))
     offsets = [F.col(name) - F.col("mean")[i] for i, name in enumerate(FEATURES)]

@@ -44,9 +44,9 @@ def validate_rows(rows: DataFrame, years: DataFrame, tiles: DataFrame, legend: L
     )
 
 
-def validation_summary(judged: DataFrame) -> DataFrame:
+def validation_summary(checked: DataFrame) -> DataFrame:
     """``n_rows`` and ``pixels`` per raster and status of ``validate_rows``."""
-    return judged.groupBy(*RASTER, "status").agg(
+    return checked.groupBy(*RASTER, "status").agg(
         F.sum("copies").alias("n_rows"),
         sum_or_zero(F.col("copies") * F.col("pixel_count")).alias("pixels"),
     )
@@ -185,32 +185,33 @@ def reconcile(records: DataFrame, rows: DataFrame, tolerance_percent: float = 5)
     )
 
 
-def lookup_drift(sent: DataFrame, approved: DataFrame, rows: DataFrame) -> DataFrame:
+def lookup_drift(sent: DataFrame, rows: DataFrame, legend: Legend) -> DataFrame:
     """The codes that each lookup of ``read_lookup`` adds, removes or relabels, and their area."""
-    approved = approved.select("code", F.col("label").alias("approved_label"))
-    sent = sent.where(F.col("status") == "ok").select(
-        "file_path", "code", F.col("label").alias("sent_label")
+    approved = legend.labels.select(
+        "code", F.col("label").alias("approved_label"), F.lit(True).alias("listed")
     )
-    all_approved = approved.agg(F.collect_list("code")).scalar()
+    sent = (
+        sent.where(F.col("status") == "ok")
+        .select("file_path", "code", F.col("label").alias("sent_label"))
+        .join(approved, "code", "left")
+    )
+    same_label = F.col("sent_label").eqNullSafe(F.col("approved_label"))
+    kind = F.when(F.col("listed").isNull(), "added").when(~same_label, "relabelled")
+    all_codes = approved.agg(F.collect_list("code")).scalar()
     removed = (
         sent.groupBy("file_path")
-        .agg(F.collect_list("code").alias("codes"))
-        .select("file_path", F.array_except(all_approved, F.col("codes")).alias("codes"))
+        .agg(F.collect_list(F.when(F.col("listed"), F.col("code"))).alias("kept"))
+        .select("file_path", F.array_except(all_codes, F.col("kept")).alias("codes"))
         .select("file_path", F.explode("codes").alias("code"), F.lit("removed").alias("kind"))
-    )
-    kind = (
-        F.when(F.col("kind").isNotNull(), F.col("kind"))
-        .when(F.col("listed").isNull(), "added")
-        .when(~F.col("sent_label").eqNullSafe(F.col("approved_label")), "relabelled")
+        .join(approved, "code")
     )
     usage = rows.groupBy("code").agg(
         F.count_distinct("unit_id").alias("n_units"), F.sum("pixel_count").alias("pixels")
     )
     return (
-        sent.unionByName(removed, allowMissingColumns=True)
-        .join(approved.withColumn("listed", F.lit(True)), "code", "left")
-        .withColumn("kind", kind)
+        sent.withColumn("kind", kind)
         .where(F.col("kind").isNotNull())
+        .unionByName(removed, allowMissingColumns=True)
         .join(usage, "code", "left")
         .select(
             "file_path",

@@ -18,7 +18,7 @@ def _acres(pixels: str = "pixels") -> Column:
 
 
 def share_of(*keys: str) -> Column:
-    """The row's ``pixels`` over those of all rows with the same ``keys``, of which there are few."""
+    """The row's ``pixels`` over those of the few rows that have the same ``keys``."""
     return F.col("pixels") / F.sum("pixels").over(Window.partitionBy(*keys))
 
 

@@ -61,7 +61,7 @@ def _local_roots(links: DataFrame) -> DataFrame:
 
 
 def _roots(links: DataFrame, block: int) -> DataFrame:
-    """The lowest ``root`` connected to each ``node`` of links that lie at ``grid``, ``x``, ``y``."""
+    """The lowest ``root`` connected to each ``node`` of links placed by ``grid``, ``x``, ``y``."""
     place = ["grid", "x", "y"]
     coarser = {axis: F.call_function("div", F.col(axis), F.lit(block)) for axis in "xy"}
     blocks = links.withColumns(coarser).repartition(*place).sortWithinPartitions(*place)

@@ -84,8 +84,7 @@ def propose_corrections(chips: DataFrame, legend: Legend) -> DataFrame:
         "other_edition": lambda w: (w.spot == 0) & ~w.own_edition & (w.year == year),
     }
     votes = {kind: F.filter(witnesses, applies).ord for kind, applies in kinds.items()}
-    history = F.transform(F.filter(witnesses, kinds["other_date"]), lambda w: F.struct(w.year, w.ord))
-    history = history.cast("array<struct<year: int, ord: int>>")
+    history = F.filter(witnesses, kinds["other_date"])
     around = {
         "previous": F.array_max(F.filter(history, lambda h: h.year < year)).ord,
         "next": F.array_min(F.filter(history, lambda h: h.year > year)).ord,

@@ -8,13 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from covershift.functions.area import (
-    acres_to_e4,
-    e4_to_acres,
-    or_zero,
-    pixels_to_acres,
-    sum_or_zero,
-)
+from covershift.functions.area import acres_to_e4, e4_to_acres, or_zero, pixels_to_acres
 from covershift.functions.arrays import array_sum
 from covershift.functions.labels import is_total_change, report_label
 from covershift.operators.legend import ClassAxis, Legend, is_change
@@ -43,7 +37,7 @@ def side_by_side(
         for name, amount in amounts.items()
         for side, edition in sides.items()
     ]
-    return frame.where(F.col("edition").isin(*editions)).groupBy(*keys).agg(*sums)
+    return frame.groupBy(*keys).agg(*sums)
 
 
 def _period_in_both(name: str) -> Column:
@@ -60,9 +54,9 @@ def subtract_matrices(matrices: DataFrame, editions: Sequence[str] = EDITIONS) -
     keys = [*PERIOD, "row_label", "col_label"]
     new, old = F.col("new_e4"), F.col("old_e4")
     total = F.max(F.when(is_total_change(), new)).over(Window.partitionBy(*PERIOD))
-    amount = acres_to_e4(F.col("acres"))
+    compared = matrices.where(F.col("edition").isin(*editions)).repartition("unit_id")
     return (
-        side_by_side(matrices.repartition("unit_id"), keys, editions, e4=amount)
+        side_by_side(compared, keys, editions, e4=acres_to_e4(F.col("acres")))
         .withColumns({"diff_e4": new - old, "total_e4": total, "in_both": _period_in_both("e4")})
         .where("in_both")
         .drop("in_both")

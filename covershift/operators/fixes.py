@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from covershift.functions.area import sum_or_zero
 from covershift.functions.arrays import array_sum
 from covershift.operators.legend import Legend
-from covershift.operators.skew import with_row_number, with_running
+from covershift.operators.skew import balanced_join, with_row_number, with_running
 from covershift.schemas import DELIVERY, PAIR
 
 ANSWER_HOURS = 720
@@ -59,9 +59,10 @@ def unapplied_fixes(current: DataFrame, stored: DataFrame) -> DataFrame:
 
 def merge_fixes(rows: DataFrame, fixes: DataFrame) -> DataFrame:
     """The attribute rows as they stand after all ``fixes``."""
-    current = current_fixes(fixes)
-    corrected = fix_rows(current).where(~F.col("withdrawn")).select(*rows.columns)
-    return rows.join(current, DELIVERY, "left_anti").unionByName(corrected)
+    corrected = fix_rows(current_fixes(fixes)).where(~F.col("withdrawn")).select(*rows.columns)
+    replaced = fixes.select(*DELIVERY).distinct()
+    untouched = balanced_join(rows, replaced, DELIVERY, rows.columns, "left_anti")
+    return untouched.unionByName(corrected)
 
 
 def delivery_summary(stored: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def delivery_summary(stored: DataFrame) -> DataFrame:
 
 
 def fix_outcomes(rows: DataFrame, fixes: DataFrame, legend: Legend) -> DataFrame:
-    """Whether each suspicious transition of a fixed delivery is ``cleared``, ``new`` or ``remains``."""
+    """Each suspicious transition of a fixed delivery, as ``cleared``, ``new`` or ``remains``."""
     current = current_fixes(fixes)
     cell = [*DELIVERY, *PAIR, "severity"]
     before = (

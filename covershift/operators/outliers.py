@@ -2,12 +2,11 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from covershift.functions.area import sum_or_zero
 from covershift.functions.arrays import record
-from covershift.operators.areas import share_of
 from covershift.operators.legend import Legend, is_change
 from covershift.operators.skew import balanced_join, broadcast_if_small, exact_medians
 from covershift.operators.transitions import adjoining_rasters, delivery_change, pair_pixels
@@ -24,7 +23,8 @@ def transition_outliers(
 ) -> DataFrame:
     """Rasters whose yearly rate of a transition lies far above its median in their edition."""
     peers = ["edition", *PAIR]
-    yearly = F.try_divide(share_of(*RASTER), F.col("late_year") - F.col("early_year"))
+    area = F.sum("pixels").over(Window.partitionBy(*RASTER))
+    yearly = F.try_divide("pixels", area * (F.col("late_year") - F.col("early_year")))
     rates = materialize(
         pair_pixels(rows, legend.codes, RASTER)
         .select(*RASTER, *PAIR, F.ln(yearly).alias("log_rate"))

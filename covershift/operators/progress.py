@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from covershift.functions.area import or_zero, sum_or_zero
-from covershift.functions.years import expected_rasters, years_in_order
-from covershift.operators.accounting import expected_deliveries
+from covershift.functions.years import expected_rasters
 from covershift.schemas import DELIVERY
 
 SERIES = ["unit_id", "edition"]
@@ -52,25 +51,26 @@ def fuse_stretches(parts: DataFrame, gap_hours: int = SESSION_GAP_HOURS) -> Data
 
 
 def expected_counts(tiles: DataFrame, years: DataFrame) -> DataFrame:
-    """``n_expected`` deliveries of each county that has tiles and three ascending years."""
+    """``n_expected`` deliveries of each county that has tiles and mapped years."""
     return (
         tiles.groupBy("unit_id")
         .count()
-        .join(years.where(years_in_order()), "unit_id")
+        .join(years, "unit_id")
         .select("unit_id", (F.col("count") * F.size(expected_rasters())).alias("n_expected"))
     )
 
 
-def only_expected(deliveries: DataFrame, tiles: DataFrame, years: DataFrame) -> DataFrame:
-    """The ``deliveries`` that ``expected_counts`` counts."""
-    expected = expected_deliveries(tiles, years.where(years_in_order()))
-    return deliveries.join(expected, DELIVERY, "left_semi")
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each delivery once, with its earliest ``made_at``."""
+    return rows.groupBy(*DELIVERY).agg(F.min("made_at").alias("made_at"))
 
 
 def readiness(expected: DataFrame, received: DataFrame) -> DataFrame:
     """Add ``n_received`` to ``expected_counts``, and ``ready_at`` once nothing is outstanding."""
-    arrived = received.groupBy("unit_id").agg(
-        F.count("*").alias("n_received"), F.max("received_at").alias("last_at")
+    arrived = (
+        first_arrivals(received)
+        .groupBy("unit_id")
+        .agg(F.count("*").alias("n_received"), F.max("made_at").alias("last_at"))
     )
     ready_at = F.when(F.col("n_received") == F.col("n_expected"), F.col("last_at"))
     return expected.join(arrived, "unit_id", "left").select(

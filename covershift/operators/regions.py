@@ -117,9 +117,8 @@ def _patch_pieces(chips: DataFrame, legend: Legend) -> DataFrame:
         lambda edge: ((edge.x + 1) % (2 * CHIP_SIZE) == 0) | ((edge.y + 1) % (2 * CHIP_SIZE) == 0),
     )
     placed = {name: origin[name[-1]] + F.col(name) for name in _PIECE_MEASURES[3:]}
-    return (
-        pairs.mapInArrow(label, schema).withColumns({**placed, "seams": seams}).drop(*CHIP, "border")
-    )
+    pieces = pairs.mapInArrow(label, schema)
+    return pieces.withColumns({**placed, "seams": seams}).drop(*CHIP, "border")
 
 
 def flagged_patches(chips: DataFrame, legend: Legend) -> DataFrame:

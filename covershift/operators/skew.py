@@ -42,7 +42,7 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left join in which the rows of one key of ``large`` go to many tasks.
+    """An inner join, or any left join, that spreads the rows of each key of ``large`` over tasks.
 
     A row of ``per_key`` is copied only to the salts that its key uses, so the copies never
     outnumber the rows of ``large``. ``large`` is read twice.

@@ -67,7 +67,7 @@ def total_acres(totals: DataFrame) -> DataFrame:
 
 
 def _fill_dates(totals: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """``acres`` for every class of ``scope`` at every date ``label`` of it, 0 where it is absent."""
+    """``acres`` for every class of ``scope`` at each of its dates, 0 where it is absent."""
     years = F.col("early_year"), F.col("late_year")
     dates = [
         record(label=totals_label(year, *years, F.col("edition")), pixels=F.col(f"{date}_pixels"))

@@ -92,7 +92,7 @@ def refresh_fixed_counties(
     if not all(outputs[table].exists() for table in ("matrices", "differences", "totals")):
         store_results(rows, inputs.legend, outputs)
     counties = corrections.select("unit_id").distinct()
-    affected = balanced_join(rows, counties, ["unit_id"], spread_by=["tile_id"])
+    affected = balanced_join(rows, counties, ["unit_id"], spread_by=["tile_id", "code"])
     store_results(fixes.merge_fixes(affected, corrections), inputs.legend, outputs, counties)
     figures = ["change_acres", "n_invalid", "n_unlikely", "total_acres", "diff_acres"]
     return (

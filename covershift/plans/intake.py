@@ -49,7 +49,8 @@ def rat_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """List every file that a full run needs, and store all that are missing or empty."""
     inputs = Inputs(spark, data_dir)
     years = inputs["mapped_years"]
-    checked = materialize(counties.check_manifest(counties.rat_manifest(years), inputs["rat_files"]))
+    manifest = counties.rat_manifest(years)
+    checked = materialize(counties.check_manifest(manifest, inputs["rat_files"]))
     lacking = Outputs(spark, out_dir)["missing_inputs"]
     lacking.replace(counties.missing_inputs(checked), covering=years)
     log.info("Missing and empty files are listed in %s", lacking.path)
@@ -105,8 +106,8 @@ def validate_rat_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     is_clean = F.col("status") == "ok"
     with cached(
         accounting.validate_rows(rows, inputs["mapped_years"], inputs["map_tiles"], inputs.legend)
-    ) as judged:
-        quarantine = outputs["quarantined_rows"].overwrite(judged.where(~is_clean)).read()
-        clean = outputs["clean_rows"].overwrite(judged.where(is_clean).select(*rows.columns)).read()
+    ) as checked:
+        quarantine = outputs["quarantined_rows"].overwrite(checked.where(~is_clean)).read()
+        clean = outputs["clean_rows"].overwrite(checked.where(is_clean).select(*rows.columns)).read()
     accepted = clean.withColumns({"status": F.lit("ok"), "copies": F.lit(1)})
     return accounting.validation_summary(quarantine.unionByName(accepted))

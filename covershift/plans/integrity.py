@@ -48,4 +48,4 @@ def lookup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each lookup sent in departs from the approved one, and how much area that touches."""
     inputs = Inputs(spark, data_dir)
     sent = spreadsheets.read_lookup(inputs.csv_files(LOOKUP_FOLDER))
-    return accounting.lookup_drift(sent, inputs.legend.labels, inputs["rat_rows"])
+    return accounting.lookup_drift(sent, inputs["rat_rows"], inputs.legend)

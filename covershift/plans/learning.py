@@ -48,7 +48,8 @@ def county_change_clusters(
 ) -> DataFrame:
     """Sort counties into five types by their kind of change, and store each type's mean profile."""
     inputs = Inputs(spark, data_dir)
-    clustered = clusters.cluster_profiles(profiles.change_profiles(inputs["rat_rows"], inputs.legend))
+    counties = profiles.change_profiles(inputs["rat_rows"], inputs.legend)
+    clustered = clusters.cluster_profiles(counties)
     means = broadcast_if_small(clusters.cluster_means(clustered))
     labelled = clusters.labelled_means(means, inputs.legend.axis)
     Outputs(spark, out_dir)["cluster_means"].overwrite(labelled)

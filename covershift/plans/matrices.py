@@ -41,11 +41,16 @@ def edition_difference(
     out_dir: str | None = None,
     editions: Sequence[str] = EDITIONS,
 ) -> DataFrame:
-    """Subtract the old edition's stored matrices from the new one's, and store the differences."""
+    """Subtract the old edition's stored matrices from the new one's, and store the differences.
+
+    An output folder without matrices is first filled from the tile rows.
+    """
     compared = edition_ops.edition_pair(editions)
     outputs = Outputs(spark, out_dir)
-    stored = change_matrices(spark, data_dir, outputs.folder)
-    return outputs["differences"].overwrite(edition_ops.compare_editions(stored, compared)).read()
+    if not outputs["matrices"].exists():
+        change_matrices(spark, data_dir, outputs.folder)
+    differences = edition_ops.compare_editions(outputs["matrices"].read(), compared)
+    return outputs["differences"].overwrite(differences).read()
 
 
 def class_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -80,10 +80,10 @@ class Review:
     def _review(self, years: DataFrame) -> DataFrame:
         """Store the reports and problems of the counties of ``years``; return each one's status."""
         manifest = rat_manifest(years.where(years_in_order())).select("unit_id", "file_path")
-        bad_years = years.where(~years_in_order()).select("unit_id", F.lit(BAD_YEARS).alias("status"))
+        bad_years = years.where(~years_in_order()).select("unit_id")
         files = materialize(
             dbase.open_files(self._files.fetch(manifest))
-            .unionByName(bad_years, allowMissingColumns=True)
+            .unionByName(bad_years.withColumn("status", F.lit(BAD_YEARS)), allowMissingColumns=True)
             .withColumn("outcome", _county_outcome())
         )
         self._outputs["county_problems"].replace(_problems(files), covering=files)

@@ -13,6 +13,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One county can hold a third of all rows: split its join partitions even when that costs the
     # following aggregation another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -1,7 +1,7 @@
 """Raster attribute tables in the dBASE III format, decoded with Spark's string functions.
 
 The input is any DataFrame with ``file_path`` and binary ``content``, static or streaming. Each
-file is judged before it is decoded, so no content can make a task fail.
+file is checked before it is decoded, so no content can make a task fail.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -51,9 +51,9 @@ def _status() -> Column:
     size = F.length("content")
     declared_size = F.col("header_length") + F.col("n_records") * F.col("record_length")
     return (
-        F.when(~F.col("file_path").endswith(RAT_SUFFIX), IGNORED)
+        F.when(size.isNull(), MISSING)
+        .when(~F.col("file_path").endswith(RAT_SUFFIX), IGNORED)
         .when(F.col("raster").isNull(), "bad_path")
-        .when(size.isNull(), MISSING)
         .when(size == 0, "empty")
         .when(_unsigned(0, 1) != _VERSION, "not_dbf")
         .when((size < _HEADER_BYTES) | (size < declared_size), "truncated")
@@ -71,10 +71,10 @@ def _live_record(text: Column, index: Column) -> Column:
 
 
 def open_files(files: DataFrame) -> DataFrame:
-    """Judge each file and cut it into records, in place of its ``content``.
+    """Check each file and cut it into records, in place of its ``content``.
 
-    ``status`` is the first that applies of ``ignored`` (another kind of file), ``bad_path``,
-    ``missing`` (null content), ``empty``, ``not_dbf``, ``truncated``, ``missing_field`` and
+    ``status`` is the first that applies of ``missing`` (null content), ``ignored`` (another kind
+    of file), ``bad_path``, ``empty``, ``not_dbf``, ``truncated``, ``missing_field`` and
     ``ok``. Only ``ok`` files have ``n_live``, ``n_deleted`` and ``records``.
     """
     lengths = {

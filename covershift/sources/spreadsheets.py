@@ -142,15 +142,16 @@ def read_units(requests: DataFrame, files: DataFrame) -> DataFrame:
     listed = F.transform(records, lambda r: F.get(_fields(r), (F.col("place") - 1).cast("int")))
     columns = opened.select(*source, "place", F.array_distinct(listed).alias("ids"))
     from_files = requests.where(by_file).join(columns, source, "left")
-    typed = requests.where(~by_file).withColumns({"place": F.lit(1), "ids": F.split("unit_list", ",")})
+    typed = requests.where(~by_file).withColumn("ids", F.split("unit_list", ","))
     failure = (
-        F.when(F.col("place").isNull(), "no_file")
+        F.when(by_file & F.col("place").isNull(), "no_file")
         .when(F.col("place") == 0, "no_column")
-        .when(F.col("id").isNull(), "no_units")
+        .when(F.col("unit_id").isNull(), "no_units")
     )
     ids = F.array_distinct(F.filter("ids", lambda unit: unit != ""))
     return (
-        from_files.unionByName(typed)
-        .select("request_id", "place", F.explode_outer(ids).alias("id"))
-        .select("request_id", F.coalesce("id", F.lit("")).alias("unit_id"), failure.alias("failure"))
+        from_files.unionByName(typed, allowMissingColumns=True)
+        .withColumn("unit_id", F.explode_outer(ids))
+        .select("request_id", "unit_id", failure.alias("failure"))
+        .fillna({"unit_id": ""})
     )

@@ -104,7 +104,8 @@ class StoredTable:
             if age > 0 and _kind(version) == _REPLACE:
                 keys = rows.select(*self._key)
                 if marker["lists_keys"]:
-                    keys = self.spark.read.schema(keys.schema).parquet(self._folder(version, "keys"))
+                    listed = self._folder(version, "keys")
+                    keys = self.spark.read.schema(keys.schema).parquet(listed)
                 replaced.append(keys.withColumn("_version", F.lit(age)))
         current = reduce(DataFrame.unionByName, written)
         if replaced:

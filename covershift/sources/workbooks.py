@@ -9,7 +9,7 @@ import zipfile
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covershift.functions.arrays import bind, record
@@ -52,7 +52,7 @@ _ROOT_LINK = f'<Relationship Id="w" Type="{_LINK_TYPE}/officeDocument" Target="x
 _SHEET = (
     f'<worksheet {_MAIN}><cols><col min="1" max="1" width="%d" customWidth="1"/>'
     '<col min="2" max="%d" width="%d" customWidth="1"/></cols>'
-    "<sheetData><row><c/>%s</row>%s</sheetData></worksheet>"
+    "<sheetData><row>%s</row>%s</sheetData></worksheet>"
 )
 
 
@@ -126,6 +126,8 @@ def _sheets(report: DataFrame, legend: Legend, colours: Sequence[str]) -> DataFr
 
     line = _markup("<row>", _title_cell(F.col("row_label")), bind(row_style, cells), "</row>")
     titles = F.col("lines")[0].titles
+    early_year = F.substring_index("sheet", "-", 1)
+    corner = F.when(F.col("sheet") == TOTALS_SHEET, "Land cover").otherwise(early_year)
 
     def width(labels: Column) -> Column:
         return F.greatest(F.array_max(F.transform(labels, lambda t: F.length(t))) + 2, F.lit(12))
@@ -135,7 +137,7 @@ def _sheets(report: DataFrame, legend: Legend, colours: Sequence[str]) -> DataFr
         width(F.col("lines.label")),
         F.size(titles) + 1,
         width(titles),
-        F.array_join(F.transform(titles, _title_cell), ""),
+        F.array_join(F.transform(F.array_prepend(titles, corner), _title_cell), ""),
         F.array_join("lines.xml", ""),
     )
     entries = _in_order("col_label", legend, amount=F.col("amount"), colour=F.col("colour"))
@@ -162,7 +164,7 @@ def _zipped(workbooks: pd.Series) -> pd.Series:
 
 
 def workbooks(report: DataFrame, legend: Legend) -> DataFrame:
-    """Per county of ``report_rows``: a ``file_path``, the ``sheets`` in order and the ``content``."""
+    """Per county of ``report_rows``: ``file_path``, the ``sheets`` in order and ``content``."""
     colours = sorted({rule.color_hex for rule in legend.rules.select("color_hex").collect()})
     sheets = F.col("sheets")
     parts = {"_rels/.rels": F.lit(_LINKS % _ROOT_LINK), "xl/styles.xml": F.lit(_styles(colours))}

@@ -35,7 +35,9 @@ def watch_input_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def replay_table(inputs: Inputs, table: str, work_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_table(
+    inputs: Inputs, table: str, work_dir: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to backfill a monitor.
 
     A table of many files is streamed where it lies. One with too few is first cut into runs of

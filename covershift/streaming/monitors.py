@@ -10,11 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from covershift.functions.area import e4_to_acres, pixels_to_acres, round_acres, sum_or_zero
 from covershift.functions.labels import INVALID, UNLIKELY, state_of
 from covershift.functions.text import clean_verdict
+from covershift.functions.years import years_in_order
 from covershift.operators import progress
+from covershift.operators.accounting import expected_deliveries
 from covershift.operators.fixes import current_fixes, match_answers
 from covershift.operators.legend import Legend
 from covershift.operators.report import file_checks
-from covershift.operators.skew import broadcast_if_small
 from covershift.schemas import DELIVERY, PAIR, RASTER
 from covershift.session import cached, materialize
 from covershift.sources import dbase
@@ -125,23 +126,20 @@ def daily_deliveries(rows: DataFrame, legend: Legend, out_dir: str) -> Monitor:
 
 def county_readiness(rows: DataFrame, tiles: DataFrame, years: DataFrame, out_dir: str) -> Monitor:
     """How many of each county's expected deliveries have come, and when the last one did."""
-    expected = progress.expected_counts(tiles, years)
-    arrivals = rows.groupBy(*DELIVERY).agg(F.min("made_at").alias("received_at"))
+    years = years.where(years_in_order())
+    due, expected = expected_deliveries(tiles, years), progress.expected_counts(tiles, years)
+    arrivals = rows.select(*DELIVERY, "made_at")
     received = _table(arrivals, f"{out_dir}/received_deliveries", DELIVERY)
     awaited = progress.readiness(expected, received.read())
     status = _table(awaited, f"{out_dir}/county_readiness", ["unit_id"])
     if not status.exists():
         status.overwrite(awaited)
 
-    def store(updated: DataFrame, batch_id: int) -> None:
-        with cached(progress.only_expected(updated, tiles, years)) as news:
-            received.replace(news, batch_id=batch_id)
-            counties = broadcast_if_small(news.select("unit_id").distinct())
-            renewed = progress.readiness(
-                expected.join(counties, "unit_id", "left_semi"),
-                received.read().join(counties, "unit_id", "left_semi"),
-            )
-            status.replace(renewed, batch_id=batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(progress.first_arrivals(batch).join(due, DELIVERY, "left_semi")) as new:
+            renewed = progress.readiness(expected, received.append(new, batch_id).read())
+            counties = new.select("unit_id").distinct()
+            status.replace(renewed.join(counties, "unit_id", "left_semi"), batch_id=batch_id)
 
     return Monitor(_writer(arrivals, status, store), status)
 

@@ -27,6 +27,7 @@ YEARS = {
     "juli_36019": (2013, 2018, 2021),
     "k l%_36021": (2013, 2018, 2021),
     "mike_36023": (2010, 2013, 2021),
+    "typo_36025": (213, 2018, 2021),
     "_x": (2013, 2018, 2021),
 }
 UNITS = [*YEARS, "unli_42001"]
@@ -61,7 +62,7 @@ def _count(random: Random) -> int | None:
 def _rasters(random: Random, unit: str) -> list[tuple]:
     t1, t2, t3 = YEARS.get(unit, (2013, 2018, 2021))
     usual = [("2022ed", t1, t2), ("2024ed", t1, t2), ("2024ed", t2, t3)]
-    usual = [r for r in usual if None not in r and r[1] < r[2] and random.random() < 0.92]
+    usual = [r for r in usual if None not in r and 999 < r[1] < r[2] and random.random() < 0.92]
     periods = combinations((2010, 2013, 2018, 2021), 2)
     any_raster = [(e, *p) for e, p in product(("2022ed", "2024ed", "2026ed"), periods)]
     return sorted({*usual, *random.sample(any_raster, random.choice([0, 0, 2, 9]))})
@@ -87,6 +88,7 @@ def _rows(random: Random, deliveries: list[tuple]) -> list[tuple]:
     rows += [(*deliveries[-1], 3, 2**33, hours(0))]
     rows += builders.rat_rows({76: 5, None: 7}, unit="void_42003")
     rows += builders.rat_rows({23: None, 3: 0}, builders.NEW_SECOND, unit="void_42003")
+    rows += builders.rat_rows({23: 9}, ("2026ed", 2013, 2018), unit="next_42007")
     rows += random.choices(rows, k=200) + [(*deliveries[0], 23, 1, hours(1))] * 1500
     random.shuffle(rows)
     return rows
@@ -126,8 +128,8 @@ def _file(random: Random) -> bytes:
     for code in random.choices(CODES, k=random.choice([0, 25, 25, 25, 40, 40, 40, 40])):
         count = _count(random) or 0
         written = [count, count, f"{count}.000", f"{count:.6e}", "", "****", "1.5", "1e+030"]
-        values = {"Value": code or "", "Count": random.choice(written), "Name": "É\r\n*", "Counts": 9}
-        records.append([values[name] for name, _ in fields])
+        values = {"Value": code or "", "Count": random.choice(written), "Name": "É\r\n*"}
+        records.append([values.get(name, 9) for name, _ in fields])
     return dbf(records, fields, {0, 7}, random.choice([0, 263]), random.choice([b"", b"\x1a"]))
 
 
@@ -136,7 +138,8 @@ def _files(random: Random) -> list[tuple]:
     for unit in UNITS:
         t1, t2, t3 = YEARS.get(unit, (2013, 2018, 2021))
         for raster in (("2022ed", t1, t2), ("2024ed", t1, t2), ("2024ed", t2, t3)):
-            files[rat_path(unit, *raster)] = _file(random)
+            if raster[1] != 213:
+                files[rat_path(unit, *raster)] = _file(random)
     whole = dbf({23: 5, 3: 9}, end=b"")
     damaged = [b"", b"<html>", b"\x03abc", whole[:-1], dbf({1: 1}, [("VALUE", 4), ("Count", 4)])]
     for year, content in enumerate(damaged, start=1990):
@@ -164,8 +167,9 @@ def _csv(random: Random, columns: dict[str, list]) -> str:
 
 def _spreadsheets(random: Random) -> list[tuple]:
     ids = [*UNITS, "", " alfa_10001", "ALFA_10001"]
+    codes = [*LABELS, "12.0", " 13 ", "1.5", "n/a", 99]
     kinds = {
-        "lookups": {"value": [*LABELS, "12.0", " 13 ", "1.5", "n/a", 99], "class": [*LABELS.values()]},
+        "lookups": {"value": codes, "class": [*LABELS.values()]},
         "dates": {
             "co_fips": ids,
             "T1": [2013, 2013, "2010.0", 213],
@@ -214,11 +218,12 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         if random.random() < 0.97
     ]
     fixes = _fixes(random, deliveries)
+    shuffled_labels = random.sample(list(LABELS.items()), len(LABELS))
     return {
         "rat_rows": _rows(random, deliveries),
         "rat_files": _files(random),
         "rat_fixes": fixes,
-        "change_lookup": builders.lookup_rows(dict(random.sample(list(LABELS.items()), len(LABELS)))),
+        "change_lookup": builders.lookup_rows(dict(shuffled_labels)),
         "cover_classes": builders.CLASSES[::-1],
         "transition_rules": RULES,
         "mapped_years": [(unit, *years) for unit, years in YEARS.items()],

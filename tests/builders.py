@@ -28,6 +28,7 @@ RULES = [
     (3, "unlikely", "FFEE00", "Road", "Grass"),
     (4, "unlikely", "FFEE00", "Grass", "Water"),
 ]
+USUAL_FIELDS = (("Value", 10), ("Count", 22))
 OLD_FIRST = ("2022ed", 2013, 2018)
 NEW_FIRST = ("2024ed", 2013, 2018)
 NEW_SECOND = ("2024ed", 2018, 2021)
@@ -88,7 +89,7 @@ def rat_path(unit: str, edition: str, early: int, late: int) -> str:
     return f"{edition}/{unit}/input/{unit}_landcoverchange_{years}.tif.vat.dbf"
 
 
-def dbf(records, fields=(("Value", 10), ("Count", 22)), deleted=(), padding=0, end=b"\x1a") -> bytes:
+def dbf(records, fields=USUAL_FIELDS, deleted=(), padding=0, end=b"\x1a") -> bytes:
     """A dBASE III file. ``deleted`` holds the indices of the records to flag."""
     records = list(records.items() if isinstance(records, dict) else records)
     widths = [width for _, width in fields]

@@ -149,7 +149,8 @@ def test_flags(finished):
 
 
 def test_all_problems_are_listed_together(finished):
-    assert tuples(finished.outputs["request_problems"].read()) == [(0, "nope_00000", "unknown_unit")]
+    refused = finished.outputs["request_problems"].read()
+    assert tuples(refused) == [(0, "nope_00000", "unknown_unit")]
     assert tuples(finished.outputs["county_problems"].read()) == [
         ("late_10009", None, "bad_years"),
         ("lost_10005", rat_path("lost_10005", *OLD_FIRST), "missing"),
@@ -166,7 +167,7 @@ def read_workbook(path: str) -> dict[str, dict]:
     declared = {part.get("PartName") for part in parts["[Content_Types].xml"]}
     targets = {link.get("Id"): link.get("Target") for link in parts["xl/_rels/workbook.xml.rels"]}
     styles = parts["xl/styles.xml"]
-    formats = {entry.get("numFmtId"): entry.get("formatCode") for entry in styles.find("{*}numFmts")}
+    formats = {f.get("numFmtId"): f.get("formatCode") for f in styles.find("{*}numFmts")}
     sheets = {}
     for entry in parts["xl/workbook.xml"].find("{*}sheets"):
         part = "xl/" + targets[next(v for k, v in entry.items() if k.endswith("}id"))]

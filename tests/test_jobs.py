@@ -59,7 +59,8 @@ def test_the_command_line_lists_runs_and_shows(spark, small_dir, tmp_path, capsy
     assert cli.main(["jobs"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
     out, saved = f"{tmp_path}/out", f"{tmp_path}/saved"
-    assert cli.main(["run", "class_totals", "--tables", small_dir, "--out", out, "--save", saved]) == 0
+    folders = ["--tables", small_dir, "--out", out, "--save", saved]
+    assert cli.main(["run", "class_totals", *folders]) == 0
     county = spark.read.parquet(saved).first().unit_id
     assert cli.main(["show", "totals", "--out", out, "--county", county, "--rows", "500"]) == 0
     assert set(re.findall(r"[a-z]{4}_\d{5}", capsys.readouterr().out)) == {county}

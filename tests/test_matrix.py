@@ -76,7 +76,7 @@ def test_the_last_rule_on_a_pair_holds_and_only_in_its_direction(spark):
 
 
 def test_rounding_is_exact_at_any_size(spark):
-    cases = [(base + step, n) for base in (0, 10**11, 10**17) for step in range(500) for n in (1, 3)]
+    cases = [(base + i, n) for base in (0, 10**11, 10**17) for i in range(500) for n in (1, 3)]
     cases += [(FIFTY_ACRES * odd, 64) for odd in (1, 3, 5)]
     rows = spark.createDataFrame(cases, "pixels bigint, n int")
     rounded = rows.withColumn("e4", round_acres(rows.pixels, rows.n))
@@ -102,7 +102,7 @@ def test_matrix_and_totals_balance(spark, legend, counts):
         assert cells["Net Change", label] == approx(gained, abs=0.0004)
 
 
-def test_differences_are_zero_between_equal_editions_and_have_no_ratio_without_change(spark, legend):
+def test_equal_editions_differ_by_zero_and_no_change_gives_no_ratio(spark, legend):
     rows = rat_rows({34: 5}, NEW_FIRST, "same") + rat_rows({34: 5}, OLD_FIRST, "same")
     rows += rat_rows({3: 5}, NEW_FIRST, "idle") + rat_rows({34: FIFTY_ACRES}, OLD_FIRST, "idle")
     rows += rat_rows({34: 5}, NEW_FIRST, "only")
@@ -119,7 +119,8 @@ def test_a_class_in_only_one_edition_has_no_difference(spark, legend):
     fewer = builders.legend(spark, classes=builders.CLASSES[:3])
     new = matrices(spark, legend, rat_rows({31: FIFTY_ACRES}, NEW_FIRST))
     old = matrices(spark, fewer, rat_rows({3: 1}, OLD_FIRST))
-    ratios = as_dict(editions.compare_editions(new.union(old)), "row_label", "col_label", "diff_ratio")
+    difference = editions.compare_editions(new.union(old))
+    ratios = as_dict(difference, "row_label", "col_label", "diff_ratio")
     assert (ratios["GRA", "WAT"], ratios["GRA", "ROA"]) == (1, None)
 
 

@@ -128,7 +128,8 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir, tile_pairs, t
     expected = {}
     for edition, features in np.log(measures[measures.changed > 0]).groupby("edition"):
         offsets, covariance = features - features.mean(), features.cov(ddof=0).to_numpy()
-        expected |= (offsets * (offsets.to_numpy() @ np.linalg.inv(covariance))).sum(axis=1).to_dict()
+        terms = offsets * (offsets.to_numpy() @ np.linalg.inv(covariance))
+        expected |= terms.sum(axis=1).to_dict()
         assert np.array(stored[edition]) == approx(covariance)
     assert as_dict(result, *DELIVERY, "score") == approx(expected)
 
@@ -152,12 +153,13 @@ def test_cooccurrence_matches_counting_every_subset(spark, data_dir, tile_pairs)
 
 
 def test_a_set_exactly_at_the_support_threshold_is_kept(spark, tmp_path):
-    rows = [r for t in range(700) for r in rat_rows({23: 1, 43: int(t < 7), 31: int(t < 6)}, tile=t)]
+    tiles = [{23: 1, 43: int(tile < 7), 31: int(tile < 6)} for tile in range(700)]
+    rows = [row for tile, counts in enumerate(tiles) for row in rat_rows(counts, tile=tile)]
     result = learning.flag_cooccurrence(spark, write_tables(tmp_path, rat_rows=rows))
     assert tuples(result) == [("MAR>GRA,ROA>GRA", 2, 7, 0.01)]
 
 
-def test_verdict_model_predicts_later_verdicts_without_having_seen_them(spark, medium_dir, tmp_path):
+def test_verdict_model_predicts_later_verdicts_that_it_never_saw(spark, medium_dir, tmp_path):
     inputs, item = Inputs(spark, medium_dir), [*DELIVERY, "code"]
     scores = learning.flag_verdict_model(spark, medium_dir, f"{tmp_path}/out")
     ruled = run_sql(statement("classified_rows"), medium_dir).to_pandas().dropna(subset="severity")

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from covershift.operators import corrections, pixels, regions
+from covershift.operators import corrections, pixels
 from covershift.plans import findings, imagery
 from covershift.sources.tables import Inputs
 from tests import builders
@@ -133,14 +133,14 @@ def test_speckle_sees_its_neighbours_across_chip_corners(spark, legend):
         late[y, x] = GRASS
     late[10, 11] = MARSH
     chips = frame(spark, "cover_chips", as_chips({("e", 2013): early, ("e", 2018): late}))
-    speckle = pixels.isolated_change(chips, legend.axis)
-    assert tuples(speckle, "to_class", "pixels", "isolated_pixels") == [("GRA", 6, 4), ("MAR", 1, 1)]
+    speckle = tuples(pixels.isolated_change(chips, legend.axis))
+    assert [row[5:8] for row in speckle] == [("GRA", 6, 4), ("MAR", 1, 1)]
 
 
 def test_the_sample_draws_distinct_pixels_of_each_stratum(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
-    sample, strata = tuples(imagery.review_point_sample(spark, awkward_dir)), suspicious_pixels(inputs)
-    drawn = defaultdict(dict)
+    sample = tuples(imagery.review_point_sample(spark, awkward_dir))
+    strata, drawn = suspicious_pixels(inputs), defaultdict(dict)
     for *stratum, pick, severity, size, x, y in sample:
         assert size == len(strata[*stratum, severity])
         drawn[*stratum, severity][x, y] = pick

@@ -18,8 +18,8 @@ def lopsided(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, lopsided, as_if_large, how):
-    names = spark.createDataFrame([(0, "a"), (0, "b"), (5, "c"), (99, "d")], "key long, name string")
+def test_salting_keeps_the_join_and_spreads_the_hot_key(spark, lopsided, as_if_large, how):
+    names = spark.createDataFrame([(0, "a"), (0, "b"), (5, "c"), (99, "d")], ["key", "name"])
     joined = skew.balanced_join(lopsided, names, ["key"], ["id"], how)
     assert_same_rows(joined, lopsided.join(names, "key", how))
     sizes = Counter(row[0] for row in joined.select(F.spark_partition_id(), "*").collect())
@@ -41,6 +41,6 @@ def test_medians_are_exact(spark):
     groups = {f"n{n}": [random.gauss(0, 1) for _ in range(n)] for n in (1, 2, 3, 4, 30_000, 30_001)}
     groups["mostly zero"] = [0.0] * 9000 + [random.random() for _ in range(1000)]
     groups["two values"] = [-1.0] * 20_000 + [5.0] * 20_000
-    values = spark.createDataFrame([(k, v) for k in groups for v in groups[k]], "k string, v double")
+    values = spark.createDataFrame([(k, v) for k in groups for v in groups[k]], ["k", "v"])
     medians = as_dict(skew.exact_medians(values, ["k"], "v"), "k", "n", "median")
     assert medians == {(k, len(v)): statistics.median(v) for k, v in groups.items()}

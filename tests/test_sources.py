@@ -51,7 +51,8 @@ def test_whole_numbers(spark):
 
 def test_records_are_found_by_field_name_and_keep_their_place(spark):
     fields = [("Note", 200), ("Count", 19), ("Value2", 3), ("Value", 6)]
-    records = [("é\r\n", 2**40, 1, 5), ("", 1, 1, 6), ("*", "1.23e+002", 1, "7.0"), ("", "**", 1, "")]
+    records = [("é\r\n", 2**40, 1, 5), ("", 1, 1, 6), ("*", "1.23e+002", 1, "7.0")]
+    records.append(("", "**", 1, ""))
     files = opened(spark, {path(0): dbf(records, fields, deleted={1}, padding=263, end=b"")})
     assert tuples(files, "status", "n_live", "n_deleted") == [("ok", 3, 1)]
     assert tuples(dbase.read_rats(files), "record_no", "code", "pixel_count") == [

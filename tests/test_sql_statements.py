@@ -37,6 +37,6 @@ def test_on_awkward_data(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize("name", WITH_FALLBACKS)
-def test_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, as_if_large, monkeypatch, name):
+def test_when_nothing_can_be_broadcast(spark, awkward_dir, as_if_large, monkeypatch, name):
     monkeypatch.setattr("covershift.sources.tables.MAX_LEGEND_BYTES", 0)
     check(spark, name, awkward_dir)

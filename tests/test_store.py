@@ -60,7 +60,8 @@ def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(spark, tmp_path
 
 
 def test_reading_a_county_opens_no_other_bucket(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path)).replace(rows(spark, *[(f"{n}", n) for n in range(40)]))
+    counties = rows(spark, *[(f"{n}", n) for n in range(40)])
+    table = StoredTable(spark, str(tmp_path)).replace(counties)
     own = Path(table.read("7").select(F.input_file_name()).first()[0])
     for file in tmp_path.rglob("*.parquet"):
         if file.parent.name != own.parent.name:
