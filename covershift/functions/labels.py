@@ -30,7 +30,7 @@ def state_and_region(state: Column) -> Column:
 
 def totals_label(year: Column, early: Column, late: Column, edition: Column) -> Column:
     """The title of one date of one raster, such as ``2018_1418_2024ed``."""
-    period = F.concat(*[F.substring(end.cast("string"), 3, 2) for end in (early, late)])
+    period = F.concat(*[F.substring(end.cast("string"), -2, 2) for end in (early, late)])
     return F.concat_ws("_", year.cast("string"), period, edition)
 
 

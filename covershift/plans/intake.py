@@ -104,10 +104,9 @@ def validate_rat_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     rows = inputs.checked("rat_rows")
     is_clean = F.col("status") == "ok"
-    with cached(
-        accounting.validate_rows(rows, inputs["mapped_years"], inputs["map_tiles"], inputs.legend)
-    ) as checked:
-        quarantine = outputs["quarantined_rows"].overwrite(checked.where(~is_clean)).read()
-        clean = outputs["clean_rows"].overwrite(checked.where(is_clean).select(*rows.columns)).read()
-    accepted = clean.withColumns({"status": F.lit("ok"), "copies": F.lit(1)})
-    return accounting.validation_summary(quarantine.unionByName(accepted))
+    years, tiles = inputs["mapped_years"], inputs["map_tiles"]
+    with cached(accounting.validate_rows(rows, years, tiles, inputs.legend)) as checked:
+        quarantine = outputs["quarantined_rows"].overwrite(checked.where(~is_clean))
+        clean = outputs["clean_rows"].overwrite(checked.where(is_clean).select(*rows.columns))
+    accepted = clean.read().withColumns({"status": F.lit("ok"), "copies": F.lit(1)})
+    return accounting.validation_summary(quarantine.read().unionByName(accepted))

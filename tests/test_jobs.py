@@ -11,8 +11,7 @@ from covershift.operators import matrix, totals
 from covershift.session import shared_folder
 from covershift.sources.tables import Inputs
 from tests.builders import write_tables
-
-JOBS = cli.jobs()
+from tests.running import JOBS, run_jobs
 
 
 def plan_of(frame, capsys) -> str:
@@ -21,13 +20,14 @@ def plan_of(frame, capsys) -> str:
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), transition_rules=[])
+def empty_results(request, spark, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("empty"), transition_rules=[])
+    return run_jobs(request, spark, folder)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result(empty_results, name):
+    assert empty_results[name].result().num_rows == 0
 
 
 @pytest.mark.parametrize("operator", [matrix.change_matrices, totals.class_totals])

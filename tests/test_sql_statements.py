@@ -2,11 +2,11 @@
 
 import pytest
 
-from covershift.cli import jobs
 from covershift.sql import statements
 from tests.comparison import assert_same_rows, run_sql
+from tests.running import JOBS, run_jobs
 
-JOBS, STATEMENTS = jobs(), statements()
+STATEMENTS = statements()
 # This statement spells out the class columns of the sample data.
 ANY_CLASS_LIST = sorted(set(STATEMENTS) - {"matrix_sheets"})
 WITH_FALLBACKS = [
@@ -22,21 +22,27 @@ WITH_FALLBACKS = [
 ]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
+@pytest.fixture(scope="module")
+def sample_results(request, spark, small_dir):
+    return run_jobs(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    return run_jobs(request, spark, awkward_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, small_dir, name):
-    check(spark, name, small_dir)
+def test_on_sample_data(sample_results, small_dir, name):
+    assert_same_rows(sample_results[name].result(), run_sql(STATEMENTS[name], small_dir))
 
 
 @pytest.mark.parametrize("name", ANY_CLASS_LIST)
-def test_on_awkward_data(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_on_awkward_data(awkward_results, awkward_dir, name):
+    assert_same_rows(awkward_results[name].result(), run_sql(STATEMENTS[name], awkward_dir))
 
 
 @pytest.mark.parametrize("name", WITH_FALLBACKS)
 def test_when_nothing_can_be_broadcast(spark, awkward_dir, as_if_large, monkeypatch, name):
     monkeypatch.setattr("covershift.sources.tables.MAX_LEGEND_BYTES", 0)
-    check(spark, name, awkward_dir)
+    assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(STATEMENTS[name], awkward_dir))
