@@ -37,11 +37,9 @@ def cluster_means(clustered: DataFrame) -> DataFrame:
 
 def labelled_means(means: DataFrame, axis: ClassAxis) -> DataFrame:
     """``cluster_means`` with one row per group and transition."""
-    slot = F.col("slot")
-    pair = {"from_ord": (slot / len(axis)).cast("int") + 1, "to_ord": slot % len(axis) + 1}
     return (
         means.select("*", F.posexplode("mean").alias("slot", "mean_share"))
-        .withColumns(pair)
+        .withColumns(axis.pair_at(F.col("slot")))
         .where(is_change())
         .select("cluster_no", "n_units", *axis.pair_labels(), "mean_share")
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from covershift.session import materialize
 
 CELL_SIZE = 512
-_SAMPLE_PER_CELL = 32
+_SAMPLE_PER_CELL = 16
 _MAX_DEPTH = 16
 _DISTANCES_IN_MEMORY = 4_000_000
 _PEERS = "peers array<struct<distance: double, peer_id: string>>"

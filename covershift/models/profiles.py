@@ -38,7 +38,5 @@ def class_mixes(rows: DataFrame, legend: Legend, edition: str = NEW_EDITION) ->
 
 def change_profiles(rows: DataFrame, legend: Legend, edition: str = NEW_EDITION) -> DataFrame:
     """The share of each transition in a county's change: its matrix, read row by row."""
-    size = len(legend.axis)
-    slot = (F.col("from_ord") - 1) * size + F.col("to_ord") - 1
-    slots = legend.change_codes.select("code", slot.alias("slot"))
-    return _share_vectors(rows, slots, size * size, edition)
+    slots = legend.change_codes.select("code", legend.axis.slot().alias("slot"))
+    return _share_vectors(rows, slots, legend.axis.n_slots, edition)

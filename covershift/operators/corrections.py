@@ -63,10 +63,10 @@ def propose_corrections(chips: DataFrame, legend: Legend) -> DataFrame:
     """
     axis = legend.axis
     forbidden = legend.rules.where(is_change() & (F.col("severity") == INVALID)).select(*PAIR)
-    slots = F.lit([a * len(axis) + b for a, b in forbidden.collect()]).cast("array<int>")
+    slots = F.lit([slot for (slot,) in forbidden.select(axis.slot()).collect()]).cast("array<int>")
 
     def is_invalid(before: Column, after: Column) -> Column:
-        return F.coalesce(F.array_contains(slots, before * len(axis) + after), F.lit(False))
+        return F.coalesce(F.array_contains(slots, axis.slot(before, after)), F.lit(False))
 
     def is_sound(sighting: Column) -> Column:
         def breaks_rule(other: Column) -> Column:

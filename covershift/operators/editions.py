@@ -158,11 +158,7 @@ def _difference_ratios(cells: DataFrame, axis: ClassAxis, editions: Sequence[str
     return (
         materialize(periods)
         .select("total", F.posexplode("gaps").alias("slot", "gap"))
-        .select(
-            (F.floor(F.col("slot") / len(axis)) + 1).cast("int").alias("from_ord"),
-            (F.col("slot") % len(axis) + 1).alias("to_ord"),
-            (F.col("gap") / F.col("total")).alias("ratio"),
-        )
+        .withColumns({**axis.pair_at(F.col("slot")), "ratio": F.col("gap") / F.col("total")})
         .where(is_change())
     )
 
@@ -222,7 +218,7 @@ def tile_disagreement(
     rows: DataFrame, legend: Legend, editions: Sequence[str] = EDITIONS
 ) -> DataFrame:
     """How far the editions disagree on each tile, from 0 to 1, and on which pair the most."""
-    tile = ["tile_id", *PERIOD]
+    axis, tile = legend.axis, ["tile_id", *PERIOD]
     # Unchanged area only proves that the tile was mapped, so all of it shares one empty pair.
     changes = rows.join(legend.codes, "code").withColumns(
         {name: F.when(is_change(), F.col(name)) for name in (*PAIR, "pixel_count")}
@@ -236,16 +232,16 @@ def tile_disagreement(
             F.sum("old_pixels").alias("old_pixels"),
             F.sum("new_pixels").alias("new_pixels"),
             F.sum(gap).alias("gap_pixels"),
-            F.min(F.struct((-gap).alias("order"), *PAIR)).alias("widest"),
+            F.max_by(axis.slot(), gap * axis.n_slots - axis.slot()).alias("widest"),
         )
         .where(both.isNotNull() & (F.col("gap_pixels") > 0))
-        .select("*", "widest.*")
+        .withColumns(axis.pair_at(F.col("widest")))
         .select(
             *tile,
             "old_pixels",
             "new_pixels",
             "gap_pixels",
             (F.col("gap_pixels") / both).alias("disagreement"),
-            *legend.axis.pair_labels(),
+            *axis.pair_labels(),
         )
     )

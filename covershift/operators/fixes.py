@@ -10,6 +10,10 @@ from covershift.operators.skew import balanced_join, with_row_number, with_runni
 from covershift.schemas import DELIVERY, PAIR
 
 ANSWER_HOURS = 720
+ANSWERS = (
+    "review_id bigint, tile_id bigint, unit_id string, reviewed_at timestamp, fix_id bigint, "
+    "wait_seconds bigint"
+)
 
 
 def current_fixes(fixes: DataFrame) -> DataFrame:
@@ -130,16 +134,13 @@ def fix_history(rows: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
-def match_answers(errors: DataFrame, fixes: DataFrame, hours: int = ANSWER_HOURS) -> DataFrame:
+def match_answers(events: DataFrame, hours: int = ANSWER_HOURS) -> DataFrame:
     """Give each review the first fix of its delivery that was issued within ``hours`` after it.
 
-    Reviews and fixes are put in one line, latest first, along which the earliest fix so far is
-    carried. No review is ever paired with all the fixes of its delivery.
+    An event happens ``at`` a time and has either a ``review_id`` or a ``fix_id``. A delivery's
+    events are lined up, latest first, and the earliest fix so far is carried along the line. So
+    no review is ever paired with all the fixes of its delivery.
     """
-    events = errors.select(*DELIVERY, "review_id", F.col("reviewed_at").alias("at")).unionByName(
-        fixes.select(*DELIVERY, "fix_id", F.col("issued_at").alias("at")).distinct(),
-        allowMissingColumns=True,
-    )
     lined_up = with_running(
         events,
         "answer",

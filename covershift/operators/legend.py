@@ -93,6 +93,21 @@ class ClassAxis:
         labels = F.concat(self._labels, F.lit(list(beyond))) if beyond else self._labels
         return F.try_element_at(labels, position)
 
+    @property
+    def n_slots(self) -> int:
+        """The number of ordered class pairs."""
+        return len(self) ** 2
+
+    def slot(self, early: Column | None = None, late: Column | None = None) -> Column:
+        """A pair's index, from 0, in a matrix read row by row. The row's own pair by default."""
+        if early is None or late is None:
+            early, late = map(F.col, PAIR)
+        return early * len(self) + late - (len(self) + 1)
+
+    def pair_at(self, slot: Column) -> dict[str, Column]:
+        """Undo ``slot``."""
+        return {"from_ord": (slot / len(self)).cast("int") + 1, "to_ord": slot % len(self) + 1}
+
     def pair_labels(self) -> list[Column]:
         """``from_class`` and ``to_class``: the abbreviations of the row's pair."""
         return [self.label("from_ord").alias("from_class"), self.label("to_ord").alias("to_class")]

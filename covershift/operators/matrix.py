@@ -50,19 +50,15 @@ def change_cells(tables: DataFrame, legend: Legend, shared_codes: str = "mean")
 def densify_cells(cells: DataFrame, axis: ClassAxis, amount: str = "acres_e4") -> DataFrame:
     """One ``grid`` per raster: an array per early class, with 0 where no cell has an ``amount``."""
 
-    def slot(early: Column, late: Column) -> Column:
-        return early * len(axis) + late
-
     def fill(found: Column) -> Column:
-        return F.transform(
-            axis.positions(),
-            lambda early: F.transform(
-                axis.positions(), lambda late: or_zero(F.try_element_at(found, slot(early, late)))
-            ),
-        )
-
-    own_slot = slot(F.col("from_ord"), F.col("to_ord"))
-    entry = F.when(own_slot.isNotNull() & (F.col(amount) != 0), F.struct(own_slot, amount))
+        def cell(early: Column, late: Column) -> Column:
+            return or_zero(F.try_element_at(found, axis.slot(early, late)))
+
+        positions = axis.positions()
+        return F.transform(positions, lambda row: F.transform(positions, lambda c: cell(row, c)))
+
+    slot = axis.slot()
+    entry = F.when(slot.isNotNull() & (F.col(amount) != 0), F.struct(slot, amount))
     return cells.groupBy(*RASTER).agg(
         bind(F.map_from_entries(F.collect_list(entry)), fill).alias("grid")
     )

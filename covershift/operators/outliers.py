@@ -9,7 +9,7 @@ from covershift.functions.area import sum_or_zero
 from covershift.functions.arrays import record
 from covershift.operators.legend import Legend, is_change
 from covershift.operators.skew import balanced_join, broadcast_if_small, exact_medians
-from covershift.operators.transitions import adjoining_rasters, delivery_change, pair_pixels
+from covershift.operators.transitions import delivery_change, pair_pixels, with_adjoining
 from covershift.schemas import ADJOINING_RASTERS, DELIVERY, PAIR, RASTER
 from covershift.session import materialize
 
@@ -93,14 +93,7 @@ def reversed_transitions(rows: DataFrame, legend: Legend) -> DataFrame:
     The second period's pairs are turned around, so that a change and its reversal meet in one
     aggregation and tiles are never joined to tiles.
     """
-    early, middle, late = map(F.col, ADJOINING_RASTERS[2:])
-    halves = F.array(
-        record(early_year=early, late_year=middle, is_first=True),
-        record(early_year=middle, late_year=late, is_first=False),
-    )
-    roles = adjoining_rasters(rows).select(
-        "unit_id", "edition", F.struct(early, middle, late).alias("years"), F.inline(halves)
-    )
+    roles = materialize(with_adjoining(rows.select(*RASTER).distinct()))
     changes = rows.where(F.col("pixel_count") > 0).join(legend.change_codes, "code")
     is_first = F.col("is_first")
     aligned = [
@@ -109,7 +102,7 @@ def reversed_transitions(rows: DataFrame, legend: Legend) -> DataFrame:
     ]
     undone = F.least("forward", "backward")
     return (
-        balanced_join(changes, materialize(roles), RASTER, spread_by=["tile_id"])
+        balanced_join(changes, roles, RASTER, spread_by=["tile_id"])
         .select("tile_id", "unit_id", "edition", "years.*", *aligned, is_first, "pixel_count")
         .groupBy("tile_id", *ADJOINING_RASTERS, *PAIR)
         .agg(

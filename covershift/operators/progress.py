@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from covershift.functions.area import or_zero, sum_or_zero
-from covershift.functions.years import expected_rasters
+from covershift.functions.area import sum_or_zero
 from covershift.schemas import DELIVERY
 
 SERIES = ["unit_id", "edition"]
@@ -50,32 +49,24 @@ def fuse_stretches(parts: DataFrame, gap_hours: int = SESSION_GAP_HOURS) -> Data
     )
 
 
-def expected_counts(tiles: DataFrame, years: DataFrame) -> DataFrame:
-    """``n_expected`` deliveries of each county that has tiles and mapped years."""
-    return (
-        tiles.groupBy("unit_id")
-        .count()
-        .join(years, "unit_id")
-        .select("unit_id", (F.col("count") * F.size(expected_rasters())).alias("n_expected"))
-    )
-
-
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each delivery once, with its earliest ``made_at``."""
     return rows.groupBy(*DELIVERY).agg(F.min("made_at").alias("made_at"))
 
 
 def readiness(expected: DataFrame, received: DataFrame) -> DataFrame:
-    """Add ``n_received`` to ``expected_counts``, and ``ready_at`` once nothing is outstanding."""
-    arrived = (
-        first_arrivals(received)
+    """Per county: ``n_expected`` and ``n_received`` deliveries, and ``ready_at`` if all are in."""
+    n_expected, n_received = F.count("*"), F.count("made_at")
+    return (
+        expected.select(*DELIVERY, F.lit(True).alias("is_due"))
+        .unionByName(received.select(*DELIVERY, "made_at"), allowMissingColumns=True)
+        .groupBy(*DELIVERY)
+        .agg(F.bool_or("is_due").alias("is_due"), F.min("made_at").alias("made_at"))
+        .where("is_due")
         .groupBy("unit_id")
-        .agg(F.count("*").alias("n_received"), F.max("made_at").alias("last_at"))
-    )
-    ready_at = F.when(F.col("n_received") == F.col("n_expected"), F.col("last_at"))
-    return expected.join(arrived, "unit_id", "left").select(
-        "unit_id",
-        "n_expected",
-        or_zero("n_received").alias("n_received"),
-        ready_at.alias("ready_at"),
+        .agg(
+            n_expected.alias("n_expected"),
+            n_received.alias("n_received"),
+            F.when(n_received == n_expected, F.max("made_at")).alias("ready_at"),
+        )
     )

@@ -15,7 +15,7 @@ _SKETCH_ACCURACY = 10_000
 
 def is_small(frame: DataFrame) -> bool:
     """Whether a table of narrow rows is short enough to broadcast."""
-    return frame.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    return frame.count() <= MAX_BROADCAST_ROWS
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

@@ -13,9 +13,8 @@ from covershift.functions.area import or_zero, pixels_to_acres, sum_or_zero
 from covershift.functions.arrays import array_sum, record
 from covershift.functions.labels import TOTAL_ACRES, totals_label
 from covershift.operators.legend import Legend, fill_no_change
-from covershift.operators.transitions import adjoining_rasters
+from covershift.operators.transitions import with_adjoining
 from covershift.schemas import ADJOINING_RASTERS, RASTER
-from covershift.session import materialize
 
 _DATES = ("early", "late")
 
@@ -113,19 +112,18 @@ def class_totals(tables: DataFrame, legend: Legend) -> DataFrame:
 
 def middle_year_consistency(totals: DataFrame, tolerance_percent: float = 1) -> DataFrame:
     """Compare the ``period_totals`` of two adjoining periods in the year that they share."""
-    totals = materialize(totals)
-    as_first, as_second = {"late_year": "middle_year"}, {"early_year": "middle_year"}
-    shared = ["unit_id", "edition", "middle_year"]
-    adjoining = adjoining_rasters(totals)
-    ending = late_totals(totals).withColumnsRenamed({**as_first, "pixels": "ending"})
-    starting = early_totals(totals).withColumnsRenamed({**as_second, "pixels": "starting"})
-    both = adjoining.join(ending, [*shared, "early_year"]).unionByName(
-        adjoining.join(starting, [*shared, "late_year"]), allowMissingColumns=True
-    )
+    is_first = F.col("is_first")
+    at_middle = F.when(is_first, F.col("late_pixels")).otherwise(F.col("early_pixels"))
     gap = F.col("starting_pixels") - F.col("ending_pixels")
     allowed = tolerance_percent * F.greatest("starting_pixels", "ending_pixels")
     return (
-        both.groupBy(*ADJOINING_RASTERS, "land_cover")
-        .agg(*[sum_or_zero(side).alias(f"{side}_pixels") for side in ("ending", "starting")])
+        with_adjoining(totals)
+        .select("unit_id", "edition", "years.*", "land_cover", is_first, at_middle.alias("pixels"))
+        .where(F.col("pixels").isNotNull())
+        .groupBy(*ADJOINING_RASTERS, "land_cover")
+        .agg(
+            sum_or_zero("pixels", is_first).alias("ending_pixels"),
+            sum_or_zero("pixels", ~is_first).alias("starting_pixels"),
+        )
         .withColumns({"gap_acres": pixels_to_acres(gap), "consistent": 100 * F.abs(gap) <= allowed})
     )

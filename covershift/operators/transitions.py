@@ -6,10 +6,11 @@ county never decides the size of a task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covershift.functions.area import pixels_to_acres, sum_or_zero
+from covershift.functions.arrays import record
 from covershift.operators.legend import ClassAxis, Legend, is_change
 from covershift.schemas import DELIVERY, RASTER
 
@@ -87,9 +88,25 @@ def delivery_change(rows: DataFrame, legend: Legend) -> DataFrame:
     )
 
 
-def adjoining_rasters(frame: DataFrame) -> DataFrame:
-    """Every two rasters of one county and edition that meet in a ``middle_year``."""
-    rasters = frame.select(*RASTER).dropna().distinct()
-    first = rasters.withColumnRenamed("late_year", "middle_year")
-    second = rasters.withColumnRenamed("early_year", "middle_year")
-    return first.join(second, ["unit_id", "edition", "middle_year"])
+def with_adjoining(frame: DataFrame) -> DataFrame:
+    """Repeat each row for every raster of its county and edition that adjoins its own in time.
+
+    ``years`` holds the ``early_year``, ``middle_year`` and ``late_year`` of the two together, and
+    ``is_first`` tells whether the row's own is the earlier. ``frame`` has few rows per raster.
+    """
+    early, late = F.col("early_year"), F.col("late_year")
+
+    def link(other: Column) -> Column:
+        before = record(early_year=early, middle_year=late, late_year=other.late_year)
+        after = record(early_year=other.early_year, middle_year=early, late_year=late)
+        return F.coalesce(
+            F.when(late == other.early_year, record(years=before, is_first=True)),
+            F.when(early == other.late_year, record(years=after, is_first=False)),
+        )
+
+    periods = F.collect_set(F.struct(early, late)).over(Window.partitionBy("unit_id", "edition"))
+    return (
+        frame.withColumn("periods", periods)
+        .select(*frame.columns, F.inline(F.transform("periods", link)))
+        .where(F.col("is_first").isNotNull())
+    )

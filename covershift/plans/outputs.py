@@ -25,7 +25,7 @@ TABLES = {
     "matrices": partial(StoredTable, order=RASTER),
     "differences": partial(StoredTable, order=["early_year", "late_year"]),
     "totals": partial(StoredTable, order=["row_ord", "col_ord"]),
-    "transitions": partial(StoredTable, order=[*RASTER, "code"]),
+    "transitions": partial(StoredTable, order=[*RASTER, "code"], layout=Layout.BY_COUNTY_SPLIT),
     "pixel_counts": partial(StoredTable, order=[*RASTER, "code"]),
     "required_fixes": partial(StoredTable, order=RASTER, layout=Layout.BY_COUNTY_SPLIT),
     "rat_records": partial(StoredTable, key=RASTER, order=["record_no"]),

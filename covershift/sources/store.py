@@ -35,7 +35,7 @@ class Layout(Enum):
     #: Sorted, in hash buckets of counties: one file holds all of a county. Results that were
     #: computed county by county are in these buckets already and need no shuffle.
     BY_COUNTY = auto()
-    #: The same for tables with a row per tile, where a large county is split over many tasks.
+    #: The same for tables with any number of rows per county: a large one is split over tasks.
     BY_COUNTY_SPLIT = auto()
     #: As the rows come.
     FLAT = auto()

@@ -13,9 +13,10 @@ from covershift.functions.text import clean_verdict
 from covershift.functions.years import years_in_order
 from covershift.operators import progress
 from covershift.operators.accounting import expected_deliveries
-from covershift.operators.fixes import current_fixes, match_answers
+from covershift.operators.fixes import ANSWERS, current_fixes, match_answers
 from covershift.operators.legend import Legend
 from covershift.operators.report import file_checks
+from covershift.operators.skew import balanced_join
 from covershift.schemas import DELIVERY, PAIR, RASTER
 from covershift.session import cached, materialize
 from covershift.sources import dbase
@@ -127,19 +128,18 @@ def daily_deliveries(rows: DataFrame, legend: Legend, out_dir: str) -> Monitor:
 def county_readiness(rows: DataFrame, tiles: DataFrame, years: DataFrame, out_dir: str) -> Monitor:
     """How many of each county's expected deliveries have come, and when the last one did."""
     years = years.where(years_in_order())
-    due, expected = expected_deliveries(tiles, years), progress.expected_counts(tiles, years)
     arrivals = rows.select(*DELIVERY, "made_at")
     received = _table(arrivals, f"{out_dir}/received_deliveries", DELIVERY)
-    awaited = progress.readiness(expected, received.read())
-    status = _table(awaited, f"{out_dir}/county_readiness", ["unit_id"])
+    status = StoredTable(rows.sparkSession, f"{out_dir}/county_readiness", layout=Layout.FLAT)
     if not status.exists():
-        status.overwrite(awaited)
+        status.overwrite(progress.readiness(expected_deliveries(tiles, years), received.read()))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(progress.first_arrivals(batch).join(due, DELIVERY, "left_semi")) as new:
-            renewed = progress.readiness(expected, received.append(new, batch_id).read())
-            counties = new.select("unit_id").distinct()
-            status.replace(renewed.join(counties, "unit_id", "left_semi"), batch_id=batch_id)
+        so_far = received.append(progress.first_arrivals(batch), batch_id).read()
+        touched = materialize(years.join(batch.select("unit_id").distinct(), "unit_id"))
+        theirs = balanced_join(so_far, touched, ["unit_id"], ["tile_id"], "left_semi")
+        renewed = progress.readiness(expected_deliveries(tiles, touched), theirs)
+        status.replace(renewed, batch_id=batch_id)
 
     return Monitor(_writer(arrivals, status, store), status)
 
@@ -188,19 +188,19 @@ def fix_turnaround(reviews: DataFrame, fixes: DataFrame, out_dir: str) -> Monito
     A join of the two streams could not take back an answer when an earlier fix turns up late. So
     both are logged, and the deliveries that a batch touches are matched afresh.
     """
-    errors = reviews.where(clean_verdict() == "error").select(*DELIVERY, "review_id", "reviewed_at")
-    events = errors.unionByName(fixes.select(*DELIVERY, "fix_id", "issued_at"), True)
+    errors = reviews.where(clean_verdict() == "error")
+    events = errors.select(*DELIVERY, "review_id", F.col("reviewed_at").alias("at")).unionByName(
+        fixes.select(*DELIVERY, "fix_id", F.col("issued_at").alias("at")), allowMissingColumns=True
+    )
     log = _table(events, f"{out_dir}/errors_and_fixes", DELIVERY)
-    answered = events.select(
-        "review_id", "tile_id", "unit_id", "reviewed_at", "fix_id"
-    ).withColumn("wait_seconds", F.lit(None).cast("bigint"))
-    matches = _table(answered, f"{out_dir}/fix_turnaround", ["review_id"])
+    matches = StoredTable(
+        reviews.sparkSession, f"{out_dir}/fix_turnaround", ["review_id"], (), Layout.FLAT, ANSWERS
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        touched = log.append(batch, batch_id).read().join(batch, DELIVERY, "left_semi")
-        is_fix = F.col("fix_id").isNotNull()
-        answers = match_answers(touched.where(~is_fix), touched.where(is_fix))
-        matches.replace(answers, batch_id=batch_id)
+        history, touched = log.append(batch, batch_id).read(), batch.select(*DELIVERY).distinct()
+        theirs = balanced_join(history, touched, DELIVERY, ["review_id", "fix_id"], "left_semi")
+        matches.replace(match_answers(theirs), batch_id=batch_id)
 
     return Monitor(_writer(events, matches, store), matches)
 
