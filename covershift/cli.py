@@ -69,8 +69,15 @@ def _review(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _review_all(spark: SparkSession, options: argparse.Namespace) -> int:
-    record = FolderReview(spark, Settings.from_toml(options.settings)).review_all(options.batches)
-    record.groupBy("status").count().show()
+    run = FolderReview(spark, Settings.from_toml(options.settings))
+    run.review_all(options.batches, options.retry_failed).groupBy("status").count().show()
+    return 0
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
+    run = FolderReview(spark, Settings.from_toml(options.settings))
+    print(f"Records in {run.outputs['rat_records'].path}: {run.ingest().count()}")
+    _preview("Rejected files", run.outputs["rejected_files"].read())
     return 0
 
 
@@ -104,8 +111,13 @@ def _parser() -> argparse.ArgumentParser:
     every = commands.add_parser("review-all", help="review every county, resuming after a stop")
     every.add_argument("settings", help="TOML file that names the folders and lookups")
     every.add_argument("--batches", type=int, default=8, help="how often to record progress")
+    every.add_argument("--retry-failed", action="store_true", help="reopen the failed counties")
     every.set_defaults(action=_review_all)
 
+    ingest = commands.add_parser("ingest", help="load all attribute tables into one typed table")
+    ingest.add_argument("settings", help="TOML file that names the folders and lookups")
+    ingest.set_defaults(action=_ingest)
+
     commands.add_parser("jobs", help="list the jobs that run on a folder of tables")
 
     run = commands.add_parser("run", help="run one of those jobs")

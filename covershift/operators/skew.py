@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from covershift.session import materialize
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 500_000
 SALTS = 4096
 _SKETCH_ACCURACY = 10_000
 

@@ -11,10 +11,10 @@ from covershift.operators.matrix import change_matrices, flag_counts, summed_tot
 from covershift.operators.skew import balanced_join
 from covershift.operators.totals import class_totals
 from covershift.operators.transitions import county_tables
+from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import Outputs
 from covershift.schemas import PERIOD, RASTER
 from covershift.session import cached
-from covershift.sources.tables import Inputs
 
 
 def apply_rat_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from covershift.operators import editions, flags, outliers, regions, totals
+from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import Outputs
-from covershift.sources.tables import Inputs
 
 
 def flagged_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

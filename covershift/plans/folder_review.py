@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from covershift.operators.counties import YEARS, select_units
 from covershift.operators.legend import Legend
+from covershift.plans.intake import load_rat_files
 from covershift.plans.outputs import Outputs
-from covershift.plans.review import Review, export_workbooks
+from covershift.plans.review import Review
 from covershift.schemas import SCHEMAS
 from covershift.session import materialize
 from covershift.settings import Settings
@@ -25,6 +26,7 @@ class FolderReview:
     def __init__(self, spark: SparkSession, settings: Settings):
         self._spark = spark
         self._settings = settings
+        self._folders = InputFolders(spark, settings.editions)
         self.outputs = Outputs(spark, settings.output)
 
     def review(
@@ -45,11 +47,16 @@ class FolderReview:
             [(0, None, counties, county_file, column)], SCHEMAS["qa_requests"]
         )
         resolved = select_units(spreadsheets.read_units(request, files), self.years)
-        return export_workbooks(self._review.run_requests(resolved), self.legend, self.outputs)
+        reported = self._review.run_requests(resolved).select("unit_id").distinct()
+        return self.outputs["workbooks"].read().join(reported, "unit_id")
 
-    def review_all(self, batches: int) -> DataFrame:
+    def review_all(self, batches: int, retry_failed: bool = False) -> DataFrame:
         """Review every county that has mapped years, resuming an earlier run; return its record."""
-        return self._review.run_in_batches(self.years, batches)
+        return self._review.run_in_batches(self.years, batches, retry_failed=retry_failed)
+
+    def ingest(self) -> DataFrame:
+        """Load every attribute table in the folders into ``rat_records``, and return that."""
+        return load_rat_files(self._folders.read(), self.outputs)
 
     @cached_property
     def legend(self) -> Legend:
@@ -77,7 +84,7 @@ class FolderReview:
 
     @cached_property
     def _review(self) -> Review:
-        return Review(InputFolders(self._spark, self._settings.editions), self.legend, self.outputs)
+        return Review(self._folders, self.legend, self.outputs, with_workbooks=True)
 
     def _sheet(self, path: str, columns: dict[str, str]) -> DataFrame:
         files = spreadsheets.read_csv_files(self._spark, path)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from covershift.operators import corrections, pixels, regions
+from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import Outputs
-from covershift.sources.tables import Inputs
 
 
 def rat_from_pixels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

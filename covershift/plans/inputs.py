@@ -1,4 +1,4 @@
-"""The input tables, kept as ``<name>.parquet`` in one folder."""
+"""The input tables, kept as ``<name>.parquet`` in one folder, and the sums that jobs share."""
 
 from functools import cached_property
 
@@ -9,6 +9,7 @@ from covershift.operators import matrix, totals, transitions
 from covershift.operators.legend import Legend
 from covershift.schemas import SCHEMAS, conform
 from covershift.sources.filesystem import SharedPath
+from covershift.streaming.feeds import replay_table
 
 _LEGEND_TABLES = ("change_lookup", "cover_classes", "transition_rules")
 # A legend is broadcast if its files are no larger than this.
@@ -39,6 +40,10 @@ class Inputs:
         """``table``, after comparing the schema of its files with the declared one."""
         return conform(self._spark.read.parquet(self.path(table)), table)
 
+    def replay(self, table: str, work_dir: str) -> DataFrame:
+        """``table`` as a stream that arrives in several batches."""
+        return replay_table(self._spark, table, self.path(table), work_dir)
+
     def csv_files(self, folder: str) -> DataFrame:
         """The spreadsheets that lie in ``folder``."""
         return self["csv_files"].where(F.col("file_path").startswith(folder))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from covershift.operators import accounting, counties
 from covershift.operators.legend import split_labels
+from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import Outputs
 from covershift.session import cached, materialize, new_folder
 from covershift.sources import dbase, spreadsheets
 from covershift.sources.folders import ArchivedFiles
-from covershift.sources.tables import Inputs
 
 LOOKUP_FOLDER = "lookups/"
 YEARS_FOLDER = "dates/"

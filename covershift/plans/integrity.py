@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from covershift.operators import accounting, totals
+from covershift.plans.inputs import Inputs
 from covershift.plans.intake import LOOKUP_FOLDER
 from covershift.sources import dbase, spreadsheets
-from covershift.sources.tables import Inputs
 
 
 def area_accounting(spark: SparkSession, data_dir: str) -> DataFrame:

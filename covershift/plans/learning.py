@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from covershift.models import anomalies, clusters, cooccurrence, peers, profiles, verdicts
 from covershift.models.edition_bias import edition_bias
 from covershift.operators.skew import broadcast_if_small
+from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import Outputs
 from covershift.session import materialize
-from covershift.sources.tables import Inputs
 
 TRAINING_CUTOFF = datetime(2024, 6, 1, tzinfo=UTC)
 

@@ -9,9 +9,9 @@ from covershift.functions.text import quoted_name
 from covershift.operators import editions as edition_ops
 from covershift.operators import matrix, sheets, totals, transitions
 from covershift.operators.legend import Legend
+from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import Outputs
 from covershift.schemas import EDITIONS
-from covershift.sources.tables import Inputs
 
 
 def decode_transitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,12 +12,12 @@ from covershift.operators.counties import YEARS, rat_manifest
 from covershift.operators.legend import Legend
 from covershift.operators.report import report_rows, report_summary
 from covershift.operators.transitions import county_tables
+from covershift.plans.inputs import Inputs
 from covershift.plans.intake import resolve_requested_units
 from covershift.plans.outputs import Outputs
 from covershift.session import cached, materialize, new_folder
 from covershift.sources import dbase
 from covershift.sources.folders import ArchivedFiles, FileSource, write_files
-from covershift.sources.tables import Inputs
 from covershift.sources.workbooks import workbooks
 
 DONE = "done"
@@ -35,10 +35,13 @@ class Review:
     never holds up the others.
     """
 
-    def __init__(self, files: FileSource, legend: Legend, outputs: Outputs):
+    def __init__(
+        self, files: FileSource, legend: Legend, outputs: Outputs, with_workbooks: bool = False
+    ):
         self._files = files
         self._legend = legend
         self._outputs = outputs
+        self._with_workbooks = with_workbooks
 
     def run_requests(self, resolved: DataFrame) -> DataFrame:
         """Review the counties of ``select_units``, and return the stored rows of their reports."""
@@ -50,17 +53,20 @@ class Review:
         outcomes = self._review(resolved.where(is_ok).select("unit_id", *YEARS).distinct())
         return self._stored_reports(outcomes)
 
-    def run_in_batches(self, years: DataFrame, batches: int, limit: int | None = None) -> DataFrame:
+    def run_in_batches(
+        self, years: DataFrame, batches: int, limit: int | None = None, retry_failed: bool = False
+    ) -> DataFrame:
         """Review the counties of ``years`` that are not yet on the run record, and return that.
 
         The counties are dealt into ``batches``. A batch enters the record only after its reports
         are committed, so a run that stops anywhere loses at most one batch of work. ``limit``
-        ends this sitting after that many batches.
+        ends this sitting after that many batches. ``retry_failed`` reopens the failed counties.
         """
         record = self._outputs["run_record"]
         if not record.exists():
             self._check_rules()
-        pending = years.join(record.read(), "unit_id", "left_anti").withColumn(
+        settled = record.read().where(F.col("status") == DONE) if retry_failed else record.read()
+        pending = years.join(settled, "unit_id", "left_anti").withColumn(
             "batch", F.pmod(F.xxhash64("unit_id"), F.lit(batches))
         )
         open_batches = sorted(row.batch for row in pending.select("batch").distinct().collect())
@@ -90,7 +96,10 @@ class Review:
         records = dbase.read_rats(files.where(F.col("outcome") == DONE))
         with cached(county_tables(records, self._legend)) as tables:
             self._outputs["reports"].replace(report_rows(tables, self._legend))
-        return files.select("unit_id", F.col("outcome").alias("status")).distinct()
+        outcomes = files.select("unit_id", F.col("outcome").alias("status")).distinct()
+        if self._with_workbooks:
+            export_workbooks(self._stored_reports(outcomes), self._legend, self._outputs)
+        return outcomes
 
     def _stored_reports(self, outcomes: DataFrame) -> DataFrame:
         done = outcomes.where(F.col("status") == DONE)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from covershift.functions.area import e4_to_acres, pixels_to_acres
 from covershift.operators import counties, matrix, totals
+from covershift.plans.inputs import Inputs
 from covershift.plans.intake import YEARS_FOLDER
 from covershift.schemas import PAIR, RASTER
 from covershift.sources import spreadsheets
-from covershift.sources.tables import Inputs
 
 
 def read_unit_years(spark: SparkSession, data_dir: str) -> DataFrame:

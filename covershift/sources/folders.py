@@ -8,6 +8,7 @@ tree, so tasks open the files themselves through Arrow's file systems.
 import posixpath
 import uuid
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -59,14 +60,15 @@ class _Tree:
         return [path + info.path[len(real) :] for info in found if info.is_file or not recursive]
 
     def read(self, path: str | None) -> bytes | None:
-        """A file's bytes, or None if there is no such file."""
+        """A file's bytes, or None if there is no such file that may be read."""
         if path is None or path.partition("/")[0] not in self._roots:
             return None
         system, real = self._locate(path)
-        if not system.get_file_info(real).is_file:
-            return None
-        with system.open_input_stream(real, compression=None) as stream:
-            return stream.read()
+        with suppress(PermissionError):
+            if system.get_file_info(real).is_file:
+                with system.open_input_stream(real, compression=None) as stream:
+                    return stream.read()
+        return None
 
 
 class InputFolders:

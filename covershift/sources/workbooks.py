@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covershift.functions.arrays import bind, record
+from covershift.functions.arrays import record
 from covershift.functions.labels import MARGINS, TOTAL_ACRES, TOTALS_SHEET, is_matrix_sheet
 from covershift.operators.legend import Legend
 
@@ -95,13 +95,13 @@ def _title_cell(text: Column) -> Column:
     return _markup(opening, _escaped(text), "</t></is></c>")
 
 
-def _in_order(label: str, legend: Legend, **fields: Column) -> Column:
-    """Aggregate: ``fields`` in class order with margins last, or on the totals sheet by name."""
+def _placed(label: str, legend: Legend, **fields: Column) -> Column:
+    """``fields`` in a struct that sorts by class with margins last, or for the totals by name."""
     known = F.when(F.col("sheet") == TOTALS_SHEET, F.lit([TOTAL_ACRES])).otherwise(
         F.lit([*legend.axis.labels, *MARGINS])
     )
     place = F.array_position(known, F.col(label))
-    return F.sort_array(F.collect_list(record(place=place, label=F.col(label), **fields)))
+    return record(place=place, label=F.col(label), **fields)
 
 
 def _sheets(report: DataFrame, legend: Legend, colours: Sequence[str]) -> DataFrame:
@@ -114,17 +114,11 @@ def _sheets(report: DataFrame, legend: Legend, colours: Sequence[str]) -> DataFr
     )
     is_ratio = ~is_matrix_sheet() & (F.col("sheet") != TOTALS_SHEET)
     bold = F.col("row_label").isin(*MARGINS, TOTAL_ACRES).cast("int")
-    row_style = F.when(is_ratio, _RATIO).otherwise(_ACRES) + bold
-
-    def cells(style: Column) -> Column:
-        def cell(entry: Column) -> Column:
-            value = F.coalesce(_markup("<v>", entry.amount, "</v>"), F.lit(""))
-            own_style = F.coalesce(entry.colour + (_FIRST_COLOUR - 1), style)
-            return _markup('<c s="', own_style, '">', value, "</c>")
-
-        return F.array_join(F.transform("cells", cell), "")
-
-    line = _markup("<row>", _title_cell(F.col("row_label")), bind(row_style, cells), "</row>")
+    plain = F.when(is_ratio, _RATIO).otherwise(_ACRES) + bold
+    style = F.coalesce(F.col("colour") + (_FIRST_COLOUR - 1), plain)
+    value = F.coalesce(_markup("<v>", F.col("amount"), "</v>"), F.lit(""))
+    cell = _markup('<c s="', style, '">', value, "</c>")
+    row = _markup("<row>", _title_cell(F.col("row_label")), F.array_join("cells.xml", ""), "</row>")
     titles = F.col("lines")[0].titles
     early_year = F.substring_index("sheet", "-", 1)
     corner = F.when(F.col("sheet") == TOTALS_SHEET, "Land cover").otherwise(early_year)
@@ -140,14 +134,15 @@ def _sheets(report: DataFrame, legend: Legend, colours: Sequence[str]) -> DataFr
         F.array_join(F.transform(F.array_prepend(titles, corner), _title_cell), ""),
         F.array_join("lines.xml", ""),
     )
-    entries = _in_order("col_label", legend, amount=F.col("amount"), colour=F.col("colour"))
     return (
         report.repartition("unit_id")
         .join(rules, ["row_label", "col_label", "severity"], "left")
+        .withColumn("cell", _placed("col_label", legend, xml=cell))
         .groupBy("unit_id", "sheet", "row_label")
-        .agg(entries.alias("cells"))
+        .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+        .withColumn("line", _placed("row_label", legend, xml=row, titles=F.col("cells.label")))
         .groupBy("unit_id", "sheet")
-        .agg(_in_order("row_label", legend, xml=line, titles=F.col("cells.label")).alias("lines"))
+        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
         .select("unit_id", "sheet", xml.alias("xml"))
     )
 

@@ -6,10 +6,9 @@ where it stopped, and does nothing if it had finished.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from covershift.plans.inputs import Inputs
 from covershift.session import output_folder
-from covershift.sources.tables import Inputs
 from covershift.streaming import monitors
-from covershift.streaming.feeds import replay_table
 
 
 def stream_change_cells(
@@ -17,8 +16,8 @@ def stream_change_cells(
 ) -> DataFrame:
     """Keep every raster's change cells and flags current while tile rows arrive."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    rows = replay_table(inputs, "rat_rows", out)
-    return monitors.change_cells(rows, inputs.legend, out).catch_up()
+    rows = inputs.replay("rat_rows", out)
+    return monitors.change_cells(rows, inputs.legend, out).catch_up().where("acres > 0")
 
 
 def stream_invalid_alerts(
@@ -26,7 +25,7 @@ def stream_invalid_alerts(
 ) -> DataFrame:
     """Raise an alert when a tile arrives with an invalid transition, but not when it is resent."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    rows = replay_table(inputs, "rat_rows", out)
+    rows = inputs.replay("rat_rows", out)
     return monitors.invalid_alerts(rows, inputs.legend, out).catch_up()
 
 
@@ -35,7 +34,7 @@ def stream_daily_deliveries(
 ) -> DataFrame:
     """Track each day's mapping output and its suspicious share, per state and edition."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    rows = replay_table(inputs, "rat_rows", out)
+    rows = inputs.replay("rat_rows", out)
     return monitors.daily_deliveries(rows, inputs.legend, out).catch_up()
 
 
@@ -44,7 +43,7 @@ def stream_county_readiness(
 ) -> DataFrame:
     """Tell when all of a county's tiles are in, so that its review can start."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    rows = replay_table(inputs, "rat_rows", out)
+    rows = inputs.replay("rat_rows", out)
     tiles, years = inputs["map_tiles"], inputs["mapped_years"]
     return monitors.county_readiness(rows, tiles, years, out).catch_up()
 
@@ -54,14 +53,14 @@ def stream_delivery_sessions(
 ) -> DataFrame:
     """Group each county's tiles into bursts of work, so that one review can follow each."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    rows = replay_table(inputs, "rat_rows", out)
+    rows = inputs.replay("rat_rows", out)
     return monitors.delivery_sessions(rows, out).catch_up()
 
 
 def stream_rat_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the corrected rows current while fixes arrive late, twice or out of order."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    fixes = replay_table(inputs, "rat_fixes", out)
+    fixes = inputs.replay("rat_fixes", out)
     return monitors.corrected_rows(fixes, out).catch_up()
 
 
@@ -70,13 +69,13 @@ def stream_fix_turnaround(
 ) -> DataFrame:
     """Show how long each confirmed error waited for its fix, and which are still waiting."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    reviews = replay_table(inputs, "flag_reviews", out)
-    fixes = replay_table(inputs, "rat_fixes", out)
+    reviews = inputs.replay("flag_reviews", out)
+    fixes = inputs.replay("rat_fixes", out)
     return monitors.fix_turnaround(reviews, fixes, out).catch_up()
 
 
 def stream_rat_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check each attribute table as it arrives, and set the unreadable ones aside."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    files = replay_table(inputs, "rat_files", out)
+    files = inputs.replay("rat_files", out)
     return monitors.checked_files(files, inputs.legend, out).catch_up()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from covershift.schemas import SCHEMAS
 from covershift.sources.filesystem import SharedPath
-from covershift.sources.tables import Inputs
 
 MAX_FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
@@ -36,22 +35,22 @@ def watch_input_folders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_table(
-    inputs: Inputs, table: str, work_dir: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession, table: str, path: str, work_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a monitor.
+    """The stored ``table`` at ``path`` as a stream of about ``batches`` batches, for a backfill.
 
     A table of many files is streamed where it lies. One with too few is first cut into runs of
     consecutive rows under ``work_dir``, where a resumed stream finds the same files again.
     """
-    rows, folder = inputs[table], inputs.path(table)
-    spark = rows.sparkSession
-    if len(rows.inputFiles()) < batches:
+    reader, enough_files = spark.read.schema(SCHEMAS[table]), 2 * batches
+    rows = reader.parquet(path)
+    if len(rows.inputFiles()) < enough_files:
         pieces = SharedPath(spark, f"{work_dir}/_replay/{table}")
         if not pieces.exists():
             attempt = SharedPath(spark, f"{pieces}-{uuid.uuid4().hex}")
-            length = math.ceil(rows.count() / batches)
+            length = math.ceil(rows.count() / enough_files)
             rows.write.option("maxRecordsPerFile", length).parquet(str(attempt))
             attempt.rename(pieces)
-        folder = str(pieces)
-    n_files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
-    return watch_table(spark, table, folder, max_files=max(1, math.ceil(n_files / batches)))
+        path = str(pieces)
+        rows = reader.parquet(path)
+    return watch_table(spark, table, path, max(1, math.ceil(len(rows.inputFiles()) / batches)))

@@ -72,7 +72,11 @@ def _upsert(updates: DataFrame, path: str, key: Sequence[str]) -> Monitor:
 
 
 def change_cells(rows: DataFrame, legend: Legend, out_dir: str) -> Monitor:
-    """The non-zero cells of every raster's change matrix, with their flags."""
+    """Every change-matrix cell that has received a count, with its flag.
+
+    A cell is a mean, so it can fall as well as rise, even back to 0.
+    """
+    severity = F.when(F.col("acres") > 0, F.col("severity")).alias("severity")
     cells = (
         rows.where(F.col("pixel_count").isNotNull())
         .join(legend.change_codes, "code")
@@ -80,16 +84,9 @@ def change_cells(rows: DataFrame, legend: Legend, out_dir: str) -> Monitor:
         .agg(round_acres(F.sum("pixel_count"), F.size(F.collect_set("code"))).alias("acres_e4"))
         .join(legend.rules, PAIR, "left")
         .withColumn("acres", e4_to_acres(F.col("acres_e4")))
-        .select(*RASTER, *legend.axis.pair_labels(), "acres", "severity")
+        .select(*RASTER, *legend.axis.pair_labels(), "acres", severity)
     )
-    table = _table(cells, f"{out_dir}/change_cells", [*RASTER, "from_class", "to_class"])
-
-    def store(updated: DataFrame, batch_id: int) -> None:
-        # A mean can fall back to 0 when further codes of its pair turn up without pixels.
-        with cached(updated):
-            table.replace(updated.where(F.col("acres") > 0), covering=updated, batch_id=batch_id)
-
-    return Monitor(_writer(cells, table, store), table)
+    return _upsert(cells, f"{out_dir}/change_cells", [*RASTER, "from_class", "to_class"])
 
 
 def invalid_alerts(rows: DataFrame, legend: Legend, out_dir: str) -> Monitor:

@@ -233,6 +233,26 @@ def test_own_rules_and_no_class_list(spark, tmp_path):
     assert tuples(run.outputs["rule_problems"].read(), "rule_no", "from_name") == [(2, "Lava")]
 
 
+def test_a_failed_county_is_taken_up_again_on_request(spark, tmp_path):
+    settings = deliver(tmp_path)
+    command = ["review-all", str(settings), "--batches", "1"]
+    books = FolderReview(spark, Settings.from_toml(settings)).outputs["workbooks"]
+    assert cli.main(command) == 0
+    first = as_dict(books.read(), "unit_id", "path")
+    place(tmp_path, "torn_10007", OLD_FIRST, dbf(COUNTS[OLD_FIRST]))
+    assert cli.main(command) == 0
+    assert as_dict(books.read(), "unit_id", "path") == first
+    assert cli.main([*command, "--retry-failed"]) == 0
+    changed = as_dict(books.read(), "unit_id", "path").items() ^ first.items()
+    assert [unit for unit, _ in changed] == ["torn_10007"]
+
+
+def test_ingesting_the_folders(spark, tmp_path, capsys):
+    assert cli.main(["ingest", str(deliver(tmp_path))]) == 0
+    printed = capsys.readouterr().out
+    assert "rat_records: 41\nRejected files: 2\n" in printed
+
+
 @pytest.mark.parametrize("arguments", [[], ["--county-file", "list.csv"], ["--column", "county"]])
 def test_counties_must_be_named(arguments):
     with pytest.raises(SystemExit) as refusal:

@@ -8,8 +8,8 @@ import pytest
 
 from covershift import cli
 from covershift.operators import matrix, totals
+from covershift.plans.inputs import Inputs
 from covershift.session import shared_folder
-from covershift.sources.tables import Inputs
 from tests.builders import write_tables
 from tests.running import JOBS, run_jobs
 

@@ -12,9 +12,9 @@ from pytest import approx
 
 from covershift.models import peers
 from covershift.plans import learning, statistics
+from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import Outputs
 from covershift.schemas import DELIVERY, SCHEMAS
-from covershift.sources.tables import Inputs
 from covershift.sql import statement
 from tests.builders import as_dict, rat_rows, tuples, write_tables
 from tests.comparison import run_sql

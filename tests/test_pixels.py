@@ -9,7 +9,7 @@ import pytest
 
 from covershift.operators import corrections, pixels
 from covershift.plans import findings, imagery
-from covershift.sources.tables import Inputs
+from covershift.plans.inputs import Inputs
 from tests import builders
 from tests.builders import COUNTY, NEW_FIRST, as_dict, frame, rat_rows, tuples, write_tables
 

@@ -44,5 +44,5 @@ def test_on_awkward_data(awkward_results, awkward_dir, name):
 
 @pytest.mark.parametrize("name", WITH_FALLBACKS)
 def test_when_nothing_can_be_broadcast(spark, awkward_dir, as_if_large, monkeypatch, name):
-    monkeypatch.setattr("covershift.sources.tables.MAX_LEGEND_BYTES", 0)
+    monkeypatch.setattr("covershift.plans.inputs.MAX_LEGEND_BYTES", 0)
     assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(STATEMENTS[name], awkward_dir))

@@ -57,14 +57,14 @@ def test_a_stop_in_the_second_batch_loses_and_doubles_nothing(
     assert_same_rows(resumed, run_sql(statements()[job.__name__], awkward_dir))
 
 
-def test_a_cell_goes_when_its_mean_falls_to_zero(spark, rows, tmp_path):
+def test_a_cell_loses_its_flag_when_its_mean_falls_to_zero(spark, rows, tmp_path):
     legend = builders.legend(spark, dict.fromkeys(range(6), "Marsh to Grass"))
     monitor = monitors.change_cells(rows.stream, legend, str(tmp_path))
     assert tuples(monitor.catch_up()) == []
     rows.drop(rat_rows({0: 1}))
     assert tuples(monitor.catch_up(), "acres", "severity") == [(0.0002, "invalid")]
     rows.drop(rat_rows(dict.fromkeys(range(6), 0)))
-    assert tuples(monitor.catch_up()) == []
+    assert tuples(monitor.catch_up(), "acres", "severity") == [(0, None)]
 
 
 def test_a_late_row_fuses_two_sessions(rows, tmp_path):
