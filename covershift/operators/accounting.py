@@ -11,6 +11,23 @@ from covershift.operators.matrix import transition_cells
 from covershift.operators.skew import balanced_join
 from covershift.operators.transitions import code_totals
 from covershift.schemas import DELIVERY, PAIR, RASTER
+from covershift.session import materialize
+
+
+def misplaced_deliveries(rows: DataFrame, years: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The deliveries whose county, period or tile is not an approved one, with that ``fault``."""
+    fault = (
+        F.when(F.col("known_county").isNull(), "unknown_unit")
+        .when(~is_expected_raster(), "unexpected_period")
+        .when(F.col("known_tile").isNull(), "unknown_tile")
+    )
+    counties = years.withColumn("known_county", F.lit(True))
+    return (
+        balanced_join(rows.select(*DELIVERY).distinct(), counties, ["unit_id"], ["tile_id"], "left")
+        .join(tiles.withColumn("known_tile", F.lit(True)), ["tile_id", "unit_id"], "left")
+        .select(*DELIVERY, fault.alias("fault"))
+        .where(F.col("fault").isNotNull())
+    )
 
 
 def validate_rows(rows: DataFrame, years: DataFrame, tiles: DataFrame, legend: Legend) -> DataFrame:
@@ -19,26 +36,20 @@ def validate_rows(rows: DataFrame, years: DataFrame, tiles: DataFrame, legend: L
     Further copies of a row are counted in one more row with the status ``repeat``, so ``copies``
     adds up to the size of the input, and a flood of equal rows costs no more than one.
     """
-    labelled = legend.labels.select("code", F.col("label").isNotNull().alias("_labelled"))
     status = (
         F.when(F.col("code").isNull(), "null_code")
         .when(F.col("pixel_count").isNull(), "null_count")
-        .when(~F.col("_labelled").eqNullSafe(True), "unknown_code")
-        .when(F.col("_county").isNull(), "unknown_unit")
-        .when(~is_expected_raster(), "unexpected_period")
-        .when(F.col("_tile").isNull(), "unknown_tile")
-        .otherwise("ok")
+        .when(F.col("label").isNull(), "unknown_code")
+        .otherwise(F.coalesce("fault", F.lit("ok")))
     )
     verdicts = F.array(
-        record(status=status, copies=1), record(status="repeat", copies=F.col("_copies") - 1)
+        record(status=status, copies=1), record(status="repeat", copies=F.col("count") - 1)
     )
-    known_counties = years.withColumn("_county", F.lit(True))
-    known_tiles = tiles.select("tile_id", "unit_id", F.lit(True).alias("_tile"))
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    distinct = rows.groupBy(*rows.columns).count()
+    misplaced = materialize(misplaced_deliveries(rows, years, tiles))
     return (
-        balanced_join(distinct, known_counties, ["unit_id"], rows.columns, "left")
-        .join(known_tiles, ["tile_id", "unit_id"], "left")
-        .join(labelled, "code", "left")
+        balanced_join(distinct, misplaced, DELIVERY, rows.columns, "left")
+        .join(legend.labels, "code", "left")
         .select(*rows.columns, F.inline(verdicts))
         .where(F.col("copies") > 0)
     )

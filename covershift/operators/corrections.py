@@ -6,12 +6,14 @@ editions. The proposal is the single change that gains most support over the cla
 among those that end the invalid transition.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covershift.functions.arrays import record
 from covershift.functions.labels import INVALID
-from covershift.operators.legend import Legend, is_change
+from covershift.operators.legend import ClassAxis, Legend, is_change
 from covershift.operators.pixels import (
     CHIP,
     CHIP_SIZE,
@@ -28,9 +30,11 @@ WEIGHTS = {"neighbor": 1, "other_date": 2, "other_edition": 5}
 
 _PIXEL = [*RASTER, "x", "y", *PAIR]
 
+PairTest = Callable[[Column, Column], Column]
+
 
-def _sightings(invalid: DataFrame, chips: DataFrame, legend: Legend) -> DataFrame:
-    """Per invalid pixel, the classes ``seen`` on it and around it on all maps of its county."""
+def _sightings(invalid: DataFrame, chips: DataFrame, axis: ClassAxis) -> DataFrame:
+    """Per invalid pixel, the classes ``seen`` on it (spot 0) and around it on its county's maps."""
     steps = F.array(*[record(dx=dx, dy=dy) for dx, dy in [(0, 0), *NEIGHBOURS]])
     x, y = F.col("x") + F.col("step.dx"), F.col("y") + F.col("step.dy")
     probes = invalid.select(*_PIXEL, F.posexplode(steps).alias("spot", "step")).select(
@@ -48,88 +52,102 @@ def _sightings(invalid: DataFrame, chips: DataFrame, legend: Legend) -> DataFram
     return (
         probes.join(chips.withColumnRenamed("edition", "map_edition"), ["unit_id", *CHIP])
         .where((F.col("spot") == 0) | own_raster)
-        .withColumn("ord", pixel_position(F.col("pixels")[F.col("index")], legend.axis))
+        .withColumn("ord", pixel_position(F.col("pixels")[F.col("index")], axis))
         .where(F.col("ord").isNotNull())
         .groupBy(*_PIXEL)
         .agg(F.collect_list(sighting).alias("seen"))
     )
 
 
-def propose_corrections(chips: DataFrame, legend: Legend) -> DataFrame:
-    """One proposal per invalid pixel: which ``map_year`` to change, to what, and on what grounds.
+def _ballots(sightings: DataFrame, is_invalid: PairTest) -> DataFrame:
+    """One row per invalid pixel and date, with the classes that each kind of witness votes for.
 
-    ``confidence`` is the proposed class's share of all votes on that date. Neighbours that are
-    invalid themselves have no vote, so a patch of errors does not vouch for itself.
+    ``previous`` and ``next`` are the pixel's classes at the dates before and after. Neighbours
+    that are invalid themselves have no vote, so a patch of errors does not vouch for itself.
     """
-    axis = legend.axis
-    forbidden = legend.rules.where(is_change() & (F.col("severity") == INVALID)).select(*PAIR)
-    slots = F.lit([slot for (slot,) in forbidden.select(axis.slot()).collect()]).cast("array<int>")
 
-    def is_invalid(before: Column, after: Column) -> Column:
-        return F.coalesce(F.array_contains(slots, axis.slot(before, after)), F.lit(False))
+    def may_vote(own: Column) -> Column:
+        def clashes(other: Column) -> Column:
+            forward, backward = is_invalid(own.ord, other.ord), is_invalid(other.ord, own.ord)
+            broken = F.when(own.year < other.year, forward).otherwise(backward)
+            return (other.spot == own.spot) & broken
 
-    def is_sound(sighting: Column) -> Column:
-        def breaks_rule(other: Column) -> Column:
-            in_order = F.when(other.year > sighting.year, is_invalid(sighting.ord, other.ord))
-            return (other.spot == sighting.spot) & in_order.otherwise(
-                is_invalid(other.ord, sighting.ord)
-            )
+        return (own.spot == 0) | ~F.exists("seen", clashes)
 
-        return (sighting.spot == 0) | ~F.exists("seen", breaks_rule)
-
-    year, witnesses = F.col("map_year"), F.col("witnesses")
+    year = F.col("map_year")
     kinds = {
         "neighbor": lambda w: (w.spot > 0) & (w.year == year),
         "other_date": lambda w: (w.spot == 0) & w.own_edition & (w.year != year),
         "other_edition": lambda w: (w.spot == 0) & ~w.own_edition & (w.year == year),
     }
-    votes = {kind: F.filter(witnesses, applies).ord for kind, applies in kinds.items()}
-    history = F.filter(witnesses, kinds["other_date"])
-    around = {
-        "previous": F.array_max(F.filter(history, lambda h: h.year < year)).ord,
-        "next": F.array_min(F.filter(history, lambda h: h.year > year)).ord,
-    }
+    history = F.filter("witnesses", kinds["other_date"])
+    dates = F.create_map("early_year", "from_ord", "late_year", "to_ord")
+    return (
+        sightings.withColumn("witnesses", F.filter("seen", may_vote))
+        .select("*", F.explode(dates).alias("map_year", "current"))
+        .select(
+            *_PIXEL,
+            "map_year",
+            "current",
+            F.array_max(F.filter(history, lambda w: w.year < year)).ord.alias("previous"),
+            F.array_min(F.filter(history, lambda w: w.year > year)).ord.alias("next"),
+            *[F.filter("witnesses", applies).ord.alias(kind) for kind, applies in kinds.items()],
+        )
+    )
+
+
+def _votes(kind: str, position: str) -> Column:
+    return F.size(kind) - F.size(F.array_remove(F.col(kind), F.col(position)))
 
-    def count(kind: str, position: Column) -> Column:
-        return F.size(kind) - F.size(F.array_remove(F.col(kind), position))
 
-    def support(position: Column) -> Column:
-        return sum(weight * count(kind, position) for kind, weight in WEIGHTS.items())
+def _support(position: str) -> Column:
+    return sum(weight * _votes(kind, position) for kind, weight in WEIGHTS.items())
 
-    candidate, is_late = F.col("candidate"), year == F.col("late_year")
+
+def _best_changes(ballots: DataFrame, is_invalid: PairTest) -> DataFrame:
+    """Per pixel, the ``best`` of all classes with a vote that would end its invalid transition."""
+    candidate, is_late = F.col("candidate"), F.col("map_year") == F.col("late_year")
     breaks_before = is_invalid(F.col("previous"), candidate)
     breaks_after = is_invalid(candidate, F.col("next"))
     all_votes = sum(weight * F.size(kind) for kind, weight in WEIGHTS.items())
+    # Structs compare field by field, so these stand in order of precedence.
     proposal = record(
         spares_other_periods=~(breaks_before | breaks_after),
-        gain=support(candidate) - support(F.col("current")),
-        confidence=support(candidate) / all_votes,
-        map_year=year,
-        lowest_first=-candidate,
-        current=F.col("current"),
-        candidate=candidate,
-        **{f"{kind}_votes": count(kind, candidate) for kind in WEIGHTS},
+        gain=_support("candidate") - _support("current"),
+        confidence=_support("candidate") / all_votes,
+        **{name: F.col(name) for name in ("map_year", "candidate", "current")},
+        **{f"{kind}_votes": _votes(kind, "candidate") for kind in WEIGHTS},
     )
-    dates = F.create_map("early_year", "from_ord", "late_year", "to_ord")
-    invalid = changed_pixels(chip_pairs(chips), axis).join(forbidden, PAIR, "left_semi")
     return (
-        _sightings(invalid, chips, legend)
-        .withColumn("witnesses", F.filter("seen", is_sound))
-        .select(*_PIXEL, "witnesses", F.explode(dates).alias("map_year", "current"))
-        .withColumns({**votes, **around})
-        .withColumn("candidate", F.explode(F.array_distinct(F.concat(*WEIGHTS))))
+        ballots.withColumn("candidate", F.explode(F.array_distinct(F.concat(*WEIGHTS))))
         .where(~F.when(is_late, breaks_before).otherwise(breaks_after))
         .groupBy(*_PIXEL)
         .agg(F.max(proposal).alias("best"))
-        .select(
-            *RASTER,
-            "x",
-            "y",
-            *axis.pair_labels(),
-            "best.map_year",
-            axis.label("best.current").alias("mapped_class"),
-            axis.label("best.candidate").alias("proposed_class"),
-            "best.confidence",
-            *[f"best.{kind}_votes" for kind in WEIGHTS],
-        )
+    )
+
+
+def propose_corrections(chips: DataFrame, legend: Legend) -> DataFrame:
+    """One proposal per invalid pixel: which ``map_year`` to change, to what, and on what grounds.
+
+    ``confidence`` is the proposed class's share of all weighted votes on that date.
+    """
+    axis = legend.axis
+    forbidden = legend.rules.where(is_change() & (F.col("severity") == INVALID))
+    slots = F.lit([slot for (slot,) in forbidden.select(axis.slot()).collect()]).cast("array<int>")
+
+    def is_invalid(early: Column, late: Column) -> Column:
+        return F.coalesce(F.array_contains(slots, axis.slot(early, late)), F.lit(False))
+
+    invalid = changed_pixels(chip_pairs(chips), axis).where(is_invalid(*map(F.col, PAIR)))
+    ballots = _ballots(_sightings(invalid, chips, axis), is_invalid)
+    return _best_changes(ballots, is_invalid).select(
+        *RASTER,
+        "x",
+        "y",
+        *axis.pair_labels(),
+        "best.map_year",
+        axis.label("best.current").alias("mapped_class"),
+        axis.label("best.candidate").alias("proposed_class"),
+        "best.confidence",
+        *[f"best.{kind}_votes" for kind in WEIGHTS],
     )

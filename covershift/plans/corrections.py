@@ -28,7 +28,7 @@ def apply_rat_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = No
     if not table.exists():
         table.overwrite(fixes.as_unfixed(inputs["rat_rows"]))
     due = fixes.unapplied_fixes(fixes.current_fixes(inputs["rat_fixes"]), table.read())
-    return fixes.delivery_summary(table.replace(fixes.fix_rows(due)).read())
+    return table.replace(fixes.fix_rows(due)).read_summary(fixes.delivery_summary)
 
 
 def fix_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ replaced. A write costs as much as the change, and no file is ever altered or de
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from enum import Enum, auto
 from functools import reduce
 from typing import Self
@@ -93,14 +93,24 @@ class StoredTable:
 
         Later writes do not change a DataFrame that was read before them.
         """
+        return self.read_summary(lambda rows: rows, unit_id)
+
+    def read_summary(
+        self, summarise: Callable[[DataFrame], DataFrame], unit_id: str | None = None
+    ) -> DataFrame:
+        """``summarise(self.read())``, for a summary by key of a table that is never appended to.
+
+        Each folder is summarised before replaced keys are dropped, so that the join sees a few
+        rows of even the largest key.
+        """
         versions = self._live_versions()
         if not versions:
-            return self._no_rows()
+            return summarise(self._no_rows())
         written, replaced = [], []
         for age, version in enumerate(versions):
             marker = self._marker(version)
-            rows = self._rows(version, marker, unit_id).withColumn("_version", F.lit(age))
-            written.append(rows)
+            rows = self._rows(version, marker, unit_id)
+            written.append(summarise(rows).withColumn("_version", F.lit(age)))
             if age > 0 and _kind(version) == _REPLACE:
                 keys = rows.select(*self._key)
                 if marker["lists_keys"]:

@@ -90,11 +90,18 @@ def change_cells(rows: DataFrame, legend: Legend, out_dir: str) -> Monitor:
 
 
 def invalid_alerts(rows: DataFrame, legend: Legend, out_dir: str) -> Monitor:
-    """One alert per distinct row that has pixels of an invalid transition."""
+    """One alert per distinct row that has pixels of an invalid transition.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregation combines them
+    before the shuffle, and a row is new if its first and its latest batch are the same.
+    """
     alerts = (
         rows.where(F.col("pixel_count") > 0)
         .join(legend.ruled_codes.where(F.col("severity") == INVALID), "code")
-        .dropDuplicates(rows.columns)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*rows.columns, *PAIR)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
         .withColumn("acres", pixels_to_acres(F.col("pixel_count")))
         .select(*rows.columns, *legend.axis.pair_labels(), "acres")
     )

@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, settings
 from covershift.session import CHECKPOINT_SETTING, session_builder
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
+from tests.running import large_data_paths
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -43,31 +44,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for the length of one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
-
-
-@pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Make tiny data take the paths of large data: many partitions and no broadcast by size."""
-    monkeypatch.setattr("covershift.operators.skew.MAX_BROADCAST_ROWS", 0)
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "7",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+def as_if_large(spark):
+    with large_data_paths(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

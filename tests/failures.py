@@ -13,11 +13,14 @@ class Stop(Exception):
 
 @contextmanager
 def stop_at_commit(table: str, skip: int = 0, after: bool = False):
-    """Let ``skip`` commits of ``table`` pass, then stop just before or just ``after`` the next."""
+    """Let ``skip`` commits to a path that ends in ``table`` pass, and stop at the next.
+
+    The stop comes just before the commit counts, or just ``after``.
+    """
     rename, commits = SharedPath.rename, count()
 
     def rename_or_stop(source: SharedPath, target: SharedPath) -> None:
-        is_due = f"/{table}/_committed/" in str(target) and next(commits) == skip
+        is_due = f"{table}/_committed/" in str(target) and next(commits) == skip
         if after or not is_due:
             rename(source, target)
         if is_due:

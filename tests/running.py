@@ -1,18 +1,45 @@
-"""Running many jobs at once. On tiny data a job mostly waits, so this saves most of the time."""
+"""Running jobs under other settings, and many at once: on tiny data a job mostly waits."""
 
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from unittest.mock import patch
 
-import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pytest import FixtureRequest
 
 from covershift.cli import jobs
 
 JOBS = jobs()
 
 
-def run_jobs(request: pytest.FixtureRequest, spark: SparkSession, folder: str) -> dict[str, Future]:
-    """The finished result of the job ``name`` of every selected test that uses this fixture."""
+def run_selected(request: FixtureRequest, run: Callable[[str], DataFrame]) -> dict[str, Future]:
+    """The finished rows of ``run(name)`` for every selected test that uses this fixture."""
     users = [test for test in request.session.items if request.fixturename in test.fixturenames]
     names = [test.callspec.params["name"] for test in users]
     with ThreadPoolExecutor(6) as pool:
-        return {n: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[n]) for n in names}
+        return {name: pool.submit(lambda n: run(n).toArrow(), name) for name in names}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]):
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def large_data_paths(spark: SparkSession):
+    """Make tiny data take the paths of large data: many partitions and no broadcast by size."""
+    settings = {
+        "spark.sql.shuffle.partitions": "7",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with configured(spark, settings), patch("covershift.operators.skew.MAX_BROADCAST_ROWS", 0):
+        yield

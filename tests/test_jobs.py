@@ -11,7 +11,7 @@ from covershift.operators import matrix, totals
 from covershift.plans.inputs import Inputs
 from covershift.session import shared_folder
 from tests.builders import write_tables
-from tests.running import JOBS, run_jobs
+from tests.running import JOBS, run_selected
 
 
 def plan_of(frame, capsys) -> str:
@@ -22,7 +22,7 @@ def plan_of(frame, capsys) -> str:
 @pytest.fixture(scope="module")
 def empty_results(request, spark, tmp_path_factory):
     folder = write_tables(tmp_path_factory.mktemp("empty"), transition_rules=[])
-    return run_jobs(request, spark, folder)
+    return run_selected(request, lambda name: JOBS[name](spark, folder))
 
 
 @pytest.mark.parametrize("name", JOBS)

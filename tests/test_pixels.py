@@ -12,6 +12,7 @@ from covershift.plans import findings, imagery
 from covershift.plans.inputs import Inputs
 from tests import builders
 from tests.builders import COUNTY, NEW_FIRST, as_dict, frame, rat_rows, tuples, write_tables
+from tests.running import configured
 
 MARSH, GRASS, ROAD = 2, 3, 4
 
@@ -117,14 +118,14 @@ def test_a_patch_runs_through_any_number_of_chips(spark, tmp_path, many_passes):
     check_patches(spark, write_tables(tmp_path, cover_chips=chips))
 
 
-def test_a_region_winds_through_any_number_of_blocks(spark, tmp_path, many_passes, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+def test_a_region_winds_through_any_number_of_blocks(spark, tmp_path, many_passes):
     random = Random(0)
     places = [place for place in product(range(-20, 20), repeat=2) if random.random() < 0.62]
     random.shuffle(places)
     tiles = [(tile, COUNTY, x, y, None) for tile, (x, y) in enumerate(places)]
     rows = [row for tile in range(len(tiles)) for row in rat_rows({23: 4000, 43: 47}, tile=tile)]
-    check_regions(spark, write_tables(tmp_path, map_tiles=tiles, rat_rows=rows))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        check_regions(spark, write_tables(tmp_path, map_tiles=tiles, rat_rows=rows))
 
 
 def test_speckle_sees_its_neighbours_across_chip_corners(spark, legend):

@@ -1,10 +1,12 @@
 """Every job that has an SQL statement gives the same rows as DuckDB does from it."""
 
+from unittest.mock import patch
+
 import pytest
 
 from covershift.sql import statements
 from tests.comparison import assert_same_rows, run_sql
-from tests.running import JOBS, run_jobs
+from tests.running import JOBS, large_data_paths, run_selected
 
 STATEMENTS = statements()
 # This statement spells out the class columns of the sample data.
@@ -24,12 +26,18 @@ WITH_FALLBACKS = [
 
 @pytest.fixture(scope="module")
 def sample_results(request, spark, small_dir):
-    return run_jobs(request, spark, small_dir)
+    return run_selected(request, lambda name: JOBS[name](spark, small_dir))
 
 
 @pytest.fixture(scope="module")
 def awkward_results(request, spark, awkward_dir):
-    return run_jobs(request, spark, awkward_dir)
+    return run_selected(request, lambda name: JOBS[name](spark, awkward_dir))
+
+
+@pytest.fixture(scope="module")
+def fallback_results(request, spark, awkward_dir):
+    with large_data_paths(spark), patch("covershift.plans.inputs.MAX_LEGEND_BYTES", 0):
+        return run_selected(request, lambda name: JOBS[name](spark, awkward_dir))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -43,6 +51,5 @@ def test_on_awkward_data(awkward_results, awkward_dir, name):
 
 
 @pytest.mark.parametrize("name", WITH_FALLBACKS)
-def test_when_nothing_can_be_broadcast(spark, awkward_dir, as_if_large, monkeypatch, name):
-    monkeypatch.setattr("covershift.plans.inputs.MAX_LEGEND_BYTES", 0)
-    assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(STATEMENTS[name], awkward_dir))
+def test_when_nothing_can_be_broadcast(fallback_results, awkward_dir, name):
+    assert_same_rows(fallback_results[name].result(), run_sql(STATEMENTS[name], awkward_dir))

@@ -1,5 +1,6 @@
 """The monitors under awkward orders of arrival, and after being stopped in mid-batch."""
 
+from contextlib import ExitStack
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -7,13 +8,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from covershift.sources.store import StoredTable
-from covershift.sql import statements
-from covershift.streaming import backfills, monitors
+from covershift.sql import statement
+from covershift.streaming import monitors
 from covershift.streaming.feeds import watch_input_folders, watch_table
 from tests import builders
 from tests.builders import COUNTY, NEW_FIRST, THREE_RASTERS, fix, frame, hours, rat_rows, tuples
 from tests.comparison import assert_same_rows, run_sql
 from tests.failures import stop_at_commit
+from tests.running import JOBS, configured, run_selected
+
+# By table: the job that writes it, and whether the stop comes after the commit or before.
+STOPS = {
+    "change_cells": ("stream_change_cells", False),
+    "invalid_alerts": ("stream_invalid_alerts", True),
+    "daily_deliveries": ("stream_daily_deliveries", True),
+    "received_deliveries": ("stream_county_readiness", True),
+    "county_readiness": ("stream_county_readiness", True),
+    "delivery_sessions": ("stream_delivery_sessions", True),
+    "corrected_rows": ("stream_rat_fixes", True),
+    "errors_and_fixes": ("stream_fix_turnaround", True),
+    "checked_files": ("stream_rat_files", False),
+}
 
 
 class Landing:
@@ -34,27 +49,27 @@ def rows(spark, tmp_path) -> Landing:
     return Landing(spark, tmp_path, "rat_rows")
 
 
-@pytest.mark.parametrize(
-    ("job", "table", "after"),
-    [
-        (backfills.stream_change_cells, "change_cells", False),
-        (backfills.stream_invalid_alerts, "invalid_alerts", True),
-        (backfills.stream_daily_deliveries, "daily_deliveries", True),
-        (backfills.stream_county_readiness, "received_deliveries", True),
-        (backfills.stream_county_readiness, "county_readiness", True),
-        (backfills.stream_delivery_sessions, "delivery_sessions", True),
-        (backfills.stream_rat_fixes, "corrected_rows", True),
-        (backfills.stream_fix_turnaround, "errors_and_fixes", True),
-        (backfills.stream_rat_files, "checked_files", False),
-    ],
-)
-def test_a_stop_in_the_second_batch_loses_and_doubles_nothing(
-    spark, awkward_dir, tmp_path, job, table, after
-):
-    with stop_at_commit(table, skip=1, after=after), pytest.raises(StreamingQueryException):
-        job(spark, awkward_dir, str(tmp_path))
-    resumed = job(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(resumed, run_sql(statements()[job.__name__], awkward_dir))
+@pytest.fixture(scope="module")
+def interrupted(request, spark, awkward_dir, tmp_path_factory):
+    """The result of each job of ``STOPS`` after it was stopped in its second commit and resumed."""
+    root = tmp_path_factory.mktemp("interrupted")
+
+    def stop_and_resume(table: str):
+        job = JOBS[STOPS[table][0]]
+        with pytest.raises(StreamingQueryException, match="failures.Stop"):
+            job(spark, awkward_dir, f"{root}/{table}")
+        return job(spark, awkward_dir, f"{root}/{table}")
+
+    with ExitStack() as stops:
+        for table, (_, after) in STOPS.items():
+            stops.enter_context(stop_at_commit(f"{table}/{table}", skip=1, after=after))
+        return run_selected(request, stop_and_resume)
+
+
+@pytest.mark.parametrize("name", STOPS)
+def test_a_stop_loses_and_doubles_nothing(interrupted, awkward_dir, name):
+    expected = run_sql(statement(STOPS[name][0]), awkward_dir)
+    assert_same_rows(interrupted[name].result(), expected)
 
 
 def test_a_cell_loses_its_flag_when_its_mean_falls_to_zero(spark, rows, tmp_path):
@@ -67,6 +82,15 @@ def test_a_cell_loses_its_flag_when_its_mean_falls_to_zero(spark, rows, tmp_path
     assert tuples(monitor.catch_up(), "acres", "severity") == [(0, None)]
 
 
+def test_a_resent_tile_raises_no_second_alert(spark, rows, tmp_path):
+    monitor = monitors.invalid_alerts(rows.stream, builders.legend(spark), str(tmp_path))
+    delivery = rat_rows({23: 5, 32: 0, 43: 9})
+    rows.drop(delivery * 2)
+    assert tuples(monitor.catch_up(), "code", "made_at") == [(23, hours(0))]
+    rows.drop(delivery + rat_rows({23: 5}, made_at=hours(-9000)))
+    assert tuples(monitor.catch_up(), "code", "made_at") == [(23, hours(-9000)), (23, hours(0))]
+
+
 def test_a_late_row_fuses_two_sessions(rows, tmp_path):
     monitor = monitors.delivery_sessions(rows.stream, str(tmp_path))
     rows.drop([row for at in (0, 12, 18.001) for row in rat_rows({1: 10}, made_at=hours(at))])
@@ -115,10 +139,11 @@ def test_an_earlier_fix_that_comes_late_becomes_the_answer(spark, tmp_path):
         assert tuples(monitor.catch_up(), "fix_id", "wait_seconds") == [answer]
 
 
-def test_days_are_utc_in_any_session_time_zone(spark, rows, tmp_path, configure):
-    configure({"spark.sql.session.timeZone": "Pacific/Honolulu"})
+def test_days_are_utc_in_any_session_time_zone(spark, rows, tmp_path):
     rows.drop(rat_rows({23: 1}, made_at=hours(1)))
-    days = monitors.daily_deliveries(rows.stream, builders.legend(spark), str(tmp_path)).catch_up()
+    with configured(spark, {"spark.sql.session.timeZone": "Pacific/Honolulu"}):
+        monitor = monitors.daily_deliveries(rows.stream, builders.legend(spark), str(tmp_path))
+        days = monitor.catch_up()
     assert tuples(days, "made_on", "suspicious_share") == [(hours(1).date(), 1)]
 
 
