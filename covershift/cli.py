@@ -21,7 +21,7 @@ from covershift.plans import (
 )
 from covershift.plans.folder_review import FolderReview
 from covershift.plans.outputs import TABLES, Outputs
-from covershift.session import session_builder
+from covershift.session import start_session
 from covershift.settings import Settings
 from covershift.streaming import backfills
 
@@ -39,6 +39,7 @@ _JOB_MODULES = (
     stages,
 )
 _PREVIEW_ROWS = 50
+_SETTINGS_HELP = "TOML file that names the folders and lookups"
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -61,7 +62,7 @@ def _preview(title: str, rows: DataFrame) -> int:
 
 
 def _review(spark: SparkSession, options: argparse.Namespace) -> int:
-    run = FolderReview(spark, Settings.from_toml(options.settings))
+    run = FolderReview(spark, options.settings)
     written = run.review(options.counties, options.county_file, options.column)
     for table in ("request_problems", "county_problems"):
         _preview(f"Rows in {run.outputs[table].path}", run.outputs[table].read())
@@ -69,13 +70,13 @@ def _review(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _review_all(spark: SparkSession, options: argparse.Namespace) -> int:
-    run = FolderReview(spark, Settings.from_toml(options.settings))
+    run = FolderReview(spark, options.settings)
     run.review_all(options.batches, options.retry_failed).groupBy("status").count().show()
     return 0
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
-    run = FolderReview(spark, Settings.from_toml(options.settings))
+    run = FolderReview(spark, options.settings)
     print(f"Records in {run.outputs['rat_records'].path}: {run.ingest().count()}")
     _preview("Rejected files", run.outputs["rejected_files"].read())
     return 0
@@ -97,25 +98,32 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _settings(path: str) -> Settings:
+    try:
+        return Settings.from_toml(path)
+    except (OSError, ValueError) as fault:
+        raise argparse.ArgumentTypeError(str(fault)) from None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("covershift", description="Check land-cover change maps.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     some = commands.add_parser("review", help="write the reports and workbooks of some counties")
-    some.add_argument("settings", help="TOML file that names the folders and lookups")
+    some.add_argument("settings", type=_settings, help=_SETTINGS_HELP)
     some.add_argument("--counties", help="county ids, separated by commas")
     some.add_argument("--county-file", help="CSV file that lists counties; needs --column")
     some.add_argument("--column", help="the column of that file that holds the ids")
     some.set_defaults(action=_review)
 
     every = commands.add_parser("review-all", help="review every county, resuming after a stop")
-    every.add_argument("settings", help="TOML file that names the folders and lookups")
+    every.add_argument("settings", type=_settings, help=_SETTINGS_HELP)
     every.add_argument("--batches", type=int, default=8, help="how often to record progress")
     every.add_argument("--retry-failed", action="store_true", help="reopen the failed counties")
     every.set_defaults(action=_review_all)
 
     ingest = commands.add_parser("ingest", help="load all attribute tables into one typed table")
-    ingest.add_argument("settings", help="TOML file that names the folders and lookups")
+    ingest.add_argument("settings", type=_settings, help=_SETTINGS_HELP)
     ingest.set_defaults(action=_ingest)
 
     commands.add_parser("jobs", help="list the jobs that run on a folder of tables")
@@ -149,4 +157,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
             parser.error("review needs --counties, or --county-file together with --column")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("covershift").setLevel(logging.INFO)
-    return options.action(session_builder().getOrCreate(), options)
+    return options.action(start_session(), options)

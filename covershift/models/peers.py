@@ -83,55 +83,73 @@ def _nearest(seekers: pa.Table, residents: pa.Table, k: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(0, chosen.size + 1, k, dtype=np.int32), peers)
 
 
-def nearest_counties(mixes: DataFrame, k: int = 5, cell_size: int = CELL_SIZE) -> DataFrame:
-    """The ``k`` counties whose ``shares`` are nearest to each county's, ranked by distance."""
-    tie = (F.xxhash64("unit_id") / 2.0**64 + 0.5).alias("tie")
-    points = materialize(mixes.select("unit_id", "shares", tie))
+def _fit_cuts(points: DataFrame, cell_size: int) -> Cuts:
+    """Cuts from a sample whose size is bounded by ``_MAX_DEPTH``. They affect only the speed."""
     n_counties = max(points.count(), 1)
     depth = min(_MAX_DEPTH, max(0, math.ceil(math.log2(n_counties / cell_size))))
     sample = points.sample(min(1.0, _SAMPLE_PER_CELL * 2**depth / n_counties), seed=0)
-    cuts = _median_cuts(sample.toArrow(), depth)
-    placed = f"{points.schema.toDDL()}, cell bigint"
+    return _median_cuts(sample.toArrow(), depth)
+
+
+def _search_own_cell(points: DataFrame, cuts: Cuts, k: int) -> DataFrame:
+    """Add each county's ``cell``, its ``peers`` there, itself included, and their ``reach``."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, cell = _cells_within(batch, np.zeros(len(batch)), cuts)
             yield batch.append_column("cell", pa.array(cell))
 
-    def search_at_home(residents: pa.Table) -> pa.Table:
+    def search(residents: pa.Table) -> pa.Table:
         residents = residents.sort_by("unit_id")
         return residents.append_column("peers", _nearest(residents, residents, k + 1))
 
+    placed = f"{points.schema.toDDL()}, cell bigint"
+    reach = F.when(F.size("peers") > k, F.array_max("peers.distance")).otherwise(math.inf)
+    return (
+        points.mapInArrow(settle, placed)
+        .groupBy("cell")
+        .applyInArrow(search, f"{placed}, {_PEERS}")
+        .withColumn("reach", reach)
+    )
+
+
+def _search_cells_in_reach(home: DataFrame, cuts: Cuts, k: int) -> DataFrame:
+    """Each county's ``peers`` in every other cell that comes within its ``reach``."""
+
     def travel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, cell = _cells_within(batch, batch["reach"].to_numpy(), cuts)
             away = cell != batch["cell"].to_numpy()[row]
-            visitors = batch.select(["unit_id", "shares", "tie"]).take(row[away])
+            visitors = batch.drop_columns("cell").take(row[away])
             yield visitors.append_column("cell", pa.array(cell[away]))
 
-    def search_away(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         if not len(visitors) or not len(residents):
             return pa.table({})
         peers = _nearest(visitors, residents.sort_by("unit_id"), k)
-        return pa.table({"unit_id": visitors["unit_id"], "peers": peers})
+        return visitors.select(["unit_id", "reach"]).append_column("peers", peers)
 
-    home = materialize(
-        points.mapInArrow(settle, placed)
+    counties = home.select("unit_id", "shares", "tie", "reach", "cell")
+    return (
+        counties.mapInArrow(travel, counties.schema)
         .groupBy("cell")
-        .applyInArrow(search_at_home, f"{placed}, {_PEERS}")
-    )
-    reach = F.when(F.size("peers") > k, F.array_max("peers.distance")).otherwise(math.inf)
-    visitors = home.withColumn("reach", reach).drop("peers").mapInArrow(travel, placed)
-    away = (
-        visitors.groupBy("cell")
-        .cogroup(home.drop("peers").groupBy("cell"))
-        .applyInArrow(search_away, f"unit_id string, {_PEERS}")
+        .cogroup(counties.groupBy("cell"))
+        .applyInArrow(search, f"unit_id string, reach double, {_PEERS}")
     )
+
+
+def nearest_counties(mixes: DataFrame, k: int = 5, cell_size: int = CELL_SIZE) -> DataFrame:
+    """The ``k`` counties whose ``shares`` are nearest to each county's, ranked by distance."""
+    tie = (F.xxhash64("unit_id") / 2.0**64 + 0.5).alias("tie")
+    points = materialize(mixes.select("unit_id", "shares", tie))
+    cuts = _fit_cuts(points, cell_size)
+    home = materialize(_search_own_cell(points, cuts, k))
+    away = _search_cells_in_reach(home, cuts, k)
     rank = F.row_number().over(Window.partitionBy("unit_id").orderBy("distance", "peer_id"))
     return (
         away.unionByName(home.select(*away.columns))
-        .select("unit_id", F.inline("peers"))
-        .where(F.col("peer_id") != F.col("unit_id"))
+        .select("unit_id", "reach", F.inline("peers"))
+        .where((F.col("peer_id") != F.col("unit_id")) & (F.col("distance") <= F.col("reach")))
         .select("unit_id", rank.alias("rank_no"), "peer_id", "distance")
         .where(F.col("rank_no") <= k)
     )

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column takes longer than building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their stages, whose generated code is then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # One county can hold a third of all rows: split its join partitions even when that costs the
     # following aggregation another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -33,6 +35,15 @@ def session_builder(app_name: str = "covershift") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def start_session() -> SparkSession:
+    """The session of a command. On a single machine it shuffles into a partition per core."""
+    spark = session_builder().getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not context.getConf().contains(partitions):
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
