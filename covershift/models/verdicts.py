@@ -4,11 +4,13 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from covershift.functions.area import sum_or_zero
 from covershift.functions.labels import INVALID
 from covershift.functions.text import clean_verdict
 from covershift.operators.legend import Legend
@@ -24,7 +26,6 @@ FEATURES = [
     "is_invalid",
     "is_new_edition",
 ]
-_SCORE_DIGITS = 4
 
 
 def flag_features(rows: DataFrame, legend: Legend) -> DataFrame:
@@ -106,25 +107,19 @@ def score_flags(features: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def model_quality(scores: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row: ``n_errors`` and ``n_real`` among the labels, the ``roc_auc`` and the Brier score.
+    """One row: ``n_errors`` and ``n_real`` among the labels, ``brier_score`` and ``roc_auc``.
 
-    Scores are grouped to four decimal places, which bounds the rows that have to be sorted.
+    The area under the curve is null unless both verdicts occur.
     """
     weight, label = F.col("weight"), F.col("label")
-    levels = (
-        scores.join(labels, ITEM)
-        .groupBy(F.round("p_error", _SCORE_DIGITS).alias("level"))
-        .agg(
-            F.sum(weight * label).alias("errors"),
-            F.sum(weight * (1 - label)).alias("real"),
-            F.sum(weight * (F.col("p_error") - label) ** 2).alias("squared_error"),
-        )
-    )
-    outscored = F.sum("real").over(Window.orderBy("level")) - F.col("real") / 2
-    errors, real = F.sum("errors"), F.sum("real")
-    return levels.withColumn("wins", F.col("errors") * outscored).agg(
-        errors.cast("bigint").alias("n_errors"),
-        real.cast("bigint").alias("n_real"),
-        F.try_divide(F.sum("wins"), errors * real).alias("roc_auc"),
-        F.try_divide(F.sum("squared_error"), errors + real).alias("brier_score"),
+    scored = materialize(scores.join(labels, ITEM).select("p_error", label, weight))
+    squared_error = F.sum(weight * (F.col("p_error") - label) ** 2)
+    quality = scored.agg(
+        sum_or_zero(weight * label).cast("bigint").alias("n_errors"),
+        sum_or_zero(weight * (1 - label)).cast("bigint").alias("n_real"),
+        F.try_divide(squared_error, F.sum(weight)).alias("brier_score"),
     )
+    counts = quality.first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_error", weightCol="weight")
+    area = evaluator.evaluate(scored) if counts.n_errors and counts.n_real else None
+    return quality.withColumn("roc_auc", F.lit(area).cast("double"))

@@ -124,7 +124,7 @@ def exact_medians(frame: DataFrame, keys: Sequence[str], column: str) -> DataFra
     median as it is, so only a sliver of each group remains to be sorted. ``frame`` is read twice.
     """
     keys, value = list(keys), F.col(column)
-    margin = 2 / _SKETCH_ACCURACY
+    margin = 4 / _SKETCH_ACCURACY
     brackets = frame.groupBy(*keys).agg(
         F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY).alias("_ends"),
         F.count("*").alias("n"),

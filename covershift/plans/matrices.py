@@ -61,7 +61,11 @@ def class_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def matrix_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export every change matrix as a wide CSV sheet, and return what the files hold."""
+    """Export every change matrix as a wide CSV sheet, and return what the files hold.
+
+    Every line starts with its county and sheet name, and a county's sheets lie together in one
+    file. ``files_of(unit_id)`` on the stored table names it, and ``read(unit_id)`` loads it.
+    """
     inputs = Inputs(spark, data_dir)
     axis = inputs.legend.axis
     wide = sheets.matrix_wide(matrix.matrix_grids(inputs.county_tables(), inputs.legend), axis)

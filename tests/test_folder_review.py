@@ -254,10 +254,11 @@ def test_ingesting_the_folders(spark, tmp_path, capsys):
 
 
 @pytest.mark.parametrize("arguments", [[], ["--county-file", "list.csv"], ["--column", "county"]])
-def test_counties_must_be_named(arguments):
+def test_counties_must_be_named(tmp_path, capsys, arguments):
     with pytest.raises(SystemExit) as refusal:
-        cli.main(["review", "settings.toml", *arguments])
+        cli.main(["review", str(deliver(tmp_path)), *arguments])
     assert refusal.value.code == 2
+    assert "review needs --counties" in capsys.readouterr().err
 
 
 def test_unusable_settings_are_named(spark, tmp_path):

@@ -72,6 +72,17 @@ def test_a_stop_loses_and_doubles_nothing(interrupted, awkward_dir, name):
     assert_same_rows(interrupted[name].result(), expected)
 
 
+def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path):
+    rows = spark.read.parquet(f"{awkward_dir}/rat_rows.parquet")
+    rows.repartition(8).write.parquet(f"{tmp_path}/in/rat_rows.parquet")
+    expected = run_sql(statement("stream_delivery_sessions"), awkward_dir)
+    for _ in range(2):
+        sessions = JOBS["stream_delivery_sessions"](spark, f"{tmp_path}/in", f"{tmp_path}/out")
+        assert_same_rows(sessions, expected)
+    assert [entry.name for entry in (tmp_path / "out").iterdir()] == ["delivery_sessions"]
+    assert StoredTable(spark, f"{tmp_path}/out/delivery_sessions").last_batch() == 2
+
+
 def test_a_cell_loses_its_flag_when_its_mean_falls_to_zero(spark, rows, tmp_path):
     legend = builders.legend(spark, dict.fromkeys(range(6), "Marsh to Grass"))
     monitor = monitors.change_cells(rows.stream, legend, str(tmp_path))
