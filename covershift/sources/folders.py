@@ -46,20 +46,34 @@ class _Tree:
     def __init__(self, uris: Mapping[str, str]):
         self._roots = {edition: _connect(uri) for edition, uri in uris.items()}
 
+    def expand(self, folders: pa.RecordBatch, recursive: bool) -> pa.RecordBatch:
+        """Each folder's entries, or with ``recursive`` all files under it. A file gives itself."""
+        parents = folders["file_path"].to_pylist()
+        found = [path for parent in parents for path in self._entries(parent, recursive)]
+        return pa.record_batch({"file_path": pa.array(found, pa.string())})
+
+    def with_content(
+        self, files: pa.RecordBatch, column: str = "file_path"
+    ) -> Iterator[pa.RecordBatch]:
+        """``files`` with the ``content`` at the paths in ``column``, a few at a time."""
+        for start in range(0, len(files), _FILES_PER_BATCH):
+            part = files.slice(start, _FILES_PER_BATCH)
+            content = [self._read(path) for path in part[column].to_pylist()]
+            yield part.append_column("content", pa.array(content, pa.binary()))
+
     def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
         edition, slash, rest = path.partition("/")
         system, root = self._roots[edition]
         return system, root + slash + rest
 
-    def expand(self, path: str, recursive: bool) -> list[str]:
-        """A folder's entries, or with ``recursive`` all files under it; a file gives itself."""
+    def _entries(self, path: str, recursive: bool) -> list[str]:
         system, real = self._locate(path)
         if system.get_file_info(real).is_file:
             return [path]
         found = system.get_file_info(fs.FileSelector(real, True, recursive))
         return [path + info.path[len(real) :] for info in found if info.is_file or not recursive]
 
-    def read(self, path: str | None) -> bytes | None:
+    def _read(self, path: str | None) -> bytes | None:
         """A file's bytes, or None if there is no such file that may be read."""
         if path is None or path.partition("/")[0] not in self._roots:
             return None
@@ -88,47 +102,37 @@ class InputFolders:
         names = [entry.base_name for entry in system.get_file_info(fs.FileSelector(base))]
         return cls(spark, {name: f"{root}/{name}" for name in names})
 
-    def paths(self) -> DataFrame:
-        """The ``file_path`` of every file. The counties' folders are walked in parallel."""
-        editions = F.explode(F.lit(list(self._uris)).cast("array<string>")).alias("file_path")
-        counties = self._expand(self._spark.range(1, numPartitions=1).select(editions), False)
-        return self._expand(_spread(counties), recursive=True)
-
     def read(self) -> DataFrame:
-        """``file_path`` and ``content`` of every file."""
-        return self._with_content(self.paths())
-
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add the ``content`` at each ``file_path``, null if it is absent. Nothing is listed."""
-        return self._with_content(_spread(wanted))
-
-    def _expand(self, folders: DataFrame, recursive: bool) -> DataFrame:
+        """``file_path`` and ``content`` of every file. The counties are walked in parallel."""
         uris = self._uris
 
-        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def list_counties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tree = _Tree(uris)
+            return (tree.expand(batch, recursive=False) for batch in batches)
+
+        def read_counties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tree = _Tree(uris)
             for batch in batches:
-                parents = batch["file_path"].to_pylist()
-                found = [path for parent in parents for path in tree.expand(parent, recursive)]
-                yield pa.record_batch({"file_path": pa.array(found, pa.string())})
+                yield from tree.with_content(tree.expand(batch, recursive=True))
 
-        return folders.mapInArrow(expand, "file_path string")
+        editions = F.explode(F.lit(list(uris)).cast("array<string>")).alias("file_path")
+        top = self._spark.range(1, numPartitions=1).select(editions)
+        counties = _spread(top.mapInArrow(list_counties, "file_path string"))
+        return counties.mapInArrow(read_counties, "file_path string, content binary")
 
-    def _with_content(self, paths: DataFrame) -> DataFrame:
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """Add the ``content`` at each ``file_path``, null if it is absent. Nothing is listed."""
         uris = self._uris
 
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tree = _Tree(uris)
             for batch in batches:
-                for start in range(0, len(batch), _FILES_PER_BATCH):
-                    part = batch.slice(start, _FILES_PER_BATCH)
-                    content = [tree.read(path) for path in part["inside"].to_pylist()]
-                    part = part.drop_columns("inside")
-                    yield part.append_column("content", pa.array(content, pa.binary()))
+                yield from tree.with_content(batch, "safe_path")
 
         path = F.col("file_path")
-        schema = paths.withColumn("content", F.lit(None).cast("binary")).schema
-        return paths.withColumn("inside", F.when(is_safe_path(path), path)).mapInArrow(read, schema)
+        checked = _spread(wanted).withColumn("safe_path", F.when(is_safe_path(path), path))
+        schema = checked.withColumn("content", F.lit(None).cast("binary")).schema
+        return checked.mapInArrow(read_wanted, schema).drop("safe_path")
 
 
 class ArchivedFiles:
