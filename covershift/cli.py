@@ -21,7 +21,7 @@ from covershift.plans import (
 )
 from covershift.plans.folder_review import FolderReview
 from covershift.plans.outputs import TABLES, Outputs
-from covershift.session import start_session
+from covershift.session import partition_per_core, session_builder
 from covershift.settings import Settings
 from covershift.streaming import backfills
 
@@ -157,4 +157,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
             parser.error("review needs --counties, or --county-file together with --column")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("covershift").setLevel(logging.INFO)
-    return options.action(start_session(), options)
+    spark = session_builder().getOrCreate()
+    with partition_per_core(spark):
+        return options.action(spark, options)

@@ -35,13 +35,18 @@ def session_builder(app_name: str = "covershift") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
-def start_session() -> SparkSession:
-    """The session of a command. On a single machine it shuffles into a partition per core."""
-    spark = session_builder().getOrCreate()
-    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
-    if context.master.startswith("local") and not context.getConf().contains(partitions):
-        spark.conf.set(partitions, context.defaultParallelism)
-    return spark
+@contextmanager
+def partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """For a while, spare an untuned session on a single machine the default of 200 partitions."""
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    is_untuned = context.master.startswith("local") and spark.conf.get(setting, None) is None
+    if is_untuned:
+        spark.conf.set(setting, context.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_untuned:
+            spark.conf.unset(setting)
 
 
 def shared_folder(spark: SparkSession) -> str:

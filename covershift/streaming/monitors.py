@@ -18,7 +18,7 @@ from covershift.operators.legend import Legend
 from covershift.operators.report import file_checks
 from covershift.operators.skew import balanced_join
 from covershift.schemas import DELIVERY, PAIR, RASTER
-from covershift.session import cached, materialize
+from covershift.session import cached, materialize, partition_per_core
 from covershift.sources import dbase
 from covershift.sources.store import Layout, StoredTable
 
@@ -34,7 +34,8 @@ class Monitor:
 
     def catch_up(self) -> DataFrame:
         """Start or resume the stream, stop once it has worked off its input, and read the table."""
-        query = self.writer.trigger(availableNow=True).start()
+        with partition_per_core(self.table.spark):
+            query = self.writer.trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:
