@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from covershift.sources.filesystem import SharedPath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {
@@ -68,6 +70,13 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/covershift-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared folder, which is removed when the block ends."""
+    with SharedPath(spark, shared_folder(spark)).temporary_child("covershift-") as folder:
+        yield str(folder)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job stores its tables: ``out_dir``, or a new folder if the caller named none."""
     return out_dir.rstrip("/") if out_dir else new_folder(spark)

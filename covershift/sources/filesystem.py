@@ -1,5 +1,9 @@
 """Single paths on whichever file system the cluster uses, through Spark's Hadoop client."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -41,6 +45,16 @@ class SharedPath:
         """Create this folder and its parents, if need be."""
         self._fs.mkdirs(self._path)
 
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator["SharedPath"]:
+        """A folder that is made in this one under a new name, and removed when the block ends."""
+        child = self / f"{prefix}{uuid.uuid4().hex}"
+        child.make_folder()
+        try:
+            yield child
+        finally:
+            self._fs.delete(child._path, True)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)
