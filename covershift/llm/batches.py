@@ -1,6 +1,6 @@
 """Array helpers for the Arrow batches that tasks work on."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -65,6 +65,28 @@ def sliced(
             yield batch.slice(start, length)
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Recut non-empty batches that are sorted by ``keys`` so that no group lies in two."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        last_start = np.flatnonzero(changes(*(batch[key].to_numpy() for key in keys)))[-1]
+        if last_start or held and any(held[-1][key][-1] != batch[key][0] for key in keys):
+            yield pa.concat_batches([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(last_start))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal runs that one or more half-open spans cover."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    apart = starts[1:] > ends[:-1]
+    return starts[np.append(True, apart)], ends[np.append(apart, True)]
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries laid end to end, and their offsets."""
     texts = texts.cast(pa.large_binary())

@@ -1,19 +1,22 @@
 """DataFrame steps that the corpus operators share. All use built-in functions only."""
 
 import itertools
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import operator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covershift.session import materialize, temporary_folder
+from covershift.operators.skew import salted_join, with_running
+from covershift.session import temporary_folder
 
 Stage = Callable[[DataFrame], DataFrame]
 
 KEY = ["doc_key", "text_key"]
 MAX_BROADCAST_BYTES = 32 * 2**20
-SALTS = 4096
+MAX_HOT_KEYS = 10_000
+MIN_SLICE_ROWS = 256
 
 _LAST_ID = 2**63 - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -72,49 +75,70 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
         yield lambda frame: write_table(frame, f"{folder}/{next(numbers)}")
 
 
-def with_totals_before(
-    frame: DataFrame, totals: Mapping[str, Column], order: Sequence[str], group: Sequence[str] = ()
-) -> DataFrame:
-    """Add, under each name of ``totals``, the sum over all earlier rows of the same ``group``.
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The session's number of partitions. Naming it keeps Spark from merging costly small ones."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    The rows are range-sorted into blocks, so a group of any size is spread over many tasks. The
-    ``group`` columns must not be null.
-    """
 
-    def sum_before(value: Column, among: Sequence[str], by: Sequence[str]) -> Column:
-        earlier = Window.partitionBy(*among).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
-
-    block = [*group, "_block"]
-    ranged = frame.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id())
-    ranged = materialize(ranged)
-    carry = F.struct(*[sum_before(F.col(name), group, ["_block"]).alias(name) for name in totals])
-    # Only the first group of a block can have begun earlier: at most one row per partition.
-    carried = (
-        ranged.groupBy(*block)
-        .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-        .select(*block, carry.alias("_carry"), sum_before(F.lit(1), group, ["_block"]).alias("_n"))
-        .where(F.col("_n") > 0)
+def with_total_before(
+    frame: DataFrame, name: str, value: Column, order: Sequence[str], group: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of ``value`` over all earlier rows of the same ``group``, by a range sort."""
+    summed = with_running(
+        frame, name, value, keys=group, order=order, aggregate=F.sum, combine=operator.add
     )
-    sums = {
-        name: sum_before(value, block, order) + F.coalesce(F.col("_carry")[name], F.lit(0))
-        for name, value in totals.items()
-    }
-    joined = ranged.join(F.broadcast(carried), block, "left")
-    return joined.withColumns(sums).drop("_block", "_carry", "_n")
+    return summed.withColumn(name, F.col(name) - value)
 
 
 def attach(
     rows: DataFrame, facts: DataFrame, key: str, spread: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join materialized ``facts`` to ``rows`` of which very many may share one ``key``.
+    """Join materialized ``facts``, of rows of any width, to ``rows`` that may crowd on one ``key``.
 
-    Facts that measure at most ``MAX_BROADCAST_BYTES`` are broadcast. Otherwise the rows are salted
-    by the columns ``spread``, and a key's facts go to just those salts that its rows have.
+    Facts that measure at most ``MAX_BROADCAST_BYTES`` are broadcast. Otherwise the join is salted
+    by the columns ``spread``.
     """
     size = facts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(facts), key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(facts, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted_join(rows, facts, [key], spread, how)
+
+
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that fill several slices of the staged ``rows``, for ``fetch``.
+
+    Slices are sized so that there cannot be more than ``MAX_HOT_KEYS`` such values.
+    """
+    slice_rows = max(rows.count() // MAX_HOT_KEYS, MIN_SLICE_ROWS)
+    slices = rows.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+    return F.broadcast(slices.where(F.col("_slices") > 1))
+
+
+def fetch(rows: DataFrame, payloads: DataFrame, hot: DataFrame, spread: Sequence[str]) -> DataFrame:
+    """Join wide ``payloads`` to ``rows``. Only the ``hot`` keys are salted and copied."""
+    key = hot.columns[0]
+    n_slices = F.coalesce("_slices", F.lit(1))
+    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread), n_slices))
+    every_salt = F.explode(F.sequence(F.lit(0), n_slices - 1))
+    copies = payloads.join(hot, key, "left").withColumn("_salt", every_salt)
+    return salted.join(copies, [key, "_salt"]).drop("_salt", "_slices")
+
+
+def with_group_facts(
+    rows: DataFrame, key: str, spread: Sequence[str], facts: Sequence[Column], keep: Column
+) -> DataFrame:
+    """The rows of the groups whose aggregates ``facts`` satisfy ``keep``, with these facts.
+
+    Unlike a window, this splits a group 64 ways. The aggregate notes in a bit mask which salts a
+    group uses, and its facts are sent to just those. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(64)).cast("int"))
+    used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_salt")))
+    copies = (
+        salted.groupBy(key)
+        .agg(*facts, used.alias("_used"))
+        .where(keep)
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get("_used", "_salt") == 1)
+    )
+    return salted.join(copies, [key, "_salt"]).drop("_salt", "_used")

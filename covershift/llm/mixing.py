@@ -19,7 +19,7 @@ from covershift.llm.frames import (
     key_columns,
     keyed_rows,
     whole_text,
-    with_totals_before,
+    with_total_before,
 )
 from covershift.session import materialize
 
@@ -66,7 +66,7 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
             F.coalesce(F.try_element_at(by_name, F.col("queue.source")), F.lit(0.0))
         )
         return sources.withColumn("weight", weight)
-    ranked = with_totals_before(sources, {"rank": F.lit(1)}, ["queue"])
+    ranked = with_total_before(sources, "rank", F.lit(1), ["queue"])
     cycle = F.lit([float(weight) for weight in weights])
     weight = F.get(cycle, (F.col("rank") % len(weights)).cast("int"))
     return ranked.withColumn("weight", weight).drop("rank")
@@ -81,7 +81,8 @@ def _end_time(sources: DataFrame, supply: Column, budget: float) -> float:
     weight = F.col("weight")
     sending = sources.where(weight > 0).withColumn("dry_at", supply / weight)
     all_weight = sending.agg(F.sum(weight)).first()[0] or 0.0
-    spent = with_totals_before(sending, {"words": supply, "weights": weight}, ["dry_at", "queue"])
+    spent = with_total_before(sending, "words", supply, ["dry_at", "queue"])
+    spent = with_total_before(spent, "weights", weight, ["dry_at", "queue"])
     time = (budget - F.col("words")) / F.greatest(all_weight - F.col("weights"), weight)
     return spent.agg(F.max(time)).first()[0] or 0.0
 
@@ -126,14 +127,12 @@ def mix_sources(
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", *KEY))
     )
-    queues = with_totals_before(
-        shuffled, {"sent": size}, ["epoch", "draw", *KEY, "row_no"], group=["queue"]
-    )
+    queues = with_total_before(shuffled, "sent", size, ["epoch", "draw", *KEY, "row_no"], ["queue"])
     timed = (
         attach(queues, sources, "queue", ["row_no"])
         .where(F.col("sent") < F.col("target"))
         .withColumn("finish", (F.col("sent") + size) / F.col("weight"))
         .select("doc_id", *KEY, "row_no", "queue", "size", "epoch", "finish")
     )
-    merged = with_totals_before(timed, {"position": size}, ["finish", "queue"])
+    merged = with_total_before(timed, "position", size, ["finish", "queue"])
     return Mix(docs, sizes, sources, merged.where(F.col("position") + size <= budget))

@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covershift.llm import decontamination, mixing, quality, token_counts, token_store
+from covershift.llm import (
+    decontamination,
+    mixing,
+    near_duplicates,
+    neighbours,
+    page_templates,
+    passages,
+    quality,
+    repeated_spans,
+    token_counts,
+    token_store,
+)
 from covershift.llm.pretokens import tokenizer_file
 from covershift.session import output_folder
 
@@ -13,6 +24,9 @@ TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 QUALITY_CUTOFF = 0.3
 FOLDS = 5
+REPEAT_BYTES = 200
+QUERY_EVERY = 50
+N_NEIGHBOURS = 5
 MIX = {"weights": (5, 2, 1), "budget_share": 1.5, "max_epochs": 2}
 
 
@@ -28,6 +42,12 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in code points."""
+    texts = page_templates.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def store_and_verify_tokens(docs: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Write a token store, read every document back through its index, and give its checksum."""
     spark = docs.sparkSession
@@ -63,6 +83,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_CUTOFF).cast("int"))
 
 
+def exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses, and a digest of what it keeps, once repeated strings are cut."""
+    cut = repeated_spans.remove_repeated_spans(read_table(spark, data_dir), REPEAT_BYTES)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def fuzzy_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has."""
+    return passages.remove_passages(read_table(spark, data_dir))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds a benchmark item, as it is or with other values."""
     benchmark = read_table(spark, data_dir, "benchmark")
@@ -72,3 +109,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document go into a mix of one and a half times the corpus."""
     return mixing.mix_sources(read_table(spark, data_dir), **MIX).account()
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and whether it is the one to keep."""
+    classes = near_duplicates.near_duplicate_classes(read_table(spark, data_dir))
+    return classes.select("doc_id", "class_id", "class_size", F.col("is_first").alias("keep"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to every fiftieth one, by cosine."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.nearest_neighbours(vectors, queries, N_NEIGHBOURS)

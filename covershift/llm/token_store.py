@@ -31,18 +31,21 @@ from covershift.llm.batches import binaries, changes, lists, offsets_of, portion
 from covershift.llm.frames import (
     KEY,
     key_columns,
+    shuffle_partitions,
     staging,
     whole_text,
-    with_totals_before,
+    with_total_before,
     write_table,
 )
 from covershift.llm.pretokens import PieceEncoder
+from covershift.operators.skew import broadcast_if_small
 from covershift.sources.filesystem import SharedPath
 
 SLOT = np.dtype(
     [(name, "<i8") for name in ("fingerprint", "shard", "attempt", "offset", "n_tokens", "start")]
 )
 READ_TOKENS = 2**20
+STRIPE_TOKENS = 2**16
 
 _PLACE = list(SLOT.names[1:])
 _SHARDS_PER_TASK = 10**6
@@ -159,10 +162,7 @@ class TokenStore:
             .groupBy("part")
             .applyInArrow(locate, schema(["doc_id", "copy", *_PLACE]))
             # A place is far smaller than the ids read from it, so Spark must not merge partitions.
-            .repartition(
-                int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                F.floor(F.col("start") / (READ_TOKENS // 16)),
-            )
+            .repartition(shuffle_partitions(keys), F.floor(F.col("start") / STRIPE_TOKENS))
             .sortWithinPartitions("start")
             .mapInArrow(read, f"{schema(shown)}, ids {'binary' if packed else 'array<int>'}")
         )
@@ -215,8 +215,9 @@ def _write_shards(
 def _catalog(places: DataFrame) -> DataFrame:
     """Give each written document its ``start`` in the whole store and its ``copy``."""
     shards = places.groupBy("shard").agg(F.count("*").alias("rows"), F.sum("n_tokens").alias("ids"))
-    totals = {"rows_before": F.col("rows"), "ids_before": F.col("ids")}
-    numbered = places.join(with_totals_before(shards, totals, ["shard"]), "shard").withColumns(
+    for total in ("rows", "ids"):
+        shards = with_total_before(shards, f"{total}_before", F.col(total), ["shard"])
+    numbered = places.join(broadcast_if_small(shards), "shard").withColumns(
         {"row": F.col("rows_before") + F.col("row"), "start": F.col("ids_before") + F.col("offset")}
     )
     repeated = (
