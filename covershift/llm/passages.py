@@ -4,11 +4,16 @@ Seeds are word k-mers, thinned to the minimizers of a sliding window. Every occu
 joined to its first occurrence in the corpus, so a passage in n documents gives n matches, not all
 pairs. The matches of two documents are chained in collinear order, with a cost for gaps, and only
 the words around a long enough chain are fetched and aligned.
+
+In a large corpus the seeds of a passage may each have come first in a different document, and then
+form no chain. So the search runs once more, with seeds as long as a passage at every word, over
+just the stretches that have no seed of their own and are not yet accounted for. After that, no run
+of ``min_words`` words is left in two documents.
 """
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +23,11 @@ from pyspark.sql import functions as F
 from covershift.llm.batches import (
     binaries,
     changes,
+    flat_bytes,
     lists,
     merge_spans,
     minimizers,
+    mix,
     runs,
     sliced,
     split_words,
@@ -30,6 +37,7 @@ from covershift.llm.batches import (
 from covershift.llm.chaining import Alignment, Anchor, align, chains
 from covershift.llm.frames import (
     KEY,
+    Stage,
     fetch,
     hot_keys,
     key_columns,
@@ -95,7 +103,7 @@ def _seeded(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _matches(seeded: DataFrame) -> DataFrame:
-    """Each seed at ``x`` of a ``node`` that the earlier ``source`` is the first to have, at ``y``."""
+    """Each seed at ``x`` of a ``node`` that several documents have, first of all ``source`` at ``y``."""
     seeds = seeded.select("doc_key", "node", F.inline(F.arrays_zip("seeds", "places")))
     facts = [
         F.min(F.struct("doc_key", "node", "places")).alias("first"),
@@ -104,9 +112,54 @@ def _matches(seeded: DataFrame) -> DataFrame:
     first_key = F.col("first.doc_key")
     return (
         with_group_facts(seeds, "seeds", ["node"], facts, F.col("last_key") > first_key)
-        .where(F.col("doc_key") > first_key)
-        .select("node", "first.node", "places", "first.places")
-        .toDF("node", "source", "x", "y")
+        .select("node", "first.node", "places", "first.places", F.col("doc_key") > first_key)
+        .toDF("node", "source", "x", "y", "is_later")
+    )
+
+
+def _open_windows(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
+    """As ``seeds``, the windows of ``min_words`` that hold no ``own`` seed and lie in no passage."""
+    data, offsets = flat_bytes(batch["words"])
+    codes, offsets, width = data.view(_CODE), offsets // _CODE.itemsize, search.min_words
+    # Only a seed that lies this far inside a window is chosen wherever the window occurs.
+    margin, own = search.seed_window - 1, batch["own"].flatten().to_numpy()
+    starts, ends = (side.to_numpy() for side in batch["spans"].flatten().flatten())
+    ruled_out = [
+        (batch["own"].value_parent_indices(), own + search.seed_words + margin - width, own - margin),
+        (batch["spans"].value_parent_indices(), starts, ends - width),
+        (np.arange(len(batch)), np.diff(offsets) - width + 1, np.diff(offsets)),
+    ]
+    depth = np.zeros(len(codes) + 1, np.int64)
+    for rows, first, last in ruled_out:
+        low, high = offsets[:-1][rows], offsets[1:][rows]
+        np.add.at(depth, np.clip(low + first, low, high), 1)
+        np.add.at(depth, np.clip(low + np.maximum(last + 1, first), low, high), -1)
+    chosen = np.flatnonzero(np.cumsum(depth[:-1]) == 0)
+    bounds = np.searchsorted(chosen, offsets)
+    places = (chosen - np.repeat(offsets[:-1], np.diff(bounds))).astype(np.int32)
+    seeds = window_hashes(mix(codes.astype(np.uint64)), width)[chosen].view(np.int64)
+    columns = [batch["doc_key"], batch["node"], lists(seeds, bounds), lists(places, bounds)]
+    return pa.record_batch(columns, ["doc_key", "node", "seeds", "places"])
+
+
+def _reseeded(
+    seeded: DataFrame, matches: DataFrame, passages: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """A seed for every window of ``min_words`` that could be shared and is in none of ``passages``."""
+
+    def reseed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_open_windows(batch, search) for batch in sliced(batches, "words"))
+
+    known = (
+        matches.select("node", "x")
+        .unionByName(passages.select("node", F.struct("start", "end").alias("span")), True)
+        .groupBy("node")
+        .agg(F.collect_list("x").alias("shared"), F.collect_list("span").alias("spans"))
+    )
+    return (
+        seeded.join(known, "node")
+        .select("doc_key", "node", "words", "spans", F.array_except("places", "shared").alias("own"))
+        .mapInArrow(reseed, "doc_key bigint, node bigint, seeds array<bigint>, places array<int>")
     )
 
 
@@ -135,7 +188,9 @@ def _chained(matches: DataFrame, search: PassageSearch) -> DataFrame:
                 yield pa.record_batch([*map(pa.array, zip(*found))], ["node", "source", "anchors"])
 
     return (
-        matches.repartition("node")
+        matches.where("is_later")
+        .drop("is_later")
+        .repartition("node")
         .sortWithinPartitions("node", "source", F.col("y") - F.col("x"), "x")
         .mapInArrow(chain, "node bigint, source bigint, anchors array<bigint>")
     )
@@ -167,7 +222,7 @@ def _aligned(chained: DataFrame, seeded: DataFrame, search: PassageSearch) -> Da
                 indices, *spans = np.array(found, np.int64).T
                 yield pa.record_batch([*batch.select(ids).take(indices).columns, *spans], names)
 
-    ids = [*KEY, "doc_id", "source_id"]
+    ids = ["node", *KEY, "doc_id", "source_id"]
     names = [*ids, *Alignment._fields]
     own = seeded.select("node", *KEY, "doc_id", "words")
     sources = seeded.select("node", "doc_id", "words").toDF("source", "source_id", "source_words")
@@ -180,6 +235,12 @@ def _aligned(chained: DataFrame, seeded: DataFrame, search: PassageSearch) -> Da
     )
 
 
+def _passages(
+    matches: DataFrame, seeded: DataFrame, search: PassageSearch, stage: Stage
+) -> DataFrame:
+    return stage(_aligned(stage(_chained(matches, search)), seeded, search))
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
@@ -194,8 +255,12 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     """
     with staging(docs.sparkSession) as stage:
         seeded = stage(_seeded(_texts(docs), search))
-        chained = stage(_chained(_matches(seeded), search))
-        return materialize(stage(_aligned(chained, seeded, search)))
+        matches = stage(_matches(seeded))
+        found = _passages(matches, seeded, search, stage)
+        windows = stage(_reseeded(seeded, matches, found, search))
+        exact = replace(search, seed_words=search.min_words, seed_window=1)
+        rest = _passages(_matches(windows), seeded, exact, stage)
+        return materialize(found.union(rest).drop("node"))
 
 
 def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
