@@ -34,10 +34,12 @@ def key_columns(*also: str) -> list[Column]:
     ``doc_id``, ``text`` and the columns ``also`` share one.
     """
     doc_id = F.col("doc_id").cast("bigint")
-    nulls = [F.isnull(name) for name in ("doc_id", "text", *also)]
+    nulls = [F.isnull(name) for name in ("text", *also)]
+    digest = F.shiftrightunsigned(F.xxhash64(*nulls, "text", *also), 1)
     return [
         F.coalesce(doc_id, F.lit(_LAST_ID)).alias("doc_key"),
-        F.xxhash64(*nulls, "text", *also).alias("text_key"),
+        # The sign puts a null id after the largest one.
+        digest.bitwiseXOR(-doc_id.isNotNull().cast("bigint")).alias("text_key"),
     ]
 
 
