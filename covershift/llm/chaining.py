@@ -76,7 +76,7 @@ def chain_scores(
 
 
 def chains(anchors: Sequence[Anchor], gap_cost: float, overlap: int) -> Iterator[list[Anchor]]:
-    """All anchors, each in one chain, best chain first. Anchors are trimmed so as not to overlap."""
+    """All anchors, each in one chain, best chain first. Overlaps are trimmed away."""
     scores, previous = chain_scores(anchors, gap_cost, overlap)
     unused = set(range(len(anchors)))
     for index in sorted(unused, key=lambda index: -scores[index]):
@@ -106,7 +106,8 @@ def _wavefronts(words: list[int], other: list[int]) -> Iterator[dict[int, int]]:
         yield front
         following = {}
         for diagonal, reach in front.items():
-            for to, far in ((diagonal, reach + 1), (diagonal - 1, reach + 1), (diagonal + 1, reach)):
+            moves = (diagonal, reach + 1), (diagonal - 1, reach + 1), (diagonal + 1, reach)
+            for to, far in moves:
                 if following.get(to, -1) < far <= len(words) and far + to <= len(other):
                     following[to] = far
         front = following

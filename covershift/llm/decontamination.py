@@ -34,10 +34,8 @@ UNITS = """
 """.split()
 
 # A token is a number, a word, a unit sign, or one character of a script without spaces.
-_UNSPACED = r"぀-ヿ一-鿿"
-_TOKEN = (
-    rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[0-9]+(?:[.,][0-9]+){{0,6}}|[$€£¥%°{_UNSPACED}]"
-)
+_UNSPACED = r"\u3040-\u30ff\u4e00-\u9fff"
+_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[0-9]+(?:[.,][0-9]+){{0,6}}|[$€£¥%°{_UNSPACED}]"
 
 
 def with_templates(texts: DataFrame) -> DataFrame:

@@ -135,7 +135,10 @@ def nearest_neighbours(
     columns are ignored, and an empty table gives an empty result.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    counts = {"shard": vectors.count() // shard_rows + 1, "block": queries.count() // block_rows + 1}
+    counts = {
+        "shard": vectors.count() // shard_rows + 1,
+        "block": queries.count() // block_rows + 1,
+    }
 
     def dealt(frame: DataFrame, own: str, other: str):
         tiles = frame.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])).cast("int"))

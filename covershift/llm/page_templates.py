@@ -140,7 +140,8 @@ def _valid_classes(tokenized: DataFrame, classes: DataFrame) -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pages = zip(batch["host"].to_pylist(), batch["tokens"], _once_per_host(batch, "classes"))
+            own_classes = _once_per_host(batch, "classes")
+            pages = zip(batch["host"].to_pylist(), batch["tokens"], own_classes)
             seen = {
                 (host, *order)
                 for host, tokens, groups in pages
@@ -181,7 +182,7 @@ def _templates(tokenized: DataFrame, valid: DataFrame, stage: Stage) -> DataFram
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
-    """Each ``host``'s template: its ``fixed`` tokens, and the mean prose and links of its ``slots``.
+    """Each ``host``'s template: ``fixed`` tokens, and ``slots`` with their mean prose and links.
 
     A class must occur on ``min_pages`` different pages and on ``min_share`` of the host's.
     """
@@ -192,7 +193,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
 
 
 def _article(page: Page, prose: dict[Element, float]) -> list[Element]:
-    """The container with most prose, widened to its article and to its siblings of the same role."""
+    """The container with most prose, widened to its article and to siblings of the same role."""
     scores = Counter(prose)
     for slot, amount in prose.items():
         if slot.parent:

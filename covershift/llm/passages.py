@@ -103,7 +103,7 @@ def _seeded(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _matches(seeded: DataFrame) -> DataFrame:
-    """Each seed at ``x`` of a ``node`` that several documents have, first of all ``source`` at ``y``."""
+    """Each shared seed at ``x`` of a ``node``, and the ``source`` that has it first, at ``y``."""
     seeds = seeded.select("doc_key", "node", F.inline(F.arrays_zip("seeds", "places")))
     facts = [
         F.min(F.struct("doc_key", "node", "places")).alias("first"),
@@ -118,14 +118,15 @@ def _matches(seeded: DataFrame) -> DataFrame:
 
 
 def _open_windows(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
-    """As ``seeds``, the windows of ``min_words`` that hold no ``own`` seed and lie in no passage."""
+    """As ``seeds``, the windows of ``min_words`` without an ``own`` seed and in no passage."""
     data, offsets = flat_bytes(batch["words"])
     codes, offsets, width = data.view(_CODE), offsets // _CODE.itemsize, search.min_words
     # Only a seed that lies this far inside a window is chosen wherever the window occurs.
     margin, own = search.seed_window - 1, batch["own"].flatten().to_numpy()
     starts, ends = (side.to_numpy() for side in batch["spans"].flatten().flatten())
+    earliest = own + search.seed_words + margin - width
     ruled_out = [
-        (batch["own"].value_parent_indices(), own + search.seed_words + margin - width, own - margin),
+        (batch["own"].value_parent_indices(), earliest, own - margin),
         (batch["spans"].value_parent_indices(), starts, ends - width),
         (np.arange(len(batch)), np.diff(offsets) - width + 1, np.diff(offsets)),
     ]
@@ -145,7 +146,7 @@ def _open_windows(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatc
 def _reseeded(
     seeded: DataFrame, matches: DataFrame, passages: DataFrame, search: PassageSearch
 ) -> DataFrame:
-    """A seed for every window of ``min_words`` that could be shared and is in none of ``passages``."""
+    """A seed for every window of ``min_words`` that may be shared and is in no passage yet."""
 
     def reseed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_open_windows(batch, search) for batch in sliced(batches, "words"))
@@ -158,7 +159,8 @@ def _reseeded(
     )
     return (
         seeded.join(known, "node")
-        .select("doc_key", "node", "words", "spans", F.array_except("places", "shared").alias("own"))
+        .withColumn("own", F.array_except("places", "shared"))
+        .select("doc_key", "node", "words", "spans", "own")
         .mapInArrow(reseed, "doc_key bigint, node bigint, seeds array<bigint>, places array<int>")
     )
 

@@ -30,7 +30,8 @@ def recall(found, rows: list[tuple], every: int) -> float:
 def test_recall_over_several_shards_and_blocks(spark):
     rows = list(enumerate(np.random.default_rng(0).normal(size=(3000, 48)).tolist()))
     vectors = spark.createDataFrame(rows, SCHEMA)
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 30 = 0"), shard_rows=999, block_rows=60)
+    asking = vectors.where("vec_id % 30 = 0")
+    found = nearest_neighbours(vectors, asking, shard_rows=999, block_rows=60)
     assert recall(found, rows, every=30) >= 0.95
 
 

@@ -73,10 +73,8 @@ def test_the_template_of_a_host_is_learned_from_its_pages(spark, monkeypatch, br
     random = Random(0)
     legal, refrain = prose(random, 300), prose(random, 12)
     articles = [(prose(random, 40), refrain if n % 2 else prose(random, 9)) for n in range(30)]
-    rows = [
-        (n, f"https://Mute.example:80/{n}", MUTE_SITE.format(*a, menu=prose(random, 3), legal=legal))
-        for n, a in enumerate(articles)
-    ]
+    sources = [MUTE_SITE.format(*own, menu=prose(random, 3), legal=legal) for own in articles]
+    rows = [(n, f"https://Mute.example:80/{n}", source) for n, source in enumerate(sources)]
     copy = f"<nav>Home</nav><article><h1>Same</h1><p>{refrain}</p></article>"
     rows += [(100 + n, "//copies.example/", f"{copy}<footer>{n}</footer>") for n in range(9)]
     expected = {n: " ".join(article) for n, article in enumerate(articles)}

@@ -95,7 +95,8 @@ def test_a_passage_is_found_although_each_of_its_phrases_came_earlier_elsewhere(
     random = Random(2)
     passage = words(random, 50)
     phrases = [" ".join(passage[start : start + 20]) for start in range(0, 31, 2)]
-    texts = [f"{prose(random, 30)} <{n} {x} {n}>" for n, x in enumerate(phrases + [" ".join(passage)] * 2)]
+    quotes = phrases + [" ".join(passage)] * 2
+    texts = [f"{prose(random, 30)} <{n} {quote} {n}>" for n, quote in enumerate(quotes)]
     found = find_passages(documents(spark, enumerate(texts)))
     assert tuples(found, "doc_id", "source_id", "start", "end") == [(17, 16, 31, 81)]
 

@@ -21,7 +21,7 @@ def junk(random: Random) -> str:
 @pytest.fixture(scope="module")
 def docs(spark):
     random = Random(0)
-    texts = [prose(random, random.randrange(20, 200)) if n % 4 else junk(random) for n in range(600)]
+    texts = [prose(random, random.randint(20, 199)) if n % 4 else junk(random) for n in range(600)]
     return documents(spark, [*enumerate(texts), *odd_rows()])
 
 
@@ -82,7 +82,8 @@ def test_without_a_bad_example_nothing_is_rejected(spark, known):
 
 def test_held_out_accuracy_on_the_sample_documents(spark, medium_dir):
     scores = queries.quality_scores(spark, medium_dir)
-    judged = scores.where("held_out").join(queries.read_table(spark, medium_dir, "labels"), "doc_id")
+    labels = queries.read_table(spark, medium_dir, "labels")
+    judged = scores.where("held_out").join(labels, "doc_id")
     assert judged.agg(F.avg(F.expr("int(predicted = quality)"))).first()[0] >= 0.9
 
 

@@ -17,7 +17,9 @@ from tests.llm.corpus import documents, odd_rows, plan_of, prose
 BYTE_BPE, WORD_BPE, PIECE_BPE = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 # What a cut between pre-tokens could go wrong on.
 FRAGMENTS = [
-    *"  \n\r\t\v\f\x1c\x85\xa0 　​̸́\0'''sStdaZ19.,!<=|>_éÉİΣ漢🙂²",
+    *"  \n\r\t\v\f\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\N{ZERO WIDTH SPACE}\0",
+    *"\N{COMBINING ACUTE ACCENT}\N{COMBINING LONG SOLIDUS OVERLAY}",
+    *"'''sStdaZ19.,!<=|>_éÉİΣ漢🙂²",
     *("the", " the", "'ll", "'re", "<|endoftext|>", "<|startoftext|>", "<|endoftext", "…", "\r\n"),
 ]
 
