@@ -4,14 +4,16 @@ Matrix cells have four decimal places. They are carried as whole ten-thousandths
 (``acres_e4``), so that margins and differences are exact in any order of summation.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The acre of the published change matrices; the exact one is 4046.8564224 square metres.
 SQUARE_METRES_PER_ACRE = 4046.86
 
-_E4_PER_ACRE = 10_000
-_PIXELS_PER_100_ACRES = round(SQUARE_METRES_PER_ACRE * 100)
+E4_PER_ACRE = 10_000
+_SQUARE_METRES_PER_100_ACRES = round(SQUARE_METRES_PER_ACRE * 100)
 
 
 def pixels_to_acres(pixels: Column, pixel_area_m2: float = 1.0) -> Column:
@@ -19,27 +21,29 @@ def pixels_to_acres(pixels: Column, pixel_area_m2: float = 1.0) -> Column:
     return pixels * float(pixel_area_m2) / SQUARE_METRES_PER_ACRE
 
 
-def round_acres(pixels: Column, parts: Column) -> Column:
-    """``pixels / parts`` square metres as ``acres_e4``, rounded half to even; 0 for no parts.
+def round_acres(pixels: Column, parts: Column, pixel_area_m2: float = 1.0) -> Column:
+    """The area of ``pixels / parts`` as ``acres_e4``, rounded half to even; 0 for no parts.
 
     Whole hundreds of acres are split off in integers first, which keeps the result exact where a
     single floating-point division would run out of digits.
     """
-    divisor = parts.cast("bigint") * _PIXELS_PER_100_ACRES
-    scale = 100 * _E4_PER_ACRE
-    hundreds = F.call_function("div", pixels, divisor)
-    rest = F.rint(pixels % divisor * scale / divisor).cast("bigint")
+    pixel_area = Fraction(pixel_area_m2).limit_denominator()
+    area = pixels * pixel_area.numerator
+    divisor = parts.cast("bigint") * (_SQUARE_METRES_PER_100_ACRES * pixel_area.denominator)
+    scale = 100 * E4_PER_ACRE
+    hundreds = F.call_function("div", area, divisor)
+    rest = F.rint(area % divisor * float(scale) / divisor).cast("bigint")
     return F.when(parts > 0, hundreds * scale + rest).otherwise(0)
 
 
 def e4_to_acres(acres_e4: Column) -> Column:
     """Acres from ten-thousandths of an acre."""
-    return acres_e4 / float(_E4_PER_ACRE)
+    return acres_e4 / float(E4_PER_ACRE)
 
 
 def acres_to_e4(acres: Column) -> Column:
     """Ten-thousandths of an acre from a stored amount with four decimal places."""
-    return F.rint(acres * _E4_PER_ACRE).cast("bigint")
+    return F.rint(acres * E4_PER_ACRE).cast("bigint")
 
 
 def sum_or_zero(amount: Column | str, where: Column | None = None) -> Column:

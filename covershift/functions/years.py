@@ -1,7 +1,9 @@
 """What a county's mapped years ``t1``, ``t2`` and ``t3`` say about its rasters."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import pairwise
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,10 +15,10 @@ from covershift.schemas import NEW_EDITION, OLD_EDITION
 EDITION_YEARS = {NEW_EDITION: ("t1", "t2", "t3"), OLD_EDITION: ("t1", "t2")}
 
 
-def years_in_order() -> Column:
-    """Whether all three years are known and ascending. Never null."""
-    t1, t2, t3 = F.col("t1"), F.col("t2"), F.col("t3")
-    return F.coalesce((t1 < t2) & (t2 < t3), F.lit(False))
+def years_in_order(edition_years: Mapping[str, Sequence[str]] = EDITION_YEARS) -> Column:
+    """Whether the years of every edition are known and ascending. Never null."""
+    steps = sorted({step for years in edition_years.values() for step in pairwise(years)})
+    return F.coalesce(reduce(and_, [F.col(a) < F.col(b) for a, b in steps]), F.lit(False))
 
 
 def expected_rasters(edition_years: Mapping[str, Sequence[str]] = EDITION_YEARS) -> Column:

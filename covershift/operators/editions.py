@@ -16,8 +16,7 @@ from covershift.operators.matrix import densify_cells
 from covershift.operators.skew import exact_medians
 from covershift.schemas import EDITIONS, PAIR, PERIOD
 from covershift.session import materialize
-
-MIN_DIFFERENCE_RATIO = 0.05
+from covershift.settings import Measures
 
 
 def edition_pair(editions: Sequence[str]) -> tuple[str, str]:
@@ -105,7 +104,7 @@ def _cell_acres(*sides: str) -> list[Column]:
 def significant_differences(
     cells: DataFrame,
     axis: ClassAxis,
-    min_ratio: float = MIN_DIFFERENCE_RATIO,
+    min_ratio: float = Measures.min_ratio,
     editions: Sequence[str] = EDITIONS,
 ) -> DataFrame:
     """The transitions that differ by at least ``min_ratio`` of the period's change, ranked."""

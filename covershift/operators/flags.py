@@ -1,26 +1,29 @@
 """Transitions that break a rule: which occur, how much they matter and where they lie."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covershift.functions.area import e4_to_acres, or_zero, pixels_to_acres, sum_or_zero
 from covershift.functions.labels import INVALID, UNLIKELY
 from covershift.functions.text import clean_verdict
-from covershift.operators.editions import MIN_DIFFERENCE_RATIO, paired_cells
+from covershift.operators.editions import paired_cells
 from covershift.operators.legend import Legend, is_change, place_rules
 from covershift.operators.matrix import change_cells
 from covershift.operators.skew import salted_join, with_row_number
 from covershift.operators.transitions import code_totals, pair_pixels
-from covershift.schemas import DELIVERY, PAIR, PERIOD, RASTER
+from covershift.schemas import DELIVERY, EDITIONS, PAIR, PERIOD, RASTER
 from covershift.session import materialize
+from covershift.settings import Measures
 
-MIN_AREA_SHARE = 0.00005
 ONE_ACRE_PIXELS = 4047
 
 
-def ruled_cells(rows: DataFrame, legend: Legend) -> DataFrame:
+def ruled_cells(rows: DataFrame, legend: Legend, measures: Measures = Measures()) -> DataFrame:
     """Just the ``change_cells`` that a rule covers. Other rows never reach the shuffle."""
-    return change_cells(code_totals(rows.join(legend.ruled_codes, "code", "left_semi")), legend)
+    tables = code_totals(rows.join(legend.ruled_codes, "code", "left_semi"))
+    return change_cells(tables, legend, measures)
 
 
 def flag_transitions(cells: DataFrame, legend: Legend) -> DataFrame:
@@ -32,9 +35,11 @@ def flag_transitions(cells: DataFrame, legend: Legend) -> DataFrame:
     )
 
 
-def flagged_transitions(rows: DataFrame, legend: Legend) -> DataFrame:
+def flagged_transitions(
+    rows: DataFrame, legend: Legend, measures: Measures = Measures()
+) -> DataFrame:
     """Every invalid or unlikely transition of every raster, with its area and highlight colour."""
-    return flag_transitions(ruled_cells(rows, legend), legend).select(
+    return flag_transitions(ruled_cells(rows, legend, measures), legend).select(
         *RASTER, *legend.axis.pair_labels(), "acres", "severity", "color_hex"
     )
 
@@ -44,14 +49,15 @@ def _area_share(acres_e4: str) -> Column:
 
 
 def flag_significance(
-    cells: DataFrame, legend: Legend, min_share: float = MIN_AREA_SHARE
+    cells: DataFrame, legend: Legend, measures: Measures = Measures()
 ) -> DataFrame:
     """The unlikely transitions that cover at least ``min_share`` of their raster's mapped area."""
-    mapped = pixels_to_acres(F.sum("pixels").over(Window.partitionBy(*RASTER)))
+    pixels = F.sum("pixels").over(Window.partitionBy(*RASTER))
+    mapped = pixels_to_acres(pixels, measures.pixel_area_m2)
     return (
         flag_transitions(cells.withColumn("total_acres", mapped), legend)
         .withColumn("area_share", _area_share("acres_e4"))
-        .where((F.col("severity") == UNLIKELY) & (F.col("area_share") >= min_share))
+        .where((F.col("severity") == UNLIKELY) & (F.col("area_share") >= measures.min_share))
         .select(*RASTER, *legend.axis.pair_labels(), "acres", "total_acres", "area_share")
     )
 
@@ -59,15 +65,17 @@ def flag_significance(
 def review_queue(
     cells: DataFrame,
     legend: Legend,
-    min_share: float = MIN_AREA_SHARE,
-    min_ratio: float = MIN_DIFFERENCE_RATIO,
+    measures: Measures = Measures(),
+    editions: Sequence[str] = EDITIONS,
 ) -> DataFrame:
     """Rank all counties by their new edition's invalid area, unlikely flags and differences."""
-    mapped = pixels_to_acres(F.sum("new_pixels").over(Window.partitionBy(*PERIOD)))
+    pixels = F.sum("new_pixels").over(Window.partitionBy(*PERIOD))
+    mapped = pixels_to_acres(pixels, measures.pixel_area_m2)
     severity = F.when(F.col("new_e4") > 0, F.col("severity"))
-    large = _area_share("new_e4") >= min_share
+    large = _area_share("new_e4") >= measures.min_share
+    differs = is_change() & (F.abs("diff_ratio") >= measures.min_ratio)
     findings = (
-        paired_cells(cells)
+        paired_cells(cells, editions)
         .withColumn("total_acres", mapped)
         .join(legend.rules, PAIR, "left")
         .groupBy("unit_id")
@@ -75,7 +83,7 @@ def review_queue(
             F.count_if(severity == INVALID).alias("n_invalid"),
             e4_to_acres(sum_or_zero("new_e4", severity == INVALID)).alias("invalid_acres"),
             F.count_if((severity == UNLIKELY) & large).alias("n_unlikely"),
-            F.count_if(is_change() & (F.abs("diff_ratio") >= min_ratio)).alias("n_differences"),
+            F.count_if(differs).alias("n_differences"),
         )
     )
     action = (
@@ -91,7 +99,9 @@ def _with_place(per_tile: DataFrame, tiles: DataFrame) -> DataFrame:
     return per_tile.join(tiles.select("tile_id", "tile_x", "tile_y"), "tile_id", "left")
 
 
-def required_fixes(rows: DataFrame, tiles: DataFrame, legend: Legend) -> DataFrame:
+def required_fixes(
+    rows: DataFrame, tiles: DataFrame, legend: Legend, measures: Measures = Measures()
+) -> DataFrame:
     """Every tile that holds an invalid transition, with its own pixels and the raster's cell."""
     invalid = legend.ruled_codes.where(F.col("severity") == INVALID).drop("severity")
     counts = materialize(
@@ -100,7 +110,7 @@ def required_fixes(rows: DataFrame, tiles: DataFrame, legend: Legend) -> DataFra
         .agg(F.sum("pixel_count").alias("pixel_count"))
     )
     cell = [*RASTER, *PAIR]
-    flags = flag_transitions(change_cells(code_totals(counts), legend), legend)
+    flags = flag_transitions(change_cells(code_totals(counts), legend, measures), legend)
     work = salted_join(
         pair_pixels(counts, invalid, DELIVERY),
         flags.select(*cell, F.col("acres").alias("cell_acres")),

@@ -13,8 +13,6 @@ from covershift.schemas import PAIR
 
 # What stands between the early and the late class in a lookup label.
 LABEL_SEPARATOR = " to "
-# A matrix has a cell per pair of classes, so a longer class list can only be a mistake.
-MAX_CLASSES = 1000
 
 
 def split_labels(lookup: DataFrame, separator: str = LABEL_SEPARATOR) -> DataFrame:
@@ -57,10 +55,8 @@ class ClassAxis:
     @classmethod
     def of(cls, classes: DataFrame) -> "ClassAxis":
         """The axis of a table with ``ord``, ``class_name`` and ``abbrev``."""
-        rows = sorted(classes.select("ord", "class_name", "abbrev").take(MAX_CLASSES + 1))
-        if not 0 < len(rows) <= MAX_CLASSES:
-            raise ValueError(f"There must be between 1 and {MAX_CLASSES} classes")
-        values, names, labels = zip(*rows, strict=True)
+        rows = sorted(classes.select("ord", "class_name", "abbrev").collect())
+        values, names, labels = (tuple(row[field] for row in rows) for field in range(3))
         if any(len(set(column)) < len(rows) for column in (values, names, labels)):
             raise ValueError("No two classes may share a position, a name or an abbreviation")
         return cls(names, labels, values)
@@ -70,15 +66,15 @@ class ClassAxis:
 
     def positions(self) -> Column:
         """All positions, as an array."""
-        return F.sequence(F.lit(1), F.lit(len(self)))
+        return F.array_remove(F.sequence(F.lit(0), F.lit(len(self))), 0)
 
     @cached_property
     def _names(self) -> Column:
-        return F.lit(list(self.names))
+        return F.lit(list(self.names)).cast("array<string>")
 
     @cached_property
     def _labels(self) -> Column:
-        return F.lit(list(self.labels))
+        return F.lit(list(self.labels)).cast("array<string>")
 
     def position(self, name: str) -> Column:
         """The position of the class whose full name is in column ``name``; null if unknown."""

@@ -5,6 +5,8 @@ A matrix passes through three shapes. *Cells* are sparse rows, one per class pai
 and margins are filled in. The long *matrix* has one labelled row per position.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,27 +15,26 @@ from covershift.functions.arrays import array_sum, bind
 from covershift.functions.labels import DECREASE, INVALID, MARGINS, UNLIKELY, is_total_change
 from covershift.operators.legend import ClassAxis, Legend, is_change
 from covershift.schemas import PAIR, RASTER
+from covershift.settings import Measures
 
 POSITION = ["row_label", "col_label", "row_ord", "col_ord"]
-SHARED_CODE_MODES = ("mean", "sum")
 
 
-def transition_cells(tables: DataFrame, legend: Legend, shared_codes: str = "mean") -> DataFrame:
+def transition_cells(
+    tables: DataFrame, legend: Legend, measures: Measures = Measures()
+) -> DataFrame:
     """Cross-tabulate ``county_tables`` into ``n_codes``, ``pixels`` and ``acres_e4`` per pair.
 
-    Codes that share a pair are averaged, as in the published matrices, unless ``shared_codes``
-    is ``"sum"``. Codes off the axis gather under a null pair, so that a raster with nothing else
-    still gets a matrix, and a raster's ``pixels`` add up to its whole labelled area.
+    Codes off the axis gather under a null pair, so that a raster with nothing else still gets a
+    matrix, and a raster's ``pixels`` add up to its whole labelled area.
     """
-    if shared_codes not in SHARED_CODE_MODES:
-        raise ValueError(f"shared_codes must be one of {SHARED_CODE_MODES}, not {shared_codes!r}")
     counted = F.when(F.col("code").isNotNull(), F.col("pixel_count"))
-    parts = F.col("n_codes") if shared_codes == "mean" else F.lit(1)
+    parts = F.col("n_codes") if measures.shared_codes == "mean" else F.lit(1)
     return (
         tables.join(legend.codes, "code", "left")
         .groupBy(*RASTER, *PAIR)
         .agg(F.count(counted).alias("n_codes"), sum_or_zero(counted).alias("pixels"))
-        .withColumn("acres_e4", round_acres(F.col("pixels"), parts))
+        .withColumn("acres_e4", round_acres(F.col("pixels"), parts, measures.pixel_area_m2))
     )
 
 
@@ -42,26 +43,31 @@ def zero_diagonal(cells: DataFrame) -> DataFrame:
     return cells.withColumn("acres_e4", F.when(is_change(), F.col("acres_e4")).otherwise(0))
 
 
-def change_cells(tables: DataFrame, legend: Legend, shared_codes: str = "mean") -> DataFrame:
+def change_cells(tables: DataFrame, legend: Legend, measures: Measures = Measures()) -> DataFrame:
     """The sparse cells of the change matrices of ``county_tables``."""
-    return zero_diagonal(transition_cells(tables, legend, shared_codes))
+    return zero_diagonal(transition_cells(tables, legend, measures))
+
 
+def densify_cells(
+    cells: DataFrame, axis: ClassAxis, amount: str = "acres_e4", totals: Sequence[str] = ()
+) -> DataFrame:
+    """One ``grid`` per raster: an array per early class, with 0 where no cell has an ``amount``.
 
-def densify_cells(cells: DataFrame, axis: ClassAxis, amount: str = "acres_e4") -> DataFrame:
-    """One ``grid`` per raster: an array per early class, with 0 where no cell has an ``amount``."""
+    The columns named in ``totals`` are summed over the raster.
+    """
 
     def fill(found: Column) -> Column:
-        def cell(early: Column, late: Column) -> Column:
-            return or_zero(F.try_element_at(found, axis.slot(early, late)))
+        def row(early: Column) -> Column:
+            own = F.map_from_entries(F.filter(found, lambda cell: cell.from_ord == early).entry)
+            return bind(own, lambda by_late: F.transform(positions, lambda c: or_zero(by_late[c])))
 
-        positions = axis.positions()
-        return F.transform(positions, lambda row: F.transform(positions, lambda c: cell(row, c)))
+        return F.transform(positions, row)
 
-    slot = axis.slot()
-    entry = F.when(slot.isNotNull() & (F.col(amount) != 0), F.struct(slot, amount))
-    return cells.groupBy(*RASTER).agg(
-        bind(F.map_from_entries(F.collect_list(entry)), fill).alias("grid")
-    )
+    positions = axis.positions()
+    cell = F.struct("from_ord", F.struct("to_ord", amount).alias("entry"))
+    listed = F.collect_list(F.when(axis.slot().isNotNull() & (F.col(amount) != 0), cell))
+    sums = [F.sum(name).alias(name) for name in totals]
+    return cells.groupBy(*RASTER).agg(bind(listed, fill).alias("grid"), *sums)
 
 
 def class_decrease(grid: Column) -> Column:
@@ -96,49 +102,62 @@ def with_margins(grids: DataFrame) -> DataFrame:
     margin_rows = F.array(
         F.array_append(increase, array_sum(decrease)), decrease, net_change(increase, decrease)
     )
-    return _with_sums(grids).select(*RASTER, F.concat(class_rows, margin_rows).alias("grid"))
+    extended = _with_sums(grids).withColumn("grid", F.concat(class_rows, margin_rows))
+    return extended.select(*grids.columns)
 
 
-def matrix_grids(tables: DataFrame, legend: Legend, shared_codes: str = "mean") -> DataFrame:
-    """The complete grid, margins included, of every raster of ``county_tables``."""
-    return with_margins(densify_cells(change_cells(tables, legend, shared_codes), legend.axis))
+def matrix_grids(tables: DataFrame, legend: Legend, measures: Measures = Measures()) -> DataFrame:
+    """The ``grid`` with its margins, and all ``pixels``, of every raster of ``county_tables``."""
+    cells = change_cells(tables, legend, measures)
+    return with_margins(densify_cells(cells, legend.axis, totals=["pixels"]))
 
 
 def grid_rows(grids: DataFrame, axis: ClassAxis) -> DataFrame:
-    """One row per raster and matrix row: ``row_ord``, ``row_label`` and its ``amounts``."""
-    # No grid is empty, but for a plain explode Spark would compute each again to make sure.
+    """In place of each ``grid``, its rows: ``row_ord``, ``row_label`` and ``amounts``."""
+    keys = grids.drop("grid").columns
+    # For a plain explode Spark would compute each grid again, to see whether it is empty.
     return (
-        grids.select(*RASTER, F.posexplode_outer("grid").alias("row_index", "amounts"))
-        .select(*RASTER, (F.col("row_index") + 1).alias("row_ord"), "amounts")
+        grids.select(*keys, F.posexplode_outer("grid").alias("row_index", "amounts"))
+        .select(*keys, (F.col("row_index") + 1).alias("row_ord"), "amounts")
         .withColumn("row_label", axis.label("row_ord", MARGINS))
     )
 
 
-def order_matrix(grids: DataFrame, axis: ClassAxis) -> DataFrame:
-    """Unfold grids into labelled rows with ``acres``, numbered in class order with margins last."""
+def unfold_grids(grids: DataFrame, axis: ClassAxis) -> DataFrame:
+    """In place of each ``grid``, a labelled row with ``acres_e4`` for each of its positions."""
     return (
         grid_rows(grids, axis)
         .select("*", F.posexplode_outer("amounts").alias("col_index", "acres_e4"))
+        .where(F.col("col_index").isNotNull())
         .withColumn("col_ord", F.col("col_index") + 1)
         .withColumn("col_label", axis.label("col_ord", [DECREASE]))
-        .select(*RASTER, *POSITION, e4_to_acres(F.col("acres_e4")).alias("acres"))
+        .select(*grids.drop("grid").columns, *POSITION, "acres_e4")
     )
 
 
-def plain_matrices(tables: DataFrame, legend: Legend, shared_codes: str = "mean") -> DataFrame:
+def order_matrix(grids: DataFrame, axis: ClassAxis) -> DataFrame:
+    """Unfold grids into labelled rows with ``acres``, numbered in class order with margins last."""
+    acres = e4_to_acres(F.col("acres_e4")).alias("acres")
+    return unfold_grids(grids, axis).select(*RASTER, *POSITION, acres)
+
+
+def with_severity(positions: DataFrame, legend: Legend, applies: Column) -> DataFrame:
+    """Add the ``severity`` of the rule on each matrix position, where it ``applies``."""
+    rules = legend.rules.select(*PAIR, "severity").toDF("row_ord", "col_ord", "severity")
+    ruled = positions.join(rules, ["row_ord", "col_ord"], "left")
+    return ruled.select(*positions.columns, F.when(applies, F.col("severity")).alias("severity"))
+
+
+def plain_matrices(tables: DataFrame, legend: Legend, measures: Measures = Measures()) -> DataFrame:
     """The long matrix of every raster of ``county_tables``, without flags."""
-    return order_matrix(matrix_grids(tables, legend, shared_codes), legend.axis)
+    return order_matrix(matrix_grids(tables, legend, measures), legend.axis)
 
 
-def change_matrices(tables: DataFrame, legend: Legend, shared_codes: str = "mean") -> DataFrame:
+def change_matrices(
+    tables: DataFrame, legend: Legend, measures: Measures = Measures()
+) -> DataFrame:
     """``plain_matrices`` with a ``severity`` on every cell that has area and breaks a rule."""
-    rules = legend.rules.select(*PAIR, "severity").toDF("row_ord", "col_ord", "severity")
-    severity = F.when(F.col("acres") > 0, F.col("severity")).alias("severity")
-    return (
-        plain_matrices(tables, legend, shared_codes)
-        .join(rules, ["row_ord", "col_ord"], "left")
-        .select(*RASTER, *POSITION, "acres", severity)
-    )
+    return with_severity(plain_matrices(tables, legend, measures), legend, F.col("acres") > 0)
 
 
 def class_margins(cells: DataFrame, axis: ClassAxis) -> DataFrame:

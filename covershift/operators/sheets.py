@@ -79,7 +79,7 @@ def read_matrix(sheets: DataFrame, axis: ClassAxis) -> DataFrame:
     )
 
 
-def totals_wide(totals: DataFrame, years: DataFrame) -> DataFrame:
+def totals_wide(totals: DataFrame, years: DataFrame, pixel_area_m2: float = 1.0) -> DataFrame:
     """``total_acres`` with the six dates of a county's three rasters side by side.
 
     Counties are mapped in different years, so the columns are named by role, such as
@@ -96,7 +96,8 @@ def totals_wide(totals: DataFrame, years: DataFrame) -> DataFrame:
         has_raster = F.count(title).over(county) > 0
         labels.append(totals_label(F.col(year), F.col(early), F.col(late), F.lit(edition)))
         sums.append(F.sum(F.when(in_raster, pixels)).alias(title))
-        acres.append(F.when(has_raster, pixels_to_acres(or_zero(title))).alias(title))
+        area = pixels_to_acres(or_zero(title), pixel_area_m2)
+        acres.append(F.when(has_raster, area).alias(title))
     header = F.array_join(F.sort_array(F.array(*labels)), ",").alias("header")
     wide = (
         totals.join(years.where(years_in_order()), "unit_id")

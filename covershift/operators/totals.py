@@ -65,7 +65,7 @@ def total_acres(totals: DataFrame) -> DataFrame:
     )
 
 
-def _fill_dates(totals: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _fill_dates(totals: DataFrame, scope: Sequence[str], pixel_area_m2: float) -> DataFrame:
     """``acres`` for every class of ``scope`` at each of its dates, 0 where it is absent."""
     years = F.col("early_year"), F.col("late_year")
     dates = [
@@ -79,19 +79,19 @@ def _fill_dates(totals: DataFrame, scope: Sequence[str]) -> DataFrame:
         .agg(F.flatten(F.collect_list(F.array(*dates))).alias("dates"))
         .withColumn("labels", F.array_distinct(labels))
         .withColumn("label", F.explode("labels"))
-        .withColumn("acres", pixels_to_acres(array_sum(own_dates.pixels)))
+        .withColumn("acres", pixels_to_acres(array_sum(own_dates.pixels), pixel_area_m2))
         .select(*scope, "label", "land_cover", "acres")
     )
 
 
-def merge_period_totals(totals: DataFrame) -> DataFrame:
+def merge_period_totals(totals: DataFrame, pixel_area_m2: float = 1.0) -> DataFrame:
     """Set the periods of each edition of ``total_acres`` side by side, date by date."""
-    return _fill_dates(totals, ["unit_id", "edition"])
+    return _fill_dates(totals, ["unit_id", "edition"], pixel_area_m2)
 
 
-def merge_edition_totals(totals: DataFrame) -> DataFrame:
+def merge_edition_totals(totals: DataFrame, pixel_area_m2: float = 1.0) -> DataFrame:
     """Set all editions and periods of each county of ``total_acres`` side by side."""
-    return _fill_dates(totals, ["unit_id"])
+    return _fill_dates(totals, ["unit_id"], pixel_area_m2)
 
 
 def order_totals(totals: DataFrame) -> DataFrame:
@@ -101,9 +101,9 @@ def order_totals(totals: DataFrame) -> DataFrame:
     return totals.withColumn("row_ord", F.dense_rank().over(by_name))
 
 
-def class_totals(tables: DataFrame, legend: Legend) -> DataFrame:
+def class_totals(tables: DataFrame, legend: Legend, pixel_area_m2: float = 1.0) -> DataFrame:
     """The totals sheet of every county of ``county_tables``, one row per date and class."""
-    merged = merge_edition_totals(total_acres(period_totals(tables, legend)))
+    merged = merge_edition_totals(total_acres(period_totals(tables, legend)), pixel_area_m2)
     col_ord = F.dense_rank().over(Window.partitionBy("unit_id").orderBy("label")).alias("col_ord")
     return order_totals(merged).select(
         "unit_id", "label", "land_cover", "row_ord", col_ord, "acres"

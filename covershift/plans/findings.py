@@ -1,36 +1,52 @@
 """What an analyst looks for in the matrices: broken rules, and differences between editions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from covershift.operators import editions, flags, outliers, regions, totals
+from covershift.operators import editions as edition_ops
+from covershift.operators import flags, outliers, regions, totals
 from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import Outputs
+from covershift.schemas import EDITIONS
+from covershift.settings import Measures
 
 
-def flagged_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_transitions(
+    spark: SparkSession, data_dir: str, measures: Measures = Measures()
+) -> DataFrame:
     """Every invalid or unlikely transition that occurs, with its area and highlight colour."""
     inputs = Inputs(spark, data_dir)
-    return flags.flagged_transitions(inputs["rat_rows"], inputs.legend)
+    return flags.flagged_transitions(inputs["rat_rows"], inputs.legend, measures)
 
 
-def required_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def required_fixes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Measures = Measures()
+) -> DataFrame:
     """Store the map makers' work list: every tile that holds an invalid transition."""
     inputs = Inputs(spark, data_dir)
     rows = inputs["rat_rows"]
-    work = flags.required_fixes(rows, inputs["map_tiles"], inputs.legend)
+    work = flags.required_fixes(rows, inputs["map_tiles"], inputs.legend, measures)
     return Outputs(spark, out_dir)["required_fixes"].replace(work, covering=rows).read()
 
 
-def significant_unlikely_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def significant_unlikely_flags(
+    spark: SparkSession, data_dir: str, measures: Measures = Measures()
+) -> DataFrame:
     """The unlikely transitions that are large for their county and deserve a visual check."""
     inputs = Inputs(spark, data_dir)
-    return flags.flag_significance(inputs.change_cells(), inputs.legend)
+    return flags.flag_significance(inputs.change_cells(measures), inputs.legend, measures)
 
 
-def county_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_review_queue(
+    spark: SparkSession,
+    data_dir: str,
+    measures: Measures = Measures(),
+    editions: Sequence[str] = EDITIONS,
+) -> DataFrame:
     """All counties, ranked by how urgently their new edition needs attention."""
     inputs = Inputs(spark, data_dir)
-    return flags.review_queue(inputs.change_cells(), inputs.legend)
+    return flags.review_queue(inputs.change_cells(measures), inputs.legend, measures, editions)
 
 
 def flag_hotspot_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,30 +103,52 @@ def reversed_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.reversed_transitions(inputs["rat_rows"], inputs.legend)
 
 
-def significant_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def significant_differences(
+    spark: SparkSession,
+    data_dir: str,
+    measures: Measures = Measures(),
+    editions: Sequence[str] = EDITIONS,
+) -> DataFrame:
     """The transitions whose area differs much between the editions, largest first."""
     inputs = Inputs(spark, data_dir)
-    return editions.significant_differences(inputs.change_cells(), inputs.legend.axis)
+    cells, axis = inputs.change_cells(measures), inputs.legend.axis
+    return edition_ops.significant_differences(cells, axis, measures.min_ratio, editions)
 
 
-def systematic_edition_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def systematic_edition_differences(
+    spark: SparkSession,
+    data_dir: str,
+    measures: Measures = Measures(),
+    editions: Sequence[str] = EDITIONS,
+) -> DataFrame:
     """Which edition differences run the same way in most counties, and so are to be expected."""
     inputs = Inputs(spark, data_dir)
-    return editions.systematic_differences(inputs.change_cells(), inputs.legend.axis)
+    cells = inputs.change_cells(measures)
+    return edition_ops.systematic_differences(cells, inputs.legend.axis, editions=editions)
 
 
-def flags_across_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+def flags_across_editions(
+    spark: SparkSession,
+    data_dir: str,
+    measures: Measures = Measures(),
+    editions: Sequence[str] = EDITIONS,
+) -> DataFrame:
     """Which flagged transitions the new edition resolved, kept or introduced."""
     inputs = Inputs(spark, data_dir)
-    return editions.flags_across_editions(inputs.change_cells(), inputs.legend)
+    return edition_ops.flags_across_editions(inputs.change_cells(measures), inputs.legend, editions)
 
 
-def edition_totals_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def edition_totals_shift(
+    spark: SparkSession, data_dir: str, editions: Sequence[str] = EDITIONS
+) -> DataFrame:
     """How each class's area and the whole mapped area differ between the editions."""
-    return editions.totals_shift(totals.total_acres(Inputs(spark, data_dir).period_totals()))
+    per_raster = totals.total_acres(Inputs(spark, data_dir).period_totals())
+    return edition_ops.totals_shift(per_raster, editions=editions)
 
 
-def tile_edition_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def tile_edition_disagreement(
+    spark: SparkSession, data_dir: str, editions: Sequence[str] = EDITIONS
+) -> DataFrame:
     """The tiles on which the editions disagree about what changed, and by how much."""
     inputs = Inputs(spark, data_dir)
-    return editions.tile_disagreement(inputs["rat_rows"], inputs.legend)
+    return edition_ops.tile_disagreement(inputs["rat_rows"], inputs.legend, editions=editions)

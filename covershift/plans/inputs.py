@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from covershift.operators import matrix, totals, transitions
 from covershift.operators.legend import Legend
 from covershift.schemas import SCHEMAS, conform
+from covershift.settings import Measures
 from covershift.sources.filesystem import SharedPath
 from covershift.streaming.feeds import replay_table
 
@@ -52,9 +53,9 @@ class Inputs:
         """The tile rows summed into each raster's attribute table."""
         return transitions.county_tables(self["rat_rows"], self.legend)
 
-    def change_cells(self) -> DataFrame:
+    def change_cells(self, measures: Measures = Measures()) -> DataFrame:
         """The sparse cells of every raster's change matrix."""
-        return matrix.change_cells(self.county_tables(), self.legend)
+        return matrix.change_cells(self.county_tables(), self.legend, measures)
 
     def period_totals(self) -> DataFrame:
         """The pixels of every class at both dates of every raster."""

@@ -1,10 +1,42 @@
-"""The settings of a review that reads folders and CSV files rather than tables."""
+"""How figures are measured, and the settings of a review that reads folders and CSV files."""
 
+import re
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
+SHARED_CODE_MODES = ("mean", "sum")
+
+
+@dataclass(frozen=True)
+class Measures:
+    """How areas are computed, and how large a finding must be.
+
+    Codes that share a class pair are averaged in a matrix, as in the published ones, unless
+    ``shared_codes`` is ``"sum"``. An unlikely transition deserves a look from ``min_share`` of its
+    raster's area, and a difference between editions from ``min_ratio`` of the total change.
+    """
+
+    pixel_area_m2: float = 1.0
+    shared_codes: str = "mean"
+    min_share: float = 0.00005
+    min_ratio: float = 0.05
+
+    def __post_init__(self):
+        if self.shared_codes not in SHARED_CODE_MODES:
+            raise ValueError(f"shared_codes must be 'mean' or 'sum', not {self.shared_codes!r}")
+        if not (self.pixel_area_m2 > 0 and self.min_share >= 0 and self.min_ratio >= 0):
+            raise ValueError("A pixel must have an area, and no threshold may be negative")
+
+
+def rgb(color: str) -> str:
+    """The six hexadecimal digits of a colour like ``cc0000``, ``#CC0000`` or ``FFCC0000``."""
+    found = re.fullmatch(r"#?(?:[0-9A-F]{2})?([0-9A-F]{6})", str(color).strip().upper())
+    if not found:
+        raise ValueError(f"{color!r} is not a colour like 'CC0000'")
+    return found[1]
+
 
 @dataclass(frozen=True)
 class RuleGroup:
@@ -14,6 +46,9 @@ class RuleGroup:
     color: str
     transitions: Sequence[Sequence[str]]
 
+    def __post_init__(self):
+        object.__setattr__(self, "color", rgb(self.color))
+
 
 # The classes of the standard land-cover map in matrix order, with their abbreviations.
 STANDARD_CLASSES = {
@@ -68,7 +103,9 @@ STANDARD_RULES = (
 class Settings:
     """Where a review finds its inputs and puts its results, and which classes and rules apply.
 
-    With an empty ``classes``, the matrices list the lookup's classes under their full names.
+    ``editions`` maps each edition to its folder, and ``edition_years`` to the columns of the sheet
+    ``years`` that it covers. With an empty ``classes``, the matrices list the lookup's classes
+    under their full names.
     """
 
     editions: Mapping[str, str]
@@ -77,6 +114,20 @@ class Settings:
     output: str
     classes: Mapping[str, str] = field(default_factory=STANDARD_CLASSES.copy)
     rules: Sequence[RuleGroup] = STANDARD_RULES
+    edition_years: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    measures: Measures = Measures()
+
+    def __post_init__(self):
+        if not self.editions:
+            raise ValueError("There must be at least one edition")
+        for edition, columns in self.edition_years.items():
+            if edition not in self.editions or isinstance(columns, str) or len(columns) < 2:
+                raise ValueError(f"Edition {edition} needs a folder and two years or more")
+
+    def years_of(self, edition: str) -> Sequence[str]:
+        """An edition's columns of years: by default T1 and T2, and for the newest T3 as well."""
+        usual = ("T1", "T2", "T3") if edition == max(self.editions) else ("T1", "T2")
+        return self.edition_years.get(edition, usual)
 
     @classmethod
     def from_toml(cls, path: str | Path) -> "Settings":
@@ -85,6 +136,7 @@ class Settings:
         try:
             if "rules" in values:
                 values["rules"] = [RuleGroup(**group) for group in values["rules"]]
+            values["measures"] = Measures(**values.get("measures", {}))
             return cls(**values)
         except TypeError as fault:
             raise ValueError(f"{path} has a missing or unknown setting: {fault}") from None

@@ -11,6 +11,8 @@ from covershift.operators import editions, matrix, sheets, totals
 from covershift.operators.counties import period_pairs
 from covershift.operators.legend import ClassAxis, split_labels
 from covershift.operators.transitions import county_tables
+from covershift.plans.matrices import full_name_matrices
+from covershift.settings import Measures
 from tests import builders
 from tests.builders import LABELS, NEW_FIRST, OLD_FIRST, as_dict, frame, rat_rows, tuples
 
@@ -41,7 +43,7 @@ def class_acres(spark, legend, counts) -> dict:
 def test_codes_that_share_a_pair_are_averaged_in_the_matrix_but_summed_in_totals(spark, legend):
     counts = {34: FIFTY_ACRES, 134: 3 * FIFTY_ACRES}
     assert acres(spark, legend, counts)["GRA", "ROA"] == 100
-    assert acres(spark, legend, counts, shared_codes="sum")["GRA", "ROA"] == 200
+    assert acres(spark, legend, counts, measures=Measures(shared_codes="sum"))["GRA", "ROA"] == 200
     assert class_acres(spark, legend, counts)[2, "Road"] == approx(200)
 
 
@@ -90,6 +92,14 @@ def test_acres_of_coarser_pixels(spark):
     assert spark.range(1).select(area).first()[0] == approx(45_000)
 
 
+@pytest.mark.parametrize("pixel_area", ["900", "0.36", "0.0929"])
+def test_rounding_is_exact_for_any_pixel_area(spark, pixel_area):
+    rows = spark.range(0, 10**12, 10**9 + 7)
+    rounded = rows.withColumn("e4", round_acres(rows.id, F.lit(3), float(pixel_area)))
+    for pixels, e4 in tuples(rounded):
+        assert e4 == round(pixels * Fraction(pixel_area) / Fraction("4046.86") / 3 * 10_000)
+
+
 @given(st.dictionaries(st.sampled_from(sorted(LABELS)), st.integers(0, 10**10), min_size=1))
 def test_matrix_and_totals_balance(spark, legend, counts):
     cells, areas = acres(spark, legend, counts), class_acres(spark, legend, counts)
@@ -149,6 +159,19 @@ def test_without_a_class_list_classes_come_in_the_order_of_the_lookup(spark):
     assert builders.legend(spark, labels, classes=None).axis.labels == ("Road", "Grass")
 
 
+@pytest.mark.parametrize("n_classes", [0, 1001])
+def test_the_lookup_may_name_any_number_of_classes(spark, tmp_path, n_classes):
+    labels = {n: f"c{n} to c{(n + 1) % n_classes}" for n in range(n_classes)} | {-1: None}
+    rows = rat_rows(dict.fromkeys(labels, FIFTY_ACRES))
+    lookup = builders.lookup_rows(labels)
+    folder = builders.write_tables(tmp_path, change_lookup=lookup, rat_rows=rows)
+    result = full_name_matrices(spark, folder)
+    assert result.count() == n_classes**2 + 4 * n_classes + 1
+    corner = result.where("row_label = 'Increase' AND col_label = 'Decrease'")
+    last = n_classes + 1
+    assert tuples(corner, "row_ord", "col_ord", "acres") == [(last, last, 50 * n_classes)]
+
+
 def test_ambiguous_class_lists_are_refused(spark):
     with pytest.raises(ValueError, match="share"):
         ClassAxis.of(frame(spark, "cover_classes", [(1, "A", "X"), (2, "B", "X")]))
