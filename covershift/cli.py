@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +22,8 @@ from covershift.plans import (
 )
 from covershift.plans.folder_review import FolderReview
 from covershift.plans.outputs import TABLES, Outputs
-from covershift.session import partition_per_core, session_builder
-from covershift.settings import Settings
+from covershift.session import start_session
+from covershift.settings import SHARED_CODE_MODES, Measures, Settings
 from covershift.streaming import backfills
 
 _JOB_MODULES = (
@@ -40,6 +41,7 @@ _JOB_MODULES = (
 )
 _PREVIEW_ROWS = 50
 _SETTINGS_HELP = "TOML file that names the folders and lookups"
+_YEARS_HELP = "only the periods between two of these years"
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -61,8 +63,35 @@ def _preview(title: str, rows: DataFrame) -> int:
     return count
 
 
+def _given_measures(options: argparse.Namespace) -> dict:
+    given = {field.name: getattr(options, field.name, None) for field in fields(Measures)}
+    return {name: value for name, value in given.items() if value is not None}
+
+
+def _folder_review(spark: SparkSession, options: argparse.Namespace) -> FolderReview:
+    measures = replace(options.settings.measures, **_given_measures(options))
+    return FolderReview(spark, replace(options.settings, measures=measures))
+
+
+def _job_arguments(options: argparse.Namespace) -> dict:
+    """The keyword arguments that the options stand for. One that the job lacks is an error."""
+    parameters = inspect.signature(jobs()[options.job]).parameters
+    given = {
+        "measures": _given_measures(options),
+        "editions": options.editions,
+        "folders": dict(options.folder),
+        "years": options.years,
+    }
+    arguments = {name: value for name, value in given.items() if value}
+    if unknown := arguments.keys() - parameters.keys():
+        raise ValueError(f"{options.job} takes no {' and no '.join(sorted(unknown))}")
+    if "measures" in arguments:
+        arguments["measures"] = replace(parameters["measures"].default, **arguments["measures"])
+    return arguments | ({"out_dir": options.out} if "out_dir" in parameters else {})
+
+
 def _review(spark: SparkSession, options: argparse.Namespace) -> int:
-    run = FolderReview(spark, options.settings)
+    run = _folder_review(spark, options)
     written = run.review(options.counties, options.county_file, options.column)
     for table in ("request_problems", "county_problems"):
         _preview(f"Rows in {run.outputs[table].path}", run.outputs[table].read())
@@ -70,22 +99,27 @@ def _review(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _review_all(spark: SparkSession, options: argparse.Namespace) -> int:
-    run = FolderReview(spark, options.settings)
+    run = _folder_review(spark, options)
     run.review_all(options.batches, options.retry_failed).groupBy("status").count().show()
     return 0
 
 
+def _review_delivered(spark: SparkSession, options: argparse.Namespace) -> int:
+    run = _folder_review(spark, options)
+    written = run.review_delivered(options.years)
+    _preview("Rejected files", run.outputs["rejected_files"].last_written())
+    return 0 if _preview("Workbooks written", written) else 1
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
-    run = FolderReview(spark, options.settings)
+    run = _folder_review(spark, options)
     print(f"Records in {run.outputs['rat_records'].path}: {run.ingest().count()}")
     _preview("Rejected files", run.outputs["rejected_files"].read())
     return 0
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
-    job = jobs()[options.job]
-    stores = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, options.tables, options.out) if stores else job(spark, options.tables)
+    result = jobs()[options.job](spark, options.tables, **_job_arguments(options))
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -98,6 +132,12 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    for folder in Outputs(spark, options.out)[options.table].compact().superseded():
+        print(folder)
+    return 0
+
+
 def _settings(path: str) -> Settings:
     try:
         return Settings.from_toml(path)
@@ -105,6 +145,14 @@ def _settings(path: str) -> Settings:
         raise argparse.ArgumentTypeError(str(fault)) from None
 
 
+def _add_measures(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("measures")
+    group.add_argument("--pixel-area-m2", type=float, help="the ground that one pixel covers")
+    group.add_argument("--shared-codes", choices=SHARED_CODE_MODES, help="for codes of one pair")
+    group.add_argument("--min-share", type=float, help="of the area, for an unlikely transition")
+    group.add_argument("--min-ratio", type=float, help="of all change, for an edition difference")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("covershift", description="Check land-cover change maps.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -122,6 +170,11 @@ def _parser() -> argparse.ArgumentParser:
     every.add_argument("--retry-failed", action="store_true", help="reopen the failed counties")
     every.set_defaults(action=_review_all)
 
+    found = commands.add_parser("review-delivered", help="review whatever lies in the folders")
+    found.add_argument("settings", type=_settings, help=_SETTINGS_HELP)
+    found.add_argument("--years", type=int, nargs="+", help=_YEARS_HELP)
+    found.set_defaults(action=_review_delivered)
+
     ingest = commands.add_parser("ingest", help="load all attribute tables into one typed table")
     ingest.add_argument("settings", type=_settings, help=_SETTINGS_HELP)
     ingest.set_defaults(action=_ingest)
@@ -133,7 +186,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--tables", required=True, help="folder of the input tables")
     run.add_argument("--out", help="folder for the tables that the job keeps up to date")
     run.add_argument("--save", help="new folder for the result, in place of a preview")
+    run.add_argument("--editions", nargs=2, metavar=("NEW", "OLD"), help="the two to compare")
+    run.add_argument("--years", type=int, nargs="+", help=_YEARS_HELP)
+    run.add_argument(
+        "--folder",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("EDITION", "PATH"),
+        help="read this edition's files from a folder; may be repeated",
+    )
     run.set_defaults(action=_run)
+    for command in (some, every, found, run):
+        _add_measures(command)
 
     show = commands.add_parser("show", help="print rows of a stored table")
     show.add_argument("table", choices=TABLES, metavar="table")
@@ -141,6 +206,11 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--county", help="only this county")
     show.add_argument("--rows", type=int, default=_PREVIEW_ROWS)
     show.set_defaults(action=_show)
+
+    compact = commands.add_parser("compact", help="merge a table's writes; list unused folders")
+    compact.add_argument("table", choices=TABLES, metavar="table")
+    compact.add_argument("--out", required=True, help="the output folder")
+    compact.set_defaults(action=_compact)
     return parser
 
 
@@ -155,8 +225,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.command == "review":
         if not options.counties and not (options.county_file and options.column):
             parser.error("review needs --counties, or --county-file together with --column")
+    try:
+        Measures(**_given_measures(options))
+        if options.command == "run":
+            _job_arguments(options)
+    except ValueError as fault:
+        parser.error(str(fault))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("covershift").setLevel(logging.INFO)
-    spark = session_builder().getOrCreate()
-    with partition_per_core(spark):
-        return options.action(spark, options)
+    return options.action(start_session(), options)

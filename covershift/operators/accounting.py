@@ -13,6 +13,8 @@ from covershift.operators.transitions import code_totals
 from covershift.schemas import DELIVERY, PAIR, RASTER
 from covershift.session import materialize
 
+COPIES_PER_SHARE = 100_000
+
 
 def misplaced_deliveries(rows: DataFrame, years: DataFrame, tiles: DataFrame) -> DataFrame:
     """The deliveries whose county, period or tile is not an approved one, with that ``fault``."""
@@ -55,11 +57,24 @@ def validate_rows(rows: DataFrame, years: DataFrame, tiles: DataFrame, legend: L
     )
 
 
-def validation_summary(checked: DataFrame) -> DataFrame:
-    """``n_rows`` and ``pixels`` per raster and status of ``validate_rows``."""
-    return checked.groupBy(*RASTER, "status").agg(
-        F.sum("copies").alias("n_rows"),
-        sum_or_zero(F.col("copies") * F.col("pixel_count")).alias("pixels"),
+def unfold_copies(checked: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say. A flood of equal rows is shared among tasks."""
+    copies, columns = F.col("copies"), checked.drop("copies").columns
+    tasks = int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    floods = (
+        checked.where(copies > COPIES_PER_SHARE)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_SHARE))))
+        .repartition(tasks, *columns, "first")
+        .select(*columns, F.least(copies - F.col("first"), F.lit(COPIES_PER_SHARE)).alias("copies"))
+    )
+    shares = checked.where(copies <= COPIES_PER_SHARE).unionByName(floods)
+    return shares.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).select(*columns)
+
+
+def validation_summary(rows: DataFrame) -> DataFrame:
+    """``n_rows`` and ``pixels`` per raster and ``status`` of attribute rows."""
+    return rows.groupBy(*RASTER, "status").agg(
+        F.count("*").alias("n_rows"), sum_or_zero("pixel_count").alias("pixels")
     )
 
 
@@ -219,18 +234,17 @@ def lookup_drift(sent: DataFrame, rows: DataFrame, legend: Legend) -> DataFrame:
     usage = rows.groupBy("code").agg(
         F.count_distinct("unit_id").alias("n_units"), F.sum("pixel_count").alias("pixels")
     )
-    return (
+    drift = (
         sent.withColumn("kind", kind)
         .where(F.col("kind").isNotNull())
         .unionByName(removed, allowMissingColumns=True)
-        .join(usage, "code", "left")
-        .select(
-            "file_path",
-            "code",
-            "kind",
-            "approved_label",
-            "sent_label",
-            or_zero("n_units").alias("n_units"),
-            pixels_to_acres(or_zero("pixels")).alias("acres"),
-        )
+    )
+    return balanced_join(drift, materialize(usage), ["code"], ["file_path"], "left").select(
+        "file_path",
+        "code",
+        "kind",
+        "approved_label",
+        "sent_label",
+        or_zero("n_units").alias("n_units"),
+        pixels_to_acres(or_zero("pixels")).alias("acres"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from covershift.functions.paths import RAT_SUFFIX, input_folder, rat_path
 from covershift.functions.years import EDITION_YEARS, expected_rasters
+from covershift.operators.skew import balanced_join
 from covershift.schemas import RASTER
 
 YEARS = ["t1", "t2", "t3"]
@@ -17,12 +18,11 @@ def select_units(requested: DataFrame, years: DataFrame) -> DataFrame:
 
     It is the request's own failure, or ``unknown_unit``, or ``ok``.
     """
-    is_id = F.col("failure").isNull()
-    known = years.select(F.col("unit_id").alias("known"), *YEARS)
-    status = F.when(F.col("known").isNull(), "unknown_unit").otherwise("ok")
-    return requested.join(known, is_id & (F.col("unit_id") == F.col("known")), "left").select(
-        "request_id", "unit_id", F.coalesce("failure", status).alias("status"), *YEARS
-    )
+    known = years.withColumn("known", F.lit("ok"))
+    status = F.coalesce("failure", "known", F.lit("unknown_unit"))
+    own_years = [F.when(status == "ok", F.col(t)).alias(t) for t in years.drop("unit_id").columns]
+    joined = balanced_join(requested, known, ["unit_id"], ["request_id"], "left")
+    return joined.select("request_id", "unit_id", status.alias("status"), *own_years)
 
 
 def period_pairs(
@@ -32,9 +32,11 @@ def period_pairs(
     return years.select("unit_id", F.inline(expected_rasters(edition_years)))
 
 
-def rat_manifest(years: DataFrame) -> DataFrame:
+def rat_manifest(
+    years: DataFrame, edition_years: Mapping[str, Sequence[str]] = EDITION_YEARS
+) -> DataFrame:
     """``period_pairs`` with the ``file_path`` of each raster's attribute table."""
-    return period_pairs(years).withColumn("file_path", rat_path())
+    return period_pairs(years, edition_years).withColumn("file_path", rat_path())
 
 
 def check_manifest(manifest: DataFrame, files: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Corrected deliveries. A fix replaces its delivery whole, and one without entries withdraws it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,11 +71,11 @@ def merge_fixes(rows: DataFrame, fixes: DataFrame) -> DataFrame:
     return untouched.unionByName(corrected)
 
 
-def delivery_summary(stored: DataFrame) -> DataFrame:
+def delivery_summary(stored: DataFrame, keys: Sequence[str] = DELIVERY) -> DataFrame:
     """What each delivery holds after merging, and which fix it came from."""
     return (
         stored.where(~F.col("withdrawn"))
-        .groupBy(*DELIVERY, "fix_id")
+        .groupBy(*keys, "fix_id")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("code").alias("n_codes"),

@@ -1,39 +1,85 @@
-"""The five sheets of a county's report, as one long table."""
+"""The sheets of a county's report, as one long table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from covershift.functions.area import e4_to_acres, or_zero
-from covershift.functions.labels import TOTALS_SHEET, is_matrix_sheet, report_label
-from covershift.operators.editions import compare_editions
+from covershift.functions.area import E4_PER_ACRE, e4_to_acres, or_zero, pixels_to_acres
+from covershift.functions.arrays import record
+from covershift.functions.labels import (
+    INVALID,
+    TOTALS_SHEET,
+    UNLIKELY,
+    is_matrix_sheet,
+    report_label,
+)
 from covershift.operators.legend import Legend
 from covershift.operators.matrix import (
     change_cells,
-    change_matrices,
     flag_counts,
+    matrix_grids,
     summed_total_change,
+    unfold_grids,
+    with_severity,
 )
 from covershift.operators.totals import class_totals
 from covershift.operators.transitions import code_totals
-from covershift.schemas import PAIR, RASTER
+from covershift.schemas import PAIR, PERIOD, RASTER
+from covershift.settings import Measures
+
+
+def _sheet_grids(grids: DataFrame, n_classes: int) -> DataFrame:
+    """The sheet of each of ``matrix_grids``, and its difference from the edition before it, if any.
+
+    An amount is a value of the ``grid`` over the sheet's ``divisor``.
+    """
+    by_edition = Window.partitionBy(*PERIOD).orderBy("edition")
+    grid, edition, older = F.col("grid"), F.col("edition"), F.col("older")
+    gaps = F.zip_with(grid, older.grid, lambda new, old: F.zip_with(new, old, lambda a, b: a - b))
+    matrix = record(sheet=report_label(edition), grid=grid, divisor=E4_PER_ACRE, is_matrix=True)
+    difference = record(
+        sheet=report_label(edition, older.edition),
+        grid=gaps,
+        divisor=grid[n_classes][n_classes],
+        is_matrix=False,
+    )
+    return (
+        grids.withColumn("older", F.lag(F.struct(edition, grid)).over(by_edition))
+        .select("unit_id", "pixels", F.inline_outer(F.array(matrix, difference)))
+        .where(grid.isNotNull())
+    )
+
+
+def _finding(n_classes: int, measures: Measures) -> Column:
+    amount, severity = F.col("amount"), F.col("severity")
+    share = F.try_divide(amount, pixels_to_acres(F.col("pixels"), measures.pixel_area_m2))
+    is_gap = ~F.col("is_matrix") & (F.greatest("row_ord", "col_ord") <= n_classes)
+    return (
+        F.when(severity == INVALID, "fix")
+        .when((severity == UNLIKELY) & (share >= measures.min_share), "inspect")
+        .when(is_gap & (F.abs(amount) >= measures.min_ratio), "differs")
+    )
 
 
-def report_rows(tables: DataFrame, legend: Legend) -> DataFrame:
-    """The flagged matrices, the edition difference and the totals of ``county_tables``.
+def report_rows(tables: DataFrame, legend: Legend, measures: Measures = Measures()) -> DataFrame:
+    """The flagged matrices, the edition differences and the totals of ``county_tables``.
 
-    A row is one position of one ``sheet``. Its ``amount`` is in acres, except on the difference
-    sheet, where it is a fraction of the new edition's total change.
+    A row is one position of one ``sheet``. Of the editions that have a period, each is compared
+    with the one whose name comes before it. ``amount`` is in acres, except on such a difference
+    sheet, where it is a fraction of the newer edition's total change. ``finding`` is ``fix`` for an
+    invalid cell, ``inspect`` for a large unlikely one, and ``differs`` for a large difference.
     """
-    matrices = change_matrices(tables, legend)
-    difference = compare_editions(matrices).withColumnRenamed("diff_ratio", "amount")
-    totals = class_totals(tables, legend).withColumnsRenamed(
+    n_classes = len(legend.axis)
+    grids = _sheet_grids(matrix_grids(tables, legend, measures), n_classes)
+    is_flaggable = F.col("is_matrix") & (F.col("acres_e4") > 0)
+    totals = class_totals(tables, legend, measures.pixel_area_m2).withColumnsRenamed(
         {"land_cover": "row_label", "label": "col_label", "acres": "amount"}
     )
     return (
-        matrices.withColumns({"sheet": report_label(F.col("edition")), "amount": F.col("acres")})
-        .unionByName(difference, allowMissingColumns=True)
+        with_severity(unfold_grids(grids, legend.axis), legend, is_flaggable)
+        .withColumn("amount", F.try_divide("acres_e4", "divisor"))
+        .withColumn("finding", _finding(n_classes, measures))
         .unionByName(totals.withColumn("sheet", F.lit(TOTALS_SHEET)), allowMissingColumns=True)
-        .select("unit_id", "sheet", "row_label", "col_label", "amount", "severity")
+        .select("unit_id", "sheet", "row_label", "col_label", "amount", "severity", "finding")
     )
 
 

@@ -13,7 +13,7 @@ from covershift.operators.totals import class_totals
 from covershift.operators.transitions import county_tables
 from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import Outputs
-from covershift.schemas import PERIOD, RASTER
+from covershift.schemas import DELIVERY, PERIOD, RASTER
 from covershift.session import cached
 
 
@@ -25,10 +25,13 @@ def apply_rat_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     inputs = Inputs(spark, data_dir)
     table = Outputs(spark, out_dir)["attribute_rows"]
-    if not table.exists():
+    due = fixes.current_fixes(inputs["rat_fixes"])
+    if table.exists():
+        due = fixes.unapplied_fixes(due, table.read_buckets_of(inputs["rat_fixes"]))
+    else:
         table.overwrite(fixes.as_unfixed(inputs["rat_rows"]))
-    due = fixes.unapplied_fixes(fixes.current_fixes(inputs["rat_fixes"]), table.read())
-    return table.replace(fixes.fix_rows(due)).read_summary(fixes.delivery_summary)
+    summary = table.replace(fixes.fix_rows(due)).read_summary(fixes.delivery_summary)
+    return summary.select(*DELIVERY, *summary.drop(*DELIVERY).columns)
 
 
 def fix_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """The review of delivery folders on disk, with the lookup and the mapped years in CSV files."""
 
 import logging
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covershift.operators.counties import YEARS, select_units
+from covershift.functions.paths import RAT_SUFFIX
+from covershift.functions.text import calendar_year
+from covershift.operators.counties import select_units
 from covershift.operators.legend import Legend
 from covershift.plans.intake import load_rat_files
 from covershift.plans.outputs import Outputs
@@ -47,16 +50,23 @@ class FolderReview:
             [(0, None, counties, county_file, column)], SCHEMAS["qa_requests"]
         )
         resolved = select_units(spreadsheets.read_units(request, files), self.years)
-        reported = self._review.run_requests(resolved).select("unit_id").distinct()
-        return self.outputs["workbooks"].read().join(reported, "unit_id")
+        self._review.run_requests(materialize(resolved), self._folders)
+        return self.outputs["workbooks"].last_written().select("unit_id", "path", "sheets")
 
     def review_all(self, batches: int, retry_failed: bool = False) -> DataFrame:
         """Review every county that has mapped years, resuming an earlier run; return its record."""
-        return self._review.run_in_batches(self.years, batches, retry_failed=retry_failed)
+        years, folders = self.years, self._folders
+        return self._review.run_in_batches(years, folders, batches, retry_failed=retry_failed)
+
+    def review_delivered(self, years: Sequence[int] | None = None) -> DataFrame:
+        """Review whatever lies in the folders, mapped years or not, and list the workbooks."""
+        self._review.run_loaded(load_rat_files(self._folders.read(RAT_SUFFIX), self.outputs), years)
+        return self.outputs["workbooks"].last_written().select("unit_id", "path", "sheets")
 
     def ingest(self) -> DataFrame:
         """Load every attribute table in the folders into ``rat_records``, and return that."""
-        return load_rat_files(self._folders.read(), self.outputs)
+        load_rat_files(self._folders.read(RAT_SUFFIX), self.outputs)
+        return self.outputs["rat_records"].read()
 
     @cached_property
     def legend(self) -> Legend:
@@ -78,13 +88,27 @@ class FolderReview:
     @cached_property
     def years(self) -> DataFrame:
         """Each county's mapped years, from its last line in the sheet."""
-        sheet = self._sheet(self._settings.years, spreadsheets.YEAR_COLUMNS)
-        records = spreadsheets.read_unit_years(sheet).where(F.col("unit_id") != "")
-        return records.groupBy("unit_id").agg(*[F.max_by(y, "line_no").alias(y) for y in YEARS])
+        titles = {name: title for title, name in self._year_names.items()}
+        years = [F.max_by(calendar_year(F.col(name)), "line_no").alias(name) for name in titles]
+        titles["unit_id"] = spreadsheets.YEAR_COLUMNS["unit_id"]
+        records = spreadsheets.read_records(self._sheet(self._settings.years, titles), **titles)
+        return records.where(F.col("unit_id") != "").groupBy("unit_id").agg(*years)
+
+    @cached_property
+    def _year_names(self) -> dict[str, str]:
+        """A column name for each title of the sheet of years that an edition uses."""
+        settings = self._settings
+        titles = {title for edition in settings.editions for title in settings.years_of(edition)}
+        return {title: f"t{number}" for number, title in enumerate(sorted(titles), start=1)}
 
     @cached_property
     def _review(self) -> Review:
-        return Review(self._folders, self.legend, self.outputs, with_workbooks=True)
+        settings = self._settings
+        covered = {
+            edition: [self._year_names[title] for title in settings.years_of(edition)]
+            for edition in settings.editions
+        }
+        return Review(self.legend, self.outputs, settings.measures, covered, with_workbooks=True)
 
     def _sheet(self, path: str, columns: dict[str, str]) -> DataFrame:
         files = spreadsheets.read_csv_files(self._spark, path)

@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covershift.functions.paths import RAT_SUFFIX
 from covershift.operators import accounting, counties
 from covershift.operators.legend import split_labels
 from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import Outputs
-from covershift.session import cached, materialize, new_folder
+from covershift.session import materialize
 from covershift.sources import dbase, spreadsheets
 from covershift.sources.folders import ArchivedFiles
 
@@ -28,21 +29,32 @@ def audit_rat_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def load_rat_files(files: DataFrame, outputs: Outputs) -> DataFrame:
-    """Store the records of ``files``, replacing earlier loads of them, and list the unreadable.
+    """Store the records of ``files`` in one pass, replacing earlier loads, and list the unreadable.
 
-    A file that has become unreadable keeps the records of its last good load.
+    A file that has become unreadable keeps the records of its last good load. The result has the
+    ``file_path``, ``status`` and ``raster`` of every file.
     """
-    opened = materialize(dbase.open_files(files))
-    outputs["rejected_files"].replace(dbase.rejected_files(opened), covering=opened)
-    rasters = opened.where(F.col("status") == dbase.OK).select("raster.*")
-    return outputs["rat_records"].replace(dbase.read_rats(opened), covering=rasters).read()
+    table = outputs["rat_records"]
+    draft = table.draft(dbase.records_and_files(dbase.open_files(files)), aside="file")
+    audit = draft.set_aside.select("file.*")
+    outputs["rejected_files"].replace(dbase.rejected_files(audit), covering=audit)
+    table.replace(draft, covering=audit.where(F.col("status") == dbase.OK).select("raster.*"))
+    return audit
+
+
+def load_archive(files: DataFrame, outputs: Outputs) -> DataFrame:
+    """``load_rat_files`` from the input folders that the table ``files`` restores."""
+    archive = ArchivedFiles(files.where(F.col("file_path").endswith(RAT_SUFFIX)))
+    with archive.unpacked() as folders:
+        found = folders.read().unionByName(archive.unsafe(), allowMissingColumns=True)
+        return load_rat_files(found, outputs)
 
 
 def ingest_rat_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore the archived input folders, and load their dBASE files into one typed table."""
-    archive = ArchivedFiles(Inputs(spark, data_dir)["rat_files"])
-    files = archive.unpack(new_folder(spark)).read().unionByName(archive.unsafe())
-    return load_rat_files(files, Outputs(spark, out_dir))
+    outputs = Outputs(spark, out_dir)
+    load_archive(Inputs(spark, data_dir)["rat_files"], outputs)
+    return outputs["rat_records"].read()
 
 
 def rat_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,10 +115,12 @@ def validate_rat_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Split the tile rows into a clean table and a quarantine, and account for every row."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     rows = inputs.checked("rat_rows")
-    is_clean = F.col("status") == "ok"
     years, tiles = inputs["mapped_years"], inputs["map_tiles"]
-    with cached(accounting.validate_rows(rows, years, tiles, inputs.legend)) as checked:
-        quarantine = outputs["quarantined_rows"].overwrite(checked.where(~is_clean))
-        clean = outputs["clean_rows"].overwrite(checked.where(is_clean).select(*rows.columns))
-    accepted = clean.read().withColumns({"status": F.lit("ok"), "copies": F.lit(1)})
+    checked = accounting.validate_rows(rows, years, tiles, inputs.legend)
+    rejection = F.when(F.col("status") != "ok", F.struct("status", "copies")).alias("rejection")
+    clean, quarantine = outputs["clean_rows"], outputs["quarantined_rows"]
+    draft = clean.draft(checked.select(*rows.columns, rejection), aside="rejection")
+    rejected = draft.set_aside.select(*rows.columns, "rejection.*")
+    quarantine.overwrite(accounting.unfold_copies(rejected))
+    accepted = clean.overwrite(draft).read().withColumn("status", F.lit("ok"))
     return accounting.validation_summary(quarantine.read().unionByName(accepted))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covershift.functions.labels import TOTALS_SHEET
 from covershift.functions.text import quoted_name
 from covershift.operators import editions as edition_ops
 from covershift.operators import matrix, sheets, totals, transitions
@@ -12,6 +13,8 @@ from covershift.operators.legend import Legend
 from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import Outputs
 from covershift.schemas import EDITIONS
+from covershift.settings import Measures
+from covershift.sources.sheets import read_sheets, sheet_files
 
 
 def decode_transitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -21,18 +24,23 @@ def decode_transitions(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Outputs(spark, out_dir)["transitions"].replace(decoded).read()
 
 
-def change_matrices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def change_matrices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Measures = Measures()
+) -> DataFrame:
     """Store the from/to matrix in acres, with margins and flags, of every raster."""
     inputs = Inputs(spark, data_dir)
-    matrices = matrix.change_matrices(inputs.county_tables(), inputs.legend)
+    matrices = matrix.change_matrices(inputs.county_tables(), inputs.legend, measures)
     return Outputs(spark, out_dir)["matrices"].replace(matrices).read()
 
 
-def full_name_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_name_matrices(
+    spark: SparkSession, data_dir: str, measures: Measures = Measures()
+) -> DataFrame:
     """Change matrices for a map without a class list: the lookup supplies classes and order."""
     inputs = Inputs(spark, data_dir)
     legend = Legend(inputs["change_lookup"])
-    return matrix.plain_matrices(transitions.county_tables(inputs["rat_rows"], legend), legend)
+    tables = transitions.county_tables(inputs["rat_rows"], legend)
+    return matrix.plain_matrices(tables, legend, measures)
 
 
 def edition_difference(
@@ -53,29 +61,34 @@ def edition_difference(
     return outputs["differences"].overwrite(differences).read()
 
 
-def class_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def class_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Measures = Measures()
+) -> DataFrame:
     """Store each county's acres of every class, at both dates of each of its rasters."""
     inputs = Inputs(spark, data_dir)
-    result = totals.class_totals(inputs.county_tables(), inputs.legend)
+    result = totals.class_totals(inputs.county_tables(), inputs.legend, measures.pixel_area_m2)
     return Outputs(spark, out_dir)["totals"].replace(result).read()
 
 
-def matrix_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def matrix_sheets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Measures = Measures()
+) -> DataFrame:
     """Export every change matrix as a wide CSV sheet, and return what the files hold.
 
-    Every line starts with its county and sheet name, and a county's sheets lie together in one
-    file. ``files_of(unit_id)`` on the stored table names it, and ``read(unit_id)`` loads it.
+    A sheet lies at ``<out_dir>/counties/<county>/<sheet>.csv``.
     """
     inputs = Inputs(spark, data_dir)
     axis = inputs.legend.axis
-    wide = sheets.matrix_wide(matrix.matrix_grids(inputs.county_tables(), inputs.legend), axis)
+    grids = matrix.matrix_grids(inputs.county_tables(), inputs.legend, measures)
+    wide = sheets.matrix_wide(grids, axis)
     # As a double, a single pixel would be written 2.0E-4 rather than 0.0002.
     plain = {
-        title: F.col(quoted_name(title)).cast("decimal(18, 4)")
+        title: F.col(quoted_name(title)).cast("decimal(24, 4)")
         for title in sheets.value_columns(axis)
     }
-    table = Outputs(spark, out_dir)["matrix_sheets"].replace(wide.withColumns(plain))
-    return sheets.conform_sheets(table.read(), axis)
+    export = Outputs(spark, out_dir).export("matrix_sheets")
+    export.replace(sheet_files(wide.withColumns(plain), F.col("sheet")))
+    return read_sheets(export.read(), wide.schema)
 
 
 def read_matrix_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -84,9 +97,16 @@ def read_matrix_sheets(spark: SparkSession, data_dir: str, out_dir: str | None =
     return sheets.read_matrix(matrix_sheets(spark, data_dir, out_dir), axis)
 
 
-def totals_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export each county's class totals as a CSV sheet, with its six dates side by side."""
+def totals_sheets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Measures = Measures()
+) -> DataFrame:
+    """Export each county's class totals as a CSV sheet, with its six dates side by side.
+
+    The sheet lies at ``<out_dir>/counties/<county>/LC_Totals.csv``.
+    """
     inputs = Inputs(spark, data_dir)
-    wide = sheets.totals_wide(totals.total_acres(inputs.period_totals()), inputs["mapped_years"])
-    counties = inputs["rat_rows"]
-    return Outputs(spark, out_dir)["totals_sheets"].replace(wide, covering=counties).read()
+    per_raster = totals.total_acres(inputs.period_totals())
+    wide = sheets.totals_wide(per_raster, inputs["mapped_years"], measures.pixel_area_m2)
+    export = Outputs(spark, out_dir).export("totals_sheets")
+    export.replace(sheet_files(wide, F.lit(TOTALS_SHEET)), covering=inputs["rat_rows"])
+    return read_sheets(export.read(), wide.schema)

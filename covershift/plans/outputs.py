@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from covershift.schemas import DELIVERY, RASTER
 from covershift.session import output_folder
-from covershift.sources.sheets import SheetTable
+from covershift.sources.exports import Export
 from covershift.sources.store import Layout, StoredTable
 
 _RUN_RECORD = (
@@ -29,9 +29,11 @@ TABLES = {
     "pixel_counts": partial(StoredTable, order=[*RASTER, "code"]),
     "required_fixes": partial(StoredTable, order=RASTER, layout=Layout.BY_COUNTY_SPLIT),
     "rat_records": partial(StoredTable, key=RASTER, order=["record_no"]),
-    "matrix_sheets": partial(SheetTable, order=["sheet", "row_ord"]),
-    "totals_sheets": partial(SheetTable, order=["row_ord"]),
-    "workbooks": _flat("unit_id"),
+    "corrected_chips": _flat("unit_id"),
+    "corrected_pixels": _flat("unit_id"),
+    "matrix_sheets": StoredTable,
+    "totals_sheets": StoredTable,
+    "workbooks": StoredTable,
     "run_record": _flat("unit_id", schema=_RUN_RECORD),
     "request_problems": _flat("request_id"),
     "county_problems": _flat("unit_id"),
@@ -44,7 +46,7 @@ TABLES = {
     "years_quarantine": _flat("file_path"),
     "clean_rows": _flat(*DELIVERY),
     "quarantined_rows": _flat(*DELIVERY),
-    "attribute_rows": _flat(*DELIVERY),
+    "attribute_rows": partial(StoredTable, key=[*RASTER, "tile_id"], layout=Layout.BY_COUNTY_SPLIT),
     "fix_history": _flat("fix_id"),
     "cluster_means": _flat("cluster_no"),
     "tile_moments": _flat("edition"),
@@ -61,3 +63,7 @@ class Outputs:
 
     def __getitem__(self, table: str) -> StoredTable:
         return TABLES[table](self._spark, f"{self.folder}/{table}")
+
+    def export(self, table: str) -> Export:
+        """The files under ``counties/`` that ``table`` lists."""
+        return Export(f"{self.folder}/counties", self[table])

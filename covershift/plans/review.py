@@ -1,113 +1,145 @@
-"""The review run: from requested counties and their attribute-table files to stored reports."""
+"""The review run: from counties and their attribute-table files to stored reports."""
 
 import logging
-import uuid
-from datetime import UTC, datetime
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covershift.functions.years import years_in_order
-from covershift.operators.counties import YEARS, rat_manifest
+from covershift.functions.paths import RAT_SUFFIX
+from covershift.functions.years import EDITION_YEARS, years_in_order
+from covershift.operators.counties import rat_manifest
 from covershift.operators.legend import Legend
 from covershift.operators.report import report_rows, report_summary
 from covershift.operators.transitions import county_tables
 from covershift.plans.inputs import Inputs
-from covershift.plans.intake import resolve_requested_units
+from covershift.plans.intake import load_archive, load_rat_files, resolve_requested_units
 from covershift.plans.outputs import Outputs
-from covershift.session import cached, materialize, new_folder
+from covershift.session import cached, materialize
+from covershift.settings import Measures
 from covershift.sources import dbase
-from covershift.sources.folders import ArchivedFiles, FileSource, write_files
+from covershift.sources.folders import ArchivedFiles, FileSource, InputFolders
 from covershift.sources.workbooks import workbooks
 
 DONE = "done"
 BAD_YEARS = "bad_years"
+OPEN_REVIEW = Measures(shared_codes="sum", min_share=0.0001, min_ratio=0.02)
 _RULES_TO_LOG = 50
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
 class Review:
-    """Reviews counties from one set of input files into one output folder.
+    """Reviews counties into one output folder.
 
-    Reports go to the table ``reports``, and whatever is wrong to ``request_problems``,
-    ``county_problems`` and ``rule_problems``. A county that fails keeps the report it had, and
-    never holds up the others.
+    ``edition_years`` names the columns of mapped years that each edition covers. Reports go to the
+    table ``reports``, and whatever is wrong to ``request_problems``, ``county_problems`` and
+    ``rule_problems``. A county that fails keeps the report it had, and never holds up the others.
     """
 
-    def __init__(
-        self, files: FileSource, legend: Legend, outputs: Outputs, with_workbooks: bool = False
-    ):
-        self._files = files
-        self._legend = legend
-        self._outputs = outputs
-        self._with_workbooks = with_workbooks
+    legend: Legend
+    outputs: Outputs
+    measures: Measures = Measures()
+    edition_years: Mapping[str, Sequence[str]] = field(default_factory=EDITION_YEARS.copy)
+    with_workbooks: bool = False
 
-    def run_requests(self, resolved: DataFrame) -> DataFrame:
-        """Review the counties of ``select_units``, and return the stored rows of their reports."""
+    def requested_files(self, resolved: DataFrame) -> DataFrame:
+        """``unit_id`` and ``file_path`` of the files that ``run_requests`` will open."""
+        return self._manifest(_requested_years(resolved))
+
+    def run_requests(self, resolved: DataFrame, files: FileSource) -> DataFrame:
+        """Review the counties of materialized ``select_units``, and return their stored reports."""
         self._check_rules()
-        resolved = materialize(resolved)
-        is_ok = F.col("status") == "ok"
-        refused = resolved.where(~is_ok).select("request_id", "unit_id", "status")
-        self._outputs["request_problems"].replace(refused, covering=resolved)
-        outcomes = self._review(resolved.where(is_ok).select("unit_id", *YEARS).distinct())
-        return self._stored_reports(outcomes)
+        refused = resolved.where(F.col("status") != "ok").select("request_id", "unit_id", "status")
+        self.outputs["request_problems"].replace(refused, covering=resolved)
+        self._review(_requested_years(resolved), files.fetch(self.requested_files(resolved)))
+        return self.outputs["reports"].last_written()
 
     def run_in_batches(
-        self, years: DataFrame, batches: int, limit: int | None = None, retry_failed: bool = False
+        self,
+        years: DataFrame,
+        files: FileSource,
+        batches: int,
+        limit: int | None = None,
+        retry_failed: bool = False,
     ) -> DataFrame:
         """Review the counties of ``years`` that are not yet on the run record, and return that.
 
-        The counties are dealt into ``batches``. A batch enters the record only after its reports
-        are committed, so a run that stops anywhere loses at most one batch of work. ``limit``
-        ends this sitting after that many batches. ``retry_failed`` reopens the failed counties.
+        The counties are dealt into ``batches`` once. A batch enters the record only after its
+        reports are committed, so a run that stops anywhere loses at most one batch of work.
+        ``limit`` ends this sitting after that many batches. ``retry_failed`` reopens the failed
+        counties.
         """
-        record = self._outputs["run_record"]
+        record = self.outputs["run_record"]
         if not record.exists():
             self._check_rules()
         settled = record.read().where(F.col("status") == DONE) if retry_failed else record.read()
-        pending = years.join(settled, "unit_id", "left_anti").withColumn(
-            "batch", F.pmod(F.xxhash64("unit_id"), F.lit(batches))
-        )
-        open_batches = sorted(row.batch for row in pending.select("batch").distinct().collect())
-        for batch in open_batches[:limit]:
-            outcomes = self._review(pending.where(F.col("batch") == batch))
-            figures = report_summary(self._stored_reports(outcomes))
-            record.replace(outcomes.join(figures, "unit_id", "left"))
-            log.info("Finished batch %d of %d", batch + 1, batches)
+        pending = materialize(years.join(settled, "unit_id", "left_anti"))
+        batch = F.pmod(F.xxhash64("unit_id"), F.lit(batches))
+        numbers = sorted(number for (number,) in pending.select(batch).distinct().collect())[:limit]
+        wanted = self._manifest(pending.where(batch.isin(numbers))).withColumn("batch", batch)
+        with files.fetching_batches(wanted) as fetch:
+            for number in numbers:
+                outcomes = self._review(pending.where(batch == number), fetch(number))
+                figures = report_summary(self.outputs["reports"].last_written())
+                record.replace(outcomes.join(figures, "unit_id", "left"))
+                log.info("Finished batch %d of %d", number + 1, batches)
         return record.read()
 
+    def run_loaded(self, audit: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
+        """Review whatever ``load_rat_files`` has just stored, and return the reports.
+
+        No mapped years are needed. With ``years``, only the periods between two of them count.
+        """
+        self._check_rules()
+        records = self.outputs["rat_records"].last_written()
+        if years is not None:
+            early, late = (F.col(year).isin(list(years)) for year in ("early_year", "late_year"))
+            records = records.where(early & late)
+        self._store(records, audit.select("raster.unit_id").dropna())
+        return self.outputs["reports"].last_written()
+
     def _check_rules(self) -> None:
-        stored = self._outputs["rule_problems"].overwrite(self._legend.unknown_class_rules())
+        stored = self.outputs["rule_problems"].overwrite(self.legend.unknown_class_rules())
         for rule in stored.read().take(_RULES_TO_LOG):
             message = "Rule %d names an unknown class and flags nothing: %r to %r"
             log.warning(message, rule.rule_no, rule.from_name, rule.to_name)
 
-    def _review(self, years: DataFrame) -> DataFrame:
+    def _manifest(self, years: DataFrame) -> DataFrame:
+        in_order = years.where(years_in_order(self.edition_years))
+        return rat_manifest(in_order, self.edition_years).select("unit_id", "file_path")
+
+    def _review(self, years: DataFrame, fetched: DataFrame) -> DataFrame:
         """Store the reports and problems of the counties of ``years``; return each one's status."""
-        manifest = rat_manifest(years.where(years_in_order())).select("unit_id", "file_path")
-        bad_years = years.where(~years_in_order()).select("unit_id")
+        bad_years = years.where(~years_in_order(self.edition_years)).select("unit_id")
         files = materialize(
-            dbase.open_files(self._files.fetch(manifest))
+            dbase.open_files(fetched)
             .unionByName(bad_years.withColumn("status", F.lit(BAD_YEARS)), allowMissingColumns=True)
             .withColumn("outcome", _county_outcome())
         )
-        self._outputs["county_problems"].replace(_problems(files), covering=files)
-        records = dbase.read_rats(files.where(F.col("outcome") == DONE))
-        with cached(county_tables(records, self._legend)) as tables:
-            self._outputs["reports"].replace(report_rows(tables, self._legend))
-        outcomes = files.select("unit_id", F.col("outcome").alias("status")).distinct()
-        if self._with_workbooks:
-            export_workbooks(self._stored_reports(outcomes), self._legend, self._outputs)
-        return outcomes
+        self.outputs["county_problems"].replace(_problems(files), covering=files)
+        sound = files.where(F.col("outcome") == DONE)
+        self._store(dbase.read_rats(sound), sound)
+        return files.select("unit_id", F.col("outcome").alias("status")).distinct()
+
+    def _store(self, records: DataFrame, counties: DataFrame) -> None:
+        """Replace the reports of all ``counties``, even of those that have no ``records``."""
+        reports = self.outputs["reports"]
+        with cached(county_tables(records, self.legend)) as tables:
+            reports.replace(report_rows(tables, self.legend, self.measures), covering=counties)
+        if self.with_workbooks:
+            books = workbooks(reports.last_written(), self.legend)
+            self.outputs.export("workbooks").replace(books, covering=counties)
 
-    def _stored_reports(self, outcomes: DataFrame) -> DataFrame:
-        done = outcomes.where(F.col("status") == DONE)
-        return self._outputs["reports"].read().join(done, "unit_id", "left_semi")
+
+def _requested_years(resolved: DataFrame) -> DataFrame:
+    return resolved.where(F.col("status") == "ok").drop("request_id", "status").distinct()
 
 
 def _county_outcome() -> Column:
-    """The gravest thing that is wrong with the years or the three files of the row's county."""
+    """The gravest thing that is wrong with the years or the files of the row's county."""
 
     def in_county(condition: Column) -> Column:
         return F.bool_or(condition).over(Window.partitionBy("unit_id"))
@@ -128,41 +160,63 @@ def _problems(files: DataFrame) -> DataFrame:
     return listed.where(F.col("status") != dbase.OK)
 
 
-def county_qa_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the five-sheet report of every requested county, from the restored input folders."""
+def county_qa_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Measures = Measures()
+) -> DataFrame:
+    """Store the five-sheet report of every requested county, from the restored input folders.
+
+    Only the files of those counties are restored, and they are removed again afterwards.
+    """
     inputs = Inputs(spark, data_dir)
-    folders = ArchivedFiles(inputs["rat_files"]).unpack(new_folder(spark))
-    review = Review(folders, inputs.legend, Outputs(spark, out_dir))
-    return review.run_requests(resolve_requested_units(spark, data_dir))
+    review = Review(inputs.legend, Outputs(spark, out_dir), measures)
+    resolved = materialize(resolve_requested_units(spark, data_dir))
+    archive = ArchivedFiles(inputs["rat_files"]).only(review.requested_files(resolved))
+    with archive.unpacked() as folders:
+        return review.run_requests(resolved, folders).drop("finding")
+
+
+def multi_edition_review(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    measures: Measures = OPEN_REVIEW,
+    folders: Mapping[str, str] | None = None,
+    years: Sequence[int] | None = None,
+) -> DataFrame:
+    """Review every delivered edition and period, and store the sheets with their findings marked.
+
+    ``folders`` maps editions to the folders that they lie in, in place of the archived ones.
+    ``years`` narrows the review to the periods between two of them. Files that cannot be read are
+    listed in the table ``rejected_files``.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    if folders is None:
+        audit = load_archive(inputs["rat_files"], outputs)
+    else:
+        audit = load_rat_files(InputFolders(spark, folders).read(RAT_SUFFIX), outputs)
+    return Review(inputs.legend, outputs, measures).run_loaded(audit, years)
 
 
-def export_workbooks(report: DataFrame, legend: Legend, outputs: Outputs) -> DataFrame:
-    """Write a workbook per county of ``report`` into a new, dated folder, and list the files.
+def county_workbooks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Measures = Measures()
+) -> DataFrame:
+    """Export every county's report from its tile rows as a workbook with the flags in colour.
 
-    The table ``workbooks`` always names each county's latest file. Earlier files stay as they
-    are, with whatever notes have been made in them.
+    A workbook lies at ``<out_dir>/counties/<county>/<county>_change_qa.xlsx``.
     """
-    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:6]}"
-    folder = f"{outputs.folder}/workbook_files/{stamp}"
-    books = materialize(workbooks(report, legend))
-    write_files(books, folder)
-    path = F.concat(F.lit(f"{folder}/"), "file_path").alias("path")
-    listing = books.select("unit_id", path, "sheets")
-    outputs["workbooks"].replace(listing)
-    return listing
-
-
-def county_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export every county's report from its tile rows as a workbook with the flags in colour."""
     inputs = Inputs(spark, data_dir)
     with cached(inputs.county_tables()) as tables:
-        report = report_rows(tables, inputs.legend)
-        listing = export_workbooks(report, inputs.legend, Outputs(spark, out_dir))
-    return listing.select("unit_id", F.substring_index("path", "/", -1).alias("file"), "sheets")
+        books = workbooks(report_rows(tables, inputs.legend, measures), inputs.legend)
+        listing = Outputs(spark, out_dir).export("workbooks").replace(books)
+    return listing.select("unit_id", F.col("name").alias("file"), "sheets")
 
 
 def resume_qa_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    measures: Measures = Measures(),
+    batches: int = 2,
 ) -> DataFrame:
     """Review every listed county in two sittings, and return the run record.
 
@@ -170,6 +224,6 @@ def resume_qa_report(
     """
     inputs = Inputs(spark, data_dir)
     files, years = ArchivedFiles(inputs["rat_files"]), inputs["mapped_years"]
-    outputs = Outputs(spark, out_dir)
-    Review(files, inputs.legend, outputs).run_in_batches(years, batches, limit=max(1, batches // 2))
-    return Review(files, inputs.legend, outputs).run_in_batches(years, batches)
+    review = Review(inputs.legend, Outputs(spark, out_dir), measures)
+    review.run_in_batches(years, files, batches, limit=max(1, batches // 2))
+    return review.run_in_batches(years, files, batches)

@@ -37,18 +37,14 @@ def session_builder(app_name: str = "covershift") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
-@contextmanager
-def partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """For a while, spare an untuned session on a single machine the default of 200 partitions."""
-    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
-    is_untuned = context.master.startswith("local") and spark.conf.get(setting, None) is None
-    if is_untuned:
-        spark.conf.set(setting, context.defaultParallelism)
-    try:
-        yield
-    finally:
-        if is_untuned:
-            spark.conf.unset(setting)
+def start_session() -> SparkSession:
+    """The running session, or a new one that on a single machine has a partition per core."""
+    if running := SparkSession.getActiveSession():
+        return running
+    spark, setting = session_builder().getOrCreate(), "spark.sql.shuffle.partitions"
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

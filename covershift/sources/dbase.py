@@ -17,6 +17,7 @@ FIELDS = {"code": "Value", "pixel_count": "Count"}
 OK = "ok"
 IGNORED = "ignored"
 MISSING = "missing"
+UNREADABLE = "unreadable"
 
 _VERSION = 3
 _HEADER_BYTES = 32
@@ -47,11 +48,12 @@ def _field(descriptors: Column, name: str) -> Column:
     return F.when(position > 0, record(start=start, width=F.element_at(widths, position)))
 
 
-def _status() -> Column:
+def _status(unreadable: Column) -> Column:
     size = F.length("content")
     declared_size = F.col("header_length") + F.col("n_records") * F.col("record_length")
     return (
-        F.when(size.isNull(), MISSING)
+        F.when(unreadable, UNREADABLE)
+        .when(size.isNull(), MISSING)
         .when(~F.col("file_path").endswith(RAT_SUFFIX), IGNORED)
         .when(F.col("raster").isNull(), "bad_path")
         .when(size == 0, "empty")
@@ -73,10 +75,12 @@ def _live_record(text: Column, index: Column) -> Column:
 def open_files(files: DataFrame) -> DataFrame:
     """Check each file and cut it into records, in place of its ``content``.
 
-    ``status`` is the first that applies of ``missing`` (null content), ``ignored`` (another kind
-    of file), ``bad_path``, ``empty``, ``not_dbf``, ``truncated``, ``missing_field`` and
-    ``ok``. Only ``ok`` files have ``n_live``, ``n_deleted`` and ``records``.
+    ``status`` is the first that applies of ``unreadable`` (if ``files`` has such a column),
+    ``missing`` (null content), ``ignored`` (another kind of file), ``bad_path``, ``empty``,
+    ``not_dbf``, ``truncated``, ``missing_field`` and ``ok``. Only ``ok`` files have ``n_live``,
+    ``n_deleted`` and ``records``.
     """
+    unreadable = F.col(UNREADABLE) if UNREADABLE in files.columns else F.lit(False)
     lengths = {
         "n_records": _unsigned(4, 4),
         "header_length": _unsigned(8, 2),
@@ -96,10 +100,10 @@ def open_files(files: DataFrame) -> DataFrame:
         files.withColumns(lengths)
         .withColumn("raster", computed_once(raster_of_path(F.col("file_path"))))
         .withColumn("fields", fields)
-        .withColumn("status", computed_once(_status()))
+        .withColumn("status", computed_once(_status(unreadable)))
         .withColumn("records", computed_once(live))
         .select(
-            *[column for column in files.columns if column != "content"],
+            *files.drop("content", UNREADABLE).columns,
             "status",
             F.length("content").cast("bigint").alias("n_bytes"),
             n_live.alias("n_live"),
@@ -115,10 +119,27 @@ def rejected_files(opened: DataFrame) -> DataFrame:
     return opened.where(~F.col("status").isin(OK, IGNORED)).select("file_path", "status")
 
 
+def _with_numbers(records: DataFrame) -> DataFrame:
+    return records.withColumns({name: whole_number(F.col(name)) for name in FIELDS})
+
+
 def read_rats(opened: DataFrame) -> DataFrame:
     """The live records of ``open_files``: raster, ``record_no``, ``code`` and ``pixel_count``.
 
     A field that holds no whole number gives null, and its record stays.
     """
-    records = opened.select("raster.*", F.inline("records"))
-    return records.withColumns({name: whole_number(F.col(name)) for name in FIELDS})
+    return _with_numbers(opened.select("raster.*", F.inline("records")))
+
+
+def records_and_files(opened: DataFrame) -> DataFrame:
+    """``read_rats``, and for each file one more row, which alone has a ``file``."""
+    nothing = F.array(F.lit(None))
+    rows = opened.select(
+        "raster.*",
+        F.inline_outer(F.coalesce(F.concat(nothing, "records"), nothing)),
+        F.struct("file_path", "status", "raster").alias("file"),
+    )
+    # Files that name no county must not all meet in one task when the rows are dealt by county.
+    unit_id = F.coalesce("unit_id", "file.file_path")
+    described = F.when(F.isnull("record_no"), F.col("file"))
+    return _with_numbers(rows).withColumns({"unit_id": unit_id, "file": described})

@@ -64,12 +64,14 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Write a new file. It is an error if one is there already."""
-        stream = self._fs.create(self._path, False)
+        """Write a new file, which appears only once it is whole. One that is there is an error."""
+        pending = SharedPath(self._spark, f"{self}-pending-{uuid.uuid4().hex}")
+        stream = self._fs.create(pending._path, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        pending.rename(self)
 
     def rename(self, target: "SharedPath") -> None:
         """Move this file or folder to an unused path."""

@@ -7,16 +7,22 @@ tree, so tasks open the files themselves through Arrow's file systems.
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import suppress
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covershift.session import materialize, temporary_folder
 from covershift.sources.filesystem import SharedPath
 
+TASK_BYTES = 128 * 2**20
+
+# Opening a file takes about as long as reading this much of it.
+_OPEN_COST_BYTES = 64 * 2**10
 _FILES_PER_BATCH = 256
 _MAX_NAME_BYTES = 255
 
@@ -35,9 +41,10 @@ def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _spread(paths: DataFrame) -> DataFrame:
+def _spread(paths: DataFrame, min_tasks: int = 1) -> DataFrame:
     """A list of paths is tiny, but opening them is not: give every core a share."""
-    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "file_path")
+    cores = paths.sparkSession.sparkContext.defaultParallelism
+    return paths.repartition(max(cores, min_tasks), "file_path")
 
 
 class _Tree:
@@ -46,44 +53,40 @@ class _Tree:
     def __init__(self, uris: Mapping[str, str]):
         self._roots = {edition: _connect(uri) for edition, uri in uris.items()}
 
-    def expand(self, folders: pa.RecordBatch, recursive: bool) -> pa.RecordBatch:
-        """Each folder's entries, or with ``recursive`` all files under it. A file gives itself."""
-        parents = folders["file_path"].to_pylist()
-        found = [path for parent in parents for path in self._entries(parent, recursive)]
-        return pa.record_batch({"file_path": pa.array(found, pa.string())})
-
-    def with_content(
-        self, files: pa.RecordBatch, column: str = "file_path"
-    ) -> Iterator[pa.RecordBatch]:
-        """``files`` with the ``content`` at the paths in ``column``, a few at a time."""
-        for start in range(0, len(files), _FILES_PER_BATCH):
-            part = files.slice(start, _FILES_PER_BATCH)
-            content = [self._read(path) for path in part[column].to_pylist()]
-            yield part.append_column("content", pa.array(content, pa.binary()))
+    def entries(self, path: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
+        """Path and size of a folder's entries, or with ``recursive`` of all files under it.
+
+        A file gives itself. So does a folder that cannot be listed, but without a size.
+        """
+        system, real = self._locate(path)
+        try:
+            found = [system.get_file_info(real)]
+            if not found[0].is_file:
+                found = system.get_file_info(fs.FileSelector(real, True, recursive))
+        except OSError:
+            yield path, None
+        else:
+            wanted = (info for info in found if info.is_file or not recursive)
+            yield from ((path + info.path[len(real) :], info.size) for info in wanted)
+
+    def read(self, path: str | None) -> tuple[bytes | None, bool]:
+        """A file's bytes, or None if they cannot be had, and whether it is there but unreadable."""
+        if path is None or path.partition("/")[0] not in self._roots:
+            return None, False
+        system, real = self._locate(path)
+        try:
+            if not system.get_file_info(real).is_file:
+                return None, False
+            with system.open_input_stream(real, compression=None) as stream:
+                return stream.read(), False
+        except OSError:
+            return None, True
 
     def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
         edition, slash, rest = path.partition("/")
         system, root = self._roots[edition]
         return system, root + slash + rest
 
-    def _entries(self, path: str, recursive: bool) -> list[str]:
-        system, real = self._locate(path)
-        if system.get_file_info(real).is_file:
-            return [path]
-        found = system.get_file_info(fs.FileSelector(real, True, recursive))
-        return [path + info.path[len(real) :] for info in found if info.is_file or not recursive]
-
-    def _read(self, path: str | None) -> bytes | None:
-        """A file's bytes, or None if there is no such file that may be read."""
-        if path is None or path.partition("/")[0] not in self._roots:
-            return None
-        system, real = self._locate(path)
-        with suppress(PermissionError):
-            if system.get_file_info(real).is_file:
-                with system.open_input_stream(real, compression=None) as stream:
-                    return stream.read()
-        return None
-
 
 class InputFolders:
     """The folders in which the map makers deliver: one per edition, with a folder per county.
@@ -102,36 +105,63 @@ class InputFolders:
         names = [entry.base_name for entry in system.get_file_info(fs.FileSelector(base))]
         return cls(spark, {name: f"{root}/{name}" for name in names})
 
-    def read(self) -> DataFrame:
-        """``file_path`` and ``content`` of every file. The counties are walked in parallel."""
-        uris = self._uris
+    def read(self, suffix: str = "") -> DataFrame:
+        """What ``fetch`` gives for every file whose name ends in ``suffix``; no other is opened.
+
+        Each edition is listed by a task of its own, the counties are walked in parallel, and the
+        files are dealt into tasks of ``TASK_BYTES``. A folder that cannot be listed is a row that
+        is ``unreadable``.
+        """
+        names = F.lit(list(self._uris)).cast("array<string>")
+        editions = self._spark.range(len(self._uris), numPartitions=max(len(self._uris), 1))
+        editions = editions.select(names[F.col("id").cast("int")].alias("file_path"))
+        listing = self._list(_spread(self._list(editions, recursive=False)), recursive=True)
+        unlisted = F.isnull("size")
+        listing = materialize(listing.where(F.col("file_path").endswith(suffix) | unlisted))
+        cost = listing.agg(F.sum(F.col("size") + _OPEN_COST_BYTES)).first()[0] or 0
+        files = self._open(_spread(listing, cost // TASK_BYTES + 1))
+        return files.withColumn("unreadable", F.col("unreadable") | unlisted).drop("size")
 
-        def list_counties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tree = _Tree(uris)
-            return (tree.expand(batch, recursive=False) for batch in batches)
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """Add the ``content`` at each ``file_path``, null if it is absent or ``unreadable``.
+
+        Nothing is listed.
+        """
+        return self._open(_spread(wanted))
+
+    @contextmanager
+    def fetching_batches(self, wanted: DataFrame) -> Iterator[Callable[[int], DataFrame]]:
+        """A function that does ``fetch`` for the rows of one ``batch`` of ``wanted``."""
+        yield lambda batch: self.fetch(wanted.where(F.col("batch") == batch))
 
-        def read_counties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _list(self, folders: DataFrame, recursive: bool) -> DataFrame:
+        uris = self._uris
+        schema = pa.schema({"file_path": pa.string(), "size": pa.int64()})
+
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tree = _Tree(uris)
-            for batch in batches:
-                yield from tree.with_content(tree.expand(batch, recursive=True))
+            paths = (path for batch in batches for path in batch["file_path"].to_pylist())
+            entries = (entry for path in paths for entry in tree.entries(path, recursive))
+            while part := list(islice(entries, _FILES_PER_BATCH)):
+                yield pa.record_batch([*map(list, zip(*part, strict=True))], schema)
 
-        editions = F.explode(F.lit(list(uris)).cast("array<string>")).alias("file_path")
-        top = self._spark.range(1, numPartitions=1).select(editions)
-        counties = _spread(top.mapInArrow(list_counties, "file_path string"))
-        return counties.mapInArrow(read_counties, "file_path string, content binary")
+        return folders.mapInArrow(list_folders, "file_path string, size bigint")
 
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add the ``content`` at each ``file_path``, null if it is absent. Nothing is listed."""
+    def _open(self, wanted: DataFrame) -> DataFrame:
         uris = self._uris
 
         def read_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tree = _Tree(uris)
             for batch in batches:
-                yield from tree.with_content(batch, "safe_path")
+                for start in range(0, len(batch), _FILES_PER_BATCH):
+                    part = batch.slice(start, _FILES_PER_BATCH)
+                    content, failed = zip(*map(tree.read, part["safe_path"].to_pylist()))
+                    part = part.append_column("content", pa.array(content, pa.binary()))
+                    yield part.append_column("unreadable", pa.array(failed))
 
         path = F.col("file_path")
-        checked = _spread(wanted).withColumn("safe_path", F.when(is_safe_path(path), path))
-        schema = checked.withColumn("content", F.lit(None).cast("binary")).schema
+        checked = wanted.withColumn("safe_path", F.when(is_safe_path(path), path))
+        schema = f"{checked.schema.toDDL()}, content binary, unreadable boolean"
         return checked.mapInArrow(read_wanted, schema).drop("safe_path")
 
 
@@ -139,16 +169,33 @@ class ArchivedFiles:
     """Input files kept as a table of ``file_path`` and ``content``."""
 
     def __init__(self, files: DataFrame):
+        self._spark = files.sparkSession
         self._files = files.select("file_path", "content")
 
+    def only(self, wanted: DataFrame) -> "ArchivedFiles":
+        """The files at the ``file_path`` values of ``wanted``."""
+        return ArchivedFiles(self._files.join(wanted, "file_path", "left_semi"))
+
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """Add the ``content`` at each ``file_path``, null if it is absent."""
         return wanted.join(self._files, "file_path", "left")
 
-    def unpack(self, root: str) -> InputFolders:
-        """Restore the folders under the new path ``root``, leaving out the ``unsafe`` files."""
-        write_files(self._files.where(is_safe_path(F.col("file_path"))), root)
-        return InputFolders.under(self._files.sparkSession, root)
+    @contextmanager
+    def fetching_batches(self, wanted: DataFrame) -> Iterator[Callable[[int], DataFrame]]:
+        """A function that does ``fetch`` for one ``batch``. All share one scan of the archive."""
+        fetched = self.fetch(wanted)
+        with temporary_folder(self._spark) as folder:
+            fetched.write.parquet(f"{folder}/files", partitionBy="batch")
+            files = self._spark.read.schema(fetched.schema).parquet(f"{folder}/files")
+            yield lambda batch: files.where(F.col("batch") == batch)
+
+    @contextmanager
+    def unpacked(self) -> Iterator[InputFolders]:
+        """The folders, without the ``unsafe`` files, restored for the length of the block."""
+        with temporary_folder(self._spark) as root:
+            written = write_files(self._files.where(is_safe_path(F.col("file_path"))), root)
+            written.write.save(format="noop", mode="append")
+            yield InputFolders.under(self._spark, root)
 
     def unsafe(self) -> DataFrame:
         """The files whose paths no folder can hold."""
@@ -158,16 +205,13 @@ class ArchivedFiles:
 FileSource = InputFolders | ArchivedFiles
 
 
-def write_files(files: DataFrame, root: str) -> None:
-    """Write each row's ``content`` to its ``file_path`` under ``root``, which must be new.
+def write_files(files: DataFrame, root: str) -> DataFrame:
+    """``files`` without ``content``, which an action writes to each ``file_path`` under ``root``.
 
-    A file appears under its name only when it is whole, so a retried task does no harm.
+    Nothing is shuffled. A file appears under its name only when it is whole, so neither a retried
+    task nor a reader of the file that it replaces comes to harm.
     """
-    target = SharedPath(files.sparkSession, root)
-    if target.exists():
-        raise FileExistsError(f"{root} exists already")
-    target.make_folder()
-    uri = target.uri
+    uri = SharedPath(files.sparkSession, root).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = _connect(uri)
@@ -179,11 +223,11 @@ def write_files(files: DataFrame, root: str) -> None:
                 with system.open_output_stream(partial, compression=None) as stream:
                     stream.write(content.as_buffer())
                 system.move(partial, f"{base}/{path}")
-            yield batch.select(["file_path"])
+            yield batch.drop_columns(["content"])
 
     path = F.col("file_path")
     checked = F.when(is_safe_path(path), path).otherwise(
         F.raise_error(F.concat(F.lit("Refusing to write to the unsafe path "), path))
     )
-    to_write = _spread(files.select(checked.alias("file_path"), F.col("content").cast("binary")))
-    to_write.mapInArrow(write, "file_path string").write.save(format="noop", mode="append")
+    to_write = files.withColumns({"file_path": checked, "content": F.col("content").cast("binary")})
+    return to_write.mapInArrow(write, to_write.drop("content").schema)

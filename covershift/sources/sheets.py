@@ -1,54 +1,55 @@
-"""Wide sheets as CSV files that open in a spreadsheet program."""
+"""Wide sheets as CSV files, one for each county and sheet, that open in a spreadsheet program."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from covershift.functions.text import quoted_name
-from covershift.sources.store import StoredTable
+from covershift.functions.arrays import computed_once
+from covershift.functions.text import non_empty, quoted_name
+from covershift.sources.exports import file_name
+from covershift.sources.spreadsheets import header, read_records
 
-_RFC_4180 = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-# With a null marker that never occurs, a blank field is still null but a quoted "" is not.
-_STRICT = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0"}
 
+def _quoted(text: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
 
-def read_sheets(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The columns of ``schema`` from CSV files, found by name and cast to their types.
 
-    Files that lack one of the columns are refused, and so are files whose headers disagree.
+def _field_text(field: StructField) -> Column:
+    value = F.col(quoted_name(field.name))
+    return _quoted(value) if field.dataType == StringType() else value.cast("string")
+
+
+def sheet_files(rows: DataFrame, sheet: Column) -> DataFrame:
+    """``unit_id``, ``name`` and ``content`` of a file for each county and ``sheet`` of ``rows``.
+
+    A file has a header and all the columns, with its lines in the order of ``row_ord``.
+    """
+    titles = F.concat_ws(",", *[_quoted(F.lit(name)) for name in rows.columns])
+    line = F.array_join(F.array(*map(_field_text, rows.schema)), ",", "").alias("line")
+    lines = F.sort_array(F.collect_list(F.struct("row_ord", "line")))["line"]
+    return (
+        rows.select("unit_id", sheet.alias("name"), "row_ord", line)
+        .groupBy("unit_id", "name")
+        .agg(F.concat_ws("\r\n", titles, lines, F.lit("")).alias("content"))
+        .withColumn("name", F.concat(file_name("name"), F.lit(".csv")))
+    )
+
+
+def read_sheets(files: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` from CSV ``files``, found by name in each and cast to their types.
+
+    A file that lacks one of the columns, or has gone, makes the read fail with its path.
     """
-    reader = spark.read.options(**_RFC_4180, **_STRICT)
-    if not spark.read.text(path).inputFiles():
-        return spark.createDataFrame([], schema)
-    found = reader.csv(path).columns
-    absent = [name for name in schema.names if name not in found]
-    if absent:
-        raise ValueError(f"The sheets in {path} lack the columns {', '.join(absent)}")
-    as_text = StructType()
-    for name in found:
-        as_text.add(name, "string")
-    typed = [F.col(quoted_name(f.name)).cast(f.dataType).alias(f.name) for f in schema]
-    return reader.schema(as_text).csv(path).select(*typed)
-
-
-class SheetTable(StoredTable):
-    """A ``StoredTable`` of CSV files with a header, each county's rows together and in order."""
-
-    def files_of(self, unit_id: str) -> list[str]:
-        """The files that hold a county's current sheets."""
-        for version in reversed(self._live_versions()):
-            own = self._rows(version, self._marker(version), unit_id)
-            if files := own.select(F.input_file_name()).distinct().collect():
-                return [row[0] for row in files]
-        return []
-
-    def _save(self, writer: DataFrameWriter, folder: str) -> None:
-        writer.options(**_RFC_4180).csv(folder)
-
-    def _load(self, folder: str, schema: StructType) -> DataFrame:
-        return read_sheets(self.spark, folder, schema)
+    absent = F.array_except(F.lit(schema.names), header())
+    complaint = F.concat("file_path", F.lit(" lacks the columns "), F.array_join(absent, ", "))
+    checked = F.when(F.size(absent) == 0, F.col("content")).otherwise(F.raise_error(complaint))
+    texts = files.withColumn("content", F.coalesce(F.col("content").cast("string"), F.lit("")))
+    titles = {f"field_{index}": name for index, name in enumerate(schema.names)}
+
+    def typed(text: Column, field: StructField) -> Column:
+        value = text if field.dataType == StringType() else non_empty(text).cast(field.dataType)
+        return value.alias(field.name)
+
+    records = read_records(texts.select(computed_once(checked).alias("content")), **titles)
+    return records.select(*map(typed, map(F.col, titles), schema))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from covershift.functions.arrays import computed_once
 from covershift.functions.text import calendar_year, non_empty, whole_number
+from covershift.operators.skew import salted_join
 
 # The header names of the two kinds of sheet.
 LOOKUP_COLUMNS = {"code": "value", "label": "class"}
@@ -141,7 +142,7 @@ def read_units(requests: DataFrame, files: DataFrame) -> DataFrame:
     records = F.filter(F.regexp_extract_all(_text(), F.lit(_RECORD), 0), lambda _, line: line > 0)
     listed = F.transform(records, lambda r: F.get(_fields(r), (F.col("place") - 1).cast("int")))
     columns = opened.select(*source, "place", F.array_distinct(listed).alias("ids"))
-    from_files = requests.where(by_file).join(columns, source, "left")
+    from_files = salted_join(requests.where(by_file), columns, source, ["request_id"], "left")
     typed = requests.where(~by_file).withColumn("ids", F.split("unit_list", ","))
     failure = (
         F.when(by_file & F.col("place").isNull(), "no_file")

@@ -4,66 +4,80 @@ Overwriting partitions in place would not do: a stop midway loses rows, a county
 all fixed keeps its old ones, and renewing one county rewrites all that share its folder. So every
 write goes to a folder of its own and counts only once its marker exists::
 
-    <table>/000002-replace-<id>/rows/county_bucket=7/part-*.parquet
-    <table>/_committed/000002-replace-<id>
+    <table>/000002-<id>/rows/county_bucket=7/part-*.parquet
+    <table>/_committed/000002
 
-Reading takes the committed folders and drops, by an anti join, the rows whose key a later one
-replaced. A write costs as much as the change, and no file is ever altered or deleted.
+Reading takes the committed folders and drops, by a join, the rows whose key a later one replaced.
+A write costs as much as the change, and no file is ever altered or deleted.
 """
 
+import dataclasses
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from enum import Enum, auto
-from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from covershift.operators.skew import balanced_join
 from covershift.sources.filesystem import SharedPath
 
-BUCKET = "county_bucket"
-MAX_LIVE_VERSIONS = 24
-_SNAPSHOT, _REPLACE, _APPEND = "snapshot", "replace", "append"
+BUCKETS_SETTING = "spark.covershift.countyBuckets"
+DEFAULT_BUCKETS = 8
+
+_BUCKET, _VERSION = "county_bucket", "_version"
+_ASIDE = -1
 
 
 class Layout(Enum):
     """How a table's rows are spread over files."""
 
     #: Sorted, in hash buckets of counties: one file holds all of a county. Results that were
-    #: computed county by county are in these buckets already and need no shuffle.
+    #: computed county by county need no shuffle for that.
     BY_COUNTY = auto()
-    #: The same for tables with any number of rows per county: a large one is split over tasks.
+    #: The same for tables with any number of rows per key: a large county is split over tasks.
     BY_COUNTY_SPLIT = auto()
-    #: As the rows come.
+    #: As the rows come, in a single bucket.
     FLAT = auto()
 
 
-def _kind(version: str) -> str:
-    return version.split("-")[1]
+@dataclasses.dataclass(frozen=True)
+class _Version:
+    """One write: the buckets that it ``fills``, ``replaces`` keys in, and ``renews`` whole."""
 
+    number: int
+    folder: str
+    schema: dict
+    n_buckets: int
+    fills: Sequence[int]
+    replaces: Sequence[int] = ()
+    renews: Sequence[int] = ()
+    keys_in: str = "rows"
+    last_batch: int = -1
 
-def _number(version: str) -> int:
-    return int(version.split("-")[0])
 
+@dataclasses.dataclass(frozen=True)
+class Draft:
+    """Rows that are written but do not count yet, and those that were ``set_aside`` on the way."""
 
-def _bucket(unit_id: Column, buckets: int) -> Column:
-    return F.pmod(F.hash(unit_id), F.lit(buckets))
+    version: _Version
+    set_aside: DataFrame
 
 
-def _bucket_count(spark: SparkSession) -> int:
-    """Up to a bucket per core, and such that no shuffle partition spreads over several."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return max(count for count in range(1, cores + 1) if partitions % count == 0)
+def _bucket(unit_id: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(unit_id), F.lit(buckets))
 
 
 class StoredTable:
     """A Parquet table whose rows are replaced ``key`` by ``key``, by one writer at a time.
 
-    Unless it is flat, its files are sorted by ``key`` and then ``order``. A table with a
+    Unless it is flat, its files are sorted by ``key`` and then ``order``, and its first write fixes
+    the number of ``buckets``: by default the session's ``BUCKETS_SETTING``. A table with a
     ``schema`` can be read before its first write.
     """
 
@@ -75,155 +89,219 @@ class StoredTable:
         order: Sequence[str] = (),
         layout: Layout = Layout.BY_COUNTY,
         schema: str | None = None,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self._key = list(key)
-        self._order = list(dict.fromkeys([*key, *order]))
+        self._order = [] if layout is Layout.FLAT else list(dict.fromkeys([*key, *order]))
         self._layout = layout
         self._schema = schema
-        self._markers = SharedPath(spark, f"{path}/_committed")
+        self._buckets = 1 if layout is Layout.FLAT else buckets
+        self._versions: dict[int, _Version] = {}
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._live_versions())
+        return self._marker(1).exists()
 
     def read(self, unit_id: str | None = None) -> DataFrame:
         """The current rows, or those of one county from its bucket alone.
 
         Later writes do not change a DataFrame that was read before them.
         """
-        return self.read_summary(lambda rows: rows, unit_id)
+        if unit_id is None:
+            return self._read()
+        county = self.spark.range(1, numPartitions=1).select(F.lit(unit_id).alias("unit_id"))
+        return self.read_buckets_of(county).where(F.col("unit_id") == unit_id)
+
+    def read_buckets_of(self, counties: DataFrame) -> DataFrame:
+        """The current rows of the buckets that ``counties`` lie in. No other bucket is opened."""
+        if not self.exists():
+            return self._read()
+        buckets = counties.select(_bucket(F.col("unit_id"), self._latest().n_buckets)).distinct()
+        return self._read({bucket for (bucket,) in buckets.collect()})
+
+    def read_summary(self, summarise: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+        """``summarise(self.read(), key)``, for a summary by key of a table without appends.
+
+        Each write is summarised before replaced keys are dropped, so that the join sees a few rows
+        of even the largest key.
+        """
+        return self._read(summarise=summarise)
 
-    def read_summary(
-        self, summarise: Callable[[DataFrame], DataFrame], unit_id: str | None = None
-    ) -> DataFrame:
-        """``summarise(self.read())``, for a summary by key of a table that is never appended to.
+    def last_written(self) -> DataFrame:
+        """The rows of the latest write, without a look at the others."""
+        latest = self._latest()
+        schema = StructType.fromJson(latest.schema)
+        return self._load(self._folders(latest.folder, "rows", latest.fills), schema)
+
+    def draft(self, rows: DataFrame, aside: str) -> Draft:
+        """Write ``rows`` for a later ``overwrite`` or ``replace``, sifting them in the same pass.
 
-        Each folder is summarised before replaced keys are dropped, so that the join sees a few
-        rows of even the largest key.
+        Rows in which the column ``aside`` is not null stay out of the table, as does that column.
         """
-        versions = self._live_versions()
-        if not versions:
-            return summarise(self._no_rows())
-        written, replaced = [], []
-        for age, version in enumerate(versions):
-            marker = self._marker(version)
-            rows = self._rows(version, marker, unit_id)
-            written.append(summarise(rows).withColumn("_version", F.lit(age)))
-            if age > 0 and _kind(version) == _REPLACE:
-                keys = rows.select(*self._key)
-                if marker["lists_keys"]:
-                    listed = self._folder(version, "keys")
-                    keys = self.spark.read.schema(keys.schema).parquet(listed)
-                replaced.append(keys.withColumn("_version", F.lit(age)))
-        current = reduce(DataFrame.unionByName, written)
-        if replaced:
-            later = reduce(DataFrame.unionByName, replaced).distinct().alias("later")
-            same_key = [F.col(f"own.{k}") == F.col(f"later.{k}") for k in self._key]
-            is_older = F.col("own._version") < F.col("later._version")
-            current = current.alias("own").join(later, [*same_key, is_older], "left_anti")
-        return current.drop("_version")
-
-    def overwrite(self, rows: DataFrame) -> Self:
+        version, found = self._write_rows(rows, aside)
+        folders = self._folders(version.folder, "rows", found & {_ASIDE})
+        return Draft(version, self._load(folders, rows.schema))
+
+    def overwrite(self, rows: DataFrame | Draft) -> Self:
         """Make ``rows`` the whole table."""
-        return self._commit(_SNAPSHOT, rows)
+        version = self._written(rows)
+        return self._commit(version, renews=list(range(version.n_buckets)))
 
     def replace(
-        self, rows: DataFrame, covering: DataFrame | None = None, batch_id: int | None = None
+        self,
+        rows: DataFrame | Draft,
+        covering: DataFrame | None = None,
+        batch_id: int | None = None,
     ) -> Self:
         """Replace all stored rows of the keys in ``rows``.
 
         ``covering`` lists all keys that were recomputed, if some may have ended up without rows.
         A streaming ``batch_id`` that has been committed before is skipped.
         """
-        return self._commit(_REPLACE, rows, covering, batch_id)
+        if self._has_batch(batch_id):
+            return self
+        version = self._written(rows)
+        if not self.exists():
+            return self._commit(version, batch_id)
+        if covering is None:
+            return self._commit(version, batch_id, replaces=version.fills)
+        buckets = self._write(covering.select(*self._key).distinct(), version, "keys")
+        return self._commit(version, batch_id, replaces=sorted(buckets), keys_in="keys")
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> Self:
         """Add ``rows``, unless this streaming ``batch_id`` has been committed before."""
-        return self._commit(_APPEND, rows, batch_id=batch_id)
+        return self if self._has_batch(batch_id) else self._commit(self._written(rows), batch_id)
 
     def compact(self) -> Self:
-        """Rewrite the current rows into one folder, so that reading needs no join."""
-        return self.overwrite(self.read())
+        """Rewrite the buckets that several writes have touched, so that reading needs no join."""
+        writes = Counter(
+            bucket
+            for version, buckets in self._live()
+            for bucket in buckets & {*version.fills, *version.replaces}
+        )
+        touched = sorted(bucket for bucket, count in writes.items() if count > 1)
+        return self._commit(self._written(self._read(touched)), renews=touched) if touched else self
 
     def last_batch(self) -> int:
         """The latest streaming batch that has been committed, or -1."""
-        live = self._live_versions()
-        return self._marker(live[-1])["last_batch"] if live else -1
+        return self._latest().last_batch if self.exists() else -1
 
     def superseded(self) -> list[str]:
-        """The committed folders that no new read uses, for a retention job to clear."""
-        live = self._live_versions()
-        return [f"{self.path}/{name}" for name in self._versions() if name not in live]
-
-    def _versions(self) -> list[str]:
-        committed = [name for name in self._markers.names() if name[0].isdigit()]
-        return sorted(committed, key=_number)
-
-    def _live_versions(self) -> list[str]:
-        versions = self._versions()
-        snapshots = [i for i, version in enumerate(versions) if _kind(version) == _SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
-
-    def _marker(self, version: str) -> dict:
-        return json.loads((self._markers / version).read_text())
-
-    def _folder(self, version: str, part: str) -> str:
-        return f"{self.path}/{version}/{part}"
-
-    def _rows(self, version: str, marker: dict, unit_id: str | None) -> DataFrame:
-        rows = self._load(self._folder(version, "rows"), StructType.fromJson(marker["schema"]))
-        if unit_id is not None:
-            rows = rows.where(F.col("unit_id") == unit_id)
-            if marker["buckets"]:
-                rows = rows.where(F.col(BUCKET) == _bucket(F.lit(unit_id), marker["buckets"]))
-        return rows.drop(BUCKET)
-
-    def _no_rows(self) -> DataFrame:
-        if self._schema is None:
+        """The folders of rows that no new read uses, for a retention job to clear."""
+        in_use = {version.number: buckets for version, buckets in self._live()}
+        unused = []
+        for version in map(self._version, range(1, self._count() + 1)):
+            buckets = set(version.fills) - in_use.get(version.number, set())
+            unused += self._folders(version.folder, "rows", buckets)
+        return unused
+
+    def _has_batch(self, batch_id: int | None) -> bool:
+        return batch_id is not None and batch_id <= self.last_batch()
+
+    def _marker(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/_committed/{number:06d}")
+
+    def _count(self) -> int:
+        """Markers are numbered without gaps, so bisection finds the last without a listing."""
+        bound = 1
+        while self._marker(bound).exists():
+            bound *= 2
+        numbers = range(1, bound)
+        return bisect_left(numbers, True, bound // 2, key=lambda n: not self._marker(n).exists())
+
+    def _version(self, number: int) -> _Version:
+        if number not in self._versions:
+            self._versions[number] = _Version(**json.loads(self._marker(number).read_text()))
+        return self._versions[number]
+
+    def _latest(self) -> _Version:
+        if not self.exists():
             raise FileNotFoundError(f"Nothing has been stored in {self.path}")
-        fields = StructType.fromDDL(self._schema)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+        return self._version(self._count())
+
+    def _live(self, buckets: Iterable[int] | None = None) -> Iterator[tuple[_Version, set[int]]]:
+        """The writes from the latest backwards, each with the ``buckets`` it still counts in."""
+        for version in map(self._version, range(self._count(), 0, -1)):
+            buckets = set(range(version.n_buckets) if buckets is None else buckets)
+            yield version, buckets
+            if not (buckets := buckets.difference(version.renews)):
+                return
+
+    def _folders(self, folder: str, part: str, buckets: Iterable[int]) -> list[str]:
+        return [f"{self.path}/{folder}/{part}/{_BUCKET}={bucket}" for bucket in sorted(buckets)]
+
+    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if folders:
+            return self.spark.read.schema(schema).parquet(*folders)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return self.spark.range(1).select(*nulls).limit(0)
 
-    def _commit(
-        self,
-        kind: str,
-        rows: DataFrame,
-        covering: DataFrame | None = None,
-        batch_id: int | None = None,
-    ) -> Self:
-        live, last_batch = self._live_versions(), self.last_batch()
-        if batch_id is not None and batch_id <= last_batch:
-            return self
-        version = f"{_number(live[-1]) + 1 if live else 1:06d}-{kind}-{uuid.uuid4().hex[:12]}"
-        buckets = 0 if self._layout is Layout.FLAT else _bucket_count(self.spark)
-        rows = self._arrange(rows, buckets) if buckets else rows
-        writer = rows.write.partitionBy(BUCKET) if buckets else rows.write
-        self._save(writer, self._folder(version, "rows"))
-        lists_keys = covering is not None and bool(live)
-        if lists_keys:
-            covering.select(*self._key).distinct().write.parquet(self._folder(version, "keys"))
-        marker = {
-            "schema": rows.schema.jsonValue(),
-            "buckets": buckets,
-            "lists_keys": lists_keys,
-            "last_batch": last_batch if batch_id is None else batch_id,
-        }
-        pending = self._markers / f"pending-{version}"
-        pending.create_text(json.dumps(marker))
-        pending.rename(self._markers / version)
-        return self.compact() if kind != _SNAPSHOT and len(live) >= MAX_LIVE_VERSIONS else self
-
-    def _arrange(self, rows: DataFrame, buckets: int) -> DataFrame:
-        splits = self._layout is Layout.BY_COUNTY_SPLIT
-        gathered = rows.hint("rebalance", "unit_id") if splits else rows.repartition("unit_id")
-        bucketed = gathered.withColumn(BUCKET, _bucket(F.col("unit_id"), buckets))
-        return bucketed.sortWithinPartitions(BUCKET, *self._order)
-
-    def _save(self, writer: DataFrameWriter, folder: str) -> None:
-        writer.parquet(folder)
-
-    def _load(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(folder)
+    def _read(
+        self, buckets: Iterable[int] | None = None, summarise: Callable | None = None
+    ) -> DataFrame:
+        if self._schema and not self.exists():
+            schema = StructType.fromDDL(self._schema).add(_VERSION, "integer")
+        else:
+            schema = StructType.fromJson(self._latest().schema).add(_VERSION, "integer")
+        filled, replacing = [], []
+        for version, live in self._live(buckets):
+            filled += self._folders(version.folder, "rows", live & {*version.fills})
+            replacing += self._folders(version.folder, version.keys_in, live & {*version.replaces})
+        rows = self._load(filled, schema)
+        if summarise:
+            rows = summarise(rows, [*self._key, _VERSION])
+        if not replacing:
+            return rows.drop(_VERSION)
+        since = F.max(_VERSION).alias("_since")
+        keys = self._load(replacing, schema).groupBy(*self._key).agg(since)
+        if self._layout is Layout.BY_COUNTY_SPLIT and not summarise:
+            dated = balanced_join(rows, keys, self._key, rows.columns, "left")
+        else:
+            dated = rows.join(keys, self._key, "left")
+        current = dated.where(F.isnull("_since") | (F.col(_VERSION) >= F.col("_since")))
+        return current.select(*rows.drop(_VERSION).columns)
+
+    def _written(self, rows: DataFrame | Draft) -> _Version:
+        return rows.version if isinstance(rows, Draft) else self._write_rows(rows)[0]
+
+    def _write_rows(self, rows: DataFrame, aside: str | None = None) -> tuple[_Version, set[int]]:
+        number = self._count() + 1
+        n_buckets = self._latest().n_buckets if number > 1 else self._buckets
+        version = _Version(
+            number,
+            f"{number:06d}-{uuid.uuid4().hex[:12]}",
+            (rows.drop(aside) if aside else rows).schema.jsonValue(),
+            n_buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))),
+            fills=(),
+        )
+        found = self._write(rows, version, "rows", aside)
+        return dataclasses.replace(version, fills=sorted(found - {_ASIDE})), found
+
+    def _write(
+        self, rows: DataFrame, version: _Version, part: str, aside: str | None = None
+    ) -> set[int]:
+        """Write one ``part`` of a version, and tell which buckets it has."""
+        folder = f"{self.path}/{version.folder}/{part}"
+        rows, bucket = rows.withColumn(_VERSION, F.lit(version.number)), F.lit(0)
+        if self._layout is not Layout.FLAT:
+            splits = self._layout is Layout.BY_COUNTY_SPLIT
+            rows = rows.hint("rebalance", "unit_id") if splits else rows.repartition("unit_id")
+            bucket = _bucket(F.col("unit_id"), version.n_buckets)
+        elif not aside:
+            rows.write.parquet(f"{folder}/{_BUCKET}=0")
+            return {0}
+        if aside:
+            bucket = F.when(F.isnull(aside), bucket).otherwise(_ASIDE)
+        order = [name for name in self._order if name in rows.columns]
+        arranged = rows.withColumn(_BUCKET, bucket).sortWithinPartitions(_BUCKET, *order)
+        arranged.write.parquet(folder, partitionBy=_BUCKET)
+        names = SharedPath(self.spark, folder).names()
+        return {int(name.partition("=")[2]) for name in names if name.startswith(_BUCKET)}
+
+    def _commit(self, version: _Version, batch_id: int | None = None, **effects) -> Self:
+        last_batch = self.last_batch() if batch_id is None else batch_id
+        version = dataclasses.replace(version, last_batch=last_batch, **effects)
+        self._marker(version.number).create_text(json.dumps(dataclasses.asdict(version)))
+        return self

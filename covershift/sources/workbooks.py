@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from covershift.functions.arrays import record
 from covershift.functions.labels import MARGINS, TOTAL_ACRES, TOTALS_SHEET, is_matrix_sheet
 from covershift.operators.legend import Legend
+from covershift.settings import rgb
+from covershift.sources.exports import file_name
 
 WORKBOOK_SUFFIX = "_change_qa.xlsx"
 
@@ -67,7 +69,7 @@ def _styles(colours: Sequence[str]) -> str:
     styles = [style(kind, bold) for kind in (acres, ratio) for bold in (0, 1)] + [style(0, 1)]
     styles += [style(acres, 0, fill) for fill in range(2, len(colours) + 2)]
     fills = ['patternType="none">', 'patternType="gray125">']
-    fills += [f'patternType="solid"><fgColor rgb="FF{int(rgb, 16):06X}"/>' for rgb in colours]
+    fills += [f'patternType="solid"><fgColor rgb="FF{rgb(colour)}"/>' for colour in colours]
     sides = "".join(f'<{side} style="thin"/>' for side in ("left", "right", "top", "bottom"))
     font = '<sz val="11"/><name val="Calibri"/>'
     return (
@@ -159,7 +161,7 @@ def _zipped(workbooks: pd.Series) -> pd.Series:
 
 
 def workbooks(report: DataFrame, legend: Legend) -> DataFrame:
-    """Per county of ``report_rows``: ``file_path``, the ``sheets`` in order and ``content``."""
+    """Per county of ``report_rows``: a file ``name``, the ``sheets`` in order and ``content``."""
     colours = sorted({rule.color_hex for rule in legend.rules.select("color_hex").collect()})
     sheets = F.col("sheets")
     parts = {"_rels/.rels": F.lit(_LINKS % _ROOT_LINK), "xl/styles.xml": F.lit(_styles(colours))}
@@ -181,7 +183,7 @@ def workbooks(report: DataFrame, legend: Legend) -> DataFrame:
         .agg(F.sort_array(F.collect_list(matrices_first)).alias("sheets"))
         .select(
             "unit_id",
-            F.concat(F.url_encode("unit_id"), F.lit(WORKBOOK_SUFFIX)).alias("file_path"),
+            F.concat(file_name("unit_id"), F.lit(WORKBOOK_SUFFIX)).alias("name"),
             F.array_join(sheets.sheet, ",").alias("sheets"),
             F.pandas_udf(_zipped, "binary")(all_parts).alias("content"),
         )

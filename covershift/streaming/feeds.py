@@ -1,24 +1,36 @@
 """Where streams come from: landing folders, and stored tables that are replayed."""
 
-import math
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from covershift.schemas import SCHEMAS
 from covershift.sources.filesystem import SharedPath
 
-MAX_FILES_PER_BATCH = 10_000
-REPLAY_BATCHES = 3
+MAX_BATCH_BYTES = 64 * 2**30
+_PIECES = 6
+
+
+def work_off(writer: DataStreamWriter) -> None:
+    """Start or resume a stream, and stop it once it has handled all input that is there."""
+    query = writer.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def _files(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
+    # By default Spark passes over a file whose time stamp is a week older than the newest it saw.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)
 
 
 def watch_table(
-    spark: SparkSession, table: str, landing_folder: str, max_files: int = MAX_FILES_PER_BATCH
+    spark: SparkSession, table: str, landing_folder: str, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The rows of ``table``, in its declared schema, as Parquet files land in a folder."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landing_folder)
+    return _files(spark, SCHEMAS[table], batch_bytes).parquet(landing_folder)
 
 
 def watch_input_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -27,30 +39,46 @@ def watch_input_folders(spark: SparkSession, root: str) -> DataFrame:
     Files must be moved into place whole. Spark's file source does not show those without bytes.
     """
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema)
+    reader = _files(spark, schema, MAX_BATCH_BYTES).format("binaryFile")
     below_root = F.substr("path", F.lit(len(str(SharedPath(spark, root))) + 2))
     return reader.load(root, recursiveFileLookup=True).select(
         below_root.alias("file_path"), F.col("modificationTime").alias("modified_at"), "content"
     )
 
 
+def _remembered(file: SharedPath, first_value: int) -> int:
+    if not file.exists():
+        file.create_text(str(first_value))
+    return int(file.read_text())
+
+
 def replay_table(
-    spark: SparkSession, table: str, path: str, work_dir: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession, table: str, path: str, work_dir: str, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The stored ``table`` at ``path`` as a stream of about ``batches`` batches, for a backfill.
+    """The stored ``table`` at ``path`` as a stream, for a backfill that can resume as it grows.
 
-    A table of many files is streamed where it lies. One with too few is first cut into runs of
-    consecutive rows under ``work_dir``, where a resumed stream finds the same files again.
+    Files are streamed where they lie. One that is too large for a batch, which is at most
+    ``batch_bytes`` and half of the table, is first cut into pieces under ``work_dir``. The stream
+    always has both sources, and the size that divides them is fixed by the first run, so every
+    file comes exactly once however the table grows.
     """
-    reader, enough_files = spark.read.schema(SCHEMAS[table]), 2 * batches
-    rows = reader.parquet(path)
-    if len(rows.inputFiles()) < enough_files:
-        pieces = SharedPath(spark, f"{work_dir}/_replay/{table}")
-        if not pieces.exists():
-            attempt = SharedPath(spark, f"{pieces}-{uuid.uuid4().hex}")
-            length = math.ceil(rows.count() / enough_files)
-            rows.write.option("maxRecordsPerFile", length).parquet(str(attempt))
-            attempt.rename(pieces)
-        path = str(pieces)
-        rows = reader.parquet(path)
-    return watch_table(spark, table, path, max(1, math.ceil(len(rows.inputFiles()) / batches)))
+    stored, work = SharedPath(spark, path), SharedPath(spark, f"{work_dir}/_replay/{table}")
+    pieces = work / "pieces"
+
+    def in_batches(source: SharedPath) -> int:
+        return min(batch_bytes, source.size() // 2 + 1)
+
+    # The file source refuses the path of a single file, but not a pattern that matches it.
+    pattern = f"{str(stored)[:-1]}[{str(stored)[-1]}]"
+    is_large = F.col("_metadata.file_size") > _remembered(work / "cut_above", in_batches(stored))
+    n_rows = spark.read.schema(SCHEMAS[table]).parquet(path).count()
+    work_off(
+        watch_table(spark, table, pattern)
+        .where(is_large)
+        .writeStream.format("parquet")
+        .option("path", str(pieces))
+        .option("checkpointLocation", str(work / "checkpoint"))
+        .option("maxRecordsPerFile", n_rows // _PIECES + 1)
+    )
+    in_place = watch_table(spark, table, pattern, in_batches(stored)).where(~is_large)
+    return in_place.unionByName(watch_table(spark, table, str(pieces), in_batches(pieces)))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,13 +16,15 @@ from covershift.operators.accounting import expected_deliveries
 from covershift.operators.fixes import ANSWERS, current_fixes, match_answers
 from covershift.operators.legend import Legend
 from covershift.operators.report import file_checks
-from covershift.operators.skew import balanced_join
+from covershift.operators.skew import balanced_join, broadcast_if_small
 from covershift.schemas import DELIVERY, PAIR, RASTER
-from covershift.session import cached, materialize, partition_per_core
+from covershift.session import cached, materialize
 from covershift.sources import dbase
 from covershift.sources.store import Layout, StoredTable
+from covershift.streaming.feeds import work_off
 
 _SECONDS_PER_DAY = 86_400
+_MASK_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -34,18 +36,15 @@ class Monitor:
 
     def catch_up(self) -> DataFrame:
         """Start or resume the stream, stop once it has worked off its input, and read the table."""
-        with partition_per_core(self.table.spark):
-            query = self.writer.trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        work_off(self.writer)
         return self.table.read()
 
 
-def _table(like: DataFrame, path: str, key: Sequence[str]) -> StoredTable:
+def _table(
+    like: DataFrame, path: str, key: Sequence[str], layout: Layout = Layout.FLAT
+) -> StoredTable:
     """A monitor's table, which reads as empty until a batch has been committed."""
-    return StoredTable(like.sparkSession, path, key, layout=Layout.FLAT, schema=like.schema.toDDL())
+    return StoredTable(like.sparkSession, path, key, layout=layout, schema=like.schema.toDDL())
 
 
 def _writer(
@@ -72,17 +71,31 @@ def _upsert(updates: DataFrame, path: str, key: Sequence[str]) -> Monitor:
     return Monitor(_writer(updates, table, lambda rows, n: table.replace(rows, batch_id=n)), table)
 
 
+def _count_places(codes: DataFrame) -> Column:
+    """Aggregate: how many different values of the column ``place`` of ``codes`` a group has."""
+    place, last = F.col("place"), codes.agg(F.max("place")).first()[0] or 0
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % _MASK_BITS)
+    masks = [
+        F.bit_or(F.when(place.between(first, first + _MASK_BITS - 1), bit).otherwise(0))
+        for first in range(0, last + 1, _MASK_BITS)
+    ]
+    return sum(map(F.bit_count, masks))
+
+
 def change_cells(rows: DataFrame, legend: Legend, out_dir: str) -> Monitor:
     """Every change-matrix cell that has received a count, with its flag.
 
-    A cell is a mean, so it can fall as well as rise, even back to 0.
+    A cell is a mean, so it can fall as well as rise, even back to 0. Its state has a fixed width:
+    its pixels, and a bit for each of its codes that tells whether the code has come.
     """
+    place = F.row_number().over(Window.partitionBy(*PAIR).orderBy("code")) - 1
+    codes = broadcast_if_small(legend.change_codes.withColumn("place", place))
     severity = F.when(F.col("acres") > 0, F.col("severity")).alias("severity")
     cells = (
         rows.where(F.col("pixel_count").isNotNull())
-        .join(legend.change_codes, "code")
+        .join(codes, "code")
         .groupBy(*RASTER, *PAIR)
-        .agg(round_acres(F.sum("pixel_count"), F.size(F.collect_set("code"))).alias("acres_e4"))
+        .agg(round_acres(F.sum("pixel_count"), _count_places(codes)).alias("acres_e4"))
         .join(legend.rules, PAIR, "left")
         .withColumn("acres", e4_to_acres(F.col("acres_e4")))
         .select(*RASTER, *legend.axis.pair_labels(), "acres", severity)
@@ -131,17 +144,21 @@ def daily_deliveries(rows: DataFrame, legend: Legend, out_dir: str) -> Monitor:
 
 
 def county_readiness(rows: DataFrame, tiles: DataFrame, years: DataFrame, out_dir: str) -> Monitor:
-    """How many of each county's expected deliveries have come, and when the last one did."""
+    """How many of each county's expected deliveries have come, and when the last one did.
+
+    Arrivals are logged by county, and a batch reads only the buckets of its own counties.
+    """
     years = years.where(years_in_order())
     arrivals = rows.select(*DELIVERY, "made_at")
-    received = _table(arrivals, f"{out_dir}/received_deliveries", DELIVERY)
+    received = _table(arrivals, f"{out_dir}/received_deliveries", DELIVERY, Layout.BY_COUNTY_SPLIT)
     status = StoredTable(rows.sparkSession, f"{out_dir}/county_readiness", layout=Layout.FLAT)
     if not status.exists():
         status.overwrite(progress.readiness(expected_deliveries(tiles, years), received.read()))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        so_far = received.append(progress.first_arrivals(batch), batch_id).read()
-        touched = materialize(years.join(batch.select("unit_id").distinct(), "unit_id"))
+        new = received.append(progress.first_arrivals(batch), batch_id).last_written()
+        touched = materialize(years.join(new.select("unit_id").distinct(), "unit_id"))
+        so_far = received.read_buckets_of(touched)
         theirs = balanced_join(so_far, touched, ["unit_id"], ["tile_id"], "left_semi")
         renewed = progress.readiness(expected_deliveries(tiles, touched), theirs)
         status.replace(renewed, batch_id=batch_id)
@@ -153,12 +170,12 @@ def delivery_sessions(
     rows: DataFrame, out_dir: str, gap_hours: int = progress.SESSION_GAP_HOURS
 ) -> Monitor:
     """Each county's bursts of work per edition. A late row may fuse two of them."""
-    series = progress.SERIES
-    table = _table(progress.stretches(rows, gap_hours), f"{out_dir}/delivery_sessions", series)
+    series, path = progress.SERIES, f"{out_dir}/delivery_sessions"
+    table = _table(progress.stretches(rows, gap_hours), path, series, Layout.BY_COUNTY)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(progress.stretches(batch, gap_hours)) as new:
-            known = table.read().join(new, series, "left_semi")
+            known = table.read_buckets_of(new).join(new, series, "left_semi")
             sessions = progress.fuse_stretches(new.unionByName(known), gap_hours)
             table.replace(sessions, batch_id=batch_id)
 
@@ -191,19 +208,21 @@ def fix_turnaround(reviews: DataFrame, fixes: DataFrame, out_dir: str) -> Monito
     """Each confirmed error with the first fix that answered it, if any has.
 
     A join of the two streams could not take back an answer when an earlier fix turns up late. So
-    both are logged, and the deliveries that a batch touches are matched afresh.
+    both are logged by county, and the deliveries that a batch touches are matched afresh from the
+    buckets that they lie in.
     """
     errors = reviews.where(clean_verdict() == "error")
     events = errors.select(*DELIVERY, "review_id", F.col("reviewed_at").alias("at")).unionByName(
         fixes.select(*DELIVERY, "fix_id", F.col("issued_at").alias("at")), allowMissingColumns=True
     )
-    log = _table(events, f"{out_dir}/errors_and_fixes", DELIVERY)
+    log = _table(events, f"{out_dir}/errors_and_fixes", DELIVERY, Layout.BY_COUNTY_SPLIT)
     matches = StoredTable(
         reviews.sparkSession, f"{out_dir}/fix_turnaround", ["review_id"], (), Layout.FLAT, ANSWERS
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        history, touched = log.append(batch, batch_id).read(), batch.select(*DELIVERY).distinct()
+        touched = log.append(batch, batch_id).last_written().select(*DELIVERY).distinct()
+        history = log.read_buckets_of(touched)
         theirs = balanced_join(history, touched, DELIVERY, ["review_id", "fix_id"], "left_semi")
         matches.replace(match_answers(theirs), batch_id=batch_id)
 

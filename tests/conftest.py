@@ -5,6 +5,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from covershift.session import CHECKPOINT_SETTING, session_builder
+from covershift.sources.store import BUCKETS_SETTING
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 from tests.running import large_data_paths
@@ -28,9 +29,12 @@ def spark(tmp_path_factory):
         session_builder("covershift-tests")
         .master("local[*]")
         .config("spark.driver.memory", "3g")
+        # Without its native library, Hadoop starts a process for every file and checksum it writes.
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.sql.shuffle.partitions", "2")
         .config("spark.default.parallelism", "2")
         .config("spark.buffer.pageSize", "1m")
+        .config(BUCKETS_SETTING, "3")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
@@ -48,14 +52,20 @@ def as_if_large(spark):
         yield
 
 
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,7 @@
 
 import zipfile
 from dataclasses import replace
-from itertools import product
+from itertools import pairwise, product
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -218,6 +218,58 @@ def test_a_second_run_replaces_only_its_own_counties(spark, tmp_path):
     assert nonzero(sheet(run, "2018-2021-2024ed", "twin_10003")) == {}
 
 
+def test_a_county_redelivered_without_records_loses_its_report(spark, tmp_path):
+    run = FolderReview(spark, Settings.from_toml(deliver(tmp_path)))
+    run.review("good_10001,twin_10003")
+    untouched = tuples(run.outputs["reports"].read("twin_10003"))
+    for raster in COUNTS:
+        place(tmp_path, "good_10001", raster, dbf({}))
+    assert tuples(run.review("good_10001")) == []
+    assert tuples(run.outputs["reports"].read()) == untouched != []
+    assert tuples(run.outputs["workbooks"].read(), "unit_id") == [("twin_10003",)]
+    assert not (tmp_path / "out/counties/good_10001/good_10001_change_qa.xlsx").read_bytes()
+
+
+@pytest.mark.parametrize("command", [["review", "--counties", "next_10011"], ["review-delivered"]])
+def test_other_editions_over_four_years_with_own_measures(spark, tmp_path, command):
+    settings = deliver(tmp_path)
+    settings.write_text(
+        settings.read_text().partition("[editions]")[0]
+        + f'[editions]\n2026ed = "{tmp_path}/new/edition 2026ed"\n'
+        + f'2024ed = "{tmp_path}/new/edition 2024ed"\n'
+        + '[edition_years]\n2026ed = ["T1", "T2", "T3", "T4"]\n2024ed = ["T1", "T2", "T3"]\n'
+        + '[measures]\npixel_area_m2 = 100\nshared_codes = "sum"\nmin_ratio = 0.9\n'
+    )
+    (tmp_path / "years.csv").write_text("co_fips,T1,T2,T3,T4\nnext_10011,2013,2018,2021,2025\n")
+    with (tmp_path / "lookup.csv").open("a") as lookup:
+        lookup.write("Impervious Roads to Low Vegetation,7000\n")
+    periods = list(pairwise((2013, 2018, 2021, 2025)))
+    for period in periods:
+        place(tmp_path / "new", "next_10011", ("2026ed", *period), dbf({905: 202343, 7000: 607029}))
+    for period, count in zip(periods, (404686, 607029), strict=False):
+        place(tmp_path / "new", "next_10011", ("2024ed", *period), dbf({905: count, 1: count}))
+    options = ["--min-ratio", "0.5", "--min-share", "0.75"]
+    assert cli.main([command[0], str(settings), *command[1:], *options]) == 0
+    book = read_workbook(tmp_path / "out/counties/next_10011/next_10011_change_qa.xlsx")
+    assert len(book) == 3 + 2 + 2 + 1
+    assert book["2018-2021_2026ed-2024ed"]["ROAD", "LVEG"][0] == 0.25
+    assert book["LC_Totals"]["Total Acres", "2025_2125_2026ed"][0] == approx(20_000)
+    report = FolderReview(spark, Settings.from_toml(settings)).outputs["reports"].read()
+    assert tuples(report.where("finding IS NOT NULL"), "sheet", "finding", "amount") == [
+        ("2013-2018-2026ed", "inspect", 20_000),
+        ("2013-2018_2026ed-2024ed", "differs", 0.5),
+        ("2018-2021-2026ed", "inspect", 20_000),
+        ("2021-2025-2026ed", "inspect", 20_000),
+    ]
+
+
+def test_colours_are_normalised_or_refused():
+    colours = {RuleGroup("invalid", c, []).color for c in ("#CC0000", "cc0000", "FFCC0000")}
+    assert colours == {"CC0000"}
+    with pytest.raises(ValueError, match="'red' is not a colour"):
+        RuleGroup("invalid", "red", [])
+
+
 def test_own_rules_and_no_class_list(spark, tmp_path):
     rules = [RuleGroup("invalid", "112233", [("Low Vegetation", "Water"), ("Lava", "Water")])]
     settings = replace(Settings.from_toml(deliver(tmp_path)), classes={}, rules=rules)

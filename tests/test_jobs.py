@@ -10,7 +10,7 @@ from covershift import cli
 from covershift.operators import matrix, totals
 from covershift.plans.inputs import Inputs
 from covershift.session import shared_folder
-from tests.builders import write_tables
+from tests.builders import rat_rows, write_tables
 from tests.running import JOBS, run_selected
 
 
@@ -64,3 +64,15 @@ def test_the_command_line_lists_runs_and_shows(spark, small_dir, tmp_path, capsy
     county = spark.read.parquet(saved).first().unit_id
     assert cli.main(["show", "totals", "--out", out, "--county", county, "--rows", "500"]) == 0
     assert set(re.findall(r"[a-z]{4}_\d{5}", capsys.readouterr().out)) == {county}
+
+
+def test_the_command_line_passes_measures_and_editions_to_a_job(spark, tmp_path, capsys):
+    rows = rat_rows({34: 202_343}, ("b", 2013, 2018)) + rat_rows({34: 200_000}, ("a", 2013, 2018))
+    tables = ["--tables", write_tables(tmp_path, rat_rows=rows)]
+    options = ["--editions", "b", "a", "--min-ratio", "0.01", "--pixel-area-m2", "4"]
+    saved = ["--save", f"{tmp_path}/saved"]
+    assert cli.main(["run", "significant_differences", *tables, *options, *saved]) == 0
+    assert spark.read.parquet(saved[1]).first().new_acres == 200
+    with pytest.raises(SystemExit):
+        cli.main(["run", "area_accounting", *tables, *options])
+    assert "takes no editions and no measures" in capsys.readouterr().err

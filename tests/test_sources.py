@@ -2,8 +2,12 @@
 
 import csv
 import io
+import os
+from contextlib import chdir
 from decimal import Decimal
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +16,7 @@ from pyspark.sql.types import StructType
 from covershift.functions.text import whole_number
 from covershift.operators.sheets import read_matrix
 from covershift.schemas import conform
+from covershift.session import shared_folder
 from covershift.sources import dbase, spreadsheets
 from covershift.sources.folders import ArchivedFiles, InputFolders, write_files
 from covershift.sources.sheets import read_sheets
@@ -122,16 +127,34 @@ def test_incomplete_spreadsheets_are_listed_with_their_missing_columns(spark):
     assert tuples(incomplete) == [("blank", "value,class"), ("case", "value")]
 
 
-def test_folders_give_back_every_file_that_was_unpacked(spark, tmp_path):
+def test_folders_give_back_every_file_that_was_unpacked(spark):
     safe = {"a/u/input/x.dbf": b"1", "a/_u/.é %20:*.gz": b"2", "a/u/empty": b"", "b/top": b"3"}
     safe["loose"] = b"4"
     unsafe = dict.fromkeys(["../out", "a/../../out", "/abs", "a//b", "a/" + "x" * 300], b"5")
     rows = [(name, START, content) for name, content in (safe | unsafe).items()]
     archive = ArchivedFiles(frame(spark, "rat_files", rows))
-    folders = archive.unpack(str(tmp_path / "the tree"))
-    assert as_dict(folders.read(), "file_path", "content") == safe
+    shared = Path(urlparse(shared_folder(spark)).path)
+    trees = set(shared.glob("covershift-*"))
+    with archive.unpacked() as folders:
+        assert as_dict(folders.read(), "file_path", "content") == safe
+        assert tuples(folders.read(".dbf"), "file_path") == [("a/u/input/x.dbf",)]
     assert as_dict(archive.unsafe(), "file_path", "content") == unsafe
-    assert [entry.name for entry in tmp_path.iterdir()] == ["the tree"]
+    assert set(shared.glob("covershift-*")) == trees and not (shared / "out").exists()
+
+
+def test_what_cannot_be_read_or_listed_is_reported_and_stops_nothing(spark, tmp_path):
+    good, bad = (tmp_path / path(number) for number in (0, 1))
+    good.parent.mkdir(parents=True)
+    good.write_bytes(dbf({1: 2}))
+    # Permissions would not stop a superuser. Nobody can read this file, or list so deep a folder.
+    bad.symlink_to("/proc/self/mem")
+    with chdir(tmp_path / "2024ed"):
+        for name in ["deep", *["x" * 250] * 17]:
+            os.mkdir(name)
+            os.chdir(name)
+    files = dbase.open_files(InputFolders.under(spark, str(tmp_path)).read(".dbf"))
+    statuses = {path(0): "ok", path(1): "unreadable", "2024ed/deep": "unreadable"}
+    assert as_dict(files, "file_path", "status") == statuses
 
 
 def test_fetching_stays_inside_the_edition_folders(spark, tmp_path):
@@ -144,12 +167,10 @@ def test_fetching_stays_inside_the_edition_folders(spark, tmp_path):
     assert as_dict(found, "file_path", "content") == dict.fromkeys(paths) | {"e/u/file": b"in"}
 
 
-def test_files_are_written_neither_into_an_old_folder_nor_outside_a_new_one(spark, tmp_path):
+def test_files_are_never_written_outside_their_folder(spark, tmp_path):
     files = frame(spark, "rat_files", [("../escaped", START, b"")])
-    with pytest.raises(FileExistsError):
-        write_files(files, str(tmp_path))
     with pytest.raises(PySparkException, match="unsafe path"):
-        write_files(files, str(tmp_path / "new"))
+        write_files(files, str(tmp_path / "new")).collect()
 
 
 def test_sheets_are_read_by_column_name_and_need_every_class(spark, tmp_path):
@@ -168,9 +189,10 @@ def test_sheets_are_read_by_column_name_and_need_every_class(spark, tmp_path):
     with pytest.raises(ValueError, match="no column for mar"):
         read_matrix(stored.drop("mar"), axis)
     schema = StructType.fromDDL("wat decimal(9, 4), row_ord int")
-    assert tuples(read_sheets(spark, str(tmp_path), schema)) == [(Decimal("0.0002"), 7)]
-    with pytest.raises(ValueError, match="lack the columns ice"):
-        read_sheets(spark, str(tmp_path), schema.add("ice", "double"))
+    files = spreadsheets.read_csv_files(spark, str(tmp_path))
+    assert tuples(read_sheets(files, schema)) == [(Decimal("0.0002"), 7)]
+    with pytest.raises(PySparkException, match="sheet.csv lacks the columns ice"):
+        read_sheets(files, schema.add("ice", "double")).collect()
 
 
 def test_schema_faults_are_all_named(spark):

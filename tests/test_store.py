@@ -1,22 +1,18 @@
-import csv
 from pathlib import Path
-from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from covershift.sources.sheets import SheetTable
 from covershift.sources.store import Layout, StoredTable
 from tests.builders import tuples
 
 SCHEMA = "unit_id string, n int"
 
 
-@pytest.fixture(params=[*Layout, "sheets"])
+@pytest.fixture(params=Layout)
 def table(request, spark, tmp_path) -> StoredTable:
-    if request.param == "sheets":
-        return SheetTable(spark, str(tmp_path), order=["n"])
     return StoredTable(spark, str(tmp_path), layout=request.param)
 
 
@@ -43,16 +39,44 @@ def test_a_failed_write_is_never_seen(spark, tmp_path):
     assert tuples(table.replace(rows(spark, ("a", 2))).read()) == [("a", 2)]
 
 
-def test_a_replayed_batch_changes_nothing_even_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("covershift.sources.store.MAX_LIVE_VERSIONS", 2)
+def test_a_replayed_batch_changes_nothing_even_after_compaction(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), layout=Layout.FLAT)
-    for batch in (0, 1, 1, 2, 2):
+    for batch in (0, 1, 1, 2):
         table.append(rows(spark, ("a", batch)), batch)
+    table.compact().append(rows(spark, ("a", 2)), 2)
     assert tuples(table.read()) == [("a", 0), ("a", 1), ("a", 2)]
     assert len(table.superseded()) == 3
     assert all(Path(folder).is_dir() for folder in table.superseded())
 
 
+def rows_on_disk(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.glob("*/rows/*/*.parquet"))
+
+
+def test_many_small_commits_rewrite_nothing_and_compaction_only_their_bucket(spark, tmp_path):
+    def counties(count: int, n: int):
+        return spark.range(count, numPartitions=1).selectExpr("string(id) unit_id", f"{n} n")
+
+    table = StoredTable(spark, str(tmp_path), buckets=7).replace(counties(70, 0))
+    for n in range(1, 31):
+        table.replace(counties(1, n))
+    assert rows_on_disk(tmp_path) == 70 + 30
+    assert tuples(table.last_written()) == [("0", 30)]
+    expected = sorted([("0", 30), *[(f"{unit}", 0) for unit in range(1, 70)]])
+    assert tuples(table.read()) == expected
+    reopened = StoredTable(spark, str(tmp_path), buckets=2).compact().compact()
+    in_its_bucket = reopened.read_buckets_of(counties(1, 0)).count()
+    assert rows_on_disk(tmp_path) == 70 + 30 + in_its_bucket < 70 + 30 + 20
+    assert tuples(reopened.read()) == expected
+
+
+def test_rows_that_a_draft_sets_aside_stay_out_of_the_table(spark, table):
+    sifted = rows(spark, ("a", 1), ("a", -1), ("b", 2)).selectExpr("*", "if(n < 0, n, NULL) why")
+    draft = table.draft(sifted, aside="why")
+    assert tuples(draft.set_aside) == [("a", -1, -1)] and not table.exists()
+    assert tuples(table.overwrite(draft).read()) == [("a", 1), ("b", 2)]
+
+
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
     assert StoredTable(spark, str(tmp_path), schema=SCHEMA).read().dtypes == rows(spark).dtypes
     with pytest.raises(FileNotFoundError):
@@ -67,12 +91,3 @@ def test_reading_a_county_opens_no_other_bucket(spark, tmp_path):
         if file.parent.name != own.parent.name:
             file.write_bytes(b"made unreadable for the test")
     assert tuples(table.read("7")) == [("7", 7)]
-
-
-def test_a_countys_sheets_lie_in_one_file_in_order(spark, tmp_path):
-    table = SheetTable(spark, str(tmp_path), order=["n"]).replace(rows(spark, ("a", 9)))
-    table.replace(rows(spark, *[(unit, n) for n in (3, 1, 2) for unit in "abcdefgh"]))
-    [file] = table.files_of("a")
-    with open(unquote(urlparse(file).path)) as sheet:
-        assert [r["n"] for r in csv.DictReader(sheet) if r["unit_id"] == "a"] == ["1", "2", "3"]
-    assert table.files_of("z") == []

@@ -1,7 +1,10 @@
 """The monitors under awkward orders of arrival, and after being stopped in mid-batch."""
 
+import os
+import shutil
 from contextlib import ExitStack
-from itertools import count
+from functools import partial
+from itertools import count, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from covershift.sources.store import StoredTable
 from covershift.sql import statement
 from covershift.streaming import monitors
-from covershift.streaming.feeds import watch_input_folders, watch_table
+from covershift.streaming.feeds import replay_table, watch_input_folders, watch_table, work_off
 from tests import builders
 from tests.builders import COUNTY, NEW_FIRST, THREE_RASTERS, fix, frame, hours, rat_rows, tuples
 from tests.comparison import assert_same_rows, run_sql
@@ -79,10 +82,83 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path
     for _ in range(2):
         sessions = JOBS["stream_delivery_sessions"](spark, f"{tmp_path}/in", f"{tmp_path}/out")
         assert_same_rows(sessions, expected)
-    assert [entry.name for entry in (tmp_path / "out").iterdir()] == ["delivery_sessions"]
+    copies = (tmp_path / "out" / "_replay").rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in copies) == 0
     assert StoredTable(spark, f"{tmp_path}/out/delivery_sessions").last_batch() == 2
 
 
+@pytest.fixture(scope="module")
+def regrown(request, spark, awkward_dir, tmp_path_factory):
+    """The result of each stream job after runs on two, four and all eight files of its tables."""
+    root = tmp_path_factory.mktemp("regrown")
+
+    def grow_and_resume(name: str):
+        inputs, streamed = root / name, ("rat_rows", "rat_fixes", "flag_reviews", "rat_files")
+        shutil.copytree(awkward_dir, inputs, ignore=lambda *_: [f"{t}.parquet" for t in streamed])
+        for parts in (range(2), range(2, 4), range(4, 8)):
+            for table, part in product(streamed, parts):
+                whole = pq.read_table(f"{awkward_dir}/{table}.parquet")
+                file = inputs / f"{table}.parquet" / f"{part}.parquet"
+                file.parent.mkdir(exist_ok=True)
+                pq.write_table(whole[part::8], file)
+                # Later files bear earlier dates, as copies from an archive do.
+                os.utime(file, (0, 10**9 - part * 10**7))
+            result = JOBS[name](spark, str(inputs), f"{inputs}-out")
+        return result
+
+    return run_selected(request, grow_and_resume)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_a_resumed_stream_takes_in_what_its_table_has_gained(regrown, awkward_dir, name):
+    assert_same_rows(regrown[name].result(), run_sql(statement(name), awkward_dir))
+
+
+def test_a_single_file_comes_in_batches_of_bounded_size(spark, awkward_dir, tmp_path):
+    table, sizes = f"{awkward_dir}/rat_rows.parquet", []
+    stream = replay_table(spark, "rat_rows", table, str(tmp_path), batch_bytes=1000)
+    writer = stream.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint")
+    work_off(writer.foreachBatch(lambda batch, _: sizes.append(batch.count())))
+    assert sum(sizes) == pq.read_metadata(table).num_rows > 5 * max(sizes)
+
+
+@pytest.mark.parametrize(
+    "history", ["delivery_sessions", "received_deliveries", "errors_and_fixes"]
+)
+def test_a_batch_of_one_county_reads_no_other_bucket_of_the_history(spark, rows, tmp_path, history):
+    units = [f"unit_1000{number}" for number in range(9)]
+    reviews, fixes = (Landing(spark, tmp_path, table) for table in ("flag_reviews", "rat_fixes"))
+    tiles = frame(spark, "map_tiles", [(1, unit, 0, 0, None) for unit in units])
+    years = frame(spark, "mapped_years", [(unit, 2013, 2018, 2021) for unit in units])
+    monitor = {
+        "delivery_sessions": partial(monitors.delivery_sessions, rows.stream),
+        "received_deliveries": partial(monitors.county_readiness, rows.stream, tiles, years),
+        "errors_and_fixes": partial(monitors.fix_turnaround, reviews.stream, fixes.stream),
+    }[history](str(tmp_path))
+    rows.drop([row for unit in units for row in rat_rows({1: 1}, unit=unit)])
+    reviews.drop([(n, 1, u, *NEW_FIRST, 23, hours(0), "error", "") for n, u in enumerate(units)])
+    work_off(monitor.writer)
+    others = [
+        bucket
+        for bucket in (tmp_path / history).glob("*/rows/county_bucket=*")
+        if units[0] not in pq.read_table(bucket)["unit_id"].to_pylist()
+    ]
+    for file in [file for bucket in others for file in bucket.glob("*.parquet")]:
+        file.write_bytes(b"made unreadable for the test")
+    rows.drop(rat_rows({1: 1}, THREE_RASTERS[2], units[0]))
+    fixes.drop([fix(1, {}, hours(1), unit=units[0])])
+    work_off(monitor.writer)
+    assert others and tuples(monitor.table.last_written(), "unit_id") == [(units[0],)]
+
+
+def test_a_cell_is_the_mean_of_any_number_of_codes(spark, rows, tmp_path):
+    legend = builders.legend(spark, dict.fromkeys(range(150), "Road to Water"))
+    monitor = monitors.change_cells(rows.stream, legend, str(tmp_path))
+    for codes, acres in (([0, 63, 64, 128], 50), ([0, 149], 60)):
+        rows.drop(rat_rows(dict.fromkeys(codes, 202_343)))
+        assert tuples(monitor.catch_up(), "acres") == [(acres,)]
+
+
 def test_a_cell_loses_its_flag_when_its_mean_falls_to_zero(spark, rows, tmp_path):
     legend = builders.legend(spark, dict.fromkeys(range(6), "Marsh to Grass"))
     monitor = monitors.change_cells(rows.stream, legend, str(tmp_path))
