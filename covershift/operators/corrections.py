@@ -1,153 +1,275 @@
-"""Proposals for mending pixels whose transition is invalid.
+"""Mending pixels whose transition is invalid.
 
 One of the two dates of such a pixel must be wrong. Three kinds of witness vote on what each date
 should be: the pixels around it, the same pixel at other dates, and the same pixel in other
 editions. The proposal is the single change that gains most support over the class it replaces,
 among those that end the invalid transition.
+
+All maps of a chip are stacked once, each with a halo of one pixel from the chips around it, so the
+whole vote takes place inside a task.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covershift.functions.area import sum_or_zero
 from covershift.functions.arrays import record
 from covershift.functions.labels import INVALID
 from covershift.operators.legend import ClassAxis, Legend, is_change
 from covershift.operators.pixels import (
     CHIP,
     CHIP_SIZE,
+    MAP,
     NEIGHBOURS,
-    changed_pixels,
     chip_pairs,
-    pixel_position,
+    chip_place,
+    chip_positions,
+    count_sequences,
+    map_periods,
+    position_table,
 )
+from covershift.operators.skew import balanced_join
 from covershift.schemas import PAIR, RASTER
+from covershift.session import materialize
 
 # Another edition is an independent look at the same spot and date, and outweighs half of the ring
 # of neighbours. Another date says less, because land does change.
 WEIGHTS = {"neighbor": 1, "other_date": 2, "other_edition": 5}
 
-_PIXEL = [*RASTER, "x", "y", *PAIR]
+_STACKS_PER_VOTE = 128
+_SIDE = CHIP_SIZE + 2
+_STEPS = [(0, 0), *NEIGHBOURS]
+_RING = np.array([dy * _SIDE + dx for dx, dy in NEIGHBOURS])
+_PROPOSALS = (
+    "unit_id string, chip_x int, chip_y int, edition string, early_year int, late_year int, "
+    "index bigint, from_ord int, to_ord int, fix_year int, candidate bigint, confidence double, "
+) + ", ".join(f"{kind}_votes int" for kind in WEIGHTS)
 
-PairTest = Callable[[Column, Column], Column]
 
+def _overlap(dx: int, dy: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pixels of a chip that the chip ``dx``, ``dy`` away sees, and their places in its halo."""
+    y, x = np.divmod(np.arange(CHIP_SIZE**2), CHIP_SIZE)
+    x, y = x + 1 - dx * CHIP_SIZE, y + 1 - dy * CHIP_SIZE
+    seen = np.flatnonzero((0 <= x) & (x < _SIDE) & (0 <= y) & (y < _SIDE))
+    return seen, (y * _SIDE + x)[seen]
 
-def _sightings(invalid: DataFrame, chips: DataFrame, axis: ClassAxis) -> DataFrame:
-    """Per invalid pixel, the classes ``seen`` on it (spot 0) and around it on its county's maps."""
-    steps = F.array(*[record(dx=dx, dy=dy) for dx, dy in [(0, 0), *NEIGHBOURS]])
-    x, y = F.col("x") + F.col("step.dx"), F.col("y") + F.col("step.dy")
-    probes = invalid.select(*_PIXEL, F.posexplode(steps).alias("spot", "step")).select(
-        *_PIXEL,
-        "spot",
-        F.floor(x / CHIP_SIZE).cast("int").alias("chip_x"),
-        F.floor(y / CHIP_SIZE).cast("int").alias("chip_y"),
-        (F.pmod(y, CHIP_SIZE) * CHIP_SIZE + F.pmod(x, CHIP_SIZE)).cast("int").alias("index"),
-    )
-    own_edition = F.col("map_edition") == F.col("edition")
-    own_raster = own_edition & F.col("map_year").isin(F.col("early_year"), F.col("late_year"))
-    sighting = record(
-        spot=F.col("spot"), own_edition=own_edition, year=F.col("map_year"), ord=F.col("ord")
-    )
+
+_OVERLAPS = [_overlap(*step) for step in _STEPS]
+
+
+def _stacks(chips: DataFrame) -> DataFrame:
+    """Per place of a chip, the ``parts`` of all its maps: their own pixels and their halos."""
+
+    def part(step: int) -> Column:
+        seen = F.from_json(F.lit(str(_OVERLAPS[step][0].tolist())), "array<int>")
+        pixels = F.transform(seen, lambda i: F.col("pixels")[i]) if step else F.col("pixels")
+        return record(dx=_STEPS[step][0], dy=_STEPS[step][1], step=step, seen=pixels)
+
+    place = ["unit_id", *CHIP]
+    periods = materialize(map_periods(chips).withColumnRenamed("early_year", "map_year"))
+    parts = F.collect_list(F.struct("edition", "map_year", "late_year", "step", "seen"))
     return (
-        probes.join(chips.withColumnRenamed("edition", "map_edition"), ["unit_id", *CHIP])
-        .where((F.col("spot") == 0) | own_raster)
-        .withColumn("ord", pixel_position(F.col("pixels")[F.col("index")], axis))
-        .where(F.col("ord").isNotNull())
-        .groupBy(*_PIXEL)
-        .agg(F.collect_list(sighting).alias("seen"))
+        balanced_join(chips, periods, MAP, CHIP, "left")
+        .select(*MAP, "late_year", *CHIP, F.inline(F.array(*map(part, range(len(_STEPS))))))
+        .withColumns({f"chip_{axis}": F.try_add(f"chip_{axis}", f"d{axis}") for axis in "xy"})
+        .repartition(*place)
+        .groupBy(*place)
+        .agg(parts.alias("parts"))
     )
 
 
-def _ballots(sightings: DataFrame, is_invalid: PairTest) -> DataFrame:
-    """One row per invalid pixel and date, with the classes that each kind of witness votes for.
+class _Layers(NamedTuple):
+    """The maps of some stacks by stack, edition and year, with the ``classes`` of their pixels."""
+
+    stack: np.ndarray
+    edition: np.ndarray
+    year: np.ndarray
+    next_year: np.ndarray
+    classes: np.ndarray
+    edition_names: pa.Array
+
+    @classmethod
+    def of(cls, stacks: pa.ListArray, positions: np.ndarray) -> "_Layers":
+        editions, years, next_years, steps, seen = stacks.flatten().flatten()
+        editions = editions.dictionary_encode()
+        keys = np.column_stack([stacks.value_parent_indices(), editions.indices, years])
+        keys, first, layer = np.unique(keys, axis=0, return_index=True, return_inverse=True)
+        classes = np.zeros((len(keys), _SIDE**2), np.uint8)
+        for step, (_, places) in enumerate(_OVERLAPS):
+            parts = np.flatnonzero(steps.to_numpy() == step)
+            pixels = chip_positions(seen.take(parts), positions).reshape(-1, len(places))
+            classes[layer.reshape(-1, 1)[parts], places] = pixels
+        next_year = next_years.to_numpy(zero_copy_only=False)[first]
+        return cls(*keys.astype(np.int32).T, next_year, classes, editions.dictionary)
+
+
+def _ballot(
+    layers: _Layers, layer: np.ndarray, place: np.ndarray, ring: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The votes by pixel, class and kind of witness, and each pixel's classes before and after."""
+    pixel = np.arange(len(layer))
+    votes = np.zeros((len(layer), int(layers.classes.max()) + 1, len(WEIGHTS)), np.int32)
+    np.add.at(votes, (pixel[:, None], ring, 0), 1)
+    before, after = np.zeros((2, len(layer)), np.uint8)
+    first, end = (np.searchsorted(layers.stack, layers.stack[layer], s) for s in ("left", "right"))
+    for depth in range((end - first).max()):
+        other = np.minimum(first + depth, end - 1)
+        seen = layers.classes[other, place] * (first + depth < end)
+        is_own = layers.edition[other] == layers.edition[layer]
+        lag = layers.year[other] - layers.year[layer]
+        votes[pixel, seen, 1] += is_own & (lag != 0)
+        votes[pixel, seen, 2] += ~is_own & (lag == 0)
+        before = np.where(is_own & (lag < 0) & (seen > 0), seen, before)
+        after = np.where(is_own & (lag > 0) & (after == 0), seen, after)
+    votes[:, 0] = 0
+    return votes, before, after
+
+
+def _vote(
+    stacks: pa.RecordBatch, positions: np.ndarray, invalid: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The best change for each invalid pixel of some ``_stacks``."""
+    layers = _Layers.of(stacks["parts"], positions)
+    stack, edition, year, next_year, classes, edition_names = layers
+    own = _OVERLAPS[0][1]
+    in_series = (np.diff(stack) == 0) & (np.diff(edition) == 0)
+    starts = np.flatnonzero(in_series & (year[1:] == next_year[:-1]))
+    period, index = np.nonzero(invalid[classes[starts][:, own], classes[starts + 1][:, own]])
+    if not len(index):
+        return
+    early, place, pixel = starts[period], own[index], np.arange(len(index))
+    rings = [classes[early[:, None] + date, place[:, None] + _RING] for date in (0, 1)]
+    # Invalid neighbours have no vote, so that a patch of errors does not vouch for itself.
+    may_vote = ~invalid[rings[0], rings[1]]
+    options = []
+    for date, ring in enumerate(rings):
+        votes, before, after = _ballot(layers, early + date, place, ring * may_vote)
+        support, candidates = votes @ list(WEIGHTS.values()), np.arange(votes.shape[1])
+        breaks = invalid[before[:, None], candidates], invalid[candidates, after[:, None]]
+        mends, spares = (support > 0) & ~breaks[1 - date], ~breaks[date]
+        gain = support - support[pixel, classes[early + date, place]][:, None]
+        options.append((votes, support / support.sum(axis=1, keepdims=True), gain, spares, mends))
+    votes, confidence, *merits = (np.concatenate(both, axis=1) for both in zip(*options))
+    # The last key counts most. What ties in all goes to the late date and then the higher class.
+    best = np.lexsort([confidence, *merits])[:, -1]
+    date, candidate = np.divmod(best, len(candidates))
+    columns = [
+        *stacks.select(["unit_id", *CHIP]).take(stack[early]).columns,
+        edition_names.take(edition[early]),
+        *(year[early], year[early + 1], index),
+        *(classes[layer, place].astype(np.int32) for layer in (early, early + 1)),
+        *(year[early + date], candidate, confidence[pixel, best], *votes[pixel, best].T),
+    ]
+    yield pa.record_batch(columns, [field.split()[0] for field in _PROPOSALS.split(",")])
+
+
+def _invalid_pairs(legend: Legend) -> list[tuple[int, int]]:
+    forbidden = legend.rules.where(is_change() & (F.col("severity") == INVALID))
+    return [tuple(pair) for pair in forbidden.select(*PAIR).collect()]
+
+
+def propose_corrections(chips: DataFrame, legend: Legend) -> DataFrame:
+    """One proposal per invalid pixel: in which ``fix_year`` to change it, to what, and why.
 
-    ``previous`` and ``next`` are the pixel's classes at the dates before and after. Neighbours
-    that are invalid themselves have no vote, so a patch of errors does not vouch for itself.
+    ``confidence`` is the proposed class's share of all weighted votes on that date. A change that
+    leaves the adjoining period valid is preferred to any that does not.
     """
+    axis = legend.axis
+    positions, invalid = position_table(axis), np.zeros((len(axis) + 1,) * 2, bool)
+    for pair in _invalid_pairs(legend):
+        invalid[pair] = True
 
-    def may_vote(own: Column) -> Column:
-        def clashes(other: Column) -> Column:
-            forward, backward = is_invalid(own.ord, other.ord), is_invalid(other.ord, own.ord)
-            broken = F.when(own.year < other.year, forward).otherwise(backward)
-            return (other.spot == own.spot) & broken
-
-        return (own.spot == 0) | ~F.exists("seen", clashes)
-
-    year = F.col("map_year")
-    kinds = {
-        "neighbor": lambda w: (w.spot > 0) & (w.year == year),
-        "other_date": lambda w: (w.spot == 0) & w.own_edition & (w.year != year),
-        "other_edition": lambda w: (w.spot == 0) & ~w.own_edition & (w.year == year),
-    }
-    history = F.filter("witnesses", kinds["other_date"])
-    dates = F.create_map("early_year", "from_ord", "late_year", "to_ord")
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _STACKS_PER_VOTE):
+                yield from _vote(batch.slice(start, _STACKS_PER_VOTE), positions, invalid)
+
+    index, is_early = F.col("index"), F.col("fix_year") == F.col("early_year")
     return (
-        sightings.withColumn("witnesses", F.filter("seen", may_vote))
-        .select("*", F.explode(dates).alias("map_year", "current"))
+        _stacks(chips)
+        .mapInArrow(vote, _PROPOSALS)
+        .withColumn("current", F.when(is_early, F.col("from_ord")).otherwise(F.col("to_ord")))
+        .withColumn("candidate", F.col("candidate").cast("int"))
         .select(
-            *_PIXEL,
-            "map_year",
-            "current",
-            F.array_max(F.filter(history, lambda w: w.year < year)).ord.alias("previous"),
-            F.array_min(F.filter(history, lambda w: w.year > year)).ord.alias("next"),
-            *[F.filter("witnesses", applies).ord.alias(kind) for kind, applies in kinds.items()],
+            *RASTER,
+            (F.col("chip_x").cast("bigint") * CHIP_SIZE + index % CHIP_SIZE).alias("x"),
+            (F.col("chip_y").cast("bigint") * CHIP_SIZE + F.floor(index / CHIP_SIZE)).alias("y"),
+            *axis.pair_labels(),
+            "fix_year",
+            axis.label("current").alias("mapped_class"),
+            axis.label("candidate").alias("proposed_class"),
+            "confidence",
+            *[f"{kind}_votes" for kind in WEIGHTS],
         )
     )
 
 
-def _votes(kind: str, position: str) -> Column:
-    return F.size(kind) - F.size(F.array_remove(F.col(kind), F.col(position)))
-
+def settle_proposals(proposals: DataFrame) -> DataFrame:
+    """``old_class`` and ``new_class`` of each pixel of a map that is to change.
 
-def _support(position: str) -> Column:
-    return sum(weight * _votes(kind, position) for kind, weight in WEIGHTS.items())
+    Of two periods that propose for it, the more confident wins, and otherwise the earlier.
+    """
+    claim = F.struct(-F.col("confidence"), "early_year", "confidence", "proposed_class")
+    return (
+        proposals.withColumnsRenamed({"fix_year": "map_year", "mapped_class": "old_class"})
+        .groupBy(*MAP, "x", "y", "old_class")
+        .agg(F.min(claim).alias("best"))
+        .select("*", F.col("best.proposed_class").alias("new_class"), "best.confidence")
+        .drop("best")
+    )
 
 
-def _best_changes(ballots: DataFrame, is_invalid: PairTest) -> DataFrame:
-    """Per pixel, the ``best`` of all classes with a vote that would end its invalid transition."""
-    candidate, is_late = F.col("candidate"), F.col("map_year") == F.col("late_year")
-    breaks_before = is_invalid(F.col("previous"), candidate)
-    breaks_after = is_invalid(candidate, F.col("next"))
-    all_votes = sum(weight * F.size(kind) for kind, weight in WEIGHTS.items())
-    # Structs compare field by field, so these stand in order of precedence.
-    proposal = record(
-        spares_other_periods=~(breaks_before | breaks_after),
-        gain=_support("candidate") - _support("current"),
-        confidence=_support("candidate") / all_votes,
-        **{name: F.col(name) for name in ("map_year", "candidate", "current")},
-        **{f"{kind}_votes": _votes(kind, "candidate") for kind in WEIGHTS},
-    )
-    return (
-        ballots.withColumn("candidate", F.explode(F.array_distinct(F.concat(*WEIGHTS))))
-        .where(~F.when(is_late, breaks_before).otherwise(breaks_after))
-        .groupBy(*_PIXEL)
-        .agg(F.max(proposal).alias("best"))
+def corrected_chips(chips: DataFrame, altered: DataFrame, axis: ClassAxis) -> DataFrame:
+    """All ``chips``, with the ``new_class`` of each pixel of ``settle_proposals`` in place."""
+    position = F.array_position(F.lit(list(axis.labels)), F.col("new_class")).cast("int")
+    value = F.element_at(F.lit(list(axis.pixel_values)), position).cast("tinyint")
+    changes = (
+        altered.select(*MAP, *chip_place(), value.alias("value"))
+        .groupBy(*MAP, *CHIP)
+        .agg(F.collect_list(F.struct("index", "value")).alias("changes"))
     )
 
+    @F.arrow_udf("array<tinyint>")
+    def patch(pixels: pa.Array, changes: pa.Array) -> pa.Array:
+        offsets = pixels.offsets.to_numpy()
+        values = pixels.values.to_numpy(zero_copy_only=False, writable=True)
+        index, value = (field.to_numpy() for field in changes.flatten().flatten())
+        values[offsets[changes.value_parent_indices().to_numpy()] + index] = value
+        return pa.ListArray.from_arrays(offsets, values)
 
-def propose_corrections(chips: DataFrame, legend: Legend) -> DataFrame:
-    """One proposal per invalid pixel: which ``map_year`` to change, to what, and on what grounds.
+    joined = chips.join(changes, [*MAP, *CHIP], "left")
+    return joined.withColumn("pixels", patch("pixels", "changes")).select(*chips.columns)
 
-    ``confidence`` is the proposed class's share of all weighted votes on that date.
-    """
-    axis = legend.axis
-    forbidden = legend.rules.where(is_change() & (F.col("severity") == INVALID))
-    slots = F.lit([slot for (slot,) in forbidden.select(axis.slot()).collect()]).cast("array<int>")
-
-    def is_invalid(early: Column, late: Column) -> Column:
-        return F.coalesce(F.array_contains(slots, axis.slot(early, late)), F.lit(False))
-
-    invalid = changed_pixels(chip_pairs(chips), axis).where(is_invalid(*map(F.col, PAIR)))
-    ballots = _ballots(_sightings(invalid, chips, axis), is_invalid)
-    return _best_changes(ballots, is_invalid).select(
-        *RASTER,
-        "x",
-        "y",
-        *axis.pair_labels(),
-        "best.map_year",
-        axis.label("best.current").alias("mapped_class"),
-        axis.label("best.candidate").alias("proposed_class"),
-        "best.confidence",
-        *[f"best.{kind}_votes" for kind in WEIGHTS],
+
+def correction_summary(chips: DataFrame, corrected: DataFrame, legend: Legend) -> DataFrame:
+    """Per raster, how many pixels change class, and how many invalidly, before and after."""
+    axis, place = legend.axis, [*MAP, *CHIP]
+    slots = [axis.slot(F.lit(early), F.lit(late)) for early, late in _invalid_pairs(legend)]
+    both = (
+        chips.select(*place, F.col("pixels").alias("before"))
+        .join(corrected.select(*place, F.col("pixels").alias("after")), place)
+        .select(*place, F.struct("before", "after").alias("pixels"))
+    )
+    layers = [f"{date}_{state}" for date in ("early", "late") for state in ("before", "after")]
+    stacks = chip_pairs(both).withColumns({name: F.col(name.replace("_", ".")) for name in layers})
+    counts = count_sequences(stacks, RASTER, {name: name for name in layers}, axis)
+
+    def figures(state: str) -> list[Column]:
+        early, late = F.col(f"early_{state}"), F.col(f"late_{state}")
+        return [
+            sum_or_zero("pixels", early != late).alias(f"changed_{state}"),
+            sum_or_zero("pixels", axis.slot(early, late).isin(slots)).alias(f"invalid_{state}"),
+        ]
+
+    altered = [F.col(f"{date}_before") != F.col(f"{date}_after") for date in ("early", "late")]
+    return counts.groupBy(*RASTER).agg(
+        F.sum("pixels").alias("counted_pixels"),
+        *figures("before"),
+        sum_or_zero("pixels", altered[0] | altered[1]).alias("corrected_pixels"),
+        *figures("after"),
     )

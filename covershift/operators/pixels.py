@@ -26,6 +26,7 @@ from covershift.session import materialize
 
 CHIP_SIZE = 32
 CHIP = ["chip_x", "chip_y"]
+MAP = ["unit_id", "edition", "map_year"]
 NEIGHBOURS = [step for step in product((-1, 0, 1), repeat=2) if step != (0, 0)]
 _BYTE_VALUES = 256
 
@@ -50,6 +51,23 @@ def pixel_position(value: Column, axis: ClassAxis) -> Column:
     return F.when(found > 0, found.cast("int"))
 
 
+def chip_place() -> list[Column]:
+    """``chip_x`` and ``chip_y`` of the row's pixel ``x``, ``y``, and its ``index`` in that chip."""
+    within = {axis: F.pmod(axis, F.lit(CHIP_SIZE)) for axis in "xy"}
+    chip = [
+        F.call_function("div", F.col(axis) - within[axis], F.lit(CHIP_SIZE)).alias(f"chip_{axis}")
+        for axis in "xy"
+    ]
+    return [*chip, (within["y"] * CHIP_SIZE + within["x"]).cast("int").alias("index")]
+
+
+def map_periods(chips: DataFrame) -> DataFrame:
+    """The rasters that ``chips`` span: the consecutive years of each county's editions."""
+    series = Window.partitionBy("unit_id", "edition").orderBy("map_year")
+    following = F.lead("map_year").over(series)
+    return chips.select(*MAP).distinct().select(*MAP, following).toDF(*RASTER).dropna()
+
+
 def chip_pairs(chips: DataFrame) -> DataFrame:
     """The ``early`` and ``late`` pixels of every chip of every raster.
 
@@ -117,7 +135,7 @@ def count_sequences(
     return (
         stacks.select(*keys, *layers.values())
         .mapInArrow(count, schema.add("pixels", "long"))
-        .where(F.least(*layers) > 0)
+        .where(F.array_min(F.array(*layers)) > 0)
         .groupBy(*keys, *layers)
         .agg(F.sum("pixels").alias("pixels"))
     )

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from covershift.operators import corrections, pixels, regions
+from covershift.operators import accuracy, corrections, pixels, regions
 from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import Outputs
+from covershift.settings import Measures
 
 
 def rat_from_pixels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,3 +52,28 @@ def propose_pixel_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pixel with an invalid transition, the date and class that would best mend it."""
     inputs = Inputs(spark, data_dir)
     return corrections.propose_corrections(inputs["cover_chips"], inputs.legend)
+
+
+def apply_pixel_corrections(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the maps with the proposed classes in place, and count what invalid change is left.
+
+    The table ``corrected_chips`` gets all chips, and ``corrected_pixels`` each altered pixel with
+    its old and new class. A correction that makes the adjoining period invalid is only counted.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    chips, legend = inputs["cover_chips"], inputs.legend
+    altered = corrections.settle_proposals(corrections.propose_corrections(chips, legend))
+    altered = outputs["corrected_pixels"].overwrite(altered).read()
+    corrected = corrections.corrected_chips(chips, altered, legend.axis)
+    stored = outputs["corrected_chips"].overwrite(corrected).read()
+    return corrections.correction_summary(chips, stored, legend)
+
+
+def map_accuracy(spark: SparkSession, data_dir: str, measures: Measures = Measures()) -> DataFrame:
+    """Each edition's accuracy per class against the ground, and its areas adjusted for error."""
+    inputs = Inputs(spark, data_dir)
+    return accuracy.map_accuracy(
+        inputs["ground_points"], inputs["cover_chips"], inputs.legend.axis, measures.pixel_area_m2
+    )

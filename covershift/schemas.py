@@ -48,6 +48,10 @@ SCHEMAS = {
         "unit_id string, edition string, map_year int, chip_x int, chip_y int, "
         "pixels array<tinyint>"
     ),
+    "ground_points": (
+        "point_id bigint, unit_id string, map_year int, x bigint, y bigint, design string, "
+        "seen_class string, seen_at timestamp"
+    ),
 }
 
 

@@ -144,6 +144,8 @@ def _files(random: Random) -> list[tuple]:
     damaged = [b"", b"<html>", b"\x03abc", whole[:-1], dbf({1: 1}, [("VALUE", 4), ("Count", 4)])]
     for year, content in enumerate(damaged, start=1990):
         files[rat_path(UNITS[0], "2024ed", year, 2000)] = content
+    for unit, edition in product(UNITS[:2], ("2023ed", "2026ed")):
+        files[rat_path(unit, edition, 2013, 2018)] = whole
     files[rat_path("juli_36019", *builders.NEW_FIRST)] = b""
     lost = rat_path("mike_36023", "2022ed", 2010, 2013)
     files[lost.replace("20102013_v2", "2010_2013")] = files.pop(lost)
@@ -207,6 +209,23 @@ def _chips(random: Random) -> list[tuple]:
     return chips
 
 
+def _ground_points(random: Random) -> list[tuple]:
+    classes = [*["Marsh", "Grass"] * 4, "Water", "Road", "grass", "Road ", None]
+    return [
+        (
+            point_id,
+            random.choice(UNITS[:3]),
+            random.choice([2013, 2018, 2018, 2018, 2021, 2022]),
+            random.choice([-33, -32, -1, 0, 31, 32, 2**40]),
+            random.randrange(-5, 5),
+            random.choice(["random", "random", "random", "flagged"]),
+            random.choice(classes),
+            hours(random.randrange(2)),
+        )
+        for point_id in random.sample(range(5000), 1200)
+    ]
+
+
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     random = Random(seed)
     tiles = _tiles(random)
@@ -232,4 +251,5 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "qa_requests": _requests(random),
         "csv_files": _spreadsheets(random),
         "cover_chips": _chips(random),
+        "ground_points": _ground_points(random),
     }

@@ -10,6 +10,7 @@ import pytest
 from covershift.operators import corrections, pixels
 from covershift.plans import findings, imagery
 from covershift.plans.inputs import Inputs
+from covershift.plans.outputs import Outputs
 from tests import builders
 from tests.builders import COUNTY, NEW_FIRST, as_dict, frame, rat_rows, tuples, write_tables
 from tests.running import configured
@@ -177,7 +178,7 @@ def test_corrections_recover_planted_errors(spark, legend):
                 maps[date][y, x] = MARSH + GRASS - truth[y, x]
                 planted[date[0], x, y] = date[1], legend.axis.labels[truth[y, x] - 1]
     proposals = corrections.propose_corrections(frame(spark, "cover_chips", as_chips(maps)), legend)
-    found = tuples(proposals, "edition", "x", "y", "map_year", "proposed_class")
+    found = tuples(proposals, "edition", "x", "y", "fix_year", "proposed_class")
     assert {row[:3] for row in found} == planted.keys()
     assert sum(planted[row[:3]] == row[3:] for row in found) >= 0.97 * len(found)
 
@@ -194,8 +195,8 @@ def test_every_invalid_pixel_gets_one_proposal_that_mends_it(spark, awkward_dir)
     )
     for p in proposals:
         classes = {p.early_year: p.from_class, p.late_year: p.to_class}
-        assert classes[p.map_year] == p.mapped_class
-        assert tuple((classes | {p.map_year: p.proposed_class}).values()) not in invalid
+        assert classes[p.fix_year] == p.mapped_class
+        assert tuple((classes | {p.fix_year: p.proposed_class}).values()) not in invalid
         assert 0 < p.confidence <= 1
 
 
@@ -205,4 +206,39 @@ def test_a_correction_hears_neighbours_in_the_next_chip(spark, legend):
     early[5, 31], late[5, 31] = MARSH, GRASS
     chips = as_chips({NEW_FIRST[:2]: early, NEW_FIRST[::2]: late})
     proposals = corrections.propose_corrections(frame(spark, "cover_chips", chips), legend)
-    assert as_dict(proposals, "map_year", "proposed_class", "neighbor_votes") == {(2013, "GRA"): 3}
+    assert as_dict(proposals, "fix_year", "proposed_class", "neighbor_votes") == {(2013, "GRA"): 3}
+
+
+def test_corrected_maps_hold_the_winning_proposals_and_are_recounted(spark, awkward_dir, tmp_path):
+    inputs = Inputs(spark, awkward_dir)
+    value_of = {label: value for value, _, label in builders.CLASSES}
+    before = {tuple(chip[:5]): np.array(chip[5]) for chip in tuples(inputs["cover_chips"])}
+    after = {place: pixels.copy() for place, pixels in before.items()}
+    proposals = imagery.propose_pixel_corrections(spark, awkward_dir).collect()
+    for p in sorted(proposals, key=lambda p: (p.confidence, -p.early_year)):
+        chip = after[p.unit_id, p.edition, p.fix_year, p.x // 32, p.y // 32]
+        chip[p.y % 32 * 32 + p.x % 32] = value_of[p.proposed_class]
+    expected, periods = defaultdict(int), pairwise((2013, 2018, 2021))
+    for (unit, edition, year, *place), (early, late) in product(before, periods):
+        dates = [(unit, edition, date, *place) for date in (early, late)]
+        if year == early and dates[1] in before:
+            a, b, c, d = (maps[date] for maps in (before, after) for date in dates)
+            counted = np.isin(a, range(1, 5)) & np.isin(b, range(1, 5))
+            kinds = [counted, a != b, a * b == 6, (a != c) | (b != d), c != d, c * d == 6]
+            expected[unit, edition, early, late] += (kinds & counted).sum(axis=1)
+    for _ in range(2):
+        summary = tuples(imagery.apply_pixel_corrections(spark, awkward_dir, str(tmp_path)))
+    assert summary == sorted((*raster, *counts) for raster, counts in expected.items())
+    outputs = Outputs(spark, str(tmp_path))
+    assert tuples(outputs["corrected_chips"].read()) == [(*at, list(after[at])) for at in before]
+    n_altered = sum((before[place] != after[place]).sum() for place in before)
+    assert outputs["corrected_pixels"].read().where("old_class != new_class").count() == n_altered
+
+
+def test_of_two_proposals_for_a_pixel_the_surer_wins_and_then_the_earlier(spark):
+    columns = "unit_id edition fix_year x y mapped_class early_year confidence proposed_class"
+    claims = [(0, 2013, 0.5, "WAT"), (0, 2018, 0.6, "ROA")]
+    claims += [(1, 2013, 0.5, "WAT"), (1, 2018, 0.5, "ROA")]
+    rows = [(COUNTY, "e", 2018, x, 0, "MAR", *claim) for x, *claim in claims]
+    settled = corrections.settle_proposals(spark.createDataFrame(rows, columns.split()))
+    assert as_dict(settled, "x", "new_class") == {0: "ROA", 1: "WAT"}
