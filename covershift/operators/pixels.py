@@ -211,7 +211,8 @@ def changed_pixels(pairs: DataFrame, axis: ClassAxis) -> DataFrame:
     index = F.col("index")
     after = F.col("late")[index]
     return (
-        pairs.select("*", F.posexplode("early").alias("index", "before"))
+        pairs.where(F.col("early") != F.col("late"))
+        .select("*", F.posexplode("early").alias("index", "before"))
         .where(F.col("before") != after)
         .withColumns(
             {

@@ -4,9 +4,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def connect(uri: str) -> tuple[FileSystem, str]:
+    """For Python tasks, which have no Hadoop client: Arrow's file system and path of ``uri``."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class SharedPath:
     """A file or folder in storage that Spark can reach."""
 

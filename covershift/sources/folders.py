@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covershift.session import materialize, temporary_folder
-from covershift.sources.filesystem import SharedPath
+from covershift.sources.filesystem import SharedPath, connect
 
 TASK_BYTES = 128 * 2**20
 
@@ -37,10 +37,6 @@ def is_safe_path(path: Column) -> Column:
     )
 
 
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _spread(paths: DataFrame, min_tasks: int = 1) -> DataFrame:
     """A list of paths is tiny, but opening them is not: give every core a share."""
     cores = paths.sparkSession.sparkContext.defaultParallelism
@@ -51,7 +47,7 @@ class _Tree:
     """A task's view of the tree: it maps ``{edition}/...`` onto each edition's real folder."""
 
     def __init__(self, uris: Mapping[str, str]):
-        self._roots = {edition: _connect(uri) for edition, uri in uris.items()}
+        self._roots = {edition: connect(uri) for edition, uri in uris.items()}
 
     def entries(self, path: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
         """Path and size of a folder's entries, or with ``recursive`` of all files under it.
@@ -101,7 +97,7 @@ class InputFolders:
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> "InputFolders":
         """The tree whose editions are the folders of ``root``."""
-        system, base = _connect(SharedPath(spark, root).uri)
+        system, base = connect(SharedPath(spark, root).uri)
         names = [entry.base_name for entry in system.get_file_info(fs.FileSelector(base))]
         return cls(spark, {name: f"{root}/{name}" for name in names})
 
@@ -214,7 +210,7 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     uri = SharedPath(files.sparkSession, root).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _connect(uri)
+        system, base = connect(uri)
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["content"], strict=True):
                 folder = posixpath.dirname(f"{base}/{path}")
