@@ -50,7 +50,10 @@ class Mix:
         )
 
     def documents(self, position_column: str | None = None) -> DataFrame:
-        """The input rows, each as often as it is taken, and on request with its position."""
+        """The input rows, each as often as it is taken, and on request with its position.
+
+        Of rows that agree in id, text and source, one stands for all.
+        """
         rows = keyed_rows(self.docs, "source").dropDuplicates(KEY)
         position = [F.col("position").alias(position_column)] if position_column else []
         return rows.join(self.turns.select(*KEY, "position"), KEY).select("row.*", *position)

@@ -19,7 +19,6 @@ from covershift.llm.pretokens import PieceEncoder
 
 MAX_KEY_BYTES = 15
 SCOUTS = 6
-SCOUTED_BYTES = 8 * 2**20
 
 _SLOT = np.dtype([("head", "<u8"), ("tail", "<u8"), ("n_tokens", "u1")])
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -45,10 +44,12 @@ def _most_frequent(counts: pa.Table, limit: int) -> pa.Table:
     return totals.sort_by([("n", "descending")]).slice(0, limit)
 
 
-def frequent_lengths(texts: DataFrame, encoder: PieceEncoder, n_slots: int) -> np.ndarray:
+def frequent_lengths(
+    texts: DataFrame, encoder: PieceEncoder, n_slots: int, scouted_bytes: int
+) -> np.ndarray:
     """The first tier: ``n_slots`` of 17 bytes, each held by its most frequent short pre-token.
 
-    ``SCOUTS`` tasks each count the pre-tokens of ``SCOUTED_BYTES`` and report their commonest.
+    ``SCOUTS`` tasks each count the pre-tokens of ``scouted_bytes`` and report their commonest.
     """
 
     def scout(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +59,7 @@ def frequent_lengths(texts: DataFrame, encoder: PieceEncoder, n_slots: int) -> n
             found = pa.table({"piece": pieces.dictionary, "n": np.bincount(pieces.indices)})
             counts.append(found.filter(pc.binary_length(pc.field("piece")) <= MAX_KEY_BYTES))
             seen += batch.nbytes
-            if seen >= SCOUTED_BYTES:
+            if seen >= scouted_bytes:
                 break
         if counts:
             yield from _most_frequent(pa.concat_tables(counts), n_slots // 4).to_batches()
@@ -73,17 +74,22 @@ def frequent_lengths(texts: DataFrame, encoder: PieceEncoder, n_slots: int) -> n
     return table
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, table_slots: int = 2**18) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_path: str, table_slots: int = 2**18, scouted_bytes: int = 2**23
+) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, as the tokenizer's library counts.
 
     No special token is added, and one that a text spells out counts as the library's default has
     it. A null text is empty. Null or repeated ids and repeated rows pass through as they are,
     other columns are ignored, and an empty table gives an empty result.
+
+    ``table_slots`` bounds the broadcast, and ``scouted_bytes`` the text that is read to fill it.
+    Every text is counted whole whatever they are.
     """
     encoder = PieceEncoder(docs.sparkSession, tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     first_tier = docs.sparkSession.sparkContext.broadcast(
-        frequent_lengths(texts, encoder, table_slots)
+        frequent_lengths(texts, encoder, table_slots, scouted_bytes)
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,6 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +38,7 @@ from covershift.llm.frames import (
 )
 from covershift.llm.pretokens import PieceEncoder
 from covershift.operators.skew import broadcast_if_small
-from covershift.sources.filesystem import SharedPath
+from covershift.sources.filesystem import SharedPath, connect
 
 SLOT = np.dtype(
     [(name, "<i8") for name in ("fingerprint", "shard", "attempt", "offset", "n_tokens", "start")]
@@ -60,7 +59,7 @@ def _index_file(part: int, attempt: int) -> str:
 
 
 def _create(uri: str, name: str) -> pa.NativeFile:
-    files, folder = FileSystem.from_uri(uri)
+    files, folder = connect(uri)
     return files.open_output_stream(f"{folder}/{name}")
 
 
@@ -86,7 +85,7 @@ class TokenStore:
         self._functions: dict[int, tuple[perfect_hash.PerfectHash, int]] = {}
 
     def _open(self, name: str) -> pa.NativeFile:
-        files, folder = FileSystem.from_uri(self._uri)
+        files, folder = connect(self._uri)
         return files.open_input_file(f"{folder}/{name}")
 
     def _locate(self, part: int, keys: np.ndarray, loaded: dict) -> tuple[np.ndarray, np.ndarray]:
