@@ -50,13 +50,15 @@ def keyed_rows(docs: DataFrame, *also: str) -> DataFrame:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have the writes in this block drop their shuffle files as soon as they are done."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Have the writes in this block drop their shuffle files. A session's own choice is kept."""
+    is_unset = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if is_unset:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if is_unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:

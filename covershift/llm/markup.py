@@ -181,7 +181,8 @@ class Page:
             nth = parent.n_children[role] = parent.n_children.get(role, 0) + 1
         token = _token(f"{role}[{min(nth, _NUMBERED_SIBLINGS)}]", parent.token)
         element = Element(tag, role, token, parent, first_block=len(self.blocks))
-        element.is_furniture = parent.is_furniture or is_furniture
+        # Some sites wrap the whole page in a form, or in an element named after their sidebar.
+        element.is_furniture = tag != "main" and (parent.is_furniture or is_furniture)
         element.in_header = parent.in_header or "header" in role.split(".")
         element.article = element if tag == "article" else parent.article
         element.slot = element if tag in _CONTAINERS else parent.slot

@@ -204,7 +204,7 @@ def _article(page: Page, prose: dict[Element, float]) -> list[Element]:
         return scores[slot] * (4 if slot.article else 1) * (2 if slot in headed else 1)
 
     best = max(prose, key=rank)
-    best = best.article or best
+    best = best.article if best.article in prose else best
     if best.role in ("body", "div", "td"):
         return [best]
     return [slot for slot in prose if slot.parent is best.parent and slot.role == best.role]

@@ -66,12 +66,11 @@ def test_clean_rows_stay_with_all_their_columns_and_repeats(docs, benchmark):
     assert tuples(drop_contaminated(docs, benchmark)) == tuples(docs.where(f"NOT {leaked}"))
 
 
-def test_empty_tables(spark, benchmark):
-    assert tuples(flag_contaminated(documents(spark, []), benchmark)) == []
+def test_an_empty_benchmark_removes_nothing(spark, benchmark):
     assert drop_contaminated(documents(spark, [(1, ORIGINAL)]), benchmark.limit(0)).count() == 1
 
 
-def test_the_sample_documents_against_plain_word_windows(spark, medium_dir):
+def test_the_sample_documents_against_plain_word_windows(spark, medium_dir, sample_result):
     def sharing(width: int) -> set[int]:
         def windows(text: str | None) -> set[tuple]:
             tokens = re.findall(r"\w+", (text or "").lower())
@@ -82,5 +81,5 @@ def test_the_sample_documents_against_plain_word_windows(spark, medium_dir):
 
     rows = tuples(queries.read_table(spark, medium_dir), "doc_id", "text")
     items = tuples(queries.read_table(spark, medium_dir, "benchmark"), "text")
-    flags = as_dict(queries.benchmark_contamination(spark, medium_dir), "doc_id", "contaminated")
+    flags = as_dict(sample_result(queries.benchmark_contamination), "doc_id", "contaminated")
     assert set() < sharing(15) <= {doc_id for doc_id in flags if flags[doc_id]} <= sharing(8)

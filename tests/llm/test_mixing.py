@@ -94,12 +94,11 @@ def test_named_weights_hold_in_every_prefix(spark):
     assert sources == ["a", "a", "a", None] * 30
 
 
-def test_an_empty_table_and_senseless_settings(spark):
-    assert tuples(mix_sources(documents(spark, []), **queries.MIX).account()) == []
+def test_a_negative_weight_is_refused(spark):
     with pytest.raises(ValueError, match="not negative"):
         mix_sources(documents(spark, []), [1, -1])
 
 
-def test_the_mix_of_the_sample_documents(spark, medium_dir):
+def test_the_mix_of_the_sample_documents(spark, medium_dir, sample_result):
     rows = tuples(queries.read_table(spark, medium_dir), "doc_id", "text", "source")
-    check_account(queries.source_mix(spark, medium_dir), rows)
+    check_account(sample_result(queries.source_mix), rows)

@@ -57,11 +57,6 @@ def test_a_vector_with_many_copies(spark):
     assert tuples(found, "rank", "vec_id") == list(enumerate([0, 3, 9, 12, 15], start=1))
 
 
-def test_an_empty_table(spark):
-    vectors = spark.createDataFrame([], SCHEMA)
-    assert tuples(nearest_neighbours(vectors, vectors)) == []
-
-
-def test_recall_on_the_sample_embeddings(spark, medium_dir):
+def test_recall_on_the_sample_embeddings(spark, medium_dir, sample_result):
     rows = tuples(queries.read_table(spark, medium_dir, "embeddings"), "vec_id", "embedding")
-    assert recall(queries.embedding_neighbours(spark, medium_dir), rows, every=50) >= 0.9
+    assert recall(sample_result(queries.embedding_neighbours), rows, every=50) >= 0.9

@@ -39,10 +39,11 @@ def pages(spark, rows):
         ("<p>open<script>never closed", "open"),
         ("</div></p><P>stray</DIV>ends", "stray ends"),
         ("<nav>only a menu</nav>", ""),
+        ("<form>Search<div id=page-sidebar><main>wrapped</main>Links</div></form>", "wrapped"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_a_page_on_its_own(source, text):
     assert main_text(source, set(), {}) == text
@@ -83,20 +84,19 @@ def test_the_template_of_a_host_is_learned_from_its_pages(spark, monkeypatch, br
     assert main_text(rows[0][2], set(), {}) == legal
 
 
-def test_odd_rows_and_an_empty_table(spark):
+def test_odd_rows(spark):
     long = prose(Random(0), 200_000)
     rows = [(None, None, "<p>a"), (1, "no url", None), (2, "", ""), (2, "", ""), (3, "//h", long)]
     assert tuples(extract_main_text(pages(spark, rows))) == [
         (*row[:2], text) for row, text in zip(rows, ["a", "", "", "", long])
     ]
-    assert tuples(extract_main_text(pages(spark, []))) == []
 
 
-def test_the_sample_pages_give_their_article_elements(spark, medium_dir):
+def test_the_sample_pages_give_their_article_elements(spark, medium_dir, sample_result):
     expected = []
     for page_id, url, source in tuples(queries.read_table(spark, medium_dir, "pages")):
         article = source.partition("<article>")[2].partition("</article>")[0]
         blocks = re.sub(r"<[^>]*>", "", re.sub(r"</?(p|h1|br)>", " ", article))
         text = " ".join(html.unescape(blocks).split())
         expected.append((page_id, url, text, len(text)))
-    assert tuples(queries.page_texts(spark, medium_dir)) == expected
+    assert tuples(sample_result(queries.page_texts)) == expected

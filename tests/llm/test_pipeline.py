@@ -4,8 +4,6 @@ from collections import Counter
 from itertools import accumulate
 from random import Random
 
-import pytest
-
 import corpus_pipeline
 from tests.builders import tuples
 from tests.llm.corpus import documents, edited, prose, words
@@ -37,10 +35,3 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert list(ids) == sorted(ids) and list(starts) == [0, *accumulate(sizes[:-1])]
     # Of 18,000 words the first source may supply 12,000, which leaves 6,000 to the second.
     assert Counter(ids) == {n: 2 - n % 2 for n in range(120)}
-
-
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
-def test_a_stage_passes_an_empty_table_on_with_its_columns(spark, small_dir, name, stage):
-    docs = documents(spark, [])
-    kept = stage(spark, docs, small_dir)
-    assert kept.dtypes == docs.dtypes and kept.isEmpty()

@@ -80,8 +80,8 @@ def test_without_a_bad_example_nothing_is_rejected(spark, known):
         assert quality.drop_low_quality(few, model).count() == len(rows)
 
 
-def test_held_out_accuracy_on_the_sample_documents(spark, medium_dir):
-    scores = queries.quality_scores(spark, medium_dir)
+def test_held_out_accuracy_on_the_sample_documents(spark, medium_dir, sample_result):
+    scores = sample_result(queries.quality_scores)
     labels = queries.read_table(spark, medium_dir, "labels")
     judged = scores.where("held_out").join(labels, "doc_id")
     assert judged.agg(F.avg(F.expr("int(predicted = quality)"))).first()[0] >= 0.9

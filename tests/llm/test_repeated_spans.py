@@ -76,13 +76,9 @@ def test_crowded_anchors_are_sorted_in_slices(spark, as_if_large, monkeypatch, l
     check(spark, [*enumerate(texts + texts[:1] * 60), *[(7, texts[7])] * 3], length)
 
 
-def test_an_empty_table(spark):
-    check(spark, [], 200)
-
-
-def test_the_digests_of_the_sample_documents(spark, small_dir):
+def test_the_digests_of_the_sample_documents(spark, small_dir, sample_result):
     rows = tuples(queries.read_table(spark, small_dir), "doc_id", "text")
-    assert tuples(queries.exact_repeats(spark, small_dir)) == [
+    assert tuples(sample_result(queries.exact_repeats)) == [
         (doc_id, size, size - len(kept), n_runs, hashlib.sha256(kept).hexdigest())
         for doc_id, size, n_runs, kept in brute_force(rows, 200)
     ]

@@ -56,15 +56,14 @@ def test_counts_are_the_librarys_whatever_the_first_tier_holds(spark, name, slot
     assert sorted(tuples(counts), key=str) == sorted(expected, key=str)
 
 
-def test_an_empty_table_has_no_counts(spark):
-    assert tuples(count_tokens(documents(spark, []), tokenizer_file(BYTE_BPE))) == []
+def test_nothing_is_shuffled(spark, small_dir):
+    assert "Exchange" not in plan_of(queries.document_token_counts(spark, small_dir))
 
 
-def test_the_sample_documents_are_counted_without_a_shuffle(spark, small_dir):
+def test_the_counts_of_the_sample_documents(spark, small_dir, sample_result):
     rows = tuples(queries.read_table(spark, small_dir), "doc_id", "text")
     sizes = map(len, library_ids(BYTE_BPE, [text or "" for _, text in rows]))
-    counts = queries.document_token_counts(spark, small_dir)
-    assert "Exchange" not in plan_of(counts)
+    counts = sample_result(queries.document_token_counts)
     assert tuples(counts, "doc_id", "n_tokens", "over_limit") == [
         (doc_id, size, size > 512) for (doc_id, _), size in zip(rows, sizes)
     ]

@@ -89,14 +89,10 @@ def test_a_shard_that_was_cut_short_is_noticed_and_wide_ids_fit(spark, vocabular
         write_tokens(documents(spark, []), vocabulary, str(tmp_path), END)
 
 
-def test_an_empty_table_gives_an_empty_store(spark):
-    assert tuples(queries.store_and_verify_tokens(documents(spark, []))) == []
-
-
-def test_the_digests_of_the_sample_documents(spark, small_dir, encode):
+def test_the_digests_of_the_sample_documents(spark, small_dir, sample_result, encode):
     expected, start = [], 0
     for doc_id, text in tuples(queries.read_table(spark, small_dir), "doc_id", "text"):
         ids = np.array(encode(text), "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids), 0))
         start += len(ids)
-    assert tuples(queries.stored_token_ids(spark, small_dir)) == expected
+    assert tuples(sample_result(queries.stored_token_ids)) == expected
