@@ -8,7 +8,7 @@ fields by the grammar of RFC 4180.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covershift.functions.arrays import computed_once
+from covershift.functions.arrays import bind, computed_once
 from covershift.functions.text import calendar_year, non_empty, whole_number
 from covershift.operators.skew import salted_join
 
@@ -44,7 +44,7 @@ def _unquote(field: Column) -> Column:
 
 def _fields(record: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(raw, _unquote)
+    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
 
 
 def header() -> Column:
@@ -52,17 +52,15 @@ def header() -> Column:
     return _fields(F.regexp_extract(_text(), _RECORD, 0))
 
 
-def read_records(files: DataFrame, **columns: Column | str) -> DataFrame:
+def read_records(files: DataFrame, **columns: str) -> DataFrame:
     """One row per data record, with ``line_no`` from 1 and the text of the wanted ``columns``.
 
     Each keyword names an output column and gives its header name. Missing fields are empty.
     Files that lack one of the columns give no rows.
     """
     kept = [name for name in files.columns if name != "content"]
-    places = F.transform(
-        F.array(*[F.lit(title) for title in columns.values()]),
-        lambda title: F.array_position(header(), title).cast("int"),
-    )
+    titles = F.lit(list(columns.values()))
+    places = bind(header(), lambda names: F.transform(titles, lambda t: F.array_position(names, t)))
     records = F.regexp_extract_all(_text(), F.lit(_RECORD), 0)
     values = [
         F.coalesce(F.get("_fields", F.col("_places")[index] - 1), F.lit("")).alias(name)
@@ -70,7 +68,7 @@ def read_records(files: DataFrame, **columns: Column | str) -> DataFrame:
     ]
     complete = F.when(F.array_min("_places") > 0, records)
     return (
-        files.withColumn("_places", places)
+        files.withColumn("_places", places.cast("array<int>"))
         .select(*kept, "_places", F.posexplode(complete).alias("line_no", "_record"))
         .where(F.col("line_no") > 0)
         .withColumn("_fields", computed_once(_fields(F.col("_record"))))

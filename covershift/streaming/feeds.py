@@ -60,10 +60,10 @@ def replay_table(
     Files are streamed where they lie. One that is too large for a batch, which is at most
     ``batch_bytes`` and half of the table, is first cut into pieces under ``work_dir``. The stream
     always has both sources, and the size that divides them is fixed by the first run, so every
-    file comes exactly once however the table grows.
+    file comes exactly once however the table grows. It must grow by new files, not by changed ones.
     """
     stored, work = SharedPath(spark, path), SharedPath(spark, f"{work_dir}/_replay/{table}")
-    pieces = work / "pieces"
+    pieces, is_resumed = work / "pieces", work.exists()
 
     def in_batches(source: SharedPath) -> int:
         return min(batch_bytes, source.size() // 2 + 1)
@@ -71,7 +71,8 @@ def replay_table(
     # The file source refuses the path of a single file, but not a pattern that matches it.
     pattern = f"{str(stored)[:-1]}[{str(stored)[-1]}]"
     is_large = F.col("_metadata.file_size") > _remembered(work / "cut_above", in_batches(stored))
-    n_rows = spark.read.schema(SCHEMAS[table]).parquet(path).count()
+    reader = spark.read.schema(SCHEMAS[table])
+    n_rows = reader.parquet(path).where(is_large).count()
     work_off(
         watch_table(spark, table, pattern)
         .where(is_large)
@@ -80,5 +81,7 @@ def replay_table(
         .option("checkpointLocation", str(work / "checkpoint"))
         .option("maxRecordsPerFile", n_rows // _PIECES + 1)
     )
+    if is_resumed and reader.parquet(str(pieces)).count() < n_rows:
+        raise ValueError(f"A file of {path} was rewritten after it was replayed into {work_dir}")
     in_place = watch_table(spark, table, pattern, in_batches(stored)).where(~is_large)
     return in_place.unionByName(watch_table(spark, table, str(pieces), in_batches(pieces)))

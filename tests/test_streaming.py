@@ -114,6 +114,16 @@ def test_a_resumed_stream_takes_in_what_its_table_has_gained(regrown, awkward_di
     assert_same_rows(regrown[name].result(), run_sql(statement(name), awkward_dir))
 
 
+def test_a_file_that_grew_after_it_was_replayed_is_not_passed_over_in_silence(spark, tmp_path):
+    def replay(n_rows: int):
+        tables = builders.write_tables(tmp_path / "in", rat_rows=rat_rows({1: 1}) * n_rows)
+        return replay_table(spark, "rat_rows", f"{tables}/rat_rows.parquet", f"{tmp_path}/out")
+
+    replay(2)
+    with pytest.raises(ValueError, match="rewritten after it was replayed"):
+        replay(3)
+
+
 def test_a_single_file_comes_in_batches_of_bounded_size(spark, awkward_dir, tmp_path):
     table, sizes = f"{awkward_dir}/rat_rows.parquet", []
     stream = replay_table(spark, "rat_rows", table, str(tmp_path), batch_bytes=1000)
