@@ -6,9 +6,10 @@ a bucket are not listed:
 
 1. In a crowded bucket, the shingles that a node shares with no other give an upper bound on its
    similarity to any of them. That clears the many documents that have only a passage in common.
-2. Every node is compared with its bucket's most central node. That joins a group of near copies.
-3. What remains are the pairs that are neither ruled out by the bound nor already connected. All
-   of them are compared, so no bucket is capped.
+2. Each bucket goes to its most central node, the pivot. A pivot's nodes are cut into slices of
+   bounded size, and compared with it. That joins a group of near copies at one comparison each.
+3. Only the nodes that stay outside the pivot's class look further: in their own slice, and then
+   tile by tile in the others. So no bucket is capped, and only links that join classes are emitted.
 """
 
 from collections.abc import Iterator
@@ -20,27 +21,28 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covershift.llm.batches import GOLDEN, lists, mix, sliced
+from covershift.llm.batches import GOLDEN, changes, lists, mix, runs, sliced, whole_groups
 from covershift.llm.frames import (
     KEY,
-    MIN_SLICE_ROWS,
     Stage,
-    fetch,
-    hot_keys,
     key_columns,
     keyed_rows,
+    shuffle_partitions,
     staging,
     whole_text,
     with_group_facts,
 )
 from covershift.llm.graph import components
-from covershift.llm.probminhash import probability_jaccard, signatures, weighted_shingles
+from covershift.llm.probminhash import Overlaps, signatures, weighted_shingles
 from covershift.operators.skew import salted_join
 from covershift.session import materialize
 
 CROWDED = 8
+TILE_BYTES = 2**20
 
 _ROUNDING = 1e-9
+# The parts that a node can play in a tile.
+_PIVOT, _SEEKER, _BYSTANDER = range(3)
 
 
 @dataclass(frozen=True)
@@ -112,55 +114,93 @@ def _own_odds(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those of the staged pairs ``node``-``other`` whose exact similarity reaches the threshold."""
+def _joining_pairs(
+    overlaps: Overlaps, roles: np.ndarray, classes: np.ndarray, threshold: float
+) -> Iterator[tuple[int, int]]:
+    """Just enough pairs of a tile's texts to connect a pivot or seeker with all similar ones."""
+    for row in np.flatnonzero(roles != _BYSTANDER).tolist():
+        if row and roles[0] == _PIVOT and classes[row] == classes[0]:
+            continue
+        hopeful = (overlaps.bounds(row) >= threshold) & (classes != classes[row])
+        for other in np.flatnonzero(hopeful).tolist():
+            if classes[other] != classes[row] and overlaps.similarity(row, other) >= threshold:
+                classes[classes == classes[other]] = classes[row]
+                yield row, other
+
+
+def _verified(parts: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links ``node``-``other`` found when each node plays its ``role`` in its ``tiles``."""
+    tile, threshold = ["pivot", "tile"], similarity.threshold - _ROUNDING
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(sliced(batches), "other_text"):
-            both = pa.concat_arrays([batch["text"], batch["other_text"]]).dictionary_encode()
-            shingles = weighted_shingles(both.dictionary, similarity.shingle_words)
-            scores = [
-                probability_jaccard(shingles.of(one), shingles.of(other))
-                for one, other in both.indices.to_numpy().reshape(2, -1).T
-            ]
-            similar = np.array(scores) >= similarity.threshold - _ROUNDING
-            yield batch.select(["node", "other"]).filter(similar)
-
-    texts = texts.select("node", "text")
-    halves = fetch(pairs, texts, hot_keys(pairs, "node"), ["other"])
-    whole = fetch(halves, texts.toDF("other", "other_text"), hot_keys(pairs, "other"), ["node"])
-    return whole.mapInArrow(verify, "node bigint, other bigint")
-
-
-def _open_pairs(members: DataFrame, known: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a bucket that the bound allows and that lie in different ``known`` components.
-
-    One end of such a pair is outside the pivot's component, so only those nodes look for partners.
-    """
-    placed = members.join(known, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
+        for batch in whole_groups(sliced(batches), tile):
+            shingles = weighted_shingles(batch["text"], similarity.shingle_words)
+            pivots, tiles, roles, classes = (np.array(column) for column in batch.columns[:4])
+            links = []
+            for start, count in zip(*runs(changes(pivots, tiles))):
+                overlaps, own = Overlaps(shingles, start, count), slice(start, start + count)
+                pairs = _joining_pairs(overlaps, roles[own], classes[own], threshold)
+                links += [(start + one, start + other) for one, other in pairs]
+            if links:
+                ends = [batch["node"].take(rows) for rows in np.transpose(links)]
+                yield pa.record_batch(ends, ["node", "other"])
+
+    return (
+        parts.join(texts, "node")
+        .select("pivot", F.explode("tiles").alias("tile"), "role", "component", "node", "text")
+        .repartition(shuffle_partitions(parts), *tile)
+        .sortWithinPartitions(*tile, "role", "node")
+        .mapInArrow(verify, "node bigint, other bigint")
+    )
+
+
+def _n_slices(among: Column) -> Column:
+    """Aggregate: the slices that the texts of the rows ``among`` a pivot's nodes fill."""
+    return F.floor(F.sum(F.when(among, F.col("n_bytes"))) / TILE_BYTES) + 1
+
+
+def _slice(n_slices: str) -> Column:
+    return F.pmod(F.xxhash64("node", "pivot"), n_slices)
+
+
+def _around_pivots(circles: DataFrame) -> DataFrame:
+    """Parts in which each node meets its pivot and the nodes of its own slice."""
+    facts = [_n_slices(F.lit(True)).alias("n_slices"), F.count("*").alias("size")]
+    is_pivot = F.col("node") == F.col("pivot")
+    all_slices = F.sequence(F.lit(0), F.col("n_slices") - 1)
+    return with_group_facts(circles, "pivot", ["node"], facts, F.col("size") > 1).withColumns(
+        {
+            "role": F.when(is_pivot, _PIVOT).otherwise(_SEEKER),
+            "tiles": F.when(is_pivot, all_slices).otherwise(F.array(_slice("n_slices"))),
+            "component": F.col("node"),
+        }
     )
+
+
+def _unsettled(circles: DataFrame, known: DataFrame) -> DataFrame:
+    """The nodes of the pivots with several slices and several ``known`` components."""
+    component, is_pivot = F.col("component"), F.col("node") == F.col("pivot")
+    placed = circles.join(known, "node", "left")
+    placed = placed.withColumn("component", F.coalesce(component, "node"))
     facts = [
-        F.max(F.when(F.col("node") == F.col("pivot"), F.col("component"))).alias("main"),
-        (F.min("component") != F.max("component")).alias("divided"),
-        F.ceil(F.count("*") / MIN_SLICE_ROWS).alias("n_slices"),
+        F.max(F.when(is_pivot, component)).alias("main"),
+        (F.min(component) != F.max(component)).alias("divided"),
+        _n_slices(F.lit(True)).alias("n_slices"),
     ]
-    divided = with_group_facts(placed, "bucket", ["node"], facts, F.col("divided"))
-    divided = divided.where(F.col("node") != F.col("pivot"))
-    outsiders = divided.where(F.col("component") != F.col("main")).select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice"),
-        F.struct("node", "odds", "component").alias("outsider"),
-    )
-    ends = F.col("node"), F.col("outsider.node")
-    return (
-        divided.withColumn("slice", F.pmod(F.xxhash64("node"), F.col("n_slices")))
-        .join(outsiders, ["bucket", "slice"])
-        .where(F.col("component") != F.col("outsider.component"))
-        .where(similarity.allows(F.col("odds"), F.col("outsider.odds")))
-        .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-        .distinct()
-    )
+    is_open = F.col("divided") & (F.col("n_slices") > 1)
+    return with_group_facts(placed, "pivot", ["node"], facts, is_open)
+
+
+def _across_slices(unsettled: DataFrame) -> DataFrame:
+    """Parts in which each block of the nodes outside a pivot's class meets each of its slices."""
+    is_outside, width = F.col("component") != F.col("main"), F.col("n_slices")
+    row, column = _slice("n_blocks") * width, _slice("n_slices")
+    across = F.when(is_outside, F.sequence(row, row + width - 1))
+    down = F.sequence(column, F.col("n_blocks") * width - 1, width)
+    parts = F.explode(F.create_map(F.lit(_SEEKER), across, F.lit(_BYSTANDER), down))
+    n_blocks = _n_slices(is_outside).alias("n_blocks")
+    sized = with_group_facts(unsettled, "pivot", ["node"], [n_blocks], F.lit(True))
+    return sized.select("*", parts.alias("role", "tiles")).where(F.col("tiles").isNotNull())
 
 
 def _link(nodes: DataFrame, docs: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
@@ -174,23 +214,24 @@ def _link(nodes: DataFrame, docs: DataFrame, similarity: Similarity, stage: Stag
 
     # Own shingles are counted among the nodes of crowded buckets, and say nothing about others.
     odds = F.coalesce(F.when(F.col("size") > CROWDED, F.col("odds")), F.lit(0.0))
-    own = stage(_own_odds(texts.where("crowded"), similarity))
-    members = members.join(own, "node", "left").select("bucket", "node", odds.alias("odds"))
+    sizes = texts.select("node", F.octet_length("text").alias("n_bytes"))
+    own = stage(sizes.join(_own_odds(texts.where("crowded"), similarity), "node", "left"))
+    members = members.join(own, "node").select("bucket", "node", "n_bytes", odds.alias("odds"))
     centre = F.min(F.struct("odds", "node")).alias("centre")
     hopeful = similarity.allows(F.col("centre.odds"), F.col("centre.odds"))
-    members = stage(
+    # A node is in the circles of no more pivots than it has bands, so none is a hot key.
+    circles = stage(
         with_group_facts(members, "bucket", ["node"], [centre], hopeful)
         .where(similarity.allows(F.col("odds"), F.col("centre.odds")))
-        .select("bucket", "node", "odds", F.col("centre.node").alias("pivot"))
+        .select(F.col("centre.node").alias("pivot"), "node", "n_bytes")
+        .distinct()
     )
 
-    spokes = members.select("node", F.col("pivot").alias("other"))
-    spokes = stage(spokes.where(F.col("node") != F.col("other")).distinct())
-    known = components(stage(_verified(spokes, texts, similarity)), stage)
-    remaining = stage(_open_pairs(members, known, similarity))
-    if remaining.isEmpty():
+    known = components(stage(_verified(_around_pivots(circles), texts, similarity)), stage)
+    unsettled = stage(_unsettled(circles, known))
+    if unsettled.isEmpty():
         return known
-    links = stage(_verified(remaining, texts, similarity))
+    links = stage(_verified(_across_slices(unsettled), texts, similarity))
     return components(links.union(known.toDF("node", "other")), stage)
 
 

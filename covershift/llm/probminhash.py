@@ -95,3 +95,31 @@ def probability_jaccard(
     x_terms = weights.sum() - np.cumsum(x)
     y_terms = other_weights.sum() - y.sum() + np.cumsum(y)
     return float(np.sum(1 / (x_terms / x + y_terms / y)))
+
+
+class Overlaps:
+    """Compares ``count`` texts of ``shingles``, from the one at ``first``, with each other."""
+
+    def __init__(self, shingles: Shingles, first: int, count: int):
+        offsets = shingles.offsets[first : first + count + 1]
+        part = slice(offsets[0], offsets[-1])
+        self._texts = Shingles(shingles.hashes[part], shingles.weights[part], offsets - offsets[0])
+        self._distinct, self._codes = np.unique(self._texts.hashes, return_inverse=True)
+        self._totals = self._per_text(self._texts.weights)
+
+    def _per_text(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, self._texts.offsets[:-1])
+
+    def bounds(self, row: int) -> np.ndarray:
+        """One text's similarity to each if their shared shingles were one, which is never less."""
+        hashes, weights = self._texts.of(row)
+        own = np.zeros(len(self._distinct), weights.dtype)
+        own[np.searchsorted(self._distinct, hashes)] = weights
+        own = own[self._codes]
+        shared, theirs = self._per_text(own), self._per_text(self._texts.weights * (own > 0))
+        with np.errstate(divide="ignore"):
+            return 1 / (self._totals[row] / shared + self._totals / theirs - 1)
+
+    def similarity(self, row: int, other: int) -> float:
+        """The exact similarity of two of the texts."""
+        return probability_jaccard(self._texts.of(row), self._texts.of(other))
