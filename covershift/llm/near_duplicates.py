@@ -6,8 +6,8 @@ a bucket are not listed:
 
 1. In a crowded bucket, the shingles that a node shares with no other give an upper bound on its
    similarity to any of them. That clears the many documents that have only a passage in common.
-2. Each bucket goes to its most central node, the pivot. A pivot's nodes are cut into slices of
-   bounded size, and compared with it. That joins a group of near copies at one comparison each.
+2. Each bucket joins the circle of its most central node, the pivot. A circle is cut into slices of
+   bounded size, and compared with its pivot. That joins near copies at one comparison each.
 3. Only the nodes that stay outside the pivot's class look further: in their own slice, and then
    tile by tile in the others. So no bucket is capped, and only links that join classes are emitted.
 """
