@@ -15,6 +15,7 @@ from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import Outputs
 from covershift.schemas import DELIVERY, PERIOD, RASTER
 from covershift.session import cached
+from covershift.settings import Measures
 
 
 def apply_rat_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,7 +49,11 @@ def fix_history(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def store_results(
-    rows: DataFrame, legend: Legend, outputs: Outputs, counties: DataFrame | None = None
+    rows: DataFrame,
+    legend: Legend,
+    outputs: Outputs,
+    measures: Measures,
+    counties: DataFrame | None = None,
 ) -> None:
     """Replace the stored matrices, differences and totals of the counties in ``rows``.
 
@@ -56,10 +61,10 @@ def store_results(
     """
     with cached(county_tables(rows, legend)) as tables:
         covering = tables if counties is None else counties
-        matrices = change_matrices(tables, legend)
+        matrices = change_matrices(tables, legend, measures)
         outputs["matrices"].replace(matrices, covering)
         outputs["differences"].replace(compare_editions(matrices), covering)
-        outputs["totals"].replace(class_totals(tables, legend), covering)
+        outputs["totals"].replace(class_totals(tables, legend, measures.pixel_area_m2), covering)
 
 
 def results_summary(outputs: Outputs) -> DataFrame:
@@ -84,7 +89,7 @@ def results_summary(outputs: Outputs) -> DataFrame:
 
 
 def refresh_fixed_counties(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Measures = Measures()
 ) -> DataFrame:
     """Renew the stored results of just the counties that have fixes, and summarise all results.
 
@@ -93,10 +98,11 @@ def refresh_fixed_counties(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     rows, corrections = inputs["rat_rows"], inputs["rat_fixes"]
     if not all(outputs[table].exists() for table in ("matrices", "differences", "totals")):
-        store_results(rows, inputs.legend, outputs)
+        store_results(rows, inputs.legend, outputs, measures)
     counties = corrections.select("unit_id").distinct()
     affected = balanced_join(rows, counties, ["unit_id"], spread_by=["tile_id", "code"])
-    store_results(fixes.merge_fixes(affected, corrections), inputs.legend, outputs, counties)
+    corrected = fixes.merge_fixes(affected, corrections)
+    store_results(corrected, inputs.legend, outputs, measures, counties)
     figures = ["change_acres", "n_invalid", "n_unlikely", "total_acres", "diff_acres"]
     return (
         results_summary(outputs)

@@ -48,15 +48,16 @@ def edition_difference(
     data_dir: str,
     out_dir: str | None = None,
     editions: Sequence[str] = EDITIONS,
+    measures: Measures = Measures(),
 ) -> DataFrame:
     """Subtract the old edition's stored matrices from the new one's, and store the differences.
 
-    An output folder without matrices is first filled from the tile rows.
+    An output folder without matrices is first filled from the tile rows, by ``measures``.
     """
     compared = edition_ops.edition_pair(editions)
     outputs = Outputs(spark, out_dir)
     if not outputs["matrices"].exists():
-        change_matrices(spark, data_dir, outputs.folder)
+        change_matrices(spark, data_dir, outputs.folder, measures)
     differences = edition_ops.compare_editions(outputs["matrices"].read(), compared)
     return outputs["differences"].overwrite(differences).read()
 
