@@ -165,6 +165,19 @@ def _reseeded(
     )
 
 
+def _covering(
+    node: np.ndarray, source: np.ndarray, x: np.ndarray, y: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """The indices of enough anchors to cover all the words that any covers, pair by pair.
+
+    A text that repeats itself matches the same stretch of its source again at every step. Of such
+    anchors that begin less than their size apart, the first and the last will do.
+    """
+    order = np.lexsort([x, sizes, y, source, node])
+    is_first = changes(*(column[order] for column in (node, source, y, sizes, x // sizes)))
+    return order[is_first | np.append(is_first[1:], True)]
+
+
 def _chained(matches: DataFrame, search: PassageSearch) -> DataFrame:
     """The long enough chains of each pair of documents, as ``anchors`` of x, y and size in turn."""
 
@@ -176,6 +189,8 @@ def _chained(matches: DataFrame, search: PassageSearch) -> DataFrame:
             is_first[1:] |= np.diff(x) > search.seed_window
             first, count = runs(is_first)
             sizes = x[first + count - 1] - x[first] + search.seed_words
+            needed = _covering(node[first], source[first], x[first], y[first], sizes)
+            first, sizes = first[needed], sizes[needed]
             node, source, x, y = node[first], source[first], x[first], y[first]
             starts, counts = runs(changes(node, source))
             extent = np.maximum.reduceat(x + sizes, starts) - np.minimum.reduceat(x, starts)

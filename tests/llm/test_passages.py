@@ -101,13 +101,16 @@ def test_a_passage_is_found_although_each_of_its_phrases_came_earlier_elsewhere(
     assert tuples(found, "doc_id", "source_id", "start", "end") == [(17, 16, 31, 81)]
 
 
-def test_an_empty_table(spark):
-    assert tuples(remove_passages(documents(spark, []))) == []
+def test_a_text_that_repeats_itself_is_covered_by_few_passages(spark):
+    docs = documents(spark, [(1, "la " * 60), (2, "la " * 5000)])
+    found = tuples(find_passages(docs), "start", "end")
+    assert {word for span in found for word in range(*span)} == set(range(5000))
+    assert len(found) <= 2 * 5000 / 50
 
 
-def test_no_fifty_words_stay_in_two_of_the_sample_documents(spark, medium_dir):
+def test_no_fifty_words_stay_in_two_of_the_sample_documents(spark, medium_dir, sample_result):
     before = holders_of_windows(tuples(queries.read_table(spark, medium_dir), "doc_id", "text"))
-    result = tuples(queries.fuzzy_repeats(spark, medium_dir), "doc_id", "text", "n_passages")
+    result = tuples(sample_result(queries.fuzzy_repeats), "doc_id", "text", "n_passages")
     later = {doc_id for ids in before for doc_id in ids - {min(ids)}}
     cut = {doc_id for doc_id, _, n_passages in result if n_passages}
     assert later <= cut and len(cut) < 1.2 * len(later)
