@@ -5,10 +5,10 @@ import operator
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covershift.operators.skew import salted_join, with_running
+from covershift.operators.skew import is_small, salted_join, with_running
 from covershift.session import temporary_folder
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -94,6 +94,17 @@ def with_total_before(
     return summed.withColumn(name, F.col(name) - value)
 
 
+def with_totals_before(summary: DataFrame, order: Sequence[str], **values: Column) -> DataFrame:
+    """``with_total_before`` for each of ``values``. A small table is spared the shuffles."""
+    if is_small(summary):
+        so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = {name: F.sum(value).over(so_far) - value for name, value in values.items()}
+        return summary.coalesce(1).withColumns(totals)
+    for name, value in values.items():
+        summary = with_total_before(summary, name, value, order)
+    return summary
+
+
 def attach(
     rows: DataFrame, facts: DataFrame, key: str, spread: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from covershift.llm.frames import (
     keyed_rows,
     whole_text,
     with_total_before,
+    with_totals_before,
 )
 from covershift.session import materialize
 
@@ -69,7 +70,7 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
             F.coalesce(F.try_element_at(by_name, F.col("queue.source")), F.lit(0.0))
         )
         return sources.withColumn("weight", weight)
-    ranked = with_total_before(sources, "rank", F.lit(1), ["queue"])
+    ranked = with_totals_before(sources, ["queue"], rank=F.lit(1))
     cycle = F.lit([float(weight) for weight in weights])
     weight = F.get(cycle, (F.col("rank") % len(weights)).cast("int"))
     return ranked.withColumn("weight", weight).drop("rank")
@@ -84,8 +85,7 @@ def _end_time(sources: DataFrame, supply: Column, budget: float) -> float:
     weight = F.col("weight")
     sending = sources.where(weight > 0).withColumn("dry_at", supply / weight)
     all_weight = sending.agg(F.sum(weight)).first()[0] or 0.0
-    spent = with_total_before(sending, "words", supply, ["dry_at", "queue"])
-    spent = with_total_before(spent, "weights", weight, ["dry_at", "queue"])
+    spent = with_totals_before(sending, ["dry_at", "queue"], words=supply, weights=weight)
     time = (budget - F.col("words")) / F.greatest(all_weight - F.col("weights"), weight)
     return spent.agg(F.max(time)).first()[0] or 0.0
 

@@ -33,7 +33,7 @@ from covershift.llm.frames import (
     shuffle_partitions,
     staging,
     whole_text,
-    with_total_before,
+    with_totals_before,
     write_table,
 )
 from covershift.llm.pretokens import PieceEncoder
@@ -214,8 +214,9 @@ def _write_shards(
 def _catalog(places: DataFrame) -> DataFrame:
     """Give each written document its ``start`` in the whole store and its ``copy``."""
     shards = places.groupBy("shard").agg(F.count("*").alias("rows"), F.sum("n_tokens").alias("ids"))
-    for total in ("rows", "ids"):
-        shards = with_total_before(shards, f"{total}_before", F.col(total), ["shard"])
+    shards = with_totals_before(
+        shards, ["shard"], rows_before=F.col("rows"), ids_before=F.col("ids")
+    )
     numbered = places.join(broadcast_if_small(shards), "shard").withColumns(
         {"row": F.col("rows_before") + F.col("row"), "start": F.col("ids_before") + F.col("offset")}
     )
