@@ -4,6 +4,7 @@ Matrix cells have four decimal places. They are carried as whole ten-thousandths
 (``acres_e4``), so that margins and differences are exact in any order of summation.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -21,6 +22,11 @@ def pixels_to_acres(pixels: Column, pixel_area_m2: float = 1.0) -> Column:
     return pixels * float(pixel_area_m2) / SQUARE_METRES_PER_ACRE
 
 
+def acre_in_pixels(pixel_area_m2: float = 1.0) -> int:
+    """The fewest pixels that cover an acre."""
+    return math.ceil(SQUARE_METRES_PER_ACRE / pixel_area_m2)
+
+
 def round_acres(pixels: Column, parts: Column, pixel_area_m2: float = 1.0) -> Column:
     """The area of ``pixels / parts`` as ``acres_e4``, rounded half to even; 0 for no parts.
 

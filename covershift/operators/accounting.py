@@ -127,12 +127,12 @@ def unusable_codes(rows: DataFrame, legend: Legend) -> DataFrame:
     )
 
 
-def shared_label_gap(rows: DataFrame, legend: Legend) -> DataFrame:
+def shared_label_gap(rows: DataFrame, legend: Legend, pixel_area_m2: float = 1.0) -> DataFrame:
     """The area that a matrix cell understates because its codes are averaged rather than summed."""
     codes = legend.change_codes
     shared_pairs = codes.groupBy(*PAIR).count().where(F.col("count") > 1)
     shared_codes = legend.for_join(shared_pairs.join(codes, PAIR).select("code"))
-    summed = pixels_to_acres(F.col("pixels"))
+    summed = pixels_to_acres(F.col("pixels"), pixel_area_m2)
     mean = summed / F.col("n_codes")
     return (
         transition_cells(code_totals(rows.join(shared_codes, "code")), legend)
@@ -156,17 +156,21 @@ def expected_deliveries(tiles: DataFrame, years: DataFrame) -> DataFrame:
 
 
 def tile_coverage(
-    rows: DataFrame, tiles: DataFrame, years: DataFrame, tolerance_percent: float = 1
+    rows: DataFrame,
+    tiles: DataFrame,
+    years: DataFrame,
+    tolerance_percent: float = 1,
+    pixel_area_m2: float = 1.0,
 ) -> DataFrame:
     """The deliveries that are missing, unexpected, or do not cover their tile's measured area."""
     delivered = rows.groupBy(*DELIVERY).agg(sum_or_zero("pixel_count").alias("pixels"))
-    pixels, area = F.col("pixels"), F.col("area_m2")
+    covered, area = F.col("pixels") * pixel_area_m2, F.col("area_m2")
     problem = (
-        F.when(pixels.isNull(), "missing")
+        F.when(covered.isNull(), "missing")
         .when(F.col("expected").isNull(), "unexpected")
         .when(area.isNull(), "no_area")
-        .when(100 * pixels < (100 - tolerance_percent) * area, "short")
-        .when(100 * pixels > (100 + tolerance_percent) * area, "excess")
+        .when(100 * covered < (100 - tolerance_percent) * area, "short")
+        .when(100 * covered > (100 + tolerance_percent) * area, "excess")
     )
     return (
         expected_deliveries(tiles, years)
@@ -211,7 +215,9 @@ def reconcile(records: DataFrame, rows: DataFrame, tolerance_percent: float = 5)
     )
 
 
-def lookup_drift(sent: DataFrame, rows: DataFrame, legend: Legend) -> DataFrame:
+def lookup_drift(
+    sent: DataFrame, rows: DataFrame, legend: Legend, pixel_area_m2: float = 1.0
+) -> DataFrame:
     """The codes that each lookup of ``read_lookup`` adds, removes or relabels, and their area."""
     approved = legend.labels.select(
         "code", F.col("label").alias("approved_label"), F.lit(True).alias("listed")
@@ -246,5 +252,5 @@ def lookup_drift(sent: DataFrame, rows: DataFrame, legend: Legend) -> DataFrame:
         "approved_label",
         "sent_label",
         or_zero("n_units").alias("n_units"),
-        pixels_to_acres(or_zero("pixels")).alias("acres"),
+        pixels_to_acres(or_zero("pixels"), pixel_area_m2).alias("acres"),
     )

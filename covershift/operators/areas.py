@@ -13,8 +13,8 @@ from covershift.operators.transitions import pair_pixels
 from covershift.schemas import NEW_EDITION, PAIR, RASTER
 
 
-def _acres(pixels: str = "pixels") -> Column:
-    return pixels_to_acres(F.col(pixels))
+def _acres(pixels: str, pixel_area_m2: float) -> Column:
+    return pixels_to_acres(F.col(pixels), pixel_area_m2)
 
 
 def share_of(*keys: str) -> Column:
@@ -22,7 +22,7 @@ def share_of(*keys: str) -> Column:
     return F.col("pixels") / F.sum("pixels").over(Window.partitionBy(*keys))
 
 
-def transition_areas(rows: DataFrame, legend: Legend) -> DataFrame:
+def transition_areas(rows: DataFrame, legend: Legend, pixel_area_m2: float = 1.0) -> DataFrame:
     """The area of every transition, and its share of its early and of its late class."""
     return (
         pair_pixels(rows, legend.codes, RASTER)
@@ -31,14 +31,16 @@ def transition_areas(rows: DataFrame, legend: Legend) -> DataFrame:
             *RASTER,
             *legend.axis.pair_labels(),
             "pixels",
-            _acres().alias("acres"),
+            _acres("pixels", pixel_area_m2).alias("acres"),
             share_of(*RASTER, "from_ord").alias("from_share"),
             share_of(*RASTER, "to_ord").alias("to_share"),
         )
     )
 
 
-def top_transitions(rows: DataFrame, legend: Legend, top: int = 5) -> DataFrame:
+def top_transitions(
+    rows: DataFrame, legend: Legend, top: int = 5, pixel_area_m2: float = 1.0
+) -> DataFrame:
     """The ``top`` transitions of each raster, with their own and their running share of change."""
     raster = Window.partitionBy(*RASTER)
     by_size = raster.orderBy(F.desc("pixels"), *PAIR)
@@ -48,7 +50,7 @@ def top_transitions(rows: DataFrame, legend: Legend, top: int = 5) -> DataFrame:
             *RASTER,
             F.row_number().over(by_size).alias("rank_no"),
             *legend.axis.pair_labels(),
-            _acres().alias("acres"),
+            _acres("pixels", pixel_area_m2).alias("acres"),
             share_of(*RASTER).alias("change_share"),
             (F.sum("pixels").over(by_size) / F.sum("pixels").over(raster)).alias("running_share"),
         )
@@ -56,7 +58,7 @@ def top_transitions(rows: DataFrame, legend: Legend, top: int = 5) -> DataFrame:
     )
 
 
-def annual_class_change(rows: DataFrame, legend: Legend) -> DataFrame:
+def annual_class_change(rows: DataFrame, legend: Legend, pixel_area_m2: float = 1.0) -> DataFrame:
     """Each class's gain and loss per raster, and its net change per year."""
     moved = F.when(is_change(), F.col("pixels")).otherwise(0)
     ends = F.array(
@@ -65,7 +67,7 @@ def annual_class_change(rows: DataFrame, legend: Legend) -> DataFrame:
     )
     amounts = ("early", "loss", "gain")
     years = F.col("late_year") - F.col("early_year")
-    per_year = F.try_divide(pixels_to_acres(F.col("gain") - F.col("loss")), years)
+    per_year = F.try_divide(pixels_to_acres(F.col("gain") - F.col("loss"), pixel_area_m2), years)
     return (
         pair_pixels(rows, legend.codes, RASTER)
         .select(*RASTER, F.inline(ends))
@@ -74,9 +76,9 @@ def annual_class_change(rows: DataFrame, legend: Legend) -> DataFrame:
         .select(
             *RASTER,
             legend.axis.name("ord").alias("land_cover"),
-            *[_acres(amount).alias(f"{amount}_acres") for amount in amounts],
+            *[_acres(amount, pixel_area_m2).alias(f"{amount}_acres") for amount in amounts],
             per_year.alias("net_acres_per_year"),
-            F.try_divide(per_year, _acres("early")).alias("annual_rate"),
+            F.try_divide(per_year, _acres("early", pixel_area_m2)).alias("annual_rate"),
         )
     )
 
@@ -91,7 +93,9 @@ def _by_state_and_period(per_raster: DataFrame, years: DataFrame) -> DataFrame:
     )
 
 
-def state_change_rollup(rows: DataFrame, years: DataFrame, legend: Legend) -> DataFrame:
+def state_change_rollup(
+    rows: DataFrame, years: DataFrame, legend: Legend, pixel_area_m2: float = 1.0
+) -> DataFrame:
     """Transitions per state and for the region, lining counties up by first and second period."""
     scope = ["state", "edition", "period"]
     return (
@@ -101,14 +105,16 @@ def state_change_rollup(rows: DataFrame, years: DataFrame, legend: Legend) -> Da
         .select(
             *scope,
             *legend.axis.pair_labels(),
-            _acres().alias("acres"),
+            _acres("pixels", pixel_area_m2).alias("acres"),
             "n_units",
             share_of(*scope).alias("change_share"),
         )
     )
 
 
-def state_class_totals(totals: DataFrame, years: DataFrame) -> DataFrame:
+def state_class_totals(
+    totals: DataFrame, years: DataFrame, pixel_area_m2: float = 1.0
+) -> DataFrame:
     """Sum ``total_acres`` per state and for the region, at both dates of each period."""
     keys = ["state", "edition", "period", "land_cover"]
     early, late = F.col("early"), F.col("late")
@@ -119,9 +125,9 @@ def state_class_totals(totals: DataFrame, years: DataFrame) -> DataFrame:
         .where((early > 0) | (late > 0))
         .select(
             *keys,
-            pixels_to_acres(early).alias("early_acres"),
-            pixels_to_acres(late).alias("late_acres"),
-            pixels_to_acres(late - early).alias("net_acres"),
+            pixels_to_acres(early, pixel_area_m2).alias("early_acres"),
+            pixels_to_acres(late, pixel_area_m2).alias("late_acres"),
+            pixels_to_acres(late - early, pixel_area_m2).alias("net_acres"),
         )
     )
 
@@ -140,7 +146,11 @@ def _next_cover(cover: Column, positions: Column) -> Column:
 
 
 def cover_projection(
-    rows: DataFrame, legend: Legend, steps: int = 10, edition: str = NEW_EDITION
+    rows: DataFrame,
+    legend: Legend,
+    steps: int = 10,
+    edition: str = NEW_EDITION,
+    pixel_area_m2: float = 1.0,
 ) -> DataFrame:
     """Each county's class areas if its latest period of change repeated ``steps`` more times.
 
@@ -155,7 +165,8 @@ def cover_projection(
         .where(F.col("age") == 1)
         .withColumn("early_pixels", computed_once(class_decrease(F.col("grid"))))
     )
-    start = F.transform(class_increase(F.col("grid")), lambda late: pixels_to_acres(late))
+    late_pixels = class_increase(F.col("grid"))
+    start = F.transform(late_pixels, lambda late: pixels_to_acres(late, pixel_area_m2))
     covers = F.aggregate(
         F.array_repeat(F.lit(0), steps),
         F.array(start),

@@ -193,7 +193,9 @@ def systematic_differences(
     )
 
 
-def totals_shift(totals: DataFrame, editions: Sequence[str] = EDITIONS) -> DataFrame:
+def totals_shift(
+    totals: DataFrame, editions: Sequence[str] = EDITIONS, pixel_area_m2: float = 1.0
+) -> DataFrame:
     """How the area of each class in ``total_acres`` moved between the editions, date by date."""
     dates = F.create_map("early_year", "early_pixels", "late_year", "late_pixels")
     dated = totals.select("*", F.explode(dates).alias("map_year", "pixels"))
@@ -205,9 +207,9 @@ def totals_shift(totals: DataFrame, editions: Sequence[str] = EDITIONS) -> DataF
         .where(F.col("in_both") & ((new > 0) | (old > 0)))
         .select(
             *keys,
-            pixels_to_acres(old).alias("old_acres"),
-            pixels_to_acres(new).alias("new_acres"),
-            pixels_to_acres(new - old).alias("shift_acres"),
+            pixels_to_acres(old, pixel_area_m2).alias("old_acres"),
+            pixels_to_acres(new, pixel_area_m2).alias("new_acres"),
+            pixels_to_acres(new - old, pixel_area_m2).alias("shift_acres"),
             F.try_divide(new - old, old).alias("shift_ratio"),
         )
     )

@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from covershift.functions.area import e4_to_acres, or_zero, pixels_to_acres, sum_or_zero
+from covershift.functions.area import (
+    acre_in_pixels,
+    e4_to_acres,
+    or_zero,
+    pixels_to_acres,
+    sum_or_zero,
+)
 from covershift.functions.labels import INVALID, UNLIKELY
 from covershift.functions.text import clean_verdict
 from covershift.operators.editions import paired_cells
@@ -17,7 +23,7 @@ from covershift.schemas import DELIVERY, EDITIONS, PAIR, PERIOD, RASTER
 from covershift.session import materialize
 from covershift.settings import Measures
 
-ONE_ACRE_PIXELS = 4047
+ONE_ACRE_PIXELS = acre_in_pixels()
 
 
 def ruled_cells(rows: DataFrame, legend: Legend, measures: Measures = Measures()) -> DataFrame:
@@ -166,10 +172,10 @@ def persistent_tiles(
     )
 
 
-def rule_hit_summary(rows: DataFrame, legend: Legend) -> DataFrame:
+def rule_hit_summary(rows: DataFrame, legend: Legend, measures: Measures = Measures()) -> DataFrame:
     """Whether each configured rule is in force, and how often and how heavily it fires."""
     hits = (
-        flag_transitions(ruled_cells(rows, legend), legend)
+        flag_transitions(ruled_cells(rows, legend, measures), legend)
         .groupBy("rule_no")
         .agg(
             F.count("*").alias("n_rasters"),

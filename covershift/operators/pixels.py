@@ -183,7 +183,11 @@ def edition_agreement(chips: DataFrame, axis: ClassAxis) -> DataFrame:
 
 
 def pixel_trajectories(
-    chips: DataFrame, years: DataFrame, axis: ClassAxis, edition: str = NEW_EDITION
+    chips: DataFrame,
+    years: DataFrame,
+    axis: ClassAxis,
+    edition: str = NEW_EDITION,
+    pixel_area_m2: float = 1.0,
 ) -> DataFrame:
     """Follow pixels through a county's three dates, telling lasting change from flips."""
     chips = chips.where(F.col("edition") == edition)
@@ -202,7 +206,7 @@ def pixel_trajectories(
         *[axis.label(t).alias(f"{t}_class") for t in YEARS],
         kind.alias("kind"),
         "pixels",
-        pixels_to_acres(F.col("pixels")).alias("acres"),
+        pixels_to_acres(F.col("pixels"), pixel_area_m2).alias("acres"),
     )
 
 

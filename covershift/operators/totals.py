@@ -38,21 +38,22 @@ def period_totals(tables: DataFrame, legend: Legend) -> DataFrame:
     )
 
 
-def _date_totals(totals: DataFrame, date: str) -> DataFrame:
+def _date_totals(totals: DataFrame, date: str, pixel_area_m2: float) -> DataFrame:
     pixels = F.col(f"{date}_pixels")
+    acres = pixels_to_acres(pixels, pixel_area_m2)
     return totals.where(pixels.isNotNull()).select(
-        *RASTER, "land_cover", pixels.alias("pixels"), pixels_to_acres(pixels).alias("acres")
+        *RASTER, "land_cover", pixels.alias("pixels"), acres.alias("acres")
     )
 
 
-def early_totals(totals: DataFrame) -> DataFrame:
+def early_totals(totals: DataFrame, pixel_area_m2: float = 1.0) -> DataFrame:
     """``pixels`` and ``acres`` of the classes that ``period_totals`` has at the early date."""
-    return _date_totals(totals, "early")
+    return _date_totals(totals, "early", pixel_area_m2)
 
 
-def late_totals(totals: DataFrame) -> DataFrame:
+def late_totals(totals: DataFrame, pixel_area_m2: float = 1.0) -> DataFrame:
     """``pixels`` and ``acres`` of the classes that ``period_totals`` has at the late date."""
-    return _date_totals(totals, "late")
+    return _date_totals(totals, "late", pixel_area_m2)
 
 
 def total_acres(totals: DataFrame) -> DataFrame:
@@ -110,7 +111,9 @@ def class_totals(tables: DataFrame, legend: Legend, pixel_area_m2: float = 1.0)
     )
 
 
-def middle_year_consistency(totals: DataFrame, tolerance_percent: float = 1) -> DataFrame:
+def middle_year_consistency(
+    totals: DataFrame, tolerance_percent: float = 1, pixel_area_m2: float = 1.0
+) -> DataFrame:
     """Compare the ``period_totals`` of two adjoining periods in the year that they share."""
     is_first = F.col("is_first")
     at_middle = F.when(is_first, F.col("late_pixels")).otherwise(F.col("early_pixels"))
@@ -125,5 +128,6 @@ def middle_year_consistency(totals: DataFrame, tolerance_percent: float = 1) ->
             sum_or_zero("pixels", is_first).alias("ending_pixels"),
             sum_or_zero("pixels", ~is_first).alias("starting_pixels"),
         )
-        .withColumns({"gap_acres": pixels_to_acres(gap), "consistent": 100 * F.abs(gap) <= allowed})
+        .withColumn("gap_acres", pixels_to_acres(gap, pixel_area_m2))
+        .withColumn("consistent", 100 * F.abs(gap) <= allowed)
     )

@@ -44,18 +44,18 @@ def abbreviate_classes(transitions: DataFrame, axis: ClassAxis) -> DataFrame:
     )
 
 
-def project_transitions(decoded: DataFrame) -> DataFrame:
+def project_transitions(decoded: DataFrame, pixel_area_m2: float = 1.0) -> DataFrame:
     """The published columns of a decoded attribute table."""
-    acres = pixels_to_acres(F.col("pixel_count")).alias("acres")
+    acres = pixels_to_acres(F.col("pixel_count"), pixel_area_m2).alias("acres")
     classes = ["early_class", "late_class", "from_class", "to_class"]
     return decoded.select(*RASTER, "code", "pixel_count", acres, *classes)
 
 
-def decode_transitions(rows: DataFrame, legend: Legend) -> DataFrame:
+def decode_transitions(rows: DataFrame, legend: Legend, pixel_area_m2: float = 1.0) -> DataFrame:
     """Each raster's attribute table with class names and acres. Unknown codes stay, nameless."""
     names = abbreviate_classes(legend.labels, legend.axis)
     totals = code_totals(rows.where(F.col("code").isNotNull()))
-    return project_transitions(totals.join(names, "code", "left"))
+    return project_transitions(totals.join(names, "code", "left"), pixel_area_m2)
 
 
 def pair_pixels(rows: DataFrame, codes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from covershift.functions.area import acre_in_pixels
 from covershift.operators import editions as edition_ops
 from covershift.operators import flags, outliers, regions, totals
 from covershift.plans.inputs import Inputs
@@ -55,22 +56,30 @@ def flag_hotspot_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return flags.hotspot_tiles(inputs["rat_rows"], inputs["map_tiles"], inputs.legend)
 
 
-def persistent_flag_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def persistent_flag_tiles(
+    spark: SparkSession, data_dir: str, measures: Measures = Measures()
+) -> DataFrame:
     """Tiles with an acre of the same suspicious transition in several rasters: a lasting error."""
     inputs = Inputs(spark, data_dir)
-    return flags.persistent_tiles(inputs["rat_rows"], inputs.legend)
+    acre = acre_in_pixels(measures.pixel_area_m2)
+    return flags.persistent_tiles(inputs["rat_rows"], inputs.legend, acre)
 
 
-def flagged_tile_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_tile_regions(
+    spark: SparkSession, data_dir: str, measures: Measures = Measures()
+) -> DataFrame:
     """Adjoining suspect tiles, such as one bad flight line, that can be remapped together."""
     inputs = Inputs(spark, data_dir)
-    return regions.tile_regions(inputs["rat_rows"], inputs["map_tiles"], inputs.legend)
+    acre = acre_in_pixels(measures.pixel_area_m2)
+    return regions.tile_regions(inputs["rat_rows"], inputs["map_tiles"], inputs.legend, acre)
 
 
-def rule_hit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_hit_summary(
+    spark: SparkSession, data_dir: str, measures: Measures = Measures()
+) -> DataFrame:
     """Whether each configured rule is in force, and how often and how heavily it fires."""
     inputs = Inputs(spark, data_dir)
-    return flags.rule_hit_summary(inputs["rat_rows"], inputs.legend)
+    return flags.rule_hit_summary(inputs["rat_rows"], inputs.legend, measures)
 
 
 def rule_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,11 +148,14 @@ def flags_across_editions(
 
 
 def edition_totals_shift(
-    spark: SparkSession, data_dir: str, editions: Sequence[str] = EDITIONS
+    spark: SparkSession,
+    data_dir: str,
+    editions: Sequence[str] = EDITIONS,
+    measures: Measures = Measures(),
 ) -> DataFrame:
     """How each class's area and the whole mapped area differ between the editions."""
     per_raster = totals.total_acres(Inputs(spark, data_dir).period_totals())
-    return edition_ops.totals_shift(per_raster, editions=editions)
+    return edition_ops.totals_shift(per_raster, editions, measures.pixel_area_m2)
 
 
 def tile_edition_disagreement(

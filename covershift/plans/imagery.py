@@ -22,12 +22,13 @@ def edition_pixel_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return pixels.edition_agreement(inputs["cover_chips"], inputs.legend.axis)
 
 
-def pixel_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+def pixel_trajectories(
+    spark: SparkSession, data_dir: str, measures: Measures = Measures()
+) -> DataFrame:
     """Pixels followed through all three dates, telling lasting change from change that flips."""
     inputs = Inputs(spark, data_dir)
-    return pixels.pixel_trajectories(
-        inputs["cover_chips"], inputs["mapped_years"], inputs.legend.axis
-    )
+    chips, years, axis = inputs["cover_chips"], inputs["mapped_years"], inputs.legend.axis
+    return pixels.pixel_trajectories(chips, years, axis, pixel_area_m2=measures.pixel_area_m2)
 
 
 def isolated_change_pixels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from covershift.operators import accounting, totals
 from covershift.plans.inputs import Inputs
 from covershift.plans.intake import LOOKUP_FOLDER
+from covershift.settings import Measures
 from covershift.sources import dbase, spreadsheets
 
 
@@ -20,21 +21,27 @@ def unusable_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.unusable_codes(inputs["rat_rows"], inputs.legend)
 
 
-def shared_label_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_label_gap(
+    spark: SparkSession, data_dir: str, measures: Measures = Measures()
+) -> DataFrame:
     """How much area the matrices understate by averaging the codes that share a class pair."""
     inputs = Inputs(spark, data_dir)
-    return accounting.shared_label_gap(inputs["rat_rows"], inputs.legend)
+    return accounting.shared_label_gap(inputs["rat_rows"], inputs.legend, measures.pixel_area_m2)
 
 
-def middle_year_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def middle_year_consistency(
+    spark: SparkSession, data_dir: str, measures: Measures = Measures()
+) -> DataFrame:
     """Whether adjoining periods agree on each class's area in the year that they share."""
-    return totals.middle_year_consistency(Inputs(spark, data_dir).period_totals())
+    per_raster = Inputs(spark, data_dir).period_totals()
+    return totals.middle_year_consistency(per_raster, pixel_area_m2=measures.pixel_area_m2)
 
 
-def tile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def tile_coverage(spark: SparkSession, data_dir: str, measures: Measures = Measures()) -> DataFrame:
     """The tile deliveries that are missing, unexpected, or cover too little or too much ground."""
     inputs = Inputs(spark, data_dir)
-    return accounting.tile_coverage(inputs["rat_rows"], inputs["map_tiles"], inputs["mapped_years"])
+    rows, tiles, years = inputs["rat_rows"], inputs["map_tiles"], inputs["mapped_years"]
+    return accounting.tile_coverage(rows, tiles, years, pixel_area_m2=measures.pixel_area_m2)
 
 
 def reconcile_files_with_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +51,8 @@ def reconcile_files_with_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.reconcile(records, inputs["rat_rows"])
 
 
-def lookup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_drift(spark: SparkSession, data_dir: str, measures: Measures = Measures()) -> DataFrame:
     """Where each lookup sent in departs from the approved one, and how much area that touches."""
     inputs = Inputs(spark, data_dir)
     sent = spreadsheets.read_lookup(inputs.csv_files(LOOKUP_FOLDER))
-    return accounting.lookup_drift(sent, inputs["rat_rows"], inputs.legend)
+    return accounting.lookup_drift(sent, inputs["rat_rows"], inputs.legend, measures.pixel_area_m2)

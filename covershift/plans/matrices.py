@@ -17,10 +17,14 @@ from covershift.settings import Measures
 from covershift.sources.sheets import read_sheets, sheet_files
 
 
-def decode_transitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def decode_transitions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Measures = Measures()
+) -> DataFrame:
     """Sum the tiles into each raster's attribute table, and store it with class names and acres."""
     inputs = Inputs(spark, data_dir)
-    decoded = transitions.decode_transitions(inputs["rat_rows"], inputs.legend)
+    decoded = transitions.decode_transitions(
+        inputs["rat_rows"], inputs.legend, measures.pixel_area_m2
+    )
     return Outputs(spark, out_dir)["transitions"].replace(decoded).read()
 
 

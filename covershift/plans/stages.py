@@ -8,6 +8,7 @@ from covershift.operators import counties, matrix, totals
 from covershift.plans.inputs import Inputs
 from covershift.plans.intake import YEARS_FOLDER
 from covershift.schemas import PAIR, RASTER
+from covershift.settings import Measures
 from covershift.sources import spreadsheets
 
 
@@ -29,10 +30,12 @@ def missing_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return counties.missing_inputs(counties.check_manifest(manifest, inputs["rat_files"]))
 
 
-def transition_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def transition_cells(
+    spark: SparkSession, data_dir: str, measures: Measures = Measures()
+) -> DataFrame:
     """Each raster's cross-tabulation before its diagonal is cleared and its gaps are filled."""
     inputs = Inputs(spark, data_dir)
-    cells = matrix.transition_cells(inputs.county_tables(), inputs.legend)
+    cells = matrix.transition_cells(inputs.county_tables(), inputs.legend, measures)
     acres = e4_to_acres(F.col("acres_e4")).alias("acres")
     return (
         cells.dropna(subset=PAIR)
@@ -41,41 +44,47 @@ def transition_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def densify_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def densify_cells(spark: SparkSession, data_dir: str, measures: Measures = Measures()) -> DataFrame:
     """The square body of each change matrix, zeros included and margins not."""
     inputs = Inputs(spark, data_dir)
     axis = inputs.legend.axis
-    return matrix.order_matrix(matrix.densify_cells(inputs.change_cells(), axis), axis)
+    return matrix.order_matrix(matrix.densify_cells(inputs.change_cells(measures), axis), axis)
 
 
-def net_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_change(spark: SparkSession, data_dir: str, measures: Measures = Measures()) -> DataFrame:
     """The margins of each matrix with one row per class: its decrease, increase and net change."""
     inputs = Inputs(spark, data_dir)
-    return matrix.class_margins(inputs.change_cells(), inputs.legend.axis)
+    return matrix.class_margins(inputs.change_cells(measures), inputs.legend.axis)
 
 
-def total_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_change(spark: SparkSession, data_dir: str, measures: Measures = Measures()) -> DataFrame:
     """The acres that changed class in each raster, by which edition differences are divided."""
-    return matrix.total_change(Inputs(spark, data_dir).change_cells())
+    return matrix.total_change(Inputs(spark, data_dir).change_cells(measures))
 
 
-def early_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_totals(spark: SparkSession, data_dir: str, measures: Measures = Measures()) -> DataFrame:
     """The area of each class at the start of each raster's period."""
-    return totals.early_totals(Inputs(spark, data_dir).period_totals())
+    return totals.early_totals(Inputs(spark, data_dir).period_totals(), measures.pixel_area_m2)
 
 
-def late_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_totals(spark: SparkSession, data_dir: str, measures: Measures = Measures()) -> DataFrame:
     """The area of each class at the end of each raster's period."""
-    return totals.late_totals(Inputs(spark, data_dir).period_totals())
+    return totals.late_totals(Inputs(spark, data_dir).period_totals(), measures.pixel_area_m2)
 
 
-def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_totals(spark: SparkSession, data_dir: str, measures: Measures = Measures()) -> DataFrame:
     """Both dates of each raster side by side, for each class and for all together."""
-    acres = [pixels_to_acres(F.col(f"{d}_pixels")).alias(f"{d}_acres") for d in ("early", "late")]
+    acres = [
+        pixels_to_acres(F.col(f"{date}_pixels"), measures.pixel_area_m2).alias(f"{date}_acres")
+        for date in ("early", "late")
+    ]
     both = totals.total_acres(Inputs(spark, data_dir).period_totals())
     return both.select(*RASTER, "land_cover", *acres)
 
 
-def merge_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_period_totals(
+    spark: SparkSession, data_dir: str, measures: Measures = Measures()
+) -> DataFrame:
     """The totals sheet of each edition on its own, with only the classes that it shows."""
-    return totals.merge_period_totals(totals.total_acres(Inputs(spark, data_dir).period_totals()))
+    per_raster = totals.total_acres(Inputs(spark, data_dir).period_totals())
+    return totals.merge_period_totals(per_raster, measures.pixel_area_m2)

@@ -8,25 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from covershift.plans.inputs import Inputs
 from covershift.session import output_folder
+from covershift.settings import Measures
 from covershift.streaming import monitors
 
 
 def stream_change_cells(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Measures = Measures()
 ) -> DataFrame:
     """Keep every raster's change cells and flags current while tile rows arrive."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
     rows = inputs.replay("rat_rows", out)
-    return monitors.change_cells(rows, inputs.legend, out).catch_up().where("acres > 0")
+    return monitors.change_cells(rows, inputs.legend, out, measures).catch_up().where("acres > 0")
 
 
 def stream_invalid_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Measures = Measures()
 ) -> DataFrame:
     """Raise an alert when a tile arrives with an invalid transition, but not when it is resent."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
     rows = inputs.replay("rat_rows", out)
-    return monitors.invalid_alerts(rows, inputs.legend, out).catch_up()
+    return monitors.invalid_alerts(rows, inputs.legend, out, measures.pixel_area_m2).catch_up()
 
 
 def stream_daily_deliveries(

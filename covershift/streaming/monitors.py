@@ -19,6 +19,7 @@ from covershift.operators.report import file_checks
 from covershift.operators.skew import balanced_join, broadcast_if_small
 from covershift.schemas import DELIVERY, PAIR, RASTER
 from covershift.session import cached, materialize
+from covershift.settings import Measures
 from covershift.sources import dbase
 from covershift.sources.store import Layout, StoredTable
 from covershift.streaming.feeds import work_off
@@ -82,20 +83,25 @@ def _count_places(codes: DataFrame) -> Column:
     return sum(map(F.bit_count, masks))
 
 
-def change_cells(rows: DataFrame, legend: Legend, out_dir: str) -> Monitor:
+def change_cells(
+    rows: DataFrame, legend: Legend, out_dir: str, measures: Measures = Measures()
+) -> Monitor:
     """Every change-matrix cell that has received a count, with its flag.
 
     A cell is a mean, so it can fall as well as rise, even back to 0. Its state has a fixed width:
-    its pixels, and a bit for each of its codes that tells whether the code has come.
+    its pixels, and a bit for each of its codes that tells whether the code has come. Stored cells
+    are renewed only by new rows, so other ``measures`` need another ``out_dir``.
     """
     place = F.row_number().over(Window.partitionBy(*PAIR).orderBy("code")) - 1
     codes = broadcast_if_small(legend.change_codes.withColumn("place", place))
+    n_codes = _count_places(codes)
+    parts = n_codes if measures.shared_codes == "mean" else F.least(n_codes, F.lit(1))
     severity = F.when(F.col("acres") > 0, F.col("severity")).alias("severity")
     cells = (
         rows.where(F.col("pixel_count").isNotNull())
         .join(codes, "code")
         .groupBy(*RASTER, *PAIR)
-        .agg(round_acres(F.sum("pixel_count"), _count_places(codes)).alias("acres_e4"))
+        .agg(round_acres(F.sum("pixel_count"), parts, measures.pixel_area_m2).alias("acres_e4"))
         .join(legend.rules, PAIR, "left")
         .withColumn("acres", e4_to_acres(F.col("acres_e4")))
         .select(*RASTER, *legend.axis.pair_labels(), "acres", severity)
@@ -103,7 +109,9 @@ def change_cells(rows: DataFrame, legend: Legend, out_dir: str) -> Monitor:
     return _upsert(cells, f"{out_dir}/change_cells", [*RASTER, "from_class", "to_class"])
 
 
-def invalid_alerts(rows: DataFrame, legend: Legend, out_dir: str) -> Monitor:
+def invalid_alerts(
+    rows: DataFrame, legend: Legend, out_dir: str, pixel_area_m2: float = 1.0
+) -> Monitor:
     """One alert per distinct row that has pixels of an invalid transition.
 
     ``dropDuplicates`` would send every copy of a row to one task. An aggregation combines them
@@ -116,7 +124,7 @@ def invalid_alerts(rows: DataFrame, legend: Legend, out_dir: str) -> Monitor:
         .groupBy(*rows.columns, *PAIR)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
-        .withColumn("acres", pixels_to_acres(F.col("pixel_count")))
+        .withColumn("acres", pixels_to_acres(F.col("pixel_count"), pixel_area_m2))
         .select(*rows.columns, *legend.axis.pair_labels(), "acres")
     )
     table = _table(alerts, f"{out_dir}/invalid_alerts", rows.columns)
