@@ -89,10 +89,12 @@ def report_summary(report: DataFrame) -> DataFrame:
     return report.groupBy("unit_id").agg(F.count("*").alias("n_rows"), *flag_counts(), change)
 
 
-def file_checks(readable: DataFrame, records: DataFrame, legend: Legend) -> DataFrame:
+def file_checks(
+    readable: DataFrame, records: DataFrame, legend: Legend, measures: Measures = Measures()
+) -> DataFrame:
     """Each ``readable`` file's ``n_records``, and the total change and flags of its matrix."""
     findings = (
-        change_cells(code_totals(records.repartition(*RASTER)), legend)
+        change_cells(code_totals(records.repartition(*RASTER)), legend, measures)
         .where(F.col("acres_e4") > 0)
         .join(legend.rules, PAIR, "left")
         .groupBy(*RASTER)

@@ -75,8 +75,10 @@ def stream_fix_turnaround(
     return monitors.fix_turnaround(reviews, fixes, out).catch_up()
 
 
-def stream_rat_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_rat_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Measures = Measures()
+) -> DataFrame:
     """Check each attribute table as it arrives, and set the unreadable ones aside."""
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
     files = inputs.replay("rat_files", out)
-    return monitors.checked_files(files, inputs.legend, out).catch_up()
+    return monitors.checked_files(files, inputs.legend, out, measures).catch_up()

@@ -237,12 +237,14 @@ def fix_turnaround(reviews: DataFrame, fixes: DataFrame, out_dir: str) -> Monito
     return Monitor(_writer(events, matches, store), matches)
 
 
-def checked_files(files: DataFrame, legend: Legend, out_dir: str) -> Monitor:
+def checked_files(
+    files: DataFrame, legend: Legend, out_dir: str, measures: Measures = Measures()
+) -> Monitor:
     """Each readable file's total change and flags. The others go to ``unreadable_files``."""
 
     def check(opened: DataFrame) -> DataFrame:
         readable = opened.where(F.col("status") == dbase.OK)
-        return file_checks(readable, dbase.read_rats(readable), legend)
+        return file_checks(readable, dbase.read_rats(readable), legend, measures)
 
     opened = dbase.open_files(files)
     results = _table(check(opened), f"{out_dir}/checked_files", ["file_path"])

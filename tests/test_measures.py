@@ -39,6 +39,7 @@ IN_ACRES = [
     "state_change_rollup",
     "state_class_totals",
     "stream_invalid_alerts",
+    "stream_rat_files",
     "top_transitions",
     "total_change",
     "transition_areas",
