@@ -2,13 +2,12 @@
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import islice, product
 from typing import NamedTuple
 
 import numpy as np
 
 MAX_GAP_EDITS = 16
-_FRUITLESS_EDITS = 4
 
 
 class Anchor(NamedTuple):
@@ -123,27 +122,63 @@ def gap_edits(words: list[int], other: list[int]) -> float:
     return np.inf
 
 
-def _extension(words: np.ndarray, other: np.ndarray, edit_share: float) -> tuple[int, int, int]:
-    """The words of both sequences, and the edits, by which an alignment is best continued."""
-    best, best_score = (0, 0, 0), 0.0
-    for edits, front in enumerate(_wavefronts(words.tolist(), other.tolist())):
-        for diagonal, reach in front.items():
-            score = edit_share * min(reach, reach + diagonal) - edits
-            if score > best_score:
-                best, best_score = (reach, reach + diagonal, edits), score
-        if edits - best[2] >= _FRUITLESS_EDITS:
+def _extensions(words: np.ndarray, other: np.ndarray, patience: int) -> list[tuple[int, int, int]]:
+    """The words of both sequences, and the edits, by which an alignment can be continued.
+
+    There is one for each number of edits, until ``patience`` more have brought no gain. It ends in
+    a match and has a match for every two edits, which tells it from a word that agrees by chance.
+    """
+    words, other = words.tolist(), other.tolist()
+    fronts = _wavefronts(words, other)
+    exact = next(fronts)[0]
+    found, best_score, best_edits = [(exact, exact, 0)], exact, 0
+    for edits, front in enumerate(fronts, start=1):
+        ends = [
+            (reach, reach + diagonal, edits)
+            for diagonal, reach in front.items()
+            if 2 * (reach + max(diagonal, 0) - exact) >= 3 * edits
+            and words[reach - 1] == other[reach + diagonal - 1]
+        ]
+        if ends:
+            found.append(max(ends))
+            if (score := found[-1][0] - 2 * edits) > best_score:
+                best_score, best_edits = score, edits
+        if edits - best_edits >= patience:
             break
-    return best
+    return found
+
+
+def _extended(
+    core: Alignment, lefts: list[tuple], rights: list[tuple], edit_share: float, min_words: int
+) -> Alignment | None:
+    """The passage around ``core`` in which the matches most outnumber the edits, if any."""
+    x, x_end, y, y_end, edits = core
+    candidates = (
+        Alignment(x - a[0], x_end + b[0], y - a[1], y_end + b[1], edits + a[2] + b[2])
+        for a, b in product(lefts, rights)
+    )
+    return max(
+        (c for c in candidates if (n := c.end - c.start) >= min_words if c.edits <= edit_share * n),
+        key=lambda c: (c.end - c.start - 2 * c.edits, -c.edits),
+        default=None,
+    )
 
 
 def align(
-    words: np.ndarray, other: np.ndarray, chain: Sequence[Anchor], edit_share: float, reach: int
+    words: np.ndarray,
+    other: np.ndarray,
+    chain: Sequence[Anchor],
+    edit_share: float,
+    reach: int,
+    min_words: int,
 ) -> Iterator[Alignment]:
-    """The stretches of a chain that take at most ``edit_share`` edits a word.
+    """The passages along a chain: ``min_words`` or more, with at most ``edit_share`` edits a word.
 
-    The gaps between anchors are aligned exactly. A stretch with too many edits is split at its
-    costliest gap. Each stretch is then extended outwards, by at most ``reach`` words at each end.
+    The gaps between anchors are aligned exactly, and each stretch is extended outwards by at most
+    ``reach`` words at each end. Edits may crowd anywhere, as long as the whole keeps to its share.
+    A stretch that gives no passage is split at its costliest gap.
     """
+    patience = max(int(edit_share * min_words), 1)
     within = [np.count_nonzero(words[x : x + n] != other[y : y + n]) for x, y, n in chain]
     between = [
         gap_edits(words[a.x + a.size : b.x].tolist(), other[a.y + a.size : b.y].tolist())
@@ -155,12 +190,11 @@ def align(
         low, high = stretches.pop()
         (x, y, _), last, gaps = chain[low], chain[high - 1], between[low : high - 1]
         x_end, y_end = last.x + last.size, last.y + last.size
-        edits = sum(within[low:high]) + sum(gaps)
-        if edits <= edit_share * (x_end - x):
-            left = _extension(words[:x][::-1][:reach], other[:y][::-1][:reach], edit_share)
-            right = _extension(words[x_end:][:reach], other[y_end:][:reach], edit_share)
-            edits += left[2] + right[2]
-            yield Alignment(x - left[0], x_end + right[0], y - left[1], y_end + right[1], edits)
+        core = Alignment(x, x_end, y, y_end, int(sum(within[low:high]) + sum(gaps)))
+        lefts = _extensions(words[:x][::-1][:reach], other[:y][::-1][:reach], patience)
+        rights = _extensions(words[x_end:][:reach], other[y_end:][:reach], patience)
+        if passage := _extended(core, lefts, rights, edit_share, min_words):
+            yield passage
         elif gaps:
             worst = np.flatnonzero(np.equal(gaps, max(gaps)))
             middle = low + 1 + int(worst[len(worst) // 2])

@@ -1,9 +1,9 @@
 """Finding and removing passages that a document has from an earlier one, even if edited.
 
-Seeds are word k-mers, thinned to the minimizers of a sliding window. Every occurrence of a seed is
-joined to its first occurrence in the corpus, so a passage in n documents gives n matches, not all
-pairs. The matches of two documents are chained in collinear order, with a cost for gaps, and only
-the words around a long enough chain are fetched and aligned.
+Seeds are word k-mers, one at every word. Every occurrence of a seed is joined to its first
+occurrence in the corpus, so a passage in n documents gives n matches, not all pairs. The matches of
+two documents are chained in collinear order, with a cost for gaps, and the words around every
+chain, even one of a single seed, are fetched and aligned.
 
 In a large corpus the seeds of a passage may each have come first in a different document, and then
 form no chain. So the search runs once more, with seeds as long as a passage at every word, over
@@ -12,8 +12,9 @@ of ``min_words`` words is left in two documents.
 """
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,13 @@ from pyspark.sql import functions as F
 from covershift.llm.batches import (
     binaries,
     changes,
-    flat_bytes,
     lists,
     merge_spans,
-    minimizers,
-    mix,
+    offsets_of,
     runs,
     sliced,
     split_words,
     whole_groups,
-    window_hashes,
 )
 from covershift.llm.chaining import Alignment, Anchor, align, chains
 from covershift.llm.frames import (
@@ -45,11 +43,9 @@ from covershift.llm.frames import (
     whole_text,
     with_group_facts,
 )
+from covershift.llm.seeds import CODE, seed_hashes, seed_matches, word_codes
 from covershift.session import materialize
 
-# Seeds are found with whole hashes. In aligning, a word is 16 bits of its hash, which mistakes one
-# edit in 65,536 for a match.
-_CODE = np.dtype("<u2")
 _WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
 
 
@@ -57,19 +53,18 @@ _WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
 class PassageSearch:
     """A passage has ``min_words`` or more, with at most ``max_edit_share`` edits a word.
 
-    Any ``seed_words + seed_window - 1`` unchanged words in a row hold a seed.
+    Any ``seed_words`` unchanged words in a row are a seed.
     """
 
     min_words: int = 50
     max_edit_share: float = 0.2
     seed_words: int = 6
-    seed_window: int = 10
     gap_cost: float = 0.1
 
     @property
-    def min_chain(self) -> int:
-        """The words that a chain must span: half of what that of an unedited passage is sure to."""
-        return self.min_words // 2 - self.seed_window + 1
+    def min_bigrams(self) -> int:
+        """The pairs of adjacent words that any passage keeps, as an edit breaks two at most."""
+        return int(self.min_words * (1 - 2 * self.max_edit_share)) - 1
 
     @property
     def reach(self) -> int:
@@ -77,29 +72,17 @@ class PassageSearch:
         return 2 * self.min_words
 
 
-def _seeded(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Replace ``text`` by the codes of its ``words``, its ``seeds`` and their ``places``."""
+def _coded(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by the codes of its ``words``, and number the rows as ``node``."""
 
-    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             words = split_words(batch["text"])
-            hashes = window_hashes(words.hashes, search.seed_words)
-            chosen = minimizers(hashes, search.seed_window)
-            last_rows = words.rows[search.seed_words + search.seed_window - 2 :]
-            chosen = chosen[words.rows[: len(chosen)] == last_rows]
-            chosen = chosen[changes(chosen)]
-            offsets = np.searchsorted(chosen, words.offsets)
-            places = (chosen - words.offsets[words.rows[chosen]]).astype(np.int32)
-            yield (
-                batch.select([*KEY, "doc_id"])
-                .append_column("words", binaries(words.hashes.astype(_CODE), words.offsets))
-                .append_column("seeds", lists(hashes[chosen].view(np.int64), offsets))
-                .append_column("places", lists(places, offsets))
-            )
+            codes = binaries(words.hashes.astype(CODE), words.offsets)
+            yield batch.select([*KEY, "doc_id"]).append_column("words", codes)
 
-    schema = "doc_key bigint, text_key bigint, doc_id bigint, words binary, "
-    seeded = texts.mapInArrow(seed, schema + "seeds array<bigint>, places array<int>")
-    return seeded.withColumn("node", F.monotonically_increasing_id())
+    coded = texts.mapInArrow(code, "doc_key bigint, text_key bigint, doc_id bigint, words binary")
+    return coded.withColumn("node", F.monotonically_increasing_id())
 
 
 def _matches(seeded: DataFrame) -> DataFrame:
@@ -117,54 +100,92 @@ def _matches(seeded: DataFrame) -> DataFrame:
     )
 
 
-def _open_windows(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
-    """As ``seeds``, the windows of ``min_words`` without an ``own`` seed and in no passage."""
-    data, offsets = flat_bytes(batch["words"])
-    codes, offsets, width = data.view(_CODE), offsets // _CODE.itemsize, search.min_words
-    # Only a seed that lies this far inside a window is chosen wherever the window occurs.
-    margin, own = search.seed_window - 1, batch["own"].flatten().to_numpy()
-    starts, ends = (side.to_numpy() for side in batch["spans"].flatten().flatten())
-    earliest = own + search.seed_words + margin - width
-    ruled_out = [
-        (batch["own"].value_parent_indices(), earliest, own - margin),
-        (batch["spans"].value_parent_indices(), starts, ends - width),
-        (np.arange(len(batch)), np.diff(offsets) - width + 1, np.diff(offsets)),
-    ]
-    depth = np.zeros(len(codes) + 1, np.int64)
-    for rows, first, last in ruled_out:
-        low, high = offsets[:-1][rows], offsets[1:][rows]
-        np.add.at(depth, np.clip(low + first, low, high), 1)
-        np.add.at(depth, np.clip(low + np.maximum(last + 1, first), low, high), -1)
-    chosen = np.flatnonzero(np.cumsum(depth[:-1]) == 0)
-    bounds = np.searchsorted(chosen, offsets)
-    places = (chosen - np.repeat(offsets[:-1], np.diff(bounds))).astype(np.int32)
-    seeds = window_hashes(mix(codes.astype(np.uint64)), width)[chosen].view(np.int64)
-    columns = [batch["doc_key"], batch["node"], lists(seeds, bounds), lists(places, bounds)]
-    return pa.record_batch(columns, ["doc_key", "node", "seeds", "places"])
+def _anchors(matches: DataFrame, seed_words: int) -> DataFrame:
+    """The runs of consecutive ``matches``, each as its first match and its ``size`` in words."""
 
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, ["node", "source"]):
+            node, source, x, y = (column.to_numpy() for column in batch.columns[:4])
+            is_first = changes(node, source, y - x)
+            is_first[1:] |= np.diff(x) > 1
+            first, count = runs(is_first)
+            sizes = x[first + count - 1] - x[first] + seed_words
+            yield batch.take(first).append_column("size", pa.array(sizes))
 
-def _reseeded(
-    seeded: DataFrame, matches: DataFrame, passages: DataFrame, search: PassageSearch
-) -> DataFrame:
-    """A seed for every window of ``min_words`` that may be shared and is in no passage yet."""
+    schema = "node bigint, source bigint, x int, y int, is_later boolean, size int"
+    return (
+        matches.repartition("node")
+        .sortWithinPartitions("node", "source", F.col("y") - F.col("x"), "x")
+        .mapInArrow(join_up, schema)
+    )
 
-    def reseed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_open_windows(batch, search) for batch in sliced(batches, "words"))
+
+def _annotated(coded: DataFrame, anchors: DataFrame, passages: DataFrame) -> DataFrame:
+    """The documents that share seeds, with their spans ``borrowed``, ``lent`` and ``passages``."""
+
+    def spans(frame: DataFrame, node: str, start: str, end: Column, name: str) -> DataFrame:
+        span = F.struct(F.col(start).alias("start"), end.alias("end"))
+        return frame.select(F.col(node).alias("node"), span.alias(name))
 
     known = (
-        matches.select("node", "x")
-        .unionByName(passages.select("node", F.struct("start", "end").alias("span")), True)
+        spans(anchors, "node", "x", F.col("x") + F.col("size"), "borrowed")
+        .unionByName(spans(anchors, "source", "y", F.col("y") + F.col("size"), "lent"), True)
+        .unionByName(spans(passages, "node", "start", F.col("end"), "passages"), True)
         .groupBy("node")
-        .agg(F.collect_list("x").alias("shared"), F.collect_list("span").alias("spans"))
+        .agg(*(F.collect_set(name).alias(name) for name in ("borrowed", "lent", "passages")))
     )
+    return coded.select("doc_key", "node", "words").join(known, "node")
+
+
+def _spans(column: pa.Array, offsets: np.ndarray) -> list[np.ndarray]:
+    """The starts and ends of each row's spans, among the words of all rows laid end to end."""
+    base = offsets[column.value_parent_indices().to_numpy()]
+    return [base + side.to_numpy() for side in column.flatten().flatten()]
+
+
+def _inside(column: pa.Array, offsets: np.ndarray, width: int) -> np.ndarray:
+    """Whether the ``width`` words from each word on lie in one of the spans."""
+    starts, ends = _spans(column, offsets)
+    edges = starts, ends - width + 1
+    opened, closed = (np.bincount(edge, minlength=offsets[-1] + 1) for edge in edges)
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
+def _seed_lists(
+    batch: pa.RecordBatch, offsets: np.ndarray, chosen: np.ndarray, seeds: np.ndarray
+) -> pa.RecordBatch:
+    """The ``seeds`` at the ascending words ``chosen``, and their ``places``, row by row."""
+    bounds = np.searchsorted(chosen, offsets)
+    places = (chosen - np.repeat(offsets[:-1], np.diff(bounds))).astype(np.int32)
     return (
-        seeded.join(known, "node")
-        .withColumn("own", F.array_except("places", "shared"))
-        .select("doc_key", "node", "words", "spans", "own")
-        .mapInArrow(reseed, "doc_key bigint, node bigint, seeds array<bigint>, places array<int>")
+        batch.select(["doc_key", "node"])
+        .append_column("seeds", lists(seeds.view(np.int64), bounds))
+        .append_column("places", lists(places, bounds))
     )
 
 
+def _open_windows(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
+    """As ``seeds``, the windows of ``min_words`` that have only shared seeds, in no passage."""
+    codes, offsets = word_codes(batch)
+    width, n_seeds = search.min_words, search.min_words - search.seed_words + 1
+    borrowed, lent = (_inside(batch[n], offsets, search.seed_words) for n in ("borrowed", "lent"))
+    n_shared = offsets_of(borrowed | lent)
+    chosen = np.flatnonzero(n_shared[n_seeds:] - n_shared[:-n_seeds] == n_seeds)
+    chosen = chosen[chosen + width <= offsets[np.searchsorted(offsets, chosen, "right")]]
+    chosen = chosen[~_inside(batch["passages"], offsets, width)[chosen]]
+    return _seed_lists(batch, offsets, chosen, seed_hashes(codes, width)[chosen])
+
+
+def _reseeded(annotated: DataFrame, choose: Callable, search: PassageSearch) -> DataFrame:
+    """The ``seeds`` that ``choose`` picks from what may be shared and is in no passage yet."""
+
+    def reseed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (choose(batch, search) for batch in sliced(batches, "words"))
+
+    schema = "doc_key bigint, node bigint, seeds array<bigint>, places array<int>"
+    return annotated.mapInArrow(reseed, schema)
+
+
 def _covering(
     node: np.ndarray, source: np.ndarray, x: np.ndarray, y: np.ndarray, sizes: np.ndarray
 ) -> np.ndarray:
@@ -178,61 +199,64 @@ def _covering(
     return order[is_first | np.append(is_first[1:], True)]
 
 
-def _chained(matches: DataFrame, search: PassageSearch) -> DataFrame:
-    """The long enough chains of each pair of documents, as ``anchors`` of x, y and size in turn."""
+def _chained(anchors: DataFrame, seed_words: int, gap_cost: float) -> DataFrame:
+    """All chains of each pair of documents, as ``anchors`` of x, y and size in turn."""
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A pair has no more matches than its later document has seeds.
+        # A pair has no more anchors than its later document has seeds.
         for batch in whole_groups(batches, ["node", "source"]):
-            node, source, x, y = (column.to_numpy() for column in batch.columns)
-            is_first = changes(node, source, y - x)
-            is_first[1:] |= np.diff(x) > search.seed_window
-            first, count = runs(is_first)
-            sizes = x[first + count - 1] - x[first] + search.seed_words
-            needed = _covering(node[first], source[first], x[first], y[first], sizes)
-            first, sizes = first[needed], sizes[needed]
-            node, source, x, y = node[first], source[first], x[first], y[first]
-            starts, counts = runs(changes(node, source))
-            extent = np.maximum.reduceat(x + sizes, starts) - np.minimum.reduceat(x, starts)
-            hopeful = extent >= search.min_chain
-            table, found = np.column_stack([x, y, sizes]), []
-            for start, count in zip(starts[hopeful], counts[hopeful]):
-                anchors = [Anchor(*row) for row in table[start : start + count].tolist()]
-                for links in chains(anchors, search.gap_cost, search.seed_words - 1):
-                    if links[-1].x + links[-1].size - links[0].x >= search.min_chain:
-                        found.append((node[start], source[start], np.ravel(links)))
-            if found:
-                yield pa.record_batch([*map(pa.array, zip(*found))], ["node", "source", "anchors"])
+            columns = [column.to_numpy() for column in batch.columns]
+            table, found = np.column_stack(columns)[_covering(*columns)].tolist(), []
+            for pair, rows in groupby(table, lambda row: row[:2]):
+                own = [Anchor(*row[2:]) for row in rows]
+                for links in chains(own, gap_cost, seed_words - 1) if own[1:] else [own]:
+                    found.append((*pair, [value for link in links for value in link]))
+            yield pa.record_batch([*map(pa.array, zip(*found))], ["node", "source", "anchors"])
 
     return (
-        matches.where("is_later")
+        anchors.where("is_later")
         .drop("is_later")
         .repartition("node")
-        .sortWithinPartitions("node", "source", F.col("y") - F.col("x"), "x")
+        .sortWithinPartitions("node", "source")
         .mapInArrow(chain, "node bigint, source bigint, anchors array<bigint>")
     )
 
 
-def _aligned(chained: DataFrame, seeded: DataFrame, search: PassageSearch) -> DataFrame:
+def _shared_bigrams(batch: pa.RecordBatch) -> np.ndarray:
+    """For each row, how many pairs of adjacent ``words`` occur in its ``source_words`` too."""
+
+    def bigrams(column: str) -> np.ndarray:
+        codes, offsets = word_codes(batch, column)
+        rows = np.repeat(np.arange(len(batch)), np.diff(offsets))
+        keys = rows[1:] << 32 | codes[:-1].astype(np.int64) << 16 | codes[1:]
+        return np.sort(keys[rows[1:] == rows[:-1]])
+
+    own, theirs = bigrams("words"), bigrams("source_words")
+    is_shared = theirs.take(np.searchsorted(theirs, own), mode="clip") == own
+    return np.bincount(own[is_shared] >> 32, minlength=len(batch))
+
+
+def _aligned(chained: DataFrame, coded: DataFrame, search: PassageSearch) -> DataFrame:
     """Fetch the words around each staged chain from both documents, and align them."""
 
     def around(words: str, axis: int) -> Column:
         anchors = F.col("anchors")
         start = F.greatest(anchors[axis] - search.reach, F.lit(0))
         end = F.element_at(anchors, axis - 3) + F.element_at(anchors, -1) + search.reach
-        return F.substring(words, start * _CODE.itemsize + 1, (end - start) * _CODE.itemsize)
+        return F.substring(words, start * CODE.itemsize + 1, (end - start) * CODE.itemsize)
 
     def alignments(anchors: list[int], words: bytes, source_words: bytes) -> Iterator[np.ndarray]:
         x_base, y_base = (max(start - search.reach, 0) for start in anchors[:2])
         triples = zip(anchors[::3], anchors[1::3], anchors[2::3])
         chain = [Anchor(x - x_base, y - y_base, size) for x, y, size in triples]
-        sequences = (np.frombuffer(codes, _CODE) for codes in (words, source_words))
-        for found in align(*sequences, chain, search.max_edit_share, search.reach):
-            if found.end - found.start >= search.min_words:
-                yield np.add(found, [x_base, x_base, y_base, y_base, 0])
+        sequences = (np.frombuffer(codes, CODE) for codes in (words, source_words))
+        limits = search.max_edit_share, search.reach, search.min_words
+        for found in align(*sequences, chain, *limits):
+            yield np.add(found, [x_base, x_base, y_base, y_base, 0])
 
     def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "words"):
+            batch = batch.filter(_shared_bigrams(batch) >= search.min_bigrams)
             rows = zip(*(batch[name].to_pylist() for name in ("anchors", "words", "source_words")))
             found = [(i, *spans) for i, row in enumerate(rows) for spans in alignments(*row)]
             if found:
@@ -241,8 +265,8 @@ def _aligned(chained: DataFrame, seeded: DataFrame, search: PassageSearch) -> Da
 
     ids = ["node", *KEY, "doc_id", "source_id"]
     names = [*ids, *Alignment._fields]
-    own = seeded.select("node", *KEY, "doc_id", "words")
-    sources = seeded.select("node", "doc_id", "words").toDF("source", "source_id", "source_words")
+    own = coded.select("node", *KEY, "doc_id", "words")
+    sources = coded.select("node", "doc_id", "words").toDF("source", "source_id", "source_words")
     return (
         fetch(chained, own, hot_keys(chained, "node"), ["anchors"])
         .withColumn("words", around("words", 0))
@@ -252,10 +276,19 @@ def _aligned(chained: DataFrame, seeded: DataFrame, search: PassageSearch) -> Da
     )
 
 
-def _passages(
-    matches: DataFrame, seeded: DataFrame, search: PassageSearch, stage: Stage
-) -> DataFrame:
-    return stage(_aligned(stage(_chained(matches, search)), seeded, search))
+def _outermost(passages: DataFrame, min_words: int) -> DataFrame:
+    """Enough ``passages`` to cover all the words that any covers, source by source.
+
+    Of those that start within ``min_words``, the first to start and the last to end will do.
+    """
+    ids, span = [*KEY, "doc_id", "source_id"], F.struct(*Alignment._fields)
+    first = F.min_by(span, F.struct("start", -F.col("end"), "edits", span))
+    last = F.min_by(span, F.struct(-F.col("end"), "start", "edits", span))
+    return (
+        passages.groupBy("node", *ids, F.floor(F.col("start") / min_words))
+        .agg(F.array_distinct(F.array(first, last)).alias("spans"))
+        .select(*ids, F.inline("spans"))
+    )
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -271,13 +304,15 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     empty and short texts have no passages, and other columns are ignored.
     """
     with staging(docs.sparkSession) as stage:
-        seeded = stage(_seeded(_texts(docs), search))
-        matches = stage(_matches(seeded))
-        found = _passages(matches, seeded, search, stage)
-        windows = stage(_reseeded(seeded, matches, found, search))
-        exact = replace(search, seed_words=search.min_words, seed_window=1)
-        rest = _passages(_matches(windows), seeded, exact, stage)
-        return materialize(found.union(rest).drop("node"))
+        short, long, gap_cost = search.seed_words, search.min_words, search.gap_cost
+        coded = stage(_coded(_texts(docs)))
+        anchors = stage(_anchors(seed_matches(coded, short, stage), short))
+        found = stage(_aligned(stage(_chained(anchors, short, gap_cost)), coded, search))
+        annotated = _annotated(coded, anchors, found)
+        windows = _matches(stage(_reseeded(annotated, _open_windows, search)))
+        chained = _chained(_anchors(windows, long), long, gap_cost)
+        rest = stage(_aligned(stage(chained), coded, search))
+        return materialize(_outermost(found.union(rest), long))
 
 
 def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:

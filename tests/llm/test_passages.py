@@ -1,6 +1,7 @@
 """Chaining and alignment against quadratic versions, and passage search on planted copies."""
 
 from collections import defaultdict
+from itertools import product
 from random import Random
 
 import pytest
@@ -78,6 +79,42 @@ def test_edited_passages_are_aligned_and_short_or_shuffled_ones_are_left(spark,
     ]
 
 
+def replaced(passage: list[str], places) -> list[str]:
+    return [f"x{word}" if place in places else word for place, word in enumerate(passage)]
+
+
+def embedded(random: Random, quotes: list[list[str]]) -> list[tuple]:
+    """A document for each quote, which starts at its word 31."""
+    return [
+        (n, f"{prose(random, 30)} <{n} {' '.join(quote)} {n}> {prose(random, 30)}")
+        for n, quote in enumerate(quotes)
+    ]
+
+
+def test_short_passages_are_found_up_to_the_whole_share_of_edits(spark):
+    random, quotes = Random(3), []
+    for size, percent, _ in product((50, 60, 80), (10, 15, 20), range(10)):
+        passage = words(random, size)
+        places = random.sample(range(1, size - 1), size * percent // 100)
+        quotes += [passage, replaced(passage, places)]
+    rows = embedded(random, quotes)
+    columns = "doc_id", "source_id", "start", "end", "source_start", "source_end", "edits"
+    found = tuples(find_passages(documents(spark, rows)), *columns)
+    assert {row[:2] for row in found} == {(n + 1, n) for n in range(0, len(rows), 2)}
+    for doc_id, source_id, start, end, source_start, source_end, edits in found:
+        own, theirs = rows[doc_id][1].split(), rows[source_id][1].split()
+        assert edit_distance(own[start:end], theirs[source_start:source_end]) <= edits
+        assert end - start >= max(50, 5 * edits)
+
+
+def test_one_seed_is_enough_and_one_edit_too_many_is_not(spark):
+    random = Random(4)
+    passage, other, places = words(random, 50), words(random, 50), range(6, 46, 4)
+    quotes = [passage, replaced(passage, places), other, replaced(other, [*places, 46])]
+    found = find_passages(documents(spark, embedded(random, quotes)))
+    assert tuples(found, "doc_id", "source_id", "start", "end", "edits") == [(1, 0, 31, 81, 10)]
+
+
 def test_a_passage_in_a_third_of_all_rows_stays_only_in_the_first(spark, as_if_large):
     random = Random(1)
     passage = prose(random, 60)
