@@ -95,20 +95,22 @@ def chains(anchors: Sequence[Anchor], gap_cost: float, overlap: int) -> Iterator
 
 def _wavefronts(words: list[int], other: list[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2... edits, how far into ``words`` an alignment reaches on each diagonal."""
-    front = {0: 0}
+    front, n_words, n_other = {0: 0}, len(words), len(other)
     while front:
-        for diagonal, reach in front.items():
-            limit = min(len(words), len(other) - diagonal)
-            while reach < limit and words[reach] == other[reach + diagonal]:
-                reach += 1
-            front[diagonal] = reach
-        yield front
         following = {}
-        for diagonal, reach in front.items():
-            moves = (diagonal, reach + 1), (diagonal - 1, reach + 1), (diagonal + 1, reach)
-            for to, far in moves:
-                if following.get(to, -1) < far <= len(words) and far + to <= len(other):
-                    following[to] = far
+        for diagonal, x in front.items():
+            y = x + diagonal
+            while x < n_words and y < n_other and words[x] == other[y]:
+                x, y = x + 1, y + 1
+                front[diagonal] = x
+            if x < n_words and following.get(diagonal - 1, -1) <= x:
+                following[diagonal - 1] = x + 1
+            if y < n_other:
+                if x < n_words and following.get(diagonal, -1) <= x:
+                    following[diagonal] = x + 1
+                if following.get(diagonal + 1, -1) < x:
+                    following[diagonal + 1] = x
+        yield front
         front = following
 
 

@@ -6,9 +6,10 @@ two documents are chained in collinear order, with a cost for gaps, and the word
 chain, even one of a single seed, are fetched and aligned.
 
 In a large corpus the seeds of a passage may each have come first in a different document, and then
-form no chain. So the search runs once more, with seeds as long as a passage at every word, over
-just the stretches that have no seed of their own and are not yet accounted for. After that, no run
-of ``min_words`` words is left in two documents.
+none leads to the one that has the whole passage. So the search runs once more, over just the shared
+stretches that are not yet accounted for, with two kinds of seeds that a mere phrase does not hold.
+Pairs of seeds, up to a passage apart, allow any edits between them. Seeds as long as a passage make
+sure that no run of ``min_words`` words is left in two documents.
 """
 
 import re
@@ -26,7 +27,10 @@ from covershift.llm.batches import (
     changes,
     lists,
     merge_spans,
+    mix,
     offsets_of,
+    portions,
+    ranges,
     runs,
     sliced,
     split_words,
@@ -43,7 +47,7 @@ from covershift.llm.frames import (
     whole_text,
     with_group_facts,
 )
-from covershift.llm.seeds import CODE, seed_hashes, seed_matches, word_codes
+from covershift.llm.seeds import BUCKET_SEEDS, CODE, seed_hashes, seed_matches, word_codes
 from covershift.session import materialize
 
 _WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
@@ -85,17 +89,18 @@ def _coded(texts: DataFrame) -> DataFrame:
     return coded.withColumn("node", F.monotonically_increasing_id())
 
 
-def _matches(seeded: DataFrame) -> DataFrame:
-    """Each shared seed at ``x`` of a ``node``, and the ``source`` that has it first, at ``y``."""
-    seeds = seeded.select("doc_key", "node", F.inline(F.arrays_zip("seeds", "places")))
+def _matches(seeds: DataFrame) -> DataFrame:
+    """Each seed at ``x`` of a ``node`` that an earlier ``source`` has first, at ``y``."""
     facts = [
-        F.min(F.struct("doc_key", "node", "places")).alias("first"),
+        F.min(F.struct("doc_key", "node", "place")).alias("first"),
         F.max("doc_key").alias("last_key"),
     ]
     first_key = F.col("first.doc_key")
+    is_later = F.col("doc_key") > first_key
     return (
-        with_group_facts(seeds, "seeds", ["node"], facts, F.col("last_key") > first_key)
-        .select("node", "first.node", "places", "first.places", F.col("doc_key") > first_key)
+        with_group_facts(seeds, "seed", ["node"], facts, F.col("last_key") > first_key)
+        .where(is_later)
+        .select("node", "first.node", F.explode("places"), "first.place", is_later)
         .toDF("node", "source", "x", "y", "is_later")
     )
 
@@ -151,21 +156,28 @@ def _inside(column: pa.Array, offsets: np.ndarray, width: int) -> np.ndarray:
     return np.cumsum(opened - closed)[:-1] > 0
 
 
-def _seed_lists(
+def _seed_rows(
     batch: pa.RecordBatch, offsets: np.ndarray, chosen: np.ndarray, seeds: np.ndarray
 ) -> pa.RecordBatch:
-    """The ``seeds`` at the ascending words ``chosen``, and their ``places``, row by row."""
-    bounds = np.searchsorted(chosen, offsets)
-    places = (chosen - np.repeat(offsets[:-1], np.diff(bounds))).astype(np.int32)
+    """A row for each ``seed`` of each document, with its first ``place`` and all its ``places``.
+
+    The ``seeds`` stand at the ascending words ``chosen``.
+    """
+    order = np.argsort(seeds, kind="stable")
+    seeds, rows = seeds[order], np.searchsorted(offsets, chosen, "right")[order] - 1
+    places = (chosen[order] - offsets[rows]).astype(np.int32)
+    first, counts = runs(changes(seeds, rows))
     return (
         batch.select(["doc_key", "node"])
-        .append_column("seeds", lists(seeds.view(np.int64), bounds))
-        .append_column("places", lists(places, bounds))
+        .take(rows[first])
+        .append_column("seed", pa.array(seeds[first].view(np.int64)))
+        .append_column("place", pa.array(places[first]))
+        .append_column("places", lists(places, offsets_of(counts)))
     )
 
 
-def _open_windows(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
-    """As ``seeds``, the windows of ``min_words`` that have only shared seeds, in no passage."""
+def _open_windows(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    """As seeds, the windows of ``min_words`` that have only shared seeds, in no passage."""
     codes, offsets = word_codes(batch)
     width, n_seeds = search.min_words, search.min_words - search.seed_words + 1
     borrowed, lent = (_inside(batch[n], offsets, search.seed_words) for n in ("borrowed", "lent"))
@@ -173,16 +185,52 @@ def _open_windows(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatc
     chosen = np.flatnonzero(n_shared[n_seeds:] - n_shared[:-n_seeds] == n_seeds)
     chosen = chosen[chosen + width <= offsets[np.searchsorted(offsets, chosen, "right")]]
     chosen = chosen[~_inside(batch["passages"], offsets, width)[chosen]]
-    return _seed_lists(batch, offsets, chosen, seed_hashes(codes, width)[chosen])
+    yield _seed_rows(batch, offsets, chosen, seed_hashes(codes, width)[chosen])
+
+
+def _previous(values: np.ndarray) -> np.ndarray:
+    """The index at which each value last occurred before, or -1."""
+    order = np.argsort(values, kind="stable")
+    previous = np.empty_like(order)
+    previous[order] = np.where(changes(values[order]), -1, np.roll(order, 1))
+    return previous
+
+
+def _open_pairs(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    """As seeds, the pairs of borrowed seeds within ``min_words`` that passages do not cover.
+
+    A pair stands at its first seed. Two seeds of one borrowed span would only lead to its source
+    again, and a seed that came first here already leads all later documents to this one.
+    """
+    codes, offsets = word_codes(batch)
+    width = search.seed_words
+    starts, ends = map(np.sort, _spans(batch["borrowed"], offsets))
+    counts = ends - starts - width + 1
+    places = ranges(starts, counts)
+    seeds = seed_hashes(codes, width)[places]
+    previous, span_ends = _previous(seeds), np.repeat(ends, counts)
+    row_ends = offsets[np.searchsorted(offsets, places, "right")]
+    uncovered = np.flatnonzero(np.append(~_inside(batch["passages"], offsets, 1), True))
+    cover_ends = uncovered[np.searchsorted(uncovered, places)]
+    low = np.searchsorted(places + width, np.maximum(span_ends, cover_ends), "right")
+    high = np.searchsorted(places + width, np.minimum(places + search.min_words, row_ends), "right")
+    n_pairs = np.maximum(high - low, 0)
+    for start, length in portions(n_pairs, BUCKET_SEEDS):
+        part = np.arange(start, start + length)
+        first, second = np.repeat(part, n_pairs[part]), ranges(low[part], n_pairs[part])
+        is_new = previous[second] < low[first]
+        first, second = first[is_new], second[is_new]
+        yield _seed_rows(batch, offsets, places[first], mix(seeds[first]) + seeds[second])
 
 
 def _reseeded(annotated: DataFrame, choose: Callable, search: PassageSearch) -> DataFrame:
-    """The ``seeds`` that ``choose`` picks from what may be shared and is in no passage yet."""
+    """The seeds that ``choose`` picks from what may be shared and is in no passage yet."""
 
     def reseed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (choose(batch, search) for batch in sliced(batches, "words"))
+        for batch in sliced(batches, "words"):
+            yield from choose(batch, search)
 
-    schema = "doc_key bigint, node bigint, seeds array<bigint>, places array<int>"
+    schema = "doc_key bigint, node bigint, seed bigint, place int, places array<int>"
     return annotated.mapInArrow(reseed, schema)
 
 
@@ -308,10 +356,15 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
         coded = stage(_coded(_texts(docs)))
         anchors = stage(_anchors(seed_matches(coded, short, stage), short))
         found = stage(_aligned(stage(_chained(anchors, short, gap_cost)), coded, search))
-        annotated = _annotated(coded, anchors, found)
-        windows = _matches(stage(_reseeded(annotated, _open_windows, search)))
-        chained = _chained(_anchors(windows, long), long, gap_cost)
-        rest = stage(_aligned(stage(chained), coded, search))
+        annotated = stage(_annotated(coded, anchors, found))
+        windows, pairs = (
+            stage(_chained(_anchors(_matches(stage(seeds)), size), size, gap_cost))
+            for seeds, size in [
+                (_reseeded(annotated, _open_windows, search), long),
+                (_reseeded(annotated, _open_pairs, search), short),
+            ]
+        )
+        rest = stage(_aligned(windows.union(pairs), coded, search))
         return materialize(_outermost(found.union(rest), long))
 
 

@@ -138,6 +138,23 @@ def test_a_passage_is_found_although_each_of_its_phrases_came_earlier_elsewhere(
     assert tuples(found, "doc_id", "source_id", "start", "end") == [(17, 16, 31, 81)]
 
 
+def test_an_edited_passage_is_found_although_its_phrases_came_earlier_elsewhere(spark):
+    random, quotes, expected = Random(5), [], []
+    edits = [
+        (50, lambda passage: replaced(passage, [25])),
+        (50, lambda passage: [*passage[:25], "inserted", *passage[25:]]),
+        (60, lambda passage: passage[:20] + passage[22:40] + passage[41:]),
+        (99, lambda passage: replaced(passage, range(7, 92, 7))),
+    ]
+    for size, edit in edits:
+        passage = words(random, size)
+        quotes += [passage[start : start + 30] for start in range(size - 29)]
+        quotes += [passage, edit(passage)]
+        expected.append((len(quotes) - 1, len(quotes) - 2, 31, 31 + len(quotes[-1])))
+    found = find_passages(documents(spark, embedded(random, quotes)))
+    assert set(tuples(found, "doc_id", "source_id", "start", "end")) == set(expected)
+
+
 def test_a_text_that_repeats_itself_is_covered_by_few_passages(spark):
     docs = documents(spark, [(1, "la " * 60), (2, "la " * 5000)])
     found = tuples(find_passages(docs), "start", "end")
