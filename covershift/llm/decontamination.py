@@ -3,7 +3,8 @@
 Both sides are reduced to templates, in which such tokens are typed placeholders, and all template
 windows are joined by their hashes. The windows that a document shares with an item at one shift
 form a match. Its slots must be consistent: what the item says twice, the document must say twice,
-and different people must stay different. Everything here is built-in functions.
+and different people must stay different. A window of mostly placeholders would fit any list of
+values, so it is hashed by its own tokens instead. Everything here is built-in functions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -71,31 +72,44 @@ def _in_window(column: str) -> Column:
 
 
 def _windows(templates: DataFrame) -> DataFrame:
-    """A row for each ``place`` of a window of ``width`` tokens, with its hash ``window``."""
+    """A row for each ``place`` of a window of ``width`` tokens, which are now in lower case.
+
+    ``literal`` is the hash of its tokens. ``window`` is that of its template if it has
+    ``MIN_PLAIN_WORDS`` words besides placeholders, and otherwise the literal one.
+    """
+    is_plain = F.transform("template", lambda token: ~token.isin(NUMBER, NAME, UNIT))
+    lowered = F.transform("tokens", lambda token: F.lower(token))
     last = F.greatest(F.size("template") - F.col("width") + 1, F.lit(1))
-    placed = templates.withColumn("place", F.explode_outer(F.sequence(F.lit(1), last)))
-    return placed.withColumn("window", F.xxhash64(_in_window("template")))
+    is_telling = F.size(F.array_remove(_in_window("is_plain"), False)) >= MIN_PLAIN_WORDS
+    literal, general = (F.xxhash64(_in_window(column)) for column in ("tokens", "template"))
+    return (
+        templates.withColumns({"is_plain": is_plain, "tokens": lowered})
+        .withColumn("place", F.explode_outer(F.sequence(F.lit(1), last)))
+        .withColumns({"literal": literal, "window": F.when(is_telling, general).otherwise(literal)})
+    )
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The telling windows of each item, as written and as it reads once its capitals are lost."""
+    """The windows of each item, as written and as it reads once its capitals are lost.
+
+    Each also comes under its literal hash, as a copy with more capitals has fewer plain words.
+    """
     spellings = benchmark.select(
         F.struct("item_id", F.xxhash64("text").alias("version")).alias("item"),
         F.explode(F.array(whole_text(), F.lower(whole_text()))).alias("text"),
     )
     items = with_templates(spellings).withColumn("width", F.least(F.size("tokens"), F.lit(width)))
-    plain_words = F.filter("item_template", lambda token: ~token.isin(NUMBER, NAME, UNIT))
     return (
         _windows(items)
         .select(
-            "window",
+            F.explode(F.array("window", "literal")).alias("window"),
             "item",
             F.size("tokens").alias("item_size"),
             F.col("place").alias("item_place"),
             _in_window("template").alias("item_template"),
-            F.transform(_in_window("tokens"), lambda token: F.lower(token)).alias("item_tokens"),
+            _in_window("tokens").alias("item_tokens"),
         )
-        .where(F.size(plain_words) >= MIN_PLAIN_WORDS)
+        .where(F.size("item_tokens") > 0)
         .distinct()
     )
 
@@ -129,8 +143,8 @@ def find_leaks(
     was ``reparameterised``.
 
     Case, punctuation and spacing make no difference. An item shorter than ``width`` must occur
-    whole. Windows with fewer than ``MIN_PLAIN_WORDS`` words besides placeholders say nothing, so
-    null and empty items and texts match nothing. Repeated items count once.
+    whole. Windows with fewer than ``MIN_PLAIN_WORDS`` words besides placeholders must occur word
+    for word. Null and empty items and texts match nothing. Repeated items count once.
     """
     items = materialize(_item_windows(benchmark, width))
     widths = items.agg(F.collect_set(F.size("item_template"))).first()[0] or [width]
@@ -140,7 +154,7 @@ def find_leaks(
     )
 
     def slot(kind: Column, index: Column) -> Column:
-        original, filling = F.get("item_tokens", index), F.lower(F.get("tokens", index))
+        original, filling = F.get("item_tokens", index), F.get("tokens", index)
         return F.struct(kind.alias("kind"), original.alias("original"), filling.alias("filling"))
 
     def is_refilled(slots: Column) -> Column:

@@ -61,6 +61,23 @@ def test_leaks_are_told_from_look_alikes(docs, benchmark, monkeypatch, broadcast
     assert [r for r in rows if r[1] and r[0] > 9] == [(n, True, False, 2, 1) for n in (10, 11)]
 
 
+def test_items_of_mostly_values_are_found_word_for_word(spark):
+    median = "What is the median of 12 7 93 41 5 68 30 22 19 84 56 3 77 10?"
+    items = [(1, median), (2, "17 + 25 * 3 - 96 / 8 = ?"), (3, SHORT)]
+    texts = [
+        (median, 1),
+        (median.upper().replace(" ", " ,\n"), 1),
+        (items[1][1], 2),
+        ("Which river Feeds both Lakes?", 3),
+        ("What is the median of 1 2 3 4 5 6 7 8 9 10 11 12 13 14?", None),
+        ("18 + 26 * 4 - 97 / 9 = ?", None),
+    ]
+    docs = documents(spark, [(n, f"so we ask: {x} and wait") for n, (x, _) in enumerate(texts)])
+    flags = flag_contaminated(docs, spark.createDataFrame(items, "item_id bigint, text string"))
+    expected = [(n, item, float(bool(item)), False) for n, (_, item) in enumerate(texts)]
+    assert tuples(flags, "doc_id", "item_id", "coverage", "reparameterised") == expected
+
+
 def test_clean_rows_stay_with_all_their_columns_and_repeats(docs, benchmark):
     leaked = "coalesce(doc_id IN (1, 2, 3, 4, 5, 10) OR doc_id = 11 AND text LIKE 'On%', false)"
     assert tuples(drop_contaminated(docs, benchmark)) == tuples(docs.where(f"NOT {leaked}"))
