@@ -2,6 +2,8 @@
 
 import itertools
 import operator
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -20,6 +22,7 @@ MIN_SLICE_ROWS = 256
 
 _LAST_ID = 2**63 - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock, _cleanup_users = threading.Lock(), Counter()
 
 
 def whole_text(name: str = "text") -> Column:
@@ -50,15 +53,24 @@ def keyed_rows(docs: DataFrame, *also: str) -> DataFrame:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have the writes in this block drop their shuffle files. A session's own choice is kept."""
-    is_unset = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
-    if is_unset:
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Have the writes in this block drop their shuffle files. A session's own choice is kept.
+
+    The option holds for a whole session, so the last of several threads to leave takes it back.
+    """
+    with _cleanup_lock:
+        is_ours = _cleanup_users[spark] or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            _cleanup_users[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        if is_unset:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
+        with _cleanup_lock:
+            if is_ours:
+                _cleanup_users[spark] -= 1
+                if not _cleanup_users[spark]:
+                    del _cleanup_users[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
