@@ -10,13 +10,17 @@ from covershift.llm import (
     neighbours,
     page_templates,
     passages,
+    prefix_trie,
     quality,
     repeated_spans,
+    rule_ledger,
     token_counts,
     token_store,
+    vector_codes,
 )
+from covershift.llm.frames import attach
 from covershift.llm.pretokens import tokenizer_file
-from covershift.session import output_folder
+from covershift.session import materialize, output_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
@@ -122,3 +126,48 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
     return neighbours.nearest_neighbours(vectors, queries, N_NEIGHBOURS)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's code in hexadecimal, its squared error and that of its whole label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = vector_codes.train_codebooks(vectors)
+    coded = vector_codes.encode_vectors(vectors, codebooks, ["vec_id", "label"])
+    # Inside a struct, null labels join each other.
+    coded = materialize(coded.withColumn("label", F.struct("label")))
+    labels = materialize(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return attach(coded, labels, "label", ["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def trie_report(trie: prefix_trie.Trie) -> DataFrame:
+    """Every node by its smallest member and depth, with a digest of the members that end there."""
+    counts = "n_convs", "n_children", "n_leaves", "saved_tokens"
+    digest = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    nodes = trie.nodes.join(trie.end_digests(), "node", "left")
+    return nodes.select("conv_id", "depth", "parent_conv_id", *counts, digest)
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every document's measures and verdicts, from a ledger that is stored in ``out_dir``.
+
+    ``n_regained`` tells how many documents would come back without this one's deciding rule.
+    """
+    ledger = rule_ledger.write_ledger(read_table(spark, data_dir), output_folder(spark, out_dir))
+    # A row for each rule, of which there are 63 at most.
+    ablations = F.broadcast(ledger.ablations(rule_ledger.PROSE_POLICY))
+    return (
+        ledger.verdicts(rule_ledger.PROSE_POLICY)
+        .join(ablations, F.col("deciding_rule") == F.col("rule"), "left")
+        .select(
+            "doc_id",
+            *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+            (~ledger.keeps(rule_ledger.BASE_POLICY)).alias("base_failed"),
+            *("kept", "policy", "failed_rules", "deciding_rule", "n_regained"),
+        )
+    )

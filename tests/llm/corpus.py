@@ -10,7 +10,8 @@ _SYLLABLES = "ba be di do fu ga ke li mo nu pa re si to vu wa ze ñá öl qui".s
 # Names that the operators use for columns of their own.
 CLASHING = (
     "doc_key text_key row size start end node copy count score quality features queue epoch "
-    "position window width tokens data spans host shard _salt _slice"
+    "position window width tokens data spans host shard _salt _slice depth symbol components "
+    "code error failures n_words kept strength"
 ).split()
 
 

@@ -12,7 +12,7 @@ TABLES = {
     "labels": "doc_id bigint, quality int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 STAGES = dict(corpus_pipeline.STAGES[:-1])
 COLUMNS = {
@@ -26,6 +26,11 @@ COLUMNS = {
     "exact_repeats": "doc_id n_bytes n_removed n_spans kept_sha256",
     "benchmark_contamination": "doc_id contaminated n_items item_id coverage reparameterised",
     "embedding_neighbours": "query_id rank vec_id score",
+    "embedding_codes": "vec_id code error label_error codebooks_sha256",
+    "rule_verdicts": (
+        "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept policy "
+        "failed_rules deciding_rule n_regained"
+    ),
 } | dict.fromkeys(STAGES, " ".join(["doc_id text source", *CLASHING]))
 
 
