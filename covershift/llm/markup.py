@@ -8,15 +8,16 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum, auto
 
 from xxhash import xxh3_64_intdigest
 
 # Elements by their part in a page.
 _CONTAINERS = {"article", "aside", "center", "div", "footer", "header", "main", "section", "td"}
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _FURNITURE_BLOCKS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _FURNITURE_INLINE = {"audio", "button", "canvas", "object", "select", "svg", "template", "video"}
-_BLOCKS = _CONTAINERS | _HEADINGS | _FURNITURE_BLOCKS | set(
+_BLOCKS = _CONTAINERS | HEADINGS | _FURNITURE_BLOCKS | set(
     "address blockquote caption dd details dl dt fieldset figcaption figure hgroup li ol p pre "
     "summary table tbody tfoot th thead tr ul".split()
 )
@@ -34,11 +35,22 @@ _IMPLIED_ENDS = {
 }
 # Words in a class, id or role by which an element declares that it is not the article.
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply share sharing "
-    "sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies dialog footer masthead modal newsletter notice pager "
+    "pagination popup promo related replies reply share sharing social sponsor sponsored "
+    "subscribe".split()
 )
+# Words that do so too, but after which some sites also name what wraps the whole page.
+_LAYOUT_WORDS = {"banner", "menu", "nav", "navbar", "navigation", "sidebar"}
+# Words that only tell where or how something is laid out.
+_NEUTRAL_WORDS = set(
+    "area articles bar block body bottom box button buttons container form icons inner item left "
+    "link links list main outer panel posts primary right secondary section signup site slot "
+    "stories text thread top unit widget wrap wrapper".split()
+)
+# Words for an article, as in "entry-header".
+_STORY_WORDS = {"article", "entry", "post", "story"}
+_CODE = {"code", "pre", "samp"}
 # First words of classes that describe an element rather than name it, as in "has-sidebar".
 _DESCRIBING_WORDS = {"category", "has", "is", "layout", "no", "tag", "with", "without"}
 
@@ -53,7 +65,17 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*))
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _LETTERS = re.compile("[a-z]+")
-_NUMBERED_SIBLINGS = 8
+
+
+class Kind(IntEnum):
+    """What an element says of itself, from nothing at all to that it is never shown."""
+
+    PLAIN = auto()
+    #: A furniture word is part of a longer name, as in "social-impact".
+    SUSPECT = auto()
+    LAYOUT = auto()
+    FURNITURE = auto()
+    HIDDEN = auto()
 
 
 def _token(content: str, parent: int) -> int:
@@ -62,14 +84,14 @@ def _token(content: str, parent: int) -> int:
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``slot`` is the nearest container: itself, or one of its ancestors."""
+    """A block element. ``slot`` is itself or its nearest ancestor that is a container or named."""
 
     tag: str
     role: str
     token: int
     parent: "Element | None"
-    is_furniture: bool = False
-    in_header: bool = False
+    kind: Kind = Kind.PLAIN
+    in_story: bool = False
     article: "Element | None" = None
     slot: "Element | None" = None
     first_block: int = 0
@@ -84,26 +106,43 @@ class Block:
     text: str
     token: int
     link_chars: int
+    n_links: int
     element: Element
 
+    @property
+    def prose(self) -> int:
+        """The characters outside links. A headline that is a link is prose all the same."""
+        return len(self.text) - self.link_chars
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's role, which is its tag and first name, and whether it is page furniture."""
+
+def _kind_of_name(words: list[str], is_class: bool) -> Kind:
+    """A name counts in full if it says nothing else, or is a class that ends in such a word."""
+    telling = [word for word in words if word not in _NEUTRAL_WORDS]
+    known = [word in _FURNITURE_WORDS or word in _LAYOUT_WORDS for word in telling]
+    if not any(known):
+        return Kind.PLAIN
+    if not (all(known) or is_class and known[-1]):
+        return Kind.SUSPECT
+    return Kind.LAYOUT if _FURNITURE_WORDS.isdisjoint(telling) else Kind.FURNITURE
+
+
+def _describe(tag: str, attributes: str) -> tuple[str, Kind]:
+    """An element's role, which is its tag and first name, and its kind."""
     is_furniture = tag in _FURNITURE_BLOCKS or tag in _FURNITURE_INLINE
+    kind = Kind.LAYOUT if tag == "form" else Kind.FURNITURE if is_furniture else Kind.PLAIN
     if not attributes:
-        return tag, is_furniture
+        return tag, kind
     values = {name: a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes.lower())}
+    if "hidden" in values or _HIDDEN.search(values.get("style", "")):
+        kind = Kind.HIDDEN
+    role = tag
     # The id of a heading is usually made from its text.
-    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
-    names = [_LETTERS.findall(name) for key in naming for name in values.get(key, "").split()]
-    names = [words for words in names if words and words[0] not in _DESCRIBING_WORDS]
-    is_furniture = (
-        is_furniture
-        or any(not _FURNITURE_WORDS.isdisjoint(words) for words in names)
-        or "hidden" in values
-        or bool(_HIDDEN.search(values.get("style", "")))
-    )
-    return ".".join([tag, *names[0]]) if names else tag, is_furniture
+    for key in ("class", "role") if tag in HEADINGS else ("class", "id", "role"):
+        for words in map(_LETTERS.findall, values.get(key, "").split()):
+            if words and words[0] not in _DESCRIBING_WORDS:
+                role = ".".join([tag, *words]) if role == tag else role
+                kind = max(kind, _kind_of_name(words, key == "class"))
+    return role, kind
 
 
 class Page:
@@ -114,7 +153,7 @@ class Page:
         root.slot = root
         self.tokens, self.elements, self.blocks = [root.token], [root], []
         self._open, self._n_open = [root], Counter()
-        self._parts, self._link_chars, self._in_link = [], 0, False
+        self._parts, self._links, self._in_link, self._in_code = [], [], False, False
         self._muted_by, self._muted_depth, self._muted_in = None, 0, root
         position = 0
         for match in _MARKUP.finditer(source):
@@ -134,23 +173,26 @@ class Page:
             if "&" in text:
                 text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
             self._parts.append(text)
-            self._link_chars += len(text) if self._in_link else 0
+            if self._in_link and not text.isspace():
+                self._links.append(len(text))
 
     def _end_block(self) -> None:
         if self._parts:
             text, element = " ".join("".join(self._parts).split()), self._open[-1]
             if text:
                 token = _token(f" {text}", element.token)
-                self.blocks.append(Block(text, token, min(self._link_chars, len(text)), element))
+                links = [] if element.tag == "h1" else self._links
+                link_chars = min(sum(links), len(text))
+                self.blocks.append(Block(text, token, link_chars, len(links), element))
                 self.tokens.append(token)
-            self._parts, self._link_chars = [], 0
+            self._parts, self._links = [], []
 
     def _close(self) -> Element:
         self._end_block()
         element = self._open.pop()
         element.end_block = len(self.blocks)
         self._n_open[element.tag] -= 1
-        self._in_link = False
+        self._in_link = self._in_code = False
         if element is self._muted_in:
             self._muted_by = None
         self.tokens.append(~element.token)
@@ -167,25 +209,31 @@ class Page:
             self._muted_depth += tag == self._muted_by
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
-        elif _describe(tag, attributes)[1]:
+        elif tag in _CODE:
+            self._in_code = True
+        elif _describe(tag, "" if self._is_in_code() else attributes)[1] >= Kind.LAYOUT:
             self._muted_by, self._muted_depth, self._muted_in = tag, 1, self._open[-1]
 
+    def _is_in_code(self) -> bool:
+        """In a listing, names such as "comment" are those of its own syntax."""
+        return self._in_code or self._n_open["pre"] > 0
+
     def _open_block(self, tag: str, attributes: str) -> None:
         self._end_block()
         while self._open[-1].tag in _IMPLIED_ENDS.get(tag, ("p",)):
             self._close()
         parent = self._open[-1]
-        role, is_furniture = _describe(tag, attributes)
-        nth = 0
+        role, kind = _describe(tag, "" if self._is_in_code() else attributes)
+        words, nth = role.split("."), 0
         if tag in _CONTAINERS:
             nth = parent.n_children[role] = parent.n_children.get(role, 0) + 1
-        token = _token(f"{role}[{min(nth, _NUMBERED_SIBLINGS)}]", parent.token)
-        element = Element(tag, role, token, parent, first_block=len(self.blocks))
-        # Some sites wrap the whole page in a form, or in an element named after their sidebar.
-        element.is_furniture = tag != "main" and (parent.is_furniture or is_furniture)
-        element.in_header = parent.in_header or "header" in role.split(".")
+        in_story = parent.in_story or tag == "main" or not _STORY_WORDS.isdisjoint(words)
+        if "header" in words and tag in _CONTAINERS and ("site" in words or not in_story):
+            kind = max(kind, Kind.FURNITURE)
+        token = _token(f"{role}[{nth}]", parent.token)
+        element = Element(tag, role, token, parent, kind, in_story, first_block=len(self.blocks))
         element.article = element if tag == "article" else parent.article
-        element.slot = element if tag in _CONTAINERS else parent.slot
+        element.slot = element if tag in _CONTAINERS or kind > Kind.PLAIN else parent.slot
         self._open.append(element)
         self._n_open[tag] += 1
         self.elements.append(element)

@@ -3,23 +3,24 @@
 After Arasu and Garcia-Molina, "Extracting structured data from web pages" (2003): tokens that one
 piece of a template emits occur equally often on every page of the host. Tokens with the same vector
 of occurrences thus form an equivalence class. A class is valid if its tokens always come in one
-order and it nests properly with the others. The valid classes are the template, the text between
-their tokens fills its slots, and the article is the slot that holds most prose across the host.
+order and it nests properly with the others. The valid classes are the template. Their containers
+nest into a tree of slots, whose weights across the host decide which of them are the article.
 
 No host's pages ever meet in one task. A vector is summed up as a hash, and each page checks the
 classes by itself.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covershift.llm.articles import Template, main_text
 from covershift.llm.batches import sliced
 from covershift.llm.frames import Stage, attach, staging, whole_text
-from covershift.llm.markup import Block, Element, Page
+from covershift.llm.markup import Page
 from covershift.session import materialize
 
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
@@ -36,19 +37,7 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     )
 
 
-def _is_content(block: Block) -> bool:
-    """Whether a block can belong to the article, as far as the page's own markup tells."""
-    element = block.element
-    is_headline = element.tag == "h1" and element.article is not None
-    return not element.is_furniture and (is_headline or not element.in_header)
-
-
-def _amounts(block: Block) -> tuple[int, int]:
-    """The characters of possible content outside links and inside them."""
-    return (len(block.text) - block.link_chars, block.link_chars) if _is_content(block) else (0, 0)
-
-
-def _tokenized(pages: DataFrame) -> DataFrame:
+def tokenized_pages(pages: DataFrame) -> DataFrame:
     """The ``tokens`` and text ``blocks`` of each host's pages. Pages that read alike count once."""
     blocks_type = pa.list_(pa.struct([(name, pa.int64()) for name in _BLOCK_FIELDS]))
 
@@ -57,13 +46,16 @@ def _tokenized(pages: DataFrame) -> DataFrame:
             tokens, blocks = [], []
             for page in map(Page, batch["html"].to_pylist()):
                 tokens.append(page.tokens)
-                blocks.append([(b.token, b.element.slot.token, *_amounts(b)) for b in page.blocks])
+                blocks.append(
+                    [(b.token, b.element.slot.token, b.prose, b.link_chars) for b in page.blocks]
+                )
             columns = [batch["host"], pa.array(tokens), pa.array(blocks, blocks_type)]
             yield pa.record_batch(columns, ["host", "tokens", "blocks"])
 
     fields = ", ".join(f"{name} bigint" for name in _BLOCK_FIELDS)
     return (
-        pages.where(F.col("host") != "")
+        _with_hosts(pages)
+        .where(F.col("host") != "")
         .select("host", "html")
         .mapInArrow(tokenize, f"host string, tokens array<bigint>, blocks array<struct<{fields}>>")
         .withColumn("page", F.xxhash64("tokens"))
@@ -71,7 +63,7 @@ def _tokenized(pages: DataFrame) -> DataFrame:
     )
 
 
-def _equivalence_classes(tokenized: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def equivalence_classes(tokenized: DataFrame, min_share: float) -> DataFrame:
     """The ``tokens`` of a host that share a ``vector``, and the pages that ``support`` them.
 
     A class must hold a tag: sentences that merely recur together are content. Frequent tokens are
@@ -84,7 +76,7 @@ def _equivalence_classes(tokenized: DataFrame, min_pages: int, min_share: float)
         .count()
         .groupBy("host", "token")
         .agg(F.bit_xor(F.xxhash64("page", "count")).alias("vector"), F.count("*").alias("support"))
-        .where(F.col("support") >= min_pages)
+        .where(F.col("support") > 1)
     )
     is_end_tag = F.array_min("tokens") < 0
     return (
@@ -126,12 +118,12 @@ def class_orders(tokens: list[int], classes: list[dict]) -> dict[int, int]:
     return {v: _BROKEN if v in broken else hash(tuple(order)) | 1 for v, order in orders.items()}
 
 
-def _once_per_host(batch: pa.RecordBatch, column: str) -> Iterator:
+def _once_per_host(batch: pa.RecordBatch, column: str, convert: Callable = list) -> Iterator:
     """The value of a column that depends only on the host, converted once for all its rows."""
     values = {}
     for row, host in enumerate(batch["host"].to_pylist()):
         if host not in values:
-            values[host] = batch[column][row].as_py() or []
+            values[host] = convert(batch[column][row].as_py())
         yield values[host]
 
 
@@ -181,61 +173,22 @@ def _templates(tokenized: DataFrame, valid: DataFrame, stage: Stage) -> DataFram
     return fixed.join(slots, "host", "left")
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
+def deduce_templates(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
     """Each ``host``'s template: ``fixed`` tokens, and ``slots`` with their mean prose and links.
 
-    A class must occur on ``min_pages`` different pages and on ``min_share`` of the host's.
+    A class must recur, and on ``min_share`` of the host's different pages at least.
     """
     with staging(pages.sparkSession) as stage:
-        tokenized = stage(_tokenized(_with_hosts(pages)))
-        classes = stage(_equivalence_classes(tokenized, min_pages, min_share))
+        tokenized = stage(tokenized_pages(pages))
+        classes = stage(equivalence_classes(tokenized, min_share))
         return materialize(_templates(tokenized, stage(_valid_classes(tokenized, classes)), stage))
 
 
-def _article(page: Page, prose: dict[Element, float]) -> list[Element]:
-    """The container with most prose, widened to its article and to siblings of the same role."""
-    scores = Counter(prose)
-    for slot, amount in prose.items():
-        if slot.parent:
-            scores[slot.parent.slot] += amount / 2
-    headed = {element.slot for element in page.elements if element.tag == "h1"}
-
-    def rank(slot: Element) -> float:
-        return scores[slot] * (4 if slot.article else 1) * (2 if slot in headed else 1)
-
-    best = max(prose, key=rank)
-    best = best.article if best.article in prose else best
-    if best.role in ("body", "div", "td"):
-        return [best]
-    return [slot for slot in prose if slot.parent is best.parent and slot.role == best.role]
-
-
-def main_text(source: str, fixed: set[int], slots: dict[int, tuple[float, float]]) -> str:
-    """The article of one page. Containers that the template lacks are judged by this page alone."""
-    page = Page(source)
-    amounts = {e: (0, 0) for e in page.elements if e.slot is e and not e.is_furniture}
-    for block in page.blocks:
-        if block.token not in fixed and _is_content(block):
-            (prose, links), (more_prose, more_links) = amounts[block.element.slot], _amounts(block)
-            amounts[block.element.slot] = prose + more_prose, links + more_links
-    amounts = {slot: slots.get(slot.token, own) for slot, own in amounts.items()}
-    article = _article(page, {slot: prose for slot, (prose, _) in amounts.items()})
-    menus = {slot for slot, (prose, links) in amounts.items() if links > prose}.difference(article)
-    blocks = [
-        block
-        for part in article
-        for block in page.blocks[part.first_block : part.end_block]
-        if _is_content(block) and block.element.slot not in menus
-    ]
-    if blocks and not any(block.element.tag == "h1" for block in blocks):
-        before = page.blocks[: article[0].first_block]
-        blocks[:0] = [b for b in before if b.element.tag == "h1" and _is_content(b)][-1:]
-    filled = [block for block in blocks if block.token not in fixed]
-    # Where even the headline is fixed, the host's pages are copies of one article.
-    is_copy = any(block.element.tag == "h1" and block.token in fixed for block in blocks) and (
-        2 * sum(len(block.text) for block in filled) < sum(len(block.text) for block in blocks)
-    )
-    return " ".join(block.text for block in (blocks if is_copy else filled))
+def _template(stored: dict | None) -> Template:
+    if stored is None:
+        return Template()
+    slots = {slot["slot"]: (slot["prose"], slot["links"]) for slot in stored["slots"] or []}
+    return Template(set(stored["fixed"]), slots)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -243,20 +196,19 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     The ``templates`` are those of ``deduce_templates``, by default from these same pages. Besides
     the template, what calls itself a menu, advert, form, comment and so on is left out, which is
-    also what serves pages with no host or with too few neighbours. Null html is empty and gives an
-    empty text. Null and repeated ids and urls pass through, other columns are ignored, and of
-    containers that tie the first is taken.
+    also what serves a page with no host or no neighbours. Null html is empty and gives an empty
+    text, and a page of any length is read whole. Null and repeated ids and urls pass through, other
+    columns are ignored, an empty table gives an empty result, and of containers that tie the first
+    is taken.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "html"):
-            known = (_once_per_host(batch, column) for column in ("fixed", "slots"))
-            texts = [
-                main_text(source, set(fixed), {s["slot"]: (s["prose"], s["links"]) for s in slots})
-                for source, fixed, slots in zip(batch["html"].to_pylist(), *known)
-            ]
+            known = _once_per_host(batch, "template", _template)
+            texts = [*map(main_text, batch["html"].to_pylist(), known)]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
     templates = deduce_templates(pages) if templates is None else templates
+    templates = templates.select("host", F.struct("fixed", "slots").alias("template"))
     joined = attach(_with_hosts(pages), templates, "host", ["page_id", "url"])
     return joined.mapInArrow(extract, "page_id bigint, url string, text string")

@@ -2,14 +2,23 @@
 
 import html
 import re
+from collections import defaultdict
+from itertools import product
 from random import Random
 
 import pytest
 
 from covershift.llm import queries
-from covershift.llm.page_templates import class_orders, extract_main_text, main_text
+from covershift.llm.articles import main_text
+from covershift.llm.markup import Page
+from covershift.llm.page_templates import (
+    class_orders,
+    equivalence_classes,
+    extract_main_text,
+    tokenized_pages,
+)
 from tests.builders import as_dict, tuples
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import prose, with_clashing_columns, words
 
 SCHEMA = "page_id bigint, url string, html string"
 # A site whose markup says nothing: only its other pages tell the template from the article.
@@ -25,6 +34,27 @@ FULL_PAGE = """<!DOCTYPE html><title>Tab</title><style>p{}</style><script>a="</p
 <table><tr><td>Six<td>7 < 8</table><section class=comments><p>First!</p></section></article>
 <aside>More to read</aside></main><footer>All rights</footer>"""
 
+STORY = "<h1>{0}</h1><p>{1}</p><p>{2}</p>"
+# Bodies with a headline, a short and a long paragraph to fill in, and the articles that they give.
+LAYOUTS = {
+    f'<article class="post comments-open">{STORY}</article>': "{0} {1} {2}",
+    f'<div class="content-sidebar-wrap">{STORY}<div class=sidebar>{{1}}</div></div>': "{0} {1} {2}",
+    f"<div class=sidebar-wrap><article>{STORY}</article><aside>{{2}}</aside></div>": "{0} {1} {2}",
+    f"<form><div>{STORY}</div><button>Send</button></form>": "{0} {1} {2}",
+    "<form><p>{1}</p><p>{2}</p></form>": "{1} {2}",
+    "<article><p>{2}</p><section id=social-impact><h2>{0}</h2><p>{1}</section>": "{2} {0} {1}",
+    "<div><p>{2}</p></div><div><p>{1}</p></div>": "{2} {1}",
+    "<div><h1>{0}</h1><p>{1}</p></div><div class=ad>{1}</div><div><p>{2}</p></div>": "{0} {1} {2}",
+    "<article><header><h2>{0}</h2><p>{1}</p></header><p>{2}</p></article>": "{0} {1} {2}",
+    "<div class=a><h1>{0}</h1><p>{1}</p></div><div class=b><p>{2}</p></div>": "{0} {1} {2}",
+    "<article><p>{2}<table><tr><td>{1}<td><a href=/x>{0}</a></table></article>": "{2} {1} {0}",
+    '<article><p>{2}<pre><code>x <span class="hljs-comment"># {0}</span></code>': "{2} x # {0}",
+    "<article><h1>{0}</h1><h2>Ingredients</h2><ul><li>salt<li>{1}</ul><h2>Method</h2><p>{2}</p>"
+    "</article>": "{0} Ingredients salt {1} Method {2}",
+    "<div><h1>{0}</h1><p>{1}</p></div><div id=comments><article><p>{2}</article></div>": "{0} {1}",
+    "<div class=ad>{2}</div><article></article><div class=cookie-notice><p>{1}</p></div>": "",
+}
+
 
 def pages(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
@@ -46,14 +76,14 @@ def pages(spark, rows):
     ids=range(9),
 )
 def test_a_page_on_its_own(source, text):
-    assert main_text(source, set(), {}) == text
+    assert main_text(source) == text
 
 
 def test_no_soup_of_tags_makes_extraction_fail():
     random = Random(0)
     parts = re.findall(r"<[^<>]*>|[^<]+|<", FULL_PAGE) + ["<", ">", '"', "<!--", "&", "<svg>", "<b"]
     for _ in range(3000):
-        text = main_text("".join(random.choices(parts, k=25)), set(), {})
+        text = main_text("".join(random.choices(parts, k=25)))
         assert text == " ".join(text.split())
 
 
@@ -81,7 +111,53 @@ def test_the_template_of_a_host_is_learned_from_its_pages(spark, monkeypatch, br
     expected = {n: " ".join(article) for n, article in enumerate(articles)}
     expected |= {100 + n: f"Same {refrain}" for n in range(9)}
     assert as_dict(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
-    assert main_text(rows[0][2], set(), {}) == legal
+    assert main_text(rows[0][2]) == legal
+
+
+def test_awkward_layouts_come_out_whole_on_hosts_of_any_size(spark):
+    random, rows, expected = Random(1), [], []
+    for (number, (body, text)), size in product(enumerate(LAYOUTS.items()), (1, 2, 3, 4, 9)):
+        for _ in range(size):
+            own = prose(random, 4), prose(random, 12), prose(random, 70)
+            source = f"<nav><a href=/>Home</a></nav>{body.format(*own)}<footer>Rights</footer>"
+            rows.append((len(rows), f"//{number}-{size}.example/", source))
+            expected.append((*rows[-1][:2], text.format(*own)))
+    assert tuples(extract_main_text(pages(spark, rows))) == expected
+
+
+def test_of_two_containers_that_tie_the_first_is_the_article():
+    assert main_text("<div class=a><p>first</div><aside>x</aside><td><p>later</td>") == "first"
+
+
+def test_the_classes_are_the_tokens_with_equal_vectors_of_occurrences(spark):
+    random, sources = Random(2), defaultdict(set)
+    optional = ["<aside>Tip</aside>", "<div class=box><h3>Also</h3></div>", "<p>said twice</p>"]
+    for host in "abcabcaa" * 5:
+        items = "<li>item" * random.randrange(3) + "<div>{}</div>" * 12
+        extras = "".join(part for part in optional if random.random() < 0.6)
+        sources[host].add(f"<ul>{items}</ul>{extras}".format(*words(random, 12)))
+    expected = set()
+    for host, own in sources.items():
+        sequences, classes = [Page(source).tokens for source in own], defaultdict(set)
+        for token in set().union(*sequences):
+            classes[tuple(sequence.count(token) for sequence in sequences)].add(token)
+        for vector, tokens in classes.items():
+            support = len(vector) - vector.count(0)
+            if support >= max(2, 0.1 * len(own)) and min(tokens) < 0:
+                expected.add((host, support, frozenset(tokens)))
+    rows = [(0, f"//{host}/", source) for host, own in sources.items() for source in [*own] * 2]
+    found = equivalence_classes(tokenized_pages(pages(spark, rows)), 0.1).collect()
+    assert {(row.host, row.support, frozenset(row.tokens)) for row in found} == expected
+
+
+def test_the_host_tells_which_of_many_like_slots_is_the_article(spark):
+    random = Random(3)
+    stories = [prose(random, 80 if n else 3) for n in range(12)]
+    teasers = [[f"<div>{prose(random, 9)}</div>" for _ in range(11)] for _ in stories]
+    sources = ["".join([*t[:9], f"<div><p>{s}</div>", *t[9:]]) for s, t in zip(stories, teasers)]
+    rows = [(n, "//mute.example/", source) for n, source in enumerate(sources)]
+    assert tuples(extract_main_text(pages(spark, rows)), "page_id", "text") == [*enumerate(stories)]
+    assert main_text(sources[0]) != stories[0]
 
 
 def test_odd_rows(spark):
