@@ -1,20 +1,25 @@
 """Finding benchmark items in a corpus even with other numbers, names and units filled in.
 
-Both sides are reduced to templates, in which such tokens are typed placeholders, and all template
-windows are joined by their hashes. The windows that a document shares with an item at one shift
-form a match. Its slots must be consistent: what the item says twice, the document must say twice,
-and different people must stay different. A window of mostly placeholders would fit any list of
-values, so it is hashed by its own tokens instead. Everything here is built-in functions.
+Both sides are reduced to templates, in which such tokens are typed placeholders, and their windows
+are joined by hash. Wherever a document shares a window with an item, the whole item is then laid
+over it and checked slot by slot: what the item says twice, the document should say twice, and
+different people must stay different. Wording that many items share, such as an instruction, counts
+for less than what is an item's own. Everything here is built-in functions.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covershift.functions.arrays import array_sum, bind, computed_once
 from covershift.llm.frames import KEY, attach, key_columns, keyed_rows, whole_text
+from covershift.operators.skew import balanced_join
 from covershift.session import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-MIN_PLAIN_WORDS = 4
+# A match must have so many of the item's own tokens, or it could be any sentence or list of values.
+MIN_EVIDENCE = 4
+# A window counts in full in up to so many different items, and ever less in more.
+FEW_ITEMS = 4
 
 # Numbers that are spelled out.
 NUMBER_WORDS = """
@@ -67,65 +72,132 @@ def with_templates(texts: DataFrame) -> DataFrame:
     )
 
 
+def _is_slot(kind: Column) -> Column:
+    return kind.isin(NUMBER, NAME, UNIT)
+
+
+def _lowered(texts: DataFrame) -> DataFrame:
+    return with_templates(texts).withColumn("tokens", F.transform("tokens", lambda t: F.lower(t)))
+
+
 def _in_window(column: str) -> Column:
     return F.slice(column, F.col("place"), F.col("width"))
 
 
 def _windows(templates: DataFrame) -> DataFrame:
-    """A row for each ``place`` of a window of ``width`` tokens, which are now in lower case.
-
-    ``literal`` is the hash of its tokens. ``window`` is that of its template if it has
-    ``MIN_PLAIN_WORDS`` words besides placeholders, and otherwise the literal one.
-    """
-    is_plain = F.transform("template", lambda token: ~token.isin(NUMBER, NAME, UNIT))
-    lowered = F.transform("tokens", lambda token: F.lower(token))
+    """A row for each ``place`` of ``width`` tokens, with their ``literal`` and ``general`` hash."""
     last = F.greatest(F.size("template") - F.col("width") + 1, F.lit(1))
-    is_telling = F.size(F.array_remove(_in_window("is_plain"), False)) >= MIN_PLAIN_WORDS
     literal, general = (F.xxhash64(_in_window(column)) for column in ("tokens", "template"))
-    return (
-        templates.withColumns({"is_plain": is_plain, "tokens": lowered})
-        .withColumn("place", F.explode_outer(F.sequence(F.lit(1), last)))
-        .withColumns({"literal": literal, "window": F.when(is_telling, general).otherwise(literal)})
+    placed = templates.withColumn("place", F.explode_outer(F.sequence(F.lit(1), last)))
+    return placed.withColumns({"literal": literal, "general": general})
+
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    """The windows of items. One of placeholders alone leads to an item only word for word."""
+    is_bare = F.forall(_in_window("template"), _is_slot)
+    general = F.when(is_bare, F.col("literal")).otherwise(F.col("general"))
+    return _windows(items).withColumn("general", general)
+
+
+def _with_rarities(items: DataFrame) -> DataFrame:
+    """Add the ``rarities`` of the tokens, each that of the rarest window which it lies in."""
+    windows = _item_windows(items).select("item", "place", "general", "wording")
+    counts = windows.groupBy("general").agg(F.count_distinct("wording").alias("n_items"))
+    common = materialize(counts.where(F.col("n_items") > FEW_ITEMS))
+    rarity = F.coalesce(FEW_ITEMS / F.col("n_items"), F.lit(1.0)).alias("rarity")
+    by_window = (
+        balanced_join(windows, common, ["general"], ["item"], "left")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("place", rarity)))["rarity"].alias("rarities"))
     )
+    by_token = F.transform("tokens", lambda _, i: F.array_max(_windows_over(F.col("rarities"), i)))
+    return items.join(by_window, "item").withColumn("rarities", by_token)
 
 
-def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The windows of each item, as written and as it reads once its capitals are lost.
+def _windows_over(per_window: Column, index: Column) -> Column:
+    """The values of those windows that the token at ``index``, from 0, lies in."""
+    width = F.col("width")
+    return F.slice(per_window, F.greatest(index - width + 2, F.lit(1)), F.least(width, index + 1))
 
-    Each also comes under its literal hash, as a copy with more capitals has fewer plain words.
-    """
-    spellings = benchmark.select(
-        F.struct("item_id", F.xxhash64("text").alias("version")).alias("item"),
-        F.explode(F.array(whole_text(), F.lower(whole_text()))).alias("text"),
-    )
-    items = with_templates(spellings).withColumn("width", F.least(F.size("tokens"), F.lit(width)))
+
+def _in_whole_windows(flags: Column) -> Column:
+    """For each token, whether ``flags`` holds throughout some window that it lies in."""
+    whole = F.array_repeat(F.lit(True), F.col("width"))
+
+    def by_window(values: Column) -> Column:
+        return F.transform(values, lambda _, i: F.slice(values, i + 1, F.col("width")) == whole)
+
+    def by_token(values: Column) -> Column:
+        return F.transform(values, lambda _, i: F.array_contains(_windows_over(values, i), True))
+
+    return computed_once(bind(bind(flags, by_window), by_token))
+
+
+def _overlays(docs: DataFrame, spellings: DataFrame) -> DataFrame:
+    """For each item and shift that a window leads to, the tokens ``found`` under the whole item."""
+    either = F.explode(F.array_distinct(F.array("general", "literal"))).alias("window")
+    size = F.size("tokens").alias("size")
+    index = _item_windows(spellings).select(either, "item", size, F.col("place").alias("at"))
+    widths = spellings.agg(F.collect_set("width")).first()[0] or [1]
+    texts = docs.select(*key_columns(), whole_text().alias("text"))
+    windows = _windows(_lowered(texts).withColumn("width", F.explode(F.lit(sorted(widths)))))
+    windows = windows.select(*KEY, "place", either)
+    hits = attach(windows, materialize(index.distinct()), "window", KEY, "inner")
+    shift = F.col("shift")
+    hits = hits.select(*KEY, "item", "size", (F.col("place") - F.col("at")).alias("shift"))
+    hits = materialize(hits.distinct())
+
+    def under_item(column: str) -> Column:
+        before = F.greatest(-shift, F.lit(0))
+        part = F.slice(column, shift + before + 1, F.col("size") - before)
+        return F.concat(F.array_repeat(F.lit(""), before), part)
+
+    suspects = balanced_join(texts, hits.select(*KEY).distinct(), KEY, KEY, "left_semi")
     return (
-        _windows(items)
-        .select(
-            F.explode(F.array("window", "literal")).alias("window"),
-            "item",
-            F.size("tokens").alias("item_size"),
-            F.col("place").alias("item_place"),
-            _in_window("template").alias("item_template"),
-            _in_window("tokens").alias("item_tokens"),
-        )
-        .where(F.size("item_tokens") > 0)
-        .distinct()
+        _lowered(suspects.dropDuplicates(KEY))
+        .join(hits, KEY)
+        .select(*KEY, "item", *map(under_item, ("tokens", "template")))
+        .toDF(*KEY, "item", "found", "found_template")
     )
 
 
-def _union(arrays: Column) -> Column:
-    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+def _counted(overlays: DataFrame) -> DataFrame:
+    """Add the ``cells`` of each overlay that count: its tokens, each beside the item's."""
+
+    def cells(*more: str) -> Column:
+        return F.arrays_zip("tokens", "template", "found", *more)
+
+    def is_same(cell: Column) -> Column:
+        return cell["tokens"].eqNullSafe(cell["found"])
+
+    def is_in_conflict(cell: Column) -> Column:
+        def contradicts(other: Column) -> Column:
+            was_equal, is_equal = (cell[side] == other[side] for side in ("tokens", "found"))
+            is_merged = ~was_equal & is_equal & (cell["template"] == NAME)
+            return (cell["template"] == other["template"]) & (was_equal & ~is_equal | is_merged)
 
+        return cell["fits"] & _is_slot(cell["template"]) & F.exists("slots", contradicts)
 
-def _is_consistent(slots: Column) -> Column:
-    """Whether each value of the item has one filling, and no two names have the same."""
+    def is_sound(cell: Column) -> Column:
+        return cell["fits"] & ~(cell["conflicts"] & (cell["template"] == NAME))
 
-    def all_differ(values: Column) -> Column:
-        return F.size(F.array_distinct(values)) == F.size(values)
+    def counts(cell: Column) -> Column:
+        return cell["quoted"] | cell["sound"] & ~cell["conflicts"]
 
-    names = F.filter(slots, lambda slot: slot["kind"] == NAME)
-    return all_differ(slots["original"]) & all_differ(names["filling"])
+    def fits(cell: Column) -> Column:
+        return is_same(cell) | cell["template"].eqNullSafe(cell["found_template"])
+
+    slots = F.filter(cells("fits"), lambda cell: cell["fits"] & _is_slot(cell["template"]))
+    judged = cells("quoted", "sound", "conflicts", "places", "rarities")
+    return (
+        overlays.withColumn("fits", _in_whole_windows(F.transform(cells("found_template"), fits)))
+        .withColumn("slots", computed_once(F.array_distinct(slots)))
+        .withColumn("conflicts", computed_once(F.transform(cells("fits"), is_in_conflict)))
+        .withColumn("sound", _in_whole_windows(F.transform(cells("fits", "conflicts"), is_sound)))
+        .withColumn("quoted", _in_whole_windows(F.transform(cells(), is_same)))
+        .withColumn("places", F.sequence(F.lit(1), F.size("tokens")))
+        .withColumn("cells", computed_once(F.filter(judged, counts)))
+    )
 
 
 def find_leaks(
@@ -138,54 +210,45 @@ def find_leaks(
     """The items of ``benchmark`` (``item_id``, ``text``) that each document holds.
 
     An item has leaked if windows of ``width`` tokens cover ``min_coverage`` or ``min_tokens`` of
-    it. Of a match with inconsistent slots, only the windows that are the item's word for word
-    count. The result has the document's ``KEY``, ``item_id``, ``coverage`` and whether the item
-    was ``reparameterised``.
-
-    Case, punctuation and spacing make no difference. An item shorter than ``width`` must occur
-    whole. Windows with fewer than ``MIN_PLAIN_WORDS`` words besides placeholders must occur word
-    for word. Null and empty items and texts match nothing. Repeated items count once.
+    it, each token counting by its rarity. Names in conflict void the windows that they lie in. Two
+    numbers or units may have been equal by chance, so those in conflict void only themselves. The
+    result has the document's ``KEY``, ``item_id``, the plain ``coverage`` and whether the item was
+    ``reparameterised``.
+
+    A match needs ``MIN_EVIDENCE`` of the item's own tokens, anywhere in it, of which numbers count
+    only in windows that are quoted word for word. So a shorter item matches nothing, and neither do
+    null and empty items and texts. An item shorter than ``width`` must occur whole. Case,
+    punctuation and spacing make no difference, repeated items count once, texts of any length are
+    searched whole, and an empty table on either side gives an empty result.
     """
-    items = materialize(_item_windows(benchmark, width))
-    widths = items.agg(F.collect_set(F.size("item_template"))).first()[0] or [width]
-    templates = with_templates(docs.select(*key_columns(), whole_text().alias("text")))
-    windows = _windows(templates.withColumn("width", F.explode(F.lit(sorted(widths))))).select(
-        *KEY, "place", "window", _in_window("tokens").alias("tokens")
-    )
 
-    def slot(kind: Column, index: Column) -> Column:
-        original, filling = F.get("item_tokens", index), F.get("tokens", index)
-        return F.struct(kind.alias("kind"), original.alias("original"), filling.alias("filling"))
-
-    def is_refilled(slots: Column) -> Column:
-        return F.exists(slots, lambda slot: slot["original"] != slot["filling"])
-
-    item_place = F.col("item_place")
-    hits = attach(windows, items, "window", KEY, "inner").withColumns(
-        {
-            "shift": F.col("place") - item_place,
-            "covered": F.sequence(item_place, item_place + F.size("item_template") - 1),
-            "slots": F.filter(
-                F.transform("item_template", slot), lambda s: s["kind"].isin(NUMBER, NAME, UNIT)
-            ),
-        }
-    )
+    def spelled(text: Column) -> DataFrame:
+        item = F.struct("item_id", F.xxhash64("text").alias("version")).alias("item")
+        items = materialize(_lowered(benchmark.select(item, text.alias("text")).distinct()))
+        own = {"width": F.least(F.size("tokens"), F.lit(width)), "wording": F.xxhash64("template")}
+        return items.where(F.size("tokens") >= MIN_EVIDENCE).withColumns(own)
+
+    def is_evidence(cell: Column) -> Column:
+        return cell["quoted"] | (cell["tokens"] == cell["found"]) & (cell["template"] != NUMBER)
+
+    # A copy that has lost its capitals has no names.
+    items = spelled(whole_text())
+    overlays = _overlays(docs, items.union(spelled(F.lower(whole_text()))))
+    overlays = attach(overlays, materialize(_with_rarities(items)), "item", KEY, "inner")
+    weighed = F.transform("cells", lambda cell: F.struct(cell["places"], cell["rarities"]))
+    is_refilled = F.exists("cells", lambda cell: cell["tokens"] != cell["found"])
+    enough = F.least(F.lit(min_tokens), min_coverage * array_sum(F.col("rarities"), "double"))
     # Every set that is gathered here is bounded by the length of one item or one document.
-    matches = hits.groupBy(*KEY, "item", "item_size", "shift").agg(
-        _union(F.col("slots")).alias("slots"),
-        _union(F.col("covered")).alias("covered"),
-        _union(F.when(~is_refilled(F.col("slots")), F.col("covered"))).alias("quoted"),
-    )
-    consistent = _is_consistent(F.col("slots"))
-    counted = F.when(consistent, F.col("covered")).otherwise(F.col("quoted"))
     return (
-        matches.groupBy(*KEY, "item", "item_size")
+        _counted(overlays)
+        .where(F.size(F.filter("cells", is_evidence)) >= MIN_EVIDENCE)
+        .groupBy(*KEY, "item", F.size("tokens").alias("size"), enough.alias("enough"))
         .agg(
-            F.size(_union(counted)).alias("n_covered"),
-            F.bool_or(consistent & is_refilled(F.col("slots"))).alias("reparameterised"),
+            F.array_distinct(F.flatten(F.collect_set(weighed))).alias("covered"),
+            F.bool_or(is_refilled).alias("reparameterised"),
         )
-        .withColumn("coverage", F.col("n_covered") / F.col("item_size"))
-        .where((F.col("coverage") >= min_coverage) | (F.col("n_covered") >= min_tokens))
+        .where(array_sum(F.col("covered.rarities"), "double") >= F.col("enough"))
+        .withColumn("coverage", F.size("covered") / F.col("size"))
         .select(*KEY, "item.item_id", "coverage", "reparameterised")
     )
 

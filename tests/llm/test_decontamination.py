@@ -1,12 +1,18 @@
 """Benchmark leaks, as they are and with other values. The questions are made up for the tests."""
 
 import re
+from itertools import product
 from random import Random
 
 import pytest
 
 from covershift.llm import queries
-from covershift.llm.decontamination import drop_contaminated, flag_contaminated, with_templates
+from covershift.llm.decontamination import (
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+    with_templates,
+)
 from tests.builders import as_dict, tuples
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, with_clashing_columns
 
@@ -61,7 +67,7 @@ def test_leaks_are_told_from_look_alikes(docs, benchmark, monkeypatch, broadcast
     assert [r for r in rows if r[1] and r[0] > 9] == [(n, True, False, 2, 1) for n in (10, 11)]
 
 
-def test_items_of_mostly_values_are_found_word_for_word(spark):
+def test_items_of_mostly_values_are_found_word_for_word_or_by_their_few_words(spark):
     median = "What is the median of 12 7 93 41 5 68 30 22 19 84 56 3 77 10?"
     items = [(1, median), (2, "17 + 25 * 3 - 96 / 8 = ?"), (3, SHORT)]
     texts = [
@@ -69,15 +75,80 @@ def test_items_of_mostly_values_are_found_word_for_word(spark):
         (median.upper().replace(" ", " ,\n"), 1),
         (items[1][1], 2),
         ("Which river Feeds both Lakes?", 3),
-        ("What is the median of 1 2 3 4 5 6 7 8 9 10 11 12 13 14?", None),
         ("18 + 26 * 4 - 97 / 9 = ?", None),
+        ("What is the sum of 1 2 3 4 5 6 7 8 9 10 11 12 13 14?", None),
+        ("What is the median of 1 2 3 4 5 6 7 8 9 10 11 12 13 14?", 1),
     ]
     docs = documents(spark, [(n, f"so we ask: {x} and wait") for n, (x, _) in enumerate(texts)])
     flags = flag_contaminated(docs, spark.createDataFrame(items, "item_id bigint, text string"))
-    expected = [(n, item, float(bool(item)), False) for n, (_, item) in enumerate(texts)]
+    expected = [(n, item, float(bool(item)), n == 6) for n, (_, item) in enumerate(texts)]
     assert tuples(flags, "doc_id", "item_id", "coverage", "reparameterised") == expected
 
 
+def plain_leak(item, doc) -> float:
+    """The coverage of a leaked item, from trying it at every shift, and otherwise 0."""
+    size, covered = len(item.tokens), set()
+    width = min(size, 8)
+
+    def in_windows(places: set[int]) -> set[int]:
+        windows = (set(range(start, start + width)) for start in places)
+        return set().union(*(window for window in windows if window <= places))
+
+    for shift in range(-size, len(doc.tokens)):
+        found = {i: doc.tokens[i + shift] for i in range(size) if 0 <= i + shift < len(doc.tokens)}
+        same = {i for i in found if found[i] == item.tokens[i]}
+        fits = in_windows(same | {i for i in found if doc.template[i + shift] == item.template[i]})
+        conflicts = {
+            i
+            for i, j in product(fits, fits)
+            if item.template[i] == item.template[j]
+            and (item.tokens[i] == item.tokens[j]) != (found[i] == found[j])
+            and (found[i] != found[j] or item.template[i] == "<name>")
+        }
+        names = {i for i in conflicts if item.template[i] == "<name>"}
+        counted = in_windows(fits - names) - conflicts | in_windows(same)
+        words = {i for i in counted & same if item.template[i] != "<number>"}
+        covered |= counted if len(words | in_windows(same)) >= 4 else set()
+    return len(covered) / size if len(covered) >= min(13, size / 2) else 0
+
+
+def test_restated_questions_are_found_as_a_plain_matcher_finds_them(spark):
+    wordings = [
+        "{a} has {m} {u} and {b} has {n} {u}. {c} has 9 {v} and {d} has 2 {v}. Who has most?",
+        "{a} buys {m} pens for {n} {u}. How much does one pen cost?",
+        "if {a} gives {b} {m} {u} of rope and {b} then gives {c} {n} {v} of it, what has {a} left",
+        "add {m} to {n} and halve it",
+        "The",
+    ]
+    given = {"a": "Tom", "b": "Anna", "c": "Ben", "d": "Eva", "m": 3, "n": 3, "u": "kg", "v": "kg"}
+    other = {"a": "Ilse", "b": "Ömer", "c": "Kai", "d": "Lu", "m": 4, "n": 6, "u": "lb", "v": "lb"}
+    random = Random(1)
+    texts = [wording.format(**other) for wording in wordings]
+    for wording in wordings * 30:
+        kinds = "abcd", "mn", "uv"
+        values = {k: random.choice([given, other])[random.choice(ks)] for ks in kinds for k in ks}
+        parts = wording.format(**values).split()[random.choice([0, 0, 2, 5]) :]
+        parts.insert(random.randrange(3 * len(parts) + 1), "indeed")
+        texts.append(f"{prose(random, random.randrange(3))} {' '.join(parts)}")
+    items = [(n, wording.format(**given)) for n, wording in enumerate(wordings)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    docs = documents(spark, enumerate(texts))
+    pairs = product(*(with_templates(side).collect() for side in (benchmark, docs)))
+    expected = {(d.doc_id, i.item_id): share for i, d in pairs if (share := plain_leak(i, d))}
+    assert as_dict(find_leaks(docs, benchmark), "doc_key", "item_id", "coverage") == expected
+    assert [(n, n) in expected for n in range(5)] == [True] * 4 + [False]
+    assert 30 < len(expected) < 100
+
+
+def test_an_instruction_that_many_items_share_is_no_leak(spark):
+    random = Random(2)
+    instruction, questions = prose(random, 30), [prose(random, 10) for _ in range(40)]
+    items = [(n, f"{instruction} {question}") for n, question in enumerate(questions)]
+    docs = documents(spark, enumerate([instruction, items[7][1], questions[9]]))
+    leaks = find_leaks(docs, spark.createDataFrame(items, "item_id bigint, text string"))
+    assert tuples(leaks, "doc_key", "item_id", "coverage") == [(1, 7, 1), (2, 9, 0.25)]
+
+
 def test_clean_rows_stay_with_all_their_columns_and_repeats(docs, benchmark):
     leaked = "coalesce(doc_id IN (1, 2, 3, 4, 5, 10) OR doc_id = 11 AND text LIKE 'On%', false)"
     assert tuples(drop_contaminated(docs, benchmark)) == tuples(docs.where(f"NOT {leaked}"))
