@@ -1,130 +1,347 @@
 """Approximate nearest neighbours by counting collisions in query-centred windows.
 
-After Huang et al., "Query-aware locality-sensitive hashing" (2015). The index of a shard is one
-sorted array per random projection of its unit vectors. A vector collides with a query in a
-projection if it lies in a window around the query's own value. Vectors that collide often enough
-are verified. Virtual rehashing widens the windows over the same arrays, radius by radius, until the
-k best verified vectors lie within the radius.
+After Huang et al., "Query-aware locality-sensitive hashing" (2015). The index has one sorted array
+per random projection of the unit vectors. A vector collides with a query in a projection if it lies
+in a window around the query's own value, and one that collides often enough is verified. Virtual
+rehashing moves the two cursors of each window outwards, radius by radius, counting only the entries
+that they pass, until the k best verified vectors lie within the radius.
 
-Queries go to the shards in blocks, so a task holds one shard and one block whatever their numbers.
+The index is built once, in shards of vectors whose projections have like signs, so that a vector's
+collisions add up inside one task. A query searches its own shard first, which bounds its radius.
+Then it descends a tree of the shards' ranges of values, to just those that its windows touch.
 """
 
+import json
 import math
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covershift.llm.frames import shuffle_partitions
-from covershift.session import materialize
+from covershift.llm.batches import binaries, flat_bytes, lists
+from covershift.llm.frames import attach, shuffle_partitions, write_table
+from covershift.operators.skew import balanced_join, with_row_number
+from covershift.session import materialize, temporary_folder
+from covershift.sources.filesystem import SharedPath
 
 # Distances between unit vectors, closest together where those of high dimensions concentrate.
-RADII = (0.25, 0.7, 1.0, 1.12, 1.3, 1.6, math.inf)
+RADII = (1 / 64, 1 / 16, 0.25, 0.7, 1.0, 1.12, 1.3, 1.6, math.inf)
 HALF_WINDOW = 1.2
 # A vector on the radius passes the collision threshold by this many standard deviations, so it is
 # found 98 times in 100, and a nearer one more often.
 MARGIN = 2.0
+# A projection puts a vector on the radius this many radii away 6 times in 10,000,000.
+FAR = 5.0
+FAN_OUT = 16
 
-_COUNTERS = 2**17
+_CELL_BITS = 62
+_NODE = ["dimensions", "node"]
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
-class CollisionIndex:
-    """The sorted projections of one shard of unit vectors."""
+@dataclass(frozen=True)
+class Projections:
+    """So many random directions. More of them mean more counting and less verifying."""
 
-    def __init__(self, units: np.ndarray, n_projections: int, seed: int):
-        random = np.random.default_rng(seed)
-        self._directions = random.standard_normal((n_projections, units.shape[1]))
-        values = self._directions @ units.T
-        order = np.argsort(values, axis=1)
-        self._sorted = np.take_along_axis(values, order, axis=1)
-        self._ranks = np.empty(order.shape, np.min_scalar_type(len(units)))
-        np.put_along_axis(self._ranks, order, np.arange(len(units)), axis=1)
+    count: int = 96
+    seed: int = 0
+
+    @property
+    def threshold(self) -> int:
+        """The collisions from which a vector is verified."""
         chance = math.erf(HALF_WINDOW / math.sqrt(2))
-        deviation = math.sqrt(n_projections * chance * (1 - chance))
-        self._threshold = max(int(n_projections * chance - MARGIN * deviation), 0)
-
-    def candidates(self, queries: np.ndarray, radii: np.ndarray) -> list[np.ndarray]:
-        """For each unit query, the vectors that collide with it often enough at its radius."""
-        centres, reach = self._directions @ queries.T, HALF_WINDOW * radii
-        bounds = [
-            np.searchsorted(values, [centre - reach, centre + reach])
-            for values, centre in zip(self._sorted, centres)
-        ]
-        lows, highs = np.array(bounds, self._ranks.dtype).transpose(1, 0, 2)[..., None]
-        n_projections, size = self._ranks.shape
-        found, step = [], max(_COUNTERS // size, 1)
-        for start in range(0, len(queries), step):
-            part = slice(start, start + step)
-            counts = np.zeros((len(queries[part]), size), np.min_scalar_type(n_projections))
-            for ranks, low, high in zip(self._ranks, lows[:, part], highs[:, part]):
-                # Unsigned ranks below the window wrap around, so one comparison tests both ends.
-                counts += (ranks - low < high - low).view(np.uint8)
-            found += map(np.flatnonzero, counts >= self._threshold)
-        return found
-
-
-def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, vectors and norms in id order. Scaling by a power of two keeps the squares in range."""
-    table = table.sort_by("vec_id")
-    vectors = table["embedding"].combine_chunks().flatten().to_numpy().astype(float)
-    vectors = vectors.reshape(len(table), -1)
+        deviation = math.sqrt(self.count * chance * (1 - chance))
+        return max(int(self.count * chance - MARGIN * deviation), 1)
+
+    def of(self, units: np.ndarray) -> np.ndarray:
+        """A row of values for each unit vector."""
+        random = np.random.default_rng(self.seed)
+        return (units @ random.standard_normal((units.shape[1], self.count))).astype(np.float32)
+
+    def sort(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A column for each direction: the ascending values, and the row that each comes from."""
+        values = self.of(units)
+        rows = np.argsort(values, axis=0)
+        return np.take_along_axis(values, rows, axis=0), rows.astype(np.uint16)
+
+
+class Cursors:
+    """The windows of some queries in one shard's sorted arrays, and the collisions inside them."""
+
+    def __init__(self, values: np.ndarray, rows: np.ndarray, centres: np.ndarray, threshold: int):
+        self._values, self._rows = np.ascontiguousarray(values.T), rows.T.ravel()
+        self._centres, self._threshold = centres, threshold
+        self._low = self._places(centres, "left")
+        self._high = self._low.copy()
+        self._counts = np.zeros((len(centres), len(rows)), np.min_scalar_type(rows.shape[1]))
+        self.n_visited = 0
+
+    def _places(self, ends: np.ndarray, side: str) -> np.ndarray:
+        found = [values.searchsorted(own, side) for values, own in zip(self._values, ends.T)]
+        return np.transpose(found) + np.arange(0, len(self._rows), self._values.shape[1])
+
+    def widen(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[np.ndarray]:
+        """For each of some queries, the rows that reach the threshold as it grows to its radius."""
+        centres, reach = self._centres[queries], np.float32(HALF_WINDOW * radii[:, None])
+        low, high = self._places(centres - reach, "left"), self._places(centres + reach, "right")
+        starts, ends = np.hstack([low, self._high[queries]]), np.hstack([self._low[queries], high])
+        self._low[queries], self._high[queries] = low, high
+        for query, first, last in zip(queries, starts.tolist(), ends.tolist()):
+            passed = np.concatenate([self._rows[start:end] for start, end in zip(first, last)])
+            self.n_visited += len(passed)
+            counts = self._counts[query]
+            was_below = counts < self._threshold
+            counts += np.bincount(passed, minlength=len(counts)).astype(counts.dtype)
+            yield np.flatnonzero(was_below & (counts >= self._threshold))
+
+
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+
+
+def _scaled(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors and their norms. Scaling by a power of two keeps the squares in range."""
+    vectors = _matrix(table["embedding"]).astype(float)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return table["vec_id"].to_numpy(), vectors, np.sqrt((vectors * vectors).sum(axis=1))
+    return vectors, np.sqrt((vectors * vectors).sum(axis=1))
+
+
+def _units(table: pa.Table) -> np.ndarray:
+    vectors, norms = _scaled(table)
+    return vectors / norms[:, None]
+
+
+def index_shard(vectors: pa.Table, projections: Projections) -> pa.Table:
+    """The vectors by id. Row ``i`` also has the ``i``-th ``values`` and ``rows`` of all arrays."""
+    vectors = vectors.sort_by("vec_id")
+    values, rows = projections.sort(_units(vectors))
+    offsets = np.arange(len(vectors) + 1) * projections.count
+    vectors = vectors.append_column("values", lists(values.ravel(), offsets))
+    return vectors.append_column("rows", binaries(rows.ravel(), offsets))
 
 
 def search_shard(
-    shard: pa.Table, block: pa.Table, k: int, n_projections: int, seed: int
-) -> pa.Table:
-    """The ``k`` nearest that the index of ``shard`` finds for each query of ``block``."""
-    ids, vectors, norms = _unpack(shard)
-    query_ids, queries, query_norms = _unpack(block)
-    index = CollisionIndex(vectors / norms[:, None], n_projections, seed)
-    nearest = [np.empty(0, int)] * len(queries)
-    scores = [np.empty(0)] * len(queries)
-    kth_distance, searching = np.full(len(queries), np.inf), np.arange(len(queries))
+    shard: pa.Table, block: pa.Table, k: int, projections: Projections
+) -> tuple[pa.Table, int]:
+    """The ``k`` nearest in ``shard`` to each query, up to its ``radius``, and the entries read."""
+    shard = shard.sort_by("vec_id")
+    ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
+    (vectors, norms), (queries, query_norms) = _scaled(shard), _scaled(block)
+    order = flat_bytes(shard["rows"].combine_chunks())[0].view(np.uint16).reshape(len(shard), -1)
+    centres = projections.of(_units(block))
+    cursors = Cursors(_matrix(shard["values"]), order, centres, projections.threshold)
+    nearest, scores = [np.empty(0, int)] * len(block), [np.empty(0)] * len(block)
+    limits, searching = block["radius"].to_numpy().copy(), np.arange(len(block))
     for radius in RADII:
-        radii = np.minimum(kth_distance[searching], radius)
-        units = queries[searching] / query_norms[searching, None]
-        for query, rows in zip(searching, index.candidates(units, radii)):
-            rows = np.union1d(rows[ids[rows] != query_ids[query]], nearest[query])
-            products = (vectors[rows] * queries[query]).sum(axis=1)
-            cosines = products / (norms[rows] * query_norms[query])
-            best = np.argsort(-cosines, kind="stable")[:k]
-            nearest[query], scores[query] = rows[best], cosines[best]
-            if len(best) == k:
-                kth_distance[query] = math.sqrt(max(2 - 2 * cosines[best[-1]], 1e-12))
-        searching = searching[kth_distance[searching] > radii]
-        if not len(searching):
+        radii = np.minimum(limits[searching], radius)
+        for query, rows in zip(searching, cursors.widen(searching, radii)):
+            if len(rows := rows[ids[rows] != query_ids[query]]):
+                products = (vectors[rows] * queries[query]).sum(axis=1)
+                cosines = np.append(scores[query], products / (norms[rows] * query_norms[query]))
+                rows = np.append(nearest[query], rows)
+                best = np.lexsort([rows, -cosines])[:k]
+                nearest[query], scores[query] = rows[best], cosines[best]
+                if len(best) == k:
+                    kth_distance = math.sqrt(max(2 - 2 * cosines[best[-1]], 1e-12))
+                    limits[query] = min(limits[query], kth_distance)
+        if not len(searching := searching[limits[searching] > radii]):
             break
-    return pa.table(
-        {
-            "query_id": np.repeat(query_ids, [len(rows) for rows in nearest]),
-            "vec_id": ids[np.concatenate(nearest)],
-            "score": np.concatenate(scores),
-        }
-    )
+    owners = np.repeat(query_ids, [len(rows) for rows in nearest])
+    found = [owners, ids[np.concatenate(nearest)], np.concatenate(scores)]
+    return pa.table(found, _FOUND), cursors.n_visited
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
+def _located(vectors: DataFrame, projections: Projections) -> DataFrame:
+    """The usable vectors with their projected ``centre``, and the ``cell`` that its signs spell."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["dimensions"].to_numpy()
+            for size in np.unique(sizes):
+                rows = batch.filter(sizes == size)
+                centres = projections.of(_units(pa.table(rows)))
+                signs = centres[:, :_CELL_BITS] > 0
+                cells = signs @ 2 ** np.arange(signs.shape[1])[::-1]
+                listed = lists(centres.ravel(), np.arange(len(rows) + 1) * projections.count)
+                yield rows.append_column("cell", pa.array(cells)).append_column("centre", listed)
+
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    return materialize(
+    usable = (
         vectors.select(F.col("vec_id").cast("bigint"), "embedding")
         .where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
         .groupBy("vec_id")
         .agg(F.min("embedding").alias("embedding"))
         .withColumn("dimensions", F.size("embedding"))
     )
+    columns = [*map(" ".join, usable.dtypes), "cell bigint", "centre array<float>"]
+    return usable.mapInArrow(locate, ", ".join(columns))
+
+
+def _shard_ranges(shards: DataFrame) -> DataFrame:
+    """Each shard's ``lows`` and ``highs``, and the cells ``after`` and ``until`` that it has.
+
+    ``copies_before`` counts the copies with smaller ids that all of its vectors are known to have.
+    """
+    digests = F.min("digest"), F.max("digest")
+    own = materialize(
+        shards.groupBy(*_NODE).agg(
+            F.min_by("values", "vec_id").alias("lows"),
+            F.max_by("values", "vec_id").alias("highs"),
+            F.max("cell").alias("cell"),
+            F.when(digests[0] == digests[1], digests[0]).alias("only_vector"),
+            F.count("*").alias("size"),
+        )
+    )
+    facts = F.struct("cell", "only_vector", "size")
+    previous = own.select("dimensions", (F.col("node") + 1).alias("node"), facts.alias("previous"))
+    following = own.select("dimensions", (F.col("node") - 1).alias("node"), facts.alias("next"))
+    repeats = F.col("only_vector") == F.col("previous.only_vector")
+    return (
+        own.join(previous, _NODE, "left")
+        .join(following, _NODE, "left")
+        .select(
+            *_NODE,
+            "lows",
+            "highs",
+            F.coalesce("previous.cell", F.lit(-1)).alias("after"),
+            F.when(F.isnull("next"), 2**_CELL_BITS).otherwise(F.col("cell")).alias("until"),
+            F.when(repeats, F.col("previous.size")).otherwise(0).alias("copies_before"),
+        )
+    )
+
+
+def _parent() -> Column:
+    return F.floor(F.col("node") / FAN_OUT).alias("node")
+
+
+def _parent_ranges(ranges: DataFrame) -> DataFrame:
+    def outermost(name: str, outer) -> Column:
+        ends = F.collect_list(name)
+        return F.aggregate(ends, ends[0], lambda a, b: F.zip_with(a, b, lambda x, y: outer(x, y)))
+
+    return ranges.groupBy("dimensions", _parent()).agg(
+        outermost("lows", F.least).alias("lows"),
+        outermost("highs", F.greatest).alias("highs"),
+        F.min("after").alias("after"),
+        F.max("until").alias("until"),
+        F.min("copies_before").alias("copies_before"),
+    )
+
+
+class NeighbourIndex:
+    """An index that ``build_index`` has stored, for any number of searches."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        description = json.loads(SharedPath(spark, f"{folder}/index.json").read_text())
+        self._projections = Projections(**description["projections"])
+        self._n_levels = description["n_levels"]
+        self._shards = spark.read.parquet(f"{folder}/shards").drop("cell", "digest")
+        self._ranges = spark.read.parquet(f"{folder}/ranges")
+
+    def search(self, queries: DataFrame, k: int = 5, block_rows: int = 512) -> DataFrame:
+        """What ``nearest_neighbours`` gives. A task takes a shard and ``block_rows`` queries."""
+        cell, score = F.col("cell"), F.col("score")
+        queries = _located(queries, self._projections).withColumn("radius", F.lit(math.inf))
+        at_home = self._routed(queries, (F.col("after") < cell) & (cell <= F.col("until")))
+        near = materialize(self._searched(at_home, k, block_rows))
+        kth_distance = F.sqrt(F.greatest(2 - 2 * F.min(score), F.lit(1e-12)))
+        bounds = near.groupBy(F.col("query_id").alias("vec_id")).agg(
+            F.when(F.count("*") == k, kth_distance).alias("bound")
+        )
+        bounded = at_home.join(bounds, "vec_id", "left").withColumns(
+            {"radius": F.coalesce("bound", "radius"), "home": F.col("node")}
+        )
+        abroad = self._routed(bounded, self._is_touched() & (F.col("copies_before") <= k))
+        far = self._searched(abroad.where(F.col("node") != F.col("home")), k, block_rows)
+        best_first = Window.partitionBy("query_id").orderBy(score.desc(), "vec_id")
+        return (
+            near.union(far)
+            .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", score)
+            .where(F.col("rank") <= k)
+        )
+
+    def _is_touched(self) -> Column:
+        """Whether a vector inside the row's ranges could lie within its ``radius`` and be found."""
+
+        def n_within(radii: float) -> Column:
+            def is_near(range_: Column) -> Column:
+                low, high, centre = (range_[name] for name in ("lows", "highs", "centre"))
+                return F.greatest(low - centre, centre - high) <= radii * F.col("radius")
+
+            return F.size(F.filter(F.arrays_zip("lows", "highs", "centre"), is_near))
+
+        can_collide = n_within(HALF_WINDOW) >= self._projections.threshold
+        return (n_within(FAR) == self._projections.count) & can_collide
+
+    def _routed(self, queries: DataFrame, leads_on: Column) -> DataFrame:
+        """Each query once for every shard ``node`` that it reaches through ranges that lead on."""
+        visits = queries.withColumn("node", F.lit(0).cast("bigint"))
+        for level in reversed(range(self._n_levels)):
+            children = self._ranges.where(F.col("level") == level)
+            children = children.withColumn("parent", F.struct("dimensions", _parent()))
+            arrived = visits.withColumn("parent", F.struct(*_NODE)).drop("node")
+            joined = attach(arrived, children.drop("dimensions"), "parent", ["vec_id"], "inner")
+            visits = materialize(joined.where(leads_on).select(*visits.columns))
+        return visits
+
+    def _searched(self, visits: DataFrame, k: int, block_rows: int) -> DataFrame:
+        projections, tile = self._projections, [*_NODE, "block"]
+
+        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+            if not len(block):
+                return _FOUND.empty_table()
+            return search_shard(shard, block, k, projections)[0]
+
+        def dealt(rows: DataFrame, block: Column):
+            tiles = balanced_join(rows, loads, _NODE, ["vec_id"]).withColumn("block", block)
+            return tiles.repartition(shuffle_partitions(rows), *tile).groupBy(*tile)
+
+        n_blocks = F.ceil(F.count("*") / block_rows).alias("n_blocks")
+        loads = materialize(visits.groupBy(*_NODE).agg(n_blocks))
+        shards = dealt(self._shards, F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        blocks = dealt(visits.drop("centre"), F.pmod(F.xxhash64("vec_id"), "n_blocks"))
+        found = "query_id bigint, vec_id bigint, score double"
+        return shards.cogroup(blocks).applyInArrow(search, found)
+
+
+def build_index(
+    vectors: DataFrame,
+    folder: str,
+    projections: Projections = Projections(),
+    shard_rows: int = 8192,
+) -> NeighbourIndex:
+    """Index every usable row of ``vectors`` in an unused ``folder``."""
+    if not 1 <= shard_rows <= 2**16:
+        raise ValueError("A shard holds from 1 to 65,536 vectors")
+    located = _located(vectors, projections).drop("centre")
+    located = materialize(located.withColumn("digest", F.xxhash64("embedding")))
+    placed = with_row_number(located, "node", ["cell", "digest", "vec_id"], ["dimensions"])
+    placed = placed.withColumn("node", F.floor((F.col("node") - 1) / shard_rows))
+    columns = [*map(" ".join, placed.dtypes), "values array<float>", "rows binary"]
+    by_shard = placed.repartition(shuffle_partitions(placed), *_NODE).groupBy(*_NODE)
+    indexed = by_shard.applyInArrow(lambda rows: index_shard(rows, projections), ", ".join(columns))
+    levels = [materialize(_shard_ranges(write_table(indexed, f"{folder}/shards")))]
+    last_shard = levels[0].agg(F.max("node")).first()[0] or 0
+    while FAN_OUT ** len(levels) <= last_shard:
+        levels.append(_parent_ranges(levels[-1]))
+    tree = (ranges.withColumn("level", F.lit(level)) for level, ranges in enumerate(levels))
+    write_table(reduce(DataFrame.unionByName, tree), f"{folder}/ranges")
+    description = {"projections": asdict(projections), "n_levels": len(levels)}
+    SharedPath(vectors.sparkSession, f"{folder}/index.json").create_text(json.dumps(description))
+    return NeighbourIndex(vectors.sparkSession, folder)
 
 
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    n_projections: int = 250,
+    projections: Projections = Projections(),
     shard_rows: int = 8192,
-    block_rows: int = 4096,
-    seed: int = 0,
+    block_rows: int = 512,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and exact cosine ``score`` of each query's ``k`` nearest.
 
@@ -134,28 +351,6 @@ def nearest_neighbours(
     finite, take no part. An id that comes several times stands for the least of its vectors. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
-    counts = {
-        "shard": vectors.count() // shard_rows + 1,
-        "block": queries.count() // block_rows + 1,
-    }
-
-    def dealt(frame: DataFrame, own: str, other: str):
-        tiles = frame.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])).cast("int"))
-        tiles = tiles.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
-        tile = ["dimensions", "shard", "block"]
-        return tiles.repartition(shuffle_partitions(frame), *tile).groupBy(*tile)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if len(shard) and len(block):
-            return search_shard(shard, block, k, n_projections, seed)
-        fields = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
-        return pa.schema(fields).empty_table()
-
-    tiles = dealt(vectors, "shard", "block").cogroup(dealt(queries, "block", "shard"))
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    with temporary_folder(vectors.sparkSession) as folder:
+        index = build_index(vectors, folder, projections, shard_rows)
+        return materialize(index.search(queries, k, block_rows))

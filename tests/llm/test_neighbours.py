@@ -3,10 +3,20 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from covershift.llm import queries
-from covershift.llm.neighbours import CollisionIndex, nearest_neighbours
+from covershift.llm.neighbours import (
+    HALF_WINDOW,
+    Cursors,
+    NeighbourIndex,
+    Projections,
+    build_index,
+    index_shard,
+    nearest_neighbours,
+    search_shard,
+)
 from tests.builders import tuples
 from tests.llm.corpus import with_clashing_columns
 
@@ -38,10 +48,55 @@ def test_recall_over_several_shards_and_blocks(spark):
 def test_only_a_small_share_of_the_vectors_collides_often_enough():
     units = np.random.default_rng(1).normal(size=(5000, 64))
     units /= np.linalg.norm(units, axis=1, keepdims=True)
-    [near] = CollisionIndex(units, 250, seed=0).candidates(units[:1], np.array([1.0]))
+    projections = Projections(250)
+    cursors = Cursors(*projections.sort(units), projections.of(units[:1]), projections.threshold)
+    [near] = cursors.widen(np.arange(1), np.array([1.0]))
     assert 0 in near and len(near) < 100
 
 
+def test_growing_windows_pass_each_entry_once_and_count_what_lies_inside():
+    units = np.random.default_rng(2).normal(size=(2000, 8))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    projections, frequent = Projections(), set()
+    values = projections.of(units)
+    cursors = Cursors(*projections.sort(units), values[:1], projections.threshold)
+    for radius in (0.1, 0.5, 0.9):
+        [rows] = cursors.widen(np.arange(1), np.array([radius]))
+        inside = np.abs(values - values[0]) <= HALF_WINDOW * radius
+        assert frequent.isdisjoint(rows) and cursors.n_visited == inside.sum()
+        frequent.update(rows)
+        assert frequent == set(np.flatnonzero(inside.sum(axis=1) >= projections.threshold))
+
+
+def clustered(n_rows: int, n_clusters: int) -> list[tuple]:
+    random = np.random.default_rng(3)
+    centres = random.normal(size=(n_clusters, 32))[random.integers(n_clusters, size=n_rows)]
+    return list(enumerate((centres + 0.01 * random.normal(size=centres.shape)).tolist()))
+
+
+def test_among_tight_clusters_a_search_reads_few_entries():
+    table = pa.table([*zip(*clustered(8000, 400))], ["vec_id", "embedding"])
+    block = table[:100].append_column("radius", pa.array([math.inf] * 100))
+    found, n_visited = search_shard(index_shard(table, Projections()), block, 5, Projections())
+    assert len(found) == 500 and n_visited < 0.02 * 100 * len(table) * Projections().count
+
+
+def test_a_stored_index_sends_queries_only_to_the_shards_near_them(spark, tmp_path, monkeypatch):
+    rows, searched, visits = clustered(4000, 100), NeighbourIndex._searched, []
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    build_index(vectors, str(tmp_path), shard_rows=100)
+
+    def watched(index, routed, *options):
+        visits.append(routed.count())
+        return searched(index, routed, *options)
+
+    monkeypatch.setattr(NeighbourIndex, "_searched", watched)
+    monkeypatch.setattr("covershift.llm.frames.MAX_BROADCAST_BYTES", 0)
+    found = NeighbourIndex(spark, str(tmp_path)).search(vectors.where("vec_id % 40 = 0"))
+    assert recall(found, rows, every=40) >= 0.95
+    assert sum(visits) < 0.1 * 100 * 40
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (10, [1.0, 0.0]), (10, [1.0, 0.0])]
