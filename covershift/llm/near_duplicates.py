@@ -39,6 +39,7 @@ from covershift.session import materialize
 
 CROWDED = 8
 TILE_BYTES = 2**20
+TILE_ROWS = 256
 
 _ROUNDING = 1e-9
 # The parts that a node can play in a tile.
@@ -155,8 +156,9 @@ def _verified(parts: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _n_slices(among: Column) -> Column:
-    """Aggregate: the slices that the texts of the rows ``among`` a pivot's nodes fill."""
-    return F.floor(F.sum(F.when(among, F.col("n_bytes"))) / TILE_BYTES) + 1
+    """Aggregate: the slices that the rows ``among`` a pivot's nodes fill, by bytes or number."""
+    share = F.greatest(F.col("n_bytes"), F.lit(TILE_BYTES // TILE_ROWS))
+    return F.floor(F.sum(F.when(among, share)) / TILE_BYTES) + 1
 
 
 def _slice(n_slices: str) -> Column:
