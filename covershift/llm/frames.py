@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +52,18 @@ def keyed_rows(docs: DataFrame, *also: str) -> DataFrame:
     return docs.select(*key_columns(*also), F.struct("*").alias("row"))
 
 
+def stored_order(rows: DataFrame) -> list[Column]:
+    """Columns that sort ``rows`` as their files hold them, or else as their partitions do.
+
+    Spark reads files by size, so the order of a sorted table is lost unless it is asked for.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return [F.monotonically_increasing_id()]
+    return [F.length(file["file_path"]), file["file_path"], file["row_index"]]
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have the writes in this block drop their shuffle files. A session's own choice is kept.

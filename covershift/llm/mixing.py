@@ -13,11 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covershift.functions.text import quoted_name
 from covershift.llm.frames import (
     KEY,
     attach,
     key_columns,
     keyed_rows,
+    shuffle_partitions,
     whole_text,
     with_total_before,
     with_totals_before,
@@ -51,13 +53,21 @@ class Mix:
         )
 
     def documents(self, position_column: str | None = None) -> DataFrame:
-        """The input rows, each as often as it is taken, and on request with its position.
+        """The input rows in the order of the mix, each as often as it is taken.
 
-        Of rows that agree in id, text and source, one stands for all.
+        Of rows that agree in id, text and source, one stands for all. All columns stay, whatever
+        their names, except that ``position_column`` takes the place of one that is so named.
         """
         rows = keyed_rows(self.docs, "source").dropDuplicates(KEY)
-        position = [F.col("position").alias(position_column)] if position_column else []
-        return rows.join(self.turns.select(*KEY, "position"), KEY).select("row.*", *position)
+        # Positions count words, so they cut the mix into even ranges without a sample.
+        n_ranges, last = shuffle_partitions(rows), self.turns.agg(F.max("position")).first()[0] or 0
+        own_range = F.floor(F.col("position") / (last + 1) * n_ranges).cast("int")
+        mixed = rows.join(self.turns.select(*KEY, "position"), KEY)
+        mixed = mixed.repartitionById(n_ranges, own_range).sortWithinPartitions("position")
+        if position_column:
+            name = quoted_name(position_column)
+            mixed = mixed.withColumn("row", F.col("row").withField(name, F.col("position")))
+        return mixed.select("row.*")
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -101,7 +111,8 @@ def mix_sources(
     queue, so each source ends within one of its documents of its target.
 
     Words are runs of anything but ASCII white space; a null text has none, and texts without words
-    are never taken. Repeated rows and rows with null or repeated ids are documents like any other.
+    are never taken. A text of any length is taken whole, or not at all if that passes the budget.
+    Repeated rows and rows with null or repeated ids are documents like any other.
     Ties in time go by source. The same rows and ``seed`` give the same mix however they are
     partitioned, and an empty table gives an empty mix.
     """

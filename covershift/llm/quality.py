@@ -2,250 +2,246 @@
 
 A document's strength is a linear function of features of its text, and one document is preferred
 to another with the probability ``sigmoid(strength - other strength)``. The weights minimize the
-logistic loss on the feature differences of pairs of a good and a bad document. The pairs fix only
-a ranking, so the line between kept and rejected is drawn at a quantile of all documents' strengths.
+logistic loss on the feature differences of pairs. A good document is preferred to a bad one, and
+both to a garbled good one, since labels seldom show what text in no language looks like.
+
+The pairs fix only a ranking, so the line between kept and rejected is drawn at a quantile of all
+documents' strengths.
 """
 
 import math
 import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covershift.llm.batches import (
-    changes,
-    flat_bytes,
-    lists,
-    runs,
-    split_words,
-    text_portions,
-    window_hashes,
-)
-from covershift.llm.frames import staging, whole_text
-
-# The kinds of bytes whose shares are features. All remaining ASCII bytes form one more kind.
-_BYTE_KINDS = (
-    string.ascii_lowercase.encode() + bytes(range(128, 256)),
-    string.ascii_uppercase.encode(),
-    string.digits.encode(),
-    b" \t",
-    b"\r\n",
-    b".,;:'\"-()",
-    b"!?",
-)
-_N_KINDS = len(_BYTE_KINDS) + 1
-_KIND_OF = np.array(
-    [sum(i for i, kind in enumerate(_BYTE_KINDS, 1) if byte in kind) for byte in range(256)]
-)
-N_FEATURES = _N_KINDS + 7
-
-_RAMPS = 6
-_PAIRS_PER_DOCUMENT = 4
-_STEPS_PER_UNIT = 64
-
-
-def _repeats(hashes: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row, how many of its hashes repeat an earlier one, and how many repeat the commonest."""
-    ordered = np.sort(rows.astype(np.uint64) << np.uint64(44) | hashes >> np.uint64(20))
-    starts, counts = runs(changes(ordered))
-    most = np.zeros(size, np.int64)
-    np.maximum.at(most, rows[starts], counts - 1)
-    return np.bincount(rows[starts], counts - 1, size), most
-
-
-def _portion_features(texts: pa.Array) -> np.ndarray:
-    size = len(texts)
-    data, offsets = flat_bytes(texts)
-    cells = np.repeat(np.arange(size) * _N_KINDS, np.diff(offsets)) + _KIND_OF[data]
-    kinds = np.bincount(cells, minlength=size * _N_KINDS).reshape(size, _N_KINDS)
-    words = split_words(texts)
-    n_words = np.maximum(np.diff(words.offsets), 1)
-    in_one_text = words.rows[2:] == words.rows[:-2]
-    triples = window_hashes(words.hashes, 3)[in_one_text], words.rows[2:][in_one_text]
-    word_counts = [
-        np.bincount(words.rows, words.lengths <= 3, size),
-        np.bincount(words.rows, ~changes(words.rows, words.hashes), size),
-        *_repeats(words.hashes, words.rows, size),
-        _repeats(*triples, size)[0],
-    ]
-    return np.column_stack(
-        [
-            kinds / np.maximum(np.diff(offsets), 1)[:, None],
-            np.log(n_words),
-            np.log1p(np.bincount(words.rows, words.lengths, size) / n_words),
-            *(count / n_words for count in word_counts),
-        ]
-    )
+from covershift.llm.batches import binaries, flat_bytes, sliced
+from covershift.llm.frames import KEY, key_columns, keyed_rows, whole_text
+from covershift.llm.text_features import GRAM_UNIT, N_GRAMS, N_SURFACE, Features, text_features
+from covershift.operators.skew import balanced_join
+from covershift.session import materialize
 
+STEPS_PER_UNIT = 64
+# The labels tell the share of bad documents to within so many standard errors.
+SHARE_ERRORS = 3
 
-def text_features(texts: pa.Array) -> np.ndarray:
-    """A row per whole text: the shares of kinds of bytes, the number and length of its words, and
-    the shares of short words, stutters, repeated words, the commonest word and repeated triples.
-    """
-    parts = [_portion_features(texts.slice(*portion)) for portion in text_portions(texts)]
-    return np.concatenate([np.empty((0, N_FEATURES)), *parts]).astype(np.float32)
+_RAMPS = 6
+# The length that a text's buckets of one kind have together, which sets them level with the ramps.
+_GRAM_LENGTH = 2
+_BAD, _GOOD, _GARBLED = range(3)
+_EXAMPLES_PER_STEP = 64
+_DESCENT_STEPS = 400
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _matrix(features: pa.Array) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(-1, N_FEATURES)
-
-
 @dataclass(frozen=True)
-class QualityModel:
-    """Each feature's range is cut into ramps with their own weights, so effects need not be linear.
+class Ranking:
+    """Each surface feature's range is cut into ramps with weights of their own, as are the buckets.
 
-    Documents weaker than ``threshold`` are rejected: the share ``quantile`` of the fitted corpus.
+    So the effect of a feature need not be linear.
     """
 
     low: np.ndarray
     span: np.ndarray
     weights: np.ndarray
-    threshold: float = 0.0
-    quantile: float = 0.0
-
-    def ramps(self, features: np.ndarray) -> np.ndarray:
-        """How far each feature has climbed each of its ramps, from 0 to 1."""
-        climbed = ((features - self.low) / self.span * _RAMPS)[:, :, None] - np.arange(_RAMPS)
-        return np.clip(climbed, 0, 1).reshape(-1, N_FEATURES * _RAMPS)
-
-    def strengths(self, features: np.ndarray) -> np.ndarray:
-        """The Bradley-Terry strength of each row of features."""
-        return (self.ramps(features) * self.weights).sum(axis=1)
-
-
-def fit_preferences(differences: np.ndarray, penalty: float) -> np.ndarray:
-    """Newton's method on the mean logistic loss of rows ``preferred - other``, with a ridge."""
-    weights = np.zeros(differences.shape[1])
-    for _ in range(50):
-        upset = _sigmoid(-differences @ weights)
-        gradient = penalty * weights - upset @ differences / len(differences)
-        curvature = (differences.T * (upset * (1 - upset))) @ differences / len(differences)
-        step = np.linalg.solve(curvature + penalty * np.eye(len(weights)), gradient)
-        weights -= step
-        if np.abs(step).max() < 1e-7:
-            break
-    return weights
-
-
-def _examples(labelled: DataFrame, limit: int) -> list[np.ndarray]:
-    """The features of at most ``limit`` bad and ``limit`` good documents, drawn by their hashes."""
-    sizes = dict(labelled.groupBy("quality").count().collect())
-    drawn = []
-    for quality in (0, 1):
-        # Thinning first keeps the top-k from gathering ``limit`` rows of every partition.
-        thinned = F.col("draw") < 2 * limit / sizes.get(quality, 1)
-        rows = labelled.where((F.col("quality") == quality) & thinned)
-        sample = rows.orderBy("draw", "features").limit(limit).toArrow()
-        drawn.append(_matrix(sample["features"].combine_chunks()))
-    return drawn
-
-
-def _fit_ranking(bad: np.ndarray, good: np.ndarray, seed: int) -> QualityModel:
-    model = QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES * _RAMPS))
-    if not len(bad) or not len(good):
-        return model
-    low, high = np.quantile(np.concatenate([bad, good]).astype(float), [0.005, 0.995], axis=0)
-    model = replace(model, low=low, span=np.maximum(high - low, 0.01))
-    fewer, more = sorted([len(bad), len(good)])
-    n_pairs = max(_PAIRS_PER_DOCUMENT * more, 4096)
-    random = np.random.default_rng(seed)
-    differences = model.ramps(good)[random.permutation(n_pairs) % len(good)]
-    differences -= model.ramps(bad)[random.permutation(n_pairs) % len(bad)]
-    return replace(model, weights=fit_preferences(differences, penalty=2 / fewer))
 
+    def inputs(self, features: Features) -> np.ndarray:
+        """How far each surface feature has climbed each of its ramps, and then the buckets."""
+        climbed = ((features.surface - self.low) / self.span * _RAMPS)[:, :, None]
+        ramps = np.clip(climbed - np.arange(_RAMPS), 0, 1).reshape(-1, N_SURFACE * _RAMPS)
+        grams = features.grams * np.float32(_GRAM_LENGTH / GRAM_UNIT)
+        return np.hstack([ramps, grams], dtype=np.float32)
 
-def _threshold(counts: np.ndarray, cutoff: float, quantile: float | None) -> tuple[float, float]:
-    """The strength at a quantile, and the share below it, from rows of (step, all, bad, good).
+    def strength(self) -> Column:
+        """The strength of the column ``text``, which depends on nothing else. Null is empty."""
 
-    Without a given quantile, it is the one at which the labels cost least, when rejecting a good
-    document costs ``1 - cutoff`` and keeping a bad one ``cutoff``.
-    """
-    steps = counts[:, 0]
-    below, bad, good = np.vstack([np.zeros(3), np.cumsum(counts[:, 1:], axis=0)]).T
-    edges = np.concatenate([[steps[0] - 1], (steps[:-1] + 1 + steps[1:]) / 2, [steps[-1] + 2]])
-    if quantile is None:
-        cost = (1 - cutoff) * good - cutoff * bad
-        best = np.flatnonzero(cost == cost.min()) if bad[-1] else [0]
-        best = [cut for cut in best if good[cut] == good[best[0]]]
-        cut = min(best, key=lambda cut: abs(2 * edges[cut] - edges[best[0]] - edges[best[-1]]))
-    else:
-        cut = np.searchsorted(below, quantile * below[-1], side="right") - 1
-    return float(edges[cut] / _STEPS_PER_UNIT), float(below[cut] / below[-1])
+        @F.arrow_udf("double")
+        def strength_of(texts: pa.Array) -> pa.Array:
+            parts = ((self.inputs(f) * self.weights).sum(axis=1) for f in text_features(texts))
+            return pa.array(np.concatenate([np.empty(0), *parts]))
 
+        return strength_of(whole_text())
 
-def fit_quality_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    cutoff: float = 0.3,
-    quantile: float | None = None,
-    max_examples: int = 8000,
-    seed: int = 0,
-) -> QualityModel:
-    """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) to rank texts, and set the threshold.
 
-    The weights are fitted on at most ``max_examples`` documents of each label. The threshold comes
-    from a histogram of all documents and all labels, in steps of 1/64 of strength: it lies at
-    ``quantile``, or by default at the quantile where a document is good with the probability
-    ``cutoff``. Documents that tie at the threshold are kept.
+@dataclass(frozen=True)
+class RankedCorpus:
+    """The ``strengths`` of all documents. The share ``quantile`` lies below ``threshold``."""
 
-    Labels that are null, have no document or contradict each other are ignored, and repeated ones
-    count once. Without both a good and a bad example all documents tie; they are then kept, unless
-    every label is bad.
-    """
+    ranking: Ranking
+    strengths: DataFrame
+    threshold: float
+    quantile: float
+
+    def scores(self, cutoff: float = 0.3) -> DataFrame:
+        """Every row's ``doc_id`` and ``score``, from 0 to 1 and ``cutoff`` at the threshold."""
+        odds = F.col("strength") - self.threshold + math.log(cutoff / (1 - cutoff))
+        return self.strengths.select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
 
-    @F.arrow_udf("array<float>")
-    def features_of(texts: pa.Array) -> pa.Array:
-        return lists(text_features(texts).ravel(), np.arange(len(texts) + 1) * N_FEATURES)
+    def select(self, docs: DataFrame) -> DataFrame:
+        """The ranked rows that reach the threshold, with all their columns and repeats."""
+        rejected = self.strengths.where(F.col("strength") < self.threshold).select(*KEY)
+        return keyed_rows(docs).join(rejected.distinct(), KEY, "left_anti").select("row.*")
 
-    verdicts = (
+
+def fit_preferences(draw: Callable[[], np.ndarray], penalty: float) -> np.ndarray:
+    """Minimize the mean logistic loss, with a ridge, of the rows ``preferred - other`` drawn.
+
+    It is stochastic gradient descent with momentum, averaged over the second half of its steps.
+    """
+    first = draw()
+    rate = 1 / (np.square(first).sum(axis=1).mean() + penalty)
+    weights, velocity, total = np.zeros((3, first.shape[1]), first.dtype)
+    for step in range(_DESCENT_STEPS):
+        differences = draw()
+        upsets = _sigmoid(-(differences @ weights))
+        velocity = 0.9 * velocity + upsets @ differences / len(differences) - penalty * weights
+        weights += rate * velocity
+        if 2 * step >= _DESCENT_STEPS:
+            total += weights
+    return total / (_DESCENT_STEPS // 2)
+
+
+def _garbled(text: str) -> str:
+    """``text`` with the same surface but in no language: ciphered, reversed or both."""
+    random, letters = Random(text), string.ascii_lowercase
+    is_ciphered, step = random.choice([(True, 1), (False, -1), (True, -1)])
+    others = "".join(random.sample(letters, len(letters))) if is_ciphered else letters
+    table = bytes.maketrans(*(f"{part}{part.upper()}".encode() for part in (letters, others)))
+    return text.encode().translate(table).decode()[::step]
+
+
+def _verdicts(labels: DataFrame) -> DataFrame:
+    return (
         labels.select("doc_id", F.col("quality").cast("int"))
-        .where(F.col("quality").isin(0, 1))
+        .where(F.col("quality").isin(_BAD, _GOOD))
         .groupBy("doc_id")
         .agg(F.when(F.min("quality") == F.max("quality"), F.min("quality")).alias("quality"))
+        .dropna()
     )
-    draw = F.pmod(F.xxhash64(F.lit(seed), "features"), F.lit(2**52)) / 2**52
-    described = docs.select("doc_id", features_of(whole_text()).alias("features"))
-    with staging(docs.sparkSession) as stage:
-        corpus = stage(described.join(verdicts, "doc_id", "left").withColumn("draw", draw))
-        model = _fit_ranking(*_examples(corpus, max_examples), seed)
 
-        @F.arrow_udf("double")
-        def strength_of(features: pa.Array) -> pa.Array:
-            return pa.array(model.strengths(_matrix(features)))
-
-        # Ramps end at 0 and 1, so the number of steps is bounded by the weights, not by the data.
-        counts = (
-            corpus.groupBy(F.floor(strength_of("features") * _STEPS_PER_UNIT))
-            .agg(F.count("*"), *[F.count_if(F.col("quality") == label) for label in (0, 1)])
-            .collect()
-        )
-    if not counts:
-        return model
-    threshold, share = _threshold(np.array(sorted(counts)), cutoff, quantile)
-    return replace(model, threshold=threshold, quantile=share)
 
+def _examples(docs: DataFrame, verdicts: DataFrame, limit: int, seed: int) -> list[Features]:
+    """The features of at most ``limit`` bad documents, as many good ones, and those garbled."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            bad, good = (batch["text"].filter(batch["quality"].to_numpy() == q) for q in (0, 1))
+            garbled = pa.array(map(_garbled, good.to_pylist()), pa.string())
+            for kind, texts in enumerate([bad, good, garbled]):
+                for features in text_features(texts):
+                    steps = np.arange(len(features.grams) + 1)
+                    rows = [binaries(part.ravel(), steps * part.shape[1]) for part in features]
+                    yield pa.record_batch([pa.repeat(kind, steps[-1]), *rows], names)
+
+    sizes, names = dict(verdicts.groupBy("quality").count().collect()), ["kind", *Features._fields]
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**52)) / 2**52
+    # Thinning first keeps the top-k from gathering ``limit`` rows of every partition.
+    bad, good = (
+        verdicts.where((F.col("quality") == quality) & (draw < 2 * limit / sizes.get(quality, 1)))
+        .orderBy(draw, "doc_id")
+        .limit(limit)
+        for quality in (_BAD, _GOOD)
+    )
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    drawn = texts.join(F.broadcast(bad.union(good)), "doc_id").groupBy("doc_id", "quality")
+    schema = "kind bigint, surface binary, grams binary"
+    described = materialize(drawn.agg(F.min("text").alias("text")).mapInArrow(describe, schema))
+
+    def gathered(kind: int) -> Features:
+        table = described.where(F.col("kind") == kind).drop("kind").toArrow()
+        table = table.sort_by([(name, "ascending") for name in Features._fields])
+        surface, grams = (flat_bytes(column.combine_chunks())[0] for column in table.columns)
+        return Features(surface.view(np.float32).reshape(-1, N_SURFACE), grams.reshape(-1, N_GRAMS))
+
+    return [*map(gathered, (_BAD, _GOOD, _GARBLED))]
+
+
+def fit_ranking(bad: Features, good: Features, garbled: Features, seed: int = 0) -> Ranking:
+    """Learn from random pairs of examples of two different kinds."""
+    nothing = np.zeros(N_SURFACE * _RAMPS + N_GRAMS, np.float32)
+    if not (fewer := min(len(bad.grams), len(good.grams))):
+        return Ranking(np.zeros(N_SURFACE), np.ones(N_SURFACE), nothing)
+    low, high = np.quantile(np.vstack([bad.surface, good.surface]), [0.005, 0.995], axis=0)
+    ranking = Ranking(low, np.maximum(high - low, 0.01), nothing)
+    random = np.random.default_rng(seed)
+
+    def some(examples: Features) -> np.ndarray:
+        rows = random.integers(len(examples.grams), size=_EXAMPLES_PER_STEP)
+        return ranking.inputs(Features(examples.surface[rows], examples.grams[rows]))
+
+    def draw() -> np.ndarray:
+        best, worse, worst = map(some, (good, bad, garbled))
+        # Just enough of the last pairs that a line which rejects the bad rejects the garbled too.
+        return np.vstack([best - worse, best - worst, (worse - worst)[: _EXAMPLES_PER_STEP // 8]])
 
-def quality_score(model: QualityModel, cutoff: float = 0.3) -> Column:
-    """The score of the column ``text``, from 0 to 1, which is ``cutoff`` at the model's threshold.
+    return replace(ranking, weights=fit_preferences(draw, penalty=0.1 / fewer))
 
-    It depends on the text alone. A null text is scored as an empty one.
+
+def rejected_share(counts: np.ndarray, cutoff: float) -> float:
+    """The share of a corpus to reject, from its ascending histogram of (step, all, bad, good).
+
+    It is the share of bad labels, as closely as they tell it. Within that margin it is where they
+    cost least, if rejecting a good document costs ``1 - cutoff`` and keeping a bad one ``cutoff``,
+    and of several such places that with the widest gap in strength.
     """
-    shift = math.log(cutoff / (1 - cutoff)) - model.threshold
+    below, bad, good = np.vstack([np.zeros(3), np.cumsum(counts[:, 1:], axis=0)]).T
+    n_labels = max(bad[-1] + good[-1], 1)
+    share = bad[-1] / n_labels
+    misses = np.abs(below / below[-1] - share)
+    margin = max(SHARE_ERRORS * math.sqrt(share * (1 - share) / n_labels), misses.min())
+    gaps = np.pad(np.diff(counts[:, 0]), 1)
+    best = np.lexsort([-gaps, (1 - cutoff) * good - cutoff * bad, misses > margin])[0]
+    return float(below[best] / below[-1])
+
+
+def strength_at(counts: np.ndarray, quantile: float) -> tuple[float, float]:
+    """The strength at a quantile of that histogram, and the share that really lies below it."""
+    steps, shares = counts[:, 0], np.append(0, np.cumsum(counts[:, 1])) / counts[:, 1].sum()
+    edges = np.concatenate([[steps[0] - 1], (steps[:-1] + 1 + steps[1:]) / 2, [steps[-1] + 2]])
+    cut = np.searchsorted(shares, quantile, side="right") - 1
+    return float(edges[cut] / STEPS_PER_UNIT), float(shares[cut])
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(_sigmoid(model.strengths(text_features(texts)) + shift))
 
-    return score(whole_text())
+def rank_corpus(
+    docs: DataFrame,
+    labels: DataFrame,
+    cutoff: float = 0.3,
+    quantile: float | None = None,
+    max_examples: int = 8000,
+    seed: int = 0,
+) -> RankedCorpus:
+    """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1), rank all texts, and draw the line.
 
+    The weights are fitted on at most ``max_examples`` documents of each label. Each text is then
+    read once, whole, however long. The threshold lies at ``quantile`` of all strengths, by default
+    at their ``rejected_share``. Strengths count in steps of 1/64, and ties at the threshold stay.
 
-def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The rows of ``docs`` that reach the threshold, with all their columns and repeats."""
-    return docs.where(quality_score(model, cutoff=0.5) >= 0.5)
+    Labels that are null, have no document or contradict each other are ignored, and repeated ones
+    count once. Of texts under one id the least is learned from. Without both a good and a bad
+    example all documents tie; they are then kept, unless every label is bad. Null texts are empty,
+    repeated rows rank alike, other columns are ignored, and an empty table gives an empty ranking.
+    """
+    verdicts = materialize(_verdicts(labels).join(docs.select("doc_id").distinct(), "doc_id"))
+    ranking = fit_ranking(*_examples(docs, verdicts, max_examples, seed), seed)
+    strength = ranking.strength().alias("strength")
+    strengths = materialize(docs.select("doc_id", *key_columns(), strength))
+    # Inputs are bounded, so the number of steps is bounded by the weights, not by the data.
+    counts = (
+        balanced_join(strengths, verdicts, ["doc_id"], KEY, "left")
+        .groupBy(F.floor(F.col("strength") * STEPS_PER_UNIT))
+        .agg(F.count("*"), *[F.count_if(F.col("quality") == label) for label in (_BAD, _GOOD)])
+        .collect()
+    )
+    if not counts:
+        return RankedCorpus(ranking, strengths, 0.0, 0.0)
+    counts = np.array(sorted(counts))
+    quantile = rejected_share(counts, cutoff) if quantile is None else quantile
+    return RankedCorpus(ranking, strengths, *strength_at(counts, quantile))

@@ -1,5 +1,7 @@
 """The corpus operators with production parameters, each over a whole table of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +54,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def store_and_verify_tokens(docs: DataFrame, out_dir: str | None = None) -> DataFrame:
+def store_and_verify_tokens(
+    docs: DataFrame, out_dir: str | None = None, order: Sequence[Column] = ()
+) -> DataFrame:
     """Write a token store, read every document back through its index, and give its checksum."""
     spark = docs.sparkSession
-    folder = output_folder(spark, out_dir)
-    store = token_store.write_tokens(docs, tokenizer_file(TRAINING_TOKENIZER), folder, END_ID)
+    folder, tokenizer = output_folder(spark, out_dir), tokenizer_file(TRAINING_TOKENIZER)
+    store = token_store.write_tokens(docs, tokenizer, folder, END_ID, order=order)
     return store.fetch(store.catalog(spark), packed=True).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "copy"
     )
@@ -73,17 +77,16 @@ def is_held_out() -> Column:
     return fold.eqNullSafe(0)
 
 
-def trained_quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
-    """The quality model of ``docs``, learned from the labels that are not held out."""
+def ranked_by_quality(docs: DataFrame, data_dir: str) -> quality.RankedCorpus:
+    """``docs`` ranked and cut at a quantile, both learned from the labels that are not held out."""
     labels = read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out())
-    return quality.fit_quality_model(docs, labels, QUALITY_CUTOFF)
+    return quality.rank_corpus(docs, labels, QUALITY_CUTOFF)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and verdict, and whether its label was held out."""
-    docs = read_table(spark, data_dir)
-    score = quality.quality_score(trained_quality_model(docs, data_dir), QUALITY_CUTOFF)
-    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    scores = ranked_by_quality(read_table(spark, data_dir), data_dir).scores(QUALITY_CUTOFF)
+    scored = scores.select("doc_id", is_held_out().alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_CUTOFF).cast("int"))
 
 

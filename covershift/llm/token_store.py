@@ -16,7 +16,7 @@ listed, so lost executors and speculative tasks leave at worst files that nothin
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -37,7 +37,8 @@ from covershift.llm.frames import (
     write_table,
 )
 from covershift.llm.pretokens import PieceEncoder
-from covershift.operators.skew import broadcast_if_small
+from covershift.operators.skew import balanced_join, broadcast_if_small, with_row_number
+from covershift.session import materialize
 from covershift.sources.filesystem import SharedPath, connect
 
 SLOT = np.dtype(
@@ -168,9 +169,9 @@ class TokenStore:
 
 
 def _write_shards(
-    docs: DataFrame, encoder: PieceEncoder, uri: str, id_type: str, end_id: int, shard_tokens: int
+    rows: DataFrame, encoder: PieceEncoder, uri: str, id_type: str, end_id: int, shard_tokens: int
 ) -> DataFrame:
-    """Range-sort, encode and write the texts. Gives each one's place and ``row`` in its shard."""
+    """Encode and write the sorted texts. Gives each one's place in its shard."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         shard, filled = TaskContext.get().partitionId() * _SHARDS_PER_TASK, 0
@@ -185,7 +186,7 @@ def _write_shards(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         attempt = TaskContext.get().taskAttemptId()
         for shard, slices in groupby(encoded(batches), key=lambda item: item[0]):
-            n_rows = n_ids = 0
+            n_ids = 0
             with _create(uri, _shard_file(shard, attempt)) as file:
                 for _, doc_id, ids, n_tokens in slices:
                     file.write(ids)
@@ -194,40 +195,38 @@ def _write_shards(
                             "doc_id": doc_id,
                             "shard": np.full(len(doc_id), shard),
                             "attempt": np.full(len(doc_id), attempt),
-                            "row": n_rows + np.arange(len(doc_id)),
                             "offset": n_ids + offsets_of(n_tokens)[:-1],
                             "n_tokens": n_tokens,
                         }
                     )
-                    n_rows, n_ids = n_rows + len(doc_id), n_ids + len(ids)
+                    n_ids += len(ids)
 
-    names = ("doc_id", "shard", "attempt", "row", "offset", "n_tokens")
-    return (
-        docs.select(*key_columns(), F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-        .repartitionByRange(*KEY)
-        .sortWithinPartitions(*KEY)
-        .drop(*KEY)
-        .mapInArrow(write, ", ".join(f"{name} bigint" for name in names))
-    )
+    names = ("doc_id", "shard", "attempt", "offset", "n_tokens")
+    return rows.mapInArrow(write, ", ".join(f"{name} bigint" for name in names))
+
+
+def _sorted(docs: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    leading = [F.struct(*order).alias("order")] if order else []
+    text, keys = whole_text().alias("text"), ["order", *KEY] if order else KEY
+    rows = docs.select(*leading, *key_columns(), F.col("doc_id").cast("bigint"), text)
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*keys)
 
 
 def _catalog(places: DataFrame) -> DataFrame:
     """Give each written document its ``start`` in the whole store and its ``copy``."""
-    shards = places.groupBy("shard").agg(F.count("*").alias("rows"), F.sum("n_tokens").alias("ids"))
-    shards = with_totals_before(
-        shards, ["shard"], rows_before=F.col("rows"), ids_before=F.col("ids")
-    )
-    numbered = places.join(broadcast_if_small(shards), "shard").withColumns(
-        {"row": F.col("rows_before") + F.col("row"), "start": F.col("ids_before") + F.col("offset")}
-    )
-    repeated = (
-        numbered.groupBy(F.col("doc_id").alias("repeated_id"))
-        .agg(F.min("row").alias("first_row"), F.count("*").alias("n_copies"))
-        .where(F.col("n_copies") > 1)
-    )
-    copy = F.coalesce(F.col("row") - F.col("first_row"), F.lit(0))
-    joined = numbered.join(repeated, F.col("doc_id").eqNullSafe(F.col("repeated_id")), "left")
-    return joined.select("doc_id", copy.alias("copy"), *_PLACE)
+    shards = places.groupBy("shard").agg(F.sum("n_tokens").alias("ids"))
+    shards = broadcast_if_small(with_totals_before(shards, ["shard"], ids_before=F.col("ids")))
+    # Inside a struct, null ids join each other.
+    places = places.withColumn("id", F.struct("doc_id"))
+    start = F.col("ids_before") + F.col("offset")
+    placed = places.join(shards, "shard").withColumns({"start": start, "nth": F.lit(1)})
+    repeated = materialize(places.groupBy("id").count().where(F.col("count") > 1))
+    if not repeated.isEmpty():
+        single, copies = (
+            balanced_join(placed, repeated, ["id"], ["start"], how) for how in ("anti", "semi")
+        )
+        placed = single.unionByName(with_row_number(copies.drop("nth"), "nth", ["start"], ["id"]))
+    return placed.select("doc_id", (F.col("nth").cast("bigint") - 1).alias("copy"), *_PLACE)
 
 
 def _write_index(catalog: DataFrame, uri: str, part_keys: int) -> list[str | None]:
@@ -260,12 +259,13 @@ def write_tokens(
     end_id: int,
     shard_tokens: int = 2**28,
     part_keys: int = 2**17,
+    order: Sequence[Column | str] = (),
 ) -> TokenStore:
-    """Encode every text, append ``end_id``, and store the ids in ascending ``doc_id`` order.
+    """Encode every text, append ``end_id``, and store the ids by ``order`` and then ``doc_id``.
 
     Ids take two bytes if all fit, otherwise four. A shard is closed once it holds about
     ``shard_tokens``, and no document is split. A null text is empty and is stored as the end id
-    alone. Every row is stored: rows of one ``doc_id`` adjoin, in the order of their texts' hashes,
+    alone. Every row is stored: rows that tie in both follow the order of their texts' hashes,
     and null ids come last. Other columns are ignored, and an empty table gives an empty store.
     ``folder`` must be empty or absent.
     """
@@ -278,7 +278,8 @@ def write_tokens(
     for name in ("shards", "index"):
         (root / name).make_folder()
     with staging(spark) as stage:
-        places = stage(_write_shards(docs, encoder, root.uri, id_type, end_id, shard_tokens))
+        rows = _sorted(docs, order)
+        places = stage(_write_shards(rows, encoder, root.uri, id_type, end_id, shard_tokens))
         catalog = write_table(_catalog(places), f"{root}/catalog")
     index_files = _write_index(catalog, root.uri, part_keys)
     description = {"id_type": id_type, "end_id": end_id, "index_files": index_files}

@@ -6,6 +6,7 @@ from itertools import accumulate, cycle
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from covershift.llm import queries
 from covershift.llm.mixing import mix_sources
@@ -72,6 +73,32 @@ def test_turns_follow_their_finish_times_up_to_the_budget(mix, rows):
     assert sum(sizes) <= 1.5 * sum(size(text) for _, text, _ in rows)
 
 
+def test_the_turns_are_those_of_plain_queues(mix, rows):
+    draws = [F.xxhash64(F.lit(0), F.lit(epoch), "doc_key", "text_key") for epoch in range(2)]
+    docs = mix.sizes.select("queue.source", "row_no", "size", F.array(*draws).alias("draws"))
+    queues, totals, arrivals = defaultdict(list), Counter(), []
+    for doc in docs.collect():
+        queues[doc.source] += [(*draw, doc.row_no, doc.size) for draw in enumerate(doc.draws)]
+        totals[doc.source] += doc.size
+    sources = sorted(totals, key=lambda source: (source is None, source))
+    for rank, (source, weight) in enumerate(zip(sources, cycle((5, 2, 1)))):
+        sent, target = 0, reshared_targets(totals)[source]
+        for _, _, row_no, words in sorted(queues[source]):
+            if words and sent < target:
+                arrivals.append(((sent := sent + words) / weight, rank, row_no, words))
+    arrivals.sort()
+    ends, budget = accumulate(words for *_, words in arrivals), 1.5 * totals.total()
+    sent = [(turn[0], *turn[2:]) for turn, end in zip(arrivals, ends) if end <= budget]
+    assert [turn[1:] for turn in tuples(mix.turns, "position", "finish", "row_no", "size")] == sent
+
+
+def test_a_very_long_text_is_taken_whole_and_a_position_replaces_its_namesake(spark):
+    docs = documents(spark, [(1, "word " * 500_000, "a"), (2, "short one", "b")])
+    mixed = mix_sources(docs, [1]).documents("position")
+    assert mixed.columns == docs.columns
+    assert [(row.doc_id, row.position) for row in mixed.collect()] == [(2, 0), (1, 2)]
+
+
 def test_the_mixed_rows_are_those_of_the_account(mix):
     taken, mixed = Counter(), mix.documents()
     for doc_id, words in tuples(mix.account(), "doc_id", "taken"):

@@ -32,6 +32,20 @@ def test_every_stage_takes_effect(spark, tmp_path):
     folder = write_corpus(spark, tmp_path, rows, labels, [(1, question)])
     result = corpus_pipeline.run(spark, folder)
     starts, ids, sizes = zip(*tuples(result, "start", "doc_id", "n_tokens"))
-    assert list(ids) == sorted(ids) and list(starts) == [0, *accumulate(sizes[:-1])]
+    assert list(starts) == [0, *accumulate(sizes[:-1])]
     # Of 18,000 words the first source may supply 12,000, which leaves 6,000 to the second.
     assert Counter(ids) == {n: 2 - n % 2 for n in range(120)}
+    # The tokens follow the mix: five documents to two, until the first source has run dry.
+    for length in range(7, 169, 7):
+        assert sum(n % 2 for n in ids[:length]) == length * 2 // 7
+
+
+def test_a_very_long_text_goes_through_whole(spark, tmp_path):
+    rows = [(n, prose(Random(n), 150_000), "a") for n in range(2)]
+    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [], []))
+    ids, sizes = zip(*tuples(result, "doc_id", "n_tokens"))
+    assert sorted(Counter(ids).values()) == [1, 2] and min(sizes) > 150_000
+
+
+def test_an_empty_corpus_gives_an_empty_store(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).isEmpty()

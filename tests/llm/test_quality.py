@@ -1,12 +1,20 @@
 """The quality ranking, judged on labels that it has not seen. The junk here is made up."""
 
+import codecs
+from collections import Counter
+from itertools import pairwise
 from random import Random
+from string import ascii_letters
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from covershift.llm import quality, queries
+from covershift.llm.batches import window_hashes
+from covershift.llm.text_features import text_features
 from tests.builders import tuples
 from tests.llm.corpus import documents, odd_rows, prose, words
 
@@ -33,8 +41,39 @@ def labels(spark):
 
 
 @pytest.fixture(scope="module")
-def model(docs, labels):
-    return quality.fit_quality_model(docs, labels, max_examples=80)
+def ranked(docs, labels):
+    return quality.rank_corpus(docs, labels, max_examples=80)
+
+
+def plain_features(text: str) -> tuple[list[float], np.ndarray]:
+    """The features of a text's words, and its buckets."""
+    parts, data = [word.encode() for word in text.lower().split()], text.lower().encode()
+    n_words, triples = max(len(parts), 1), list(zip(parts, parts[1:], parts[2:]))
+    counts = [
+        sum(len(word.decode()) <= 3 for word in parts),
+        sum(a == b for a, b in pairwise(parts)),
+        len(parts) - len(set(parts)),
+        max(Counter(parts).values(), default=1) - 1,
+        len(triples) - len(set(triples)),
+    ]
+    lengths = [np.log(n_words), np.log1p(len(b"".join(parts).decode()) / n_words)]
+    hashes = np.array([*map(xxh3_64_intdigest, parts)], np.uint64)
+    three_bytes = [int.from_bytes(data[n : n + 3]) for n in range(len(data) - 2)]
+    kinds = [
+        [value * 0x9E3779B1 % 2**32 >> 22 for value in three_bytes],
+        [int(value) >> 54 for value in (*hashes, *window_hashes(hashes, 2))],
+    ]
+    shares = [kind.count(bucket) / max(len(kind), 1) for kind in kinds for bucket in range(1024)]
+    return lengths + [count / n_words for count in counts], 255 * np.sqrt(shares)
+
+
+def test_the_features_are_those_of_plain_counting():
+    random = Random(2)
+    texts = ["", "a", "Él él  ÉL", *(prose(random, 90) for _ in range(5)), junk(random), " "]
+    [found] = text_features(pa.array(texts))
+    surface, grams = map(np.array, zip(*map(plain_features, texts)))
+    assert found.surface[:, -7:] == pytest.approx(surface, abs=1e-6)
+    assert np.abs(found.grams - grams).max() < 0.501
 
 
 def test_preferences_recover_the_weights_that_made_them():
@@ -42,42 +81,64 @@ def test_preferences_recover_the_weights_that_made_them():
     weights, differences = np.array([2.0, -1.0, 0.0]), random.normal(size=(50_000, 3))
     upsets = random.random(len(differences)) > 1 / (1 + np.exp(-differences @ weights))
     differences[upsets] *= -1
-    assert quality.fit_preferences(differences, penalty=1e-6) == pytest.approx(weights, abs=0.06)
+    found = quality.fit_preferences(lambda: random.choice(differences, 256), penalty=1e-6)
+    assert found == pytest.approx(weights, abs=0.06)
 
 
-def test_unseen_junk_goes_and_unseen_prose_stays_with_all_its_columns(docs, model):
-    kept = quality.drop_low_quality(docs, model)
+def test_unseen_junk_goes_and_unseen_prose_stays_with_all_its_columns(docs, ranked):
+    kept = ranked.select(docs)
     assert kept.columns == docs.columns
     unseen = tuples(kept.where("doc_id BETWEEN 400 AND 599 OR doc_id = 9050"), "doc_id")
     assert unseen == [(n,) for n in range(400, 600) if n % 4] + [(9050,)] * 3
 
 
-def test_every_text_gets_a_score_that_depends_on_nothing_else(docs, model):
-    scored = docs.select(F.coalesce("text", F.lit("")), quality.quality_score(model))
-    scores = tuples(scored.toDF("text", "score"))
+def test_every_text_gets_a_score_that_depends_on_nothing_else(docs, ranked):
+    scores = tuples(ranked.scores())
     assert len(scores) == docs.count() and all(0 <= score <= 1 for _, score in scores)
-    assert len(set(scores)) == len(dict(scores))
+    again = docs.repartition(3).withColumn("text", F.coalesce("text", F.lit("")))
+    strengths = tuples(again.select("doc_id", ranked.ranking.strength()))
+    assert strengths == tuples(ranked.strengths, "doc_id", "strength")
 
 
-def test_junk_at_the_end_of_a_long_text_counts(spark, model):
+def test_junk_at_the_end_of_a_long_text_counts(spark, ranked):
     start = prose(Random(1), 20_000)
     pair = documents(spark, [(0, start), (1, start + " | ###" * 20_000)])
-    (_, clean), (_, spoilt) = tuples(pair.select("doc_id", quality.quality_score(model)))
+    (_, clean), (_, spoilt) = tuples(pair.select("doc_id", ranked.ranking.strength()))
     assert spoilt < clean
 
 
 def test_a_given_quantile_of_all_documents_is_rejected(docs, labels):
-    halving = quality.fit_quality_model(docs, labels, quantile=0.5)
-    rejected = 1 - quality.drop_low_quality(docs, halving).count() / docs.count()
+    halving = quality.rank_corpus(docs, labels, quantile=0.5)
+    rejected = 1 - halving.select(docs).count() / docs.count()
     assert rejected == pytest.approx(halving.quantile) and 0.47 < rejected <= 0.5
+    steps = np.floor(np.ravel(tuples(halving.strengths, "strength")) * quality.STEPS_PER_UNIT)
+    assert rejected == pytest.approx(np.mean(steps < steps[len(steps) // 2]))
+
+
+def test_the_line_stays_at_the_labelled_share_when_unlabelled_junk_is_added(
+    spark, docs, labels, ranked
+):
+    more = documents(spark, [(n, junk(Random(n))) for n in range(1000, 1400)])
+    diluted = quality.rank_corpus(docs.union(more), labels, max_examples=80)
+    assert diluted.threshold < ranked.threshold and abs(diluted.quantile - 0.25) < 0.07
+
+
+def test_ciphered_sample_documents_are_rejected(spark, medium_dir):
+    docs, labels = (queries.read_table(spark, medium_dir, t) for t in ("documents", "labels"))
+    ranked = queries.ranked_by_quality(docs, medium_dir)
+    good = docs.join(labels.where("quality = 1"), "doc_id").where(queries.is_held_out())
+    ciphered = F.translate("text", ascii_letters, codecs.encode(ascii_letters, "rot13"))
+    for spoilt in (ciphered, F.reverse(ciphered)):
+        kept = good.withColumn("text", spoilt).where(ranked.ranking.strength() >= ranked.threshold)
+        assert kept.count() < 0.1 * good.count()
 
 
 @pytest.mark.parametrize("known", [[], [(1, 1), (2, 1)]])
 def test_without_a_bad_example_nothing_is_rejected(spark, known):
     for rows in ([], [(1, "a"), (2, None), (3, "###")]):
         few = documents(spark, rows)
-        model = quality.fit_quality_model(few, spark.createDataFrame(known, LABELS))
-        assert quality.drop_low_quality(few, model).count() == len(rows)
+        ranked = quality.rank_corpus(few, spark.createDataFrame(known, LABELS))
+        assert ranked.select(few).count() == len(rows)
 
 
 def test_held_out_accuracy_on_the_sample_documents(spark, medium_dir, sample_result):
