@@ -1,38 +1,55 @@
 """From raw documents to token ids that are ready for training.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data
-folder. All but the last return rows of their input, with all its columns.
+folder. All but the last return rows of their input, with all its columns whatever their names.
+Every stage reads whole texts of any length, takes a null text as empty, and accepts an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from covershift.llm import decontamination, mixing, near_duplicates, quality, queries
-from covershift.llm.frames import staging
+from covershift.llm import decontamination, mixing, near_duplicates, queries
+from covershift.llm.frames import staging, stored_order
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality ranking does not reject."""
-    return quality.drop_low_quality(docs, queries.trained_quality_model(docs, sf_dir))
+    """The documents that the quality ranking does not reject.
+
+    Only the text counts, so repeated rows stay or go together. Ties at the threshold stay.
+    """
+    return queries.ranked_by_quality(docs, sf_dir).select(docs)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates."""
+    """One document of each class of near duplicates: that with the smallest id, null last.
+
+    Of repeated rows one stays, and all blank texts are one class.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no benchmark item."""
+    """The documents that hold no benchmark item.
+
+    Empty texts hold none. Rows with null or repeated ids are judged each by its own text.
+    """
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it: never, once or twice."""
+    """In the order of the mix of sources, each document as often as it is taken: up to twice.
+
+    A null source is one of its own, ties go by source, and a text without words is never taken.
+    """
     return mixing.mix_sources(docs, **queries.MIX).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token store, and give every document's place and checksum as read back from it."""
-    return queries.store_and_verify_tokens(docs)
+    """Write the token store in the order of ``docs``; give each one's place and checksum in it.
+
+    So any prefix of the tokens is as well mixed as the whole. Rows under one id, null included, are
+    numbered as copies, and an empty text is the end id alone.
+    """
+    return queries.store_and_verify_tokens(docs, order=stored_order(docs))
 
 
 STAGES = [
