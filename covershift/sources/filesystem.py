@@ -1,18 +1,30 @@
 """Single paths on whichever file system the cluster uses, through Spark's Hadoop client."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+IO_LANES = 16
+
 
 def connect(uri: str) -> tuple[FileSystem, str]:
     """For Python tasks, which have no Hadoop client: Arrow's file system and path of ``uri``."""
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def overlapped(operation: Callable, items: Sequence) -> list:
+    """``operation`` of each item, in order. Small files cost waiting, so several are in flight."""
+    lanes = [items[lane::IO_LANES] for lane in range(min(IO_LANES, len(items)))]
+    with ThreadPoolExecutor(IO_LANES) as pool:
+        done = list(pool.map(lambda lane: [*map(operation, lane)], lanes))
+    return [done[index % IO_LANES][index // IO_LANES] for index in range(len(items))]
+
+
 class SharedPath:
     """A file or folder in storage that Spark can reach."""
 
@@ -22,6 +34,11 @@ class SharedPath:
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)
 
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> "SharedPath":
+        """The path whose ``uri`` is given."""
+        return cls(spark, unquote(uri))
+
     def __str__(self) -> str:
         return self._path.toString()
 
@@ -37,6 +54,10 @@ class SharedPath:
         """Whether anything is there."""
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder is there."""
+        return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -47,6 +68,17 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def pages(self, size: int) -> Iterator[list[str]]:
+        """The names in this folder, ``size`` at a time, fetched only as they are asked for."""
+        entries, page = self._fs.listStatusIterator(self._path), []
+        while entries.hasNext():
+            page.append(entries.next().getPath().getName())
+            if len(page) == size:
+                yield page
+                page = []
+        if page:
+            yield page
+
     def make_folder(self) -> None:
         """Create this folder and its parents, if need be."""
         self._fs.mkdirs(self._path)

@@ -7,17 +7,17 @@ tree, so tasks open the files themselves through Arrow's file systems.
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covershift.session import materialize, temporary_folder
-from covershift.sources.filesystem import SharedPath, connect
+from covershift.session import temporary_folder
+from covershift.sources.filesystem import SharedPath, connect, overlapped
+from covershift.sources.listing import Tree, list_files, spread
 
 TASK_BYTES = 128 * 2**20
 
@@ -25,6 +25,8 @@ TASK_BYTES = 128 * 2**20
 _OPEN_COST_BYTES = 64 * 2**10
 _FILES_PER_BATCH = 256
 _MAX_NAME_BYTES = 255
+# Arrow's names for the stores that have no folders, and show a file only once it is closed.
+_OBJECT_STORES = ("s3", "gcs", "abfs")
 
 
 def is_safe_path(path: Column) -> Column:
@@ -37,53 +39,6 @@ def is_safe_path(path: Column) -> Column:
     )
 
 
-def _spread(paths: DataFrame, min_tasks: int = 1) -> DataFrame:
-    """A list of paths is tiny, but opening them is not: give every core a share."""
-    cores = paths.sparkSession.sparkContext.defaultParallelism
-    return paths.repartition(max(cores, min_tasks), "file_path")
-
-
-class _Tree:
-    """A task's view of the tree: it maps ``{edition}/...`` onto each edition's real folder."""
-
-    def __init__(self, uris: Mapping[str, str]):
-        self._roots = {edition: connect(uri) for edition, uri in uris.items()}
-
-    def entries(self, path: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
-        """Path and size of a folder's entries, or with ``recursive`` of all files under it.
-
-        A file gives itself. So does a folder that cannot be listed, but without a size.
-        """
-        system, real = self._locate(path)
-        try:
-            found = [system.get_file_info(real)]
-            if not found[0].is_file:
-                found = system.get_file_info(fs.FileSelector(real, True, recursive))
-        except OSError:
-            yield path, None
-        else:
-            wanted = (info for info in found if info.is_file or not recursive)
-            yield from ((path + info.path[len(real) :], info.size) for info in wanted)
-
-    def read(self, path: str | None) -> tuple[bytes | None, bool]:
-        """A file's bytes, or None if they cannot be had, and whether it is there but unreadable."""
-        if path is None or path.partition("/")[0] not in self._roots:
-            return None, False
-        system, real = self._locate(path)
-        try:
-            if not system.get_file_info(real).is_file:
-                return None, False
-            with system.open_input_stream(real, compression=None) as stream:
-                return stream.read(), False
-        except OSError:
-            return None, True
-
-    def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
-        edition, slash, rest = path.partition("/")
-        system, root = self._roots[edition]
-        return system, root + slash + rest
-
-
 class InputFolders:
     """The folders in which the map makers deliver: one per edition, with a folder per county.
 
@@ -101,21 +56,24 @@ class InputFolders:
         names = [entry.base_name for entry in system.get_file_info(fs.FileSelector(base))]
         return cls(spark, {name: f"{root}/{name}" for name in names})
 
+    def listing(self) -> DataFrame:
+        """``file_path`` and ``size`` of every file. A folder that cannot be listed has no size."""
+        return list_files(self._spark, self._uris)
+
     def read(self, suffix: str = "") -> DataFrame:
-        """What ``fetch`` gives for every file whose name ends in ``suffix``; no other is opened.
+        """What ``fetch`` gives for every file whose name ends in ``suffix``; no other is opened."""
+        return self.read_where(F.col("file_path").endswith(suffix))
 
-        Each edition is listed by a task of its own, the counties are walked in parallel, and the
-        files are dealt into tasks of ``TASK_BYTES``. A folder that cannot be listed is a row that
-        is ``unreadable``.
+    def read_where(self, is_wanted: Column) -> DataFrame:
+        """What ``fetch`` gives for the rows of the ``listing`` that are wanted.
+
+        The files are dealt into tasks of ``TASK_BYTES``. A folder that cannot be listed is a row
+        that is ``unreadable``.
         """
-        names = F.lit(list(self._uris)).cast("array<string>")
-        editions = self._spark.range(len(self._uris), numPartitions=max(len(self._uris), 1))
-        editions = editions.select(names[F.col("id").cast("int")].alias("file_path"))
-        listing = self._list(_spread(self._list(editions, recursive=False)), recursive=True)
         unlisted = F.isnull("size")
-        listing = materialize(listing.where(F.col("file_path").endswith(suffix) | unlisted))
+        listing = self.listing().where(is_wanted | unlisted)
         cost = listing.agg(F.sum(F.col("size") + _OPEN_COST_BYTES)).first()[0] or 0
-        files = self._open(_spread(listing, cost // TASK_BYTES + 1))
+        files = self._open(spread(listing, cost // TASK_BYTES + 1))
         return files.withColumn("unreadable", F.col("unreadable") | unlisted).drop("size")
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
@@ -123,35 +81,22 @@ class InputFolders:
 
         Nothing is listed.
         """
-        return self._open(_spread(wanted))
+        return self._open(spread(wanted))
 
     @contextmanager
     def fetching_batches(self, wanted: DataFrame) -> Iterator[Callable[[int], DataFrame]]:
         """A function that does ``fetch`` for the rows of one ``batch`` of ``wanted``."""
         yield lambda batch: self.fetch(wanted.where(F.col("batch") == batch))
 
-    def _list(self, folders: DataFrame, recursive: bool) -> DataFrame:
-        uris = self._uris
-        schema = pa.schema({"file_path": pa.string(), "size": pa.int64()})
-
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tree = _Tree(uris)
-            paths = (path for batch in batches for path in batch["file_path"].to_pylist())
-            entries = (entry for path in paths for entry in tree.entries(path, recursive))
-            while part := list(islice(entries, _FILES_PER_BATCH)):
-                yield pa.record_batch([*map(list, zip(*part, strict=True))], schema)
-
-        return folders.mapInArrow(list_folders, "file_path string, size bigint")
-
     def _open(self, wanted: DataFrame) -> DataFrame:
         uris = self._uris
 
         def read_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tree = _Tree(uris)
+            tree = Tree(uris)
             for batch in batches:
                 for start in range(0, len(batch), _FILES_PER_BATCH):
                     part = batch.slice(start, _FILES_PER_BATCH)
-                    content, failed = zip(*map(tree.read, part["safe_path"].to_pylist()))
+                    content, failed = zip(*overlapped(tree.read, part["safe_path"].to_pylist()))
                     part = part.append_column("content", pa.array(content, pa.binary()))
                     yield part.append_column("unreadable", pa.array(failed))
 
@@ -201,6 +146,29 @@ class ArchivedFiles:
 FileSource = InputFolders | ArchivedFiles
 
 
+def put_files(system: fs.FileSystem, files: Iterable[tuple[str, pa.Buffer]]) -> None:
+    """Write pairs of a path and its bytes, several at a time, making each folder once.
+
+    On an object store a file is a single request. Elsewhere it is written aside and then renamed.
+    """
+
+    def put(file: tuple[str, pa.Buffer]) -> None:
+        with system.open_output_stream(file[0], compression=None) as stream:
+            stream.write(file[1])
+
+    def put_and_rename(file: tuple[str, pa.Buffer]) -> None:
+        partial = f"{posixpath.dirname(file[0])}/.{uuid.uuid4().hex}.partial"
+        put((partial, file[1]))
+        system.move(partial, file[0])
+
+    files = list(files)
+    if system.type_name in _OBJECT_STORES:
+        overlapped(put, files)
+    else:
+        overlapped(system.create_dir, list({posixpath.dirname(path) for path, _ in files}))
+        overlapped(put_and_rename, files)
+
+
 def write_files(files: DataFrame, root: str) -> DataFrame:
     """``files`` without ``content``, which an action writes to each ``file_path`` under ``root``.
 
@@ -212,13 +180,8 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = connect(uri)
         for batch in batches:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["content"], strict=True):
-                folder = posixpath.dirname(f"{base}/{path}")
-                partial = f"{folder}/.{uuid.uuid4().hex}.partial"
-                system.create_dir(folder)
-                with system.open_output_stream(partial, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                system.move(partial, f"{base}/{path}")
+            paths = (f"{base}/{path}" for path in batch["file_path"].to_pylist())
+            put_files(system, zip(paths, (content.as_buffer() for content in batch["content"])))
             yield batch.drop_columns(["content"])
 
     path = F.col("file_path")
