@@ -1,4 +1,4 @@
-"""How right the maps are, going by what people saw on the ground at randomly drawn pixels.
+"""How right the maps are, going by what people saw on the ground at single pixels.
 
 Areas are adjusted with the stratified estimator of Olofsson et al., "Good practices for estimating
 area and assessing accuracy of land change" (2014), in which each mapped class is a stratum.
@@ -8,27 +8,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from covershift.functions.area import or_zero, pixels_to_acres, sum_or_zero
-from covershift.operators.legend import ClassAxis
-from covershift.operators.pixels import CHIP, chip_place, count_sequences, pixel_position
+from covershift.functions.arrays import record
+from covershift.operators.legend import ClassAxis, Legend, is_change
+from covershift.operators.pixels import (
+    CHIP,
+    chip_place,
+    count_sequences,
+    map_periods,
+    pixel_position,
+)
+from covershift.operators.skew import balanced_join
+from covershift.schemas import PAIR, RASTER
+from covershift.session import materialize
 
 _POOLED_MAP = ["edition", "map_year"]
 
 
 def ground_samples(points: DataFrame, chips: DataFrame, axis: ClassAxis) -> DataFrame:
-    """The class ``seen`` at each random point, beside the one ``mapped`` there by each edition.
+    """The class ``seen`` at each point, beside the one ``mapped`` there by each edition.
 
-    Only a pixel's latest reading of a year counts, and only if it names a configured class.
+    Only a pixel's latest reading of a year and design counts, and only if it names a known class.
     """
     latest = F.max_by(axis.position("seen_class"), F.struct("seen_at", "point_id"))
     return (
-        points.where(F.col("design") == "random")
-        .groupBy("unit_id", "map_year", "x", "y")
+        points.groupBy("design", "unit_id", "map_year", "x", "y")
         .agg(latest.alias("seen"))
         .select("*", *chip_place())
         .join(chips, ["unit_id", "map_year", *CHIP])
         .withColumn("mapped", pixel_position(F.col("pixels")[F.col("index")], axis))
         .dropna(subset=["seen", "mapped"])
-        .select("unit_id", *_POOLED_MAP, "x", "y", "seen", "mapped")
+        .select("design", "unit_id", *_POOLED_MAP, "x", "y", "seen", "mapped")
     )
 
 
@@ -41,7 +50,8 @@ def map_accuracy(
     stays where it is, so the total area never changes. ``error_acres`` is one standard error.
     """
     areas = count_sequences(chips, _POOLED_MAP, {"mapped": "pixels"}, axis)
-    samples = ground_samples(points, chips, axis).select(*_POOLED_MAP, "mapped", "seen")
+    drawn = points.where(F.col("design") == "random")
+    samples = ground_samples(drawn, chips, axis).select(*_POOLED_MAP, "mapped", "seen")
     stratum = Window.partitionBy(*_POOLED_MAP, "mapped")
     confusion = (
         samples.withColumn("n", F.lit(1))
@@ -71,3 +81,56 @@ def map_accuracy(
             F.sqrt(sum_or_zero(variance, is_seen)).alias("error_acres"),
         )
     )
+
+
+def ground_sites(points: DataFrame, chips: DataFrame, axis: ClassAxis) -> DataFrame:
+    """The ``mapped`` and the ``seen`` pair of each pixel that was read at both dates of a raster.
+
+    Chips are never paired: only the single pixels that somebody has read are.
+    """
+    dates = Window.partitionBy("design", "unit_id", "edition", "x", "y").orderBy("map_year")
+    pairs = {
+        side: record(from_ord=F.col(side), to_ord=F.lead(side).over(dates))
+        for side in ("mapped", "seen")
+    }
+    spans = (
+        ground_samples(points, chips, axis)
+        .withColumns(pairs | {"late_year": F.lead("map_year").over(dates)})
+        .withColumnRenamed("map_year", "early_year")
+    )
+    return balanced_join(spans, materialize(map_periods(chips)), RASTER, ["x", "y"])
+
+
+def check_transitions(points: DataFrame, chips: DataFrame, legend: Legend) -> DataFrame:
+    """Per edition, design and transition: how much that is mapped is real, and how much is missed.
+
+    Designs are kept apart, because points that were picked for looking wrong are no fair sample.
+    """
+    mapped, seen, pair = F.col("mapped"), F.col("seen"), F.struct(*PAIR)
+    early_ok, late_ok = (mapped[date] == seen[date] for date in PAIR)
+    conditions = {
+        "n_mapped": mapped == pair,
+        "n_real": (mapped == pair) & early_ok & late_ok,
+        "n_early_wrong": (mapped == pair) & ~early_ok & late_ok,
+        "n_late_wrong": (mapped == pair) & early_ok & ~late_ok,
+        "n_both_wrong": (mapped == pair) & ~early_ok & ~late_ok,
+        "n_seen": seen == pair,
+        "n_missed": (seen == pair) & (mapped["from_ord"] == mapped["to_ord"]),
+    }
+    return (
+        ground_sites(points, chips, legend.axis)
+        .select("*", F.inline(F.array_distinct(F.array(mapped, seen))))
+        .where(is_change())
+        .groupBy("edition", "design", *PAIR)
+        .agg(*[F.count_if(condition).alias(name) for name, condition in conditions.items()])
+        .join(legend.rules, PAIR, "left")
+        .select(
+            "edition",
+            "design",
+            *legend.axis.pair_labels(),
+            "severity",
+            *conditions,
+            F.try_divide("n_real", "n_mapped").alias("real_share"),
+            F.try_divide("n_missed", "n_seen").alias("missed_share"),
+        )
+    )

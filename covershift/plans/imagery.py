@@ -78,3 +78,9 @@ def map_accuracy(spark: SparkSession, data_dir: str, measures: Measures = Measur
     return accuracy.map_accuracy(
         inputs["ground_points"], inputs["cover_chips"], inputs.legend.axis, measures.pixel_area_m2
     )
+
+
+def ground_check_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each mapped change is real, which date is wrong if not, and what change is missed."""
+    inputs = Inputs(spark, data_dir)
+    return accuracy.check_transitions(inputs["ground_points"], inputs["cover_chips"], inputs.legend)

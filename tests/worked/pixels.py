@@ -62,3 +62,26 @@ def map_accuracy():
         ("2024ed", 2013, "Grass", 0, 0, 1, 0, None, 0, 5 / ACRE, 5 / ACRE),
         ("2024ed", 2013, "Road", 3 / ACRE, 0, 0, 0, None, None, 3 / ACRE, 0),
     ]
+
+
+def ground_check_transitions():
+    # Pixels 0 to 3 are mapped as marsh turning to grass, 4 as unchanged, and 5 not at all in 2018.
+    maps = {2013: [2] * 6, 2018: [3, 3, 3, 3, 2], 2021: [0] * 5 + [1]}
+    chips = [_chip("2024ed", year, values) for year, values in maps.items()]
+    seen = {
+        2013: ["Marsh", "Grass", "Marsh", "Road", "Marsh", "Marsh"],
+        2018: ["Grass", "Grass", "Marsh", "Water", "Grass", "Grass"],
+        2021: [None] * 5 + ["Water"],
+    }
+    readings = [(year, x, "random", name, 1) for year in seen for x, name in enumerate(seen[year])]
+    readings += [(2013, 0, "random", "Road", 0), (2013, 1, "flagged", "Marsh", 9)]
+    readings += [(2013, 0, "flagged", "Marsh", 0), (2018, 0, "flagged", "Grass", 0)]
+    points = [
+        (point_id, COUNTY, year, x, 0, design, name, hours(hour))
+        for point_id, (year, x, design, name, hour) in enumerate(readings)
+    ]
+    return {"cover_chips": chips, "ground_points": points}, [
+        ("2024ed", "random", "MAR", "GRA", "invalid", 4, 1, 1, 1, 1, 2, 1, 0.25, 0.5),
+        ("2024ed", "random", "ROA", "WAT", None, 0, 0, 0, 0, 0, 1, 0, None, 0),
+        ("2024ed", "flagged", "MAR", "GRA", "invalid", 1, 1, 0, 0, 0, 1, 0, 1, 0),
+    ]
