@@ -1,14 +1,11 @@
-"""Chaining the seed matches of two word sequences, and aligning the sequences along a chain."""
+"""Chaining the seed matches of two word sequences in collinear order, with a cost for gaps."""
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import islice, product
 from typing import NamedTuple
 
 import numpy as np
 
-MAX_GAP_EDITS = 16
-
 
 class Anchor(NamedTuple):
     """``size`` words that match from ``x`` in one sequence and from ``y`` in the other."""
@@ -18,16 +15,6 @@ class Anchor(NamedTuple):
     size: int
 
 
-class Alignment(NamedTuple):
-    """Half-open spans of both sequences, and the word edits that turn one into the other."""
-
-    start: int
-    end: int
-    source_start: int
-    source_end: int
-    edits: int
-
-
 class _PrefixMaximum:
     """A Fenwick tree: the largest value offered at any of the first so many places."""
 
@@ -91,113 +78,3 @@ def chains(anchors: Sequence[Anchor], gap_cost: float, overlap: int) -> Iterator
             chain.append(Anchor(x + trim, y + trim, size - trim))
         if chain:
             yield chain
-
-
-def _wavefronts(words: list[int], other: list[int]) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2... edits, how far into ``words`` an alignment reaches on each diagonal."""
-    front, n_words, n_other = {0: 0}, len(words), len(other)
-    while front:
-        following = {}
-        for diagonal, x in front.items():
-            y = x + diagonal
-            while x < n_words and y < n_other and words[x] == other[y]:
-                x, y = x + 1, y + 1
-                front[diagonal] = x
-            if x < n_words and following.get(diagonal - 1, -1) <= x:
-                following[diagonal - 1] = x + 1
-            if y < n_other:
-                if x < n_words and following.get(diagonal, -1) <= x:
-                    following[diagonal] = x + 1
-                if following.get(diagonal + 1, -1) < x:
-                    following[diagonal + 1] = x
-        yield front
-        front = following
-
-
-def gap_edits(words: list[int], other: list[int]) -> float:
-    """The edit distance, or infinity above ``MAX_GAP_EDITS``: such a gap ends a passage."""
-    diagonal = len(other) - len(words)
-    if abs(diagonal) <= MAX_GAP_EDITS:
-        for edits, front in enumerate(islice(_wavefronts(words, other), MAX_GAP_EDITS + 1)):
-            if front.get(diagonal) == len(words):
-                return edits
-    return np.inf
-
-
-def _extensions(words: np.ndarray, other: np.ndarray, patience: int) -> list[tuple[int, int, int]]:
-    """The words of both sequences, and the edits, by which an alignment can be continued.
-
-    There is one for each number of edits, until ``patience`` more have brought no gain. It ends in
-    a match and has a match for every two edits, which tells it from a word that agrees by chance.
-    """
-    words, other = words.tolist(), other.tolist()
-    fronts = _wavefronts(words, other)
-    exact = next(fronts)[0]
-    found, best_score, best_edits = [(exact, exact, 0)], exact, 0
-    for edits, front in enumerate(fronts, start=1):
-        ends = [
-            (reach, reach + diagonal, edits)
-            for diagonal, reach in front.items()
-            if 2 * (reach + max(diagonal, 0) - exact) >= 3 * edits
-            and words[reach - 1] == other[reach + diagonal - 1]
-        ]
-        if ends:
-            found.append(max(ends))
-            if (score := found[-1][0] - 2 * edits) > best_score:
-                best_score, best_edits = score, edits
-        if edits - best_edits >= patience:
-            break
-    return found
-
-
-def _extended(
-    core: Alignment, lefts: list[tuple], rights: list[tuple], edit_share: float, min_words: int
-) -> Alignment | None:
-    """The passage around ``core`` in which the matches most outnumber the edits, if any."""
-    x, x_end, y, y_end, edits = core
-    candidates = (
-        Alignment(x - a[0], x_end + b[0], y - a[1], y_end + b[1], edits + a[2] + b[2])
-        for a, b in product(lefts, rights)
-    )
-    return max(
-        (c for c in candidates if (n := c.end - c.start) >= min_words if c.edits <= edit_share * n),
-        key=lambda c: (c.end - c.start - 2 * c.edits, -c.edits),
-        default=None,
-    )
-
-
-def align(
-    words: np.ndarray,
-    other: np.ndarray,
-    chain: Sequence[Anchor],
-    edit_share: float,
-    reach: int,
-    min_words: int,
-) -> Iterator[Alignment]:
-    """The passages along a chain: ``min_words`` or more, with at most ``edit_share`` edits a word.
-
-    The gaps between anchors are aligned exactly, and each stretch is extended outwards by at most
-    ``reach`` words at each end. Edits may crowd anywhere, as long as the whole keeps to its share.
-    A stretch that gives no passage is split at its costliest gap.
-    """
-    patience = max(int(edit_share * min_words), 1)
-    within = [np.count_nonzero(words[x : x + n] != other[y : y + n]) for x, y, n in chain]
-    between = [
-        gap_edits(words[a.x + a.size : b.x].tolist(), other[a.y + a.size : b.y].tolist())
-        for a, b in zip(chain, chain[1:])
-    ]
-    breaks = [index + 1 for index, edits in enumerate(between) if edits == np.inf]
-    stretches = list(zip([0, *breaks], [*breaks, len(chain)]))
-    while stretches:
-        low, high = stretches.pop()
-        (x, y, _), last, gaps = chain[low], chain[high - 1], between[low : high - 1]
-        x_end, y_end = last.x + last.size, last.y + last.size
-        core = Alignment(x, x_end, y, y_end, int(sum(within[low:high]) + sum(gaps)))
-        lefts = _extensions(words[:x][::-1][:reach], other[:y][::-1][:reach], patience)
-        rights = _extensions(words[x_end:][:reach], other[y_end:][:reach], patience)
-        if passage := _extended(core, lefts, rights, edit_share, min_words):
-            yield passage
-        elif gaps:
-            worst = np.flatnonzero(np.equal(gaps, max(gaps)))
-            middle = low + 1 + int(worst[len(worst) // 2])
-            stretches += [(low, middle), (middle, high)]

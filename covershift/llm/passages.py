@@ -3,7 +3,8 @@
 Seeds are word k-mers, one at every word. Every occurrence of a seed is joined to its first
 occurrence in the corpus, so a passage in n documents gives n matches, not all pairs. The matches of
 two documents are chained in collinear order, with a cost for gaps, and the words around every
-chain, even one of a single seed, are fetched and aligned.
+chain, even one of a single seed, are fetched and aligned. An alignment that runs to the end of
+those words is made again over both whole texts.
 
 In a large corpus the seeds of a passage may each have come first in a different document, and then
 none leads to the one that has the whole passage. So the search runs once more, over just the shared
@@ -13,17 +14,17 @@ sure that no run of ``min_words`` words is left in two documents.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covershift.llm.alignment import Budget, Chains, Strand, align_uncovered
 from covershift.llm.batches import (
-    binaries,
     changes,
     lists,
     merge_spans,
@@ -33,23 +34,19 @@ from covershift.llm.batches import (
     ranges,
     runs,
     sliced,
-    split_words,
-    whole_groups,
 )
-from covershift.llm.chaining import Alignment, Anchor, align, chains
-from covershift.llm.frames import (
-    KEY,
-    Stage,
-    fetch,
-    hot_keys,
-    key_columns,
-    staging,
-    whole_text,
-    with_group_facts,
-)
-from covershift.llm.seeds import BUCKET_SEEDS, CODE, seed_hashes, seed_matches, word_codes
+from covershift.llm.chaining import Anchor, chains
+from covershift.llm.frames import KEY, Stage, fetch, hot_keys, key_columns, staging, whole_text
+from covershift.llm.parcels import stable_order
+from covershift.llm.seeds import ANCHORS, CODE, find_anchors, seed_hashes, shelve, word_codes
+from covershift.operators.skew import broadcast_if_small
 from covershift.session import materialize
 
+SPAN = ("start", "end", "source_start", "source_end", "edits")
+
+Seeds = Iterator[tuple[np.ndarray, np.ndarray]]
+
+_AT_ONCE = 2**19
 _WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
 
 
@@ -57,181 +54,92 @@ _WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
 class PassageSearch:
     """A passage has ``min_words`` or more, with at most ``max_edit_share`` edits a word.
 
-    Any ``seed_words`` unchanged words in a row are a seed.
+    Any ``seed_words`` unchanged words in a row are a seed. An alignment grows from its seeds until
+    it is ``overdraft`` edits above its share.
     """
 
     min_words: int = 50
     max_edit_share: float = 0.2
     seed_words: int = 6
     gap_cost: float = 0.1
-
-    @property
-    def min_bigrams(self) -> int:
-        """The pairs of adjacent words that any passage keeps, as an edit breaks two at most."""
-        return int(self.min_words * (1 - 2 * self.max_edit_share)) - 1
-
-    @property
-    def reach(self) -> int:
-        """How far beyond the ends of its chain an alignment is followed."""
-        return 2 * self.min_words
+    overdraft: int = 10
 
 
-def _coded(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by the codes of its ``words``, and number the rows as ``node``."""
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            words = split_words(batch["text"])
-            codes = binaries(words.hashes.astype(CODE), words.offsets)
-            yield batch.select([*KEY, "doc_id"]).append_column("words", codes)
-
-    coded = texts.mapInArrow(code, "doc_key bigint, text_key bigint, doc_id bigint, words binary")
-    return coded.withColumn("node", F.monotonically_increasing_id())
-
-
-def _matches(seeds: DataFrame) -> DataFrame:
-    """Each seed at ``x`` of a ``node`` that an earlier ``source`` has first, at ``y``."""
-    facts = [
-        F.min(F.struct("doc_key", "node", "place")).alias("first"),
-        F.max("doc_key").alias("last_key"),
-    ]
-    first_key = F.col("first.doc_key")
-    is_later = F.col("doc_key") > first_key
-    return (
-        with_group_facts(seeds, "seed", ["node"], facts, F.col("last_key") > first_key)
-        .where(is_later)
-        .select("node", "first.node", F.explode("places"), "first.place", is_later)
-        .toDF("node", "source", "x", "y", "is_later")
-    )
+def _windows_in_rows(offsets: np.ndarray, width: int) -> np.ndarray:
+    return ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
 
 
-def _anchors(matches: DataFrame, seed_words: int) -> DataFrame:
-    """The runs of consecutive ``matches``, each as its first match and its ``size`` in words."""
-
-    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, ["node", "source"]):
-            node, source, x, y = (column.to_numpy() for column in batch.columns[:4])
-            is_first = changes(node, source, y - x)
-            is_first[1:] |= np.diff(x) > 1
-            first, count = runs(is_first)
-            sizes = x[first + count - 1] - x[first] + seed_words
-            yield batch.take(first).append_column("size", pa.array(sizes))
-
-    schema = "node bigint, source bigint, x int, y int, is_later boolean, size int"
-    return (
-        matches.repartition("node")
-        .sortWithinPartitions("node", "source", F.col("y") - F.col("x"), "x")
-        .mapInArrow(join_up, schema)
-    )
-
+def _all_seeds(batch: pa.RecordBatch, search: PassageSearch) -> Seeds:
+    codes, offsets = word_codes(batch)
+    places = _windows_in_rows(offsets, search.seed_words)
+    yield places, seed_hashes(codes, search.seed_words)[places]
 
-def _annotated(coded: DataFrame, anchors: DataFrame, passages: DataFrame) -> DataFrame:
-    """The documents that share seeds, with their spans ``borrowed``, ``lent`` and ``passages``."""
 
-    def spans(frame: DataFrame, node: str, start: str, end: Column, name: str) -> DataFrame:
-        span = F.struct(F.col(start).alias("start"), end.alias("end"))
-        return frame.select(F.col(node).alias("node"), span.alias(name))
+def _flat(batch: pa.RecordBatch, *columns: str) -> list[np.ndarray]:
+    """The row of each element of some parallel lists, and the elements."""
+    rows = np.repeat(np.arange(len(batch)), batch[columns[0]].value_lengths().fill_null(0))
+    return [rows, *(batch[name].flatten().to_numpy() for name in columns)]
 
-    known = (
-        spans(anchors, "node", "x", F.col("x") + F.col("size"), "borrowed")
-        .unionByName(spans(anchors, "source", "y", F.col("y") + F.col("size"), "lent"), True)
-        .unionByName(spans(passages, "node", "start", F.col("end"), "passages"), True)
-        .groupBy("node")
-        .agg(*(F.collect_set(name).alias(name) for name in ("borrowed", "lent", "passages")))
-    )
-    return coded.select("doc_key", "node", "words").join(known, "node")
 
+def _words_ahead(starts: np.ndarray, ends: np.ndarray, n_words: int) -> np.ndarray:
+    """For each word, the most words from it on that lie in one of the spans; 0 if it is in none."""
+    furthest = np.arange(n_words)
+    np.maximum.at(furthest, starts, ends)
+    return np.maximum.accumulate(furthest) - np.arange(n_words)
 
-def _spans(column: pa.Array, offsets: np.ndarray) -> list[np.ndarray]:
-    """The starts and ends of each row's spans, among the words of all rows laid end to end."""
-    base = offsets[column.value_parent_indices().to_numpy()]
-    return [base + side.to_numpy() for side in column.flatten().flatten()]
 
+def _in_anchors(batch: pa.RecordBatch, offsets: np.ndarray, borrowed_only: bool) -> np.ndarray:
+    rows, source, x, size = _flat(batch, "source", "x", "size")
+    if borrowed_only:
+        size = size * (source != batch["node"].to_numpy()[rows])
+    return _words_ahead(offsets[rows] + x, offsets[rows] + x + size, offsets[-1])
 
-def _inside(column: pa.Array, offsets: np.ndarray, width: int) -> np.ndarray:
-    """Whether the ``width`` words from each word on lie in one of the spans."""
-    starts, ends = _spans(column, offsets)
-    edges = starts, ends - width + 1
-    opened, closed = (np.bincount(edge, minlength=offsets[-1] + 1) for edge in edges)
-    return np.cumsum(opened - closed)[:-1] > 0
 
+def _in_passages(batch: pa.RecordBatch, offsets: np.ndarray) -> np.ndarray:
+    rows, starts, ends = _flat(batch, "starts", "ends")
+    return _words_ahead(offsets[rows] + starts, offsets[rows] + ends, offsets[-1])
 
-def _seed_rows(
-    batch: pa.RecordBatch, offsets: np.ndarray, chosen: np.ndarray, seeds: np.ndarray
-) -> pa.RecordBatch:
-    """A row for each ``seed`` of each document, with its first ``place`` and all its ``places``.
 
-    The ``seeds`` stand at the ascending words ``chosen``.
-    """
-    order = np.argsort(seeds, kind="stable")
-    seeds, rows = seeds[order], np.searchsorted(offsets, chosen, "right")[order] - 1
-    places = (chosen[order] - offsets[rows]).astype(np.int32)
-    first, counts = runs(changes(seeds, rows))
-    return (
-        batch.select(["doc_key", "node"])
-        .take(rows[first])
-        .append_column("seed", pa.array(seeds[first].view(np.int64)))
-        .append_column("place", pa.array(places[first]))
-        .append_column("places", lists(places, offsets_of(counts)))
-    )
-
-
-def _open_windows(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
+def _open_windows(batch: pa.RecordBatch, search: PassageSearch) -> Seeds:
     """As seeds, the windows of ``min_words`` that have only shared seeds, in no passage."""
     codes, offsets = word_codes(batch)
     width, n_seeds = search.min_words, search.min_words - search.seed_words + 1
-    borrowed, lent = (_inside(batch[n], offsets, search.seed_words) for n in ("borrowed", "lent"))
-    n_shared = offsets_of(borrowed | lent)
-    chosen = np.flatnonzero(n_shared[n_seeds:] - n_shared[:-n_seeds] == n_seeds)
-    chosen = chosen[chosen + width <= offsets[np.searchsorted(offsets, chosen, "right")]]
-    chosen = chosen[~_inside(batch["passages"], offsets, width)[chosen]]
-    yield _seed_rows(batch, offsets, chosen, seed_hashes(codes, width)[chosen])
+    n_shared = offsets_of(_in_anchors(batch, offsets, borrowed_only=False) >= search.seed_words)
+    chosen = _windows_in_rows(offsets, width)
+    chosen = chosen[n_shared[chosen + n_seeds] - n_shared[chosen] == n_seeds]
+    chosen = chosen[_in_passages(batch, offsets)[chosen] < width]
+    yield chosen, seed_hashes(codes, width)[chosen]
 
 
-def _previous(values: np.ndarray) -> np.ndarray:
-    """The index at which each value last occurred before, or -1."""
-    order = np.argsort(values, kind="stable")
+def _previous(hashes: np.ndarray) -> np.ndarray:
+    """The index at which each hash last occurred before, or -1."""
+    order = stable_order((hashes >> np.uint64(1)).view(np.int64))
     previous = np.empty_like(order)
-    previous[order] = np.where(changes(values[order]), -1, np.roll(order, 1))
+    previous[order] = np.where(changes(hashes[order]), -1, np.roll(order, 1))
     return previous
 
 
-def _open_pairs(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """As seeds, the pairs of borrowed seeds within ``min_words`` that passages do not cover.
+def _open_pairs(batch: pa.RecordBatch, search: PassageSearch) -> Seeds:
+    """As seeds, the pairs of borrowed seeds within ``min_words`` that no passage covers.
 
     A pair stands at its first seed. Two seeds of one borrowed span would only lead to its source
     again, and a seed that came first here already leads all later documents to this one.
     """
     codes, offsets = word_codes(batch)
-    width = search.seed_words
-    starts, ends = map(np.sort, _spans(batch["borrowed"], offsets))
-    counts = ends - starts - width + 1
-    places = ranges(starts, counts)
+    width, borrowed = search.seed_words, _in_anchors(batch, offsets, borrowed_only=True)
+    places = np.flatnonzero(borrowed >= width)
     seeds = seed_hashes(codes, width)[places]
-    previous, span_ends = _previous(seeds), np.repeat(ends, counts)
-    row_ends = offsets[np.searchsorted(offsets, places, "right")]
-    uncovered = np.flatnonzero(np.append(~_inside(batch["passages"], offsets, 1), True))
-    cover_ends = uncovered[np.searchsorted(uncovered, places)]
-    low = np.searchsorted(places + width, np.maximum(span_ends, cover_ends), "right")
+    previous, row_ends = _previous(seeds), offsets[np.searchsorted(offsets, places, "right")]
+    known_to = places + np.maximum(borrowed, _in_passages(batch, offsets))[places]
+    low = np.searchsorted(places + width, known_to, "right")
     high = np.searchsorted(places + width, np.minimum(places + search.min_words, row_ends), "right")
     n_pairs = np.maximum(high - low, 0)
-    for start, length in portions(n_pairs, BUCKET_SEEDS):
+    for start, length in portions(n_pairs, _AT_ONCE):
         part = np.arange(start, start + length)
         first, second = np.repeat(part, n_pairs[part]), ranges(low[part], n_pairs[part])
         is_new = previous[second] < low[first]
         first, second = first[is_new], second[is_new]
-        yield _seed_rows(batch, offsets, places[first], mix(seeds[first]) + seeds[second])
-
-
-def _reseeded(annotated: DataFrame, choose: Callable, search: PassageSearch) -> DataFrame:
-    """The seeds that ``choose`` picks from what may be shared and is in no passage yet."""
-
-    def reseed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "words"):
-            yield from choose(batch, search)
-
-    schema = "doc_key bigint, node bigint, seed bigint, place int, places array<int>"
-    return annotated.mapInArrow(reseed, schema)
+        yield places[first], mix(seeds[first]) + seeds[second]
 
 
 def _covering(
@@ -247,81 +155,114 @@ def _covering(
     return order[is_first | np.append(is_first[1:], True)]
 
 
+def _chain_rows(anchors: np.ndarray, seed_words: int, gap_cost: float) -> pa.RecordBatch:
+    """The chains of rows of node, source, x, y and size. Most pairs have but one anchor."""
+    starts, counts = runs(changes(anchors[:, 0], anchors[:, 1]))
+    pairs = starts[counts == 1].tolist()
+    sizes, links = [1] * len(pairs), []
+    for start, count in zip(starts[counts > 1].tolist(), counts[counts > 1].tolist()):
+        own = [*map(Anchor._make, anchors[start : start + count, 2:].tolist())]
+        for chain in chains(own, gap_cost, seed_words - 1):
+            pairs.append(start)
+            sizes.append(len(chain))
+            links += (value for link in chain for value in link)
+    values = np.append(anchors[starts[counts == 1], 2:], np.array(links, np.int64))
+    listed = lists(values.astype(np.int32), 3 * offsets_of(sizes))
+    node, source = anchors[pairs, :2].T
+    return pa.record_batch({"node": node, "source": source, "chain": listed})
+
+
 def _chained(anchors: DataFrame, seed_words: int, gap_cost: float) -> DataFrame:
-    """All chains of each pair of documents, as ``anchors`` of x, y and size in turn."""
+    """Each ``chain`` of each pair of documents, as the x, y and size of its anchors in turn."""
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A pair has no more anchors than its later document has seeds.
-        for batch in whole_groups(batches, ["node", "source"]):
-            columns = [column.to_numpy() for column in batch.columns]
-            table, found = np.column_stack(columns)[_covering(*columns)].tolist(), []
-            for pair, rows in groupby(table, lambda row: row[:2]):
-                own = [Anchor(*row[2:]) for row in rows]
-                for links in chains(own, gap_cost, seed_words - 1) if own[1:] else [own]:
-                    found.append((*pair, [value for link in links for value in link]))
-            yield pa.record_batch([*map(pa.array, zip(*found))], ["node", "source", "anchors"])
-
+        for batch in batches:
+            for start, count in portions(batch["x"].value_lengths().to_numpy(), _AT_ONCE):
+                rows, *fields = _flat(batch.slice(start, count), *ANCHORS)
+                table = np.column_stack([batch["node"].to_numpy()[start + rows], *fields])
+                if len(table := table[table[:, 0] != table[:, 1]]):
+                    yield _chain_rows(table[_covering(*table.T)], seed_words, gap_cost)
+
+    return anchors.mapInArrow(chain, "node bigint, source bigint, chain array<int>")
+
+
+def _with_words(pairs: DataFrame, docs: DataFrame, reach: Column | None = None) -> DataFrame:
+    """Add both documents' words: all, or those within ``reach`` of the first of the ``chains``."""
+
+    def excerpt(words: str, axis: int) -> dict[str, Column]:
+        chain, size = F.col("chains")[0], F.shiftright(F.octet_length(words), 1)
+        start, end = F.lit(0), size
+        if reach is not None:
+            start = F.greatest(chain[axis] - reach, start)
+            end = F.element_at(chain, axis - 3) + F.element_at(chain, -1) + reach
+        part = F.substring(words, start * CODE.itemsize + 1, (end - start) * CODE.itemsize)
+        return {words: part, f"{words}_before": start, f"{words}_follow": end < size}
+
+    sources = docs.select("node", "doc_key", "doc_id", "words")
+    sources = sources.toDF("source", "source_key", "source_id", "source_words")
     return (
-        anchors.where("is_later")
-        .drop("is_later")
-        .repartition("node")
-        .sortWithinPartitions("node", "source")
-        .mapInArrow(chain, "node bigint, source bigint, anchors array<bigint>")
+        fetch(pairs, docs, hot_keys(pairs, "node"), ["source", "chains"])
+        .withColumns(excerpt("words", 0))
+        .transform(fetch, sources, hot_keys(pairs, "source"), ["node", "chains"])
+        .withColumns(excerpt("source_words", 1))
+        .where(F.col("doc_key") > F.col("source_key"))
     )
 
 
-def _shared_bigrams(batch: pa.RecordBatch) -> np.ndarray:
-    """For each row, how many pairs of adjacent ``words`` occur in its ``source_words`` too."""
+def _alignments(batch: pa.RecordBatch, budget: Budget) -> Iterator[tuple[np.ndarray, dict]]:
+    """Rows of the batch, with the ``SPAN`` of a passage or with a ``chain`` that is left open."""
+    counts, listed = batch["chains"].value_lengths().to_numpy(), batch["chains"].flatten()
+    rows, n_anchors = np.repeat(np.arange(len(batch)), counts), listed.value_lengths().to_numpy()
+    x, y, size = listed.flatten().to_numpy().astype(np.int64).reshape(-1, 3).T
 
-    def bigrams(column: str) -> np.ndarray:
-        codes, offsets = word_codes(batch, column)
-        rows = np.repeat(np.arange(len(batch)), np.diff(offsets))
-        keys = rows[1:] << 32 | codes[:-1].astype(np.int64) << 16 | codes[1:]
-        return np.sort(keys[rows[1:] == rows[:-1]])
+    def strand(words: str) -> tuple[Strand, np.ndarray]:
+        codes, offsets = word_codes(batch, words)
+        before, follow = (np.array(batch[f"{words}_{side}"]) for side in ("before", "follow"))
+        bounds, is_cut = np.array([offsets[:-1], offsets[1:]]), np.array([before > 0, follow])
+        return Strand(codes, bounds, is_cut).of(rows), (offsets[:-1] - before)[rows]
 
-    own, theirs = bigrams("words"), bigrams("source_words")
-    is_shared = theirs.take(np.searchsorted(theirs, own), mode="clip") == own
-    return np.bincount(own[is_shared] >> 32, minlength=len(batch))
+    (own, x_zero), (other, y_zero) = strand("words"), strand("source_words")
+    x, y = x + np.repeat(x_zero, n_anchors // 3), y + np.repeat(y_zero, n_anchors // 3)
+    placed, ranks = Chains(x, y, size, offsets_of(n_anchors // 3)), ranges(0, counts)
+    zeros = np.array([x_zero, x_zero, y_zero, y_zero, np.zeros_like(rows)])
+    for (*spans, chain), left_open in align_uncovered(own, other, placed, ranks, budget):
+        yield rows[chain], dict(zip(SPAN, spans - zeros[:, chain]))
+        yield rows[left_open], {"chain": listed.take(left_open)}
 
 
-def _aligned(chained: DataFrame, coded: DataFrame, search: PassageSearch) -> DataFrame:
-    """Fetch the words around each staged chain from both documents, and align them."""
-
-    def around(words: str, axis: int) -> Column:
-        anchors = F.col("anchors")
-        start = F.greatest(anchors[axis] - search.reach, F.lit(0))
-        end = F.element_at(anchors, axis - 3) + F.element_at(anchors, -1) + search.reach
-        return F.substring(words, start * CODE.itemsize + 1, (end - start) * CODE.itemsize)
-
-    def alignments(anchors: list[int], words: bytes, source_words: bytes) -> Iterator[np.ndarray]:
-        x_base, y_base = (max(start - search.reach, 0) for start in anchors[:2])
-        triples = zip(anchors[::3], anchors[1::3], anchors[2::3])
-        chain = [Anchor(x - x_base, y - y_base, size) for x, y, size in triples]
-        sequences = (np.frombuffer(codes, CODE) for codes in (words, source_words))
-        limits = search.max_edit_share, search.reach, search.min_words
-        for found in align(*sequences, chain, *limits):
-            yield np.add(found, [x_base, x_base, y_base, y_base, 0])
+def _aligned(pairs: DataFrame, search: PassageSearch) -> DataFrame:
+    budget = Budget(search.min_words, search.max_edit_share, search.overdraft)
+    ids = ["node", "source", *KEY, "doc_id", "source_id"]
+    schema = pa.schema(dict.fromkeys([*ids, *SPAN], pa.int64()) | {"chain": pa.list_(pa.int32())})
 
     def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "words"):
-            batch = batch.filter(_shared_bigrams(batch) >= search.min_bigrams)
-            rows = zip(*(batch[name].to_pylist() for name in ("anchors", "words", "source_words")))
-            found = [(i, *spans) for i, row in enumerate(rows) for spans in alignments(*row)]
-            if found:
-                indices, *spans = np.array(found, np.int64).T
-                yield pa.record_batch([*batch.select(ids).take(indices).columns, *spans], names)
-
-    ids = ["node", *KEY, "doc_id", "source_id"]
-    names = [*ids, *Alignment._fields]
-    own = coded.select("node", *KEY, "doc_id", "words")
-    sources = coded.select("node", "doc_id", "words").toDF("source", "source_id", "source_words")
-    return (
-        fetch(chained, own, hot_keys(chained, "node"), ["anchors"])
-        .withColumn("words", around("words", 0))
-        .transform(fetch, sources, hot_keys(chained, "source"), ["node", "anchors"])
-        .withColumn("source_words", around("source_words", 1))
-        .mapInArrow(align_all, ", ".join(f"{name} bigint" for name in names))
-    )
+            for rows, found in _alignments(batch, budget):
+                found |= {name: batch[name].take(rows) for name in ids}
+                columns = [found.get(f.name, pa.nulls(len(rows), f.type)) for f in schema]
+                yield pa.record_batch(columns, schema)
+
+    columns = [*(f"{name} bigint" for name in (*ids, *SPAN)), "chain array<int>"]
+    return pairs.mapInArrow(align_all, ", ".join(columns))
+
+
+def _passages(
+    chained: DataFrame, docs: DataFrame, search: PassageSearch, stage: Stage
+) -> DataFrame:
+    """Align every chain on the words that its budget could use up, and if need be on all."""
+    singly, chain = stage(chained).withColumn("chains", F.array("chain")), F.col("chains")[0]
+    span = F.element_at(chain, -3) + F.element_at(chain, -1) - chain[0]
+    reach = (3 * (search.overdraft + search.max_edit_share * span)).cast("int")
+    tried = stage(_aligned(_with_words(singly.drop("chain"), docs, reach), search))
+    found, left_open = tried.where(F.isnull("chain")), tried.where(F.isnotnull("chain"))
+    if left_open.isEmpty():
+        return found
+    # A pair has no more chains than its later document has seeds.
+    gathered = F.sort_array(F.collect_list("chain")).alias("chains")
+    pairs = stage(left_open.groupBy("node", "source").agg(gathered))
+    needed = pairs.select(F.explode(F.array("node", "source")).alias("node")).distinct()
+    whole = docs.join(broadcast_if_small(needed), "node", "left_semi")
+    return found.union(stage(_aligned(_with_words(pairs, whole), search)))
 
 
 def _outermost(passages: DataFrame, min_words: int) -> DataFrame:
@@ -329,7 +270,7 @@ def _outermost(passages: DataFrame, min_words: int) -> DataFrame:
 
     Of those that start within ``min_words``, the first to start and the last to end will do.
     """
-    ids, span = [*KEY, "doc_id", "source_id"], F.struct(*Alignment._fields)
+    ids, span = [*KEY, "doc_id", "source_id"], F.struct(*SPAN)
     first = F.min_by(span, F.struct("start", -F.col("end"), "edits", span))
     last = F.min_by(span, F.struct(-F.col("end"), "start", "edits", span))
     return (
@@ -349,22 +290,27 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     ``start``, ``end``, ``source_start`` and ``source_end`` are half-open spans of words, and
     ``edits`` counts the words inserted, deleted or replaced. Case and white space make no
     difference. Null ids come last, and rows under one id are not compared with each other. Null,
-    empty and short texts have no passages, and other columns are ignored.
+    empty and short texts have no passages, texts of any length are searched whole, and other
+    columns are ignored.
     """
     with staging(docs.sparkSession) as stage:
         short, long, gap_cost = search.seed_words, search.min_words, search.gap_cost
-        coded = stage(_coded(_texts(docs)))
-        anchors = stage(_anchors(seed_matches(coded, short, stage), short))
-        found = stage(_aligned(stage(_chained(anchors, short, gap_cost)), coded, search))
-        annotated = stage(_annotated(coded, anchors, found))
-        windows, pairs = (
-            stage(_chained(_anchors(_matches(stage(seeds)), size), size, gap_cost))
-            for seeds, size in [
-                (_reseeded(annotated, _open_windows, search), long),
-                (_reseeded(annotated, _open_pairs, search), short),
-            ]
-        )
-        rest = stage(_aligned(windows.union(pairs), coded, search))
+        coded, shelving = shelve(_texts(docs), stage)
+
+        def anchored(rows: DataFrame, seeds, width: int, **options) -> DataFrame:
+            seeding = partial(seeds, search=search)
+            return find_anchors(rows, shelving, seeding, width, stage, **options)
+
+        words = coded.select("node", "words")
+        anchors = stage(anchored(words, _all_seeds, short, n_shares=2))
+        found = _passages(_chained(anchors, short, gap_cost), coded, search, stage)
+        spans = F.collect_set(F.struct("start", "end"))
+        covered = found.groupBy("node").agg(*(spans[n].alias(f"{n}s") for n in ("start", "end")))
+        known = words.join(anchors.drop("y"), "node").join(covered, "node", "left")
+        known = stage(shelving.arranged(known))
+        windows = _chained(anchored(known, _open_windows, long), long, gap_cost)
+        pairs = anchored(known, _open_pairs, short, several_at_a_place=True)
+        rest = _passages(windows.union(_chained(pairs, short, gap_cost)), coded, search, stage)
         return materialize(_outermost(found.union(rest), long))
 
 

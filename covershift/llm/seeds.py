@@ -1,14 +1,20 @@
 """Joining every run of a few words to its first occurrence in the corpus.
 
-There is a seed at every word and most occur once, so seeds travel packed into buckets by hash, and
-only the repeated ones become rows. A slice of the corpus sends each of its seeds once and keeps the
-repeats in a bucket of its own, so a frequent seed does not crowd one task.
+Documents are sorted onto shelves of about half a million words, so that one number, its address,
+tells where a word stands and which of two came first. There is a seed at every word, so seeds
+travel in parcels, at about ten bytes each, to a bucket by their hash, and the matches travel back
+to their shelf. A shelf sends each of its seeds once and keeps the repeats in a private bucket, so a
+frequent seed does not crowd one task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +22,51 @@ from covershift.llm.batches import (
     binaries,
     changes,
     flat_bytes,
+    lists,
     mix,
+    offsets_of,
     runs,
     sliced,
-    whole_groups,
+    split_words,
     window_hashes,
 )
-from covershift.llm.frames import Stage, shuffle_partitions
+from covershift.llm.frames import KEY, Stage, shuffle_partitions, staging
+from covershift.llm.parcels import PARCEL, Fields, Route, stable_order
 
 # A word is 16 bits of its hash, which mistakes one edit in 65,536 for a match.
 CODE = np.dtype("<u2")
-BUCKET_SEEDS = 2**19
+BUCKET_SEEDS = 2**21
+ANCHORS = ("source", "x", "y", "size")
 
-_FIELDS = {"seed": np.uint64, "doc_key": np.int64, "node": np.int64, "place": np.int32}
+_MIN_BUCKET_BITS = 8
+# What tells the seeds of one bucket apart. One in half a million meets a false match, which no
+# alignment then confirms.
+_SEED_BITS = 40
+_TAG_BITS = 24
+
+# A function that gives, for some rows of one shelf, ascending places among their words and the
+# hashes of the seeds that stand there.
+Seeding = Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray]]]
+
+
+@dataclass(frozen=True)
+class Shelving:
+    """An address is a shelf, a row on it, and a place in that row. The first two are a ``node``."""
+
+    n_words: int
+    shelf_bits: int
+    row_bits: int
+    place_bits: int
+
+    @property
+    def address_bits(self) -> int:
+        """The bits of a whole address."""
+        return self.shelf_bits + self.row_bits + self.place_bits
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with those of each shelf together and in order."""
+        shelf = F.shiftright("node", self.row_bits)
+        return rows.repartition(shuffle_partitions(rows), shelf).sortWithinPartitions("node")
 
 
 def word_codes(batch: pa.RecordBatch, column: str = "words") -> tuple[np.ndarray, np.ndarray]:
@@ -39,84 +77,146 @@ def word_codes(batch: pa.RecordBatch, column: str = "words") -> tuple[np.ndarray
 
 def seed_hashes(codes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive words."""
-    return window_hashes(mix(codes.astype(np.uint64)), width)
-
-
-def _repeats(seed: np.ndarray, *rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The indices of the occurrences that are not their seed's first by ``rank``, and of that."""
-    order = np.argsort(seed)
-    is_new = changes(seed[order])
-    shared = order[~(is_new & np.roll(is_new, -1))]
-    shared = shared[np.lexsort([column[shared] for column in (*rank[::-1], seed)])]
-    is_first = changes(seed[shared])
-    starts, counts = runs(is_first)
-    return shared[~is_first], np.repeat(shared[starts], counts - 1)
-
-
-def _packed(batch: pa.RecordBatch, width: int, n_buckets: int) -> pa.RecordBatch:
-    """The seeds of one slice, a row for each bucket. The slice's own has a negative number."""
-    codes, offsets = word_codes(batch)
-    rows = np.repeat(np.arange(len(batch)), np.diff(offsets))
-    chosen = np.flatnonzero(np.arange(len(codes)) + width <= offsets[1:][rows])
-    rows, seed = rows[chosen], seed_hashes(codes, width)[chosen]
-    ids = (batch[name].to_numpy()[rows] for name in ("doc_key", "node"))
-    columns = [seed, *ids, (chosen - offsets[rows]).astype(np.int32)]
-    later, first = _repeats(*columns)
-    sent = np.delete(np.arange(len(seed)), later)
-    bucket = (seed[sent] % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(bucket, kind="stable")
-    starts, _ = runs(changes(bucket[order]))
-    numbers = np.append(bucket[order[starts]].astype(np.int64), ~batch["node"][0].as_py())
-    entries = np.concatenate([sent[order], first[changes(first)], later])
-    bounds = np.append(starts, [len(sent), len(entries)])
-    packs = (binaries(column[entries], bounds) for column in columns)
-    return pa.record_batch([pa.array(numbers), *packs], ["bucket", *_FIELDS])
-
-
-def seed_matches(coded: DataFrame, width: int, stage: Stage) -> DataFrame:
-    """Each repeated seed at ``x`` of a ``node``, and the ``source`` that has it first, at ``y``.
-
-    ``coded`` is staged, with ``doc_key``, ``node`` and the codes of its ``words``. A match
-    ``is_later`` unless its source has the same ``doc_key``.
+    return window_hashes(mix(np.arange(2**16, dtype=np.uint64))[codes], width)
+
+
+def shelve(texts: DataFrame, stage: Stage) -> tuple[DataFrame, Shelving]:
+    """``texts`` in order, with the codes of their ``words`` for ``text``, and a ``node``."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            words = split_words(batch["text"])
+            codes = binaries(words.hashes.astype(CODE), words.offsets)
+            yield batch.select([*KEY, "doc_id"]).append_column("words", codes)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shelf, batch in enumerate(sliced(batches, "words")):
+            place = TaskContext.get().partitionId(), shelf, np.arange(len(batch))
+            for name, values in zip(("part", "shelf", "row"), place):
+                batch = batch.append_column(name, pa.array(np.full(len(batch), values)))
+            yield batch
+
+    schema = "doc_key bigint, text_key bigint, doc_id bigint, words binary"
+    with staging(texts.sparkSession) as scratch:
+        # The serial number lets the copies of one row spread over several ranges.
+        coded = texts.mapInArrow(code, schema).withColumn("serial", F.monotonically_increasing_id())
+        in_order = scratch(coded).repartitionByRange(shuffle_partitions(texts), *KEY, "serial")
+        in_order = in_order.sortWithinPartitions(*KEY, "serial").drop("serial")
+        docs = stage(in_order.mapInArrow(number, f"{schema}, part long, shelf long, row long"))
+    size = F.shiftright(F.octet_length("words"), 1)
+    figures = docs.agg(F.sum(size), F.max(size), *map(F.max, ("part", "shelf", "row"))).first()
+    n_words, longest, last_part, last_shelf, last_row = (figure or 0 for figure in figures)
+    highest = (last_part + 1) * (last_shelf + 1) - 1, last_row, longest
+    shelving = Shelving(n_words, *(number.bit_length() for number in highest))
+    if shelving.address_bits > 63:
+        raise ValueError(f"In so large a corpus, a text of {longest} words must be split")
+    shelf = F.col("part") * (last_shelf + 1) + F.col("shelf")
+    node = F.shiftleft(shelf, shelving.row_bits) + F.col("row")
+    return docs.select(*KEY, "doc_id", node.alias("node"), "words"), shelving
+
+
+def _first_occurrences(chunks: Iterable[Fields]) -> Iterator[Fields]:
+    """Of one bucket's seeds in corpus order, the repeated ones: address, first address and seed."""
+    known = np.empty(0, np.int64), np.empty(0, np.int64)
+    for chunk in chunks:
+        seeds, addresses = map(np.concatenate, zip(known, chunk))
+        order = stable_order(seeds)
+        seeds, addresses = seeds[order], addresses[order]
+        starts, counts = runs(changes(seeds))
+        known, is_shared = (seeds[starts], addresses[starts]), np.repeat(counts > 1, counts)
+        if is_shared.any():
+            yield addresses[is_shared], np.repeat(known[1], counts)[is_shared], seeds[is_shared]
+
+
+def _resolved(later: np.ndarray, first: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """``first``, followed once more where the first on a shelf repeats one on another."""
+    repeats = np.flatnonzero(later != first)
+    on_shelf = np.flatnonzero(first >= later.min())
+    if len(repeats):
+        keys = (later[repeats] - later.min()) << _TAG_BITS | tags[repeats]
+        wanted = (first[on_shelf] - later.min()) << _TAG_BITS | tags[on_shelf]
+        order = stable_order(keys)
+        found = order.take(np.searchsorted(keys[order], wanted), mode="clip")
+        first = first.copy()
+        first[on_shelf] = np.where(keys[found] == wanted, first[repeats[found]], first[on_shelf])
+    return first
+
+
+def _anchor_rows(later: np.ndarray, first: np.ndarray, width: int, bits: int) -> pa.RecordBatch:
+    """Join the matches that overlap or adjoin on one diagonal, and list them by document."""
+    order = stable_order(later)
+    order = order[stable_order((later - first)[order])]
+    later, first = later[order], first[order]
+    starts, counts = runs(changes(later - first) | (np.diff(later, prepend=0) > width))
+    in_order = stable_order(later[starts])
+    starts, last = starts[in_order], (starts + counts - 1)[in_order]
+    (node, x), (source, y) = (np.divmod(side[starts], 2**bits) for side in (later, first))
+    rows, counts = runs(changes(node))
+    fields = source, x, y, later[last] - later[starts] + width
+    columns = [lists(field, offsets_of(counts)) for field in fields]
+    return pa.record_batch([pa.array(node[rows]), *columns], ["node", *ANCHORS])
+
+
+def find_anchors(
+    docs: DataFrame,
+    shelving: Shelving,
+    seeding: Seeding,
+    width: int,
+    stage: Stage,
+    n_shares: int = 1,
+    several_at_a_place: bool = False,
+) -> DataFrame:
+    """For each ``node`` that shares seeds, its ``ANCHORS``: runs of seeds of ``width`` words.
+
+    ``size`` words from ``x`` stood first at ``y`` of ``source``. That is the node itself where they
+    came first here. The seeds are matched in ``n_shares``, one after the other, to save disk.
     """
-    n_words = (coded.agg(F.sum(F.octet_length("words"))).first()[0] or 0) // CODE.itemsize
-    n_tasks = max(n_words // BUCKET_SEEDS, coded.sparkSession.sparkContext.defaultParallelism)
-    n_buckets = max(n_tasks, shuffle_partitions(coded))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_packed(batch, width, n_buckets) for batch in sliced(batches, "words"))
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, ["bucket"]):
-            buckets = batch["bucket"].to_numpy()
-            for start, count in zip(*runs(changes(buckets))):
-                packs = batch.slice(start, count)
-                seed, key, node, at = (flat_bytes(packs[n])[0].view(t) for n, t in _FIELDS.items())
-                later, first = _repeats(seed, key, node, at)
-                is_local = np.full(len(later), buckets[start] < 0)
-                found = node[later], node[first], at[later], at[first], key[later] > key[first]
-                yield pa.record_batch([*map(pa.array, (*found, is_local))], names)
-
-    names = ["node", "source", "x", "y", "is_later", "is_local"]
-    types = ["bigint", "bigint", "int", "int", "boolean", "boolean"]
-    found = stage(
-        coded.select("doc_key", "node", "words")
-        .mapInArrow(pack, ", ".join(["bucket bigint", *(f"{name} binary" for name in _FIELDS)]))
-        .repartition(n_tasks, "bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(match, ", ".join(map(" ".join, zip(names, types))))
-    )
-    # The first occurrence in a slice may itself repeat one in another slice.
-    across = found.where(~F.col("is_local")).drop("is_local")
-    onward = across.toDF("source", "origin", "y", "origin_y", "is_source_later")
-    return across.union(
-        found.where("is_local")
-        .join(onward, ["source", "y"], "left")
-        .select(
-            "node",
-            F.coalesce("origin", "source"),
-            "x",
-            F.coalesce("origin_y", "y"),
-            F.col("is_later") | F.coalesce("is_source_later", F.lit(False)),
-        )
-    )
+    n_buckets = shelving.n_words // BUCKET_SEEDS
+    bucket_bits = max(n_buckets.bit_length(), _MIN_BUCKET_BITS)
+    seed_bits, address_bits = min(bucket_bits + _SEED_BITS, 63), shelving.address_bits
+    n_tasks, place_bits = max(n_buckets, shuffle_partitions(docs)), shelving.place_bits
+    out = Route([seed_bits, address_bits], bucket_bits, shelving.row_bits + place_bits, n_tasks)
+    tag_bits = _TAG_BITS if several_at_a_place else 0
+    back = Route([address_bits, address_bits, tag_bits], shelving.shelf_bits, 0, n_tasks)
+
+    def seeds_of(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[Fields]:
+        for batch in batches:
+            nodes = batch["node"].to_numpy()
+            for start, count in zip(*runs(changes(nodes >> shelving.row_bits))):
+                shelf = batch.slice(start, count)
+                _, offsets = word_codes(shelf)
+                bases = (nodes[start : start + count] << place_bits) - offsets[:-1]
+                bases = np.repeat(bases, np.diff(offsets))
+                for places, hashes in seeding(shelf):
+                    own = np.flatnonzero(hashes.astype(np.uint8) % n_shares == share)
+                    if len(own):
+                        seeds = hashes[own] >> np.uint64(64 - seed_bits)
+                        yield seeds.view(np.int64), places[own] + bases[places[own]]
+
+    def matches(share: int) -> DataFrame:
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for seeds, addresses in seeds_of(batches, share):
+                origin, order = int(addresses[0]), stable_order(seeds)
+                is_first = changes(seeds[order])
+                firsts, repeated = order[is_first], order[~(is_first & np.roll(is_first, -1))]
+                yield out.pack([seeds[firsts], addresses[firsts]], origin)
+                if len(repeated):
+                    yield out.pack([seeds[repeated], addresses[repeated]], origin, private=True)
+
+        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for bucket, chunks in groupby(out.unpack(batches), lambda chunk: chunk[0]):
+                for fields in _first_occurrences(chunk[2] for chunk in chunks):
+                    order = stable_order(fields[0])
+                    yield back.pack([field[order] for field in fields], abs(bucket))
+
+        return out.deliver(docs.mapInArrow(send, PARCEL)).mapInArrow(match, PARCEL)
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, chunks in groupby(back.unpack(batches), lambda chunk: chunk[0]):
+            later, first, tags = map(np.concatenate, zip(*(chunk[2] for chunk in chunks)))
+            yield _anchor_rows(later, _resolved(later, first, tags), width, place_bits)
+
+    *earlier, last = map(matches, range(n_shares))
+    found = reduce(DataFrame.union, map(stage, earlier), last)
+    schema = ", ".join(["node bigint", *(f"{name} array<bigint>" for name in ANCHORS)])
+    return back.deliver(found).mapInArrow(join_up, schema)

@@ -1,18 +1,21 @@
 """Chaining and alignment against quadratic versions, and passage search on planted copies."""
 
 from collections import defaultdict
-from itertools import product
+from itertools import combinations, product
 from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from covershift.llm import queries
-from covershift.llm.chaining import Anchor, chain_scores, gap_edits
-from covershift.llm.passages import find_passages, remove_passages
+from covershift.llm.alignment import gap_edits
+from covershift.llm.chaining import Anchor, chain_scores
+from covershift.llm.passages import SPAN, find_passages, remove_passages
 from tests.builders import tuples
 from tests.llm.corpus import documents, edited, odd_rows, prose, words
+from tests.running import configured
 
 
 def edit_distance(one: list, other: list) -> int:
@@ -45,9 +48,15 @@ def test_the_tree_finds_the_chains_that_trying_all_predecessors_does(anchors):
 
 
 @settings(max_examples=300)
-@given(*[st.lists(st.integers(0, 2), max_size=14)] * 2)
-def test_gaps_cost_their_edit_distance(one, other):
-    assert gap_edits(one, other) == edit_distance(one, other)
+@given(st.lists(st.tuples(*[st.lists(st.integers(0, 2), max_size=60)] * 2), min_size=1, max_size=4))
+def test_gaps_cost_their_edit_distance_within_their_budget(gaps):
+    sides = list(zip(*gaps))
+    own, other = (np.array([*sum(side, []), 0]) for side in sides)
+    x, y = (np.cumsum([0, *map(len, side)]) for side in sides)
+    bounds, distances = np.array([x[:-1], x[1:], y[:-1], y[1:]]), [*map(edit_distance, *sides)]
+    assert gap_edits(own, other, bounds, np.array(distances)).tolist() == distances
+    replacing = [max(map(len, gap)) for gap in gaps]
+    assert gap_edits(own, other, bounds, np.array(distances) - 1).tolist() == replacing
 
 
 @pytest.fixture(scope="module")
@@ -115,6 +124,72 @@ def test_one_seed_is_enough_and_one_edit_too_many_is_not(spark):
     assert tuples(found, "doc_id", "source_id", "start", "end", "edits") == [(1, 0, 31, 81, 10)]
 
 
+def best_local_alignment(own: list[str], other: list[str]) -> tuple[int, int, int]:
+    """Start, end and edits in ``own`` where its words most outnumber twice the edits."""
+    above, best = [(0, 0, 0)] * (len(other) + 1), (0, 0, 0, 0)
+    for end, word in enumerate(own, start=1):
+        row = [(0, end, 0)]
+        for j, theirs in enumerate(other):
+            steps = [(above[j], 1, word != theirs), (above[j + 1], 1, 1), (row[j], 0, 1)]
+            grown = [(s + n - 2 * cost, start, e + cost) for (s, start, e), n, cost in steps]
+            row.append(max((0, end, 0), *grown))
+            best = max(best, (row[-1][0], -end, *row[-1][1:]))
+        above = row
+    return best[2], -best[1], best[3]
+
+
+def with_bursts(random: Random, passage: list[str]) -> list[str]:
+    """``passage`` with a sixth of its words replaced, inserted or deleted, in up to four bursts."""
+    copy, n_bursts = list(passage), random.randint(1, 4)
+    size = len(passage) // 6 // n_bursts
+    for _ in range(n_bursts):
+        at = random.randrange(len(copy) - size)
+        n_out, n_in = random.choice([(size, size), (0, size), (size, 0)])
+        copy[at : at + n_out] = words(random, n_in)
+    return copy
+
+
+def test_the_search_finds_what_aligning_all_pairs_does(spark, monkeypatch):
+    monkeypatch.setattr("covershift.llm.batches.SLICE_BYTES", 2000)
+    monkeypatch.setattr("covershift.llm.parcels.FAN_OUT_BITS", 3)
+    monkeypatch.setattr("covershift.llm.parcels.CHUNK_BYTES", 0)
+    random = Random(6)
+    originals = [words(random, random.randint(45, 200)) for _ in range(30)]
+    rows = embedded(random, originals + [with_bursts(random, passage) for passage in originals])
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = tuples(find_passages(documents(spark, rows)), "doc_id", "source_id", *SPAN)
+    texts, covered = [text.split() for _, text in rows], defaultdict(set)
+    for doc_id, source_id, start, end, source_start, source_end, edits in found:
+        spans = texts[doc_id][start:end], texts[source_id][source_start:source_end]
+        assert edit_distance(*spans) <= edits and end - start >= max(50, 5 * edits)
+        covered[source_id, doc_id].update(range(start, end))
+    n_passages, bigrams = 0, [set(zip(text, text[1:])) for text in texts]
+    for earlier, later in combinations(range(len(rows)), 2):
+        # An edit breaks two pairs of adjacent words, so a passage keeps 29 of them at least.
+        if len(bigrams[earlier] & bigrams[later]) > 20:
+            start, end, edits = best_local_alignment(texts[later], texts[earlier])
+            if end - start >= max(50, 5 * edits):
+                n_passages += 1
+                assert covered[earlier, later] >= set(range(start, end))
+    assert n_passages > 20
+
+
+def test_long_bursts_and_long_stretches_without_a_seed_are_crossed(spark):
+    random, quotes = Random(7), []
+    edits = [
+        (90, lambda passage: passage[:45] + words(random, 17) + passage[45:]),
+        (1600, lambda passage: passage[:800] + words(random, 400) + passage[800:]),
+        (600, lambda passage: replaced(passage, range(10, 597, 6))),
+        (5000, lambda passage: replaced(passage, range(3, 4990, 6))),
+        (700, lambda passage: replaced(passage, {*range(300, 350), *range(350, 697, 6)})),
+    ]
+    for size, edit in edits:
+        quotes += [passage := words(random, size), edit(passage)]
+    found = find_passages(documents(spark, embedded(random, quotes)))
+    whole = [(n, n - 1, 31, 31 + len(quotes[n])) for n in range(1, len(quotes), 2)]
+    assert sorted(set(tuples(found, "doc_id", "source_id", "start", "end"))) == whole
+
+
 def test_a_passage_in_a_third_of_all_rows_stays_only_in_the_first(spark, as_if_large):
     random = Random(1)
     passage = prose(random, 60)
@@ -155,8 +230,9 @@ def test_an_edited_passage_is_found_although_its_phrases_came_earlier_elsewhere(
     assert set(tuples(found, "doc_id", "source_id", "start", "end")) == set(expected)
 
 
-def test_a_text_that_repeats_itself_is_covered_by_few_passages(spark):
-    docs = documents(spark, [(1, "la " * 60), (2, "la " * 5000)])
+@pytest.mark.parametrize("n_before", [60, 4000])
+def test_a_text_that_repeats_itself_is_covered_by_few_passages(spark, n_before):
+    docs = documents(spark, [(1, "la " * n_before), (2, "la " * 5000)])
     found = tuples(find_passages(docs), "start", "end")
     assert {word for span in found for word in range(*span)} == set(range(5000))
     assert len(found) <= 2 * 5000 / 50
