@@ -8,6 +8,7 @@ from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from covershift.operators.legend import ClassAxis
 from covershift.plans import (
     corrections,
     findings,
@@ -19,8 +20,10 @@ from covershift.plans import (
     review,
     stages,
     statistics,
+    stored_sheets,
 )
 from covershift.plans.folder_review import FolderReview
+from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import TABLES, Outputs
 from covershift.session import start_session
 from covershift.settings import SHARED_CODE_MODES, Measures, Settings
@@ -118,8 +121,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> int:
-    result = jobs()[options.job](spark, options.tables, **_job_arguments(options))
+def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -127,14 +129,42 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _run(spark: SparkSession, options: argparse.Namespace) -> int:
+    return _deliver(jobs()[options.job](spark, options.tables, **_job_arguments(options)), options)
+
+
+def _axis(spark: SparkSession, options: argparse.Namespace) -> ClassAxis:
+    if options.settings:
+        return FolderReview(spark, options.settings).legend.axis
+    return ClassAxis.of(Inputs(spark, options.tables)["cover_classes"])
+
+
+def _load_sheets(spark: SparkSession, options: argparse.Namespace) -> int:
+    rows = stored_sheets.load_sheets(spark, options.folder, _axis(spark, options))
+    return _deliver(rows, options)
+
+
+def _compare(spark: SparkSession, options: argparse.Namespace) -> int:
+    runs = options.old, options.new
+    moved = stored_sheets.compare_sheet_folders(spark, *runs, _axis(spark, options), options.out)
+    _preview("Positions that differ", moved)
+    return 0
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> int:
     Outputs(spark, options.out)[options.table].read(options.county).show(options.rows, False)
     return 0
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
-    for folder in Outputs(spark, options.out)[options.table].compact().superseded():
-        print(folder)
+def _runs(spark: SparkSession, options: argparse.Namespace) -> int:
+    runs = Outputs(spark, options.out)[options.table].runs()
+    _preview("Runs", runs.drop("columns").orderBy("run", ascending=False))
+    return 0
+
+
+def _rewrite(spark: SparkSession, options: argparse.Namespace) -> int:
+    table = Outputs(spark, options.out)[options.table]
+    print(f"The runs of {table.path} before run={table.rewrite()} are no longer read")
     return 0
 
 
@@ -207,10 +237,29 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--rows", type=int, default=_PREVIEW_ROWS)
     show.set_defaults(action=_show)
 
-    compact = commands.add_parser("compact", help="merge a table's writes; list unused folders")
-    compact.add_argument("table", choices=TABLES, metavar="table")
-    compact.add_argument("--out", required=True, help="the output folder")
-    compact.set_defaults(action=_compact)
+    for name, action, purpose in (
+        ("runs", _runs, "list the runs that wrote a stored table, with their measures"),
+        ("rewrite", _rewrite, "store a table's current rows as one run"),
+    ):
+        command = commands.add_parser(name, help=purpose)
+        command.add_argument("table", choices=TABLES, metavar="table")
+        command.add_argument("--out", required=True, help="the output folder")
+        command.set_defaults(action=action)
+
+    load = commands.add_parser("load-sheets", help="read exported matrix sheets as long rows")
+    load.add_argument("folder", help="folder of sheets")
+    load.add_argument("--save", help="new folder for the rows, in place of a preview")
+    load.set_defaults(action=_load_sheets)
+
+    compare = commands.add_parser("compare", help="show what moved between two runs' sheets")
+    compare.add_argument("old", help="folder of the earlier run's sheets")
+    compare.add_argument("new", help="folder of the later run's sheets")
+    compare.add_argument("--out", required=True, help="folder for the differences, outside both")
+    compare.set_defaults(action=_compare)
+    for command in (load, compare):
+        classes = command.add_mutually_exclusive_group(required=True)
+        classes.add_argument("--tables", help="folder whose table cover_classes lists the classes")
+        classes.add_argument("--settings", type=_settings, help=_SETTINGS_HELP)
     return parser
 
 

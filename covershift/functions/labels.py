@@ -56,9 +56,9 @@ def parse_report_label(sheet: Column) -> list[Column]:
     ]
 
 
-def is_matrix_sheet() -> Column:
+def is_matrix_sheet(sheet: Column | str = "sheet") -> Column:
     """Whether the row's ``sheet`` is a change matrix rather than a difference or the totals."""
-    return F.col("sheet").rlike(_MATRIX_SHEET)
+    return F.rlike(sheet, F.lit(_MATRIX_SHEET))
 
 
 def is_total_change() -> Column:

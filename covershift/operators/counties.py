@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from covershift.functions.area import sum_or_zero
 from covershift.functions.paths import RAT_SUFFIX, input_folder, rat_path
 from covershift.functions.years import EDITION_YEARS, expected_rasters
 from covershift.operators.skew import balanced_join
@@ -92,3 +93,21 @@ def merge_years(years: DataFrame, records: DataFrame) -> DataFrame:
             F.col("sent.file_path").alias("source_path"),
         )
     )
+
+
+def folder_inventory(listing: DataFrame) -> DataFrame:
+    """Sum up ``file_path`` and ``size`` by edition and county folder; null for files above those.
+
+    A folder ``is_complete`` unless a part of it could not be listed, and so has no size.
+    """
+    names, size = F.split("file_path", "/"), F.col("size")
+    n_folders = F.size(names) - size.isNotNull().cast("int")
+    folders = [F.when(n_folders > n, F.get(names, n)) for n in range(2)]
+    is_table = F.col("file_path").endswith(RAT_SUFFIX)
+    return listing.groupBy(folders[0].alias("edition"), folders[1].alias("unit_id")).agg(
+        F.count(size).alias("n_files"),
+        F.count_if(is_table).alias("n_tables"),
+        F.count_if(is_table & (size == 0)).alias("n_empty_tables"),
+        sum_or_zero(size).alias("n_bytes"),
+        F.bool_and(size.isNotNull()).alias("is_complete"),
+    )

@@ -1,72 +1,220 @@
-"""How the deliveries are coming along: bursts of work, and counties that are complete."""
+"""How the deliveries are coming along: bursts of work, complete counties and answered errors.
 
-from pyspark.sql import DataFrame, Window
+Each operator takes a stream and keeps its history in Spark's keyed state, so a batch costs as much
+as its own rows. No key's state grows with the number of rows: it is one county's sessions, one
+block of tiles, or one day of one delivery.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from covershift.functions.area import sum_or_zero
+from covershift.functions.area import or_zero
+from covershift.functions.arrays import bind, computed_once
+from covershift.operators.accounting import expected_deliveries
+from covershift.operators.skew import balanced_join
 from covershift.schemas import DELIVERY
+from covershift.session import materialize
 
 SERIES = ["unit_id", "edition"]
 SESSION_GAP_HOURS = 6
+ANSWER_DAYS = 30
+BLOCK_SIDE = 16
+
 _MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
+_SESSION = ["start", "end", "n_rows", "pixels"]
+_BLOCK = ["unit_id", "block_x", "block_y"]
+_COMBINED_ROWS = 2**18
+
+
+def _step(value: Column, size: int) -> Column:
+    """The number of the step of ``size`` that a whole number lies in."""
+    return F.call_function("div", value - F.pmod(value, F.lit(size)), F.lit(size))
+
+
+def _combined(rows: DataFrame, keys: Sequence[str], **functions: str) -> DataFrame:
+    """Aggregate within each task, as Spark does not before it shuffles rows to their state.
+
+    Each keyword names a column, and gives ``min``, ``max`` or ``sum``.
+    """
+    keys, results = list(keys), [f"{name}_{function}" for name, function in functions.items()]
+
+    def aggregate(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(held).group_by(keys, use_threads=False)
+        table = groups.aggregate(list(functions.items())).select([*keys, *results])
+        return table.rename_columns([*keys, *functions]).to_batches()
 
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= _COMBINED_ROWS:
+                yield from aggregate(held)
+                held = []
+        if held:
+            yield from aggregate(held)
 
-def stretches(rows: DataFrame, gap_hours: int = SESSION_GAP_HOURS) -> DataFrame:
-    """Summarise rows over fixed stretches of time too short to hold the end of a session.
+    rows = rows.select(*keys, *functions)
+    return rows.mapInArrow(combine, ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes))
 
-    This is a plain aggregation, and it leaves a few rows per day of even the largest county.
+
+def _remembered(state: GroupState, width: int) -> np.ndarray:
+    """A state that is a table of whole numbers."""
+    return np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, width)
+
+
+def fuse_stretches(stretches: np.ndarray, gap: int) -> np.ndarray:
+    """Join rows of start, end and sums, which may overlap, unless they are over ``gap`` apart."""
+    stretches = stretches[np.argsort(stretches[:, 0])]
+    starts, ends = stretches[:, 0], stretches[:, 1]
+    first = np.flatnonzero(np.append(True, starts[1:] - np.maximum.accumulate(ends)[:-1] > gap))
+    sums = np.add.reduceat(stretches[:, 2:], first)
+    return np.column_stack([starts[first], np.maximum.reduceat(ends, first), sums])
+
+
+def session_updates(rows: DataFrame, gap_hours: int = SESSION_GAP_HOURS) -> DataFrame:
+    """The sessions that each batch of ``rows`` begins or changes.
+
+    A session that was fused into another, or now starts earlier, comes once more with no rows.
     """
-    made = F.unix_micros("made_at")
-    stretch = (made - F.pmod(made, gap_hours * _MICROS_PER_HOUR)).alias("stretch")
+    gap, made = gap_hours * _MICROS_PER_HOUR, F.unix_micros("made_at")
+
+    def update(series: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        before = sessions = _remembered(state, len(_SESSION))
+        for part in parts:
+            sessions = fuse_stretches(np.vstack([sessions, part[_SESSION].to_numpy()]), gap)
+        state.update((sessions.tobytes(),))
+        known = {start: n_rows for start, _, n_rows, _ in before.tolist()}
+        changed = [row for row in sessions.tolist() if known.pop(row[0], None) != row[2]]
+        gone = [[start, start, 0, 0] for start in known]
+        yield pd.DataFrame([[*series, *row] for row in changed + gone], columns=SERIES + _SESSION)
+
+    # A fixed stretch as long as the gap is too short to hold the end of a session.
+    own = {"start": made, "end": made, "n_rows": F.lit(1), "pixels": or_zero("pixel_count")}
+    timed = rows.withColumns({name: value.cast("bigint") for name, value in own.items()})
+    timed = timed.withColumn("stretch", _step(made, gap))
+    schema = ", ".join(["unit_id string, edition string", *(f"`{n}` bigint" for n in _SESSION)])
     return (
-        rows.groupBy(*SERIES, stretch)
-        .agg(
-            F.min("made_at").alias("started_at"),
-            F.max("made_at").alias("ended_at"),
-            F.count("*").alias("n_rows"),
-            sum_or_zero("pixel_count").alias("pixels"),
+        _combined(timed, [*SERIES, "stretch"], start="min", end="max", n_rows="sum", pixels="sum")
+        .groupBy(*SERIES)
+        .applyInPandasWithState(
+            update, schema, "sessions binary", "update", GroupStateTimeout.NoTimeout
         )
-        .drop("stretch")
+        .withColumns({edge: F.timestamp_micros(edge) for edge in ("start", "end")})
+        .withColumnsRenamed({"start": "started_at", "end": "ended_at"})
     )
 
 
-def fuse_stretches(parts: DataFrame, gap_hours: int = SESSION_GAP_HOURS) -> DataFrame:
-    """Join stretches or earlier sessions, which may overlap, unless over ``gap_hours`` apart."""
-    in_order = Window.partitionBy(*SERIES).orderBy("started_at")
-    busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    pause = F.unix_micros("started_at") - F.unix_micros(busy_until)
-    return (
-        parts.withColumn("is_start", pause > gap_hours * _MICROS_PER_HOUR)
-        .withColumn("session", F.count_if("is_start").over(in_order))
-        .groupBy(*SERIES, "session")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("pixels").alias("pixels"),
-        )
-        .drop("session")
+def delivery_plan(tiles: DataFrame, years: DataFrame) -> DataFrame:
+    """Each expected delivery with its block of tiles, and how many its block and county expect."""
+    blocks = [_step(F.col(f"tile_{axis}"), BLOCK_SIDE).alias(f"block_{axis}") for axis in "xy"]
+    placed = materialize(
+        expected_deliveries(tiles, years)
+        .join(tiles.select("tile_id", *blocks), "tile_id")
+        .withColumn("n_in_block", F.count("*").over(Window.partitionBy(*_BLOCK)))
+        .drop("area_m2")
     )
+    counties = placed.groupBy("unit_id").agg(F.count("*").alias("n_expected"))
+    return materialize(balanced_join(placed, counties, ["unit_id"], ["tile_id"]))
+
+
+def nothing_received(plan: DataFrame) -> DataFrame:
+    """The readiness of every county of a ``delivery_plan`` before its first delivery."""
+    nothing = {"n_received": F.lit(0).cast("bigint"), "ready_at": F.lit(None).cast("timestamp")}
+    return plan.select("unit_id", "n_expected").distinct().withColumns(nothing)
+
+
+def readiness_updates(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """``n_expected``, ``n_received`` and ``ready_at`` of the counties that each batch touches.
+
+    The time of each delivery is kept in the state of its block of tiles. A county's own state has
+    only a count, and the times at which its blocks became complete.
+    """
+
+    def update(block: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        times = dict(_remembered(state, 2).tolist())
+        n_before = len(times)
+        for part in parts:
+            for delivery, made in part[["delivery", "made"]].to_numpy().tolist():
+                times[delivery] = min(made, times.get(delivery, made))
+            n_in_block, n_expected = part["n_in_block"].iat[0], part["n_expected"].iat[0]
+        state.update((np.array(list(times.items()), np.int64).tobytes(),))
+        yield pd.DataFrame([block], columns=_BLOCK).assign(
+            n_expected=n_expected,
+            n_new=len(times) - n_before,
+            is_complete=len(times) == n_in_block,
+            made=max(times.values()),
+        )
 
+    def latest(completions: Column) -> Column:
+        """A late row can only bring a block's time forward, so the earliest of each holds."""
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each delivery once, with its earliest ``made_at``."""
-    return rows.groupBy(*DELIVERY).agg(F.min("made_at").alias("made_at"))
+        def is_earliest(completion: Column, index: Column) -> Column:
+            return ~completion["block"].eqNullSafe(F.get(completions, index - 1)["block"])
 
+        return F.array_max(F.filter(completions, is_earliest)["made"])
 
-def readiness(expected: DataFrame, received: DataFrame) -> DataFrame:
-    """Per county: ``n_expected`` and ``n_received`` deliveries, and ``ready_at`` if all are in."""
-    n_expected, n_received = F.count("*"), F.count("made_at")
+    arrivals = _combined(rows.withColumn("made", F.unix_micros("made_at")), DELIVERY, made="min")
+    blocks = (
+        arrivals.join(plan, DELIVERY)
+        .withColumn("delivery", F.xxhash64(*DELIVERY))
+        .select(*_BLOCK, "delivery", "made", "n_in_block", "n_expected")
+        .groupBy(*_BLOCK)
+        .applyInPandasWithState(
+            update,
+            "unit_id string, block_x bigint, block_y bigint, n_expected bigint, n_new bigint, "
+            "is_complete boolean, made bigint",
+            "times binary",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+    completion = F.struct(F.struct("block_x", "block_y").alias("block"), "made")
+    completions = F.sort_array(F.collect_set(F.when(F.col("is_complete"), completion)))
+    n_expected, n_received = F.max("n_expected"), F.sum("n_new")
+    ready_at = F.when(n_received == n_expected, F.timestamp_micros(bind(completions, latest)))
+    return blocks.groupBy("unit_id").agg(
+        n_expected.alias("n_expected"), n_received.alias("n_received"), ready_at.alias("ready_at")
+    )
+
+
+def answer_updates(errors: DataFrame, fixes: DataFrame, days: int = ANSWER_DAYS) -> DataFrame:
+    """The reviews that each batch touches, with the first fix issued within ``days`` after each.
+
+    A join of the two streams could not take back an answer when an earlier fix turns up late. So
+    each day of a delivery keeps its own reviews and fixes, and the first fix of the days to follow.
+    """
+    own_day = _step(F.unix_micros("at"), _MICROS_PER_DAY)
+    asked = errors.select(*DELIVERY, "review_id", F.col("reviewed_at").alias("at"))
+    issued = fixes.select(*DELIVERY, "fix_id", F.col("issued_at").alias("at"))
+    events = asked.withColumn("day", own_day).unionByName(
+        issued.withColumn("day", F.explode(F.sequence(own_day - days, own_day))), True
+    )
+    review, fix = (F.when(F.isnotnull(n), F.struct("at", n)) for n in ("review_id", "fix_id"))
+    later_that_day = F.filter("fixes", lambda other: other["at"] >= F.col("at"))
+    wait = F.unix_micros("answer.at") - F.unix_micros("at")
+    in_time = wait <= days * _MICROS_PER_DAY
     return (
-        expected.select(*DELIVERY, F.lit(True).alias("is_due"))
-        .unionByName(received.select(*DELIVERY, "made_at"), allowMissingColumns=True)
-        .groupBy(*DELIVERY)
-        .agg(F.bool_or("is_due").alias("is_due"), F.min("made_at").alias("made_at"))
-        .where("is_due")
-        .groupBy("unit_id")
+        events.groupBy(*DELIVERY, "day")
         .agg(
-            n_expected.alias("n_expected"),
-            n_received.alias("n_received"),
-            F.when(n_received == n_expected, F.max("made_at")).alias("ready_at"),
+            F.collect_set(review).alias("reviews"),
+            F.collect_set(F.when(F.col("day") == own_day, fix)).alias("fixes"),
+            F.min(F.when(F.col("day") < own_day, fix)).alias("next_fix"),
+        )
+        .select("*", F.inline("reviews"))
+        .withColumn("answer", computed_once(F.coalesce(F.array_min(later_that_day), "next_fix")))
+        .select(
+            "review_id",
+            "tile_id",
+            "unit_id",
+            F.col("at").alias("reviewed_at"),
+            F.when(in_time, F.col("answer.fix_id")).alias("fix_id"),
+            F.when(in_time, _step(wait, 1_000_000)).alias("wait_seconds"),
         )
     )

@@ -1,11 +1,13 @@
 """The wide layouts in which people read matrices and totals."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from covershift.functions.area import e4_to_acres, or_zero, pixels_to_acres
+from covershift.functions.area import acres_to_e4, e4_to_acres, or_zero, pixels_to_acres
 from covershift.functions.labels import (
     DECREASE,
+    INCREASE,
     parse_report_label,
     report_label,
     totals_label,
@@ -41,6 +43,14 @@ def value_columns(axis: ClassAxis) -> list[str]:
     return titles
 
 
+def sheet_schema(axis: ClassAxis) -> StructType:
+    """The columns of a wide matrix."""
+    schema = StructType.fromDDL("unit_id string, sheet string, row_label string, row_ord int")
+    for title in value_columns(axis):
+        schema.add(title, "double")
+    return schema
+
+
 def conform_sheets(sheets: DataFrame, axis: ClassAxis) -> DataFrame:
     """Pick and type the columns of wide matrices by name, refusing any that lack a class."""
     absent = [title for title in value_columns(axis) if title not in sheets.columns]
@@ -79,6 +89,45 @@ def read_matrix(sheets: DataFrame, axis: ClassAxis) -> DataFrame:
     )
 
 
+def compare_sheets(old: DataFrame, new: DataFrame, axis: ClassAxis) -> DataFrame:
+    """The positions at which two sets of wide matrices differ: added, removed or changed.
+
+    ``diff_ratio`` is a share of the new sheet's total change. Sheets are matched row by row, and
+    only rows that differ are unfolded. A row that one side has twice is an error.
+    """
+    row, values = ["unit_id", "sheet", "row_label"], F.array(*map(quoted_name, value_columns(axis)))
+    complaint = F.concat_ws(" ", F.lit("A run has this row twice:"), *row)
+
+    def only(side: str) -> Column:
+        single = F.when(F.count(side) > 1, F.raise_error(complaint)).otherwise(F.max(side))
+        return single.alias(side)
+
+    total = F.max(F.when(F.col("row_label") == INCREASE, F.element_at("new", -1)))
+    difference = acres_to_e4(F.col("new")) - acres_to_e4(F.col("old"))
+    status = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    sides = [F.coalesce(side, F.array()).alias(side) for side in ("old", "new")]
+    positions = F.arrays_zip(F.lit([*axis.labels, DECREASE]).alias("col_label"), *sides)
+    return (
+        old.select(*row, values.alias("old"))
+        .unionByName(new.select(*row, values.alias("new")), allowMissingColumns=True)
+        .repartition("unit_id", "sheet")
+        .groupBy(*row)
+        .agg(only("old"), only("new"))
+        .withColumn("total", total.over(Window.partitionBy("unit_id", "sheet")))
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(*row, "total", F.inline(positions))
+        .where((F.isnull("old") != F.isnull("new")) | (difference != 0))
+        .select(
+            *row,
+            "col_label",
+            status.alias("status"),
+            *[F.col(side).alias(f"{side}_acres") for side in ("old", "new")],
+            e4_to_acres(difference).alias("diff_acres"),
+            F.try_divide(difference, acres_to_e4(F.col("total"))).alias("diff_ratio"),
+        )
+    )
+
+
 def totals_wide(totals: DataFrame, years: DataFrame, pixel_area_m2: float = 1.0) -> DataFrame:
     """``total_acres`` with the six dates of a county's three rasters side by side.
 

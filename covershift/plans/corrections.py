@@ -4,24 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covershift.functions.labels import TOTAL_ACRES, is_total_change, totals_label
-from covershift.operators import fixes
+from covershift.operators import fixes, release
+from covershift.operators.accounting import tile_coverage
 from covershift.operators.editions import compare_editions
 from covershift.operators.legend import Legend
-from covershift.operators.matrix import change_matrices, flag_counts, summed_total_change
+from covershift.operators.matrix import (
+    change_cells,
+    change_matrices,
+    flag_counts,
+    summed_total_change,
+)
 from covershift.operators.skew import balanced_join
 from covershift.operators.totals import class_totals
 from covershift.operators.transitions import county_tables
 from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import Outputs
-from covershift.schemas import DELIVERY, PERIOD, RASTER
-from covershift.session import cached
+from covershift.schemas import NEW_EDITION, PERIOD, RASTER
+from covershift.session import cached, materialize
 from covershift.settings import Measures
 
 
 def apply_rat_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the fixes into the stored tile rows, and summarise each delivery as stored.
 
-    The merge is one commit that writes only the corrected deliveries. A fix that is already in,
+    The merge is one run that writes only the corrected deliveries. A fix that is already in,
     or is older than one that is, is passed over.
     """
     inputs = Inputs(spark, data_dir)
@@ -31,8 +37,7 @@ def apply_rat_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = No
         due = fixes.unapplied_fixes(due, table.read_buckets_of(inputs["rat_fixes"]))
     else:
         table.overwrite(fixes.as_unfixed(inputs["rat_rows"]))
-    summary = table.replace(fixes.fix_rows(due)).read_summary(fixes.delivery_summary)
-    return summary.select(*DELIVERY, *summary.drop(*DELIVERY).columns)
+    return fixes.delivery_summary(table.replace(fixes.fix_rows(due)).read())
 
 
 def fix_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,16 +54,13 @@ def fix_history(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def store_results(
-    rows: DataFrame,
-    legend: Legend,
-    outputs: Outputs,
-    measures: Measures,
-    counties: DataFrame | None = None,
+    rows: DataFrame, legend: Legend, outputs: Outputs, counties: DataFrame | None = None
 ) -> None:
     """Replace the stored matrices, differences and totals of the counties in ``rows``.
 
     ``counties`` lists them if some may have no rows left, and so must lose their results.
     """
+    measures = outputs.measures
     with cached(county_tables(rows, legend)) as tables:
         covering = tables if counties is None else counties
         matrices = change_matrices(tables, legend, measures)
@@ -93,16 +95,19 @@ def refresh_fixed_counties(
 ) -> DataFrame:
     """Renew the stored results of just the counties that have fixes, and summarise all results.
 
-    An output folder without results is first filled from the rows as they were delivered.
+    An output folder without results is first filled from the rows as they were delivered. Counties
+    whose results were computed by other ``measures`` are renewed too.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, measures)
     rows, corrections = inputs["rat_rows"], inputs["rat_fixes"]
-    if not all(outputs[table].exists() for table in ("matrices", "differences", "totals")):
-        store_results(rows, inputs.legend, outputs, measures)
-    counties = corrections.select("unit_id").distinct()
-    affected = balanced_join(rows, counties, ["unit_id"], spread_by=["tile_id", "code"])
-    corrected = fixes.merge_fixes(affected, corrections)
-    store_results(corrected, inputs.legend, outputs, measures, counties)
+    due = counties = corrections.select("unit_id").distinct()
+    results = "matrices", "differences", "totals"
+    if all(outputs[table].exists() for table in results):
+        due = counties.union(outputs.outdated_counties(rows.select("unit_id").union(due), *results))
+    else:
+        store_results(rows, inputs.legend, outputs)
+    affected = balanced_join(rows, due.distinct(), ["unit_id"], spread_by=["tile_id", "code"])
+    store_results(fixes.merge_fixes(affected, corrections), inputs.legend, outputs, due)
     figures = ["change_acres", "n_invalid", "n_unlikely", "total_acres", "diff_acres"]
     return (
         results_summary(outputs)
@@ -110,3 +115,40 @@ def refresh_fixed_counties(
         .fillna({"refreshed": False})
         .select(*RASTER, "refreshed", *figures)
     )
+
+
+def release_counties(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    measures: Measures = Measures(),
+    edition: str = NEW_EDITION,
+) -> DataFrame:
+    """Publish the corrected rows of the counties that pass the review, and hold back the rest.
+
+    A county is ``incomplete`` while its tiles have gaps, needs a ``fix`` for an invalid transition
+    or a confirmed error, and waits to be inspected while a large unlikely one has no verdict. The
+    table ``release_holds`` lists all of these. ``published_rows`` is replaced at one stroke, so no
+    county is ever half published, and one that no longer passes is withdrawn.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, measures)
+    legend, tiles, years = inputs.legend, inputs["map_tiles"], inputs["mapped_years"]
+    in_edition = F.col("edition") == edition
+    delivered, corrections, reviews = (
+        inputs[table].where(in_edition) for table in ("rat_rows", "rat_fixes", "flag_reviews")
+    )
+    rows = fixes.merge_fixes(delivered, corrections)
+    cells = materialize(change_cells(county_tables(rows, legend), legend, measures))
+    gaps = tile_coverage(rows, tiles, years, pixel_area_m2=measures.pixel_area_m2).where(in_edition)
+    verdicts = release.flag_verdicts(reviews, corrections, legend)
+    findings = materialize(release.release_findings(gaps, cells, verdicts, legend, measures))
+    counties = cells.select("unit_id", F.lit(True).alias("has_rows"))
+    counties = counties.unionByName(years.select("unit_id"), allowMissingColumns=True)
+    status = materialize(release.release_status(counties, findings))
+
+    outputs["release_holds"].overwrite(findings.where(F.col("finding") != release.REAL))
+    released = status.where(F.col("status") == release.RELEASED).select("unit_id")
+    passing = balanced_join(rows, released, ["unit_id"], ["tile_id", "code"], "left_semi")
+    published = outputs["published_rows"].overwrite(passing.select(*delivered.columns)).read()
+    counts = published.groupBy("unit_id").agg(F.count("*").alias("n_published"))
+    return status.join(counts, "unit_id", "left").fillna({"n_published": 0})

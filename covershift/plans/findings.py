@@ -28,7 +28,7 @@ def required_fixes(
     inputs = Inputs(spark, data_dir)
     rows = inputs["rat_rows"]
     work = flags.required_fixes(rows, inputs["map_tiles"], inputs.legend, measures)
-    return Outputs(spark, out_dir)["required_fixes"].replace(work, covering=rows).read()
+    return Outputs(spark, out_dir, measures)["required_fixes"].replace(work, covering=rows).read()
 
 
 def significant_unlikely_flags(

@@ -30,7 +30,7 @@ class FolderReview:
         self._spark = spark
         self._settings = settings
         self._folders = InputFolders(spark, settings.editions)
-        self.outputs = Outputs(spark, settings.output)
+        self.outputs = Outputs(spark, settings.output, settings.measures)
 
     def review(
         self, counties: str | None = None, county_file: str | None = None, column: str | None = None
@@ -108,7 +108,7 @@ class FolderReview:
             edition: [self._year_names[title] for title in settings.years_of(edition)]
             for edition in settings.editions
         }
-        return Review(self.legend, self.outputs, settings.measures, covered, with_workbooks=True)
+        return Review(self.legend, self.outputs, covered, settings.workbook_name)
 
     def _sheet(self, path: str, columns: dict[str, str]) -> DataFrame:
         files = spreadsheets.read_csv_files(self._spark, path)

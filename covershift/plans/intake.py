@@ -1,6 +1,7 @@
 """Taking in what is delivered: attribute-table files, spreadsheets, requests and tile rows."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from covershift.operators import accounting, counties
 from covershift.operators.legend import split_labels
 from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import Outputs
-from covershift.session import materialize
+from covershift.session import cached, materialize
 from covershift.sources import dbase, spreadsheets
-from covershift.sources.folders import ArchivedFiles
+from covershift.sources.folders import ArchivedFiles, InputFolders
 
 LOOKUP_FOLDER = "lookups/"
 YEARS_FOLDER = "dates/"
@@ -34,12 +35,11 @@ def load_rat_files(files: DataFrame, outputs: Outputs) -> DataFrame:
     A file that has become unreadable keeps the records of its last good load. The result has the
     ``file_path``, ``status`` and ``raster`` of every file.
     """
-    table = outputs["rat_records"]
-    draft = table.draft(dbase.records_and_files(dbase.open_files(files)), aside="file")
-    audit = draft.set_aside.select("file.*")
-    outputs["rejected_files"].replace(dbase.rejected_files(audit), covering=audit)
-    table.replace(draft, covering=audit.where(F.col("status") == dbase.OK).select("raster.*"))
-    return audit
+    opened = materialize(dbase.open_files(files))
+    outputs["rejected_files"].replace(dbase.rejected_files(opened), covering=opened)
+    sound = opened.where(F.col("status") == dbase.OK)
+    outputs["rat_records"].replace(dbase.read_rats(sound), covering=sound.select("raster.*"))
+    return opened.select("file_path", "status", "raster")
 
 
 def load_archive(files: DataFrame, outputs: Outputs) -> DataFrame:
@@ -57,6 +57,22 @@ def ingest_rat_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return outputs["rat_records"].read()
 
 
+def inventory_input_folders(
+    spark: SparkSession, data_dir: str, folders: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Count the files, attribute tables, empty tables and bytes in each county's folder.
+
+    No file is opened, so this shows what an ingest will meet at a fraction of its cost. ``folders``
+    maps editions to the folders that they lie in, in place of the archived ones.
+    """
+    if folders is not None:
+        return counties.folder_inventory(InputFolders(spark, folders).listing())
+    archive = ArchivedFiles(Inputs(spark, data_dir)["rat_files"])
+    with archive.unpacked() as restored:
+        unsafe = archive.unsafe().select("file_path", F.length("content"))
+        return counties.folder_inventory(restored.listing().union(unsafe))
+
+
 def rat_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List every file that a full run needs, and store all that are missing or empty."""
     inputs = Inputs(spark, data_dir)
@@ -116,11 +132,11 @@ def validate_rat_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     rows = inputs.checked("rat_rows")
     years, tiles = inputs["mapped_years"], inputs["map_tiles"]
-    checked = accounting.validate_rows(rows, years, tiles, inputs.legend)
-    rejection = F.when(F.col("status") != "ok", F.struct("status", "copies")).alias("rejection")
     clean, quarantine = outputs["clean_rows"], outputs["quarantined_rows"]
-    draft = clean.draft(checked.select(*rows.columns, rejection), aside="rejection")
-    rejected = draft.set_aside.select(*rows.columns, "rejection.*")
-    quarantine.overwrite(accounting.unfold_copies(rejected))
-    accepted = clean.overwrite(draft).read().withColumn("status", F.lit("ok"))
+    is_ok = F.col("status") == "ok"
+    with cached(accounting.validate_rows(rows, years, tiles, inputs.legend)) as checked:
+        rejected = checked.where(~is_ok).select(*rows.columns, "status", "copies")
+        quarantine.overwrite(accounting.unfold_copies(rejected))
+        clean.overwrite(checked.where(is_ok).select(*rows.columns))
+    accepted = clean.read().withColumn("status", F.lit("ok"))
     return accounting.validation_summary(quarantine.read().unionByName(accepted))

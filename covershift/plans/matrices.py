@@ -1,19 +1,22 @@
 """Change matrices, edition differences and class totals, from the tile rows."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covershift.functions.labels import TOTALS_SHEET
+from covershift.functions.labels import MARGINS, TOTALS_SHEET
 from covershift.functions.text import quoted_name
 from covershift.operators import editions as edition_ops
 from covershift.operators import matrix, sheets, totals, transitions
 from covershift.operators.legend import Legend
+from covershift.operators.skew import balanced_join
 from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import Outputs
-from covershift.schemas import EDITIONS
-from covershift.settings import Measures
+from covershift.schemas import EDITIONS, PERIOD
+from covershift.session import materialize, output_folder
+from covershift.settings import SHARED_CODE_MODES, Measures
 from covershift.sources.sheets import read_sheets, sheet_files
 
 
@@ -25,7 +28,7 @@ def decode_transitions(
     decoded = transitions.decode_transitions(
         inputs["rat_rows"], inputs.legend, measures.pixel_area_m2
     )
-    return Outputs(spark, out_dir)["transitions"].replace(decoded).read()
+    return Outputs(spark, out_dir, measures)["transitions"].replace(decoded).read()
 
 
 def change_matrices(
@@ -34,7 +37,7 @@ def change_matrices(
     """Store the from/to matrix in acres, with margins and flags, of every raster."""
     inputs = Inputs(spark, data_dir)
     matrices = matrix.change_matrices(inputs.county_tables(), inputs.legend, measures)
-    return Outputs(spark, out_dir)["matrices"].replace(matrices).read()
+    return Outputs(spark, out_dir, measures)["matrices"].replace(matrices).read()
 
 
 def full_name_matrices(
@@ -56,50 +59,97 @@ def edition_difference(
 ) -> DataFrame:
     """Subtract the old edition's stored matrices from the new one's, and store the differences.
 
-    An output folder without matrices is first filled from the tile rows, by ``measures``.
+    Matrices that are not there yet, or that were computed by other ``measures``, are first
+    computed from the tile rows. If those lack such a county, the job refuses to go on.
     """
     compared = edition_ops.edition_pair(editions)
-    outputs = Outputs(spark, out_dir)
-    if not outputs["matrices"].exists():
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, measures)
+    stored = outputs["matrices"]
+    if not stored.exists():
         change_matrices(spark, data_dir, outputs.folder, measures)
-    differences = edition_ops.compare_editions(outputs["matrices"].read(), compared)
+    elif not (outdated := outputs.outdated_counties(inputs["rat_rows"], "matrices")).isEmpty():
+        rows = balanced_join(inputs["rat_rows"], outdated, ["unit_id"], ["tile_id", "code"])
+        tables = transitions.county_tables(rows, inputs.legend)
+        stored.replace(matrix.change_matrices(tables, inputs.legend, measures))
+    differences = edition_ops.compare_editions(stored.read(), compared)
     return outputs["differences"].overwrite(differences).read()
 
 
+def difference_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    editions: Sequence[str] = EDITIONS,
+    measures: Measures = Measures(),
+) -> DataFrame:
+    """Which large edition differences hold whether codes that share a pair are averaged or summed.
+
+    The difference is stored both ways, last as ``measures`` has it. ``significant_by`` is ``mean``
+    or ``sum`` for a transition that passes ``min_ratio`` only that way, and otherwise ``both``.
+    """
+    folder, found = output_folder(spark, out_dir), []
+    is_cell = ~F.col("row_label").isin(*MARGINS) & ~F.col("col_label").isin(*MARGINS)
+    transition = [*PERIOD, "from_class", "to_class"]
+    for mode in sorted(SHARED_CODE_MODES, key=measures.shared_codes.__eq__):
+        one_way = replace(measures, shared_codes=mode)
+        cells = edition_difference(spark, data_dir, folder, editions, one_way).where(is_cell)
+        ratios = cells.select(*PERIOD, "row_label", "col_label", "diff_ratio")
+        found.append(ratios.toDF(*transition, f"{mode}_ratio"))
+    by_mean, by_sum = (F.abs(f"{mode}_ratio") >= measures.min_ratio for mode in ("mean", "sum"))
+    significant_by = F.when(by_mean & by_sum, "both").when(by_mean, "mean").otherwise("sum")
+    return (
+        found[0]
+        .join(found[1], transition)
+        .where(by_mean | by_sum)
+        .select(*transition, "mean_ratio", "sum_ratio", significant_by.alias("significant_by"))
+    )
+
+
 def class_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Measures = Measures()
 ) -> DataFrame:
     """Store each county's acres of every class, at both dates of each of its rasters."""
     inputs = Inputs(spark, data_dir)
     result = totals.class_totals(inputs.county_tables(), inputs.legend, measures.pixel_area_m2)
-    return Outputs(spark, out_dir)["totals"].replace(result).read()
+    return Outputs(spark, out_dir, measures)["totals"].replace(result).read()
+
+
+def export_matrix_sheets(rows: DataFrame, legend: Legend, outputs: Outputs) -> DataFrame:
+    """Export the change matrices of tile ``rows`` as wide CSV sheets, and return their rows."""
+    tables = transitions.county_tables(rows, legend)
+    grids = materialize(matrix.matrix_grids(tables, legend, outputs.measures))
+    wide = sheets.matrix_wide(grids, legend.axis)
+    # As a double, a single pixel would be written 2.0E-4 rather than 0.0002.
+    plain = {
+        title: F.col(quoted_name(title)).cast("decimal(24, 4)")
+        for title in sheets.value_columns(legend.axis)
+    }
+    # A grid is far less work to shuffle than to write, so every core gets its share of counties.
+    by_county = grids.repartition(rows.sparkSession.sparkContext.defaultParallelism, "unit_id")
+    lines = sheets.matrix_wide(by_county, legend.axis).withColumns(plain)
+    outputs.export("matrix_sheets").replace(sheet_files(lines, F.col("sheet")))
+    return wide
 
 
 def matrix_sheets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Measures = Measures()
 ) -> DataFrame:
-    """Export every change matrix as a wide CSV sheet, and return what the files hold.
+    """Export every change matrix as a wide CSV sheet, and return the rows of these sheets.
 
     A sheet lies at ``<out_dir>/counties/<county>/<sheet>.csv``.
     """
-    inputs = Inputs(spark, data_dir)
-    axis = inputs.legend.axis
-    grids = matrix.matrix_grids(inputs.county_tables(), inputs.legend, measures)
-    wide = sheets.matrix_wide(grids, axis)
-    # As a double, a single pixel would be written 2.0E-4 rather than 0.0002.
-    plain = {
-        title: F.col(quoted_name(title)).cast("decimal(24, 4)")
-        for title in sheets.value_columns(axis)
-    }
-    export = Outputs(spark, out_dir).export("matrix_sheets")
-    export.replace(sheet_files(wide.withColumns(plain), F.col("sheet")))
-    return read_sheets(export.read(), wide.schema)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, measures)
+    return export_matrix_sheets(inputs["rat_rows"], inputs.legend, outputs)
 
 
-def read_matrix_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def read_matrix_sheets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Measures = Measures()
+) -> DataFrame:
     """Export the wide sheets, then load the files back into one row per matrix position."""
-    axis = Inputs(spark, data_dir).legend.axis
-    return sheets.read_matrix(matrix_sheets(spark, data_dir, out_dir), axis)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, measures)
+    wide = export_matrix_sheets(inputs["rat_rows"], inputs.legend, outputs)
+    stored = read_sheets(outputs.export("matrix_sheets").read(), wide.schema)
+    return sheets.read_matrix(stored, inputs.legend.axis)
 
 
 def totals_sheets(
@@ -112,6 +162,6 @@ def totals_sheets(
     inputs = Inputs(spark, data_dir)
     per_raster = totals.total_acres(inputs.period_totals())
     wide = sheets.totals_wide(per_raster, inputs["mapped_years"], measures.pixel_area_m2)
-    export = Outputs(spark, out_dir).export("totals_sheets")
+    export = Outputs(spark, out_dir, measures).export("totals_sheets")
     export.replace(sheet_files(wide, F.lit(TOTALS_SHEET)), covering=inputs["rat_rows"])
     return read_sheets(export.read(), wide.schema)

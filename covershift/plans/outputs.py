@@ -1,11 +1,12 @@
 """The tables that the batch jobs store, and the key by which a later run replaces their rows."""
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from covershift.schemas import DELIVERY, RASTER
-from covershift.session import output_folder
+from covershift.session import materialize, output_folder
+from covershift.settings import AREA_MEASURES, CELL_MEASURES, Measures
 from covershift.sources.exports import Export
 from covershift.sources.store import Layout, StoredTable
 
@@ -24,6 +25,7 @@ TABLES = {
     "reports": partial(StoredTable, order=["sheet"]),
     "matrices": partial(StoredTable, order=RASTER),
     "differences": partial(StoredTable, order=["early_year", "late_year"]),
+    "run_differences": partial(StoredTable, order=["sheet"]),
     "totals": partial(StoredTable, order=["row_ord", "col_ord"]),
     "transitions": partial(StoredTable, order=[*RASTER, "code"], layout=Layout.BY_COUNTY_SPLIT),
     "pixel_counts": partial(StoredTable, order=[*RASTER, "code"]),
@@ -47,23 +49,57 @@ TABLES = {
     "clean_rows": _flat(*DELIVERY),
     "quarantined_rows": _flat(*DELIVERY),
     "attribute_rows": partial(StoredTable, key=[*RASTER, "tile_id"], layout=Layout.BY_COUNTY_SPLIT),
+    "published_rows": partial(StoredTable, order=RASTER, layout=Layout.BY_COUNTY_SPLIT),
+    "release_holds": partial(StoredTable, order=RASTER, layout=Layout.BY_COUNTY_SPLIT),
     "fix_history": _flat("fix_id"),
     "cluster_means": _flat("cluster_no"),
     "tile_moments": _flat("edition"),
     "verdict_model_quality": _flat("model_path"),
 }
+# The measures that each table's figures depend on, which every run records.
+_DEPENDS_ON = {
+    **dict.fromkeys(["transitions", "totals", "totals_sheets"], AREA_MEASURES),
+    **dict.fromkeys(["matrices", "differences", "matrix_sheets", "required_fixes"], CELL_MEASURES),
+    **dict.fromkeys(["published_rows", "release_holds"], (*CELL_MEASURES, "min_share")),
+    **dict.fromkeys(["reports", "run_record"], (*CELL_MEASURES, "min_share", "min_ratio")),
+    "workbooks": CELL_MEASURES,
+}
 
 
 class Outputs:
-    """The stored tables of one output folder: ``Outputs(spark, folder)["matrices"]``."""
+    """The stored tables of one output folder: ``Outputs(spark, folder)["matrices"]``.
+
+    Whatever is written through it is recorded as computed by ``measures``.
+    """
 
-    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, out_dir: str | None = None, measures: Measures = Measures()
+    ):
         self._spark = spark
         self.folder = output_folder(spark, out_dir)
+        self.exports = f"{self.folder}/counties"
+        self.measures = measures
 
     def __getitem__(self, table: str) -> StoredTable:
-        return TABLES[table](self._spark, f"{self.folder}/{table}")
+        measures = self.measures.only(_DEPENDS_ON.get(table, ()))
+        return TABLES[table](self._spark, f"{self.folder}/{table}", measures=measures)
 
     def export(self, table: str) -> Export:
-        """The files under ``counties/`` that ``table`` lists."""
-        return Export(f"{self.folder}/counties", self[table])
+        """The files under ``exports`` that ``table`` lists."""
+        return Export(self.exports, self[table])
+
+    def outdated_counties(self, rows: DataFrame, *tables: str) -> DataFrame:
+        """The counties that one of ``tables`` holds by other measures, to be computed again.
+
+        One that the tile ``rows`` lack is an error, as its figures would not match the rest.
+        """
+        found = (self[table].measured_otherwise() for table in tables)
+        outdated = materialize(reduce(DataFrame.union, found))
+        if not outdated.isEmpty():
+            lost = outdated.join(rows.select("unit_id").distinct(), "unit_id", "left_anti").first()
+            if lost:
+                raise ValueError(
+                    f"{self.folder} holds {lost.unit_id} as computed by {lost.measures}, and there "
+                    "are no rows to compute it again from"
+                )
+        return outdated.select("unit_id").distinct()

@@ -32,18 +32,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Review:
-    """Reviews counties into one output folder.
+    """Reviews counties into one output folder, by its measures.
 
     ``edition_years`` names the columns of mapped years that each edition covers. Reports go to the
     table ``reports``, and whatever is wrong to ``request_problems``, ``county_problems`` and
     ``rule_problems``. A county that fails keeps the report it had, and never holds up the others.
+    With a ``workbook_name``, each report is exported as a workbook too.
     """
 
     legend: Legend
     outputs: Outputs
-    measures: Measures = Measures()
     edition_years: Mapping[str, Sequence[str]] = field(default_factory=EDITION_YEARS.copy)
-    with_workbooks: bool = False
+    workbook_name: str | None = None
 
     def requested_files(self, resolved: DataFrame) -> DataFrame:
         """``unit_id`` and ``file_path`` of the files that ``run_requests`` will open."""
@@ -70,12 +70,13 @@ class Review:
         The counties are dealt into ``batches`` once. A batch enters the record only after its
         reports are committed, so a run that stops anywhere loses at most one batch of work.
         ``limit`` ends this sitting after that many batches. ``retry_failed`` reopens the failed
-        counties.
+        counties. Those that were reviewed by other measures are always reopened.
         """
         record = self.outputs["run_record"]
         if not record.exists():
             self._check_rules()
         settled = record.read().where(F.col("status") == DONE) if retry_failed else record.read()
+        settled = settled.join(record.measured_otherwise(), "unit_id", "left_anti")
         pending = materialize(years.join(settled, "unit_id", "left_anti"))
         batch = F.pmod(F.xxhash64("unit_id"), F.lit(batches))
         numbers = sorted(number for (number,) in pending.select(batch).distinct().collect())[:limit]
@@ -128,9 +129,9 @@ class Review:
         """Replace the reports of all ``counties``, even of those that have no ``records``."""
         reports = self.outputs["reports"]
         with cached(county_tables(records, self.legend)) as tables:
-            reports.replace(report_rows(tables, self.legend, self.measures), covering=counties)
-        if self.with_workbooks:
-            books = workbooks(reports.last_written(), self.legend)
+            reports.replace(report_rows(tables, self.legend, self.outputs.measures), counties)
+        if self.workbook_name:
+            books = workbooks(reports.last_written(), self.legend, self.workbook_name)
             self.outputs.export("workbooks").replace(books, covering=counties)
 
 
@@ -168,7 +169,7 @@ def county_qa_report(
     Only the files of those counties are restored, and they are removed again afterwards.
     """
     inputs = Inputs(spark, data_dir)
-    review = Review(inputs.legend, Outputs(spark, out_dir), measures)
+    review = Review(inputs.legend, Outputs(spark, out_dir, measures))
     resolved = materialize(resolve_requested_units(spark, data_dir))
     archive = ArchivedFiles(inputs["rat_files"]).only(review.requested_files(resolved))
     with archive.unpacked() as folders:
@@ -189,12 +190,12 @@ def multi_edition_review(
     ``years`` narrows the review to the periods between two of them. Files that cannot be read are
     listed in the table ``rejected_files``.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, measures)
     if folders is None:
         audit = load_archive(inputs["rat_files"], outputs)
     else:
         audit = load_rat_files(InputFolders(spark, folders).read(RAT_SUFFIX), outputs)
-    return Review(inputs.legend, outputs, measures).run_loaded(audit, years)
+    return Review(inputs.legend, outputs).run_loaded(audit, years)
 
 
 def county_workbooks(
@@ -207,7 +208,7 @@ def county_workbooks(
     inputs = Inputs(spark, data_dir)
     with cached(inputs.county_tables()) as tables:
         books = workbooks(report_rows(tables, inputs.legend, measures), inputs.legend)
-        listing = Outputs(spark, out_dir).export("workbooks").replace(books)
+        listing = Outputs(spark, out_dir, measures).export("workbooks").replace(books)
     return listing.select("unit_id", F.col("name").alias("file"), "sheets")
 
 
@@ -224,6 +225,6 @@ def resume_qa_report(
     """
     inputs = Inputs(spark, data_dir)
     files, years = ArchivedFiles(inputs["rat_files"]), inputs["mapped_years"]
-    review = Review(inputs.legend, Outputs(spark, out_dir), measures)
+    review = Review(inputs.legend, Outputs(spark, out_dir, measures))
     review.run_in_batches(years, files, batches, limit=max(1, batches // 2))
     return review.run_in_batches(years, files, batches)

@@ -7,6 +7,9 @@ from dataclasses import dataclass, field
 from pathlib import Path
 
 SHARED_CODE_MODES = ("mean", "sum")
+AREA_MEASURES = ("pixel_area_m2",)
+CELL_MEASURES = (*AREA_MEASURES, "shared_codes")
+WORKBOOK_NAME = "{county}_change_qa.xlsx"
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,11 @@ class Measures:
         if not (self.pixel_area_m2 > 0 and self.min_share >= 0 and self.min_ratio >= 0):
             raise ValueError("A pixel must have an area, and no threshold may be negative")
 
+    def only(self, names: Sequence[str]) -> dict[str, float | str]:
+        """Some of the measures by name. Numbers are floats, so that 4 and 4.0 read the same."""
+        values = {name: getattr(self, name) for name in names}
+        return {name: v if isinstance(v, str) else float(v) for name, v in values.items()}
+
 
 def rgb(color: str) -> str:
     """The six hexadecimal digits of a colour like ``cc0000``, ``#CC0000`` or ``FFCC0000``."""
@@ -105,7 +113,7 @@ class Settings:
 
     ``editions`` maps each edition to its folder, and ``edition_years`` to the columns of the sheet
     ``years`` that it covers. With an empty ``classes``, the matrices list the lookup's classes
-    under their full names.
+    under their full names. In ``workbook_name``, ``{county}`` stands for the county's id.
     """
 
     editions: Mapping[str, str]
@@ -116,8 +124,11 @@ class Settings:
     rules: Sequence[RuleGroup] = STANDARD_RULES
     edition_years: Mapping[str, Sequence[str]] = field(default_factory=dict)
     measures: Measures = Measures()
+    workbook_name: str = WORKBOOK_NAME
 
     def __post_init__(self):
+        if "/" in self.workbook_name or not self.workbook_name.endswith(".xlsx"):
+            raise ValueError("A workbook's name must end in .xlsx and have no folder")
         if not self.editions:
             raise ValueError("There must be at least one edition")
         for edition, columns in self.edition_years.items():

@@ -36,10 +36,11 @@ def sheet_files(rows: DataFrame, sheet: Column) -> DataFrame:
     )
 
 
-def read_sheets(files: DataFrame, schema: StructType) -> DataFrame:
+def read_sheets(files: DataFrame, schema: StructType, *kept: str) -> DataFrame:
     """The columns of ``schema`` from CSV ``files``, found by name in each and cast to their types.
 
-    A file that lacks one of the columns, or has gone, makes the read fail with its path.
+    A file that lacks one of the columns, or has gone, makes the read fail with its path. The
+    columns ``kept`` of ``files`` are passed on.
     """
     absent = F.array_except(F.lit(schema.names), header())
     complaint = F.concat("file_path", F.lit(" lacks the columns "), F.array_join(absent, ", "))
@@ -51,5 +52,5 @@ def read_sheets(files: DataFrame, schema: StructType) -> DataFrame:
         value = text if field.dataType == StringType() else non_empty(text).cast(field.dataType)
         return value.alias(field.name)
 
-    records = read_records(texts.select(computed_once(checked).alias("content")), **titles)
-    return records.select(*map(typed, map(F.col, titles), schema))
+    records = read_records(texts.select(*kept, computed_once(checked).alias("content")), **titles)
+    return records.select(*kept, *map(typed, map(F.col, titles), schema))

@@ -1,84 +1,67 @@
-"""Result tables in which a later run replaces the rows of some keys and leaves the rest alone.
+"""Result tables as plain Parquet, partitioned by run, in which a later run replaces some keys.
 
 Overwriting partitions in place would not do: a stop midway loses rows, a county whose flags were
-all fixed keeps its old ones, and renewing one county rewrites all that share its folder. So every
-write goes to a folder of its own and counts only once its marker exists::
+all fixed keeps its old ones, and renewing one county rewrites all that share its folder. So a
+result is three Parquet tables that only ever grow::
 
-    <table>/000002-<id>/rows/county_bucket=7/part-*.parquet
-    <table>/_committed/000002
+    <table>/rows/run=2/county_bucket=7/   what each run computed
+    <table>/keys/run=2/county_bucket=7/   the keys whose earlier rows it replaces
+    <table>/runs/                         a row for each finished run, with its measures
 
-Reading takes the committed folders and drops, by a join, the rows whose key a later one replaced.
-A write costs as much as the change, and no file is ever altered or deleted.
+The current rows are those of each key's latest finished run, which is a join of the three. Spark
+finds and prunes the partitions, and any other reader of Parquet can do the same.
 """
 
-import dataclasses
 import json
-import uuid
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import math
+from collections.abc import Mapping, Sequence
 from enum import Enum, auto
+from itertools import count
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from covershift.operators.skew import balanced_join
+from covershift.operators import skew
 from covershift.sources.filesystem import SharedPath
 
 BUCKETS_SETTING = "spark.covershift.countyBuckets"
 DEFAULT_BUCKETS = 8
 
-_BUCKET, _VERSION = "county_bucket", "_version"
-_ASIDE = -1
+_RUN, _BUCKET = "run", "county_bucket"
+# Runs before ``since``, the last to write the whole table, no longer count.
+_RUNS = {
+    _RUN: "int",
+    "since": "int",
+    "buckets": "int",
+    "last_batch": "bigint",
+    "measures": "string",
+    "columns": "string",
+}
 
 
 class Layout(Enum):
-    """How a table's rows are spread over files."""
+    """How a run's rows are spread over files."""
 
-    #: Sorted, in hash buckets of counties: one file holds all of a county. Results that were
-    #: computed county by county need no shuffle for that.
+    #: Sorted, in hash buckets of counties. A task writes one file, and a county lies in one.
     BY_COUNTY = auto()
-    #: The same for tables with any number of rows per key: a large county is split over tasks.
+    #: The same for tables with any number of rows per county: a large bucket is split over tasks.
     BY_COUNTY_SPLIT = auto()
-    #: As the rows come, in a single bucket.
+    #: As the rows come, without buckets.
     FLAT = auto()
 
 
-@dataclasses.dataclass(frozen=True)
-class _Version:
-    """One write: the buckets that it ``fills``, ``replaces`` keys in, and ``renews`` whole."""
-
-    number: int
-    folder: str
-    schema: dict
-    n_buckets: int
-    fills: Sequence[int]
-    replaces: Sequence[int] = ()
-    renews: Sequence[int] = ()
-    keys_in: str = "rows"
-    last_batch: int = -1
-
-
-@dataclasses.dataclass(frozen=True)
-class Draft:
-    """Rows that are written but do not count yet, and those that were ``set_aside`` on the way."""
-
-    version: _Version
-    set_aside: DataFrame
-
-
-def _bucket(unit_id: Column, buckets: int) -> Column:
-    return F.pmod(F.hash(unit_id), F.lit(buckets))
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.hash("unit_id"), F.lit(buckets))
 
 
 class StoredTable:
-    """A Parquet table whose rows are replaced ``key`` by ``key``, by one writer at a time.
+    """A table whose rows are replaced ``key`` by ``key``, by one writer at a time.
 
-    Unless it is flat, its files are sorted by ``key`` and then ``order``, and its first write fixes
-    the number of ``buckets``: by default the session's ``BUCKETS_SETTING``. A table with a
-    ``schema`` can be read before its first write.
+    Unless it is flat, its files are sorted by ``key`` and then ``order``, and a write of the whole
+    table fixes the number of ``buckets``: by default the session's ``BUCKETS_SETTING``. A table
+    with a ``schema`` can be read before its first write. Each run records ``measures``, the
+    settings that its figures depend on.
     """
 
     def __init__(
@@ -90,19 +73,32 @@ class StoredTable:
         layout: Layout = Layout.BY_COUNTY,
         schema: str | None = None,
         buckets: int | None = None,
+        measures: Mapping[str, object] | None = None,
     ):
         self.spark = spark
         self.path = path
         self._key = list(key)
-        self._order = [] if layout is Layout.FLAT else list(dict.fromkeys([*key, *order]))
+        self._order = list(dict.fromkeys([*key, *order]))
         self._layout = layout
         self._schema = schema
-        self._buckets = 1 if layout is Layout.FLAT else buckets
-        self._versions: dict[int, _Version] = {}
+        self._buckets = buckets
+        self._measures = json.dumps(measures or {}, sort_keys=True)
+
+    def runs(self) -> DataFrame:
+        """The finished runs."""
+        schema = ", ".join(map(" ".join, _RUNS.items()))
+        if not self._has("runs"):
+            return self._nothing(schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/runs")
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return self._marker(1).exists()
+        """Whether any run has finished."""
+        return self._latest() is not None
+
+    def last_batch(self) -> int:
+        """The latest streaming batch that has been stored, or -1."""
+        latest = self._latest()
+        return latest.last_batch if latest else -1
 
     def read(self, unit_id: str | None = None) -> DataFrame:
         """The current rows, or those of one county from its bucket alone.
@@ -110,198 +106,159 @@ class StoredTable:
         Later writes do not change a DataFrame that was read before them.
         """
         if unit_id is None:
-            return self._read()
+            return self._current().drop(_RUN)
         county = self.spark.range(1, numPartitions=1).select(F.lit(unit_id).alias("unit_id"))
         return self.read_buckets_of(county).where(F.col("unit_id") == unit_id)
 
     def read_buckets_of(self, counties: DataFrame) -> DataFrame:
         """The current rows of the buckets that ``counties`` lie in. No other bucket is opened."""
-        if not self.exists():
-            return self._read()
-        buckets = counties.select(_bucket(F.col("unit_id"), self._latest().n_buckets)).distinct()
-        return self._read({bucket for (bucket,) in buckets.collect()})
-
-    def read_summary(self, summarise: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
-        """``summarise(self.read(), key)``, for a summary by key of a table without appends.
-
-        Each write is summarised before replaced keys are dropped, so that the join sees a few rows
-        of even the largest key.
-        """
-        return self._read(summarise=summarise)
+        return self._current(counties).drop(_RUN)
 
     def last_written(self) -> DataFrame:
-        """The rows of the latest write, without a look at the others."""
-        latest = self._latest()
-        schema = StructType.fromJson(latest.schema)
-        return self._load(self._folders(latest.folder, "rows", latest.fills), schema)
-
-    def draft(self, rows: DataFrame, aside: str) -> Draft:
-        """Write ``rows`` for a later ``overwrite`` or ``replace``, sifting them in the same pass.
-
-        Rows in which the column ``aside`` is not null stay out of the table, as does that column.
-        """
-        version, found = self._write_rows(rows, aside)
-        folders = self._folders(version.folder, "rows", found & {_ASIDE})
-        return Draft(version, self._load(folders, rows.schema))
+        """The rows of the latest run, without a look at the others."""
+        latest = self._latest(required=True)
+        return self._scan("rows", latest.columns, latest.run).drop(_RUN, _BUCKET)
+
+    def measured_otherwise(self) -> DataFrame:
+        """The keys whose current rows a run with other ``measures`` computed, and those."""
+        others = self.runs().where(F.col("measures") != self._measures).select(_RUN, "measures")
+        rows = self._current().join(skew.broadcast_if_small(others), _RUN)
+        return rows.select(*self._key, "measures").distinct()
+
+    def require_same_measures(self) -> Self:
+        """Refuse a table whose latest run had other measures, for results that build on it."""
+        if (latest := self._latest()) and latest.measures != self._measures:
+            raise ValueError(f"{self.path} was computed by {latest.measures}, not {self._measures}")
+        return self
 
-    def overwrite(self, rows: DataFrame | Draft) -> Self:
+    def overwrite(self, rows: DataFrame) -> Self:
         """Make ``rows`` the whole table."""
-        version = self._written(rows)
-        return self._commit(version, renews=list(range(version.n_buckets)))
+        return self._finish(self._write_run(rows, self._latest(), is_whole=True))
 
     def replace(
-        self,
-        rows: DataFrame | Draft,
-        covering: DataFrame | None = None,
-        batch_id: int | None = None,
+        self, rows: DataFrame, covering: DataFrame | None = None, batch_id: int | None = None
     ) -> Self:
         """Replace all stored rows of the keys in ``rows``.
 
         ``covering`` lists all keys that were recomputed, if some may have ended up without rows.
-        A streaming ``batch_id`` that has been committed before is skipped.
+        A streaming ``batch_id`` that has been stored before is skipped.
         """
-        if self._has_batch(batch_id):
+        latest = self._latest()
+        if _has_batch(latest, batch_id):
             return self
-        version = self._written(rows)
-        if not self.exists():
-            return self._commit(version, batch_id)
-        if covering is None:
-            return self._commit(version, batch_id, replaces=version.fills)
-        buckets = self._write(covering.select(*self._key).distinct(), version, "keys")
-        return self._commit(version, batch_id, replaces=sorted(buckets), keys_in="keys")
+        run = self._write_run(rows, latest, batch_id)
+        if latest:
+            keys = self._scan("rows", run.columns, run.run) if covering is None else covering
+            self._write(keys.select(*self._key).distinct(), "keys", run)
+        return self._finish(run)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> Self:
-        """Add ``rows``, unless this streaming ``batch_id`` has been committed before."""
-        return self if self._has_batch(batch_id) else self._commit(self._written(rows), batch_id)
-
-    def compact(self) -> Self:
-        """Rewrite the buckets that several writes have touched, so that reading needs no join."""
-        writes = Counter(
-            bucket
-            for version, buckets in self._live()
-            for bucket in buckets & {*version.fills, *version.replaces}
-        )
-        touched = sorted(bucket for bucket, count in writes.items() if count > 1)
-        return self._commit(self._written(self._read(touched)), renews=touched) if touched else self
-
-    def last_batch(self) -> int:
-        """The latest streaming batch that has been committed, or -1."""
-        return self._latest().last_batch if self.exists() else -1
-
-    def superseded(self) -> list[str]:
-        """The folders of rows that no new read uses, for a retention job to clear."""
-        in_use = {version.number: buckets for version, buckets in self._live()}
-        unused = []
-        for version in map(self._version, range(1, self._count() + 1)):
-            buckets = set(version.fills) - in_use.get(version.number, set())
-            unused += self._folders(version.folder, "rows", buckets)
-        return unused
-
-    def _has_batch(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self.last_batch()
-
-    def _marker(self, number: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/_committed/{number:06d}")
-
-    def _count(self) -> int:
-        """Markers are numbered without gaps, so bisection finds the last without a listing."""
-        bound = 1
-        while self._marker(bound).exists():
-            bound *= 2
-        numbers = range(1, bound)
-        return bisect_left(numbers, True, bound // 2, key=lambda n: not self._marker(n).exists())
-
-    def _version(self, number: int) -> _Version:
-        if number not in self._versions:
-            self._versions[number] = _Version(**json.loads(self._marker(number).read_text()))
-        return self._versions[number]
-
-    def _latest(self) -> _Version:
-        if not self.exists():
+        """Add ``rows``, unless this streaming ``batch_id`` has been stored before."""
+        latest = self._latest()
+        if _has_batch(latest, batch_id):
+            return self
+        return self._finish(self._write_run(rows, latest, batch_id))
+
+    def rewrite(self) -> int:
+        """Store the current rows as one run and return its number. Earlier ones are then unused."""
+        rows = self._current()
+        in_use = self.runs().join(rows.select(_RUN).distinct(), _RUN).select("measures").distinct()
+        found = [row.measures for row in in_use.take(2) or [self._latest(required=True)]]
+        if len(found) > 1:
+            raise ValueError(f"{self.path} holds rows computed by {' and by '.join(found)}")
+        run = self._write_run(rows.drop(_RUN), self._latest(), is_whole=True)
+        self._finish(Row(**run.asDict() | {"measures": found[0]}))
+        return run.run
+
+    def _has(self, folder: str) -> bool:
+        return SharedPath(self.spark, f"{self.path}/{folder}").exists()
+
+    def _nothing(self, schema: str) -> DataFrame:
+        return self.spark.createDataFrame([], schema).limit(0)
+
+    def _latest(self, required: bool = False) -> Row | None:
+        latest = self.runs().orderBy(F.desc(_RUN)).first() if self._has("runs") else None
+        if required and not latest:
             raise FileNotFoundError(f"Nothing has been stored in {self.path}")
-        return self._version(self._count())
-
-    def _live(self, buckets: Iterable[int] | None = None) -> Iterator[tuple[_Version, set[int]]]:
-        """The writes from the latest backwards, each with the ``buckets`` it still counts in."""
-        for version in map(self._version, range(self._count(), 0, -1)):
-            buckets = set(range(version.n_buckets) if buckets is None else buckets)
-            yield version, buckets
-            if not (buckets := buckets.difference(version.renews)):
-                return
-
-    def _folders(self, folder: str, part: str, buckets: Iterable[int]) -> list[str]:
-        return [f"{self.path}/{folder}/{part}/{_BUCKET}={bucket}" for bucket in sorted(buckets)]
-
-    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if folders:
-            return self.spark.read.schema(schema).parquet(*folders)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self.spark.range(1).select(*nulls).limit(0)
-
-    def _read(
-        self, buckets: Iterable[int] | None = None, summarise: Callable | None = None
-    ) -> DataFrame:
-        if self._schema and not self.exists():
-            schema = StructType.fromDDL(self._schema).add(_VERSION, "integer")
+        return latest
+
+    def _scan(self, part: str, columns: str, run: int | None = None) -> DataFrame:
+        base = f"{self.path}/{part}"
+        reader = self.spark.read.schema(f"{columns}, {_RUN} int, {_BUCKET} int")
+        return reader.option("basePath", base).parquet(f"{base}/{_RUN}={run}" if run else base)
+
+    def _current(self, counties: DataFrame | None = None) -> DataFrame:
+        """The rows of each key's latest run, with its number."""
+        if not (latest := self._latest(required=not self._schema)):
+            return self._nothing(f"{self._schema}, {_RUN} int")
+        wanted = F.col(_RUN).between(latest.since, latest.run)
+        if counties is not None and latest.buckets:
+            buckets = counties.select(_bucket(latest.buckets)).distinct().collect()
+            wanted &= F.col(_BUCKET).isin([bucket for (bucket,) in buckets])
+        if latest.since == latest.run:
+            return self._scan("rows", latest.columns, latest.run).where(wanted).drop(_BUCKET)
+        runs = self.runs().select(_RUN)
+        runs = F.broadcast(runs) if latest.run <= skew.MAX_BROADCAST_ROWS else runs
+
+        def finished(part: str) -> DataFrame:
+            found = self._scan(part, latest.columns).where(wanted).drop(_BUCKET)
+            return found.join(runs, _RUN, "left_semi")
+
+        rows = finished("rows")
+        if not self._has("keys"):
+            return rows
+        newest = finished("keys").groupBy(*self._key).agg(F.max(_RUN).alias("_newest"))
+        if self._layout is Layout.BY_COUNTY_SPLIT:
+            dated = skew.balanced_join(rows, newest, self._key, rows.columns, "left")
+        else:
+            dated = rows.join(newest, self._key, "left")
+        return dated.where(F.col(_RUN) >= F.coalesce("_newest", F.lit(0))).select(*rows.columns)
+
+    def _write_run(
+        self,
+        rows: DataFrame,
+        latest: Row | None,
+        batch_id: int | None = None,
+        is_whole: bool = False,
+    ) -> Row:
+        """Write ``rows`` under the next number that no run, finished or not, has used."""
+        numbers = count(latest.run + 1 if latest else 1)
+        number = next(n for n in numbers if not self._has(f"rows/{_RUN}={n}"))
+        if latest and not is_whole:
+            since, buckets = latest.since, latest.buckets
+        elif self._layout is Layout.FLAT:
+            since, buckets = number, 0
         else:
-            schema = StructType.fromJson(self._latest().schema).add(_VERSION, "integer")
-        filled, replacing = [], []
-        for version, live in self._live(buckets):
-            filled += self._folders(version.folder, "rows", live & {*version.fills})
-            replacing += self._folders(version.folder, version.keys_in, live & {*version.replaces})
-        rows = self._load(filled, schema)
-        if summarise:
-            rows = summarise(rows, [*self._key, _VERSION])
-        if not replacing:
-            return rows.drop(_VERSION)
-        since = F.max(_VERSION).alias("_since")
-        keys = self._load(replacing, schema).groupBy(*self._key).agg(since)
-        if self._layout is Layout.BY_COUNTY_SPLIT and not summarise:
-            dated = balanced_join(rows, keys, self._key, rows.columns, "left")
+            usual = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            since, buckets = number, self._buckets or usual
+        if batch_id is None:
+            batch_id = latest.last_batch if latest else -1
+        run = Row(*_RUNS)(number, since, buckets, batch_id, self._measures, rows.schema.toDDL())
+        self._write(rows, "rows", run)
+        return run
+
+    def _write(self, rows: DataFrame, part: str, run: Row) -> None:
+        folder = f"{self.path}/{part}/{_RUN}={run.run}"
+        if not run.buckets:
+            rows.write.parquet(folder)
+            return
+        rows = rows.withColumn(_BUCKET, _bucket(run.buckets))
+        if self._layout is Layout.BY_COUNTY_SPLIT:
+            rows = rows.hint("rebalance", _BUCKET)
         else:
-            dated = rows.join(keys, self._key, "left")
-        current = dated.where(F.isnull("_since") | (F.col(_VERSION) >= F.col("_since")))
-        return current.select(*rows.drop(_VERSION).columns)
-
-    def _written(self, rows: DataFrame | Draft) -> _Version:
-        return rows.version if isinstance(rows, Draft) else self._write_rows(rows)[0]
-
-    def _write_rows(self, rows: DataFrame, aside: str | None = None) -> tuple[_Version, set[int]]:
-        number = self._count() + 1
-        n_buckets = self._latest().n_buckets if number > 1 else self._buckets
-        version = _Version(
-            number,
-            f"{number:06d}-{uuid.uuid4().hex[:12]}",
-            (rows.drop(aside) if aside else rows).schema.jsonValue(),
-            n_buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))),
-            fills=(),
-        )
-        found = self._write(rows, version, "rows", aside)
-        return dataclasses.replace(version, fills=sorted(found - {_ASIDE})), found
-
-    def _write(
-        self, rows: DataFrame, version: _Version, part: str, aside: str | None = None
-    ) -> set[int]:
-        """Write one ``part`` of a version, and tell which buckets it has."""
-        folder = f"{self.path}/{version.folder}/{part}"
-        rows, bucket = rows.withColumn(_VERSION, F.lit(version.number)), F.lit(0)
-        if self._layout is not Layout.FLAT:
-            splits = self._layout is Layout.BY_COUNTY_SPLIT
-            rows = rows.hint("rebalance", "unit_id") if splits else rows.repartition("unit_id")
-            bucket = _bucket(F.col("unit_id"), version.n_buckets)
-        elif not aside:
-            rows.write.parquet(f"{folder}/{_BUCKET}=0")
-            return {0}
-        if aside:
-            bucket = F.when(F.isnull(aside), bucket).otherwise(_ASIDE)
+            # Tasks and buckets go by the same hash, so with a multiple of them each task has one.
+            per_bucket = math.ceil(self.spark.sparkContext.defaultParallelism / run.buckets)
+            rows = rows.repartition(per_bucket * run.buckets, "unit_id")
         order = [name for name in self._order if name in rows.columns]
-        arranged = rows.withColumn(_BUCKET, bucket).sortWithinPartitions(_BUCKET, *order)
-        arranged.write.parquet(folder, partitionBy=_BUCKET)
-        names = SharedPath(self.spark, folder).names()
-        return {int(name.partition("=")[2]) for name in names if name.startswith(_BUCKET)}
-
-    def _commit(self, version: _Version, batch_id: int | None = None, **effects) -> Self:
-        last_batch = self.last_batch() if batch_id is None else batch_id
-        version = dataclasses.replace(version, last_batch=last_batch, **effects)
-        self._marker(version.number).create_text(json.dumps(dataclasses.asdict(version)))
+        rows.sortWithinPartitions(_BUCKET, *order).write.parquet(folder, partitionBy=_BUCKET)
+
+    def _finish(self, run: Row) -> Self:
+        """Add the run's row, a single file, from which moment on its rows count."""
+        values = [F.lit(run[name]).cast(kind).alias(name) for name, kind in _RUNS.items()]
+        row = self.spark.range(1, numPartitions=1).select(*values)
+        row.write.parquet(f"{self.path}/runs", mode="append")
         return self
+
+
+def _has_batch(latest: Row | None, batch_id: int | None) -> bool:
+    return latest is not None and batch_id is not None and batch_id <= latest.last_batch

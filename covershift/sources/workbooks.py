@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from covershift.functions.arrays import record
 from covershift.functions.labels import MARGINS, TOTAL_ACRES, TOTALS_SHEET, is_matrix_sheet
 from covershift.operators.legend import Legend
-from covershift.settings import rgb
+from covershift.settings import WORKBOOK_NAME, rgb
 from covershift.sources.exports import file_name
 
-WORKBOOK_SUFFIX = "_change_qa.xlsx"
-
 # Acres show one decimal place and ratios are percentages. Losses are in brackets and 0 is a dash.
 _ACRES_FORMAT = "#,##0.0_);(#,##0.0);&quot;-&quot;_)"
 _RATIO_FORMAT = "0.00%_);(0.00%);&quot;-&quot;_)"
@@ -160,7 +158,7 @@ def _zipped(workbooks: pd.Series) -> pd.Series:
     return workbooks.map(pack)
 
 
-def workbooks(report: DataFrame, legend: Legend) -> DataFrame:
+def workbooks(report: DataFrame, legend: Legend, pattern: str = WORKBOOK_NAME) -> DataFrame:
     """Per county of ``report_rows``: a file ``name``, the ``sheets`` in order and ``content``."""
     colours = sorted({rule.color_hex for rule in legend.rules.select("color_hex").collect()})
     sheets = F.col("sheets")
@@ -183,7 +181,7 @@ def workbooks(report: DataFrame, legend: Legend) -> DataFrame:
         .agg(F.sort_array(F.collect_list(matrices_first)).alias("sheets"))
         .select(
             "unit_id",
-            F.concat(file_name("unit_id"), F.lit(WORKBOOK_SUFFIX)).alias("name"),
+            F.replace(F.lit(pattern), F.lit("{county}"), file_name("unit_id")).alias("name"),
             F.array_join(sheets.sheet, ",").alias("sheets"),
             F.pandas_udf(_zipped, "binary")(all_parts).alias("content"),
         )

@@ -52,6 +52,20 @@ def _remembered(file: SharedPath, first_value: int) -> int:
     return int(file.read_text())
 
 
+def _refuse_rewritten_files(spark: SparkSession, path: str, seen: SharedPath) -> None:
+    """Hold each file's size and time against those noted in ``seen``, and note the new files'.
+
+    A stream knows files by name, and would pass over one that has changed without a word.
+    """
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).drop("content")
+    if seen.exists():
+        known = spark.read.schema(files.schema).parquet(str(seen))
+        files = files.join(known, files.columns, "left_anti")
+        if changed := files.join(known, "path", "left_semi").first():
+            raise ValueError(f"{changed.path} was rewritten after it was replayed")
+    files.write.parquet(str(seen), mode="append")
+
+
 def replay_table(
     spark: SparkSession, table: str, path: str, work_dir: str, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
@@ -60,10 +74,12 @@ def replay_table(
     Files are streamed where they lie. One that is too large for a batch, which is at most
     ``batch_bytes`` and half of the table, is first cut into pieces under ``work_dir``. The stream
     always has both sources, and the size that divides them is fixed by the first run, so every
-    file comes exactly once however the table grows. It must grow by new files, not by changed ones.
+    file comes exactly once however the table grows. It must grow by new files: one of any size
+    that has changed since an earlier run is refused.
     """
     stored, work = SharedPath(spark, path), SharedPath(spark, f"{work_dir}/_replay/{table}")
-    pieces, is_resumed = work / "pieces", work.exists()
+    pieces = work / "pieces"
+    _refuse_rewritten_files(spark, path, work / "seen")
 
     def in_batches(source: SharedPath) -> int:
         return min(batch_bytes, source.size() // 2 + 1)
@@ -81,7 +97,5 @@ def replay_table(
         .option("checkpointLocation", str(work / "checkpoint"))
         .option("maxRecordsPerFile", n_rows // _PIECES + 1)
     )
-    if is_resumed and reader.parquet(str(pieces)).count() < n_rows:
-        raise ValueError(f"A file of {path} was rewritten after it was replayed into {work_dir}")
     in_place = watch_table(spark, table, pattern, in_batches(stored)).where(~is_large)
     return in_place.unionByName(watch_table(spark, table, str(pieces), in_batches(pieces)))

@@ -1,6 +1,6 @@
 """The monitors. Each takes streams and an output folder, and keeps a stored table up to date."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,14 +12,13 @@ from covershift.functions.labels import INVALID, UNLIKELY, state_of
 from covershift.functions.text import clean_verdict
 from covershift.functions.years import years_in_order
 from covershift.operators import progress
-from covershift.operators.accounting import expected_deliveries
-from covershift.operators.fixes import ANSWERS, current_fixes, match_answers
+from covershift.operators.fixes import current_fixes
 from covershift.operators.legend import Legend
 from covershift.operators.report import file_checks
-from covershift.operators.skew import balanced_join, broadcast_if_small
+from covershift.operators.skew import broadcast_if_small
 from covershift.schemas import DELIVERY, PAIR, RASTER
 from covershift.session import cached, materialize
-from covershift.settings import Measures
+from covershift.settings import AREA_MEASURES, CELL_MEASURES, Measures
 from covershift.sources import dbase
 from covershift.sources.store import Layout, StoredTable
 from covershift.streaming.feeds import work_off
@@ -42,10 +41,15 @@ class Monitor:
 
 
 def _table(
-    like: DataFrame, path: str, key: Sequence[str], layout: Layout = Layout.FLAT
+    like: DataFrame, path: str, key: Sequence[str], measures: Mapping | None = None
 ) -> StoredTable:
-    """A monitor's table, which reads as empty until a batch has been committed."""
-    return StoredTable(like.sparkSession, path, key, layout=layout, schema=like.schema.toDDL())
+    """A monitor's table, which reads as empty until a batch has been stored.
+
+    Stored rows are renewed only by new input, so a stream cannot resume with other ``measures``.
+    """
+    schema = like.schema.toDDL()
+    table = StoredTable(like.sparkSession, path, key, (), Layout.FLAT, schema, measures=measures)
+    return table.require_same_measures()
 
 
 def _writer(
@@ -67,8 +71,10 @@ def _writer(
     )
 
 
-def _upsert(updates: DataFrame, path: str, key: Sequence[str]) -> Monitor:
-    table = _table(updates, path, key)
+def _upsert(
+    updates: DataFrame, path: str, key: Sequence[str], measures: Mapping | None = None
+) -> Monitor:
+    table = _table(updates, path, key, measures)
     return Monitor(_writer(updates, table, lambda rows, n: table.replace(rows, batch_id=n)), table)
 
 
@@ -89,8 +95,7 @@ def change_cells(
     """Every change-matrix cell that has received a count, with its flag.
 
     A cell is a mean, so it can fall as well as rise, even back to 0. Its state has a fixed width:
-    its pixels, and a bit for each of its codes that tells whether the code has come. Stored cells
-    are renewed only by new rows, so other ``measures`` need another ``out_dir``.
+    its pixels, and a bit for each of its codes that tells whether the code has come.
     """
     place = F.row_number().over(Window.partitionBy(*PAIR).orderBy("code")) - 1
     codes = broadcast_if_small(legend.change_codes.withColumn("place", place))
@@ -106,7 +111,8 @@ def change_cells(
         .withColumn("acres", e4_to_acres(F.col("acres_e4")))
         .select(*RASTER, *legend.axis.pair_labels(), "acres", severity)
     )
-    return _upsert(cells, f"{out_dir}/change_cells", [*RASTER, "from_class", "to_class"])
+    key = [*RASTER, "from_class", "to_class"]
+    return _upsert(cells, f"{out_dir}/change_cells", key, measures.only(CELL_MEASURES))
 
 
 def invalid_alerts(
@@ -127,7 +133,8 @@ def invalid_alerts(
         .withColumn("acres", pixels_to_acres(F.col("pixel_count"), pixel_area_m2))
         .select(*rows.columns, *legend.axis.pair_labels(), "acres")
     )
-    table = _table(alerts, f"{out_dir}/invalid_alerts", rows.columns)
+    measures = Measures(pixel_area_m2).only(AREA_MEASURES)
+    table = _table(alerts, f"{out_dir}/invalid_alerts", rows.columns, measures)
     return Monitor(_writer(alerts, table, table.append), table)
 
 
@@ -152,43 +159,27 @@ def daily_deliveries(rows: DataFrame, legend: Legend, out_dir: str) -> Monitor:
 
 
 def county_readiness(rows: DataFrame, tiles: DataFrame, years: DataFrame, out_dir: str) -> Monitor:
-    """How many of each county's expected deliveries have come, and when the last one did.
-
-    Arrivals are logged by county, and a batch reads only the buckets of its own counties.
-    """
-    years = years.where(years_in_order())
-    arrivals = rows.select(*DELIVERY, "made_at")
-    received = _table(arrivals, f"{out_dir}/received_deliveries", DELIVERY, Layout.BY_COUNTY_SPLIT)
-    status = StoredTable(rows.sparkSession, f"{out_dir}/county_readiness", layout=Layout.FLAT)
-    if not status.exists():
-        status.overwrite(progress.readiness(expected_deliveries(tiles, years), received.read()))
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        new = received.append(progress.first_arrivals(batch), batch_id).last_written()
-        touched = materialize(years.join(new.select("unit_id").distinct(), "unit_id"))
-        so_far = received.read_buckets_of(touched)
-        theirs = balanced_join(so_far, touched, ["unit_id"], ["tile_id"], "left_semi")
-        renewed = progress.readiness(expected_deliveries(tiles, touched), theirs)
-        status.replace(renewed, batch_id=batch_id)
-
-    return Monitor(_writer(arrivals, status, store), status)
+    """How many of each county's expected deliveries have come, and when the last one did."""
+    plan = progress.delivery_plan(tiles, years.where(years_in_order()))
+    updates = progress.readiness_updates(rows, broadcast_if_small(plan))
+    monitor = _upsert(updates, f"{out_dir}/county_readiness", ["unit_id"])
+    if not monitor.table.exists():
+        monitor.table.overwrite(progress.nothing_received(plan))
+    return monitor
 
 
 def delivery_sessions(
     rows: DataFrame, out_dir: str, gap_hours: int = progress.SESSION_GAP_HOURS
 ) -> Monitor:
     """Each county's bursts of work per edition. A late row may fuse two of them."""
-    series, path = progress.SERIES, f"{out_dir}/delivery_sessions"
-    table = _table(progress.stretches(rows, gap_hours), path, series, Layout.BY_COUNTY)
+    updates = progress.session_updates(rows, gap_hours)
+    table = _table(updates, f"{out_dir}/delivery_sessions", [*progress.SERIES, "started_at"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(progress.stretches(batch, gap_hours)) as new:
-            known = table.read_buckets_of(new).join(new, series, "left_semi")
-            sessions = progress.fuse_stretches(new.unionByName(known), gap_hours)
-            table.replace(sessions, batch_id=batch_id)
+        batch = materialize(batch)
+        table.replace(batch.where(F.col("n_rows") > 0), covering=batch, batch_id=batch_id)
 
-    needed = rows.select(*series, "made_at", "pixel_count")
-    return Monitor(_writer(needed, table, store), table)
+    return Monitor(_writer(updates, table, store), table)
 
 
 def corrected_rows(fixes: DataFrame, out_dir: str) -> Monitor:
@@ -213,28 +204,9 @@ def corrected_rows(fixes: DataFrame, out_dir: str) -> Monitor:
 
 
 def fix_turnaround(reviews: DataFrame, fixes: DataFrame, out_dir: str) -> Monitor:
-    """Each confirmed error with the first fix that answered it, if any has.
-
-    A join of the two streams could not take back an answer when an earlier fix turns up late. So
-    both are logged by county, and the deliveries that a batch touches are matched afresh from the
-    buckets that they lie in.
-    """
-    errors = reviews.where(clean_verdict() == "error")
-    events = errors.select(*DELIVERY, "review_id", F.col("reviewed_at").alias("at")).unionByName(
-        fixes.select(*DELIVERY, "fix_id", F.col("issued_at").alias("at")), allowMissingColumns=True
-    )
-    log = _table(events, f"{out_dir}/errors_and_fixes", DELIVERY, Layout.BY_COUNTY_SPLIT)
-    matches = StoredTable(
-        reviews.sparkSession, f"{out_dir}/fix_turnaround", ["review_id"], (), Layout.FLAT, ANSWERS
-    )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        touched = log.append(batch, batch_id).last_written().select(*DELIVERY).distinct()
-        history = log.read_buckets_of(touched)
-        theirs = balanced_join(history, touched, DELIVERY, ["review_id", "fix_id"], "left_semi")
-        matches.replace(match_answers(theirs), batch_id=batch_id)
-
-    return Monitor(_writer(events, matches, store), matches)
+    """Each confirmed error with the first fix that answered it, if any has."""
+    answers = progress.answer_updates(reviews.where(clean_verdict() == "error"), fixes)
+    return _upsert(answers, f"{out_dir}/fix_turnaround", ["review_id"])
 
 
 def checked_files(
@@ -246,8 +218,8 @@ def checked_files(
         readable = opened.where(F.col("status") == dbase.OK)
         return file_checks(readable, dbase.read_rats(readable), legend, measures)
 
-    opened = dbase.open_files(files)
-    results = _table(check(opened), f"{out_dir}/checked_files", ["file_path"])
+    opened, recorded = dbase.open_files(files), measures.only(CELL_MEASURES)
+    results = _table(check(opened), f"{out_dir}/checked_files", ["file_path"], recorded)
     rejected = _table(dbase.rejected_files(opened), f"{out_dir}/unreadable_files", ["file_path"])
 
     def store(batch: DataFrame, batch_id: int) -> None:

@@ -4,7 +4,7 @@ from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
-from covershift.sources.filesystem import SharedPath
+from covershift.sources.store import StoredTable
 
 
 class Stop(Exception):
@@ -17,14 +17,15 @@ def stop_at_commit(table: str, skip: int = 0, after: bool = False):
 
     The stop comes just before the commit counts, or just ``after``.
     """
-    rename, commits = SharedPath.rename, count()
+    finish, commits = StoredTable._finish, count()
 
-    def rename_or_stop(source: SharedPath, target: SharedPath) -> None:
-        is_due = f"{table}/_committed/" in str(target) and next(commits) == skip
+    def finish_or_stop(stored: StoredTable, run) -> StoredTable:
+        is_due = stored.path.endswith(table) and next(commits) == skip
         if after or not is_due:
-            rename(source, target)
+            finish(stored, run)
         if is_due:
             raise Stop
+        return stored
 
-    with patch.object(SharedPath, "rename", rename_or_stop):
+    with patch.object(StoredTable, "_finish", finish_or_stop):
         yield

@@ -321,3 +321,11 @@ def test_unusable_settings_are_named(spark, tmp_path):
     settings.write_text('outptu = "x"')
     with pytest.raises(ValueError, match="outptu"):
         Settings.from_toml(settings)
+
+
+def test_the_workbook_is_named_as_the_settings_say(spark, tmp_path):
+    settings = replace(Settings.from_toml(deliver(tmp_path)), workbook_name="QA {county}.xlsx")
+    FolderReview(spark, settings).review("good_10001")
+    assert [file.name for file in tmp_path.rglob("*.xlsx")] == ["QA good_10001.xlsx"]
+    with pytest.raises(ValueError, match="have no folder"):
+        replace(settings, workbook_name="../{county}.xlsx")

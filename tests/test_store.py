@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from covershift.sources.store import Layout, StoredTable
 from tests.builders import tuples
+from tests.failures import Stop, stop_at_commit
 
 SCHEMA = "unit_id string, n int"
 
@@ -39,42 +41,61 @@ def test_a_failed_write_is_never_seen(spark, tmp_path):
     assert tuples(table.replace(rows(spark, ("a", 2))).read()) == [("a", 2)]
 
 
-def test_a_replayed_batch_changes_nothing_even_after_compaction(spark, tmp_path):
+def test_a_replayed_batch_changes_nothing_even_after_a_rewrite(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), layout=Layout.FLAT)
     for batch in (0, 1, 1, 2):
         table.append(rows(spark, ("a", batch)), batch)
-    table.compact().append(rows(spark, ("a", 2)), 2)
+    assert table.rewrite() == 4
+    table.append(rows(spark, ("a", 2)), 2)
     assert tuples(table.read()) == [("a", 0), ("a", 1), ("a", 2)]
-    assert len(table.superseded()) == 3
-    assert all(Path(folder).is_dir() for folder in table.superseded())
+    assert rows_on_disk(tmp_path) == 3 + 3
 
 
 def rows_on_disk(folder: Path) -> int:
-    return sum(pq.read_metadata(file).num_rows for file in folder.glob("*/rows/*/*.parquet"))
+    return sum(pq.read_metadata(file).num_rows for file in folder.glob("rows/**/*.parquet"))
 
 
-def test_many_small_commits_rewrite_nothing_and_compaction_only_their_bucket(spark, tmp_path):
+def test_many_small_runs_rewrite_nothing_and_a_bucket_is_one_file(spark, tmp_path):
     def counties(count: int, n: int):
-        return spark.range(count, numPartitions=1).selectExpr("string(id) unit_id", f"{n} n")
+        return spark.range(count, numPartitions=2).selectExpr("string(id) unit_id", f"{n} n")
 
     table = StoredTable(spark, str(tmp_path), buckets=7).replace(counties(70, 0))
+    assert len(list(tmp_path.glob("rows/run=1/*/*.parquet"))) == 7
     for n in range(1, 31):
         table.replace(counties(1, n))
     assert rows_on_disk(tmp_path) == 70 + 30
     assert tuples(table.last_written()) == [("0", 30)]
     expected = sorted([("0", 30), *[(f"{unit}", 0) for unit in range(1, 70)]])
     assert tuples(table.read()) == expected
-    reopened = StoredTable(spark, str(tmp_path), buckets=2).compact().compact()
-    in_its_bucket = reopened.read_buckets_of(counties(1, 0)).count()
-    assert rows_on_disk(tmp_path) == 70 + 30 + in_its_bucket < 70 + 30 + 20
-    assert tuples(reopened.read()) == expected
-
-
-def test_rows_that_a_draft_sets_aside_stay_out_of_the_table(spark, table):
-    sifted = rows(spark, ("a", 1), ("a", -1), ("b", 2)).selectExpr("*", "if(n < 0, n, NULL) why")
-    draft = table.draft(sifted, aside="why")
-    assert tuples(draft.set_aside) == [("a", -1, -1)] and not table.exists()
-    assert tuples(table.overwrite(draft).read()) == [("a", 1), ("b", 2)]
+    reopened = StoredTable(spark, str(tmp_path), buckets=2)
+    assert tuples(reopened.read("0")) == [("0", 30)]
+    assert len(list(tmp_path.glob(f"rows/run={reopened.rewrite()}/*/*.parquet"))) == 2
+    assert tuples(table.read()) == expected and tuples(table.read("0")) == [("0", 30)]
+
+
+def test_any_reader_of_parquet_can_pick_the_current_rows(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path)).replace(rows(spark, ("a", 1), ("b", 1), ("c", 1)))
+    with stop_at_commit(str(tmp_path)), pytest.raises(Stop):
+        table.replace(rows(spark, ("c", 2)))
+    table.replace(rows(spark, ("a", 3)), covering=rows(spark, ("a", 0), ("b", 0)))
+    current = f"""
+        WITH runs AS (FROM '{tmp_path}/runs/*.parquet' QUALIFY run >= max(since) OVER ()),
+        keys AS (FROM '{tmp_path}/keys/*/*/*.parquet' SEMI JOIN runs USING (run))
+        SELECT unit_id, n FROM '{tmp_path}/rows/*/*/*.parquet' r SEMI JOIN runs USING (run)
+        ANTI JOIN keys k ON k.unit_id = r.unit_id AND k.run > r.run ORDER BY ALL"""
+    assert tuples(table.read()) == duckdb.sql(current).fetchall() == [("a", 3), ("c", 1)]
+
+
+def test_each_key_is_known_by_the_measures_of_its_own_run(spark, tmp_path):
+    fine, coarse = (StoredTable(spark, str(tmp_path), measures={"pixel": size}) for size in (1, 4))
+    fine.replace(rows(spark, ("a", 1), ("b", 1)))
+    coarse.replace(rows(spark, ("b", 4)))
+    assert tuples(coarse.measured_otherwise()) == [("a", '{"pixel": 1}')]
+    with pytest.raises(ValueError, match="holds rows computed by"):
+        fine.rewrite()
+    coarse.replace(rows(spark, ("a", 4)))
+    fine.rewrite()
+    assert tuples(coarse.measured_otherwise()) == []
 
 
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
@@ -87,7 +108,8 @@ def test_reading_a_county_opens_no_other_bucket(spark, tmp_path):
     counties = rows(spark, *[(f"{n}", n) for n in range(40)])
     table = StoredTable(spark, str(tmp_path)).replace(counties)
     own = Path(table.read("7").select(F.input_file_name()).first()[0])
-    for file in tmp_path.rglob("*.parquet"):
+    table.replace(counties)
+    for file in tmp_path.rglob("county_bucket=*/*.parquet"):
         if file.parent.name != own.parent.name:
             file.write_bytes(b"made unreadable for the test")
     assert tuples(table.read("7")) == [("7", 7)]

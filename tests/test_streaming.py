@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from covershift.settings import Measures
 from covershift.sources.store import StoredTable
 from covershift.sql import statement
 from covershift.streaming import monitors
@@ -20,31 +21,34 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.failures import stop_at_commit
 from tests.running import JOBS, configured, run_selected
 
-# By table: the job that writes it, and whether the stop comes after the commit or before.
+# A job's table, and whether the stop comes after the commit or before.
 STOPS = {
-    "change_cells": ("stream_change_cells", False),
-    "invalid_alerts": ("stream_invalid_alerts", True),
-    "daily_deliveries": ("stream_daily_deliveries", True),
-    "received_deliveries": ("stream_county_readiness", True),
-    "county_readiness": ("stream_county_readiness", True),
-    "delivery_sessions": ("stream_delivery_sessions", True),
-    "corrected_rows": ("stream_rat_fixes", True),
-    "errors_and_fixes": ("stream_fix_turnaround", True),
-    "checked_files": ("stream_rat_files", False),
+    "change_cells/before": "stream_change_cells",
+    "invalid_alerts/after": "stream_invalid_alerts",
+    "daily_deliveries/after": "stream_daily_deliveries",
+    "county_readiness/before": "stream_county_readiness",
+    "county_readiness/after": "stream_county_readiness",
+    "delivery_sessions/before": "stream_delivery_sessions",
+    "delivery_sessions/after": "stream_delivery_sessions",
+    "corrected_rows/after": "stream_rat_fixes",
+    "fix_turnaround/before": "stream_fix_turnaround",
+    "fix_turnaround/after": "stream_fix_turnaround",
+    "checked_files/before": "stream_rat_files",
 }
 
 
 class Landing:
     """A folder into which a test drops rows of one table."""
 
-    def __init__(self, spark, root, table):
+    def __init__(self, spark, root, table, **options):
         self._folder, self._table, self._numbers = root / table, table, count()
         self._folder.mkdir()
-        self.stream = watch_table(spark, table, str(self._folder))
+        self.stream = watch_table(spark, table, str(self._folder), **options)
 
     def drop(self, rows):
-        file = self._folder / f"{next(self._numbers)}.parquet"
+        file = self._folder / f"{(number := next(self._numbers))}.parquet"
         pq.write_table(builders.arrow_table(self._table, rows), file)
+        os.utime(file, (0, 10**9 + number))
 
 
 @pytest.fixture
@@ -57,21 +61,22 @@ def interrupted(request, spark, awkward_dir, tmp_path_factory):
     """The result of each job of ``STOPS`` after it was stopped in its second commit and resumed."""
     root = tmp_path_factory.mktemp("interrupted")
 
-    def stop_and_resume(table: str):
-        job = JOBS[STOPS[table][0]]
+    def stop_and_resume(name: str):
+        job = JOBS[STOPS[name]]
         with pytest.raises(StreamingQueryException, match="failures.Stop"):
-            job(spark, awkward_dir, f"{root}/{table}")
-        return job(spark, awkward_dir, f"{root}/{table}")
+            job(spark, awkward_dir, f"{root}/{name}")
+        return job(spark, awkward_dir, f"{root}/{name}")
 
     with ExitStack() as stops:
-        for table, (_, after) in STOPS.items():
-            stops.enter_context(stop_at_commit(f"{table}/{table}", skip=1, after=after))
+        for name in STOPS:
+            table, moment = name.split("/")
+            stops.enter_context(stop_at_commit(f"{name}/{table}", skip=1, after=moment == "after"))
         return run_selected(request, stop_and_resume)
 
 
 @pytest.mark.parametrize("name", STOPS)
 def test_a_stop_loses_and_doubles_nothing(interrupted, awkward_dir, name):
-    expected = run_sql(statement(STOPS[name][0]), awkward_dir)
+    expected = run_sql(statement(STOPS[name]), awkward_dir)
     assert_same_rows(interrupted[name].result(), expected)
 
 
@@ -124,6 +129,18 @@ def test_a_file_that_grew_after_it_was_replayed_is_not_passed_over_in_silence(sp
         replay(3)
 
 
+@pytest.mark.parametrize("n_rows", [0, 5])
+def test_a_small_file_that_was_rewritten_is_refused_too(spark, rows, tmp_path, n_rows):
+    for size in (n_rows, 5, 5, 5):
+        rows.drop(rat_rows({1: 1}) * size)
+    replay = partial(replay_table, spark, "rat_rows", f"{tmp_path}/rat_rows", f"{tmp_path}/out")
+    replay()
+    other_rows = builders.arrow_table("rat_rows", rat_rows({1: 2}) * 5)
+    pq.write_table(other_rows, tmp_path / "rat_rows" / "0.parquet")
+    with pytest.raises(ValueError, match="0.parquet was rewritten"):
+        replay()
+
+
 def test_a_single_file_comes_in_batches_of_bounded_size(spark, awkward_dir, tmp_path):
     table, sizes = f"{awkward_dir}/rat_rows.parquet", []
     stream = replay_table(spark, "rat_rows", table, str(tmp_path), batch_bytes=1000)
@@ -132,33 +149,68 @@ def test_a_single_file_comes_in_batches_of_bounded_size(spark, awkward_dir, tmp_
     assert sum(sizes) == pq.read_metadata(table).num_rows > 5 * max(sizes)
 
 
-@pytest.mark.parametrize(
-    "history", ["delivery_sessions", "received_deliveries", "errors_and_fixes"]
-)
-def test_a_batch_of_one_county_reads_no_other_bucket_of_the_history(spark, rows, tmp_path, history):
+@pytest.fixture(scope="module")
+def long_histories(request, spark, tmp_path_factory):
+    """What a monitor did in each of twenty batches, all of which touch the same nine counties.
+
+    Halfway, the rows that it has stored are made unreadable.
+    """
     units = [f"unit_1000{number}" for number in range(9)]
-    reviews, fixes = (Landing(spark, tmp_path, table) for table in ("flag_reviews", "rat_fixes"))
-    tiles = frame(spark, "map_tiles", [(1, unit, 0, 0, None) for unit in units])
+    places = [(9 * n + i, n, unit) for n in range(20) for i, unit in enumerate(units)]
+    tiles = frame(spark, "map_tiles", [(t, unit, 20 * n, 0, None) for t, n, unit in places])
     years = frame(spark, "mapped_years", [(unit, 2013, 2018, 2021) for unit in units])
-    monitor = {
-        "delivery_sessions": partial(monitors.delivery_sessions, rows.stream),
-        "received_deliveries": partial(monitors.county_readiness, rows.stream, tiles, years),
-        "errors_and_fixes": partial(monitors.fix_turnaround, reviews.stream, fixes.stream),
-    }[history](str(tmp_path))
-    rows.drop([row for unit in units for row in rat_rows({1: 1}, unit=unit)])
-    reviews.drop([(n, 1, u, *NEW_FIRST, 23, hours(0), "error", "") for n, u in enumerate(units)])
-    work_off(monitor.writer)
-    others = [
-        bucket
-        for bucket in (tmp_path / history).glob("*/rows/county_bucket=*")
-        if units[0] not in pq.read_table(bucket)["unit_id"].to_pylist()
-    ]
-    for file in [file for bucket in others for file in bucket.glob("*.parquet")]:
-        file.write_bytes(b"made unreadable for the test")
-    rows.drop(rat_rows({1: 1}, THREE_RASTERS[2], units[0]))
-    fixes.drop([fix(1, {}, hours(1), unit=units[0])])
-    work_off(monitor.writer)
-    assert others and tuples(monitor.table.last_written(), "unit_id") == [(units[0],)]
+    makers = {
+        "rat_rows": lambda t, u, at: rat_rows({1: 1}, NEW_FIRST, u, t, at)[0],
+        "flag_reviews": lambda t, u, at: (t, 1, u, *NEW_FIRST, 23, at, "error", ""),
+        "rat_fixes": lambda t, u, at: fix(t, {}, at, unit=u),
+    }
+
+    def follow(name: str):
+        root, figures = tmp_path_factory.mktemp(name), []
+        landings = {table: Landing(spark, root, table, batch_bytes=1) for table in makers}
+        rows, *verdicts_and_fixes = (landing.stream for landing in landings.values())
+        inputs = {"county_readiness": [rows, tiles, years], "fix_turnaround": verdicts_and_fixes}
+        monitor = getattr(monitors, name)(*inputs.get(name, [rows]), str(root))
+        for half in (range(10), range(10, 20)):
+            for batch, (table, make) in product(half, makers.items()):
+                due = [(t, unit, hours(999 * n)) for t, n, unit in places if n == batch]
+                landings[table].drop([make(*delivery) for delivery in due])
+            query = monitor.writer.trigger(availableNow=True).start()
+            query.awaitTermination()
+            for done in query.recentProgress:
+                figures.append((done.numInputRows, [s.numRowsUpdated for s in done.stateOperators]))
+            assert monitor.table.last_written().count() == len(units)
+            for file in (root / name / "rows").rglob("*.parquet"):
+                file.write_bytes(b"made unreadable for the test")
+        return spark.createDataFrame(figures, "n_read int, n_updated array<int>")
+
+    return run_selected(request, follow)
+
+
+@pytest.mark.parametrize("name", ["delivery_sessions", "county_readiness", "fix_turnaround"])
+def test_the_work_of_a_batch_does_not_grow_with_the_history(long_histories, name):
+    figures = long_histories[name].result().to_pylist()
+    assert figures == figures[:1] * 20 and figures[0]["n_read"] in (9, 18)
+
+
+def test_a_stream_does_not_resume_with_other_measures(spark, rows, tmp_path):
+    monitor = partial(monitors.change_cells, rows.stream, builders.legend(spark), str(tmp_path))
+    rows.drop(rat_rows({23: 1}))
+    monitor().catch_up()
+    monitor(Measures(min_share=0.5))
+    with pytest.raises(ValueError, match="was computed by"):
+        monitor(Measures(pixel_area_m2=4))
+
+
+def test_a_county_of_several_blocks_is_ready_with_the_latest_of_them(spark, rows, tmp_path):
+    tiles = frame(spark, "map_tiles", [(n, COUNTY, 20 * n - 20, 0, None) for n in range(3)])
+    years = frame(spark, "mapped_years", [(COUNTY, 2013, 2018, 2021)])
+    monitor = monitors.county_readiness(rows.stream, tiles, years, str(tmp_path))
+    steps = [({0: 1, 1: 9, 7: 0}, 6, None), ({2: 5, 0: 20}, 9, hours(9)), ({1: 2}, 9, hours(5))]
+    for times, n_received, ready_at in steps:
+        deliveries = product(times.items(), THREE_RASTERS)
+        rows.drop([rat_rows({1: 1}, r, COUNTY, n, hours(at))[0] for (n, at), r in deliveries])
+        assert tuples(monitor.catch_up()) == [(COUNTY, 9, n_received, ready_at)]
 
 
 def test_a_cell_is_the_mean_of_any_number_of_codes(spark, rows, tmp_path):
