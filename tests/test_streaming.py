@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from collections import Counter
 from contextlib import ExitStack
 from functools import partial
 from itertools import count, product
@@ -87,8 +88,10 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path
     for _ in range(2):
         sessions = JOBS["stream_delivery_sessions"](spark, f"{tmp_path}/in", f"{tmp_path}/out")
         assert_same_rows(sessions, expected)
-    copies = (tmp_path / "out" / "_replay").rglob("*.parquet")
-    assert sum(pq.read_metadata(file).num_rows for file in copies) == 0
+    written = Counter()
+    for file in (tmp_path / "out" / "_replay").rglob("*.parquet"):
+        written[file.parent.name] += pq.read_metadata(file).num_rows
+    assert +written == {"seen": 8}
     assert StoredTable(spark, f"{tmp_path}/out/delivery_sessions").last_batch() == 2
 
 
