@@ -243,12 +243,13 @@ class StoredTable:
             rows.write.parquet(folder)
             return
         rows = rows.withColumn(_BUCKET, _bucket(run.buckets))
+        # Tasks and buckets go by the same hash, so with a multiple of them each task has one.
+        cores = self.spark.sparkContext.defaultParallelism
+        n_tasks = math.ceil(cores / run.buckets) * run.buckets
         if self._layout is Layout.BY_COUNTY_SPLIT:
-            rows = rows.hint("rebalance", _BUCKET)
+            rows = rows.hint("rebalance", n_tasks, "unit_id")
         else:
-            # Tasks and buckets go by the same hash, so with a multiple of them each task has one.
-            per_bucket = math.ceil(self.spark.sparkContext.defaultParallelism / run.buckets)
-            rows = rows.repartition(per_bucket * run.buckets, "unit_id")
+            rows = rows.repartition(n_tasks, "unit_id")
         order = [name for name in self._order if name in rows.columns]
         rows.sortWithinPartitions(_BUCKET, *order).write.parquet(folder, partitionBy=_BUCKET)
 
