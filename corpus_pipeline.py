@@ -46,8 +46,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token store in the order of ``docs``; give each one's place and checksum in it.
 
-    So any prefix of the tokens is as well mixed as the whole. Rows under one id, null included, are
-    numbered as copies, and an empty text is the end id alone.
+    So every prefix of the tokens holds the sources as the mix does. Rows under one id, null
+    included, are numbered as copies, and an empty text is the end id alone.
     """
     return queries.store_and_verify_tokens(docs, order=stored_order(docs))
 
