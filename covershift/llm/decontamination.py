@@ -135,7 +135,7 @@ def _in_whole_windows(flags: Column) -> Column:
 
 def _overlays(docs: DataFrame, spellings: DataFrame) -> DataFrame:
     """For each item and shift that a window leads to, the tokens ``found`` under the whole item."""
-    either = F.explode(F.array_distinct(F.array("general", "literal"))).alias("window")
+    either = F.explode(F.array("general", "literal")).alias("window")
     size = F.size("tokens").alias("size")
     index = _item_windows(spellings).select(either, "item", size, F.col("place").alias("at"))
     widths = spellings.agg(F.collect_set("width")).first()[0] or [1]
