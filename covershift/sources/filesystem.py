@@ -1,8 +1,10 @@
 """Single paths on whichever file system the cluster uses, through Spark's Hadoop client."""
 
+import time
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -11,6 +13,8 @@ from pyspark.sql import SparkSession
 
 IO_LANES = 16
 
+_PROMPT_SECONDS = 0.002
+
 
 def connect(uri: str) -> tuple[FileSystem, str]:
     """For Python tasks, which have no Hadoop client: Arrow's file system and path of ``uri``."""
@@ -18,11 +22,37 @@ def connect(uri: str) -> tuple[FileSystem, str]:
 
 
 def overlapped(operation: Callable, items: Sequence) -> list:
-    """``operation`` of each item, in order. Small files cost waiting, so several are in flight."""
-    lanes = [items[lane::IO_LANES] for lane in range(min(IO_LANES, len(items)))]
+    """``operation`` of each item, in order, with up to ``IO_LANES`` of them under way at once.
+
+    A lane is added whenever all others are waiting, and leaves again after a prompt answer. So a
+    remote store gets all lanes, and a fast disk one, where more would only contend for Python.
+    """
+    results, queue = [None] * len(items), deque(enumerate(items))
+
+    def work(stays: bool) -> None:
+        while True:
+            try:
+                index, item = queue.popleft()
+            except IndexError:
+                return
+            began = time.monotonic()
+            results[index] = operation(item)
+            if not stays and time.monotonic() - began < _PROMPT_SECONDS:
+                return
+
     with ThreadPoolExecutor(IO_LANES) as pool:
-        done = list(pool.map(lambda lane: [*map(operation, lane)], lanes))
-    return [done[index % IO_LANES][index // IO_LANES] for index in range(len(items))]
+        lanes = {pool.submit(work, stays=True)}
+        try:
+            while lanes:
+                n_queued = len(queue)
+                ended, lanes = wait(lanes, _PROMPT_SECONDS if n_queued else None)
+                for lane in ended:
+                    lane.result()
+                if 0 < n_queued == len(queue) and len(lanes) < IO_LANES:
+                    lanes.add(pool.submit(work, stays=False))
+        finally:
+            queue.clear()
+    return results
 
 
 class SharedPath:

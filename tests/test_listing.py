@@ -2,6 +2,7 @@
 
 import os
 import threading
+import time
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -83,6 +84,33 @@ def test_overlapped_results_keep_their_order_and_a_failure_is_raised():
         overlapped(abs, [*range(50), None])
 
 
+def test_prompt_operations_are_left_to_one_lane():
+    lanes = Counter(overlapped(lambda _: threading.get_ident(), range(50_000)))
+    assert max(lanes.values()) > 45_000
+
+
+def test_slow_operations_get_every_lane_and_no_more():
+    def slow(_) -> int:
+        time.sleep(0.3)
+        return threading.get_ident()
+
+    assert len(set(overlapped(slow, range(3 * IO_LANES)))) == IO_LANES
+
+
+def test_after_a_failure_the_remaining_operations_are_not_begun():
+    begun = []
+
+    def fail_second(number: int) -> None:
+        begun.append(number)
+        if number == 1:
+            raise OSError("refused")
+        time.sleep(0.05)
+
+    with pytest.raises(OSError, match="refused"):
+        overlapped(fail_second, range(1000))
+    assert len(begun) < 500
+
+
 class WatchedStore:
     """Counts requests, and lets no file be written until ``IO_LANES`` are under way."""
 
