@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covershift.operators.skew import is_small, salted_join, with_running
-from covershift.session import temporary_folder
+from covershift.session import materialize, temporary_folder
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -144,14 +144,19 @@ def attach(
     return salted_join(rows, facts, [key], spread, how)
 
 
+def _sliced_keys(sizes: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """The keys whose ``_rows``, of ``n_rows`` in all, fill several ``_slices``."""
+    slice_rows = max(n_rows // MAX_HOT_KEYS, MIN_SLICE_ROWS)
+    slices = sizes.select(key, F.ceil(F.col("_rows") / slice_rows).alias("_slices"))
+    return F.broadcast(slices.where(F.col("_slices") > 1))
+
+
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that fill several slices of the staged ``rows``, for ``fetch``.
 
     Slices are sized so that there cannot be more than ``MAX_HOT_KEYS`` such values.
     """
-    slice_rows = max(rows.count() // MAX_HOT_KEYS, MIN_SLICE_ROWS)
-    slices = rows.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-    return F.broadcast(slices.where(F.col("_slices") > 1))
+    return _sliced_keys(rows.groupBy(key).agg(F.count("*").alias("_rows")), key, rows.count())
 
 
 def fetch(rows: DataFrame, payloads: DataFrame, hot: DataFrame, spread: Sequence[str]) -> DataFrame:
@@ -169,16 +174,9 @@ def with_group_facts(
 ) -> DataFrame:
     """The rows of the groups whose aggregates ``facts`` satisfy ``keep``, with these facts.
 
-    Unlike a window, this splits a group 64 ways. The aggregate notes in a bit mask which salts a
-    group uses, and its facts are sent to just those. ``rows`` is read twice.
+    Unlike a window, this cuts a group into as many slices as its size calls for: one for an
+    ordinary group, and thousands for one with a third of all rows. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(64)).cast("int"))
-    used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_salt")))
-    copies = (
-        salted.groupBy(key)
-        .agg(*facts, used.alias("_used"))
-        .where(keep)
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(63))))
-        .where(F.bit_get("_used", "_salt") == 1)
-    )
-    return salted.join(copies, [key, "_salt"]).drop("_salt", "_used")
+    groups = materialize(rows.groupBy(key).agg(*facts, F.count("*").alias("_rows")).where(keep))
+    hot = _sliced_keys(groups, key, groups.agg(F.sum("_rows")).first()[0] or 0)
+    return fetch(rows, groups.drop("_rows"), hot, spread)
