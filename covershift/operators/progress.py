@@ -141,16 +141,13 @@ def readiness_updates(rows: DataFrame, plan: DataFrame) -> DataFrame:
         times = dict(_remembered(state, 2).tolist())
         n_before = len(times)
         for part in parts:
-            for delivery, made in part[["delivery", "made"]].to_numpy().tolist():
+            for delivery, made in zip(part["delivery"].tolist(), part["made"].tolist()):
                 times[delivery] = min(made, times.get(delivery, made))
             n_in_block, n_expected = part["n_in_block"].iat[0], part["n_expected"].iat[0]
         state.update((np.array(list(times.items()), np.int64).tobytes(),))
-        yield pd.DataFrame([block], columns=_BLOCK).assign(
-            n_expected=n_expected,
-            n_new=len(times) - n_before,
-            is_complete=len(times) == n_in_block,
-            made=max(times.values()),
-        )
+        counts = n_expected, len(times) - n_before, len(times) == n_in_block
+        columns = [*_BLOCK, "n_expected", "n_new", "is_complete", "made"]
+        yield pd.DataFrame([(*block, *counts, max(times.values()))], columns=columns)
 
     def latest(completions: Column) -> Column:
         """A late row can only bring a block's time forward, so the earliest of each holds."""
@@ -176,7 +173,10 @@ def readiness_updates(rows: DataFrame, plan: DataFrame) -> DataFrame:
         )
     )
     completion = F.struct(F.struct("block_x", "block_y").alias("block"), "made")
-    completions = F.sort_array(F.collect_set(F.when(F.col("is_complete"), completion)))
+    # With many counties in a task, ``collect_set`` sorts its input, which Spark cannot do with rows
+    # that come straight from Python. A column of its own makes them ordinary rows first.
+    blocks = blocks.withColumn("completion", F.when(F.col("is_complete"), completion))
+    completions = F.sort_array(F.collect_set("completion"))
     n_expected, n_received = F.max("n_expected"), F.sum("n_new")
     ready_at = F.when(n_received == n_expected, F.timestamp_micros(bind(completions, latest)))
     return blocks.groupBy("unit_id").agg(

@@ -216,6 +216,16 @@ def test_a_county_of_several_blocks_is_ready_with_the_latest_of_them(spark, rows
         assert tuples(monitor.catch_up()) == [(COUNTY, 9, n_received, ready_at)]
 
 
+def test_one_task_follows_hundreds_of_counties(spark, rows, tmp_path):
+    units = dict(enumerate(f"unit_{number:05}" for number in range(600)))
+    tiles = frame(spark, "map_tiles", [(tile, unit, 0, 0, None) for tile, unit in units.items()])
+    years = frame(spark, "mapped_years", [(unit, 2013, 2018, 2021) for unit in units.values()])
+    monitor = monitors.county_readiness(rows.stream, tiles, years, str(tmp_path))
+    deliveries = product(units.items(), THREE_RASTERS)
+    rows.drop([rat_rows({1: 1}, r, unit, tile, hours(tile))[0] for (tile, unit), r in deliveries])
+    assert tuples(monitor.catch_up()) == [(unit, 3, 3, hours(tile)) for tile, unit in units.items()]
+
+
 def test_a_cell_is_the_mean_of_any_number_of_codes(spark, rows, tmp_path):
     legend = builders.legend(spark, dict.fromkeys(range(150), "Road to Water"))
     monitor = monitors.change_cells(rows.stream, legend, str(tmp_path))
