@@ -9,6 +9,8 @@ from covershift.operators.legend import Legend
 from covershift.operators.skew import balanced_join, with_row_number
 from covershift.schemas import DELIVERY, PAIR
 
+_MASKS, _MASK_BITS = 4, 64
+
 
 def current_fixes(fixes: DataFrame) -> DataFrame:
     """Each delivery's latest fix, ties going to the highest ``fix_id``. Works on a stream too."""
@@ -63,15 +65,40 @@ def merge_fixes(rows: DataFrame, fixes: DataFrame) -> DataFrame:
     return untouched.unionByName(corrected)
 
 
+def _commonest_codes(rows: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` values of ``code``, each with a ``place`` from 0, ready to be joined."""
+    counts = rows.where(F.col("code").isNotNull()).groupBy("code").count()
+    codes = [row.code for row in counts.orderBy(F.desc("count"), "code").take(limit)]
+    places = F.posexplode(F.lit(codes).cast("array<bigint>")).alias("place", "code")
+    return F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(places))
+
+
 def delivery_summary(stored: DataFrame) -> DataFrame:
-    """What each delivery holds after merging, and which fix it came from."""
+    """What each delivery holds after merging, and which fix it came from.
+
+    A distinct count would shuffle nearly every row. Here each common code is a bit of a mask, which
+    is combined before the shuffle, and only the other codes keep a row of their own.
+    """
+    rows, place = stored.where(~F.col("withdrawn")), F.col("place")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % _MASK_BITS)
+    masks = [
+        F.bit_or(F.when(place.between(first, first + _MASK_BITS - 1), bit).otherwise(0))
+        for first in range(0, _MASKS * _MASK_BITS, _MASK_BITS)
+    ]
     return (
-        stored.where(~F.col("withdrawn"))
-        .groupBy(*DELIVERY, "fix_id")
+        rows.join(_commonest_codes(rows, _MASKS * _MASK_BITS), "code", "left")
+        .groupBy(*DELIVERY, "fix_id", F.when(place.isNull(), F.col("code")).alias("rare_code"))
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_distinct("code").alias("n_codes"),
-            sum_or_zero("pixel_count").alias("pixels"),
+            sum(map(F.bit_count, masks)).alias("n_common"),
+            F.sum("pixel_count").alias("pixels"),
+            F.max("made_at").alias("made_at"),
+        )
+        .groupBy(*DELIVERY, "fix_id")
+        .agg(
+            sum_or_zero("n_rows").alias("n_rows"),
+            (sum_or_zero("n_common") + F.count("rare_code")).alias("n_codes"),
+            sum_or_zero("pixels").alias("pixels"),
             F.max("made_at").alias("made_at"),
         )
     )

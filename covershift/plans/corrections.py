@@ -36,7 +36,8 @@ def apply_rat_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = No
     if table.exists():
         due = fixes.unapplied_fixes(due, table.read_buckets_of(inputs["rat_fixes"]))
     else:
-        table.overwrite(fixes.as_unfixed(inputs["rat_rows"]))
+        rows = inputs["rat_rows"]
+        table.overwrite(fixes.as_unfixed(rows), rows.count())
     return fixes.delivery_summary(table.replace(fixes.fix_rows(due)).read())
 
 
