@@ -11,6 +11,7 @@ from covershift.operators.legend import Legend
 from covershift.operators.matrix import (
     change_cells,
     change_matrices,
+    count_positions,
     flag_counts,
     summed_total_change,
 )
@@ -64,8 +65,9 @@ def store_results(
     measures = outputs.measures
     with cached(county_tables(rows, legend)) as tables:
         covering = tables if counties is None else counties
-        matrices = change_matrices(tables, legend, measures)
-        outputs["matrices"].replace(matrices, covering)
+        n_rows = count_positions(tables, legend.axis)
+        matrices = change_matrices(outputs["matrices"].dealt(tables, n_rows), legend, measures)
+        outputs["matrices"].replace(matrices, covering, n_rows=n_rows)
         outputs["differences"].replace(compare_editions(matrices), covering)
         outputs["totals"].replace(class_totals(tables, legend, measures.pixel_area_m2), covering)
 

@@ -18,6 +18,7 @@ from covershift.schemas import EDITIONS, PERIOD
 from covershift.session import materialize, output_folder
 from covershift.settings import SHARED_CODE_MODES, Measures
 from covershift.sources.sheets import read_sheets, sheet_files
+from covershift.sources.store import StoredTable
 
 
 def decode_transitions(
@@ -31,13 +32,23 @@ def decode_transitions(
     return Outputs(spark, out_dir, measures)["transitions"].replace(decoded).read()
 
 
+def _store_matrices(
+    tables: DataFrame, n_rows: int, legend: Legend, outputs: Outputs
+) -> StoredTable:
+    """Store the ``n_rows`` positions of ``county_tables`` from the tasks that unfold them."""
+    stored = outputs["matrices"]
+    matrices = matrix.change_matrices(stored.dealt(tables, n_rows), legend, outputs.measures)
+    return stored.replace(matrices, n_rows=n_rows)
+
+
 def change_matrices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Measures = Measures()
 ) -> DataFrame:
     """Store the from/to matrix in acres, with margins and flags, of every raster."""
     inputs = Inputs(spark, data_dir)
-    matrices = matrix.change_matrices(inputs.county_tables(), inputs.legend, measures)
-    return Outputs(spark, out_dir, measures)["matrices"].replace(matrices).read()
+    n_rows = matrix.count_positions(inputs["rat_rows"], inputs.legend.axis)
+    outputs = Outputs(spark, out_dir, measures)
+    return _store_matrices(inputs.county_tables(), n_rows, inputs.legend, outputs).read()
 
 
 def full_name_matrices(

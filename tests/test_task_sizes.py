@@ -52,3 +52,13 @@ def test_codes_are_counted_exactly_without_a_distinct_count_of_all_rows(spark, c
     ]
     summary.explain()
     assert "count(distinct" not in capsys.readouterr().out
+
+
+def two_editions() -> list[tuple]:
+    counts = {NEW_FIRST: {23: 9000, 34: 500}, OLD_FIRST: {23: 4000}}
+    return [row for unit, raster in RASTERS for row in rat_rows(counts[raster], raster, unit)]
+
+
+def test_many_matrices_are_stored_by_many_tasks(run, tmp_path):
+    run("change_matrices", rat_rows=two_editions())
+    assert largest_file(tmp_path / "matrices") <= 3 * TASK_ROWS
