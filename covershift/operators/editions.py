@@ -44,16 +44,20 @@ def _period_in_both(name: str) -> Column:
     return (F.count(f"new_{name}").over(period) > 0) & (F.count(f"old_{name}").over(period) > 0)
 
 
-def subtract_matrices(matrices: DataFrame, editions: Sequence[str] = EDITIONS) -> DataFrame:
+def subtract_matrices(
+    matrices: DataFrame, editions: Sequence[str] = EDITIONS, by_county: bool = False
+) -> DataFrame:
     """Align two editions' long matrices by label and subtract them, margins included.
 
     A label that only one edition has gives a null ``diff_e4``. Every row also gets ``total_e4``,
-    the new edition's total change.
+    the new edition's total change. Matrices that are partitioned ``by_county`` stay in their tasks.
     """
     keys = [*PERIOD, "row_label", "col_label"]
     new, old = F.col("new_e4"), F.col("old_e4")
     total = F.max(F.when(is_total_change(), new)).over(Window.partitionBy(*PERIOD))
-    compared = matrices.where(F.col("edition").isin(*editions)).repartition("unit_id")
+    compared = matrices.where(F.col("edition").isin(*editions))
+    if not by_county:
+        compared = compared.repartition("unit_id")
     return (
         side_by_side(compared, keys, editions, e4=acres_to_e4(F.col("acres")))
         .withColumns({"diff_e4": new - old, "total_e4": total, "in_both": _period_in_both("e4")})
@@ -67,10 +71,12 @@ def normalize_difference(difference: DataFrame) -> DataFrame:
     return difference.withColumn("diff_ratio", F.try_divide("diff_e4", "total_e4"))
 
 
-def compare_editions(matrices: DataFrame, editions: Sequence[str] = EDITIONS) -> DataFrame:
+def compare_editions(
+    matrices: DataFrame, editions: Sequence[str] = EDITIONS, by_county: bool = False
+) -> DataFrame:
     """The difference sheet of every county and period for which both editions have a matrix."""
     new, old = edition_pair(editions)
-    return normalize_difference(subtract_matrices(matrices, editions)).select(
+    return normalize_difference(subtract_matrices(matrices, editions, by_county)).select(
         *PERIOD,
         "row_label",
         "col_label",

@@ -68,7 +68,8 @@ def store_results(
         n_rows = count_positions(tables, legend.axis)
         matrices = change_matrices(outputs["matrices"].dealt(tables, n_rows), legend, measures)
         outputs["matrices"].replace(matrices, covering, n_rows=n_rows)
-        outputs["differences"].replace(compare_editions(matrices), covering)
+        differences = compare_editions(matrices, by_county=True)
+        outputs["differences"].replace(differences, covering, n_rows=n_rows)
         outputs["totals"].replace(class_totals(tables, legend, measures.pixel_area_m2), covering)
 
 

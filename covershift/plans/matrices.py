@@ -82,8 +82,11 @@ def edition_difference(
         rows = balanced_join(inputs["rat_rows"], outdated, ["unit_id"], ["tile_id", "code"])
         tables = transitions.county_tables(rows, inputs.legend)
         stored.replace(matrix.change_matrices(tables, inputs.legend, measures))
-    differences = edition_ops.compare_editions(stored.read(), compared)
-    return outputs["differences"].overwrite(differences).read()
+    matrices, table = stored.read(), outputs["differences"]
+    n_rows = matrices.count()
+    dealt = table.dealt(matrices, n_rows)
+    differences = edition_ops.compare_editions(dealt, compared, by_county=True)
+    return table.overwrite(differences, n_rows).read()
 
 
 def difference_sensitivity(

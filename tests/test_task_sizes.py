@@ -62,3 +62,8 @@ def two_editions() -> list[tuple]:
 def test_many_matrices_are_stored_by_many_tasks(run, tmp_path):
     run("change_matrices", rat_rows=two_editions())
     assert largest_file(tmp_path / "matrices") <= 3 * TASK_ROWS
+
+
+def test_many_differences_are_taken_by_many_tasks(run, tmp_path):
+    run("edition_difference", rat_rows=two_editions())
+    assert largest_file(tmp_path / "differences") <= 2 * TASK_ROWS
