@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from covershift.session import temporary_folder
 from covershift.sources.filesystem import SharedPath, connect, overlapped
-from covershift.sources.listing import Tree, list_files, spread
+from covershift.sources.listing import Tree, list_files, spread, temporary_tree
 
 TASK_BYTES = 128 * 2**20
 
@@ -133,7 +133,7 @@ class ArchivedFiles:
     @contextmanager
     def unpacked(self) -> Iterator[InputFolders]:
         """The folders, without the ``unsafe`` files, restored for the length of the block."""
-        with temporary_folder(self._spark) as root:
+        with temporary_tree(self._spark) as root:
             written = write_files(self._files.where(is_safe_path(F.col("file_path"))), root)
             written.write.save(format="noop", mode="append")
             yield InputFolders.under(self._spark, root)

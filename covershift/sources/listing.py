@@ -8,6 +8,7 @@ back, and they are dealt out again. Files without bytes are listed like any othe
 import json
 import os
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from functools import reduce
 from itertools import islice
 
@@ -168,3 +169,33 @@ def list_files(spark: SparkSession, uris: Mapping[str, str]) -> DataFrame:
             found.append(materialize(_walked(spread(entries), uris, WALK_ENTRIES)))
             entries = found[-1].where("pending")
     return reduce(DataFrame.union, found).where(~F.col("pending")).drop("pending")
+
+
+@contextmanager
+def temporary_tree(spark: SparkSession) -> Iterator[str]:
+    """A new ``temporary_folder`` for editions of many files, which tasks clear when the block ends.
+
+    One process would take longer to remove the files than all tasks took to write and read them.
+    """
+    with temporary_folder(spark) as root:
+        yield root
+        uri = SharedPath(spark, root).uri
+
+        def clear(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, base = connect(uri)
+
+            def remove(folder: str) -> None:
+                # Whatever stays goes with the root.
+                with suppress(OSError):
+                    system.delete_dir(f"{base}/{folder}")
+
+            for batch in batches:
+                overlapped(remove, batch["file_path"].to_pylist())
+                yield batch.slice(0, 0)
+
+        system, base = connect(uri)
+        names = [e.base_name for e in system.get_file_info(fs.FileSelector(base)) if not e.is_file]
+        editions = {name: SharedPath(spark, f"{root}/{name}").uri for name in names}
+        with temporary_folder(spark) as spool:
+            folders = spread(_top_entries(spark, editions, spool).where("pending"))
+            folders.mapInArrow(clear, _ENTRY_DDL).write.save(format="noop", mode="append")

@@ -14,7 +14,7 @@ from pyarrow import fs
 from covershift.plans.intake import inventory_input_folders
 from covershift.sources import listing
 from covershift.sources.filesystem import IO_LANES, SharedPath, overlapped
-from covershift.sources.folders import InputFolders, put_files
+from covershift.sources.folders import ArchivedFiles, InputFolders, put_files
 from tests.builders import COUNTY, NEW_FIRST, NEW_SECOND, as_dict, rat_path, tuples
 
 
@@ -78,6 +78,26 @@ def test_the_inventory_counts_empty_tables_and_stray_files(spark, tmp_path):
     ]
 
 
+def test_tasks_clear_the_restored_counties_before_the_root_is_removed(spark, monkeypatch):
+    temporary_child, left = SharedPath.temporary_child, []
+
+    @contextmanager
+    def watched(parent, prefix):
+        with temporary_child(parent, prefix) as child:
+            yield child
+            root = Path(str(child).removeprefix("file:"))
+            left.extend(str(path.relative_to(root)) for path in root.rglob("*"))
+        assert not root.exists()
+
+    monkeypatch.setattr(SharedPath, "temporary_child", watched)
+    paths = [rat_path(f"unit_{number}", *NEW_FIRST) for number in range(20)] + ["2024ed/stray"]
+    files = spark.createDataFrame([(path, b"1") for path in paths], ["file_path", "content"])
+    with ArchivedFiles(files).unpacked() as folders:
+        found = folders.listing()
+    assert as_dict(found, "file_path", "size") == dict.fromkeys(paths, 1)
+    assert sorted(left) == ["2024ed", "2024ed/stray"]
+
+
 def test_overlapped_results_keep_their_order_and_a_failure_is_raised():
     assert overlapped(abs, range(0, -50, -1)) == list(range(50)) and overlapped(abs, []) == []
     with pytest.raises(TypeError):
