@@ -11,10 +11,10 @@ from covershift.functions.text import quoted_name
 from covershift.operators import editions as edition_ops
 from covershift.operators import matrix, sheets, totals, transitions
 from covershift.operators.legend import Legend
-from covershift.operators.skew import balanced_join
+from covershift.operators.skew import hashed, task_count
 from covershift.plans.inputs import Inputs
 from covershift.plans.outputs import Outputs
-from covershift.schemas import EDITIONS, PERIOD
+from covershift.schemas import EDITIONS, PERIOD, RASTER
 from covershift.session import materialize, output_folder
 from covershift.settings import SHARED_CODE_MODES, Measures
 from covershift.sources.sheets import read_sheets, sheet_files
@@ -79,9 +79,13 @@ def edition_difference(
     if not stored.exists():
         change_matrices(spark, data_dir, outputs.folder, measures)
     elif not (outdated := outputs.outdated_counties(inputs["rat_rows"], "matrices")).isEmpty():
-        rows = balanced_join(inputs["rat_rows"], outdated, ["unit_id"], ["tile_id", "code"])
-        tables = transitions.county_tables(rows, inputs.legend)
-        stored.replace(matrix.change_matrices(tables, inputs.legend, measures))
+        # Tiles are summed first, so that they are not shuffled however many counties are due.
+        due = hashed(outdated)
+        totals = transitions.code_totals(inputs["rat_rows"]).join(due, "unit_id", "left_semi")
+        rasters = inputs["rat_rows"].select(*RASTER).distinct().join(due, "unit_id", "left_semi")
+        n_due = matrix.count_positions(rasters, inputs.legend.axis)
+        tables = transitions.county_tables(totals, inputs.legend)
+        _store_matrices(tables, n_due, inputs.legend, outputs)
     matrices, table = stored.read(), outputs["differences"]
     n_rows = matrices.count()
     dealt = table.dealt(matrices, n_rows)
@@ -111,9 +115,10 @@ def difference_sensitivity(
         found.append(ratios.toDF(*transition, f"{mode}_ratio"))
     by_mean, by_sum = (F.abs(f"{mode}_ratio") >= measures.min_ratio for mode in ("mean", "sum"))
     significant_by = F.when(by_mean & by_sum, "both").when(by_mean, "mean").otherwise("sum")
+    n_tasks = task_count(spark, len(found) * found[0].count())
+    first, second = (ratios.repartition(n_tasks, *transition) for ratios in found)
     return (
-        found[0]
-        .join(found[1], transition)
+        first.join(second, transition)
         .where(by_mean | by_sum)
         .select(*transition, "mean_ratio", "sum_ratio", significant_by.alias("significant_by"))
     )

@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
@@ -32,6 +33,17 @@ def test_a_later_write_replaces_its_own_keys_only(spark, table):
     assert len(tuples(before)) == 4
 
 
+def test_more_keys_than_a_broadcast_takes_do_not_get_the_table_sorted(
+    spark, tmp_path, as_if_large, capsys
+):
+    table = StoredTable(spark, str(tmp_path)).replace(rows(spark, ("a", 1), ("b", 1)))
+    with patch("covershift.operators.skew.MAX_BROADCAST_ROWS", 2):
+        current = table.replace(rows(spark, ("a", 2), ("c", 2), ("d", 2))).read()
+    current.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert tuples(current) == [("a", 2), ("b", 1), ("c", 2), ("d", 2)]
+
+
 def test_a_failed_write_is_never_seen(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path)).replace(rows(spark, ("a", 1)))
     broken = rows(spark, ("a", 0)).where(F.raise_error("lost executor").isNull())

@@ -67,3 +67,9 @@ def test_many_matrices_are_stored_by_many_tasks(run, tmp_path):
 def test_many_differences_are_taken_by_many_tasks(run, tmp_path):
     run("edition_difference", rat_rows=two_editions())
     assert largest_file(tmp_path / "differences") <= 2 * TASK_ROWS
+
+
+def test_both_ways_of_many_differences_are_compared_by_many_tasks(run):
+    compared = run("difference_sensitivity", rat_rows=two_editions())
+    n_cells = 2 * len(UNITS) * len(builders.CLASSES) ** 2
+    assert compared.rdd.getNumPartitions() >= n_cells / TASK_ROWS
