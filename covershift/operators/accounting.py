@@ -8,12 +8,14 @@ from covershift.functions.arrays import record
 from covershift.functions.years import expected_rasters, is_expected_raster
 from covershift.operators.legend import Legend, is_change
 from covershift.operators.matrix import transition_cells
-from covershift.operators.skew import balanced_join
+from covershift.operators.skew import balanced_join, hashed, task_count
 from covershift.operators.transitions import code_totals
 from covershift.schemas import DELIVERY, PAIR, RASTER
 from covershift.session import materialize
 
 COPIES_PER_SHARE = 100_000
+# A delivery with more rows than this is not left to one task.
+CROWDED_ROWS = 10_000
 
 
 def misplaced_deliveries(rows: DataFrame, years: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -32,11 +34,31 @@ def misplaced_deliveries(rows: DataFrame, years: DataFrame, tiles: DataFrame) ->
     )
 
 
+def _distinct_rows(rows: DataFrame, sizes: DataFrame, misplaced: DataFrame) -> DataFrame:
+    """Each distinct row with its ``count`` and ``fault``. ``sizes`` counts each delivery's rows."""
+    n_rows, largest = sizes.agg(sum_or_zero("count"), or_zero(F.max("count"))).first()
+
+    def by_delivery(usual: DataFrame) -> DataFrame:
+        dealt = usual.repartition(task_count(rows.sparkSession, n_rows), *DELIVERY)
+        return dealt.groupBy(*rows.columns).count().join(hashed(misplaced), DELIVERY, "left")
+
+    if largest <= CROWDED_ROWS:
+        return by_delivery(rows)
+    crowded = sizes.where(F.col("count") > CROWDED_ROWS).select(*DELIVERY)
+    crowded = materialize(crowded.join(misplaced, DELIVERY, "left"))
+    usual = balanced_join(rows, crowded, DELIVERY, rows.columns, "left_anti")
+    floods = balanced_join(rows, crowded, DELIVERY, rows.columns)
+    return by_delivery(usual).unionByName(floods.groupBy(*rows.columns, "fault").count())
+
+
 def validate_rows(rows: DataFrame, years: DataFrame, tiles: DataFrame, legend: Legend) -> DataFrame:
     """Each distinct attribute row with the first ``status`` that applies and its ``copies``.
 
     Further copies of a row are counted in one more row with the status ``repeat``, so ``copies``
     adds up to the size of the input, and a flood of equal rows costs no more than one.
+
+    Rows are shuffled delivery by delivery, because together they compress to a fraction, both on
+    the way and when stored. Only crowded deliveries are combined first and dealt out row by row.
     """
     status = (
         F.when(F.col("code").isNull(), "null_code")
@@ -47,10 +69,10 @@ def validate_rows(rows: DataFrame, years: DataFrame, tiles: DataFrame, legend: L
     verdicts = F.array(
         record(status=status, copies=1), record(status="repeat", copies=F.col("count") - 1)
     )
-    distinct = rows.groupBy(*rows.columns).count()
-    misplaced = materialize(misplaced_deliveries(rows, years, tiles))
+    sizes = materialize(rows.groupBy(*DELIVERY).count())
+    misplaced = materialize(misplaced_deliveries(sizes, years, tiles))
     return (
-        balanced_join(distinct, misplaced, DELIVERY, rows.columns, "left")
+        _distinct_rows(rows, sizes, misplaced)
         .join(legend.labels, "code", "left")
         .select(*rows.columns, F.inline(verdicts))
         .where(F.col("copies") > 0)

@@ -73,3 +73,21 @@ def test_both_ways_of_many_differences_are_compared_by_many_tasks(run):
     compared = run("difference_sensitivity", rat_rows=two_editions())
     n_cells = 2 * len(UNITS) * len(builders.CLASSES) ** 2
     assert compared.rdd.getNumPartitions() >= n_cells / TASK_ROWS
+
+
+@pytest.mark.parametrize("n_copies", [1, 30])
+def test_a_delivery_is_validated_in_one_task_unless_it_is_crowded(
+    run, tmp_path, monkeypatch, n_copies
+):
+    monkeypatch.setattr("covershift.operators.accounting.CROWDED_ROWS", 100)
+    counts = dict.fromkeys([None, 99, *builders.LABELS], 1)
+    tiles = [*range(40), 1, *[0, 77] * n_copies]
+    run(
+        "validate_rat_rows",
+        rat_rows=[row for tile in tiles for row in rat_rows(counts, tile=tile)],
+        mapped_years=[(COUNTY, 2013, 2018, 2021)],
+        map_tiles=[(tile, COUNTY, tile, 0, None) for tile in range(40)],
+    )
+    files = tmp_path.glob("clean_rows/rows/*/*.parquet")
+    held = [tile for file in files for tile in pq.read_table(file)["tile_id"].unique().to_pylist()]
+    assert {tile for tile in held if held.count(tile) > 1} == ({0} if n_copies > 1 else set())
