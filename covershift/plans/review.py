@@ -11,6 +11,7 @@ from covershift.functions.paths import RAT_SUFFIX
 from covershift.functions.years import EDITION_YEARS, years_in_order
 from covershift.operators.counties import rat_manifest
 from covershift.operators.legend import Legend
+from covershift.operators.matrix import count_positions
 from covershift.operators.report import report_rows, report_summary
 from covershift.operators.transitions import county_tables
 from covershift.plans.inputs import Inputs
@@ -128,8 +129,11 @@ class Review:
     def _store(self, records: DataFrame, counties: DataFrame) -> None:
         """Replace the reports of all ``counties``, even of those that have no ``records``."""
         reports = self.outputs["reports"]
-        with cached(county_tables(records, self.legend)) as tables:
-            reports.replace(report_rows(tables, self.legend, self.outputs.measures), counties)
+        # Differences and totals add at most about as many rows as the matrices have.
+        n_rows = 2 * count_positions(records, self.legend.axis)
+        with cached(reports.dealt(county_tables(records, self.legend), n_rows)) as tables:
+            rows = report_rows(tables, self.legend, self.outputs.measures)
+            reports.replace(rows, counties, n_rows=n_rows)
         if self.workbook_name:
             books = workbooks(reports.last_written(), self.legend, self.workbook_name)
             self.outputs.export("workbooks").replace(books, covering=counties)

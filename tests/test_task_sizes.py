@@ -91,3 +91,10 @@ def test_a_delivery_is_validated_in_one_task_unless_it_is_crowded(
     files = tmp_path.glob("clean_rows/rows/*/*.parquet")
     held = [tile for file in files for tile in pq.read_table(file)["tile_id"].unique().to_pylist()]
     assert {tile for tile in held if held.count(tile) > 1} == ({0} if n_copies > 1 else set())
+
+
+def test_many_reports_are_built_and_stored_by_many_tasks(run, tmp_path):
+    content = {NEW_FIRST: builders.dbf({23: 9000, 34: 500}), OLD_FIRST: builders.dbf({23: 4000})}
+    files = [(builders.rat_path(unit, *raster), START, content[raster]) for unit, raster in RASTERS]
+    run("multi_edition_review", rat_files=files)
+    assert largest_file(tmp_path / "reports") <= 4 * TASK_ROWS
